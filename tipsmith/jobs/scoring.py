@@ -3,16 +3,19 @@
 import logging
 from collections.abc import Mapping, Sequence
 from typing import Any
+from urllib.parse import quote
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tipsmith.errors import ReconciliationError
+from tipsmith.errors import OutputExistsError, ReconciliationError
 from tipsmith.functions.sql_text import translated
 from tipsmith.layout import MODEL_TAG, MONTH, PREDICTION
 from tipsmith.models.tip_model import SavedModels, TipModel, score, score_each, to_table
 from tipsmith.operators.validation import Features
-from tipsmith.sources.lake import Lake
+from tipsmith.sources.files import Files
+from tipsmith.sources.lake import MODELS, Lake
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +40,20 @@ def load_model(lake: Lake, tag: str) -> TipModel:
     return saved_models(lake, [tag]).load()[tag]
 
 
+def save_mllib_model(lake: Lake, model: PipelineModel, tag: str) -> str:
+    """Store a pipeline in MLlib's own format and return its path. Never overwrites."""
+    path = _mllib_path(lake, tag)
+    if Files(lake.spark, path).exists(path):
+        raise OutputExistsError(f"{path} exists already.")
+    model.save(path)
+    return path
+
+
+def load_mllib_model(lake: Lake, tag: str) -> PipelineModel:
+    """What ``save_mllib_model`` stored."""
+    return PipelineModel.load(_mllib_path(lake, tag))
+
+
 def check_same_predictions(fitted: TipModel, loaded: TipModel, trips: DataFrame) -> None:
     """Fail unless the two models give every one of the trips the same prediction."""
     features = Features.by_type(trips)
@@ -84,3 +101,7 @@ def score_with_latest(lake: Lake, trips: DataFrame, saved: SavedModels) -> int:
     """``write_scored`` for cleaned trips under the latest of the saved models."""
     tag, model = saved.load_latest()
     return write_scored(lake, tagged_scores(model, tag, trips))
+
+
+def _mllib_path(lake: Lake, tag: str) -> str:
+    return f"{lake.root}/{MODELS}/mllib_tip_model_{quote(tag, safe='')}"

@@ -17,10 +17,9 @@ from tipsmith.functions.calendar import model_tag
 from tipsmith.functions.draws import fold_of
 from tipsmith.functions.sql_text import array_of
 from tipsmith.jobs.scoring import position_of_month, save_models, saved_models
-from tipsmith.layout import LICENSE, LICENSE_INDEX, MODEL_TAG, MONTH, TIPS, TRIP_ID
-from tipsmith.models.tip_model import TipModel, one_hot_of, score_each
+from tipsmith.layout import LICENSE, MODEL_TAG, MONTH, TIPS, TRIP_ID
+from tipsmith.models.tip_model import TipModel, feature_vector, score_each
 from tipsmith.models.training import Fit, cross_validate, fit_per_group
-from tipsmith.operators.encoding import assemble_features
 from tipsmith.operators.evaluation import regression_metrics
 from tipsmith.operators.lookups import distinct_keys
 from tipsmith.operators.sampling import SPLIT_SEED, TRAINING_SHARE, train_test_split
@@ -183,10 +182,8 @@ def _test(
     models: Mapping[str, TipModel | None],
     place: Column,
 ) -> None:
-    blocks = one_hot_of([model for model in models.values() if model is not None], features)
-    scored = score_each(list(models.values()), rows, place, features).withColumn(
-        "features", assemble_features(blocks, [*features.continuous, LICENSE_INDEX])
-    )
+    in_order = list(models.values())
+    scored = score_each(in_order, rows, place, features).select("*", feature_vector(in_order, features))
     table = lake.test_results
     staged = _stage_per_tag(table, scored, list(models))
     for found in regression_metrics(table.read_datasets(staged.values()), [MODEL_TAG]).collect():

@@ -13,7 +13,7 @@ from tipsmith.functions.numbers import is_finite
 from tipsmith.functions.sql_text import array_of, position_among, quoted
 from tipsmith.layout import LICENSE, LICENSE_INDEX, MODEL_TAG, PREDICTION, SAVED_MODEL
 from tipsmith.models.least_squares import INTERCEPT, Weights
-from tipsmith.operators.encoding import MAX_COLLECTED_COUNTS, LabelIndex, OneHot
+from tipsmith.operators.encoding import MAX_COLLECTED_COUNTS, LabelIndex, OneHot, assemble_features
 from tipsmith.operators.lookups import collect_at_most
 from tipsmith.operators.validation import Features
 from tipsmith.sources.inputs import local_table
@@ -39,9 +39,6 @@ class TipModel:
             slots[feature][slot] = weight
         return dict(slots)
 
-    def known_values(self, feature: str) -> set[int]:
-        return set(self.by_feature.get(feature, ())) - {None}
-
 
 def score(model: TipModel | None, trips: DataFrame, features: Features | None = None) -> DataFrame:
     """Add ``license_index`` and the unclipped ``prediction`` to cleaned trips.
@@ -77,7 +74,7 @@ def score_each(
         return f"get({array_of(own)}, _choice)"
 
     def weight_of_value(name: str) -> str:
-        position, values = position_among(name, set().union(*(m.known_values(name) for m in present)))
+        position, values = position_among(name, _known_values(models, name))
         slots = (model.by_feature.get(name, {}) if model else {} for model in models)
         tables = ", ".join(array_of(own.get(value, 0.0) for value in values) for own in slots)
         return f"coalesce(get(get(array({tables}), _choice), {position}), 0D)"
@@ -100,10 +97,11 @@ def score_each(
     )
 
 
-def one_hot_of(models: Sequence[TipModel], features: Features) -> OneHot:
-    """The blocks of slots that hold every calendar value that the models know."""
-    known = {n: set().union(*(m.known_values(n) for m in models)) for n in features.categorical}
-    return OneHot({name: max([-1, *values]) + 1 for name, values in known.items()})
+def feature_vector(models: Sequence[TipModel | None], features: Features) -> Column:
+    """A scored row's sparse ``features``, in blocks wide enough for all that the models know."""
+    widths = {name: max([-1, *_known_values(models, name)]) + 1 for name in features.categorical}
+    numbers = [*features.continuous, LICENSE_INDEX]
+    return assemble_features(OneHot(widths), numbers).alias("features")
 
 
 def to_table(spark: SparkSession, models: Mapping[str, TipModel]) -> DataFrame:
@@ -162,3 +160,8 @@ class SavedModels:
             return None, None
         own = F.col(MODEL_TAG) == tag
         return tag, SavedModels(self.weights.where(own), self.licenses.where(own)).load()[tag]
+
+
+def _known_values(models: Sequence[TipModel | None], name: str) -> list[int]:
+    slots = {slot for model in models if model for slot in model.by_feature.get(name, ())}
+    return sorted(slots - {None})

@@ -27,6 +27,7 @@ CAPS = {FARE: 40.0, TIPS: 100.0}
 NO_MONEY = 1e-6
 
 DAY_NAME, TOTAL = "day_name", "total"
+TIP_RATIOS = {"tip_ratio": TIPS, "prediction_ratio": PREDICTION}
 
 
 def within_caps(caps: Mapping[str, float] = CAPS) -> Column:
@@ -72,8 +73,7 @@ def tip_ratio_by_day(scored: DataFrame, first_day: str = "Monday") -> DataFrame:
     """Per dropoff day: mean amounts, and the actual and predicted tip as a share of the charges."""
     amounts = [*CHARGES, "driver_pay", TIPS, PREDICTION, TOTAL]
     means = group_means(report_rows(scored, first_day), [DAY_NAME], amounts)
-    ratios = {"tip_ratio": TIPS, "prediction_ratio": PREDICTION}
-    return whole_week(ratio_of_means(means, ratios, TOTAL))
+    return whole_week(ratio_of_means(means, TIP_RATIOS, TOTAL))
 
 
 def residual_histogram(scored: DataFrame) -> DataFrame:
