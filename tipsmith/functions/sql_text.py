@@ -5,7 +5,7 @@ in one call. Building them from Column objects costs a call into the JVM per ope
 """
 
 import math
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from numbers import Integral
 
 Scalar = str | int | float | None
@@ -38,20 +38,27 @@ def position_among(name: str, values: Collection[str | int]) -> tuple[str, list]
     """Locate a column's value in a short list.
 
     Returns the expression and the list that it indexes. Integers that lie close together are
-    located by subtraction, so the list then has the integers between them too. A value that is
-    not in the list gives null or -1, for both of which Spark's ``get`` returns null.
+    their own position or an offset from it, so the list then has the integers between them too.
+    A value that is not in the list lands outside it, where Spark's ``get`` returns null.
     """
     column = quoted(name)
     if not values:
         return "int(NULL)", []
     low, high = min(values), max(values)
-    if isinstance(low, Integral) and high - low < MAX_DENSE_SPAN:
-        inside = f"{column} >= {low} AND {column} <= {high}"
-        return f"if({inside}, int({column} - {low}), NULL)", list(range(low, high + 1))
-    return f"int(array_position({array_of(values)}, {column}) - 1)", list(values)
+    if not isinstance(low, Integral) or high - low >= MAX_DENSE_SPAN:
+        return f"int(array_position({array_of(values)}, {column}) - 1)", list(values)
+    if low in (0, 1):
+        return f"try_cast({column} AS int)", list(range(high + 1))
+    inside = f"{column} >= {low} AND {column} <= {high}"
+    return f"if({inside}, int({column} - {low}), NULL)", list(range(low, high + 1))
 
 
 def translated(name: str, mapping: Mapping[str | int, Scalar]) -> str:
     """A column's value looked up in a short mapping, or null where it has no entry."""
     position, keys = position_among(name, mapping)
     return f"get({array_of(mapping.get(key) for key in keys)}, {position})"
+
+
+def chosen(options: Sequence[str], choice: str) -> str:
+    """The expression at position ``choice``. A single one is taken whatever the choice."""
+    return options[0] if len(options) == 1 else f"get(array({', '.join(options)}), {choice})"

@@ -9,11 +9,16 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipsmith.functions.numbers import is_finite
-from tipsmith.functions.sql_text import array_of, position_among, quoted
+from tipsmith.functions.sql_text import array_of, chosen, literal, position_among, quoted
 from tipsmith.layout import LICENSE, LICENSE_INDEX, MODEL_TAG, PREDICTION, SAVED_MODEL
 from tipsmith.models.least_squares import INTERCEPT, Weights
-from tipsmith.operators.encoding import MAX_COLLECTED_COUNTS, LabelIndex, OneHot, assemble_features
+from tipsmith.operators.encoding import (
+    MAX_COLLECTED_COUNTS,
+    LabelIndex,
+    OneHot,
+    apply_chosen,
+    assemble_features,
+)
 from tipsmith.operators.lookups import collect_at_most
 from tipsmith.operators.validation import Features
 from tipsmith.sources.inputs import local_table
@@ -57,8 +62,8 @@ def score_each(
 ) -> DataFrame:
     """``score`` each row with the model at position ``choice``, in one pass without a shuffle.
 
-    The weights are arrays within the expression, which therefore does not grow longer with the
-    number of models.
+    The weights are arrays within the expression, so the work per row is the same for any number
+    of models.
     """
     features = features or Features.by_type(trips)
     present = [model for model in models if model is not None]
@@ -70,30 +75,31 @@ def score_each(
         log.warning("Ignoring the weights of %s, which are not features.", sorted(ignored))
 
     def weight_of(name: str) -> str:
-        own = (m and float(sum(m.by_feature.get(name, {}).values())) for m in models)
-        return f"get({array_of(own)}, _choice)"
+        weights = (m and float(sum(m.by_feature.get(name, {}).values())) for m in models)
+        return chosen([f"double({literal(weight)})" for weight in weights], "_choice")
 
     def weight_of_value(name: str) -> str:
         position, values = position_among(name, _known_values(models, name))
         slots = (model.by_feature.get(name, {}) if model else {} for model in models)
-        tables = ", ".join(array_of(own.get(value, 0.0) for value in values) for own in slots)
-        return f"coalesce(get(get(array({tables}), _choice), {position}), 0D)"
-
-    ranked = trips.withColumn("_choice", choice.cast("int"))
-    ranks = [f"_rank_{place}" for place in range(len(models))]
-    for model, rank in zip(models, ranks):
-        ranked = (model or present[0]).licenses.apply(ranked, LICENSE, rank)
-    total = " + ".join(
-        [
-            weight_of(INTERCEPT),
-            *(f"{weight_of(n)} * {quoted(n)}" for n in (*features.continuous, LICENSE_INDEX)),
-            *map(weight_of_value, features.categorical),
-        ]
+        tables = [array_of(own.get(value, 0.0) for value in values) for own in slots]
+        return f"coalesce(get({chosen(tables, '_choice')}, {position}), 0D * {quoted(name)})"
+
+    numbers = (f"{weight_of(n)} * {quoted(n)}" for n in (*features.continuous, LICENSE_INDEX))
+    parts = (
+        " + ".join([weight_of(INTERCEPT), *numbers]),
+        " + ".join(["0D", *map(weight_of_value, features.categorical)]),
     )
+    # A missing feature makes its part null, NaN or infinite, and `x + 0 * x` turns infinity into
+    # NaN. Spark also gives a repeated expression its own method, short enough for the JVM to compile.
+    total = " + ".join(f"({part}) + 0D * ({part})" for part in parts)
+    licenses = [(model or present[0]).licenses for model in models]
     return (
-        ranked.withColumn(LICENSE_INDEX, F.expr(f"get(array({', '.join(ranks)}), _choice)"))
-        .withColumn(PREDICTION, F.when(is_finite(*features.names), F.expr(total)))
-        .drop("_choice", *ranks)
+        apply_chosen(licenses, trips, LICENSE, choice, LICENSE_INDEX)
+        .withColumn("_choice", choice.cast("int"))
+        .withColumn("_total", F.expr(f"nanvl({total}, double(NULL))"))
+        # The generator keeps Spark from copying the whole sum into later filters on the prediction.
+        .withColumn(PREDICTION, F.explode(F.array("_total")))
+        .drop("_choice", "_total")
     )
 
 

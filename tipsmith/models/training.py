@@ -6,7 +6,7 @@ held-out error follows from those.
 """
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from statistics import fmean
 
@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipsmith.layout import LICENSE, LICENSE_INDEX, PREDICTION, TIPS
-from tipsmith.models import least_squares
+from tipsmith.models.least_squares import least_squares, rmse
 from tipsmith.models.tip_model import TipModel, score_each
 from tipsmith.operators.category_moments import category_moments
-from tipsmith.operators.encoding import LabelIndex, frequency_indexes
+from tipsmith.operators.encoding import LabelIndex, apply_chosen, frequency_indexes
 from tipsmith.operators.moments import Moments, pooled
 from tipsmith.operators.quantiles import exact_quantiles
 from tipsmith.operators.validation import Features
@@ -67,8 +67,11 @@ def fit_per_group(
     rows: DataFrame, features: Features, group: Column, groups: int, penalty: float = 0.0
 ) -> list[Fit]:
     """A model for each ``group`` from 0, fitted to that group's rows alone."""
-    subsets = [{number} for number in range(groups)]
-    return [own.fit(penalty) for own in _summarize(rows, features, group, groups, subsets)]
+    indexes = frequency_indexes(rows, LICENSE, group, [{number} for number in range(groups)])
+    ranked = apply_chosen(indexes, rows, LICENSE, group, LICENSE_INDEX)
+    numeric = [*features.continuous, LICENSE_INDEX, TIPS]
+    moments = category_moments(ranked, features.categorical, numeric, group, groups)
+    return [_fit(moments.get(i), features, index, penalty) for i, index in enumerate(indexes)]
 
 
 def cross_validate(
@@ -82,15 +85,29 @@ def cross_validate(
 
     Each fold's model ranks the licenses by its own training rows, so nothing held out leaks in.
     """
-    every = set(range(folds))
-    subsets = [*(every - {number} for number in range(folds)), every]
-    *partial, whole = _summarize(rows, features, fold, folds, subsets)
-    tried = {
-        penalty: [own.validate(number, penalty) for number, own in enumerate(partial)]
-        for penalty in sorted(penalties)
-    }
+    subsets = [set(range(folds)) - {held_out} for held_out in (*range(folds), None)]
+    indexes = frequency_indexes(rows, LICENSE, fold, subsets)
+    ranks = [f"_rank_{place}" for place in range(len(subsets))]
+    for index, rank in zip(indexes, ranks):
+        rows = index.apply(rows, LICENSE, rank)
+    numeric = [*features.continuous, *ranks, TIPS]
+    moments = category_moments(rows, features.categorical, numeric, fold, folds)
+
+    def pooled_for(place: int, subset: Iterable[int]) -> Moments | None:
+        own = pooled(map(moments.get, sorted(subset)))
+        return own and own.renamed(ranks[place], LICENSE_INDEX)
+
+    def fit(place: int, penalty: float) -> Fit:
+        return _fit(pooled_for(place, subsets[place]), features, indexes[place], penalty)
+
+    def validate(held_out: int, penalty: float) -> FoldFit:
+        fitted, unseen = fit(held_out, penalty), pooled_for(held_out, [held_out])
+        error = unseen and fitted.model and rmse(unseen, TIPS, fitted.model.weights)
+        return FoldFit(fitted, unseen.count if unseen else 0, error)
+
+    tried = {p: [validate(held_out, p) for held_out in range(folds)] for p in sorted(penalties)}
     best = min(tried, key=lambda penalty: _mean_rmse(tried[penalty]) or 0.0)
-    return CrossValidation(tried, best, whole.fit(best))
+    return CrossValidation(tried, best, fit(folds, best))
 
 
 def validate_folds(rows: DataFrame, features: Features, fold: Column, folds: int = 3) -> DataFrame:
@@ -113,49 +130,12 @@ def validate_folds(rows: DataFrame, features: Features, fold: Column, folds: int
     return summary.join(medians, "fold", "left")
 
 
-@dataclass(frozen=True)
-class _TrainingSet:
-    """Some of the groups, their license ranks, and every group's moments under those ranks."""
-
-    groups: Collection[int]
-    licenses: LabelIndex
-    numbers: Sequence[str]
-    moments: Mapping[int, Moments]
-
-    def fit(self, penalty: float) -> Fit:
-        own = pooled(self.moments.get(group) for group in sorted(self.groups))
-        if own is None:
-            return Fit()
-        seen = [t for t, share in zip(own.terms, own.mean) if isinstance(t, tuple) and share > 0]
-        weights = least_squares.least_squares(own, TIPS, [*seen, *self.numbers], penalty)
-        error = least_squares.rmse(own, TIPS, weights)
-        return Fit(TipModel(weights, self.licenses), own.count, error)
-
-    def validate(self, group: int, penalty: float) -> FoldFit:
-        fit, held_out = self.fit(penalty), self.moments.get(group)
-        if held_out is None or fit.model is None:
-            return FoldFit(fit, held_out.count if held_out else 0, None)
-        return FoldFit(fit, held_out.count, least_squares.rmse(held_out, TIPS, fit.model.weights))
-
-
-def _summarize(
-    rows: DataFrame, features: Features, group: Column, groups: int, subsets: Sequence[set[int]]
-) -> list[_TrainingSet]:
-    indexes = frequency_indexes(rows, LICENSE, group, subsets)
-    ranks = [f"_rank_{place}" for place in range(len(subsets))]
-    for index, rank in zip(indexes, ranks):
-        rows = index.apply(rows, LICENSE, rank)
-    numeric = [*features.continuous, TIPS, *ranks]
-    moments = category_moments(rows, features.categorical, numeric, group, groups)
-    return [
-        _TrainingSet(
-            subset,
-            index,
-            [*features.continuous, LICENSE_INDEX],
-            {number: own.renamed(rank, LICENSE_INDEX) for number, own in moments.items()},
-        )
-        for subset, index, rank in zip(subsets, indexes, ranks)
-    ]
+def _fit(own: Moments | None, features: Features, licenses: LabelIndex, penalty: float) -> Fit:
+    if own is None:
+        return Fit()
+    seen = [term for term, share in zip(own.terms, own.mean) if isinstance(term, tuple) and share]
+    weights = least_squares(own, TIPS, [*seen, *features.continuous, LICENSE_INDEX], penalty)
+    return Fit(TipModel(weights, licenses), own.count, rmse(own, TIPS, weights))
 
 
 def _mean_rmse(folds: Sequence[FoldFit]) -> float | None:

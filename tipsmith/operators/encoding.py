@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipsmith.errors import TooManyValuesError
-from tipsmith.functions.sql_text import quoted, translated
+from tipsmith.functions.sql_text import array_of, chosen, position_among, quoted, translated
 from tipsmith.layout import LICENSE_INDEX
 from tipsmith.operators.columns import COLUMN_NAME, columns_of_type
 from tipsmith.operators.lookups import join_lookup
@@ -56,8 +56,28 @@ class LabelIndex:
 
     def apply(self, df: DataFrame, name: str, out: str) -> DataFrame:
         """Add the index as a number. Null and unknown labels share the next free one."""
-        found = self.look_up(df, name, out)
-        return found.withColumn(out, F.expr(f"double(coalesce({quoted(out)}, {self.size}))"))
+        return apply_chosen([self], df, name, F.lit(0), out)
+
+
+def apply_chosen(
+    indexes: Sequence[LabelIndex], df: DataFrame, name: str, choice: Column, out: str
+) -> DataFrame:
+    """``LabelIndex.apply`` for each row of the index at position ``choice``."""
+    found = df.withColumn("_which", choice.cast("int"))
+    if any(isinstance(index.labels, DataFrame) for index in indexes):
+        places = [f"_place_{i}" for i in range(len(indexes))]
+        for index, place in zip(indexes, places):
+            found = index.look_up(found, name, place)
+        known = chosen(places, "_which")
+    else:
+        places = []
+        position, labels = position_among(name, {k: None for one in indexes for k in one.labels})
+        tables = [array_of(map(index.labels.get, labels)) for index in indexes]
+        known = f"get({chosen(tables, '_which')}, {position})"
+    unknown = chosen([str(index.size) for index in indexes], "_which")
+    return found.withColumn(out, F.expr(f"double(coalesce({known}, {unknown}))")).drop(
+        "_which", *places
+    )
 
 
 def frequency_indexes(
@@ -79,8 +99,8 @@ def frequency_indexes(
 
     def index_of(groups: Collection[Hashable] | None) -> LabelIndex:
         if len(head) > MAX_COLLECTED_COUNTS:
-            chosen = counts if groups is None else counts.where(F.col("_group").isin(*groups))
-            totals = chosen.groupBy("label").agg(F.sum("count").alias("n"))
+            own = counts if groups is None else counts.where(F.col("_group").isin(*groups))
+            totals = own.groupBy("label").agg(F.sum("count").alias("n"))
             return LabelIndex.ranking(totals, [F.desc("n"), "label"])
         totals = Counter()
         for group, label, count in head:
@@ -123,7 +143,8 @@ class OneHot:
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Add the vector's ``size`` and its ``active`` slots in ascending order."""
-        return df.withColumns({"size": _vector_size(self.size), "active": _set(self.slots())})
+        active = F.expr(_set(self.slots()))
+        return df.withColumns({"size": _vector_size(self.size), "active": active})
 
 
 @dataclass(frozen=True)
@@ -166,7 +187,7 @@ class CompactOneHot:
             encoded = index.look_up(encoded, name, f"_slot_{place}")
             slots.append(f"coalesce({start} + _slot_{place}, -1)")
             start += index.size
-        vector = _vector_size(start).alias("size"), _set(slots).alias("active")
+        vector = _vector_size(start).alias("size"), F.expr(_set(slots)).alias("active")
         return encoded.select(*map(quoted, df.columns), *vector)
 
 
@@ -182,13 +203,14 @@ def with_slots(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def assemble_features(blocks: OneHot, continuous: Sequence[str]) -> Column:
     """A sparse vector of ``size``, ``indices`` and ``entries``: the blocks, then the numbers."""
-    slots, numbers = blocks.slots(), [f"double({quoted(name)})" for name in continuous]
-    places = [f"if({x} <> 0, {blocks.size + i}, -1)" for i, x in enumerate(numbers)]
-    entries = [*(f"double({slot} >= 0)" for slot in slots), *(f"coalesce({x}, 0)" for x in numbers)]
+    numbers = [f"coalesce(double({quoted(name)}), 0D)" for name in continuous]
+    active = _set(blocks.slots())
+    places = _set([f"if({x} <> 0, {blocks.size + i}, -1)" for i, x in enumerate(numbers)])
+    entries = f"array_remove(array({', '.join(numbers)}), 0D)"
     return F.struct(
         _vector_size(blocks.size + len(continuous)).alias("size"),
-        _set([*slots, *places]).alias("indices"),
-        F.expr(f"array_remove(array({', '.join(entries)}), 0D)").alias("entries"),
+        F.expr(f"{active} || {places}").alias("indices"),
+        F.expr(f"array_repeat(1D, size({active})) || {entries}").alias("entries"),
     )
 
 
@@ -205,8 +227,8 @@ def feature_layout(trips: DataFrame, features: Features) -> DataFrame:
     )
 
 
-def _set(slots: Sequence[str]) -> Column:
-    return F.expr(f"array_remove(array({', '.join(slots)}), -1)")
+def _set(slots: Sequence[str]) -> str:
+    return f"array_remove(array({', '.join(['-1', *slots])}), -1)"
 
 
 def _vector_size(slots: int) -> Column:

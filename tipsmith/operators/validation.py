@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipsmith.functions.numbers import is_finite, is_finite_sql
-from tipsmith.functions.sql_text import literal
+from tipsmith.functions.numbers import is_finite_sql
+from tipsmith.functions.sql_text import literal, quoted
 from tipsmith.layout import LICENSE_INDEX, PREDICTION, TIPS
 from tipsmith.operators.columns import COLUMN_NAME, columns_of_type
 
@@ -38,7 +38,7 @@ class Features:
 
 def is_usable(features: Features) -> Column:
     """Whether a row has its tip and every feature. Outliers and negative amounts are usable."""
-    return is_finite(*features.names, TIPS)
+    return F.expr(" AND ".join(_checks(features).values()))
 
 
 def usable_rows(trips: DataFrame, features: Features | None = None) -> DataFrame:
@@ -49,14 +49,18 @@ def usable_rows(trips: DataFrame, features: Features | None = None) -> DataFrame
 def unusable_rows(trips: DataFrame, features: Features | None = None) -> DataFrame:
     """The other rows, with their faulty columns listed in table order in ``bad_columns``."""
     features = features or Features.by_type(trips)
-    checked = [name for name in trips.columns if name in (*features.names, TIPS)]
-    faults = ", ".join(f"if({is_finite_sql(name)}, NULL, {literal(name)})" for name in checked)
-    return trips.where(~is_usable(features)).withColumn(
-        BAD_COLUMNS, F.expr(f"concat_ws(',', {faults})")
-    )
+    checks = _checks(features)
+    faults = (f"if({checks[n]}, NULL, {literal(n)})" for n in trips.columns if n in checks)
+    listed = f"array_join(array_compact(array({', '.join(faults)})), ',')"
+    return trips.where(~is_usable(features)).withColumn(BAD_COLUMNS, F.expr(listed))
 
 
 def fault_counts(unusable: DataFrame, by: str) -> DataFrame:
     """How many unusable rows each faulty column has in each group."""
     faults = unusable.select(by, F.explode(F.split(BAD_COLUMNS, ",")).alias(COLUMN_NAME))
     return faults.groupBy(by, COLUMN_NAME).agg(F.count("*").alias("n_rows"))
+
+
+def _checks(features: Features) -> dict[str, str]:
+    filled = {name: f"{quoted(name)} IS NOT NULL" for name in features.categorical}
+    return filled | {name: is_finite_sql(name) for name in (*features.continuous, TIPS)}

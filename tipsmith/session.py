@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tipsmith.errors import TipsmithError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# The JVM never compiles a method of more bytes than this, and interprets it some 20 times slower.
+JIT_METHOD_LIMIT = 8000
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -26,6 +28,7 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.hugeMethodLimit", JIT_METHOD_LIMIT)
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -4,7 +4,8 @@ A batch's rows and its number go into the same commit. Spark replays the last ba
 and a replay whose number is already in the table changes nothing.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -51,11 +52,9 @@ def start_stream(
         applied = table.notes.get(name, {"stream": identity, "batch": -1})
         if applied["stream"] != identity:
             raise TipsmithError(f"The checkpoint of {name} is not the one that filled its table.")
-        if number > applied["batch"]:
-            table.commit(stage(batch), **{name: {"stream": identity, "batch": number}})
-        elif mode != "append":
-            # An aggregation's state advances only when its batch is computed.
-            batch.write.format("noop").mode("append").save()
+        with nullcontext() if mode == "append" else _computed(batch):
+            if number > applied["batch"]:
+                table.commit(stage(batch), **{name: {"stream": identity, "batch": number}})
 
     trigger = {"processingTime": arrivals.interval} if arrivals.interval else {"availableNow": True}
     return (
@@ -75,12 +74,17 @@ def stage_appended(table: Table, rows: DataFrame, key: Column, shuffled: bool =
 
 def stage_upserted(table: Table, rows: DataFrame, unique: Sequence[str], key: Column) -> Changes:
     """The datasets that ``rows`` fall in, with these in place of any that agree on ``unique``."""
-    if not table.datasets:
-        return table.stage_by(rows, key, shuffled=True)
-    rows.persist()
+    if table.datasets:
+        stored = table.read(found for found in distinct_keys(rows, key) if found in table)
+        rows = join_null_safe(stored, rows, unique, "left_anti").unionByName(rows)
+    return table.stage_by(rows, key, shuffled=True)
+
+
+@contextmanager
+def _computed(batch: DataFrame) -> Iterator[None]:
+    """Hold an aggregation's batch, computed once and in full: only that advances all its state."""
     try:
-        touched = [found for found in distinct_keys(rows, key) if found in table]
-        unchanged = join_null_safe(table.read(touched), rows, unique, "left_anti")
-        return table.stage_by(unchanged.unionByName(rows), key, shuffled=True)
+        batch.persist().count()
+        yield
     finally:
-        rows.unpersist()
+        batch.unpersist()
