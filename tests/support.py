@@ -25,6 +25,13 @@ def given_tables(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def files_under(root: str, pattern: str) -> dict[Path, int]:
+    """The matching files with the times of their last change. There must be some."""
+    found = {path: path.stat().st_mtime_ns for path in Path(root).rglob(pattern) if path.is_file()}
+    assert found
+    return found
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a folder's tables under their names."""
     connection = duckdb.connect()

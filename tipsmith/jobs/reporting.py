@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from tipsmith.jobs.cleaning import clean_months
 from tipsmith.jobs.training import TrainingReport, TrainingSettings, train_from_raw
+from tipsmith.layout import TRIP_ID
 from tipsmith.operators import reports
 from tipsmith.operators.cleaning import STANDARD, CleaningRules
 from tipsmith.operators.sampling import sample_rows
-from tipsmith.layout import TRIP_ID
 from tipsmith.session import side_by_side
 from tipsmith.sources.lake import TRUSTED, Lake
 from tipsmith.sources.table import Table
@@ -26,9 +26,10 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def report_table(lake: Lake, name: str) -> Table:
-    """One of ``REPORTS`` as stored, by model tag."""
-    return lake.table(TRUSTED, f"report_{name}")
+def read_report(lake: Lake, name: str, tag: str) -> DataFrame:
+    """One of ``REPORTS`` as stored for a model, in the order of its first column."""
+    report = _report_table(lake, name).read([tag])
+    return report.orderBy(report.columns[0])
 
 
 def write_reports(lake: Lake, tag: str, sample_share: float | None = None) -> list[str]:
@@ -38,11 +39,11 @@ def write_reports(lake: Lake, tag: str, sample_share: float | None = None) -> li
     """
     scored = lake.test_results.read([tag])
     sampled = scored if sample_share is None else sample_rows(scored, sample_share, key=TRIP_ID)
-    tables = {name: report_table(lake, name) for name in REPORTS}
+    tables = {name: _report_table(lake, name) for name in REPORTS}
 
     def write(name: str) -> str:
         rows = scored if name == "tips_by_day" else sampled
-        return tables[name].create(REPORTS[name](rows), tag)
+        return tables[name].create(REPORTS[name](rows).coalesce(1), tag)
 
     missing = [name for name, table in tables.items() if tag not in table]
     for name, folder in side_by_side(lake.spark, write, missing):
@@ -65,3 +66,7 @@ def run_landing_to_reports(
     report = train_from_raw(lake, settings=settings, tag=tag, resume=True)
     write_reports(lake, report.tag)
     return report
+
+
+def _report_table(lake: Lake, name: str) -> Table:
+    return lake.table(TRUSTED, f"report_{name}")

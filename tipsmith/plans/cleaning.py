@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tipsmith.functions.numbers import finite
 from tipsmith.jobs import cleaning as job
 from tipsmith.jobs import reissues
-from tipsmith.jobs.landing import land_trips
 from tipsmith.layout import ISSUED_AT, LANDED, MONTH, REISSUED, TIPS, TRIP_ID
 from tipsmith.operators import changes, cleaning
 from tipsmith.operators.validation import BAD_COLUMNS
+from tipsmith.plans.inputs import landed_lake
 from tipsmith.sources.conform import conform, widen
 from tipsmith.sources.inputs import read_table
 from tipsmith.sources.lake import Lake
@@ -76,10 +76,3 @@ def validate_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         f"if({BAD_COLUMNS} = '', 0, size(split({BAD_COLUMNS}, ','))) AS n_bad",
         BAD_COLUMNS,
     )
-
-
-def landed_lake(spark: SparkSession, data_dir: str) -> Lake:
-    """A fresh lake in which the folder's trips have landed."""
-    lake = Lake.scratch(spark)
-    land_trips(lake, read_table(spark, data_dir, "trips"))
-    return lake

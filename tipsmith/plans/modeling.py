@@ -12,14 +12,14 @@ from tipsmith.jobs import reporting, scoring, training
 from tipsmith.layout import FARE, MODEL_TAG, MONTH, PREDICTION, TIPS, TRIP_ID
 from tipsmith.models import core_model, mllib, monitoring
 from tipsmith.models.robust import huber_regression
-from tipsmith.models.tip_model import SavedModels, TipModel, score
+from tipsmith.models.tip_model import TipModel, score
 from tipsmith.models.training import fit_tip_model, validate_folds
 from tipsmith.operators import reports, sampling
 from tipsmith.operators.evaluation import regression_metrics
 from tipsmith.operators.lines import fit_line
 from tipsmith.operators.sampling import SPLIT, TEST, TRAIN, split_label
 from tipsmith.operators.validation import Features, usable_rows
-from tipsmith.plans.cleaning import landed_lake
+from tipsmith.plans.inputs import landed_lake, read_models
 from tipsmith.sources.inputs import read_table
 from tipsmith.sources.lake import Lake
 
@@ -74,7 +74,7 @@ def run_landing_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = landed_lake(spark, data_dir)
     if lake.landed.datasets:
         tag = reporting.run_landing_to_reports(lake).tag
-        model, tested = _saved(lake, tag), reporting.report_table(lake, "tips_by_day").read([tag])
+        model, tested = _saved(lake, tag), reporting.read_report(lake, "tips_by_day", tag)
     else:
         model, tested = None, reports.tips_by_day(lake.test_results.read())
     trained_on, _ = sampling.train_test_split(usable_rows(lake.cleaned.read()))
@@ -164,13 +164,6 @@ def unseen_values_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.unseen_values(_cleaned(spark, data_dir), read_models(spark, data_dir))
 
 
-def read_models(spark: SparkSession, data_dir: str) -> SavedModels:
-    """The saved models of a data folder."""
-    return SavedModels(
-        read_table(spark, data_dir, "model_weights"), read_table(spark, data_dir, "model_licenses")
-    )
-
-
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cleaned_trips")
 

@@ -26,8 +26,7 @@ from tipsmith.operators import (
     sampling,
 )
 from tipsmith.operators.validation import Features, usable_rows
-from tipsmith.plans.cleaning import landed_lake
-from tipsmith.plans.modeling import read_models
+from tipsmith.plans.inputs import landed_lake, read_models
 from tipsmith.sources import lake as zones
 from tipsmith.sources.inputs import local_table, read_table
 from tipsmith.sources.lake import Lake

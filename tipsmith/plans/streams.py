@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tipsmith.jobs.reissues import describe_issues
 from tipsmith.layout import MODEL_TAG, MONTH, PREDICTION, TIPS, TRIP_ID
 from tipsmith.operators.reports import tips_by_day
-from tipsmith.plans.modeling import read_models
+from tipsmith.plans.inputs import read_models
 from tipsmith.sources.inputs import table_path
 from tipsmith.sources.lake import Lake
 from tipsmith.streaming import ingest, monitors

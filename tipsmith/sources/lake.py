@@ -1,5 +1,6 @@
 """The four storage zones under one root, and the tables that the jobs keep in them."""
 
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,13 @@ class Lake:
     def table(self, zone: str, prefix: str, layout: StructType | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{zone}", prefix, layout or StructType())
 
+    def tables(self, zones: Iterable[str] = (LANDING, RAW, MODELS, TRUSTED)) -> Iterator[Table]:
+        """Every table of the zones that has ever had a commit."""
+        files = Files(self.spark, self.root)
+        for zone in zones:
+            for prefix in files.names_in(f"{self.root}/{zone}/{COMMITS}"):
+                yield self.table(zone, prefix)
+
     @cached_property
     def landed(self) -> Table:
         """Trips as delivered, by month."""
@@ -97,13 +105,11 @@ def scan_parquet(spark: SparkSession, root: str, zone: str, name: str) -> DataFr
     Parquet that another tool put straight into the zone is read as it is.
     """
     lake = Lake(spark, root)
+    for table in lake.tables([zone]):
+        for key in table.keys():
+            if table.name(key) == name:
+                return table.read([key])
     files, folder = Files(spark, root), f"{lake.root}/{zone}"
-    for prefix in files.names_in(f"{folder}/{COMMITS}"):
-        if name.startswith(f"{prefix}_"):
-            table = lake.table(zone, prefix)
-            for key in table.keys():
-                if table.name(key) == name:
-                    return table.read([key])
     path = f"{folder}/{name}"
     uncommitted = any(entry.startswith("version=") for entry in files.names_in(path))
     if uncommitted or not files.exists(path):
