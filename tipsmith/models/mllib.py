@@ -63,11 +63,15 @@ def cross_validate_estimator(
     grid: Sequence[dict] = ({},),
     folds: int = 3,
     seed: int | None = None,
-) -> tuple[list[float], Transformer]:
+) -> tuple[list[float | None], Transformer | None]:
     """Each grid entry's mean held-out RMSE, and the best entry refitted to all rows.
 
-    Folds follow the trip's id, so copies of a trip are never on both sides.
+    Folds follow the trip's id, so copies of a trip are never on both sides. There are no errors
+    and no model if a fold is empty.
     """
+    folded = rows.withColumn("_fold", fold_of(TRIP_ID, folds, seed))
+    if folded.select("_fold").distinct().count() < folds:
+        return [None] * len(grid), None
     search = CrossValidator(
         estimator=estimator,
         estimatorParamMaps=list(grid),
@@ -75,7 +79,7 @@ def cross_validate_estimator(
         numFolds=folds,
         foldCol="_fold",
         parallelism=len(grid),
-    ).fit(rows.withColumn("_fold", fold_of(TRIP_ID, folds, seed)))
+    ).fit(folded)
     return [float(error) for error in search.avgMetrics], search.bestModel
 
 
