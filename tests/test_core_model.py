@@ -12,6 +12,8 @@ from tests.support import assert_same_rows
 from tipsmith.layout import CLEANED, CORE_FEATURES
 from tipsmith.models import core_model, mllib
 from tipsmith.models.robust import huber_regression
+from tipsmith.operators.category_moments import category_moments
+from tipsmith.operators.moments import group_moments, pooled
 from tipsmith.plans import modeling, steps, streams
 
 TERMS = ["intercept", *CORE_FEATURES]
@@ -154,3 +156,20 @@ def test_the_robust_fit_shrugs_off_absurd_rows(spark):
     x, y = with_intercept(rows, CORE_FEATURES), rows.tips.to_numpy()
     assert huber_loss(x, y, list(weights.values())) == pytest.approx(least_huber_loss(x, y), rel=1e-5)
     assert weights["tolls"] == 0
+
+
+def test_a_column_that_is_constant_in_some_months_stays_constant_over_many_rows(spark):
+    rows = spark.range(900_000, numPartitions=1).selectExpr(
+        "int(log10(id + 100)) AS part",
+        "if(id < 900, 2.6D + id % 2, 0D) AS fee",
+        "int(id % 5) AS slot",
+        "id % 7 / 10D AS tips",
+    )
+    summaries = (
+        group_moments(rows, ["fee", "tips"], F.col("part")),
+        category_moments(rows, ["slot"], ["fee", "tips"], F.col("part"), 6),
+    )
+    for by_part in summaries:
+        later = pooled(by_part[part] for part in (3, 4, 5)).of(["fee", "tips"])
+        assert (later.mean[0], *later.scatter[0]) == (0, 0, 0)
+        assert core_model.Coefficients.fit(later).weights["fee"] == 0

@@ -17,7 +17,7 @@ from tipsmith.functions.sql_text import literal, quoted
 from tipsmith.layout import CORE_FEATURES, TIPS
 from tipsmith.models.core_model import Coefficients
 from tipsmith.models.least_squares import INTERCEPT, least_squares
-from tipsmith.operators.moments import moments, product_sums, upper_triangle
+from tipsmith.operators.moments import moments, product_matrix, product_sums
 
 THRESHOLD = 2.0
 TOLERANCE = 1e-6
@@ -97,7 +97,6 @@ def _measure(standardized: DataFrame, weights: np.ndarray, threshold: float) ->
     )
     curvature = dict.fromkeys([True, False], np.zeros((len(inputs), len(inputs))))
     for is_inlier, _, _, products in sums:
-        upper = upper_triangle(products, len(inputs))
-        curvature[is_inlier] = upper + np.triu(upper, 1).T
+        curvature[is_inlier] = product_matrix(products, len(inputs))
     loss, downhill = sum(row[1] for row in sums), np.sum([row[2] for row in sums], axis=0)
     return _Point(weights, loss, downhill, curvature[True], curvature[False])

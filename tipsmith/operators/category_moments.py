@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tipsmith.errors import TooManyValuesError
 from tipsmith.functions.sql_text import literal, position_among, quoted
 from tipsmith.operators.lookups import collect_at_most
-from tipsmith.operators.moments import Moments, typical_values
+from tipsmith.operators.moments import Moments, Spans, spans_of, symmetric
 from tipsmith.operators.profiling import value_counts
 
 # The calendar has 388 indicators besides its years. Wider models are for ``models.mllib``.
@@ -33,18 +33,30 @@ def category_moments(
 
     Every column must be filled in every row. The categorical ones must be integers.
     """
-    located = [position_among(n, v) for n, v in zip(categorical, _candidates(rows, categorical))]
-    indicators = [(name, v) for name, (_, values) in zip(categorical, located) for v in values]
+    grouped = rows.withColumn("_group", group.cast("int"))
+    outlines = grouped.groupBy("_group").agg(
+        spans_of(numeric).alias("spans"),
+        spans_of(categorical).alias("category_spans"),
+        F.expr(f"array({', '.join(f'avg({quoted(name)})' for name in numeric)}) AS means"),
+    )
+    outlines = {row[0]: row for row in collect_at_most(outlines, groups, "groups")}
+    if not outlines:
+        return {}
+
+    candidates = _candidates(rows, categorical, [row.category_spans for row in outlines.values()])
+    located = {name: position_among(name, values) for name, values in candidates.items()}
+    indicators = [(name, value) for name, (_, values) in located.items() for value in values]
     if len(indicators) > MAX_INDICATORS:
         raise TooManyValuesError(f"The categories have more than {MAX_INDICATORS} values.")
 
-    origin = typical_values(rows, numeric)
-    inputs = rows.select(
-        group.cast("int").alias("g"),
-        *(F.expr(f"smallint({position}) AS c{i}") for i, (position, _) in enumerate(located)),
-        *(F.expr(f"{quoted(n)} - {literal(origin[i])} AS x{i}") for i, n in enumerate(numeric)),
+    # Summing around the means keeps a large mean from swamping a small variance.
+    origin = np.median([row.means for row in outlines.values()], axis=0)
+    inputs = grouped.selectExpr(
+        "_group",
+        *(f"smallint({position}) AS c{i}" for i, (position, _) in enumerate(located.values())),
+        *(f"{quoted(name)} - {literal(origin[i])} AS x{i}" for i, name in enumerate(numeric)),
     )
-    tally = _tally(groups, [len(values) for _, values in located], len(numeric))
+    tally = _tally(groups, [len(values) for _, values in located.values()], len(numeric))
     cells = (
         inputs.mapInArrow(tally, "cell bigint, total double")
         .groupBy("cell")
@@ -52,33 +64,29 @@ def category_moments(
         .toArrow()
     )
 
-    size = 1 + len(numeric) + len(indicators)
-    products = np.zeros((groups, size, size))
-    products.flat[cells["cell"].to_numpy()] = cells["total"].to_numpy()
     terms, origin = [*numeric, *indicators], np.pad(origin, (0, len(indicators)))
+    products = np.zeros((groups, 1 + len(terms), 1 + len(terms)))
+    products.flat[cells["cell"].to_numpy()] = cells["total"].to_numpy()
     return {
-        number: Moments.from_products(terms, own, origin)
-        for number, own in enumerate(products)
-        if own[0, 0]
+        number: Moments.from_products(terms, symmetric(products[number]), origin, outline.spans)
+        for number, outline in outlines.items()
     }
 
 
-def _candidates(rows: DataFrame, names: Sequence[str]) -> list[Sequence[int]]:
+def _candidates(
+    rows: DataFrame, names: Sequence[str], spans_by_group: Sequence[Spans]
+) -> dict[str, list[int]]:
     """Per column, a short list that has all its values."""
-    if not names:
-        return []
-    spans = rows.selectExpr(*(f"array(min({n}), max({n}))" for n in map(quoted, names))).first()
-    found = {
-        name: [] if low is None else range(low, high + 1)
-        for name, (low, high) in zip(names, spans)
-        if low is None or high - low < _NARROW_SPAN
-    }
-    scattered = [name for name in names if name not in found]
+    found = {}
+    for name, spans in zip(names, zip(*spans_by_group)):
+        low, high = min(map(min, spans)), max(map(max, spans))
+        found[name] = list(range(low, high + 1)) if high - low < _NARROW_SPAN else []
+    scattered = [name for name in names if not found[name]]
     if scattered:
         listed = collect_at_most(value_counts(rows, scattered), MAX_INDICATORS, "category values")
-        for name, _, number, _ in listed:
-            found.setdefault(name, []).append(number)
-    return [sorted(found[name]) for name in names]
+        for row in listed:
+            found[row.column_name].append(row.number)
+    return {name: sorted(values) for name, values in found.items()}
 
 
 def _tally(groups: int, widths: Sequence[int], numbers: int) -> Callable:

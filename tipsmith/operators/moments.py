@@ -22,9 +22,9 @@ from tipsmith.sources.inputs import local_table
 
 # A numeric column's name, or (column, value) for the 0/1 indicator of a category's value.
 Term = str | tuple[str, int]
+# The least and the greatest value of each of some columns.
+Spans = Sequence[Sequence[float]]
 
-# A variance this small, relative to the mean square that it came from, is floating-point noise.
-_NOISE = 1e-12
 _ORIGIN_ROWS = 101
 _MAX_CORRELATED = 13
 
@@ -40,19 +40,24 @@ class Moments:
 
     @classmethod
     def from_products(
-        cls, terms: Sequence[Term], products: np.ndarray, origin: np.ndarray
+        cls, terms: Sequence[Term], products: np.ndarray, origin: np.ndarray, spans: Spans
     ) -> "Moments":
-        """From the upper triangle of the summed products of the rows ``(1, *(terms - origin))``."""
-        products = np.triu(products) + np.triu(products, 1).T
-        count, sums, raw = products[0, 0], products[0, 1:], products[1:, 1:]
-        scatter = raw - np.outer(sums, sums) / count
-        varies = np.diag(scatter) > _NOISE * np.diag(raw)
-        scatter *= np.outer(varies, varies)
-        return cls(tuple(terms), round(count), origin + sums / count, scatter)
+        """From the summed products of the rows ``(1, *(terms - origin))``.
+
+        Rounding gives a constant a tiny variance, which a fit would take for a signal. The
+        ``spans`` of the leading terms tell exactly which of them are constant.
+        """
+        count, sums = products[0, 0], products[0, 1:]
+        mean = origin + sums / count
+        scatter = products[1:, 1:] - np.outer(sums, sums) / count
+        varies = np.diag(scatter) > 0
+        for place, (least, greatest) in enumerate(spans):
+            if least == greatest:
+                mean[place], varies[place] = least, False
+        return cls(tuple(terms), round(count), mean, scatter * np.outer(varies, varies))
 
     def __add__(self, other: "Moments") -> "Moments":
         count, gap = self.count + other.count, other.mean - self.mean
-        gap[np.abs(gap) <= _NOISE * np.abs(self.mean)] = 0.0
         between = np.outer(gap, gap) * (self.count * other.count / count)
         mean = self.mean + gap * (other.count / count)
         return Moments(self.terms, count, mean, self.scatter + other.scatter + between)
@@ -83,13 +88,9 @@ def pooled(groups: Iterable[Moments | None]) -> Moments | None:
     return reduce(add, present) if present else None
 
 
-def typical_values(rows: DataFrame, names: Sequence[str]) -> np.ndarray:
-    """An origin for sums of products, so that a large mean cannot swamp a small variance.
-
-    Any point inside the data serves, and it affects only rounding.
-    """
-    probe = rows.selectExpr(*(f"double({quoted(name)})" for name in names)).take(_ORIGIN_ROWS)
-    return np.sort(np.array(probe), axis=0)[len(probe) // 2] if probe else np.zeros(len(names))
+def spans_of(names: Sequence[str]) -> Column:
+    """Aggregate: the ``Spans`` of columns of one type."""
+    return F.expr(f"array({', '.join(f'array(min({n}), max({n}))' for n in map(quoted, names))})")
 
 
 def product_sums(columns: Sequence[str], weight: str | None = None) -> Column:
@@ -102,32 +103,33 @@ def product_sums(columns: Sequence[str], weight: str | None = None) -> Column:
     return F.expr(f"array({', '.join(f'sum({factor}{a} * {b})' for a, b in pairs)})")
 
 
-def upper_triangle(values: Sequence[float], size: int) -> np.ndarray:
-    """The square matrix whose upper triangle ``product_sums`` returned."""
-    matrix = np.zeros((size, size))
-    matrix[np.triu_indices(size)] = values
-    return matrix
+def symmetric(upper: np.ndarray) -> np.ndarray:
+    """The symmetric matrix that has the given upper triangle."""
+    return np.triu(upper) + np.triu(upper, 1).T
+
+
+def product_matrix(sums: Sequence[float], size: int) -> np.ndarray:
+    """What ``product_sums`` returned, as a whole matrix."""
+    upper = np.zeros((size, size))
+    upper[np.triu_indices(size)] = sums
+    return symmetric(upper)
 
 
 def group_moments(
     df: DataFrame, names: Sequence[str], by: Column | None = None, max_groups: int = MAX_MONTHS
 ) -> dict[Hashable, Moments]:
     """Per value of ``by``, the moments of the rows in which all the columns are finite."""
-    rows = df.where(is_finite(*names))
-    origin = typical_values(rows, names)
-    shifted = {
-        f"x{i}": F.expr(f"{quoted(name)} - {literal(origin[i])}") for i, name in enumerate(names)
-    }
     group = F.lit(None).cast("int") if by is None else by
-    sums = (
-        rows.select(group.alias("_group"), *(value.alias(x) for x, value in shifted.items()))
-        .groupBy("_group")
-        .agg(product_sums(["1D", *shifted]))
+    values = {f"x{i}": f"double({quoted(name)})" for i, name in enumerate(names)}
+    rows = df.where(is_finite(*names)).select(
+        group.alias("_group"), *(F.expr(f"{value} AS {x}") for x, value in values.items())
     )
-    found = collect_at_most(sums, max_groups, "groups to summarize")
+    origin = _point_inside(rows.drop("_group"))
+    shifted = [f"({x} - {literal(center)})" for x, center in zip(values, origin)]
+    sums = rows.groupBy("_group").agg(product_sums(["1D", *shifted]), spans_of(list(values)))
     return {
-        key: Moments.from_products(names, upper_triangle(products, len(names) + 1), origin)
-        for key, products in found
+        key: Moments.from_products(names, product_matrix(products, 1 + len(names)), origin, spans)
+        for key, products, spans in collect_at_most(sums, max_groups, "groups to summarize")
     }
 
 
@@ -165,3 +167,12 @@ def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
         (correlate(i, j) for i, j in combinations(range(len(names)), 2)),
         "column_a string, column_b string, n_trips bigint, correlation double",
     )
+
+
+def _point_inside(numbers: DataFrame) -> np.ndarray:
+    """An origin for sums of products, so that a large mean cannot swamp a small variance.
+
+    Any point among the data serves, and it affects nothing but rounding.
+    """
+    probe = numbers.take(_ORIGIN_ROWS)
+    return np.median(probe, axis=0) if probe else np.zeros(len(numbers.columns))

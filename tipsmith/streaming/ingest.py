@@ -58,7 +58,7 @@ def start_dropping_duplicates(lake: Lake, arrivals: Arrivals) -> StreamingQuery:
         rows = drop_duplicates(batch)
         if table.datasets:
             rows = join_null_safe(rows, _possible_copies(table, batch), batch.columns, "left_anti")
-        return stage_appended(table, rows, F.col(MONTH), shuffled=True)
+        return stage_appended(table, rows, F.col(MONTH))
 
     return start_stream("distinct", lake, arrivals, arrivals.read(lake, LANDED), table, stage)
 

@@ -66,9 +66,9 @@ def start_stream(
     )
 
 
-def stage_appended(table: Table, rows: DataFrame, key: Column, shuffled: bool = False) -> Changes:
+def stage_appended(table: Table, rows: DataFrame, key: Column) -> Changes:
     """The table's datasets with ``rows`` added under their keys."""
-    staged = table.stage_by(rows, key, shuffled)
+    staged = table.stage_by(rows, key)
     return {found: one.added_to(table.datasets.get(found)) for found, one in staged.items()}
 
 
