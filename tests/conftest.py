@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
     }
     return build_session("local[*]", settings)

@@ -17,6 +17,7 @@ from tipsmith.sources.inputs import local_table
 
 NAN, INF = math.nan, math.inf
 
+ON_THE_CAPS = {"base_passenger_fare": 40.0, "tips": 100.0}
 FIXED_TABLES = ("taxi_zones", "model_weights", "model_licenses")
 
 # The last two sort one way by code point and the other way in UTF-16.
@@ -48,7 +49,8 @@ def random_trips(n: int, months: Iterable[str], seed: int = 0) -> list[dict]:
     draw, months, trips = random.Random(seed), list(months), []
     for number in range(n):
         month = months[number * len(months) // n]
-        pickup = datetime.fromisoformat(f"{month}-01") + timedelta(seconds=draw.randrange(2_400_000))
+        first_day = datetime.fromisoformat(f"{month}-01")
+        pickup = first_day + timedelta(seconds=draw.randrange(2_400_000))
         miles = round(draw.lognormvariate(1, 0.7), 2)
         seconds = int(200 * miles + draw.randrange(600))
         fare = round(3 + 2.5 * miles + draw.random() * 8, 2)
@@ -130,17 +132,18 @@ def odd_tables() -> dict[str, pa.Table]:
     trips = _spoiled(random_trips(260, ["2021-12", "2022-01", "2022-03"], 1), layout.LANDED, 1)
     trips += [
         trip(1, "2022-03", pickup_datetime=datetime(2022, 3, 13, 2, 30, 0, 999_999)),
-        trip(2, "2022-03", pickup_datetime=datetime(2001, 1, 1), base_passenger_fare=40.0, tips=100.0),
+        trip(2, "2022-03", pickup_datetime=datetime(2001, 1, 1), **ON_THE_CAPS),
         trip(2, "2022-01", base_passenger_fare=40.01, dropoff_datetime=datetime(2021, 1, 1)),
         trip(3, "2022-04", airport_fee=None, tips=None, dispatching_base_num="long " * 700),
     ]
     march = [one for one in trips if one["file_month"] == "2022-03"]
     first, second = datetime(2022, 7, 1, 6, 30), datetime(2022, 8, 1, 6, 30, 0, 1)
     amended = [{**march[5], "tips": 9.5}, march[6], march[6], *march[7:], trip(4, "2022-03")]
+    july = [*random_trips(20, ["2022-07"], 2), trip(3, "2022-07")]
     reissued = [
         *({**one, "issued_at": first} for one in [*march[3:], trip(5, "2022-03")]),
         *({**one, "issued_at": second} for one in amended),
-        *({**one, "issued_at": first} for one in [*random_trips(20, ["2022-07"], 2), trip(3, "2022-07")]),
+        *({**one, "issued_at": first} for one in july),
     ]
 
     cleaned = _spoiled(random_cleaned(400, ["2021-03", "2021-04", "2021-05"], 3), layout.CLEANED, 3)
@@ -167,7 +170,9 @@ def odd_tables() -> dict[str, pa.Table]:
         "reissued_trips": reissue_table(reissued),
         "cleaned_trips": arrow(cleaned, layout.CLEANED),
         "scored_trips": arrow(scored, layout.SCORED),
-        "taxi_zones": arrow(zones, "zone_id long, zone_name string, district string, is_airport boolean"),
+        "taxi_zones": arrow(
+            zones, "zone_id long, zone_name string, district string, is_airport boolean"
+        ),
         "model_weights": arrow(_weights(), StructType(layout.SAVED_MODEL.fields[:4])),
         "model_licenses": arrow(
             (dict(zip(["model_tag", "hvfhs_license_num", "license_index"], one)) for one in codes),

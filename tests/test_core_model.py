@@ -73,7 +73,8 @@ def test_other_ways_to_the_same_coefficients(spark, tables, rows, query):
 
 @pytest.mark.parametrize("tolls", ["0.1D", "2 * sales_tax - trip_miles"])
 def test_a_fit_that_is_not_unique_is_still_least_squares(spark, tolls):
-    trips = made_up.frame(spark, made_up.random_cleaned(60), CLEANED).withColumn("tolls", F.expr(tolls))
+    trips = made_up.frame(spark, made_up.random_cleaned(60), CLEANED)
+    trips = trips.withColumn("tolls", F.expr(tolls))
     rows, found = trips.toPandas(), core_model.coefficients_with_errors(trips)
     predicted = with_intercept(rows, CORE_FEATURES) @ in_order(found)
     assert rmse(rows.tips, predicted) == pytest.approx(error(rows, rows))
@@ -86,7 +87,8 @@ def test_ridge_search(spark, tables, rows):
     expected = [(penalty, value, penalty == best) for penalty, value in errors.items()]
     assert_same_rows(modeling.tune_ridge_penalty(spark, tables).collect(), expected)
     _, refitted = core_model.tune_ridge(spark.read.parquet(f"{tables}/cleaned_trips.parquet"))
-    assert list(refitted.weights.values()) == pytest.approx(least_squares(rows, CORE_FEATURES, best))
+    weights = list(refitted.weights.values())
+    assert weights == pytest.approx(least_squares(rows, CORE_FEATURES, best))
 
 
 def test_cross_validation_by_mllib(spark, tables, rows):
@@ -115,7 +117,8 @@ def test_backtest(spark, tables, rows):
     for month in sorted(set(rows.file_month))[1:]:
         past, now = rows[rows.file_month < month], rows[rows.file_month == month]
         errors = error(past, now), rmse(now.tips, past.tips.mean())
-        expected.append((month, len(past), len(now), *errors, 1 - errors[0] ** 2 / np.var(now.tips)))
+        r2 = 1 - errors[0] ** 2 / np.var(now.tips)
+        expected.append((month, len(past), len(now), *errors, r2))
     assert_same_rows(modeling.backtest_next_month(spark, tables).collect(), expected)
 
 
@@ -154,7 +157,8 @@ def test_the_robust_fit_shrugs_off_absurd_rows(spark):
     df = made_up.frame(spark, trips, CLEANED)
     rows, weights = df.toPandas(), huber_regression(df).weights
     x, y = with_intercept(rows, CORE_FEATURES), rows.tips.to_numpy()
-    assert huber_loss(x, y, list(weights.values())) == pytest.approx(least_huber_loss(x, y), rel=1e-5)
+    loss = huber_loss(x, y, list(weights.values()))
+    assert loss == pytest.approx(least_huber_loss(x, y), rel=1e-5)
     assert weights["tolls"] == 0
 
 

@@ -11,7 +11,7 @@ from tests import brute_force
 from tests.brute_force import capped, finite_rows, read
 from tests.support import assert_same_rows, duck
 from tipsmith.layout import MEASURES
-from tipsmith.operators import profiling, sampling
+from tipsmith.operators import sampling, sketches
 from tipsmith.operators.distributions import density_curve, histogram
 from tipsmith.operators.evaluation import metric_intervals, regression_metrics
 from tipsmith.operators.lines import fit_line_band
@@ -58,7 +58,8 @@ def assert_density(curve, values):
     curve = curve.toPandas().sort_values("point")
     assert list(curve.x) == pytest.approx(grid)
     assert list(curve.density) == pytest.approx(exact, abs=0.0005 * exact.max())
-    assert list(curve.expected_trips) == pytest.approx(curve.density * len(values) * np.ptp(grid) / 30)
+    bin_width = np.ptp(grid) / 30
+    assert list(curve.expected_trips) == pytest.approx(curve.density * len(values) * bin_width)
 
 
 def test_the_profile_of_landed_trips(spark, tables, caplog):
@@ -69,8 +70,8 @@ def test_the_profile_of_landed_trips(spark, tables, caplog):
     assert f"{len(trips)} rows, {distinct} without copies" in caplog.text
     assert [row.column_name for row in profile] == list(trips.columns[2:])
     for row in profile:
-        [(nulls,)] = database.sql(f"SELECT countif({row.column_name} IS NULL) FROM trips").fetchall()
-        assert (row.n_rows, row.n_null) == (len(trips), nulls)
+        counts = database.sql(f"SELECT count(*), countif({row.column_name} IS NULL) FROM trips")
+        assert [(row.n_rows, row.n_null)] == counts.fetchall()
         if not pd.api.types.is_numeric_dtype(trips[row.column_name]):
             assert set(row[3:]) == {None}
             continue
@@ -84,7 +85,8 @@ def test_the_profile_of_landed_trips(spark, tables, caplog):
 
 def test_residual_quantiles(spark, tables):
     rows = finite_rows(read(tables, "scored_trips"), ["tips", "prediction"])
-    groups = (rows.tips - rows.prediction).groupby([rows.file_month, rows.dropoff_day_of_week.fillna(0)])
+    keys = [rows.file_month, rows.dropoff_day_of_week.fillna(0)]
+    groups = (rows.tips - rows.prediction).groupby(keys)
     found = reports.approx_residual_quantiles(spark, tables).collect()
     assert len(found) == groups.ngroups
     for month, day, n_trips, *estimates in found:
@@ -104,8 +106,20 @@ def test_small_distinct_counts_are_exact(spark, odd_dir):
 def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
     once = spark.range(200_000, numPartitions=1)
     twice = once.union(spark.range(200_000, numPartitions=5))
-    first, second = (profiling.approx_distinct(df, ["id"]).first().n_distinct for df in (once, twice))
-    assert first == second == pytest.approx(200_000, rel=0.03)
+    first, second = (sketches.approx_distinct(df, ["id"]).first() for df in (once, twice))
+    assert first.n_distinct == second.n_distinct == pytest.approx(200_000, rel=0.03)
+
+
+def test_sketches_stay_accurate_when_merged_in_two_steps(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 2)
+    n, shares = 600_000, {"p01": 0.01, "p50": 0.5, "p99": 0.99}
+    ids = spark.range(n, numPartitions=7)
+    df = ids.selectExpr(f"id * 7919 % {n} AS rank", "double(NULL) AS none")
+    empty, ranks = sorted(sketches.approx_quantiles(df, df.columns, [], shares).collect())
+    assert empty == ("none", 0, None, None, None)
+    assert ranks.n_values == n
+    assert ranks[2:] == pytest.approx([share * n for share in shares.values()], abs=0.001 * n)
+    assert sketches.approx_distinct(df, ["rank"]).first().n_distinct == pytest.approx(n, rel=0.03)
 
 
 def test_the_sampled_profile_resembles_the_whole(spark, larger_dir):
@@ -161,7 +175,8 @@ def test_the_density_of_residuals_and_of_predictions(spark, tables):
     scored = read(tables, "scored_trips")
     rows = finite_rows(capped(scored), ["prediction"])
     assert_density(reports.report_residual_density(spark, tables), rows.tips - rows.prediction)
-    assert_density(steps.density_curve(spark, tables), finite_rows(scored, ["prediction"]).prediction)
+    predictions = finite_rows(scored, ["prediction"]).prediction
+    assert_density(steps.density_curve(spark, tables), predictions)
 
 
 def test_a_density_whose_bulk_lies_between_two_points(spark):
@@ -210,7 +225,8 @@ def test_intervals_on_the_metrics(spark, tables):
 
 
 def test_r2_can_be_negative_and_is_undefined_for_equal_tips(spark):
-    scored = local_table(spark, [(1.0, 1.0), (2.0, 2.0), (3.0, 5.0)], "tips double, prediction double")
+    pairs = [(1.0, 1.0), (2.0, 2.0), (3.0, 5.0)]
+    scored = local_table(spark, pairs, "tips double, prediction double")
     assert regression_metrics(scored).first() == pytest.approx((3, (4 / 3) ** 0.5, 2 / 3, -1))
     flat = scored.withColumn("tips", F.lit(0.1)).repartition(3)
     assert regression_metrics(flat).first().r2 is None
@@ -218,6 +234,7 @@ def test_r2_can_be_negative_and_is_undefined_for_equal_tips(spark):
 
 
 def test_a_large_mean_does_not_swamp_a_correlation(spark):
-    df = spark.range(1000, numPartitions=3).selectExpr("1e9D + id % 7 AS a", "id % 7 - 1e9D AS b", "0.1D AS c")
+    ids = spark.range(1000, numPartitions=3)
+    df = ids.selectExpr("1e9D + id % 7 AS a", "id % 7 - 1e9D AS b", "0.1D AS c")
     expected = [("a", "b", 1000, 1.0), ("a", "c", 1000, None), ("b", "c", 1000, None)]
     assert_same_rows(correlations(df, df.columns).collect(), expected)

@@ -70,7 +70,8 @@ def test_a_lookup_misses_whatever_is_not_a_key(spark, keys):
 
 def test_draws_have_the_asked_chance_and_differ_by_seed(spark):
     first, second = draws.is_drawn("id", 0.7, 45), draws.is_drawn("id", 0.1, 42)
-    events = [first, second, ~first & second, draws.is_drawn("id", 0, 1), draws.is_drawn("id", 1, 1)]
+    never, always = draws.is_drawn("id", 0, 1), draws.is_drawn("id", 1, 1)
+    events = [first, second, ~first & second, never, always]
     shares = spark.range(50_000).select(*(F.avg(event.cast("int")) for event in events)).first()
     assert shares == pytest.approx((0.7, 0.1, 0.03, 0, 1), abs=0.007)
     with pytest.raises(ValueError):

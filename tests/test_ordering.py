@@ -64,7 +64,8 @@ def test_a_lookup_is_broadcast_only_if_small_and_gives_the_same_either_way(
         monkeypatch.setattr(lookups, limit, 2)
     rows = spark.range(60, numPartitions=6).selectExpr("id", "nullif(least(id, 9), 3) AS key")
     names = {None: "none", 1: "one", 9: "hot", 77: "unused"}
-    joined = lookups.join_lookup(rows, local_table(spark, names.items(), "key long, name string"), ["key"])
+    lookup = local_table(spark, names.items(), "key long, name string")
+    joined = lookups.join_lookup(rows, lookup, ["key"])
     assert_same_rows(joined.collect(), [(*row, names.get(row.key)) for row in rows.collect()])
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert ("Broadcast" in plan) == (limit is None)

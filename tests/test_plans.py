@@ -88,7 +88,8 @@ def test_reading_one_month_opens_no_other(spark, lake):
 @pytest.mark.parametrize("copies", [1, 12])
 def test_the_widest_expressions_stay_short_enough_to_be_compiled(spark, data_dir, explain, copies):
     trips = read_table(spark, data_dir, "cleaned_trips")
-    roles, models = Features.by_type(trips), [read_models(spark, data_dir).load_latest()[1]] * copies
+    _, latest = read_models(spark, data_dir).load_latest()
+    roles, models = Features.by_type(trips), [latest] * copies
     _, test = train_test_split(usable_rows(trips))
     scored = score_each(models, test, F.col("trip_id") % copies)
     widest = [

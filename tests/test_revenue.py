@@ -17,9 +17,10 @@ def days_in(month):
 
 def earning(spark, revenue, *others):
     """One trip per month, which is charged that month's whole revenue."""
-    free = dict.fromkeys(CHARGES, None)
     rows = [
-        trip(1, month, pickup_datetime=datetime.fromisoformat(f"{month}-09"), **free | {"tolls": total})
+        trip(1, month, pickup_datetime=datetime.fromisoformat(f"{month}-09"))
+        | dict.fromkeys(CHARGES, None)
+        | {"tolls": total}
         for month, total in revenue.items()
     ]
     return frame(spark, [*rows, *others], LANDED)
@@ -32,9 +33,11 @@ def test_a_trend_in_constant_prices_is_continued_exactly(spark):
     reset_clock = trip(2, "2022-01", pickup_datetime=datetime(2001, 1, 1))
     trips = earning(spark, history, reset_clock, trip(3, "2022-01", pickup_datetime=None))
     forecast = revenue_forecast(trips, months_ahead=2, annual_inflation=0.2).collect()
-    assert [(row.month, row.n_history_months) for row in forecast] == [("2022-02", 3), ("2022-03", 3)]
+    assert [row.month for row in forecast] == months[-2:]
     for row in forecast:
-        assert (row.revenue_lo, row.revenue, row.revenue_hi) == pytest.approx([nominal[row.month]] * 3)
+        assert row.n_history_months == 3
+        amounts = row.revenue_lo, row.revenue, row.revenue_hi
+        assert amounts == pytest.approx([nominal[row.month]] * 3)
         assert row.real_revenue * row.price_index == pytest.approx(row.revenue)
 
 
@@ -60,4 +63,5 @@ def test_held_out_months_fall_within_the_forecast(spark, larger_dir):
     assert sorted(actual) == months
     for row in revenue_forecast(trips.where(trips.file_month < months[-3]), 3).collect():
         assert row.revenue_lo < actual[row.month] < row.revenue_hi
-    assert min(row.month for row in landing.revenue_forecast(spark, larger_dir).collect()) > months[-1]
+    coming = [row.month for row in landing.revenue_forecast(spark, larger_dir).collect()]
+    assert len(coming) == 6 and min(coming) > months[-1]

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests import made_up
 from tipsmith import layout, session
@@ -92,14 +93,14 @@ def test_datasets_are_found_by_zone_and_name(spark, lake):
 
 def test_drift_is_reported_and_numbers_keep_their_exact_value(spark):
     drifted = spark.sql("SELECT float(0.1) AS airport_fee, 7 AS trip_time, 1 AS new, NULL AS tolls")
-    declared = local_table(spark, [], "trip_time long, tolls double, airport_fee double, tips double")
-    assert check_schema(drifted, declared.schema) == Drift(
+    declared = StructType.fromDDL("trip_time long, tolls double, airport_fee double, tips double")
+    assert check_schema(drifted, declared) == Drift(
         absent=("tips",), extra=("new",), widened=("trip_time", "tolls", "airport_fee")
     )
-    conformed = conform(drifted, declared.schema)
-    assert conformed.dtypes == declared.dtypes
+    conformed = conform(drifted, declared)
+    assert conformed.schema.simpleString() == declared.simpleString()
     assert conformed.first() == (7, None, 0.10000000149011612, None)
-    assert widen(drifted, declared.schema).columns == drifted.columns
+    assert widen(drifted, declared).columns == drifted.columns
 
 
 @pytest.mark.parametrize("column", ["1.5D AS trip_time", "'2' AS tips", "1L AS tips"])

@@ -94,8 +94,12 @@ def test_published_weights_reproduce_the_fit(spark, tables):
     assert set(weights) == slots | {(n, None) for n in ("intercept", "license_index", *DOUBLES)}
 
     ranks = brute_force.license_ranks(rows)
-    rows = rows.assign(intercept=1, license_index=rows.hvfhs_license_num.map(ranks).fillna(len(ranks)))
-    terms = (w * (rows[name] if slot is None else rows[name] == slot) for (name, slot), w in weights.items())
+    index = rows.hvfhs_license_num.map(ranks).fillna(len(ranks))
+    rows = rows.assign(intercept=1, license_index=index)
+    terms = (
+        weight * (rows[name] if slot is None else rows[name] == slot)
+        for (name, slot), weight in weights.items()
+    )
     assert_least_squares(rows.assign(prediction=sum(terms)), rows)
 
 
@@ -120,7 +124,8 @@ def test_mllib_predicts_the_test_rows_like_an_exact_fit(spark, larger_dir, query
 
 def test_the_run_from_landing_to_reports(spark, tables):
     landed = spark.read.parquet(f"{tables}/trips.parquet").collect()
-    rows = usable(made_up.arrow((made_up.as_cleaned(r.asDict()) for r in landed), CLEANED).to_pandas())
+    cleaned = made_up.arrow((made_up.as_cleaned(row.asDict()) for row in landed), CLEANED)
+    rows = usable(cleaned.to_pandas())
     rows = rows.assign(prediction=one_hot_fit(rows[trains(rows)])(rows))
     rows = brute_force.capped(rows.assign(split=np.where(trains(rows), "train", "test")))
     found = modeling.run_landing_to_reports(spark, tables).collect()
@@ -189,7 +194,8 @@ def test_an_unseen_category_is_predicted_like_an_average_one(trips):
     rows = trips.dropna()
     model = fit_tip_model(rows, FEW).model
     unseen = score(model, rows.withColumn("pickup_hour", F.lit(99)), FEW)
-    assert unseen.agg(F.avg(F.col("prediction") - F.col("tips"))).first()[0] == pytest.approx(0, abs=0.05)
+    (bias,) = unseen.selectExpr("avg(prediction - tips)").first()
+    assert bias == pytest.approx(0, abs=0.05)
 
 
 def test_a_model_with_very_many_licenses_is_the_same(lake, trips, monkeypatch):
@@ -243,7 +249,8 @@ def test_monthly_training_leaves_finished_months_untouched(spark, lake, trips, m
 
 
 def test_a_stopped_run_redoes_only_its_unfinished_stages(spark, lake, monkeypatch):
-    land_trips(lake, made_up.frame(spark, made_up.random_trips(400, ["2021-04", "2021-05"]), LANDED))
+    delivered = made_up.random_trips(400, ["2021-04", "2021-05"])
+    land_trips(lake, made_up.frame(spark, delivered, LANDED))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(training, "_test", stop)
         reporting.run_landing_to_reports(lake, settings=SETTINGS)

@@ -41,11 +41,11 @@ OPTIONS = {
     "data_dir": {"help": "a folder with trips.parquet and the other tables"},
     "--month": {"help": "the yyyy-MM that the rows belong to, if they have no file_month"},
     "--months": {"nargs": "+", "help": "the yyyy-MM months to work on; all by default"},
-    "--corrected": {"action": "store_true", "help": "drop copies; weekends are Saturday and Sunday"},
+    "--corrected": {"action": "store_true", "help": "drop copies and flag the true weekend"},
     "--resume": {"action": "store_true", "help": "keep what an earlier run finished"},
     "--files": {"type": int, "help": "files per month; by default every task writes its own"},
     "--tag": {"help": "the model's tag; by default the yy-MM of the latest month"},
-    "--penalties": {"type": float, "nargs": "+", "default": [0.0], "help": "ridge penalties to try"},
+    "--penalties": {"type": float, "nargs": "+", "default": [0.0], "help": "ridge penalties"},
     "--sample": {"type": float, "help": "the share of trips that the diagnostics look at"},
     "--files-per-batch": {"type": int, "help": "the most files to take in one batch"},
     "--interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
@@ -67,7 +67,8 @@ def explore(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean landed months into the raw zone."""
-    cleaning.clean_months(Lake(spark, args.root), args.months, _rules(args), args.resume, args.files)
+    lake = Lake(spark, args.root)
+    cleaning.clean_months(lake, args.months, _rules(args), args.resume, args.files)
 
 
 def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:

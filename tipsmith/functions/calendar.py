@@ -45,8 +45,8 @@ def day_name(name: str, first: str = "Monday") -> Column:
 
 def hour_start(name: str) -> Column:
     """A time cut down to the hour. ``date_trunc`` would pass through the session's time zone."""
-    time = quoted(name)
-    return F.expr(f"make_timestamp_ntz(year({time}), month({time}), day({time}), hour({time}), 0, 0)")
+    parts = ", ".join(f"{part}({quoted(name)})" for part in ("year", "month", "day", "hour"))
+    return F.expr(f"make_timestamp_ntz({parts}, 0, 0)")
 
 
 def month_start(name: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipsmith.functions.numbers import finite_sum
+from tipsmith.functions.sql_text import quoted
 from tipsmith.layout import ISSUED_AT, MONTH, REISSUED, TIPS, TRIP_ID
 from tipsmith.operators.changes import current_records, latest_issues, rows_of_issues
 from tipsmith.operators.cleaning import clean_trips
@@ -48,21 +49,19 @@ def stage_issues(table: Table, reissued: DataFrame, in_pieces: bool = False) ->
     }
     if not wanted:
         return {}
-    rows = clean_trips(rows_of_issues(reissued, wanted))
-    staged = table.stage_by(rows.select(*rows.drop(ISSUED_AT).columns, ISSUED_AT), F.col(MONTH))
-    return {
-        month: dataset.added_to(
-            table.datasets[month] if wanted[month] == stored.get(month) else None
-        ).noting(issued_at=wanted[month].isoformat())
-        for month, dataset in staged.items()
-    }
+    staged = table.stage_by(clean_trips(rows_of_issues(reissued, wanted)), F.col(MONTH))
+    for month, dataset in staged.items():
+        earlier_pieces = table.datasets[month] if wanted[month] == stored.get(month) else None
+        staged[month] = dataset.added_to(earlier_pieces).noting(issued_at=wanted[month].isoformat())
+    return staged
 
 
 def cleaned_with_issues(lake: Lake) -> DataFrame:
-    """The raw zone's cleaned trips with ``issued_at``, which is null for a month never reissued."""
+    """The raw zone's cleaned trips, then ``issued_at``: null for a month never reissued."""
     trips = lake.cleaned.read()
-    issued = F.col(ISSUED_AT) if ISSUED_AT in trips.columns else F.expr("CAST(NULL AS timestamp_ntz)")
-    return trips.select(*trips.drop(ISSUED_AT).columns, issued.alias(ISSUED_AT))
+    issued = trips[ISSUED_AT] if ISSUED_AT in trips.columns else F.lit(None)
+    others = [quoted(name) for name in trips.columns if name != ISSUED_AT]
+    return trips.select(*others, issued.cast("timestamp_ntz").alias(ISSUED_AT))
 
 
 def describe_issues(lake: Lake) -> DataFrame:

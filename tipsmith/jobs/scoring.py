@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tipsmith.errors import OutputExistsError, ReconciliationError
 from tipsmith.functions.sql_text import translated
-from tipsmith.layout import MODEL_TAG, MONTH, PREDICTION
+from tipsmith.layout import LICENSE_INDEX, MODEL_TAG, MONTH, PREDICTION
 from tipsmith.models.tip_model import SavedModels, TipModel, score, score_each, to_table
 from tipsmith.operators.validation import Features
 from tipsmith.sources.files import Files
@@ -25,9 +25,12 @@ def save_models(
 ) -> None:
     """Store each model as ``models/tip_prediction_model_<tag>``. Never overwrites."""
     lake.models.require_absent(models)
-    if models:
-        staged = lake.models.stage_by(to_table(lake.spark, models), F.col(MODEL_TAG))
-        lake.models.commit({tag: staged[tag].noting(**(notes or {}).get(tag, {})) for tag in models})
+    if not models:
+        return
+    staged = lake.models.stage_by(to_table(lake.spark, models), F.col(MODEL_TAG))
+    for tag, own in (notes or {}).items():
+        staged[tag] = staged[tag].noting(**own)
+    lake.models.commit(staged)
 
 
 def saved_models(lake: Lake, tags: list[str] | None = None) -> SavedModels:
@@ -65,17 +68,16 @@ def check_same_predictions(fitted: TipModel, loaded: TipModel, trips: DataFrame)
 
 def tagged_scores(model: TipModel | None, tag: str | None, trips: DataFrame) -> DataFrame:
     """Cleaned trips with the model's ``prediction`` and its ``model_tag``."""
-    tagged = F.lit(tag).cast("string").alias(MODEL_TAG)
-    return score(model, trips).select(*trips.columns, PREDICTION, tagged)
+    tagged = F.lit(tag).cast("string")
+    return score(model, trips).drop(LICENSE_INDEX).withColumn(MODEL_TAG, tagged)
 
 
 def score_by_month(lake: Lake, trips: DataFrame, tags: Mapping[str, str]) -> DataFrame:
     """Like ``tagged_scores``, each month with the saved model of its own tag, if there is one."""
     models = saved_models(lake, [tag for tag in tags.values() if tag in lake.models]).load()
     own = [models.get(tag) for tag in tags.values()]
-    tagged = F.expr(f"string({translated(MONTH, tags)})").alias(MODEL_TAG)
-    scored = score_each(own, trips, position_of_month(list(tags)))
-    return scored.select(*trips.columns, PREDICTION, tagged)
+    scored = score_each(own, trips, position_of_month(list(tags))).drop(LICENSE_INDEX)
+    return scored.withColumn(MODEL_TAG, F.expr(f"string({translated(MONTH, tags)})"))
 
 
 def position_of_month(months: Sequence[str]) -> Column:

@@ -183,9 +183,10 @@ def _test(
     place: Column,
 ) -> None:
     in_order = list(models.values())
-    scored = score_each(in_order, rows, place, features).select("*", feature_vector(in_order, features))
+    scored = score_each(in_order, rows, place, features)
+    with_vectors = scored.select("*", feature_vector(in_order, features))
     table = lake.test_results
-    staged = _stage_per_tag(table, scored, list(models))
+    staged = _stage_per_tag(table, with_vectors, list(models))
     for found in regression_metrics(table.read_datasets(staged.values()), [MODEL_TAG]).collect():
         notes = {"n_test": found.n_trips, "test_rmse": found.rmse, "test_r2": found.r2}
         staged[found[MODEL_TAG]] = staged[found[MODEL_TAG]].noting(**notes)

@@ -42,7 +42,9 @@ class Coefficients:
         return local_table(spark, rows, COEFFICIENTS).coalesce(1)
 
 
-def coefficients_with_errors(trips: DataFrame, features: Sequence[str] = CORE_FEATURES) -> DataFrame:
+def coefficients_with_errors(
+    trips: DataFrame, features: Sequence[str] = CORE_FEATURES
+) -> DataFrame:
     """The least-squares coefficients with their standard errors."""
     own = moments(trips, [*features, TIPS])
     weights = Coefficients.fit(own).weights
@@ -116,8 +118,9 @@ def compare_capping(trips: DataFrame, features: Sequence[str] = CORE_FEATURES) -
     def compare(train_scope: str, test_scope: str) -> tuple:
         train = pooled(cells.get((TRAIN, capped)) for capped in scopes[train_scope])
         test = pooled(cells.get((TEST, capped)) for capped in scopes[test_scope])
-        error = train and test and rmse(test, TIPS, least_squares(train, TIPS, features))
-        return train_scope, test_scope, train.count if train else 0, test.count if test else 0, error
+        error = rmse(test, TIPS, least_squares(train, TIPS, features)) if train and test else None
+        sizes = (side.count if side else 0 for side in (train, test))
+        return train_scope, test_scope, *sizes, error
 
     return local_table(
         trips.sparkSession,

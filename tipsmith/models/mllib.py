@@ -49,9 +49,9 @@ def tip_pipeline(
     stages, inputs = _indicator_stages(features.categorical)
     inputs += features.continuous
     if rank_licenses:
-        stages.append(StringIndexer(inputCol=LICENSE, outputCol=LICENSE_INDEX, handleInvalid="keep"))
+        ranker = StringIndexer(inputCol=LICENSE, outputCol=LICENSE_INDEX, handleInvalid="keep")
         # Adding 0 sheds the index's metadata, so that it is assembled as a number.
-        stages.append(_deriving([f"{LICENSE_INDEX} + 0 AS license_rank"]))
+        stages += [ranker, _deriving([f"{LICENSE_INDEX} + 0 AS license_rank"])]
         inputs.append("license_rank")
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     return Pipeline(stages=[*stages, assembler, regression or linear_regression()])
@@ -97,7 +97,7 @@ def predict(model: Transformer | None, rows: DataFrame) -> DataFrame:
     """Add ``features`` and ``prediction``, or only a null prediction if there is no model."""
     if model is None:
         return rows.withColumn(PREDICTION, F.lit(None).cast("double"))
-    return model.transform(rows).select(*rows.columns, "features", PREDICTION)
+    return model.transform(rows).select(*map(quoted, rows.columns), "features", PREDICTION)
 
 
 def fit_coefficients(trips: DataFrame, features: Sequence[str], **settings: Any) -> Coefficients:
@@ -126,7 +126,9 @@ def lasso(
 def _indicator_stages(names: Sequence[str]) -> tuple[list, list[str]]:
     if not names:
         return [], []
-    texts, indexes, vectors = ([f"{n}_{kind}" for n in names] for kind in ("text", "index", "vector"))
+    texts = [f"{name}_text" for name in names]
+    indexes = [f"{name}_index" for name in names]
+    vectors = [f"{name}_vector" for name in names]
     as_text = [
         f"coalesce('=' || string({quoted(name)}), 'null') AS {quoted(text)}"
         for name, text in zip(names, texts)

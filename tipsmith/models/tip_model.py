@@ -90,7 +90,8 @@ def score_each(
         " + ".join(["0D", *map(weight_of_value, features.categorical)]),
     )
     # A missing feature makes its part null, NaN or infinite, and `x + 0 * x` turns infinity into
-    # NaN. Spark also gives a repeated expression its own method, short enough for the JVM to compile.
+    # NaN. Spark also moves a repeated expression into a method of its own, which keeps the
+    # generated code short enough for the JVM to compile.
     total = " + ".join(f"({part}) + 0D * ({part})" for part in parts)
     licenses = [(model or present[0]).licenses for model in models]
     return (

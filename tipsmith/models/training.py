@@ -95,14 +95,14 @@ def cross_validate(
 
     def pooled_for(place: int, subset: Iterable[int]) -> Moments | None:
         own = pooled(map(moments.get, sorted(subset)))
-        return own and own.renamed(ranks[place], LICENSE_INDEX)
+        return own.renamed(ranks[place], LICENSE_INDEX) if own else None
 
     def fit(place: int, penalty: float) -> Fit:
         return _fit(pooled_for(place, subsets[place]), features, indexes[place], penalty)
 
     def validate(held_out: int, penalty: float) -> FoldFit:
         fitted, unseen = fit(held_out, penalty), pooled_for(held_out, [held_out])
-        error = unseen and fitted.model and rmse(unseen, TIPS, fitted.model.weights)
+        error = rmse(unseen, TIPS, fitted.model.weights) if unseen and fitted.model else None
         return FoldFit(fitted, unseen.count if unseen else 0, error)
 
     tried = {p: [validate(held_out, p) for held_out in range(folds)] for p in sorted(penalties)}
@@ -121,10 +121,14 @@ def validate_folds(rows: DataFrame, features: Features, fold: Column, folds: int
     errors = score_each([one.fit.model for one in found], rows, fold, features).select(
         fold.alias("fold"), F.abs(F.col(TIPS) - F.col(PREDICTION)).alias("error")
     )
-    medians = exact_quantiles(errors, ["fold"], "error", {"valid_median_error": 0.5}, True)
+    median = {"valid_median_error": 0.5}
+    medians = exact_quantiles(errors, ["fold"], "error", median, mostly_distinct=True)
     summary = local_table(
         rows.sparkSession,
-        ((i, f.fit.n_train, f.n_valid, f.fit.train_rmse, f.valid_rmse) for i, f in enumerate(found)),
+        (
+            (number, one.fit.n_train, one.n_valid, one.fit.train_rmse, one.valid_rmse)
+            for number, one in enumerate(found)
+        ),
         "fold int, n_train bigint, n_valid bigint, train_rmse double, valid_rmse double",
     )
     return summary.join(medians, "fold", "left")

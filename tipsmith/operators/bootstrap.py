@@ -21,12 +21,15 @@ MAX_CELLS = (2 * _EDGE + 1) ** 2
 
 
 def cell_of(first: str, second: str) -> Column:
-    """One of at most ``MAX_CELLS`` cells of two standardized SQL expressions.
+    """One of at most ``MAX_CELLS`` cells of two columns whose values are of the order of 1.
 
     Cells are a quarter wide near 0 and widen in proportion away from it.
     """
-    steps = (f"int(sign({v}) * least(rint(ln(1 + abs({v})) * 4), {_EDGE}))" for v in (first, second))
-    return F.expr(f"{next(steps)} * {2 * _EDGE + 1} + {next(steps)}")
+
+    def step(name: str) -> str:
+        return f"int(sign({name}) * least(rint(ln(1 + abs({name})) * 4), {_EDGE}))"
+
+    return F.expr(f"{step(first)} * {2 * _EDGE + 1} + {step(second)}")
 
 
 def resample_means(

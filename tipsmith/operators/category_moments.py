@@ -47,7 +47,10 @@ def category_moments(
     located = {name: position_among(name, values) for name, values in candidates.items()}
     indicators = [(name, value) for name, (_, values) in located.items() for value in values]
     if len(indicators) > MAX_INDICATORS:
-        raise TooManyValuesError(f"The categories have more than {MAX_INDICATORS} values.")
+        raise TooManyValuesError(
+            f"The categories have {len(indicators)} values, and at most {MAX_INDICATORS} fit here."
+            " Name fewer categorical features, or use tipsmith.models.mllib."
+        )
 
     # Summing around the means keeps a large mean from swamping a small variance.
     origin = np.median([row.means for row in outlines.values()], axis=0)

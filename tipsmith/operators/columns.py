@@ -1,14 +1,14 @@
-"""Choosing, filling and stacking columns."""
+"""Choosing and filling columns, and treating many of them alike."""
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipsmith.functions.sql_text import quoted
+from tipsmith.functions.sql_text import array_of, literal, quoted
 from tipsmith.sources.conform import require_columns
 
-COLUMN_NAME, VALUE = "column_name", "value"
+COLUMN_NAME, COLUMN_NUMBER, VALUE = "column_name", "column_number", "value"
 
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
@@ -43,13 +43,35 @@ def fill_nulls(df: DataFrame, values: Mapping[str, float | int | str]) -> DataFr
     return df.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in values.items()})
 
 
-def stack(df: DataFrame, keep: Sequence[str], values: Mapping[str, str]) -> DataFrame:
-    """One row per input row and entry of ``values``, which maps names to SQL of one type.
+def stack(df: DataFrame, keep: Sequence[str], values: Iterable[str]) -> DataFrame:
+    """One row per input row and SQL expression: ``keep``, then ``column_number`` and ``value``.
 
-    The result has the columns of ``keep``, then ``column_name`` and ``value``.
+    Grouping by a number is about twice as fast as by a name, so ``name_columns`` comes afterwards.
     """
-    kept = [f"{quoted(name)} AS _kept_{i}" for i, name in enumerate(keep)]
-    wide = df.selectExpr(*kept, *(f"{sql} AS {quoted(name)}" for name, sql in values.items()))
-    ids = [f"_kept_{i}" for i in range(len(keep))]
-    long = wide.unpivot(ids, [quoted(name) for name in values], COLUMN_NAME, VALUE)
-    return long.toDF(*keep, COLUMN_NAME, VALUE)
+    stacked = f"posexplode(array({', '.join(values)})) AS ({COLUMN_NUMBER}, {VALUE})"
+    return df.selectExpr(*map(quoted, keep), stacked)
+
+
+def name_columns(df: DataFrame, names: Iterable[str], out: str = COLUMN_NAME) -> DataFrame:
+    """Replace ``column_number`` by the name of the column that was stacked there."""
+    named = df.withColumn(COLUMN_NUMBER, F.expr(f"get({array_of(names)}, {COLUMN_NUMBER})"))
+    return named.withColumnRenamed(COLUMN_NUMBER, out)
+
+
+def aggregate_columns(
+    df: DataFrame,
+    names: Sequence[str],
+    by: Sequence[str],
+    aggregates: Callable[[str], Mapping[str, str]],
+) -> DataFrame:
+    """One row per group and column, with its ``column_name`` and its named SQL aggregates.
+
+    The columns are aggregated side by side in one scan, and only the results are stacked.
+    """
+
+    def row_of(name: str) -> str:
+        fields = {COLUMN_NAME: literal(name), **aggregates(name)}
+        return f"struct({', '.join(f'{sql} AS {field}' for field, sql in fields.items())})"
+
+    rows = F.expr(f"array({', '.join(map(row_of, names))})").alias("_rows")
+    return df.groupBy(*by).agg(rows).select(*by, F.inline("_rows"))

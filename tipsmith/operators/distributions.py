@@ -3,15 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipsmith.functions.numbers import finite, finite_sql
 from tipsmith.functions.sql_text import literal, quoted
-from tipsmith.operators.columns import COLUMN_NAME, VALUE, stack
-from tipsmith.operators.lookups import join_null_safe
+from tipsmith.operators.columns import COLUMN_NAME, COLUMN_NUMBER, VALUE, name_columns, stack
 from tipsmith.operators.ranking import running_totals
-from tipsmith.session import checkpoint
 from tipsmith.sources.inputs import local_table
 
 BINS = 30
@@ -55,10 +53,11 @@ def histogram(df: DataFrame, names: Sequence[str], bins: int = BINS) -> DataFram
         return f"if({finite_sql(name)} IS NULL, NULL, int(least({place}, {bins - 1})))"
 
     counts = (
-        stack(df, [], {name: bin_of(name) for name in ranges})
+        stack(df, [], map(bin_of, ranges))
         .dropna()
-        .groupBy(COLUMN_NAME, F.col(VALUE).alias("bin"))
+        .groupBy(COLUMN_NUMBER, F.col(VALUE).alias("bin"))
         .agg(F.count("*").alias("n_trips"))
+        .transform(name_columns, ranges)
     )
     return (
         empty_bins.unionByName(counts, allowMissingColumns=True)
@@ -123,48 +122,40 @@ def drift(current: DataFrame, training: DataFrame, names: Sequence[str], by: str
 
     ``ks_distance`` is the exact Kolmogorov-Smirnov statistic, null if either side has no values.
     """
-    finite_values = {name: finite_sql(name) for name in names}
-    new = stack(current, [by], finite_values).withColumn("is_new", F.lit(True))
-    old = stack(training, [], finite_values).withColumn("is_new", F.lit(False))
-    counts = checkpoint(
+    values = [finite_sql(name) for name in names]
+    new = stack(current, [by], values).withColumn("is_new", F.lit(True))
+    old = stack(training, [], values).withColumn("is_new", F.lit(False))
+    sample = ["is_new", by, COLUMN_NUMBER]
+    counts = (
         new.unionByName(old, allowMissingColumns=True)
-        .groupBy(COLUMN_NAME, VALUE, "is_new", by)
+        .groupBy(*sample, VALUE)
         .agg(F.count(VALUE).alias("n"))
     )
-    training_mean = F.max(F.when(~F.col("is_new"), F.col("mean")))
-    means = (
-        counts.groupBy("is_new", by, COLUMN_NAME)
-        .agg(F.sum("n").alias("n_values"), F.expr(f"sum(n * {VALUE}) / sum(n)").alias("mean"))
-        .withColumn("training_mean", training_mean.over(Window.partitionBy(COLUMN_NAME)))
-        .where("is_new")
-        .drop("is_new")
+    # The widest gap lies at, or just below, one of the group's own values. Entering each of them
+    # in the training sample with a count of 0 gives it a cumulative share to be compared with.
+    own, zero = f"struct(is_new, {by}, n)", f"struct(false AS is_new, NULL AS {by}, 0L AS n)"
+    steps = (
+        counts.selectExpr(COLUMN_NUMBER, VALUE, f"inline(array({own}, {zero}))")
+        .groupBy(*sample, VALUE)
+        .agg(F.sum("n").alias("n"))
     )
-    distances = _ks_distances(counts.where("n > 0"), by)
-    return join_null_safe(means, distances, [by, COLUMN_NAME], "left")
 
+    def of_training(value: Column, *shared: str) -> Column:
+        return F.max(F.when(~F.col("is_new"), value)).over(Window.partitionBy(*shared))
 
-def _ks_distances(counts: DataFrame, by: str) -> DataFrame:
-    """The widest gap lies at or just below one of the group's own values, so only they are tried."""
-    same_value = Window.partitionBy(COLUMN_NAME, VALUE)
-    marked = counts.withColumn("n_old", F.expr("if(is_new, 0, n)")).withColumn(
-        "old_at", F.sum("n_old").over(same_value)
-    )
-    # A value's training row sorts before its new rows, so their `before` includes it.
-    against_training = (
-        running_totals(marked, [COLUMN_NAME], [VALUE, "is_new", by], "n_old")
-        .where("is_new AND total > 0")
-        .selectExpr(
-            by,
-            COLUMN_NAME,
-            VALUE,
-            "n",
-            "before / total AS old_up_to",
-            "(before - old_at) / total AS old_below",
-        )
-    )
-    gap = "greatest(abs((before + n) / total - old_up_to), abs(before / total - old_below))"
+    shares = F.expr("try_divide(before, total)"), F.expr("try_divide(before + n, total)")
+    gaps = (F.abs(share - of_training(share, COLUMN_NUMBER, VALUE)) for share in shares)
     return (
-        running_totals(against_training, [by, COLUMN_NAME], [VALUE], "n")
-        .groupBy(by, COLUMN_NAME)
-        .agg(F.expr(f"max({gap})").alias("ks_distance"))
+        running_totals(steps, sample, [VALUE], "n")
+        .withColumn("gap", F.greatest(*gaps))
+        .groupBy(*sample)
+        .agg(
+            F.sum("n").alias("n_values"),
+            F.expr(f"try_divide(sum(n * {VALUE}), sum(n))").alias("mean"),
+            F.max("gap").alias("ks_distance"),
+        )
+        .withColumn("training_mean", of_training(F.col("mean"), COLUMN_NUMBER))
+        .where("is_new")
+        .select(by, COLUMN_NUMBER, "n_values", "mean", "training_mean", "ks_distance")
+        .transform(name_columns, names)
     )

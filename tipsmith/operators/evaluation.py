@@ -8,16 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipsmith.functions.numbers import finite, is_finite, varies
-from tipsmith.functions.sql_text import array_of, literal, quoted
+from tipsmith.functions.sql_text import literal, quoted
 from tipsmith.layout import PREDICTION, TIPS, TRIP_ID
 from tipsmith.operators import bootstrap
-from tipsmith.operators.columns import COLUMN_NAME, VALUE, stack
+from tipsmith.operators.columns import COLUMN_NUMBER, VALUE, name_columns, stack
 from tipsmith.operators.grouping import with_overall
 from tipsmith.operators.lookups import join_null_safe
 from tipsmith.operators.moments import group_moments, pooled
-from tipsmith.operators.profiling import QUANTILE_ACCURACY
 from tipsmith.operators.quantiles import exact_quantiles, values_at_ranks
 from tipsmith.operators.ranking import top_per_group
+from tipsmith.operators.sketches import approx_quantiles
 from tipsmith.sources.inputs import local_table
 
 RESIDUAL = "residual"
@@ -55,7 +55,7 @@ def error_measures(*names: str) -> list[Column]:
 def regression_metrics(
     scored: DataFrame, by: Sequence[str] = (), overall: bool = False
 ) -> DataFrame:
-    """Per group: n_trips, rmse, mae and r2. ``overall`` adds a row with null keys for all groups."""
+    """Per group: n_trips, rmse, mae and r2. ``overall`` adds a row with null keys for them all."""
     rows = evaluable(scored).select(*by, TIPS, RESIDUAL)
     grouped = (with_overall(rows, by) if overall else rows).groupBy(*by)
     return grouped.agg(*error_measures("n_trips", "rmse", "mae", "r2"))
@@ -68,9 +68,10 @@ def errors_by(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def errors_by_segment(scored: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """``errors_by`` each of several columns in one scan, as ``dimension`` and its ``value``."""
-    as_text = {name: f"string({quoted(name)})" for name in dimensions}
+    as_text = (f"string({quoted(name)})" for name in dimensions)
     segments = stack(evaluable(scored), [TIPS, RESIDUAL], as_text)
-    return segments.groupBy(F.col(COLUMN_NAME).alias("dimension"), VALUE).agg(*_bias_and_error())
+    errors = segments.groupBy(COLUMN_NUMBER, VALUE).agg(*_bias_and_error())
+    return name_columns(errors, dimensions, "dimension")
 
 
 def residual_summary(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -86,10 +87,9 @@ def residual_summary(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 def residual_quantiles(
     scored: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = RESIDUAL_QUANTILES
 ) -> DataFrame:
-    """Per group: n_trips and approximate quantiles of the residuals, from one sketch."""
-    sketch = f"percentile_approx({RESIDUAL}, {array_of(quantiles.values())}, {QUANTILE_ACCURACY})"
-    picks = (F.expr(f"{sketch}[{i}]").alias(name) for i, name in enumerate(quantiles))
-    return evaluable(scored).groupBy(*keys).agg(*error_measures("n_trips"), *picks)
+    """Per group: n_trips and approximate quantiles of the residuals."""
+    found = approx_quantiles(evaluable(scored), [RESIDUAL], keys, quantiles)
+    return found.selectExpr(*keys, "n_values AS n_trips", *quantiles)
 
 
 def largest_residuals(scored: DataFrame, keys: Sequence[str], n: int = 100) -> DataFrame:

@@ -14,7 +14,7 @@ from tipsmith.operators.moments import group_moments
 from tipsmith.sources.inputs import local_table
 
 BAND_POINTS = 100
-BAND_SCHEMA = "point int, x double, fit double, lo double, hi double, slope double, intercept double"
+_BAND = "point int, x double, fit double, lo double, hi double, slope double, intercept double"
 
 
 def fit_line(
@@ -49,7 +49,7 @@ def fit_line_band(
         *_line(x, y), F.min(x), F.max(x), F.avg(x), F.stddev_pop(x), F.stddev_pop(y)
     ).first()
     if slope is None:
-        return local_table(df.sparkSession, [], BAND_SCHEMA)
+        return local_table(df.sparkSession, [], _BAND)
 
     # A resample's line is the overall line plus its own line through the residuals.
     y_unit = y_unit or 1.0
@@ -72,7 +72,7 @@ def fit_line_band(
     shifts = e[:, None] + tilt[:, None] * ((xs - center) / x_unit - u[:, None])
     lo, hi = fit + y_unit * bootstrap.interval(shifts, level)
     rows = ((i, xs[i], fit[i], lo[i], hi[i], slope, intercept) for i in range(BAND_POINTS))
-    return local_table(df.sparkSession, rows, BAND_SCHEMA)
+    return local_table(df.sparkSession, rows, _BAND)
 
 
 def _line(x: str, y: str) -> list[Column]:

@@ -1,23 +1,28 @@
 """What a table holds, column by column."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipsmith.functions.numbers import finite_sql
-from tipsmith.functions.sql_text import literal, quoted
-from tipsmith.operators.columns import COLUMN_NAME, NUMERIC_TYPES, VALUE, columns_of_type, stack
+from tipsmith.functions.numbers import finite, finite_sql
+from tipsmith.functions.sql_text import quoted
+from tipsmith.operators.columns import (
+    COLUMN_NAME,
+    COLUMN_NUMBER,
+    NUMERIC_TYPES,
+    VALUE,
+    aggregate_columns,
+    columns_of_type,
+    name_columns,
+    stack,
+)
 from tipsmith.operators.lookups import join_null_safe
-from tipsmith.operators.quantiles import QUARTILES, exact_quantiles
+from tipsmith.operators.quantiles import exact_quantiles
+from tipsmith.operators.sketches import approx_quantiles
 
-# An approximate quantile's rank is off by at most the number of values divided by this.
-QUANTILE_ACCURACY = 5000
-# A distinct count is exact up to 2**14 values, and has a standard error of 0.8% beyond.
-DISTINCT_SKETCH_BITS = 14
-
-_NO_NUMBER = "double(NULL)"
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -38,16 +43,12 @@ def null_counts(df: DataFrame) -> DataFrame:
 def missing_values(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and column: ``n_rows``, ``n_null`` and ``n_nan``."""
     floating = columns_of_type(df, ["float", "double"])
-    return _per_column(
-        df,
-        names,
-        by,
-        lambda name: {
-            "n_rows": "count(*)",
-            "n_null": f"count(*) - count({quoted(name)})",
-            "n_nan": f"count_if(isnan({quoted(name)}))" if name in floating else "0L",
-        },
-    )
+
+    def counts(name: str) -> dict[str, str]:
+        n_nan = f"count_if(isnan({quoted(name)}))" if name in floating else "0L"
+        return {**_row_and_null_counts(name), "n_nan": n_nan}
+
+    return aggregate_columns(df, names, by, counts)
 
 
 def summary_stats(
@@ -55,35 +56,34 @@ def summary_stats(
 ) -> DataFrame:
     """Per group and column: counts, and the moments, range and quartiles of its finite numbers.
 
-    Text and time columns have only ``n_rows`` and ``n_null``. Quartiles come from a sketch in
-    the same scan unless ``exact`` ones are asked for, which take a second scan.
+    Text and time columns have only ``n_rows`` and ``n_null``. The quartiles come from a sketch
+    unless ``exact`` ones are asked for.
     """
     names = [name for name in df.columns if name not in by] if names is None else names
     numeric = [name for name in columns_of_type(df, NUMERIC_TYPES) if name in names]
-    shares = f"array({', '.join(map(literal, QUARTILES.values()))})"
 
     def statistics(name: str) -> dict[str, str]:
-        value = finite_sql(name)
-        sketch = f"percentile_approx({value}, {shares}, {QUANTILE_ACCURACY})"
-        of_numbers = {
-            "n_values": f"count({value})",
+        value = finite_sql(name) if name in numeric else "double(NULL)"
+        return {
+            **_row_and_null_counts(name),
+            "n_values": f"count({value})" if name in numeric else "bigint(NULL)",
             "mean": f"avg({value})",
             "stddev": f"stddev_samp({value})",
             "min_value": f"min({value})",
-            **{p: _NO_NUMBER if exact else f"{sketch}[{i}]" for i, p in enumerate(QUARTILES)},
             "max_value": f"max({value})",
         }
-        if name not in numeric:
-            of_numbers = {**dict.fromkeys(of_numbers, _NO_NUMBER), "n_values": "bigint(NULL)"}
-        return {"n_rows": "count(*)", "n_null": f"count(*) - count({quoted(name)})", **of_numbers}
 
-    summary = _per_column(df, names, by, statistics)
-    if not (exact and numeric):
-        return summary
-    keys = [*by, COLUMN_NAME]
-    values = stack(df, by, {name: finite_sql(name) for name in numeric})
-    quartiles = exact_quantiles(values, keys, VALUE, QUARTILES)
-    return join_null_safe(summary.drop(*QUARTILES), quartiles, keys, "left").select(summary.columns)
+    summary, keys = aggregate_columns(df, names, by, statistics), [*by, COLUMN_NAME]
+    order = [*summary.columns[:-1], *QUARTILES, "max_value"]
+    if not numeric:
+        return summary.withColumns(dict.fromkeys(QUARTILES, F.expr("double(NULL)"))).select(order)
+    if exact:
+        values = stack(df, by, map(finite_sql, numeric))
+        quartiles = exact_quantiles(values, [*by, COLUMN_NUMBER], VALUE, QUARTILES)
+        quartiles = name_columns(quartiles, numeric)
+    else:
+        quartiles = approx_quantiles(df, numeric, by, QUARTILES).drop("n_values")
+    return join_null_safe(summary, quartiles, keys, "left").select(order)
 
 
 def sampled_profile(
@@ -93,71 +93,38 @@ def sampled_profile(
     return summary_stats(df.sample(fraction=share, seed=seed), names, exact=True)
 
 
-def approx_distinct(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group and column, an estimate of the number of distinct non-null values.
+def value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``n_rows`` per ``column_name`` and value, null included, for text and integer columns.
 
-    A theta sketch keeps the smallest hashes, so neither order nor repeats change its estimate.
+    The value is in ``text`` or in ``number``, whichever suits the column.
     """
 
-    def estimate(name: str) -> dict[str, str]:
-        hashed = f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
-        sketch = f"theta_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS})"
-        return {"n_distinct": f"theta_sketch_estimate({sketch})"}
-
-    return _per_column(df, names, by, estimate)
-
-
-def value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """``n_rows`` per column and value, null included, for text and integer columns.
+    def count(own: Sequence[str], text: str, number: str) -> DataFrame:
+        counts = stack(df, [], map(quoted, own)).groupBy(COLUMN_NUMBER, VALUE).count()
+        return name_columns(counts, own).selectExpr(
+            COLUMN_NAME, f"string({text}) AS text", f"bigint({number}) AS number", "count AS n_rows"
+        )
 
-    The value is in ``text`` or ``number``, whichever suits the column.
-    """
     texts = [name for name in columns_of_type(df, ["string"]) if name in names]
-    kinds = {
-        "text": {name: quoted(name) for name in texts},
-        "number": {name: f"bigint({quoted(name)})" for name in names if name not in texts},
-    }
-    typed = {"text": "string(NULL)", "number": "bigint(NULL)"}
-    counts = (
-        stack(df, [], values)
-        .groupBy(COLUMN_NAME, VALUE)
-        .count()
-        .selectExpr(
-            COLUMN_NAME,
-            *(f"{VALUE if other == kind else null} AS {other}" for other, null in typed.items()),
-            "count AS n_rows",
-        )
-        for kind, values in kinds.items()
-        if values
-    )
-    return reduce(DataFrame.unionByName, counts)
+    numbers = [name for name in names if name not in texts]
+    kinds = [(texts, VALUE, "NULL"), (numbers, "NULL", VALUE)]
+    return reduce(DataFrame.union, (count(*kind) for kind in kinds if kind[0]))
 
 
 def means_by_value(df: DataFrame, names: Sequence[str], measure: str) -> DataFrame:
     """Per text column and value, null included: its rows, their share and a measure's mean."""
     n_rows = df.count()
     return (
-        stack(df, [measure], {name: quoted(name) for name in names})
-        .groupBy(COLUMN_NAME, VALUE)
+        stack(df, [measure], map(quoted, names))
+        .groupBy(COLUMN_NUMBER, VALUE)
         .agg(
             F.count("*").alias("n_trips"),
             (F.count("*") / float(n_rows)).alias("share"),
-            F.expr(f"avg({finite_sql(measure)})").alias(f"mean_{measure}"),
+            F.avg(finite(measure)).alias(f"mean_{measure}"),
         )
+        .transform(name_columns, names)
     )
 
 
-def _per_column(
-    df: DataFrame,
-    names: Sequence[str],
-    by: Sequence[str],
-    aggregates: Callable[[str], Mapping[str, str]],
-) -> DataFrame:
-    """Aggregate all columns side by side in one scan, then give each its own row."""
-
-    def row_of(name: str) -> str:
-        fields = {COLUMN_NAME: literal(name), **aggregates(name)}
-        return f"struct({', '.join(f'{sql} AS {field}' for field, sql in fields.items())})"
-
-    rows = F.expr(f"array({', '.join(map(row_of, names))})").alias("_rows")
-    return df.groupBy(*by).agg(rows).select(*by, F.inline("_rows"))
+def _row_and_null_counts(name: str) -> dict[str, str]:
+    return {"n_rows": "count(*)", "n_null": f"count(*) - count({quoted(name)})"}

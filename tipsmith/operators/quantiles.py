@@ -10,11 +10,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tipsmith.functions.sql_text import literal
 from tipsmith.operators.lookups import join_lookup
 from tipsmith.operators.ranking import running_totals
 
-QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-
 # Given a group's size, the ranks from 0 that are wanted of it, by name.
 Ranks = Callable[[Column], Mapping[str, Column]]
 
@@ -56,14 +55,12 @@ def exact_quantiles(
             for side, rounded in (("below", F.floor), ("above", F.ceil))
         }
 
+    def interpolated(name: str) -> str:
+        between = f"(total - 1) * {literal(quantiles[name])} % 1"
+        return f"{name}_below + ({name}_above - {name}_below) * ({between}) AS {name}"
+
     found = values_at_ranks(df, keys, value, neighbors, mostly_distinct)
-    return found.selectExpr(
-        *keys,
-        *(
-            f"{name}_below + ({name}_above - {name}_below) * ((total - 1) * {share!r}D % 1) AS {name}"
-            for name, share in quantiles.items()
-        ),
-    )
+    return found.selectExpr(*keys, *map(interpolated, quantiles))
 
 
 def _covers(rank: Column) -> Column:
@@ -71,7 +68,7 @@ def _covers(rank: Column) -> Column:
 
 
 def _rank_near(values: DataFrame, keys: Sequence[str], value: str, ranks: Ranks) -> DataFrame:
-    """``before``, ``count`` and ``total`` of only the values that share a cell with a wanted rank."""
+    """``before``, ``count`` and ``total`` of the values that share a cell with a wanted rank."""
     # The cell never decreases as the value grows, and a group has at most 32,769 cells.
     cell = F.expr(f"int(sign({value}) * least(rint(sqrt(abs({value})) * 64), 16384))")
     in_cells = values.withColumn("_cell", cell)

@@ -95,7 +95,7 @@ def actual_vs_predicted(scored: DataFrame) -> DataFrame:
 
 
 def cap_exclusions(scored: DataFrame, by: str) -> DataFrame:
-    """Per group, the trips, tips and errors that the caps keep, and those hidden for each reason."""
+    """Per group, the trips, tips and errors that the caps keep, and those they hide and why."""
     status = (
         F.when(~is_finite(*CAPS), "missing")
         .when(F.col(FARE) > CAPS[FARE], "fare_over")
@@ -119,8 +119,10 @@ def tips_by_weekday_and_hour(trips: DataFrame) -> DataFrame:
     """Tipping on landed trips in each of the week's 168 dropoff hours, under true day names."""
     cells = (
         filter_caps(trips)
-        .selectExpr("weekday(dropoff_datetime) + 1 AS position", "hour(dropoff_datetime) AS hour", TIPS)
-        .groupBy("position", "hour")
+        .groupBy(
+            (F.weekday("dropoff_datetime") + 1).alias("position"),
+            F.hour("dropoff_datetime").alias("hour"),
+        )
         .agg(
             F.count("*").alias("n_trips"),
             F.avg(TIPS).alias("mean_tips"),

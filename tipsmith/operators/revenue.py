@@ -113,7 +113,7 @@ def revenue_forecast(
 
 
 def _student_95(freedom: str) -> str:
-    """SQL for the two-sided 95% point of Student's t, within 1%: exact for 1 and 2, then a series."""
+    """SQL for the two-sided 95% point of Student's t, within 1%: two values, then a series."""
     z = _Z_95
     terms = (
         (z**3 + z) / 4,

@@ -36,7 +36,8 @@ changed AS (
     SELECT DISTINCT file_month, trip_id
     FROM ((FROM old EXCEPT ALL FROM new) UNION ALL (FROM new EXCEPT ALL FROM old)))
 SELECT file_month, trip_id,
-       CASE WHEN o.n IS NULL THEN 'added' WHEN n.n IS NULL THEN 'withdrawn' ELSE 'amended' END AS change,
+       CASE WHEN o.n IS NULL THEN 'added' WHEN n.n IS NULL THEN 'withdrawn'
+            ELSE 'amended' END AS change,
        coalesce(o.n, 0) AS n_old, coalesce(n.n, 0) AS n_new, o.tips AS old_tips, n.tips AS new_tips
 FROM changed
 LEFT JOIN ({_PER_ID} FROM old GROUP BY ALL) o USING (file_month, trip_id)

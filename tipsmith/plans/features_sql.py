@@ -21,7 +21,7 @@ def ranked_licenses(training: str, trips: str) -> str:
 
 
 def with_slots(widths: str, trips: str) -> str:
-    """The rows of ``trips`` with the ``size`` and ``active`` slots of blocks as wide as ``widths``."""
+    """``trips`` with the ``size`` and ``active`` slots of blocks as wide as ``widths``."""
     fields = f"[{', '.join(CALENDAR_FIELDS)}]"
     return f"""
     SELECT *, list_sum(widths)::INT AS size,
@@ -45,12 +45,14 @@ def vectors(with_active_slots: str) -> str:
 
 
 SUMMARY_BY_MONTH = for_each(
-    f"SELECT file_month, '{{c}}' AS column_name, {STATISTICS} FROM cleaned_trips GROUP BY 1", MEASURES
+    f"SELECT file_month, '{{c}}' AS column_name, {STATISTICS} FROM cleaned_trips GROUP BY 1",
+    MEASURES,
 )
 
 MEASURE_CORRELATIONS = "\nUNION ALL ".join(
     f"""SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS n_trips,
-               CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}, {b}) END AS correlation
+               CASE WHEN min({a}) < max({a}) AND min({b}) < max({b})
+                    THEN corr({a}, {b}) END AS correlation
         FROM cleaned_trips WHERE {all_finite([a, b])}"""
     for a, b in combinations(MEASURES, 2)
 )
@@ -65,12 +67,14 @@ sides AS (
 gaps AS (
     SELECT *, abs(
         count(x) FILTER (is_new) OVER so_far / nullif(count(x) FILTER (is_new) OVER whole, 0)
-        - count(x) FILTER (NOT is_new) OVER so_far / nullif(count(x) FILTER (NOT is_new) OVER whole, 0)
+        - count(x) FILTER (NOT is_new) OVER so_far
+          / nullif(count(x) FILTER (NOT is_new) OVER whole, 0)
     ) AS gap
     FROM sides
     WINDOW whole AS (PARTITION BY file_month, column_name), so_far AS (whole ORDER BY x))
-SELECT file_month, column_name, count(x) FILTER (is_new) AS n_values, avg(x) FILTER (is_new) AS mean,
-       avg(x) FILTER (NOT is_new) AS training_mean, max(gap) AS ks_distance
+SELECT file_month, column_name, count(x) FILTER (is_new) AS n_values,
+       avg(x) FILTER (is_new) AS mean, avg(x) FILTER (NOT is_new) AS training_mean,
+       max(gap) AS ks_distance
 FROM gaps GROUP BY ALL
 """
 
@@ -83,11 +87,13 @@ LICENSE_RANKS = f"""
 SELECT trip_id, {LICENSE}, license_index FROM ({ranked_licenses("cleaned_trips", "trips")})
 """
 
+_FEATURES = (*CALENDAR_FIELDS, *DOUBLE_FEATURES, "license_index")
+
 FEATURE_LAYOUT = f"""
 SELECT (i - 1)::INT AS position, feature, if(i <= 14, 'categorical', 'continuous') AS role,
        width::BIGINT AS width, (sum(width) OVER (ORDER BY i) - width)::BIGINT AS first_slot
 FROM (SELECT unnest(range(1, 26)) AS i,
-             unnest([{each("'{c}'", [*CALENDAR_FIELDS, *DOUBLE_FEATURES, "license_index"])}]) AS feature,
+             unnest([{each("'{c}'", _FEATURES)}]) AS feature,
              coalesce(unnest(({widths_in("cleaned_trips")})), 1) AS width)
 """
 
@@ -102,11 +108,11 @@ WITH usable AS (
 """
 
 _CATEGORIES = (LICENSE, *ZONES, *CALENDAR_FIELDS)
+_PLACES = each("if({c} IS NULL, NULL, dense_rank() OVER (ORDER BY {c}) - 1)", _CATEGORIES)
 
 COMPACT_SLOTS = f"""
 WITH numbered AS (
-    SELECT trip_id,
-           [{each("if({c} IS NULL, NULL, dense_rank() OVER (ORDER BY {c}) - 1)", _CATEGORIES)}] AS places,
+    SELECT trip_id, [{_PLACES}] AS places,
            (SELECT [{each("count(DISTINCT {c})", _CATEGORIES)}] FROM cleaned_trips) AS widths
     FROM cleaned_trips)
 SELECT trip_id, list_sum(widths)::INT AS size,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tipsmith.jobs import landing
 from tipsmith.layout import BASE_NUMBERS, FARE, FLAGS, LICENSE, MEASURES, MONTH, TIPS, TRIP_ID
-from tipsmith.operators import profiling, quality, reports, revenue
+from tipsmith.operators import profiling, quality, reports, revenue, sketches
 from tipsmith.operators.cleaning import drop_duplicates
 from tipsmith.operators.distributions import histogram
 from tipsmith.operators.ranking import top_per_group
@@ -70,7 +70,7 @@ def code_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values per month and column, to tell categories from continuous numbers."""
     trips = read_table(spark, data_dir, "trips")
-    return profiling.approx_distinct(trips, trips.drop(MONTH).columns, [MONTH])
+    return sketches.approx_distinct(trips, trips.drop(MONTH).columns, [MONTH])
 
 
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,8 +64,9 @@ FROM {_WITH_ZONES} GROUP BY file_month
 """
 
 AIRPORT_FEE_FILL = f"""
-SELECT file_month, (p.is_airport IS TRUE OR d.is_airport IS TRUE) AS at_airport, count(*) AS n_trips,
-       count(*) - count(airport_fee) AS n_filled, avg({finite("airport_fee")}) AS mean_fee_before,
+SELECT file_month, (p.is_airport IS TRUE OR d.is_airport IS TRUE) AS at_airport,
+       count(*) AS n_trips, count(*) - count(airport_fee) AS n_filled,
+       avg({finite("airport_fee")}) AS mean_fee_before,
        avg({finite("coalesce(airport_fee, 0)")}) AS mean_fee_after
 FROM {_WITH_ZONES} GROUP BY ALL
 """
@@ -88,8 +89,8 @@ FROM {_WITH_ZONES} WHERE {WITHIN_CAPS} GROUP BY 1, 2, 3, 4
 
 REVENUE_TREND = f"""
 WITH monthly AS (
-    SELECT hvfhs_license_num, date_trunc('month', pickup_datetime) AS first_day, count(*) AS n_trips,
-           sum({TOTAL}) AS revenue, {TIPS_TOTAL},
+    SELECT hvfhs_license_num, date_trunc('month', pickup_datetime) AS first_day,
+           count(*) AS n_trips, sum({TOTAL}) AS revenue, {TIPS_TOTAL},
            coalesce(sum({finite("driver_pay")}), 0) AS driver_pay_total
     FROM trips WHERE pickup_datetime IS NOT NULL GROUP BY ALL)
 SELECT m.hvfhs_license_num, strftime(m.first_day, '%Y-%m') AS pickup_month, m.n_trips, m.revenue,

@@ -38,8 +38,8 @@ WITH known AS (
     UNION ALL SELECT model_tag, 'hvfhs_license_num', hvfhs_license_num FROM model_licenses)
 """ + for_each(
     f"""SELECT model_tag, '{{c}}' AS feature,
-               (SELECT count({{c}}) FROM cleaned_trips WHERE NOT list_contains(seen, {{c}}::VARCHAR))
-                   AS n_unseen_rows,
+               (SELECT count({{c}}) FROM cleaned_trips
+                WHERE NOT list_contains(seen, {{c}}::VARCHAR)) AS n_unseen_rows,
                (SELECT count(DISTINCT {{c}}) FROM cleaned_trips
                 WHERE NOT list_contains(seen, {{c}}::VARCHAR)) AS n_unseen_values,
                (SELECT count(*) - count({{c}}) FROM cleaned_trips) AS n_null_rows

@@ -9,6 +9,7 @@ from tipsmith.plans.shared_sql import (
     TOTAL,
     WEEK,
     WITHIN_CAPS,
+    all_finite,
     binned,
     each,
     finite,
@@ -44,7 +45,7 @@ CAP_EXCLUSIONS = f"""
 SELECT file_month, status, count(*) AS n_trips,
        count(*) / sum(count(*)) OVER (PARTITION BY file_month) AS share, {TIPS_TOTAL}, {RMSE}
 FROM (SELECT *, {finite("tips")} - {finite("prediction")} AS residual,
-             CASE WHEN {finite("base_passenger_fare")} IS NULL OR {finite("tips")} IS NULL THEN 'missing'
+             CASE WHEN NOT ({all_finite(["base_passenger_fare", "tips"])}) THEN 'missing'
                   WHEN base_passenger_fare > 40 THEN 'fare_over'
                   WHEN tips > 100 THEN 'tip_over' ELSE 'kept' END AS status
       FROM scored_trips)
@@ -76,16 +77,18 @@ FROM {RESIDUALS} LEFT JOIN taxi_zones ON zone_id = pickup_zone GROUP BY ALL
 
 CALIBRATION = f"""
 SELECT decile, count(*) AS n_trips, min(prediction) AS min_prediction,
-       max(prediction) AS max_prediction, avg(prediction) AS mean_prediction, avg(tips) AS mean_tips,
-       avg((tips > 0)::INT) AS tipped_share
-FROM (SELECT *, (10 * (rank() OVER (ORDER BY prediction) - 1) // count(*) OVER () + 1)::INT AS decile
+       max(prediction) AS max_prediction, avg(prediction) AS mean_prediction,
+       avg(tips) AS mean_tips, avg((tips > 0)::INT) AS tipped_share
+FROM (SELECT *, rank() OVER (ORDER BY prediction) - 1 AS smaller,
+             (10 * smaller // count(*) OVER () + 1)::INT AS decile
       FROM {RESIDUALS})
 GROUP BY decile
 """
 
 LARGEST_RESIDUALS = f"""
 SELECT file_month, row_number() OVER (
-           PARTITION BY file_month ORDER BY abs(residual) DESC, trip_id, tips, prediction)::INT AS place,
+           PARTITION BY file_month
+           ORDER BY abs(residual) DESC, trip_id, tips, prediction)::INT AS place,
        trip_id, tips, prediction, residual
 FROM {RESIDUALS} QUALIFY place <= 100
 """

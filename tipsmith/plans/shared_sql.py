@@ -40,7 +40,7 @@ def calendar_fields(end: str) -> str:
         second({time})::INT AS {end}_second"""
 
 
-def cleaned(source: str, weekend: str = "coalesce(dayofweek({c}_datetime) IN (5, 6), false)") -> str:
+def cleaned(source: str, weekend: str = "(dayofweek({c}_datetime) IN (5, 6)) IS TRUE") -> str:
     """The cleaned layout of a table of landed trips."""
     return f"""SELECT trip_id, file_month, hvfhs_license_num, pickup_zone, dropoff_zone, trip_miles,
         trip_time::BIGINT AS trip_time, base_passenger_fare, tolls, bcf, sales_tax,
@@ -63,29 +63,33 @@ def binned(values: str) -> str:
         FROM v JOIN span USING (column_name))
     SELECT column_name, bin, lo + bin * (hi - lo) / 30 AS bin_lo,
            lo + (bin + 1) * (hi - lo) / 30 AS bin_hi, count(placed.bin) AS n_trips
-    FROM (SELECT *, unnest(range(30))::INT AS bin FROM span) LEFT JOIN placed USING (column_name, bin)
+    FROM (SELECT *, unnest(range(30))::INT AS bin FROM span)
+    LEFT JOIN placed USING (column_name, bin)
     GROUP BY ALL"""
 
 
 def predicted(trips: str, tags: str) -> str:
-    """Cleaned trips with the ``license_index`` and ``prediction`` of each tag that a query lists."""
+    """Cleaned trips with the ``license_index`` and ``prediction`` of each of the ``tags``."""
     terms = " UNION ALL ".join(
         [
-            for_each("SELECT row_no, '{c}' AS feature, {c} AS slot, 1 AS x FROM t", CALENDAR_FIELDS),
+            for_each("SELECT row_no, '{c}', {c}, 1 FROM t", CALENDAR_FIELDS),
             for_each("SELECT row_no, '{c}', NULL, {c} FROM t", [*DOUBLE_FEATURES, "license_index"]),
             "SELECT row_no, 'intercept', NULL, 1 FROM t",
         ]
     )
     return f"""
     WITH t AS MATERIALIZED (
-        SELECT row_number() OVER () AS row_no, c.*, coalesce(l.license_index, (
-            SELECT count(*) FROM model_licenses WHERE model_tag = c.model_tag))::DOUBLE AS license_index
-        FROM (SELECT *, unnest((SELECT list(model_tag) FROM ({tags}))) AS model_tag FROM ({trips})) c
+        SELECT row_number() OVER () AS row_no, c.*,
+               coalesce(l.license_index, (SELECT count(*) FROM model_licenses
+                                          WHERE model_tag = c.model_tag))::DOUBLE AS license_index
+        FROM (SELECT *, unnest((SELECT list(model_tag) FROM ({tags}))) AS model_tag
+              FROM ({trips})) c
         LEFT JOIN model_licenses l USING (model_tag, hvfhs_license_num)),
     sums AS (
         SELECT row_no, sum(weight * x) AS total
-        FROM ({terms}) v JOIN t USING (row_no) JOIN model_weights w
-          ON w.model_tag = t.model_tag AND w.feature = v.feature AND w.slot IS NOT DISTINCT FROM v.slot
+        FROM ({terms}) v(row_no, feature, slot, x) JOIN t USING (row_no)
+        JOIN model_weights w ON w.model_tag = t.model_tag AND w.feature = v.feature
+         AND w.slot IS NOT DISTINCT FROM v.slot
         GROUP BY row_no)
     SELECT t.* EXCLUDE (row_no),
            CASE WHEN {all_finite([*CALENDAR_FIELDS, *DOUBLE_FEATURES])} THEN total END AS prediction
@@ -96,7 +100,8 @@ def tips_by_day(scored: str) -> str:
     return f"""
     SELECT position, day_name, count(tips) AS n_trips, avg(tips) AS mean_tips,
            avg({finite("prediction")}) AS mean_prediction
-    FROM {WEEK} LEFT JOIN (SELECT * FROM {scored} WHERE {WITHIN_CAPS}) ON position = dropoff_day_of_week
+    FROM {WEEK} LEFT JOIN (SELECT * FROM {scored} WHERE {WITHIN_CAPS})
+      ON position = dropoff_day_of_week
     GROUP BY ALL"""
 
 

@@ -135,7 +135,8 @@ def density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line of predicted on actual tips through the day means; ``n_days`` of them count."""
     days = reports.mean_tips_per_day(read_table(spark, data_dir, "scored_trips"))
-    return lines.fit_line(days, "mean_tips", "mean_prediction").withColumnRenamed("n_trips", "n_days")
+    line = lines.fit_line(days, "mean_tips", "mean_prediction")
+    return line.withColumnRenamed("n_trips", "n_days")
 
 
 def fit_line_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +153,8 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips per true day of pickup, from Monday to Sunday."""
     day = calendar.day_name("pickup_day_of_week", first="Sunday").alias(reports.DAY_NAME)
-    counts = read_table(spark, data_dir, "cleaned_trips").groupBy(day).agg(F.count("*").alias("n_trips"))
+    trips = read_table(spark, data_dir, "cleaned_trips")
+    counts = trips.groupBy(day).agg(F.count("*").alias("n_trips"))
     return ranking.order_by_category(counts, reports.DAY_NAME, calendar.WEEK)
 
 

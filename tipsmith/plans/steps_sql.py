@@ -24,7 +24,9 @@ CAPPED_ROWS = f"SELECT * FROM scored_trips WHERE {WITHIN_CAPS}"
 SAMPLED_ROWS = f"SELECT * FROM scored_trips WHERE {shared_sql.drawn(0.1, 42)}"
 FIRST_ROWS = "SELECT * FROM trips ORDER BY ALL NULLS FIRST LIMIT 20"
 
-REPORT_COLUMNS = "SELECT tips, prediction, base_passenger_fare, dropoff_day_of_week FROM scored_trips"
+REPORT_COLUMNS = """
+SELECT tips, prediction, base_passenger_fare, dropoff_day_of_week FROM scored_trips
+"""
 KEPT_COLUMNS = f"SELECT {', '.join(c for c in LANDED.names if c in CLEANED.names)} FROM trips"
 FEATURE_COLUMNS = f"""
 SELECT {", ".join(c for c in CLEANED.names if c in (*CALENDAR_FIELDS, *DOUBLE_FEATURES))}
@@ -99,7 +101,9 @@ SELECT trip_id, size, active
 FROM ({features_sql.with_slots(features_sql.widths_in("cleaned_trips"), "cleaned_trips")})
 """
 
-PREDICTED_ROWS = f"SELECT * EXCLUDE (model_tag) FROM ({predicted('FROM cleaned_trips', LATEST_TAG)})"
+PREDICTED_ROWS = f"""
+SELECT * EXCLUDE (model_tag) FROM ({predicted("FROM cleaned_trips", LATEST_TAG)})
+"""
 
 PREDICTED_TIPS_BY_DAY = shared_sql.tips_by_day(f"({PREDICTED_ROWS})")
 
