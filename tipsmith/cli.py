@@ -2,8 +2,10 @@
 
 import argparse
 import logging
+import re
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tipsmith.errors import MissingDatasetError, TipsmithError
@@ -32,6 +34,19 @@ STREAMS = {
     "refit": monitors.start_refitting,
 }
 
+
+def month(text: str) -> str:
+    if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", text):
+        raise argparse.ArgumentTypeError(f"{text} is not a month as yyyy-MM")
+    return text
+
+
+def share(text: str) -> float:
+    if not 0 < float(text) <= 1:
+        raise argparse.ArgumentTypeError(f"{text} is not above 0 and at most 1")
+    return float(text)
+
+
 OPTIONS = {
     "root": {"help": "the storage root that holds the four zones"},
     "path": {"help": "a Parquet file or a folder of them"},
@@ -39,14 +54,14 @@ OPTIONS = {
     "stream": {"choices": STREAMS},
     "name": {"help": "one of the names that the queries command lists"},
     "data_dir": {"help": "a folder with trips.parquet and the other tables"},
-    "--month": {"help": "the yyyy-MM that the rows belong to, if they have no file_month"},
+    "--month": {"type": month, "help": "the yyyy-MM of the rows, if they have no file_month"},
     "--months": {"nargs": "+", "help": "the yyyy-MM months to work on; all by default"},
     "--corrected": {"action": "store_true", "help": "drop copies and flag the true weekend"},
     "--resume": {"action": "store_true", "help": "keep what an earlier run finished"},
     "--files": {"type": int, "help": "files per month; by default every task writes its own"},
     "--tag": {"help": "the model's tag; by default the yy-MM of the latest month"},
     "--penalties": {"type": float, "nargs": "+", "default": [0.0], "help": "ridge penalties"},
-    "--sample": {"type": float, "help": "the share of trips that the diagnostics look at"},
+    "--sample": {"type": share, "help": "the share of trips that the diagnostics look at"},
     "--files-per-batch": {"type": int, "help": "the most files to take in one batch"},
     "--interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "--output": {"help": "write the whole result here as Parquet instead of showing its top"},
@@ -121,7 +136,8 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean, train, score and report, redoing only what an earlier run left unfinished."""
-    reporting.run_landing_to_reports(Lake(spark, args.root), _rules(args), tag=args.tag)
+    lake = Lake(spark, args.root)
+    reporting.run_landing_to_reports(lake, args.months, _rules(args), tag=args.tag)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,7 +177,7 @@ COMMANDS: dict[Command, Sequence[str]] = {
     train_monthly: ["root", "--months"],
     score: ["root", "--months"],
     report: ["root", "tag", "--sample"],
-    run: ["root", "--corrected", "--tag"],
+    run: ["root", "--months", "--corrected", "--tag"],
     stream: ["root", "stream", "path", "--files-per-batch", "--interval"],
     unused: ["root"],
     query: ["name", "data_dir", "--output"],
@@ -188,8 +204,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.command(build_session(), args)
-    except TipsmithError as error:
-        log.error("%s", error)
+    except (TipsmithError, AnalysisException) as error:
+        log.error("%s", str(error).splitlines()[0])
         return 1
     return 0
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tipsmith.errors import ReconciliationError
 from tipsmith.layout import LANDED, MONTH, TRIP_ID
-from tipsmith.operators.cleaning import drop_duplicates
+from tipsmith.operators.cleaning import NEEDED_COLUMNS, drop_duplicates
 from tipsmith.operators.lookups import MAX_MONTHS, collect_at_most
 from tipsmith.operators.profiling import summary_stats
 from tipsmith.sources.conform import check_schema, require_columns
@@ -20,9 +20,10 @@ def land_trips(lake: Lake, delivered: DataFrame) -> dict[str, int]:
     """Store each new month as ``landing/trips_<month>``, as delivered, and return its row count.
 
     The months are committed only once all of them read back whole. Those already landed are left
-    alone, so a second run changes nothing; a republished month is for ``jobs.reissues``.
+    alone, so a second run changes nothing; a republished month is for ``jobs.reissues``. A
+    delivery that could never be cleaned is refused.
     """
-    require_columns(delivered, [MONTH], "The delivery")
+    require_columns(delivered, [MONTH, *NEEDED_COLUMNS], "The delivery")
     check_schema(delivered, LANDED, "The delivery")
     table = lake.landed
     new = delivered.where(F.col(MONTH).isNull() | ~F.col(MONTH).isin(table.keys()))

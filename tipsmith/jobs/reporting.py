@@ -1,7 +1,7 @@
 """Storing the reports on a model's test rows, and the run that goes all the way to them."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -53,17 +53,18 @@ def write_reports(lake: Lake, tag: str, sample_share: float | None = None) -> li
 
 def run_landing_to_reports(
     lake: Lake,
+    months: Sequence[str] | None = None,
     rules: CleaningRules = STANDARD,
     settings: TrainingSettings = TrainingSettings(),
     tag: str | None = None,
 ) -> TrainingReport:
-    """Clean every landed month, train and test one model on them all, and store its reports.
+    """Clean landed months, by default all, train and test one model on them, and report on it.
 
     Whatever an earlier run committed is kept, so after a stop this only does what is left. To
     retrain although no later month has landed, as after a reissue, give a new ``tag``.
     """
-    clean_months(lake, rules=rules, resume=True)
-    report = train_from_raw(lake, settings=settings, tag=tag, resume=True)
+    clean_months(lake, months, rules, resume=True)
+    report = train_from_raw(lake, months, settings, tag, resume=True)
     write_reports(lake, report.tag)
     return report
 

@@ -87,7 +87,7 @@ def train_model(
     that has outputs already is refused, unless its run is to be resumed.
     """
     if not resume:
-        for table in (lake.set_aside, lake.models, lake.test_results):
+        for table in (lake.models, lake.test_results, lake.set_aside):
             table.require_absent([tag])
 
     def fit(rows: DataFrame, features: Features) -> list[tuple[Fit, dict]]:
