@@ -16,6 +16,7 @@ from tipsmith.operators.distributions import density_curve, histogram
 from tipsmith.operators.evaluation import metric_intervals, regression_metrics
 from tipsmith.operators.lines import fit_line_band
 from tipsmith.operators.moments import correlations
+from tipsmith.operators.reports import actual_vs_predicted
 from tipsmith.plans import landing, reports, steps
 from tipsmith.sources.inputs import local_table
 
@@ -193,6 +194,11 @@ def test_the_band_through_the_day_means(spark, tables):
     assert list(band.fit) == pytest.approx(band.intercept + band.slope * band.x)
 
 
+def test_equal_tips_give_no_line_through_the_day_means(spark, data_dir):
+    scored = spark.read.parquet(f"{data_dir}/scored_trips.parquet")
+    assert actual_vs_predicted(scored.withColumn("tips", scored.trip_id * 0 + 0.1)).isEmpty()
+
+
 def test_the_bands_through_single_trips(spark, tables):
     rows = finite_rows(capped(read(tables, "scored_trips")), ["prediction"])
     assert_band(reports.trip_fit_line_band(spark, tables).toPandas(), rows.tips, rows.prediction)

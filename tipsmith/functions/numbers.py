@@ -38,6 +38,12 @@ def finite_sum(name: str) -> Column:
     return F.expr(f"coalesce(sum({finite_sql(name)}), 0D)")
 
 
+def finite_mean(name: str) -> Column:
+    """Aggregate: the mean of a column's finite values, which is exact if they are all equal."""
+    value = finite_sql(name)
+    return F.expr(f"if(min({value}) = max({value}), min({value}), avg({value}))")
+
+
 def varies(name: str) -> Column:
     """Aggregate: whether a column has two different values.
 

@@ -5,8 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipsmith.functions.numbers import finite_sql, ratio
-from tipsmith.functions.sql_text import quoted
+from tipsmith.functions.numbers import finite_mean, ratio
 from tipsmith.operators.columns import NUMERIC_TYPES, columns_of_type
 from tipsmith.sources.inputs import local_table
 
@@ -23,7 +22,7 @@ def group_means(
     """
     names = columns_of_type(df, NUMERIC_TYPES, exclude=keys) if names is None else names
     rows = df if keep_null_keys else df.dropna(subset=list(keys))
-    means = (F.expr(f"avg({finite_sql(name)}) AS {quoted(f'mean_{name}')}") for name in names)
+    means = (finite_mean(name).alias(f"mean_{name}") for name in names)
     return rows.groupBy(*keys).agg(F.count("*").alias("n_trips"), *means)
 
 
