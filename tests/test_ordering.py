@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.made_up import ODD_CODES
 from tests.support import assert_same_rows
 from tipsmith.errors import TooManyValuesError
-from tipsmith.operators import encoding, lookups
+from tipsmith.operators import encoding, labels, lookups
 from tipsmith.operators.quantiles import exact_quantiles
 from tipsmith.operators.ranking import order_by_category, running_totals
 from tipsmith.sources.inputs import local_table
@@ -88,24 +88,24 @@ def test_absent_categories_get_an_empty_row(spark):
 @pytest.fixture(params=["inline", "joined", "ranked by spark"])
 def vocabulary_size(request, monkeypatch):
     if request.param != "inline":
-        monkeypatch.setattr(encoding, "MAX_INLINE_LABELS", 2)
+        monkeypatch.setattr(labels, "MAX_INLINE_LABELS", 2)
     if request.param == "ranked by spark":
-        monkeypatch.setattr(encoding, "MAX_COLLECTED_COUNTS", 2)
+        monkeypatch.setattr(labels, "MAX_COLLECTED_LABELS", 2)
 
 
 def test_labels_are_numbered_by_count_and_then_by_code_point(spark, vocabulary_size):
     training = local_table(spark, ([code] for code in (*ODD_CODES, "z", "z", None)), "code string")
     later = local_table(spark, ([code] for code in (*ODD_CODES, "z", "new", None)), "code string")
     ranks = {code: float(i) for i, code in enumerate(["z", *sorted(ODD_CODES)])}
-    found = encoding.index_strings(training, "code").apply(later, "code", "index").collect()
+    found = labels.index_strings(training, "code").apply(later, "code", "index").collect()
     assert dict(found) == {**ranks, "new": len(ranks), None: len(ranks)}
 
 
 def test_each_subset_of_groups_gets_its_own_numbering(spark, vocabulary_size):
     rows = [(0, "a"), (0, "a"), (0, "b"), (1, "b"), (1, "b"), (1, "c"), (1, "d"), (2, None)]
     df = local_table(spark, rows, "part int, code string")
-    indexes = encoding.frequency_indexes(df, "code", F.col("part"), [{0}, {1}, {2}])
-    found = encoding.apply_chosen(indexes, df.distinct(), "code", F.col("part"), "index")
+    indexes = labels.frequency_indexes(df, "code", F.col("part"), [{0}, {1}, {2}])
+    found = labels.apply_chosen(indexes, df.distinct(), "code", F.col("part"), "index")
     expected = [(0, "a", 0), (0, "b", 1), (1, "b", 0), (1, "c", 1), (1, "d", 2), (2, None, 0)]
     assert_same_rows(found.collect(), expected)
 

@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tipsmith.models.tip_model import feature_vector, score_each
+from tipsmith.models.tip_model import score_each, with_feature_vectors
 from tipsmith.operators.cleaning import clean_trips
 from tipsmith.operators.sampling import train_test_split
-from tipsmith.operators.validation import Features, unusable_rows, usable_rows
+from tipsmith.operators.validation import unusable_rows, usable_rows
 from tipsmith.plans import cleaning, features, landing, modeling, reports, steps
 from tipsmith.plans.inputs import read_models
 from tipsmith.session import JIT_METHOD_LIMIT
@@ -89,11 +89,11 @@ def test_reading_one_month_opens_no_other(spark, lake):
 def test_the_widest_expressions_stay_short_enough_to_be_compiled(spark, data_dir, explain, copies):
     trips = read_table(spark, data_dir, "cleaned_trips")
     _, latest = read_models(spark, data_dir).load_latest()
-    roles, models = Features.by_type(trips), [latest] * copies
+    models = [latest] * copies
     _, test = train_test_split(usable_rows(trips))
     scored = score_each(models, test, F.col("trip_id") % copies)
     widest = [
-        scored.select("*", feature_vector(models, roles)),
+        with_feature_vectors(models, scored),
         scored.where("prediction > 1").agg(F.avg("prediction")),
         unusable_rows(trips),
     ]

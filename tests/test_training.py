@@ -1,5 +1,7 @@
 """The full model against a dense NumPy fit, and the jobs around it."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,20 +9,20 @@ from pyspark.sql import functions as F
 from tests import brute_force, made_up
 from tests.brute_force import DOUBLES, one_hot_fit, read, rmse, trains, usable
 from tests.support import assert_same_rows, files_under
-from tipsmith.errors import OutputExistsError, ReconciliationError, SchemaError
+from tipsmith.errors import OutputExistsError, ReconciliationError, SchemaError, TipsmithError
 from tipsmith.jobs import reporting, scoring, training
 from tipsmith.jobs.landing import land_trips
 from tipsmith.layout import CALENDAR_FIELDS, CLEANED, LANDED
-from tipsmith.models import mllib, tip_model
-from tipsmith.models.tip_model import SavedModels, TipModel, score
+from tipsmith.models import mllib, saved
+from tipsmith.models.tip_model import score
 from tipsmith.models.training import cross_validate, fit_tip_model
-from tipsmith.operators import encoding
+from tipsmith.operators import labels
 from tipsmith.operators.validation import Features
 from tipsmith.plans import modeling, steps
 from tipsmith.sources.lake import Lake
 
 # Few enough terms for a few hundred rows to determine them.
-FEW = Features(("pickup_hour", "pickup_day_of_week"), ("base_passenger_fare", "tolls"))
+FEW = Features(("pickup_day_of_week", "pickup_hour"), ("base_passenger_fare", "tolls"))
 SETTINGS = training.TrainingSettings(features=FEW)
 
 
@@ -152,8 +154,8 @@ def test_the_report_of_a_training_run_is_true(lake, trips):
     assert sorted(reasons) == [("pickup_hour",), ("tips",), ("tolls",)]
     weights = scoring.load_model(Lake(lake.spark, lake.root), "21-05").weights
     slots = [
-        *(("pickup_hour", hour) for hour in range(24)),
         *(("pickup_day_of_week", day) for day in range(8)),
+        *(("pickup_hour", hour) for hour in range(24)),
         *FEW.continuous,
         "license_index",
     ]
@@ -164,6 +166,8 @@ def test_the_report_of_a_training_run_is_true(lake, trips):
 
     with pytest.raises(OutputExistsError):
         training.train_model(lake, trips, "21-05", SETTINGS)
+    with pytest.raises(TipsmithError, match="another split"):
+        training.train_model(lake, trips, "21-05", replace(SETTINGS, seed=1), resume=True)
 
 
 def test_test_rows_never_influence_the_model(spark, tmp_path, trips):
@@ -193,7 +197,7 @@ def test_a_penalty_is_chosen_where_the_model_would_overfit(trips):
 def test_an_unseen_category_is_predicted_like_an_average_one(trips):
     rows = trips.dropna()
     model = fit_tip_model(rows, FEW).model
-    unseen = score(model, rows.withColumn("pickup_hour", F.lit(99)), FEW)
+    unseen = score(model, rows.withColumn("pickup_hour", F.lit(99)))
     (bias,) = unseen.selectExpr("avg(prediction - tips)").first()
     assert bias == pytest.approx(0, abs=0.05)
 
@@ -201,27 +205,37 @@ def test_an_unseen_category_is_predicted_like_an_average_one(trips):
 def test_a_model_with_very_many_licenses_is_the_same(lake, trips, monkeypatch):
     rows = trips.dropna().withColumn("hvfhs_license_num", F.expr("string(trip_id * trip_id % 17)"))
     usual = fit_tip_model(rows, FEW).model
-    expected = score(usual, rows, FEW).collect()
-    for module in (encoding, tip_model):
-        monkeypatch.setattr(module, "MAX_COLLECTED_COUNTS", 2)
+    expected = score(usual, rows).collect()
+    for module in (labels, saved):
+        monkeypatch.setattr(module, "MAX_COLLECTED_LABELS", 2)
     scoring.save_models(lake, {"many": fit_tip_model(rows, FEW).model})
     loaded = scoring.load_model(lake, "many")
     assert not isinstance(loaded.licenses.labels, dict)
-    assert_same_rows(score(loaded, rows, FEW).select(*expected[0].__fields__).collect(), expected)
+    assert_same_rows(score(loaded, rows).collect(), expected)
+
+
+def test_a_saved_model_keeps_features_that_their_types_would_not_select(lake, trips):
+    rows, features = trips.dropna(), Features(("pickup_zone",), ("trip_time",))
+    scoring.save_models(lake, {"own": fit_tip_model(rows, features).model})
+    loaded = scoring.load_model(lake, "own")
+    design = {"categories": features.categorical, "numbers": features.continuous}
+    assert_least_squares(score(loaded, rows).toPandas(), rows.toPandas(), **design)
+    with pytest.raises(SchemaError, match="trip_time"):
+        score(loaded, rows.drop("trip_time"))
 
 
 def test_a_model_that_predicts_differently_is_caught(trips):
     model = fit_tip_model(trips.dropna(), FEW).model
     scoring.check_same_predictions(model, model, trips)
-    other = TipModel({**model.weights, "tolls": 1.0}, model.licenses)
+    other = replace(model, weights={**model.weights, "tolls": 1.0})
     with pytest.raises(ReconciliationError):
         scoring.check_same_predictions(model, other, trips)
 
 
 def test_scoring_again_doubles_nothing_and_counts_what_it_cannot_score(spark, lake, trips):
-    stored = tip_model.to_table(spark, {"21-05": fit_tip_model(trips.dropna(), FEW).model})
+    scoring.save_models(lake, {"21-05": fit_tip_model(trips.dropna(), FEW).model})
     for _ in range(2):
-        assert scoring.score_with_latest(lake, trips, SavedModels.from_table(stored)) == 2
+        assert scoring.score_with_latest(lake, trips, scoring.saved_models(lake)) == 2
     assert Lake(spark, lake.root).scores.read().count() == 600
 
 
@@ -236,13 +250,13 @@ def test_monthly_training_leaves_finished_months_untouched(spark, lake, trips, m
     training.train_monthly_models(lake, trips.where("file_month = '2021-04'"), SETTINGS)
     finished = files_under(lake.root, "*_21-04/*/*")
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(training, "_test", stop)
+        patch.setattr(training, "score_each", stop)
         training.train_monthly_models(Lake(spark, lake.root), trips, SETTINGS)
-    saved = files_under(lake.root, "tip_prediction_model_*/*/*")
+    models = files_under(lake.root, "tip_prediction_model_*/*/*")
 
     reports = training.train_monthly_models(Lake(spark, lake.root), trips, SETTINGS)
     assert files_under(lake.root, "*_21-04/*/*") == finished
-    assert files_under(lake.root, "tip_prediction_model_*/*/*") == saved
+    assert files_under(lake.root, "tip_prediction_model_*/*/*") == models
     sizes = [(one.n_unusable, one.n_train + one.n_test) for one in reports.values()]
     assert sizes == [(2, 298), (1, 299), (1, 0)]
     assert [one.test_rmse is None for one in reports.values()] == [False, False, True]
@@ -252,7 +266,7 @@ def test_a_stopped_run_redoes_only_its_unfinished_stages(spark, lake, monkeypatc
     delivered = made_up.random_trips(400, ["2021-04", "2021-05"])
     land_trips(lake, made_up.frame(spark, delivered, LANDED))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(training, "_test", stop)
+        patch.setattr(training, "score_each", stop)
         reporting.run_landing_to_reports(lake, settings=SETTINGS)
     before = files_under(lake.root, "*.parquet")
 

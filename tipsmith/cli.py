@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tipsmith.errors import MissingDatasetError, TipsmithError
 from tipsmith.jobs import cleaning, landing, reissues, reporting, scoring, training
-from tipsmith.models.tip_model import SavedModels
+from tipsmith.models.saved import SavedModels
 from tipsmith.operators.cleaning import CORRECTED, STANDARD, CleaningRules
 from tipsmith.plans.catalog import named_queries
 from tipsmith.session import build_session

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tipsmith.errors import OutputExistsError, ReconciliationError
 from tipsmith.functions.sql_text import translated
 from tipsmith.layout import LICENSE_INDEX, MODEL_TAG, MONTH, PREDICTION
-from tipsmith.models.tip_model import SavedModels, TipModel, score, score_each, to_table
-from tipsmith.operators.validation import Features
+from tipsmith.models.saved import SavedModels, to_table
+from tipsmith.models.tip_model import TipModel, score, score_each
 from tipsmith.sources.files import Files
 from tipsmith.sources.lake import MODELS, Lake
 
@@ -59,9 +59,8 @@ def load_mllib_model(lake: Lake, tag: str) -> PipelineModel:
 
 def check_same_predictions(fitted: TipModel, loaded: TipModel, trips: DataFrame) -> None:
     """Fail unless the two models give every one of the trips the same prediction."""
-    features = Features.by_type(trips)
-    first = score(fitted, trips, features).withColumnRenamed(PREDICTION, "_fitted")
-    differing = score(loaded, first, features).where(f"NOT _fitted <=> {PREDICTION}").count()
+    first = score(fitted, trips).withColumnRenamed(PREDICTION, "_fitted")
+    differing = score(loaded, first).where(f"NOT _fitted <=> {PREDICTION}").count()
     if differing:
         raise ReconciliationError(f"The loaded model predicts {differing} trips differently.")
 

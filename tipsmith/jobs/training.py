@@ -5,7 +5,8 @@ model, and score the test rows. A restart picks up at the first one that is miss
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections import ChainMap
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
 
@@ -18,7 +19,7 @@ from tipsmith.functions.draws import fold_of
 from tipsmith.functions.sql_text import array_of
 from tipsmith.jobs.scoring import position_of_month, save_models, saved_models
 from tipsmith.layout import LICENSE, MODEL_TAG, MONTH, TIPS, TRIP_ID
-from tipsmith.models.tip_model import TipModel, feature_vector, score_each
+from tipsmith.models.tip_model import score_each, with_feature_vectors
 from tipsmith.models.training import Fit, cross_validate, fit_per_group
 from tipsmith.operators.evaluation import regression_metrics
 from tipsmith.operators.lookups import distinct_keys
@@ -32,6 +33,8 @@ log = logging.getLogger(__name__)
 
 MONTHS_PER_STEP = 12
 
+_SPLIT = "share_and_seed"
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -90,13 +93,13 @@ def train_model(
         for table in (lake.models, lake.test_results, lake.set_aside):
             table.require_absent([tag])
 
-    def fit(rows: DataFrame, features: Features) -> list[tuple[Fit, dict]]:
+    run = _Run(lake, trips, [tag], F.lit(0), settings)
+    run.set_aside_unusable()
+    if run.lacks_models():
         fold = fold_of(TRIP_ID, settings.folds, settings.seed)
-        search = cross_validate(rows, features, fold, settings.folds, settings.penalties)
-        notes = {"penalty": search.best_penalty, "cross_validated_rmse": search.mean_rmse}
-        return [(search.best, notes)]
-
-    _run_stages(lake, trips, [tag], F.lit(0), settings, fit)
+        found = cross_validate(run.training, run.features, fold, settings.folds, settings.penalties)
+        run.save([found.best], penalty=found.best_penalty, cross_validated_rmse=found.mean_rmse)
+    run.score_test_rows()
     return training_report(lake, tag)
 
 
@@ -105,8 +108,8 @@ def train_monthly_models(
 ) -> dict[str, TrainingReport]:
     """Train, save and test one model per month on that month alone; return the reports by month.
 
-    A dozen months share each scan. Finished months are skipped, and their rows are not read.
-    There is no cross-validation here, so the first of the settings' penalties is used.
+    A dozen months share each scan, and finished months are skipped. There is no cross-validation
+    here, so the first of the settings' penalties is used.
     """
     tags = {month: model_tag(month) for month in distinct_keys(trips, MONTH)}
     if len(set(tags.values())) < len(tags):
@@ -115,86 +118,86 @@ def train_monthly_models(
 
     pending = [month for month, tag in tags.items() if tag not in lake.test_results]
     for months in batched(pending, MONTHS_PER_STEP):
-        place = position_of_month(months)
-
-        def fit(rows: DataFrame, features: Features) -> list[tuple[Fit, dict]]:
-            fits = fit_per_group(rows, features, place, len(months), penalty)
-            return [(one, {"penalty": penalty}) for one in fits]
-
-        own = trips.where(F.col(MONTH).isin(*months))
-        _run_stages(lake, own, [tags[month] for month in months], place, settings, fit)
+        own, place = trips.where(F.col(MONTH).isin(*months)), position_of_month(months)
+        run = _Run(lake, own, [tags[month] for month in months], place, settings)
+        run.set_aside_unusable()
+        if run.lacks_models():
+            fits = fit_per_group(run.training, run.features, place, len(months), penalty)
+            run.save(fits, penalty=penalty)
+        run.score_test_rows()
     return {month: training_report(lake, tag) for month, tag in tags.items()}
 
 
 def training_report(lake: Lake, tag: str) -> TrainingReport:
     """What the stages of a finished run noted."""
     tables = (lake.set_aside, lake.models, lake.test_results)
-    notes = [table.datasets[tag].notes for table in tables if tag in table]
-    return TrainingReport(tag, **{name: value for own in notes for name, value in own.items()})
-
-
-def _run_stages(
-    lake: Lake,
-    trips: DataFrame,
-    tags: Sequence[str],
-    place: Column,
-    settings: TrainingSettings,
-    fit: Callable[[DataFrame, Features], Sequence[tuple[Fit, dict]]],
-) -> None:
-    """Finish the run of each tag. ``place`` is the position of a row's tag among ``tags``."""
-    features = settings.features or Features.by_type(trips)
-    require_columns(trips, [TRIP_ID, LICENSE, TIPS, *features.names], "The cleaned trips")
-    tagged = trips.withColumn(MODEL_TAG, F.get(F.expr(array_of(tags)), place))
-    usable = usable_rows(tagged, features)
-    training, test = train_test_split(usable, settings.training_share, settings.seed)
-
-    if any(tag not in lake.set_aside for tag in tags):
-        _set_aside(lake, unusable_rows(tagged, features), tags)
-
-    saved = [tag for tag in tags if tag in lake.models]
-    models = saved_models(lake, saved).load() if saved else {}
-    if len(models) < len(tags):
-        new, notes = {}, {}
-        for tag, (one, noted) in zip(tags, fit(training, features)):
-            if one.model is not None and tag not in models:
-                new[tag] = one.model
-                notes[tag] = {"n_train": one.n_train, "train_rmse": one.train_rmse, **noted}
-        save_models(lake, new, notes)
-        models |= new
-
-    if any(tag not in lake.test_results for tag in tags):
-        _test(lake, test, features, {tag: models.get(tag) for tag in tags}, place)
-    for tag in tags:
-        log.info("%s", training_report(lake, tag))
-
-
-def _set_aside(lake: Lake, unusable: DataFrame, tags: Sequence[str]) -> None:
-    table = lake.set_aside
-    staged = _stage_per_tag(table, unusable, tags)
-    counts = dict(table.read_datasets(staged.values()).groupBy(MODEL_TAG).count().collect())
-    table.commit({tag: staged[tag].noting(n_unusable=counts.get(tag, 0)) for tag in tags})
-
-
-def _test(
-    lake: Lake,
-    rows: DataFrame,
-    features: Features,
-    models: Mapping[str, TipModel | None],
-    place: Column,
-) -> None:
-    in_order = list(models.values())
-    scored = score_each(in_order, rows, place, features)
-    with_vectors = scored.select("*", feature_vector(in_order, features))
-    table = lake.test_results
-    staged = _stage_per_tag(table, with_vectors, list(models))
-    for found in regression_metrics(table.read_datasets(staged.values()), [MODEL_TAG]).collect():
-        notes = {"n_test": found.n_trips, "test_rmse": found.rmse, "test_r2": found.r2}
-        staged[found[MODEL_TAG]] = staged[found[MODEL_TAG]].noting(**notes)
-    table.commit(staged)
-
-
-def _stage_per_tag(table: Table, rows: DataFrame, tags: Sequence[str]) -> dict[str, Dataset]:
-    """A dataset for every tag, be it empty. A single tag is written without sorting by tag."""
-    if len(tags) == 1:
-        return {tags[0]: table.stage(rows, tags[0])}
-    return {**dict.fromkeys(tags, Dataset.empty(rows)), **table.stage_by(rows, F.col(MODEL_TAG))}
+    notes = ChainMap(*(table.datasets[tag].notes for table in tables if tag in table))
+    return TrainingReport(tag, **{name: value for name, value in notes.items() if name != _SPLIT})
+
+
+class _Run:
+    """The stages for some tags. ``place`` is the position of a row's tag among them."""
+
+    def __init__(
+        self,
+        lake: Lake,
+        trips: DataFrame,
+        tags: Sequence[str],
+        place: Column,
+        settings: TrainingSettings,
+    ) -> None:
+        self.lake, self.tags, self.place = lake, tags, place
+        self.features = settings.features or Features.by_type(trips)
+        require_columns(trips, [TRIP_ID, LICENSE, TIPS, *self.features.names], "The cleaned trips")
+        self.split = [settings.training_share, settings.seed]
+        for tag in tags:
+            if tag in lake.set_aside and lake.set_aside.datasets[tag].notes[_SPLIT] != self.split:
+                raise TipsmithError(f"{tag} was begun with another split. Its test would leak.")
+
+        tagged = trips.withColumn(MODEL_TAG, F.get(F.expr(array_of(tags)), place))
+        self.unusable = unusable_rows(tagged, self.features)
+        self.training, self.test = train_test_split(usable_rows(tagged, self.features), *self.split)
+        saved = [tag for tag in tags if tag in lake.models]
+        self.models = saved_models(lake, saved).load() if saved else {}
+
+    def set_aside_unusable(self) -> None:
+        table = self.lake.set_aside
+        if all(tag in table for tag in self.tags):
+            return
+        staged = self._stage(table, self.unusable)
+        counts = dict(table.read_datasets(staged.values()).groupBy(MODEL_TAG).count().collect())
+        for tag, dataset in staged.items():
+            staged[tag] = dataset.noting(n_unusable=counts.get(tag, 0), **{_SPLIT: self.split})
+        table.commit(staged)
+
+    def lacks_models(self) -> bool:
+        return len(self.models) < len(self.tags)
+
+    def save(self, fits: Sequence[Fit], **notes: float | None) -> None:
+        """Save the tags' fits, but for those that are saved already or had no rows."""
+        new = {t: fit for t, fit in zip(self.tags, fits) if fit.model and t not in self.models}
+        models = {tag: fit.model for tag, fit in new.items()}
+        errors = {t: {"n_train": f.n_train, "train_rmse": f.train_rmse} for t, f in new.items()}
+        save_models(self.lake, models, {tag: own | notes for tag, own in errors.items()})
+        self.models |= models
+
+    def score_test_rows(self) -> None:
+        table = self.lake.test_results
+        if all(tag in table for tag in self.tags):
+            return
+        models = [self.models.get(tag) for tag in self.tags]
+        scored = with_feature_vectors(models, score_each(models, self.test, self.place))
+        staged = self._stage(table, scored)
+        metrics = regression_metrics(table.read_datasets(staged.values()), [MODEL_TAG])
+        for tag, n_test, rmse, _, r2 in metrics.collect():
+            staged[tag] = staged[tag].noting(n_test=n_test, test_rmse=rmse, test_r2=r2)
+        table.commit(staged)
+        for tag in self.tags:
+            log.info("%s", training_report(self.lake, tag))
+
+    def _stage(self, table: Table, rows: DataFrame) -> dict[str, Dataset]:
+        """A dataset for every tag, be it empty. A single tag is written without sorting by tag."""
+        if len(self.tags) == 1:
+            return {self.tags[0]: table.stage(rows, self.tags[0])}
+        empty = dict.fromkeys(self.tags, Dataset.empty(rows))
+        return empty | table.stage_by(rows, F.col(MODEL_TAG))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tipsmith.functions.sql_text import array_of
 from tipsmith.layout import LICENSE, MODEL_TAG, MONTH
-from tipsmith.models.tip_model import SavedModels, score_each
+from tipsmith.models.saved import SavedModels
+from tipsmith.models.tip_model import score_each
 from tipsmith.operators.columns import COLUMN_NAME
 from tipsmith.operators.evaluation import regression_metrics
 from tipsmith.operators.profiling import value_counts
@@ -18,10 +19,10 @@ def compare_models(trips: DataFrame, saved: SavedModels, by: str = MONTH) -> Dat
 
     ``is_best`` marks the group's lowest RMSE, ties going to the later model.
     """
-    models, features = saved.load(), Features.by_type(trips)
+    models = saved.load()
     numbers = f"CAST({array_of(range(len(models)))} AS array<int>)"
-    per_model = usable_rows(trips, features).withColumn("_model", F.expr(f"explode({numbers})"))
-    scored = score_each(list(models.values()), per_model, F.col("_model"), features)
+    per_model = usable_rows(trips).withColumn("_model", F.expr(f"explode({numbers})"))
+    scored = score_each(list(models.values()), per_model, F.col("_model"))
     standing = Window.partitionBy(by).orderBy("rmse", F.desc("_model"))
     return regression_metrics(scored, ["_model", by]).select(
         F.expr(f"string(get({array_of(models)}, _model))").alias(MODEL_TAG),

@@ -1,87 +1,57 @@
-"""The linear tip model: its weights as a table, and its prediction as a Spark expression."""
+"""The linear tip model, and its prediction as one Spark expression."""
 
-import logging
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipsmith.functions.sql_text import array_of, chosen, literal, position_among, quoted
-from tipsmith.layout import LICENSE, LICENSE_INDEX, MODEL_TAG, PREDICTION, SAVED_MODEL
+from tipsmith.layout import LICENSE, LICENSE_INDEX, PREDICTION
 from tipsmith.models.least_squares import INTERCEPT, Weights
-from tipsmith.operators.encoding import (
-    MAX_COLLECTED_COUNTS,
-    LabelIndex,
-    OneHot,
-    apply_chosen,
-    assemble_features,
-)
-from tipsmith.operators.lookups import collect_at_most
+from tipsmith.operators.encoding import OneHot, assemble_features
+from tipsmith.operators.labels import LabelIndex, apply_chosen
 from tipsmith.operators.validation import Features
-from tipsmith.sources.inputs import local_table
-
-log = logging.getLogger(__name__)
-
-MAX_LOADED_TERMS = 1_000_000
+from tipsmith.sources.conform import require_columns
 
 
 @dataclass(frozen=True, eq=False)
 class TipModel:
-    """A weight per number, per calendar value and for the license's rank by frequency."""
+    """A weight per number, per value of a category, and for the license's rank by frequency."""
 
+    features: Features
     weights: Weights
     licenses: LabelIndex
 
-    @cached_property
-    def by_feature(self) -> Mapping[str, Mapping[int | None, float]]:
-        """Each feature's weights by slot. The slot is None but for a category's values."""
-        slots = defaultdict(dict)
-        for term, weight in self.weights.items():
-            feature, slot = (term, None) if isinstance(term, str) else term
-            slots[feature][slot] = weight
-        return dict(slots)
 
-
-def score(model: TipModel | None, trips: DataFrame, features: Features | None = None) -> DataFrame:
+def score(model: TipModel | None, trips: DataFrame) -> DataFrame:
     """Add ``license_index`` and the unclipped ``prediction`` to cleaned trips.
 
-    A calendar value that the model has no weight for adds nothing. The prediction is null where a
-    feature is missing, and everywhere if there is no model.
+    A category's value that the model has no weight for adds nothing. The prediction is null where
+    a feature is missing, and everywhere if there is no model.
     """
-    return score_each([model], trips, F.lit(0), features)
+    return score_each([model], trips, F.lit(0))
 
 
-def score_each(
-    models: Sequence[TipModel | None],
-    trips: DataFrame,
-    choice: Column,
-    features: Features | None = None,
-) -> DataFrame:
+def score_each(models: Sequence[TipModel | None], trips: DataFrame, choice: Column) -> DataFrame:
     """``score`` each row with the model at position ``choice``, in one pass without a shuffle.
 
     The weights are arrays within the expression, so the work per row is the same for any number
     of models.
     """
-    features = features or Features.by_type(trips)
     present = [model for model in models if model is not None]
     if not present:
         return trips.withColumns(dict.fromkeys([LICENSE_INDEX, PREDICTION], F.expr("double(NULL)")))
-    ignored = {name for model in present for name in model.by_feature}
-    ignored -= {INTERCEPT, LICENSE_INDEX, *features.names}
-    if ignored:
-        log.warning("Ignoring the weights of %s, which are not features.", sorted(ignored))
+    features = _features_in(trips, present)
 
     def weight_of(name: str) -> str:
-        weights = (m and float(sum(m.by_feature.get(name, {}).values())) for m in models)
+        weights = (model.weights.get(name, 0.0) if model else None for model in models)
         return chosen([f"double({literal(weight)})" for weight in weights], "_choice")
 
     def weight_of_value(name: str) -> str:
-        position, values = position_among(name, _known_values(models, name))
-        slots = (model.by_feature.get(name, {}) if model else {} for model in models)
-        tables = [array_of(own.get(value, 0.0) for value in values) for own in slots]
+        position, values = position_among(name, _known_values(present, name))
+        weights = (model.weights if model else {} for model in models)
+        tables = [array_of(own.get((name, value), 0.0) for value in values) for own in weights]
         return f"coalesce(get({chosen(tables, '_choice')}, {position}), 0D * {quoted(name)})"
 
     numbers = (f"{weight_of(n)} * {quoted(n)}" for n in (*features.continuous, LICENSE_INDEX))
@@ -104,71 +74,26 @@ def score_each(
     )
 
 
-def feature_vector(models: Sequence[TipModel | None], features: Features) -> Column:
-    """A scored row's sparse ``features``, in blocks wide enough for all that the models know."""
-    widths = {name: max([-1, *_known_values(models, name)]) + 1 for name in features.categorical}
-    numbers = [*features.continuous, LICENSE_INDEX]
-    return assemble_features(OneHot(widths), numbers).alias("features")
-
-
-def to_table(spark: SparkSession, models: Mapping[str, TipModel]) -> DataFrame:
-    """The models by tag in the stored layout: a row per term, then a row per license code."""
-    rows, long_lists = [], []
-    for tag, model in models.items():
-        for feature, slots in model.by_feature.items():
-            rows += [(tag, feature, slot, weight, None, None) for slot, weight in slots.items()]
-        labels = model.licenses.labels
-        if isinstance(labels, DataFrame):
-            long_lists.append(labels.toDF(LICENSE, LICENSE_INDEX).withColumn(MODEL_TAG, F.lit(tag)))
-        else:
-            rows += [(tag, None, None, None, code, index) for code, index in labels.items()]
-    terms = local_table(spark, rows, SAVED_MODEL).coalesce(1)
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), long_lists, terms)
-
-
-@dataclass(frozen=True)
-class SavedModels:
-    """Stored models as two tables: ``weights`` by term and ``licenses`` by code, both with tags."""
-
-    weights: DataFrame
-    licenses: DataFrame
-
-    @classmethod
-    def from_table(cls, stored: DataFrame) -> "SavedModels":
-        """From the layout of ``to_table``."""
-        return cls(
-            stored.where("feature IS NOT NULL").select(MODEL_TAG, "feature", "slot", "weight"),
-            stored.where("feature IS NULL").select(MODEL_TAG, LICENSE, LICENSE_INDEX),
-        )
-
-    def load(self) -> dict[str, TipModel]:
-        """Every model, in the order of the tags."""
-        weights = defaultdict(dict)
-        terms = self.weights.select(MODEL_TAG, "feature", "slot", "weight")
-        for tag, feature, slot, weight in collect_at_most(terms, MAX_LOADED_TERMS, "model terms"):
-            weights[tag][feature if slot is None else (feature, slot)] = weight
-
-        codes = self.licenses.select(MODEL_TAG, LICENSE, LICENSE_INDEX)
-        head = codes.take(MAX_COLLECTED_COUNTS + 1)
-
-        def licenses_of(tag: str) -> LabelIndex:
-            if len(head) > MAX_COLLECTED_COUNTS:
-                own = codes.where(F.col(MODEL_TAG) == tag).drop(MODEL_TAG).toDF("label", "index")
-                return LabelIndex(own.count(), own)
-            listed = sorted((index, code) for owner, code, index in head if owner == tag)
-            return LabelIndex.of(codes.sparkSession, {code: index for index, code in listed})
-
-        return {tag: TipModel(weights[tag], licenses_of(tag)) for tag in sorted(weights)}
-
-    def load_latest(self) -> tuple[str, TipModel] | tuple[None, None]:
-        """The greatest tag and its model, if there is one."""
-        tag = self.weights.agg(F.max(MODEL_TAG)).first()[0]
-        if tag is None:
-            return None, None
-        own = F.col(MODEL_TAG) == tag
-        return tag, SavedModels(self.weights.where(own), self.licenses.where(own)).load()[tag]
-
-
-def _known_values(models: Sequence[TipModel | None], name: str) -> list[int]:
-    slots = {slot for model in models if model for slot in model.by_feature.get(name, ())}
-    return sorted(slots - {None})
+def with_feature_vectors(models: Sequence[TipModel | None], scored: DataFrame) -> DataFrame:
+    """Add each scored row's sparse ``features``, in blocks as wide as the models' values need."""
+    present = [model for model in models if model is not None]
+    features = _features_in(scored, present)
+    widths = {name: max([-1, *_known_values(present, name)]) + 1 for name in features.categorical}
+    vector = assemble_features(OneHot(widths), [*features.continuous, LICENSE_INDEX])
+    return scored.withColumn("features", vector)
+
+
+def _features_in(trips: DataFrame, models: Sequence[TipModel]) -> Features:
+    """The features of all the models, in the order of the table's columns."""
+    categorical = {name for model in models for name in model.features.categorical}
+    continuous = {name for model in models for name in model.features.continuous}
+    require_columns(trips, sorted({LICENSE, *categorical, *continuous}), "The trips to score")
+    return Features(
+        tuple(name for name in trips.columns if name in categorical),
+        tuple(name for name in trips.columns if name in continuous),
+    )
+
+
+def _known_values(models: Sequence[TipModel], name: str) -> list[int]:
+    indicators = (term for model in models for term in model.weights if isinstance(term, tuple))
+    return sorted({value for feature, value in indicators if feature == name})

@@ -17,7 +17,7 @@ from tipsmith.layout import LICENSE, LICENSE_INDEX, PREDICTION, TIPS
 from tipsmith.models.least_squares import least_squares, rmse
 from tipsmith.models.tip_model import TipModel, score_each
 from tipsmith.operators.category_moments import category_moments
-from tipsmith.operators.encoding import LabelIndex, apply_chosen, frequency_indexes
+from tipsmith.operators.labels import LabelIndex, apply_chosen, frequency_indexes
 from tipsmith.operators.moments import Moments, pooled
 from tipsmith.operators.quantiles import exact_quantiles
 from tipsmith.operators.validation import Features
@@ -118,7 +118,7 @@ def validate_folds(rows: DataFrame, features: Features, fold: Column, folds: int
     search = cross_validate(rows, features, fold, folds)
     log.info("The mean held-out RMSE is %s.", search.mean_rmse)
     found = search.folds[search.best_penalty]
-    errors = score_each([one.fit.model for one in found], rows, fold, features).select(
+    errors = score_each([one.fit.model for one in found], rows, fold).select(
         fold.alias("fold"), F.abs(F.col(TIPS) - F.col(PREDICTION)).alias("error")
     )
     median = {"valid_median_error": 0.5}
@@ -139,7 +139,7 @@ def _fit(own: Moments | None, features: Features, licenses: LabelIndex, penalty:
         return Fit()
     seen = [term for term, share in zip(own.terms, own.mean) if isinstance(term, tuple) and share]
     weights = least_squares(own, TIPS, [*seen, *features.continuous, LICENSE_INDEX], penalty)
-    return Fit(TipModel(weights, licenses), own.count, rmse(own, TIPS, weights))
+    return Fit(TipModel(features, weights, licenses), own.count, rmse(own, TIPS, weights))
 
 
 def _mean_rmse(folds: Sequence[FoldFit]) -> float | None:

@@ -1,122 +1,22 @@
-"""From categories to numbers and sparse feature vectors, as plain Spark expressions."""
+"""One-hot encodings and sparse feature vectors, as plain Spark expressions."""
 
-from collections import Counter, defaultdict
-from collections.abc import Collection, Hashable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipsmith.errors import TooManyValuesError
-from tipsmith.functions.sql_text import array_of, chosen, position_among, quoted, translated
+from tipsmith.functions.sql_text import quoted
 from tipsmith.layout import LICENSE_INDEX
-from tipsmith.operators.columns import COLUMN_NAME, columns_of_type
-from tipsmith.operators.lookups import join_lookup
-from tipsmith.operators.profiling import value_counts
-from tipsmith.operators.ranking import running_totals
+from tipsmith.operators.labels import LabelIndex, ascending_indexes
 from tipsmith.operators.validation import Features
-from tipsmith.session import checkpoint
 from tipsmith.sources.inputs import local_table
 
-# Up to this many labels are written into the query itself. More are joined as a table.
-MAX_INLINE_LABELS = 512
-# Up to this many counts of labels are ranked in Python. More are ranked by Spark.
-MAX_COLLECTED_COUNTS = 20_000
-
 _MAX_SLOTS = 2**31 - 1
 
 
-@dataclass(frozen=True, eq=False)
-class LabelIndex:
-    """A numbering of ``size`` labels: a short mapping, or a table of ``label`` and ``index``."""
-
-    size: int
-    labels: Mapping[str | int, int] | DataFrame
-
-    @classmethod
-    def of(cls, spark: SparkSession, labels: Mapping[str | int, int]) -> "LabelIndex":
-        if len(labels) <= MAX_INLINE_LABELS:
-            return cls(len(labels), labels)
-        kind = "string" if isinstance(next(iter(labels)), str) else "bigint"
-        return cls(len(labels), local_table(spark, labels.items(), f"label {kind}, index int"))
-
-    @classmethod
-    def ranking(cls, labels: DataFrame, order_by: Sequence[str | Column]) -> "LabelIndex":
-        """Number any amount of distinct ``label`` values in the given order."""
-        ranked = running_totals(labels.withColumn("_one", F.lit(1)), [], order_by, "_one")
-        table = checkpoint(ranked.selectExpr("label", "int(before) AS index"))
-        return cls(table.count(), table)
-
-    def look_up(self, df: DataFrame, name: str, out: str) -> DataFrame:
-        """Add the index of a column's value, null where that is null or not numbered."""
-        if not isinstance(self.labels, DataFrame):
-            return df.withColumn(out, F.expr(f"int({translated(name, self.labels)})"))
-        return join_lookup(df, self.labels.toDF(name, out), [name])
-
-    def apply(self, df: DataFrame, name: str, out: str) -> DataFrame:
-        """Add the index as a number. Null and unknown labels share the next free one."""
-        return apply_chosen([self], df, name, F.lit(0), out)
-
-
-def apply_chosen(
-    indexes: Sequence[LabelIndex], df: DataFrame, name: str, choice: Column, out: str
-) -> DataFrame:
-    """``LabelIndex.apply`` for each row of the index at position ``choice``."""
-    found = df.withColumn("_which", choice.cast("int"))
-    if any(isinstance(index.labels, DataFrame) for index in indexes):
-        places = [f"_place_{i}" for i in range(len(indexes))]
-        for index, place in zip(indexes, places):
-            found = index.look_up(found, name, place)
-        known = chosen(places, "_which")
-    else:
-        places = []
-        position, labels = position_among(name, {k: None for one in indexes for k in one.labels})
-        tables = [array_of(map(index.labels.get, labels)) for index in indexes]
-        known = f"get({chosen(tables, '_which')}, {position})"
-    unknown = chosen([str(index.size) for index in indexes], "_which")
-    return found.withColumn(out, F.expr(f"double(coalesce({known}, {unknown}))")).drop(
-        "_which", *places
-    )
-
-
-def frequency_indexes(
-    df: DataFrame, name: str, by: Column, subsets: Sequence[Collection[Hashable] | None]
-) -> list[LabelIndex]:
-    """For each subset of the groups, its labels numbered from 0 by falling count, in one scan.
-
-    Ties go by code point. ``None`` stands for all groups.
-    """
-    counts = (
-        df.select(by.alias("_group"), F.col(name).alias("label"))
-        .where("label IS NOT NULL")
-        .groupBy("_group", "label")
-        .count()
-    )
-    head = counts.limit(MAX_COLLECTED_COUNTS + 1).collect()
-    if len(head) > MAX_COLLECTED_COUNTS:
-        counts = checkpoint(counts)
-
-    def index_of(groups: Collection[Hashable] | None) -> LabelIndex:
-        if len(head) > MAX_COLLECTED_COUNTS:
-            own = counts if groups is None else counts.where(F.col("_group").isin(*groups))
-            totals = own.groupBy("label").agg(F.sum("count").alias("n"))
-            return LabelIndex.ranking(totals, [F.desc("n"), "label"])
-        totals = Counter()
-        for group, label, count in head:
-            if groups is None or group in groups:
-                totals[label] += count
-        ranked = sorted(totals, key=lambda label: (-totals[label], label))
-        return LabelIndex.of(df.sparkSession, {label: i for i, label in enumerate(ranked)})
-
-    return [index_of(groups) for groups in subsets]
-
-
-def index_strings(df: DataFrame, name: str) -> LabelIndex:
-    """A column's labels numbered from 0 by falling count, ties going by code point."""
-    return frequency_indexes(df, name, F.lit(0), [None])[0]
-
-
 @dataclass(frozen=True)
 class OneHot:
     """Blocks of slots laid end to end, one per integer column. A value is its own offset."""
@@ -153,33 +53,6 @@ class CompactOneHot:
 
     indexes: Mapping[str, LabelIndex]
 
-    @classmethod
-    def fit(cls, df: DataFrame, names: Sequence[str]) -> "CompactOneHot":
-        """Learn the values of text and integer columns."""
-        values = value_counts(df, names).where("text IS NOT NULL OR number IS NOT NULL")
-        head = values.limit(MAX_COLLECTED_COUNTS + 1).collect()
-        if len(head) > MAX_COLLECTED_COUNTS:
-            return cls._fit_many(checkpoint(values), names, columns_of_type(df, ["string"]))
-        found = defaultdict(list)
-        for name, text, number, _ in head:
-            found[name].append(number if text is None else text)
-        numbered = {n: {value: i for i, value in enumerate(sorted(found[n]))} for n in names}
-        return cls({name: LabelIndex.of(df.sparkSession, numbered[name]) for name in names})
-
-    @classmethod
-    def _fit_many(
-        cls, values: DataFrame, names: Sequence[str], texts: Collection[str]
-    ) -> "CompactOneHot":
-        def index_of(name: str) -> LabelIndex:
-            own = values.where(F.col(COLUMN_NAME) == name)
-            labels = own.select(F.col("text" if name in texts else "number").alias("label"))
-            head = sorted(label for (label,) in labels.take(MAX_INLINE_LABELS + 1))
-            if len(head) > MAX_INLINE_LABELS:
-                return LabelIndex.ranking(labels, ["label"])
-            return LabelIndex.of(values.sparkSession, {label: i for i, label in enumerate(head)})
-
-        return cls({name: index_of(name) for name in names})
-
     def encode(self, df: DataFrame) -> DataFrame:
         """Add the vector's ``size`` and its ``active`` slots. Null or unknown values set none."""
         encoded, slots, start = df, [], 0
@@ -193,7 +66,7 @@ class CompactOneHot:
 
 def one_hot(df: DataFrame, names: Sequence[str], compact: bool = False) -> OneHot | CompactOneHot:
     """Learn an encoding of the columns. Without ``compact``, the year 2021 takes 2,022 slots."""
-    return (CompactOneHot if compact else OneHot).fit(df, names)
+    return CompactOneHot(ascending_indexes(df, names)) if compact else OneHot.fit(df, names)
 
 
 def with_slots(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -228,6 +101,7 @@ def feature_layout(trips: DataFrame, features: Features) -> DataFrame:
 
 
 def _set(slots: Sequence[str]) -> str:
+    """SQL for the array of the slots that are not -1."""
     return f"array_remove(array({', '.join(['-1', *slots])}), -1)"
 
 

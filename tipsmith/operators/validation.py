@@ -4,10 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tipsmith.functions.numbers import is_finite_sql
 from tipsmith.functions.sql_text import literal, quoted
-from tipsmith.layout import LICENSE_INDEX, PREDICTION, TIPS
+from tipsmith.layout import CALENDAR_FIELDS, CLEANED, LICENSE_INDEX, PREDICTION, TIPS
 from tipsmith.operators.columns import COLUMN_NAME, columns_of_type
 
 BAD_COLUMNS = "bad_columns"
@@ -36,6 +37,13 @@ class Features:
         return (*self.categorical, *self.continuous)
 
 
+# What choosing by type gives on the cleaned layout.
+STANDARD_FEATURES = Features(
+    CALENDAR_FIELDS,
+    tuple(field.name for field in CLEANED if field.dataType == DoubleType() and field.name != TIPS),
+)
+
+
 def is_usable(features: Features) -> Column:
     """Whether a row has its tip and every feature. Outliers and negative amounts are usable."""
     return F.expr(" AND ".join(_checks(features).values()))

@@ -15,6 +15,7 @@ from tipsmith.layout import (
 from tipsmith.operators import encoding
 from tipsmith.operators.columns import fill_nulls
 from tipsmith.operators.distributions import drift
+from tipsmith.operators.labels import index_strings
 from tipsmith.operators.moments import correlations
 from tipsmith.operators.profiling import summary_stats
 from tipsmith.operators.sampling import split_label
@@ -46,7 +47,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newer trips with their license's rank by frequency in the training data."""
-    index = encoding.index_strings(read_table(spark, data_dir, "cleaned_trips"), LICENSE)
+    index = index_strings(read_table(spark, data_dir, "cleaned_trips"), LICENSE)
     trips = read_table(spark, data_dir, "trips").select(TRIP_ID, LICENSE)
     return index.apply(trips, LICENSE, LICENSE_INDEX)
 
@@ -70,7 +71,7 @@ def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     features = Features.by_type(trips)
     rows = encoding.with_slots(usable_rows(trips, features), features.categorical)
     blocks = encoding.one_hot(rows, features.categorical)
-    ranked = encoding.index_strings(rows, LICENSE).apply(rows, LICENSE, LICENSE_INDEX)
+    ranked = index_strings(rows, LICENSE).apply(rows, LICENSE, LICENSE_INDEX)
     vector = encoding.assemble_features(blocks, [*features.continuous, LICENSE_INDEX])
     return ranked.withColumn("features", vector).select(TRIP_ID, TIPS, "features.*")
 

@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 from tipsmith.jobs.landing import land_trips
-from tipsmith.models.tip_model import SavedModels
+from tipsmith.models.saved import SavedModels
+from tipsmith.operators.validation import STANDARD_FEATURES
 from tipsmith.sources.inputs import read_table
 from tipsmith.sources.lake import Lake
 
@@ -16,7 +17,6 @@ def landed_lake(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def read_models(spark: SparkSession, data_dir: str) -> SavedModels:
-    """The saved models of a data folder."""
-    return SavedModels(
-        read_table(spark, data_dir, "model_weights"), read_table(spark, data_dir, "model_licenses")
-    )
+    """The saved models of a data folder, which were trained on the standard features."""
+    weights = read_table(spark, data_dir, "model_weights")
+    return SavedModels(weights, read_table(spark, data_dir, "model_licenses"), STANDARD_FEATURES)

@@ -19,6 +19,7 @@ from tipsmith.operators import (
     encoding,
     evaluation,
     grouping,
+    labels,
     lines,
     profiling,
     ranking,
@@ -196,7 +197,7 @@ def row_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned trip's license with its rank by frequency."""
     trips = read_table(spark, data_dir, "cleaned_trips").select(TRIP_ID, LICENSE)
-    return encoding.index_strings(trips, LICENSE).apply(trips, LICENSE, layout.LICENSE_INDEX)
+    return labels.index_strings(trips, LICENSE).apply(trips, LICENSE, layout.LICENSE_INDEX)
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,12 +209,9 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable cleaned trip's feature vector in the latest saved model's own layout."""
-    trips = read_table(spark, data_dir, "cleaned_trips")
-    features, (_, model) = Features.by_type(trips), read_models(spark, data_dir).load_latest()
-    scored = tip_model.score(model, usable_rows(trips), features)
-    return scored.select(TRIP_ID, tip_model.feature_vector([model], features)).select(
-        TRIP_ID, "features.*"
-    )
+    _, model = read_models(spark, data_dir).load_latest()
+    scored = tip_model.score(model, usable_rows(read_table(spark, data_dir, "cleaned_trips")))
+    return tip_model.with_feature_vectors([model], scored).select(TRIP_ID, "features.*")
 
 
 def score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tipsmith.jobs.reissues import stage_issues
 from tipsmith.jobs.scoring import tagged_scores
 from tipsmith.layout import LANDED, MONTH, REISSUED, TRIP_ID
-from tipsmith.models.tip_model import SavedModels
+from tipsmith.models.saved import SavedModels
 from tipsmith.operators.cleaning import clean_trips, drop_duplicates
 from tipsmith.operators.lookups import MAX_MONTHS, collect_at_most, join_null_safe
 from tipsmith.sources.lake import Lake
