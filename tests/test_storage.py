@@ -3,10 +3,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests import made_up
+from tests.support import assert_same_rows
 from tipsmith import layout, session
 from tipsmith.errors import MissingDatasetError, OutputExistsError, SchemaError, TipsmithError
 from tipsmith.sources.conform import Drift, check_schema, conform, widen
@@ -76,8 +78,16 @@ def test_nothing_is_overwritten_and_a_second_writer_is_noticed(spark, lake):
 
 
 def test_the_number_of_files_can_be_chosen(spark, lake):
-    folder = numbers(lake).create(spark.range(100, numPartitions=4), "a", files=1)
-    assert len(list(Path(folder).glob("*.parquet"))) == 1
+    table, rows = numbers(lake), spark.range(100, numPartitions=4)
+    table.create(rows, "all", files=1)
+    table.commit(table.stage_by(rows, F.expr("string(id % 2)"), files=1))
+    assert [len(table.read([key]).inputFiles()) for key in ("all", "0", "1")] == [1, 1, 1]
+
+
+def test_mllib_vectors_survive_storage(spark, lake):
+    vectors = spark.range(2).select(array_to_vector(F.array(F.col("id") / 2)).alias("features"))
+    numbers(lake).create(vectors, "a")
+    assert_same_rows(numbers(lake).read().collect(), vectors.collect())
 
 
 def test_datasets_are_found_by_zone_and_name(spark, lake):

@@ -81,9 +81,9 @@ def stage_cleaned_month(
     )
 
 
-def write_cleaned(lake: Lake, cleaned: DataFrame) -> list[str]:
+def write_cleaned(lake: Lake, cleaned: DataFrame, files: int | None = None) -> list[str]:
     """Store trips that are cleaned already, all months in one pass. Never overwrites."""
-    staged = lake.cleaned.stage_by(cleaned, F.col(MONTH))
+    staged = lake.cleaned.stage_by(cleaned, F.col(MONTH), files=files)
     lake.cleaned.require_absent(staged)
     lake.cleaned.commit(staged)
     return sorted(staged)

@@ -84,14 +84,14 @@ def position_of_month(months: Sequence[str]) -> Column:
     return F.expr(f"int({translated(MONTH, {month: i for i, month in enumerate(months)})})")
 
 
-def write_scored(lake: Lake, scored: DataFrame) -> int:
+def write_scored(lake: Lake, scored: DataFrame, files: int | None = None) -> int:
     """Store scored trips as ``trusted/scored_trips_<month>``; return how many have no prediction.
 
     The months replace their earlier scores in one commit, so a rerun doubles nothing.
     """
     unscored = F.count_if(F.col(PREDICTION).isNull()).alias("unscored")
     counts = Observation()
-    staged = lake.scores.stage_by(scored.observe(counts, unscored), F.col(MONTH))
+    staged = lake.scores.stage_by(scored.observe(counts, unscored), F.col(MONTH), files=files)
     lake.scores.commit(staged)
     n_unscored = counts.get["unscored"] if staged else 0
     log.info("Scored the months %s; %d trips could not be scored.", sorted(staged), n_unscored)

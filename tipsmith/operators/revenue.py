@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tipsmith.functions.calendar import month_start, month_text
 from tipsmith.functions.numbers import finite_sum, ratio, row_total, varies
+from tipsmith.functions.sql_text import literal
 from tipsmith.layout import CHARGES, LICENSE, MONTH, TIPS
 from tipsmith.operators.reports import NO_MONEY
 
@@ -65,50 +66,53 @@ def revenue_forecast(
 ) -> DataFrame:
     """Revenue in the months after the last delivered one, with a 95% prediction interval.
 
-    Past revenue is put per day and in the last month's prices, and a straight trend is fitted to
-    it. ``real_revenue`` continues that trend, and ``revenue`` raises it by the ``price_index``.
-    One month of history gives a flat trend, and the interval needs three.
+    Past revenue is put per day and in constant prices, and a straight trend is fitted to it.
+    ``real_revenue`` continues that trend in the last month's prices, and ``revenue`` raises it by
+    the ``price_index``. One month of history gives a flat trend, and the interval needs three.
     """
-    growth = F.lit((1 + annual_inflation) ** (1 / 12))
-    # One row per month remains, so a window over all of them is small.
-    last = F.max("first_day").over(Window.partitionBy())
+    growth = literal((1 + annual_inflation) ** (1 / 12))
+    # `t` counts months from a fixed date, and the trend is fitted in that date's prices.
     history = (
         delivered_revenue(trips)
-        .withColumn("last", last)
-        .withColumn("t", F.months_between("first_day", "last"))
-        .withColumn("daily", F.expr("revenue / day(last_day(first_day))") / F.pow(growth, "t"))
+        .withColumn("t", F.expr("(year(first_day) - 2020) * 12 + month(first_day)"))
+        .withColumn("daily", F.expr(f"revenue / day(last_day(first_day)) / pow({growth}, t)"))
     )
-    trend = history.groupBy("last").agg(
+    trend = history.agg(
         F.count("*").alias("n"),
+        F.max("first_day").alias("last_month"),
+        F.max("t").alias("last_t"),
         F.avg("t").alias("mean_t"),
         F.avg("daily").alias("mean_daily"),
         F.when(varies("t"), F.regr_slope("daily", "t")).otherwise(0.0).alias("slope"),
         F.regr_sxx("daily", "t").alias("sxx"),
         F.regr_syy("daily", "t").alias("syy"),
-    )
+    ).where("n > 0")
+
     scatter = "greatest(syy - slope * slope * sxx, 0) / (n - 2)"
     margin = f"{_student_95('(n - 2)')} * sqrt({scatter} * (1 + 1 / n + pow(t - mean_t, 2) / sxx))"
     ahead = (
-        trend.withColumn("t", F.explode(F.sequence(F.lit(1), F.lit(months_ahead))))
-        .withColumn("first_day", F.add_months("last", "t"))
+        trend.withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(months_ahead))))
+        .withColumn("t", F.col("last_t") + F.col("months_ahead"))
+        .withColumn("first_day", F.add_months("last_month", "months_ahead"))
         .withColumns(
             {
-                "days": F.day(F.last_day("first_day")),
-                "price_index": F.pow(growth, "t"),
+                "month": month_text("first_day"),
+                "price_index": F.expr(f"pow({growth}, months_ahead)"),
+                "to_revenue": F.expr(f"day(last_day(first_day)) * pow({growth}, t)"),
                 "daily": F.expr("greatest(mean_daily + slope * (t - mean_t), 0)"),
                 "margin": F.expr(f"if(n > 2, {margin}, NULL)"),
             }
         )
     )
-    return ahead.select(month_text("first_day").alias("month"), "*").selectExpr(
+    return ahead.selectExpr(
         "month",
-        "t AS months_ahead",
+        "months_ahead",
         "n AS n_history_months",
         "price_index",
-        "daily * days AS real_revenue",
-        "daily * days * price_index AS revenue",
-        "if(margin > daily, 0, daily - margin) * days * price_index AS revenue_lo",
-        "(daily + margin) * days * price_index AS revenue_hi",
+        "daily * to_revenue / price_index AS real_revenue",
+        "daily * to_revenue AS revenue",
+        "if(margin > daily, 0, daily - margin) * to_revenue AS revenue_lo",
+        "(daily + margin) * to_revenue AS revenue_hi",
     )
 
 

@@ -16,7 +16,7 @@ def land_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trips as one dataset per month, and describe each month as it reads back."""
     lake = Lake.scratch(spark)
     landing.land_trips(lake, read_table(spark, data_dir, "trips"))
-    return landing.describe_landing(lake)
+    return landing.describe_landing(Lake(spark, lake.root))
 
 
 def explore_landing_trips(spark: SparkSession, data_dir: str) -> DataFrame:

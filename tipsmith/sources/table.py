@@ -125,8 +125,10 @@ class Table:
         (df.repartition(files) if files else df).write.parquet(f"{self.zone}/{folder}")
         return Dataset([folder], _schema_text(df))
 
-    def stage_by(self, df: DataFrame, key: Column, shuffled: bool = False) -> dict[str, Dataset]:
-        """Write the rows of every key in one pass.
+    def stage_by(
+        self, df: DataFrame, key: Column, shuffled: bool = False, files: int | None = None
+    ) -> dict[str, Dataset]:
+        """Write the rows of every key in one pass, in at most ``files`` files each if asked.
 
         Say ``shuffled`` where each task would hold a little of every key. The rows are then
         regrouped into files of a useful size, a large key being split over many tasks.
@@ -134,7 +136,9 @@ class Table:
         version = _new_version()
         staging = f"{self._staging}/{version}"
         keyed = df.withColumn(_STAGED_KEY, F.concat(F.lit("x"), F.hex(key)))
-        if shuffled:
+        if files:
+            keyed = keyed.repartition(files)
+        elif shuffled:
             keyed = keyed.hint("rebalance", _STAGED_KEY)
         keyed.write.partitionBy(_STAGED_KEY).parquet(staging)
 
