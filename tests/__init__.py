@@ -1,0 +1,4 @@
+import os
+
+# NumPy's threads wait for each other, which stalls the brute-force fits on a busy machine.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

@@ -155,9 +155,11 @@ def test_a_sample_ignores_layout_and_takes_its_share_of_a_hot_row(spark, monkeyp
     assert len(sample) == pytest.approx(900, abs=90)
 
 
-def test_a_split_is_disjoint_exhaustive_and_keeps_an_id_together(spark):
+@pytest.mark.parametrize("key", ["trip_id", None])
+def test_a_split_is_disjoint_exhaustive_and_keeps_an_id_together(spark, key):
     rows = spark.range(6000).selectExpr("nullif(id % 3000, 5) AS trip_id")
-    train, test = (side.collect() for side in sampling.train_test_split(rows.repartition(3)))
+    sides = sampling.train_test_split(rows.repartition(3), key=key)
+    train, test = (side.collect() for side in sides)
     assert_same_rows(train + test, rows.collect())
     assert not set(train) & set(test)
     assert len(train) / 6000 == pytest.approx(0.7, abs=0.03)

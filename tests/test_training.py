@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests import brute_force, made_up
@@ -159,10 +160,11 @@ def test_the_report_of_a_training_run_is_true(lake, trips):
         *FEW.continuous,
         "license_index",
     ]
-    for row in lake.test_results.read(["21-05"]).collect():
-        size, indices, entries = row.features
-        terms = (weights.get(slots[index], 0) * entry for index, entry in zip(indices, entries))
-        assert (size, row.prediction) == pytest.approx((35, weights["intercept"] + sum(terms)))
+    in_slots = np.array([weights.get(slot, 0) for slot in slots])
+    stored = Lake(lake.spark, lake.root).test_results.read(["21-05"])
+    for row in stored.withColumn("dense", vector_to_array("features")).collect():
+        assert (row.features.size, list(row.features.toArray())) == (35, row.dense)
+        assert row.prediction == pytest.approx(weights["intercept"] + row.features.dot(in_slots))
 
     with pytest.raises(OutputExistsError):
         training.train_model(lake, trips, "21-05", SETTINGS)

@@ -4,6 +4,7 @@ import argparse
 import logging
 import re
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,10 @@ def month(text: str) -> str:
     return text
 
 
+def time(text: str) -> datetime:
+    return datetime.fromisoformat(text)
+
+
 def share(text: str) -> float:
     if not 0 < float(text) <= 1:
         raise argparse.ArgumentTypeError(f"{text} is not above 0 and at most 1")
@@ -55,6 +60,7 @@ OPTIONS = {
     "name": {"help": "one of the names that the queries command lists"},
     "data_dir": {"help": "a folder with trips.parquet and the other tables"},
     "--month": {"type": month, "help": "the yyyy-MM of the rows, if they have no file_month"},
+    "--issued-at": {"type": time, "help": "when the file came out, if its rows have no issued_at"},
     "--months": {"nargs": "+", "help": "the yyyy-MM months to work on; all by default"},
     "--corrected": {"action": "store_true", "help": "drop copies and flag the true weekend"},
     "--resume": {"action": "store_true", "help": "keep what an earlier run finished"},
@@ -93,12 +99,14 @@ def reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def reissue(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace cleaned months by their republished files."""
-    reissues.apply_reissues(Lake(spark, args.root), read_delivery(spark, args.path, args.month))
+    reissued = read_delivery(spark, args.path, args.month, args.issued_at)
+    reissues.apply_reissues(Lake(spark, args.root), reissued)
 
 
 def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge records into the table of one current row per trip."""
-    reissues.upsert_current(Lake(spark, args.root), read_delivery(spark, args.path, args.month))
+    records = read_delivery(spark, args.path, args.month, args.issued_at)
+    reissues.upsert_current(Lake(spark, args.root), records)
 
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -170,8 +178,8 @@ COMMANDS: dict[Command, Sequence[str]] = {
     explore: ["root", "--months"],
     clean: ["root", "--months", "--corrected", "--resume", "--files"],
     reconcile: ["root"],
-    reissue: ["root", "path", "--month"],
-    upsert: ["root", "path", "--month"],
+    reissue: ["root", "path", "--month", "--issued-at"],
+    upsert: ["root", "path", "--month", "--issued-at"],
     validate: ["root", "--months"],
     train: ["root", "--months", "--tag", "--penalties", "--resume"],
     train_monthly: ["root", "--months"],

@@ -9,6 +9,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tipsmith.functions.sql_text import quoted
+
 
 def is_drawn(key: str, chance: float, seed: int) -> Column:
     """Whether the first 32 bits of ``md5("<seed>:<key>")`` are below ``chance * 2**32``.
@@ -26,7 +28,7 @@ def is_drawn(key: str, chance: float, seed: int) -> Column:
 
 def uniform(names: list[str], seed: int) -> Column:
     """A number in [0, 1) that depends only on the seed and the values of the columns."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *names), 11) / float(2**53)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *map(quoted, names)), 11) / float(2**53)
 
 
 def fold_of(key: str, folds: int, seed: int | None = None) -> Column:

@@ -10,9 +10,9 @@ from tipsmith.functions.numbers import finite_sum
 from tipsmith.functions.sql_text import quoted
 from tipsmith.layout import ISSUED_AT, MONTH, REISSUED, TIPS, TRIP_ID
 from tipsmith.operators.changes import current_records, latest_issues, rows_of_issues
-from tipsmith.operators.cleaning import clean_trips
+from tipsmith.operators.cleaning import NEEDED_COLUMNS, clean_trips
 from tipsmith.operators.lookups import distinct_keys
-from tipsmith.sources.conform import conform
+from tipsmith.sources.conform import conform, require_columns
 from tipsmith.sources.lake import Lake
 from tipsmith.sources.table import Dataset, Table
 
@@ -25,6 +25,7 @@ def apply_reissues(lake: Lake, reissued: DataFrame) -> list[str]:
     Other months are neither read nor written, and all replacements appear in one commit. Issues
     may therefore be applied in any order, and more than once.
     """
+    require_columns(reissued, [MONTH, ISSUED_AT, *NEEDED_COLUMNS], "The reissue")
     staged = stage_issues(lake.cleaned, conform(reissued, REISSUED, "The reissue"))
     if staged:
         lake.cleaned.commit(staged)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +19,10 @@ from tipsmith.functions.calendar import model_tag
 from tipsmith.functions.draws import fold_of
 from tipsmith.functions.sql_text import array_of
 from tipsmith.jobs.scoring import position_of_month, save_models, saved_models
-from tipsmith.layout import LICENSE, MODEL_TAG, MONTH, TIPS, TRIP_ID
+from tipsmith.layout import FEATURES, LICENSE, MODEL_TAG, MONTH, TIPS, TRIP_ID
 from tipsmith.models.tip_model import score_each, with_feature_vectors
 from tipsmith.models.training import Fit, cross_validate, fit_per_group
+from tipsmith.operators.encoding import in_mllib_layout
 from tipsmith.operators.evaluation import regression_metrics
 from tipsmith.operators.lookups import distinct_keys
 from tipsmith.operators.sampling import SPLIT_SEED, TRAINING_SHARE, train_test_split
@@ -86,8 +88,8 @@ def train_model(
 ) -> TrainingReport:
     """Split cleaned trips, cross-validate the training rows, and refit and save the best model.
 
-    The test rows go to ``trusted/test_results_<tag>`` with their features and predictions. A tag
-    that has outputs already is refused, unless its run is to be resumed.
+    The test rows go to ``trusted/test_results_<tag>`` with their predictions, and their features
+    as MLlib vectors. A tag that has outputs already is refused, unless its run is to be resumed.
     """
     if not resume:
         for table in (lake.models, lake.test_results, lake.set_aside):
@@ -187,7 +189,8 @@ class _Run:
             return
         models = [self.models.get(tag) for tag in self.tags]
         scored = with_feature_vectors(models, score_each(models, self.test, self.place))
-        staged = self._stage(table, scored)
+        staged = self._stage(table, scored.withColumn(FEATURES, in_mllib_layout(FEATURES)))
+        staged = {tag: dataset.read_as(FEATURES, VectorUDT()) for tag, dataset in staged.items()}
         metrics = regression_metrics(table.read_datasets(staged.values()), [MODEL_TAG])
         for tag, n_test, rmse, _, r2 in metrics.collect():
             staged[tag] = staged[tag].noting(n_test=n_test, test_rmse=rmse, test_r2=r2)

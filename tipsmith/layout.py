@@ -21,6 +21,7 @@ LICENSE_INDEX = "license_index"
 MODEL_TAG = "model_tag"
 FARE = "base_passenger_fare"
 TIPS = "tips"
+FEATURES = "features"
 PREDICTION = "prediction"
 DROPOFF_DAY = "dropoff_day_of_week"
 

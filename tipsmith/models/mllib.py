@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 from tipsmith.functions.draws import fold_of
 from tipsmith.functions.numbers import is_finite
 from tipsmith.functions.sql_text import quoted
-from tipsmith.layout import LICENSE, LICENSE_INDEX, MEASURES, PREDICTION, TIPS, TRIP_ID, ZONES
+from tipsmith.layout import (
+    FEATURES,
+    LICENSE,
+    LICENSE_INDEX,
+    MEASURES,
+    PREDICTION,
+    TIPS,
+    TRIP_ID,
+    ZONES,
+)
 from tipsmith.models.core_model import Coefficients
 from tipsmith.models.least_squares import INTERCEPT
 from tipsmith.operators.validation import Features
@@ -53,7 +62,7 @@ def tip_pipeline(
         # Adding 0 sheds the index's metadata, so that it is assembled as a number.
         stages += [ranker, _deriving([f"{LICENSE_INDEX} + 0 AS license_rank"])]
         inputs.append("license_rank")
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    assembler = VectorAssembler(inputCols=inputs, outputCol=FEATURES)
     return Pipeline(stages=[*stages, assembler, regression or linear_regression()])
 
 
@@ -97,7 +106,7 @@ def predict(model: Transformer | None, rows: DataFrame) -> DataFrame:
     """Add ``features`` and ``prediction``, or only a null prediction if there is no model."""
     if model is None:
         return rows.withColumn(PREDICTION, F.lit(None).cast("double"))
-    return model.transform(rows).select(*map(quoted, rows.columns), "features", PREDICTION)
+    return model.transform(rows).select(*map(quoted, rows.columns), FEATURES, PREDICTION)
 
 
 def fit_coefficients(trips: DataFrame, features: Sequence[str], **settings: Any) -> Coefficients:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipsmith.functions.sql_text import array_of, chosen, literal, position_among, quoted
-from tipsmith.layout import LICENSE, LICENSE_INDEX, PREDICTION
+from tipsmith.layout import FEATURES, LICENSE, LICENSE_INDEX, PREDICTION
 from tipsmith.models.least_squares import INTERCEPT, Weights
 from tipsmith.operators.encoding import OneHot, assemble_features
 from tipsmith.operators.labels import LabelIndex, apply_chosen
@@ -80,7 +80,7 @@ def with_feature_vectors(models: Sequence[TipModel | None], scored: DataFrame) -
     features = _features_in(scored, present)
     widths = {name: max([-1, *_known_values(present, name)]) + 1 for name in features.categorical}
     vector = assemble_features(OneHot(widths), [*features.continuous, LICENSE_INDEX])
-    return scored.withColumn("features", vector)
+    return scored.withColumn(FEATURES, vector)
 
 
 def _features_in(trips: DataFrame, models: Sequence[TipModel]) -> Features:

@@ -87,6 +87,16 @@ def assemble_features(blocks: OneHot, continuous: Sequence[str]) -> Column:
     )
 
 
+def in_mllib_layout(name: str) -> Column:
+    """An assembled vector with the fields that MLlib gives a sparse one in Parquet.
+
+    Once written, it can be read as a ``VectorUDT``, so making one takes no UDF.
+    """
+    vector = F.col(quoted(name))
+    sparse = F.lit(0).cast("tinyint").alias("type")
+    return F.struct(sparse, vector["size"], vector["indices"], vector["entries"].alias("values"))
+
+
 def feature_layout(trips: DataFrame, features: Features) -> DataFrame:
     """Where each feature lies in the vector that ``assemble_features`` builds."""
     widths = OneHot.fit(trips, features.categorical).widths

@@ -14,10 +14,13 @@ COPIES_PER_CHUNK = 100_000
 
 
 def train_test_split(
-    df: DataFrame, share: float = TRAINING_SHARE, seed: int = SPLIT_SEED, key: str = TRIP_ID
+    df: DataFrame, share: float = TRAINING_SHARE, seed: int = SPLIT_SEED, key: str | None = TRIP_ID
 ) -> tuple[DataFrame, DataFrame]:
-    """Training and test rows. All rows of a key land on one side, so no copy leaks across."""
-    trains = is_drawn(key, share, seed)
+    """Training and test rows. All rows of a key land on one side, so no copy leaks across.
+
+    Without a ``key``, the whole row serves as one.
+    """
+    trains = uniform(df.columns, seed) < share if key is None else is_drawn(key, share, seed)
     return df.where(trains), df.where(~trains)
 
 

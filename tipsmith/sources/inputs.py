@@ -1,6 +1,7 @@
 """Where DataFrames come from: Parquet tables, arriving files and short lists made in Python."""
 
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tipsmith.errors import SchemaError
-from tipsmith.layout import MONTH, TRIP_ID
+from tipsmith.layout import ISSUED_AT, MONTH, TRIP_ID
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,11 +23,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_delivery(spark: SparkSession, path: str, month: str | None = None) -> DataFrame:
+def read_delivery(
+    spark: SparkSession, path: str, month: str | None = None, issued_at: datetime | None = None
+) -> DataFrame:
     """Trips as a source delivers them, given a month and record numbers if they lack these.
 
     A hash of the row serves as its number, so exact copies share one and stay on one side of the
-    split into training and test rows.
+    split into training and test rows. ``issued_at`` says when a republished file came out.
     """
     trips = spark.read.parquet(path)
     if month is not None:
@@ -35,6 +38,8 @@ def read_delivery(spark: SparkSession, path: str, month: str | None = None) -> D
         raise SchemaError(f"{path} has no {MONTH} column. Say which month it holds.")
     if TRIP_ID not in trips.columns:
         trips = trips.select(F.xxhash64("*").alias(TRIP_ID), "*")
+    if issued_at is not None:
+        trips = trips.withColumn(ISSUED_AT, F.lit(issued_at.isoformat()).cast("timestamp_ntz"))
     return trips
 
 

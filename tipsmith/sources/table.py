@@ -23,7 +23,7 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from tipsmith.errors import MissingDatasetError, OutputExistsError, SchemaError
 from tipsmith.sources.files import Files
@@ -48,6 +48,12 @@ class Dataset:
     def noting(self, **notes: Any) -> "Dataset":
         return replace(self, notes={**self.notes, **notes})
 
+    def read_as(self, name: str, data_type: DataType) -> "Dataset":
+        """The same files, a column being read as another type that has the same layout in them."""
+        schema = StructType.fromJson(json.loads(self.schema))
+        schema[name].dataType = data_type
+        return replace(self, schema=schema.json())
+
     def added_to(self, earlier: "Dataset | None") -> "Dataset":
         """A dataset with the rows of ``earlier`` as well as these."""
         if earlier is None:
