@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipsmith.llm import quality_rules, sharding
+from tipsmith.llm import (
+    decontamination,
+    line_dedup,
+    near_duplicates,
+    packing,
+    quality_rules,
+    sharding,
+)
 from tipsmith.llm.tables import rows_with_ids
 from tipsmith.llm.text import text_or_empty
 from tipsmith.sources.inputs import read_table
 
 SHARDS = sharding.ShardTree.even(regions=2, racks=4, shards=5)
 RECORD_OVERHEAD_BYTES = 16
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -37,3 +45,40 @@ def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
     grown = sharding.assign_shards(docs, SHARDS.grown()).withColumnRenamed("shard", "grown_shard")
     placed = sharding.number_slots(sharding.assign_shards(grown, SHARDS))
     return placed.select(*docs.columns, "shard", "slot", "grown_shard", "region", "rack")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id among the documents that it is connected to."""
+    found = near_duplicates.find_near_duplicates(read_table(spark, data_dir, "documents"))
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id", "kept")
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that occur earlier in the corpus, exactly or nearly."""
+    return line_dedup.dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in passages of the benchmark, and of which items."""
+    index = decontamination.build_index(read_table(spark, data_dir, "documents"))
+    matches = decontamination.find_matches(index, read_table(spark, data_dir, "benchmark"))
+    return decontamination.contamination(index, matches).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def place_pieces(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
+    tokenization = packing.Tokenization.from_file(TOKENIZER_FILE, word_by_word=True)
+    return packing.pack_documents(docs, tokenization).placed(F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 2,048 tokens."""
+    return place_pieces(read_table(spark, data_dir, "documents"))

@@ -7,7 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-LETTERS_AND_DIGITS = r"[\p{L}\p{N}\p{M}]+"
+# Anything but spaces, letters, digits and accents. The usual cases come first, for speed.
+PUNCTUATION = r"[^a-z \p{L}\p{N}\p{M}]"
 # The columns that tell documents apart even where ids are null or used twice.
 IDENTITY = ("doc_id", "text_hash")
 
@@ -27,12 +28,12 @@ def ascii_lower(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The stretches between ASCII white space."""
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    return _split_at(text, r"[\x09-\x0D]")
 
 
 def plain_words(text: Column) -> Column:
     """The runs of letters and digits, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(LETTERS_AND_DIGITS), 0)
+    return _split_at(F.lower(text), PUNCTUATION)
 
 
 def word_runs(tokens: Column, length: int, count: Column) -> Column:
@@ -54,3 +55,8 @@ def indexes(count: Column) -> Column:
 def longs(values: Sequence[int]) -> Column:
     """A constant array of longs."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+
+
+def _split_at(text: Column, separator: str) -> Column:
+    """Splitting at a plain space is faster than matching every word with a pattern."""
+    return F.array_remove(F.split(F.regexp_replace(text, separator, " "), " "), "")
