@@ -8,6 +8,7 @@ the sequence length alone, not on the size of the corpus.
 import math
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -29,7 +30,9 @@ def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
     return min(plans, key=Counter.total)
 
 
-def solve_program(demand: np.ndarray, levels: int = 4, rate: float = 0.01) -> dict[Configuration, float]:
+def solve_program(
+    demand: np.ndarray, levels: int = 4, rate: float = 0.004
+) -> dict[Configuration, float]:
     """Fractional amounts of configurations that cover the demand, by multiplicative weights.
 
     A length's price is its size times a weight, which shrinks by a factor with each of the
@@ -37,57 +40,67 @@ def solve_program(demand: np.ndarray, levels: int = 4, rate: float = 0.01) -> di
     solves the knapsack problem for these prices and buys the configurations that are worth nearly
     the most, each until one of its lengths is due for a lower weight.
     """
-    capacity = len(demand) - 1
-    part = demand / levels
-    level = np.where(demand > 0, 0, levels)
-    due = part.copy()
+    prices = np.where(demand > 0, np.arange(len(demand)), 0.0)
+    part = (demand / levels).tolist()
+    due, parts_left = part.copy(), [levels] * len(part)
     amounts = defaultdict(float)
-    while (level < levels).any():
-        prices = np.where(level < levels, np.arange(capacity + 1) * np.exp(-rate * level), 0.0)
-        for configuration in _best_configurations(prices, level, rate / 4):
+    while prices.any():
+        for configuration in _best_configurations(prices, rate):
             counts = Counter(configuration)
             amount = min(due[length] / count for length, count in counts.items())
             amounts[configuration] += amount
             for length, count in counts.items():
                 due[length] -= amount * count
                 if due[length] <= 1e-9 * part[length]:
-                    level[length] += 1
                     due[length] = part[length]
+                    parts_left[length] -= 1
+                    prices[length] *= math.exp(-rate) if parts_left[length] else 0
     return amounts
 
 
-def knapsack(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per amount of room, the greatest price of lengths that fit, and the longest of them, or 0."""
-    best, longest = np.zeros(len(prices)), np.zeros(len(prices), np.int64)
-    # Among equal prices, a longer piece is worth a trifle more than several short ones.
-    prices = prices * (1 + 1e-9 * np.arange(len(prices)) / len(prices))
-    for length in np.flatnonzero(prices).tolist():
-        copies = 1
-        while copies * length < len(prices):
-            size = copies * length
-            taken = best[:-size] + copies * prices[length]
-            longest[size:][taken > best[size:]] = length
-            np.maximum(best[size:], taken, out=best[size:])
-            copies *= 2
-    return best, longest
+def knapsack(prices: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """Per amount of room, the greatest price of lengths that fit, and one of those lengths or 0."""
+    best, chosen = np.zeros(len(prices)), [0] * len(prices)
+    for room in range(1, len(prices)):
+        worth = prices[room:0:-1] + best[:room]
+        rest = int(worth.argmax())
+        best[room] = worth[rest]
+        chosen[room] = room - rest if prices[room - rest] else chosen[rest]
+    return best, chosen
 
 
-def _best_configurations(prices: np.ndarray, level: np.ndarray, tolerance: float):
-    """For each length, its best configuration, if that is near the best of all and still priced so.
+def _best_configurations(prices: np.ndarray, tolerance: float) -> Iterator[Configuration]:
+    """Configurations within ``tolerance`` of the knapsack's optimum, while ``prices`` fall.
 
-    ``level`` changes as configurations are bought.
+    Prices only fall, so the optimum stays a bound. The table's configurations share their fillers
+    and soon drop below it; a length is then completed with the best two fillers at today's prices,
+    which saves most of the rounds.
     """
-    best, longest = knapsack(prices)
-    priced_at, longest = level.copy(), longest.tolist()
-    worth = np.where(prices > 0, prices + best[::-1], 0)
-    for length in np.flatnonzero(worth >= worth.max() * (1 - tolerance))[::-1].tolist():
-        lengths, room = [length], len(prices) - 1 - length
-        while longest[room]:
-            lengths.append(longest[room])
-            room -= longest[room]
-        configuration = tuple(sorted(lengths, reverse=True))
-        while all(level[one] == priced_at[one] for one in lengths):
-            yield configuration
+    capacity = len(prices) - 1
+    best, chosen = knapsack(prices)
+    enough = best[capacity] * (1 - tolerance)
+
+    def from_table(length: int) -> list[int]:
+        lengths, room = [length], capacity - length
+        while chosen[room]:
+            lengths.append(chosen[room])
+            room -= chosen[room]
+        return lengths
+
+    def with_two_fillers(length: int, copies: int) -> list[int]:
+        room = capacity - copies * length
+        filler = int((prices[: room + 1] + prices[room::-1]).argmax())
+        return [length] * copies + [filler, room - filler]
+
+    for length in np.flatnonzero(prices + best[::-1] >= enough)[::-1].tolist():
+        while prices[length]:
+            most = capacity // length
+            copies = {1, max(most - 2, 1), max(most - 1, 1)}
+            options = [from_table(length), *(with_two_fillers(length, n) for n in copies)]
+            lengths = max(options, key=lambda option: prices[option].sum())
+            if prices[lengths].sum() < enough:
+                break
+            yield tuple(sorted((one for one in lengths if prices[one]), reverse=True))
 
 
 def _completed(wanted: dict[Configuration, float], demand: np.ndarray) -> Counter[Configuration]:
