@@ -1,23 +1,36 @@
 """Each corpus operator applied, with its production settings, to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipsmith.llm import (
     decontamination,
+    katz,
+    license_scan,
     line_dedup,
     near_duplicates,
     packing,
+    quality_classifier,
     quality_rules,
     sharding,
+    url_filter,
 )
-from tipsmith.llm.tables import rows_with_ids
+from tipsmith.llm.license_notices import NOTICES
+from tipsmith.llm.tables import join_sized, rows_with_ids, store
 from tipsmith.llm.text import text_or_empty
-from tipsmith.sources.inputs import read_table
+from tipsmith.sources.inputs import local_table, read_table
 
 SHARDS = sharding.ShardTree.even(regions=2, racks=4, shards=5)
 RECORD_OVERHEAD_BYTES = 16
 TOKENIZER_FILE = "word_bpe_49k.json"
+URL_RULES = (
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+)
+# Parts of host names that mark gambling, adult, pill-selling and piracy sites.
+SPAM_WORDS = ("adult", "betting", "casino", "pills", "poker", "porn", "viagra", "warez", "xxx")
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -82,3 +95,51 @@ def place_pieces(docs: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 2,048 tokens."""
     return place_pieces(read_table(spark, data_dir, "documents"))
+
+
+def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses whose notices each document contains, and where."""
+    return license_scan.scan_licenses(read_table(spark, data_dir, "documents"), NOTICES)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good. A third of them take no part in the training."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    featured = quality_classifier.with_features(docs).drop("text")
+    featured = store(featured.withColumn("held_out", _fold(3).eqNullSafe(1)))
+    good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1)
+    trusted = store(good.select("doc_id", F.lit(True).alias("trusted")).distinct())
+    training = join_sized(featured.where(~F.col("held_out")), trusted, ["doc_id"], "left")
+    model = quality_classifier.fit_classifier(store(training.hint("rebalance")))
+    return quality_classifier.classify(featured, model)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used: by the rules, or else unless its host is named like spam."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    rules = local_table(spark, URL_RULES, "host string, path string, verdict string")
+    lists = [rules, url_filter.hosts_named_with(pages, SPAM_WORDS)]
+    judged = url_filter.filter_urls(pages, [url_filter.build_index(one) for one in lists])
+    rule, listed = (F.when(F.col("list") == place, F.col("rule")) for place in range(2))
+    return judged.select(
+        "page_id", "host", "path", rule.alias("rule"), "verdict", listed.alias("blocked_host")
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of nine tenths of the documents."""
+    docs = read_table(spark, data_dir, "documents")
+    model, scores = katz.fit_and_score(docs, ~_fold(10).eqNullSafe(0))
+    return scores.select(
+        "doc_id",
+        (~F.col("trained")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.discounts.words.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
