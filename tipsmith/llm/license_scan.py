@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipsmith.errors import TooManyValuesError
-from tipsmith.llm.tables import join_sized, store
+from tipsmith.llm.tables import join_sized, select_once, store
 from tipsmith.llm.text import (
     IDENTITY,
     identity,
@@ -130,7 +130,7 @@ class _Templates:
         shingle = F.coalesce(*(F.when(F.col("length") == n, joined(run, n)) for n in self.lengths))
         window = F.floor(place / F.col("group.stride"))
         return (
-            docs.select(*identity(), plain_words(text_or_empty()).alias("words"))
+            select_once(docs, *identity(), plain_words(text_or_empty()).alias("words"))
             .select(*IDENTITY, F.posexplode(runs).alias("place", "run"))
             .join(F.broadcast(openers), run["word_0"] == F.col("opener"))
             .select(*IDENTITY, place, "length", shingle.alias("shingle"))

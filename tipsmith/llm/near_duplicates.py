@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tipsmith.llm.components import connected_components, firsts_of_groups
 from tipsmith.llm.fingerprints import BITS, differing_bits, pigeonhole_masks, signed, simhash
-from tipsmith.llm.tables import join_sized, store, whole_row
+from tipsmith.llm.tables import join_sized, select_once, store, whole_row
 from tipsmith.llm.text import (
     IDENTITY,
     ascii_lower,
@@ -39,9 +39,10 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """
     tokens, run = F.col("words"), F.col("run")
     n_shingles = F.greatest(F.size(tokens) - shingle_words + 1, F.lit(1))
+    runs = word_runs(tokens, shingle_words, n_shingles)
     features = (
-        docs.select(*identity(), words(ascii_lower(text_or_empty())).alias("words"))
-        .select(*IDENTITY, F.explode_outer(word_runs(tokens, shingle_words, n_shingles)).alias("run"))
+        select_once(docs, *identity(), words(ascii_lower(text_or_empty())).alias("words"))
+        .select(*IDENTITY, F.explode_outer(runs).alias("run"))
         .withColumn("feature", F.when(run.isNotNull(), F.xxhash64(joined(run, shingle_words))))
     )
     return simhash(features, IDENTITY)
@@ -94,7 +95,9 @@ def find_near_duplicates(
     documents = store(fingerprint_documents(docs, shingle_words)).withColumnRenamed(
         "fingerprint", "node"
     )
-    nodes = store(documents.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("copies")))
+    nodes = store(
+        documents.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    )
     links = link_fingerprints(nodes.select(F.col("node").alias("fingerprint")), max_distance)
     firsts = firsts_of_groups(nodes, connected_components(links))
     first = F.coalesce("first", place)

@@ -69,6 +69,15 @@ def whole_row(df: DataFrame, without: Sequence[str] = ()) -> Column:
     return F.struct(*(f"`{name}`" for name in names)).alias("row")
 
 
+def select_once(df: DataFrame, *columns: str | Column) -> DataFrame:
+    """``select``, computing each column once per row whatever is done with it afterwards.
+
+    Spark may otherwise copy an expression into a later filter, or put off computing it until the
+    loop of a later ``explode``. Either can hash or split a whole text again for each of its words.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def rows_with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose ``doc_id`` is in ``ids``, or with ``left_anti`` those whose is not."""
     rows = docs.select(whole_row(docs), "doc_id")

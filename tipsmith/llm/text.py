@@ -19,7 +19,8 @@ def text_or_empty() -> Column:
 
 def identity() -> list[Column]:
     """The ``IDENTITY`` columns of a document."""
-    return [F.col("doc_id").cast("long"), F.xxhash64(text_or_empty()).alias("text_hash")]
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return [doc_id, F.xxhash64(text_or_empty()).alias("text_hash")]
 
 
 def ascii_lower(text: Column) -> Column:
