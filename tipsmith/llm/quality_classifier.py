@@ -47,7 +47,10 @@ WORD_KINDS = (r"^\PL*$", r"^\P{Ll}*\p{Lu}\P{Ll}*$", r"[^\pL\pN.,;:]$", r"\pN")
 REPEAT_ORDERS = 3
 N_FEATURES = len(BYTE_KINDS) + 1 + len(WORD_KINDS) + REPEAT_ORDERS + 2
 SCORE_BINS = 1000
+TRUSTED_ABOVE_CUT = 0.9
+PRIOR_MARGIN = 0.02
 MAX_STEPS = 40
+TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -71,9 +74,8 @@ def with_features(docs: DataFrame) -> DataFrame:
         values = np.concatenate([text_features(chunk["text"]).ravel() for chunk in chunks])
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * N_FEATURES, values)
 
-    return docs.select(whole_row(docs, ["features"]), features(text_or_empty()).alias("features")).select(
-        "row.*", "features"
-    )
+    row = whole_row(docs, ["features"])
+    return docs.select(row, features(text_or_empty()).alias("features")).select("row.*", "features")
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -123,35 +125,34 @@ def fit_classifier(
         def telling_apart(sums: _Sums) -> list[_Risk]:
             return [sums.positive_as_good + sums.all_as_bad]
 
-        ranker = _minimize(examples, telling_apart, start, penalty, tolerance=1e-4)
+        ranker = _minimize(examples, telling_apart, start, penalty)
         prior = estimate_prior(examples, QualityClassifier(tuple(ranker.tolist()), 0.5))
 
     def non_negative_risk(sums: _Sums) -> list[_Risk]:
         on_good = prior * sums.positive_as_good
         return [on_good + sums.all_as_bad - prior * sums.positive_as_bad, on_good]
 
-    weights = _minimize(examples, non_negative_risk, start, penalty, tolerance=1e-4)
+    weights = _minimize(examples, non_negative_risk, start, penalty)
     return QualityClassifier(tuple(weights.tolist()), prior)
 
 
 def estimate_prior(examples: DataFrame, ranker: QualityClassifier) -> float:
     """The share of good texts, from a model that tells trusted rows from all rows.
 
-    Above a high enough score nearly all texts are good, so the share of all rows up there, over
-    that of the trusted rows, is the prior (Garg et al., 2021). The cut with the least upper bound
-    is taken, and then its lower bound: too high a prior would pass bad texts as good, while too
-    low a one only lowers the good texts' scores a little.
+    Above a score that ``TRUSTED_ABOVE_CUT`` of the trusted rows reach, nearly all texts are good,
+    so the share of all rows up there over that of the trusted rows is the prior. Its standard error
+    and a margin are taken off: too high a prior would pass bad texts as good, while too low a one
+    only lowers the good texts' scores a little.
     """
     place = F.floor(ranker.chance(F.col("features")) * SCORE_BINS)
     counts = np.zeros((2, SCORE_BINS + 1))
     for row in examples.groupBy(place).agg(F.count_if("trusted"), F.count("*")).collect():
         counts[:, SCORE_BINS - row[0]] = row[1:]
-    above = np.cumsum(counts, axis=1)
-    (trusted, everything), n_trusted = (above / above[:, -1:])[:, above[0] > 0], above[0, -1]
-    ratio = everything / trusted
-    error = ratio * np.sqrt((1 - trusted + 1 / n_trusted) / (trusted * n_trusted))
-    cut = np.argmin(ratio + 3 * error)
-    return float(np.clip(ratio[cut] - 3 * error[cut], 0.01, 0.99))
+    trusted, everything = np.cumsum(counts, axis=1) / counts.sum(axis=1, keepdims=True)
+    cut = np.searchsorted(trusted, TRUSTED_ABOVE_CUT)
+    relative_error = np.sqrt((1 - TRUSTED_ABOVE_CUT) / counts[0].sum())
+    estimate = everything[cut] / trusted[cut] * (1 - relative_error - PRIOR_MARGIN)
+    return float(min(estimate, 1 - PRIOR_MARGIN))
 
 
 def classify(featured: DataFrame, model: QualityClassifier) -> DataFrame:
@@ -207,7 +208,6 @@ def _minimize(
     risks_of: Callable[[_Sums], list[_Risk]],
     weights: np.ndarray,
     penalty: float,
-    tolerance: float,
 ) -> np.ndarray:
     """Minimize the greater of one or two convex risks, plus a ridge penalty, by damped Newton steps."""
 
@@ -223,7 +223,7 @@ def _minimize(
         mixtures = [share * risks[0] + (1 - share) * risks[-1] for share in np.linspace(0, 1, 201)]
         steps = [np.linalg.solve(mixture[2:], -mixture[1]) for mixture in mixtures]
         floors = [mixture[0, 0] + mixture[1] @ step / 2 for mixture, step in zip(mixtures, steps)]
-        if value - max(floors) < tolerance:
+        if value - max(floors) < TOLERANCE or length < 0.01:
             break
         trial = weights + length * steps[int(np.argmax(floors))]
         tried = risks_at(trial)
