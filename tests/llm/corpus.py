@@ -74,8 +74,8 @@ def odd_rows() -> list[tuple]:
 def frame(spark, rows: Iterable[tuple], partitions: int = 3):
     """Documents with clashing extra columns, each of which holds its own name."""
     extras = "".join(f", `{name.replace('`', '``')}` string" for name in CLASHING)
-    table = local_table(spark, (row + CLASHING for row in rows), f"doc_id long, text string{extras}")
-    return table.coalesce(partitions)
+    schema = f"doc_id long, text string{extras}"
+    return local_table(spark, (row + CLASHING for row in rows), schema).coalesce(partitions)
 
 
 def assert_extras_pass(result, replaced: Iterable[str] = ()) -> None:

@@ -28,7 +28,8 @@ def write_folder(folder, rows):
         "n_chars": pa.array([text and len(text) or 0 for _, text in rows], pa.int64()),
     }
     labels = {"doc_id": range(20), "quality": [1] * 20, "toxic": [None] + [0] * 19}
-    tables = {"documents": documents, "labels": labels, "benchmark": {"item_id": [1], "text": [LEAK]}}
+    benchmark = {"item_id": [1], "text": [LEAK]}
+    tables = {"documents": documents, "labels": labels, "benchmark": benchmark}
     return made_up.write_tables(folder, {name: pa.table(one) for name, one in tables.items()})
 
 
@@ -38,7 +39,8 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_p
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = store(stage(spark, docs, folder))
         assert kept.dtypes == docs.dtypes
-        removed.append({row.doc_id for row in docs.collect()} - {row.doc_id for row in kept.collect()})
+        before, after = ({row.doc_id for row in side.collect()} for side in (docs, kept))
+        removed.append(before - after)
         docs = kept
     assert removed == [{100, 101}, {102}, {105}, {106}]
     expected = [*CLEAN, PLANTED[3], (104, corpus.prose(104, 200))]

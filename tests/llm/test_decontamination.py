@@ -86,7 +86,8 @@ def test_proximity_matches_have_the_words_in_order_and_close_together(spark, slo
     found = find_matches(index, local_table(spark, items, ITEMS), slop=slop).collect()
     expected = {(i, str(j)) for i, text in rows for j, item in items if occurs(item, text)}
     assert {(row.doc_id, row.item_id) for row in found} == expected
-    assert all(occurs(items[int(m.item_id)][1], rows[m.doc_id][1][2 * m.start : 2 * m.end]) for m in found)
+    for doc_id, _, item_id, start, end in found:
+        assert occurs(items[int(item_id)][1], rows[doc_id][1][2 * start : 2 * end])
 
 
 def test_without_documents_or_items(spark):

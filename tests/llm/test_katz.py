@@ -49,7 +49,8 @@ class PlainKatz:
     def alpha(self, context):
         seen = self.followers[context]
         left = 1 - sum(self.discounted(context, word) for word in seen)
-        return left / (1 - sum(self.chance(context[1:], word) for word in seen)) if context else left
+        below = sum(self.chance(context[1:], word) for word in seen) if context else 0
+        return left / (1 - below)
 
     def chance(self, context, word):
         if word in self.followers[context]:
@@ -58,8 +59,10 @@ class PlainKatz:
 
     def scores(self, text):
         counts, own = self.followers[()], tokens(text)
-        base = sum(math.log10((counts[w] + 0.1) / (self.total(()) + 0.1 * (len(counts) + 1))) for w in own)
-        score = sum(math.log10(self.chance((u, v), w)) for u, v, w in plainly.runs([END, END, *own], 3))
+        padded_total = self.total(()) + 0.1 * (len(counts) + 1)
+        base = sum(math.log10((counts[word] + 0.1) / padded_total) for word in own)
+        trigrams = plainly.runs([END, END, *own], 3)
+        score = sum(math.log10(self.chance((u, v), w)) for u, v, w in trigrams)
         return len(own), sum(word in counts for word in own), base, score
 
 
@@ -73,20 +76,21 @@ def test_the_query_agrees_with_the_definition(spark, data_dir):
 
 
 def test_odd_rows_in_many_blocks_and_partitions_and_exact_normalization(spark):
-    rows = [*corpus.odd_rows(), *((i, corpus.prose(i, 60).replace("kaka", "la")) for i in range(40))]
-    trains = F.col("doc_id") % 4 != 1
-    model, scores = katz.fit_and_score(corpus.frame(spark, rows), trains, 3000, partition_tokens=800)
+    rows = corpus.odd_rows() + [(i, corpus.prose(i, 60).replace("kaka", "la")) for i in range(40)]
+    docs, trains = corpus.frame(spark, rows), F.col("doc_id") % 4 != 1
+    model, scores = katz.fit_and_score(docs, trains, block_bytes=3000, partition_tokens=800)
     plain = PlainKatz(text for i, text in rows if i is not None and math.fmod(i, 4) != 1)
     expected = [(i, *plain.scores(text)) for i, text in rows]
     assert_same_rows(scores.drop("trained").collect(), expected)
     assert model.counts.count() > 20
 
-    # The chances of all texts that begin alike and have one more word, known or not, or none,
-    # leave out only the longer texts. So each word's chance is its text's over that of its end.
+    # A text is its opening, one more token and perhaps an end. Dividing the first and the last out
+    # leaves that token's chance, and these add up to 1 over the words, an unknown one and the end.
     for context in (["la", "la"], ["never", "la"], corpus.prose(906, 2).split()):
         known = [word for word in plain.followers[()] if word != END]
         texts = [[*context, word] for word in (*known, "unknown")]
-        found = dict(model.score(corpus.frame(spark, enumerate(map(" ".join, [*texts, context])))).select("doc_id", "score").collect())
+        docs = corpus.frame(spark, enumerate(map(" ".join, [*texts, context])))
+        found = dict(model.score(docs).select("doc_id", "score").collect())
         opening = plain.chance((END, END), context[0]) * plain.chance((END, context[0]), context[1])
         endings = [plain.chance(tuple(text[1:]), END) for text in texts] + [1]
         total = sum(10 ** found[i] / ending for i, ending in enumerate(endings))

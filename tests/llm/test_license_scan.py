@@ -29,7 +29,7 @@ def test_notices_are_found_at_any_place_and_only_if_enough_is_there(spark):
         (200, planted(1, " ".join(long_words[:36]), 7)),
         (201, planted(2, " ".join(long_words[:35]), 7)),
         (202, planted(3, LONG.replace("long20", "other"), 50)),
-        (203, planted(4, " ".join(long_words[:24]), 5) * 1 + corpus.prose(5, 400) + " " + " ".join(long_words[20:])),
+        (203, " ".join([*long_words[:24], corpus.prose(4, 400), *long_words[20:]])),
         (204, f"{SHORT}\nno copying! {corpus.prose(6, 30_000)} {SHORT}"),
         (204, "no copying"),
     ]
@@ -39,11 +39,12 @@ def test_notices_are_found_at_any_place_and_only_if_enough_is_there(spark):
     expected |= {200: [("long", 0.8, 7, 43)], 202: [("long", 35 / 40, 50, 94)]}
     matched = {row.doc_id: row.matches for row in found if row.matches and row.doc_id != 204}
     assert {key: [tuple(one) for one in matches] for key, matches in matched.items()} == expected
-    assert sorted(row.licenses for row in found if row.doc_id == 204) == [["short", "tiny"], ["tiny"]]
+    sharing_an_id = sorted(row.licenses for row in found if row.doc_id == 204)
+    assert sharing_an_id == [["short", "tiny"], ["tiny"]]
 
 
 def test_the_query_finds_what_comparing_every_template_finds(spark, larger_dir):
-    found = {row.doc_id: row.licenses for row in queries.declared_licenses(spark, larger_dir).collect()}
+    found = dict(queries.declared_licenses(spark, larger_dir).drop("matches").collect())
     expected = {
         doc_id: sorted(
             name

@@ -9,7 +9,11 @@ from tests.support import assert_same_rows
 from tipsmith.llm import queries, tables
 from tipsmith.llm.components import connected_components
 from tipsmith.llm.fingerprints import pigeonhole_masks, signed
-from tipsmith.llm.near_duplicates import drop_near_duplicates, find_near_duplicates, link_fingerprints
+from tipsmith.llm.near_duplicates import (
+    drop_near_duplicates,
+    find_near_duplicates,
+    link_fingerprints,
+)
 from tipsmith.sources.inputs import local_table
 
 
@@ -19,7 +23,8 @@ def fingerprint(text):
 
 
 def close_groups(prints, distance=2):
-    close = ((a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= distance)
+    pairs = combinations(prints, 2)
+    close = ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance)
     return plainly.groups(prints, close)
 
 
@@ -48,7 +53,8 @@ def test_odd_rows_and_near_copies(spark, monkeypatch, broadcast_entries):
     docs, expected = corpus.frame(spark, rows), list(with_firsts(rows))
     if broadcast_entries:
         found = find_near_duplicates(docs).select("doc_id", "fingerprint", "component_id")
-        assert_same_rows(found.collect(), [(r[0], signed(own), first[0]) for r, own, first in expected])
+        expected = [(row[0], signed(own), first[0]) for row, own, first in expected]
+        assert_same_rows(found.collect(), expected)
     else:
         kept, firsts = drop_near_duplicates(docs), {first for *_, first in expected}
         assert_same_rows(kept.select("doc_id", "text").collect(), [r for r in rows if r in firsts])
@@ -77,8 +83,8 @@ def test_close_longs_agree_under_some_mask(n_items):
 
 def test_components_of_a_long_path_and_a_star(spark):
     links = [*((i, i + 1) for i in range(150)), *((-1, -i) for i in range(1, 99)), (500, 500)]
-    found = defaultdict(set)
-    for node, component in connected_components(local_table(spark, links, "a long, b long")).collect():
+    table, found = local_table(spark, links, "a long, b long"), defaultdict(set)
+    for node, component in connected_components(table).collect():
         found[component].add(node)
     assert sorted(found.values(), key=len) == [set(range(-98, 0)), set(range(151))]
 

@@ -33,14 +33,16 @@ def assert_packed(placed, capacity):
     return len(sequences)
 
 
-def test_the_query_holds_every_token_in_nearly_the_fewest_sequences(spark, larger_dir, many_partitions):
+def test_the_query_packs_every_token_about_as_tightly_as_can_be(spark, larger_dir, many_partitions):
     found = queries.packed_pieces(spark, larger_dir).collect()
     expected = [(*row[:4], zlib.crc32(row[4])) for row in pieces(corpus.given(larger_dir))]
     assert_same_rows([row[:5] for row in found], expected)
     assert assert_packed(found, 2048) <= math.ceil(sum(row.length for row in found) / 2048) + 1
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_odd_rows_come_back_out_of_their_sequences(spark, monkeypatch, name, by_word):
     monkeypatch.setattr(packing, "CHUNK_BYTES", 500)
     monkeypatch.setattr(packing, "MAX_REMEMBERED_WORDS", 100)
@@ -81,5 +83,8 @@ def test_the_program_beats_best_fit_where_that_wastes_room():
 def test_the_knapsack_is_exact():
     prices = np.array([0, 0, 3, 0, 0, 8, 0, 10, 0, 0, 0, 0.0])
     counts = [(a, b, c) for a in range(6) for b in range(3) for c in range(2)]
-    expected = [max(3 * a + 8 * b + 10 * c for a, b, c in counts if 2 * a + 5 * b + 7 * c <= room) for room in range(12)]
+    expected = [
+        max(3 * a + 8 * b + 10 * c for a, b, c in counts if 2 * a + 5 * b + 7 * c <= room)
+        for room in range(12)
+    ]
     assert list(knapsack(prices)[0]) == expected

@@ -34,7 +34,8 @@ def test_the_prior_is_estimated_and_the_fit_minimizes_the_non_negative_risk(spar
     x = np.zeros((4000, N_FEATURES))
     x[:, :2] = draw.normal(size=(4000, 2)) + np.where(good, 2, -2)[:, None]
     trusted = good & (draw.random(4000) < 0.4)
-    examples = local_table(spark, zip(x.tolist(), trusted.tolist()), "features array<double>, trusted boolean")
+    schema = "features array<double>, trusted boolean"
+    examples = local_table(spark, zip(x.tolist(), trusted.tolist()), schema)
     model = fit_classifier(examples.coalesce(2))
     assert model.prior == pytest.approx(0.6, abs=0.07)
 

@@ -57,9 +57,10 @@ def test_the_query_keeps_good_documents_and_rejects_junk(spark, larger_dir):
 
 
 def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
-    trusted, raw = [(1, "aaa bbb")], [(1, "aaa bbb"), (2, "ccc"), (3, None), (4, "ccc")]
-    ratio = fit_likelihood_ratio(corpus.frame(spark, trusted), corpus.frame(spark, raw), smoothing=1)
-    scores = dict(apply_quality_rules(corpus.frame(spark, raw), ratio).select("doc_id", "log_ratio").collect())
+    trusted = corpus.frame(spark, [(1, "aaa bbb")])
+    raw = corpus.frame(spark, [(1, "aaa bbb"), (2, "ccc"), (3, None), (4, "ccc")])
+    judged = apply_quality_rules(raw, fit_likelihood_ratio(trusted, raw, smoothing=1))
+    scores = dict(judged.select("doc_id", "log_ratio").collect())
     # Five trusted n-grams and nine raw ones: two per word, and one per pair.
     shared, raw_only = math.log(2 / (5 / 9 + 1)), math.log(1 / (2 * 5 / 9 + 1))
     assert scores == pytest.approx({1: shared, 2: raw_only, 3: 0, 4: raw_only}, abs=1e-3)

@@ -25,7 +25,8 @@ def assert_gapless(rows):
 
 
 def test_shares_follow_the_weights(spark):
-    tree = ShardTree((Shard(0, 0, 0, 1), Shard(0, 0, 1, 2), Shard(0, 1, 2, 3), Shard(1, 0, 3, 4), Shard(1, 0, 4, 0)))
+    shards = [(0, 0, 0, 1), (0, 0, 1, 2), (0, 1, 2, 3), (1, 0, 3, 4), (1, 0, 4, 0)]
+    tree = ShardTree(tuple(Shard(*one) for one in shards))
     counts = Counter(shard for *_, shard in places(spark, tree).values())
     assert counts == pytest.approx({0: 2000, 1: 4000, 2: 6000, 3: 8000}, rel=0.06)
 

@@ -71,7 +71,8 @@ def test_many_shards_and_colliding_digests(spark, digest_bits):
     entries = [(name(), path(), draw.choice(["allow", "block"])) for _ in range(150)]
     urls = [f"https://{name()}{path()}" for _ in range(500)]
     index = build_index(local_table(spark, entries, ENTRIES), 25, digest_bits)
-    found = filter_urls(pages(spark, urls), [index]).select("doc_id", "host", "path", "rule", "verdict")
+    found = filter_urls(pages(spark, urls), [index])
+    found = found.select("doc_id", "host", "path", "rule", "verdict")
     assert_same_rows(found.collect(), [(i, *judged(url, entries)) for i, url in enumerate(urls)])
 
 

@@ -1,4 +1,4 @@
-"""Helpers for tasks that work on Arrow batches: chunks of bounded size, words, and packed numbers."""
+"""For tasks that work on Arrow batches: chunks of bounded size, words, and packed numbers."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple

@@ -75,7 +75,7 @@ def find_matches(
     slop: int = 0,
     block_bytes: int = BENCHMARK_BLOCK_BYTES,
 ) -> DataFrame:
-    """Where the windows of each item (``item_id``, ``text``) occur, as words ``start`` up to ``end``.
+    """Where each item's (``item_id``, ``text``) windows occur, as words ``start`` up to ``end``.
 
     A window is ``window`` consecutive words, or all of a shorter item. With ``slop`` 0 it must
     occur as a phrase; otherwise in order, with up to that many other words in between. An item's
@@ -211,7 +211,8 @@ class _Postings:
 
     def __init__(self, postings: pa.Table, windows: Windows) -> None:
         numbers = pc.index_in(postings["term"], windows.vocabulary)
-        lists = pa.table({"number": numbers, "gaps": postings["gaps"]}).drop_null().sort_by("number")
+        lists = pa.table({"number": numbers, "gaps": postings["gaps"]})
+        lists = lists.drop_null().sort_by("number")
         terms = lists["number"].to_numpy().astype(np.int64)
         gaps, bounds = _gaps(lists["gaps"].combine_chunks())
         running, sizes = offsets_of(gaps), np.diff(bounds)
@@ -245,7 +246,8 @@ def _occurrences(postings: _Postings, windows: Windows, slop: int) -> Iterator[t
         for rank in range(1, width):
             offset = by_rarity[which, rank]
             expected = anchor + offset - by_rarity[which, 0]
-            confirmed = postings.nearest(terms[which, offset], expected - slop, 1) <= expected + slop
+            found = postings.nearest(terms[which, offset], expected - slop, 1)
+            confirmed = found <= expected + slop
             which, anchor = which[confirmed], anchor[confirmed]
         reach = partial(_reach, postings, windows, which, anchor, by_rarity[which, 0])
         first, last = reach(-1), reach(1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 BITS = 64
 # One long holds two counters: of bit b in its lower half and of bit b + 32 in its upper half.
 LANES = 1 + 2**32
-# A key has this many bits more than are needed to number the items, which keeps chance meetings rare.
+# A key has this many bits more than it takes to number the items, so chance meetings are rare.
 SPARE_BITS = 4
 
 

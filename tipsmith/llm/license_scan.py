@@ -1,4 +1,4 @@
-"""Finding license notices in texts: MinHash bands retrieve templates, and containment verifies them.
+"""Finding license notices: MinHash bands retrieve templates, and containment verifies them.
 
 Texts and templates are cut into shingles of lower-case words. A text has a template if one of its
 windows contains enough of the template's distinct shingles. Templates are grouped by length, and
@@ -10,6 +10,7 @@ from the least similarity that a matching window can have. Everything runs in th
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -72,7 +73,8 @@ def scan_licenses(
         .groupBy(*IDENTITY, "license")
         .agg(F.min(match).alias("best"))
     )
-    entry = F.struct("license", (-F.col("best.lack")).alias("containment"), "best.start", "best.end")
+    containment = (-F.col("best.lack")).alias("containment")
+    entry = F.struct("license", containment, "best.start", "best.end")
     found = best.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(entry)).alias("matches"))
     matches = F.coalesce("matches", F.array().cast(found.schema["matches"].dataType))
     return join_sized(docs.select(*identity()), found, IDENTITY, "left", best.count()).select(
@@ -104,17 +106,17 @@ class _Templates:
             .select("license", length, stride, F.array_distinct(shingles).alias("wanted"))
             .collect()
         )
-        bands = {}
-        for row in rows:
-            needed = settings.n_bands(len(row.wanted), 2 * row.stride)
-            bands[row.length, row.stride] = max(needed, bands.get((row.length, row.stride), 0))
+        bands = defaultdict(int)
+        for _, n_words, step, wanted in rows:
+            needed = settings.n_bands(len(wanted), 2 * step)
+            bands[n_words, step] = max(needed, bands[n_words, step])
         self.lengths = sorted({row.length for row in rows}) or [1]
         self.table = local_table(
             spark,
-            [
-                (number, row.license, (row.length, row.stride, bands[row.length, row.stride]), row.wanted)
-                for number, row in enumerate(rows)
-            ],
+            (
+                (number, name, (n_words, step, bands[n_words, step]), wanted)
+                for number, (name, n_words, step, wanted) in enumerate(rows)
+            ),
             "template int, license string, group struct<length: int, stride: int, bands: int>,"
             " wanted array<string>",
         )

@@ -125,7 +125,8 @@ def pack_documents(docs: DataFrame, tokenization: Tokenization, capacity: int =
             }
             yield pa.record_batch(columns)
 
-    pieces = store(docs.select(F.col("doc_id").cast("long"), text_or_empty()).mapInArrow(cut, PIECES))
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
+    pieces = store(texts.mapInArrow(cut, PIECES))
     demand = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         demand[length] = count
@@ -133,7 +134,7 @@ def pack_documents(docs: DataFrame, tokenization: Tokenization, capacity: int =
 
 
 def _seats(plan: Counter[Configuration]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of seats in order of length: each run's first piece number, first sequence and offset."""
+    """Runs of seats in order of length: each one's first piece, first sequence and offset."""
     runs, sequence = [], 0
     for configuration, count in sorted(plan.items()):
         offsets = offsets_of(np.array(configuration)).tolist()

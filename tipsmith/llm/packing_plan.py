@@ -104,7 +104,7 @@ def _best_configurations(prices: np.ndarray, tolerance: float) -> Iterator[Confi
 
 
 def _completed(wanted: dict[Configuration, float], demand: np.ndarray) -> Counter[Configuration]:
-    """As much of ``wanted`` as there are pieces for, and the other pieces best-fit, longest first."""
+    """As much of ``wanted`` as there are pieces for, and the rest best-fit, longest first."""
     capacity, left = len(demand) - 1, demand.tolist()
     by_room, rooms = defaultdict(list), []
 

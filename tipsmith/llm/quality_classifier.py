@@ -32,7 +32,7 @@ from tipsmith.llm.tables import whole_row
 from tipsmith.llm.text import text_or_empty
 
 CHUNK_BYTES = 4 * 2**20
-# Kinds of bytes, whose shares of a text are features. All others, mostly symbols, are one more kind.
+# Kinds of bytes, whose shares of a text are features. The rest, mostly symbols, are one more kind.
 BYTE_KINDS = (
     ascii_lowercase.encode() + bytes(range(128, 256)),
     ascii_uppercase.encode(),
@@ -209,7 +209,7 @@ def _minimize(
     weights: np.ndarray,
     penalty: float,
 ) -> np.ndarray:
-    """Minimize the greater of one or two convex risks, plus a ridge penalty, by damped Newton steps."""
+    """Minimize the greatest of the convex risks, plus a ridge penalty, by damped Newton steps."""
 
     def risks_at(point: np.ndarray) -> list[_Risk]:
         value = np.full(len(point), point @ point / 2)

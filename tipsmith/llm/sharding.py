@@ -74,7 +74,8 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id") -> Data
     The key's text and the tree alone decide, without a shuffle. Rows with equal keys, null
     included, go to the same shard. No other column is looked at. An empty table stays empty.
     """
-    placed = rows.select(whole_row(rows, LEVELS), F.xxhash64(F.col(key).cast("string")).alias("key"))
+    hashed = F.xxhash64(F.col(key).cast("string")).alias("key")
+    placed = rows.select(whole_row(rows, LEVELS), hashed)
     for depth, level in enumerate(LEVELS):
         above = list(LEVELS[:depth])
         choices = tree.children(depth)
@@ -92,7 +93,7 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id") -> Data
 
 
 def number_slots(placed: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Add ``slot``: a row's place in its shard, without gaps from 0, in the order of the key's hash.
+    """Add ``slot``: a row's place in its shard, without gaps from 0, in order of the key's hash.
 
     The hash mixes the sources within a shard. Rows with equal keys take neighboring slots in no
     particular order. Each shard is numbered by many tasks, so none has to fit in one.

@@ -81,8 +81,12 @@ def build_index(
         return DigestIndex((), 1, mask, 0, ())
 
     n_shards = math.ceil(n_entries / entries_per_shard)
-    keys = listed.select(F.concat("host", "path").alias("key"), "code")
-    keys = keys.union(listed.select("host", F.lit(0))).groupBy("key").agg(F.max("code").alias("code"))
+    keys = (
+        listed.select(F.concat("host", "path").alias("key"), "code")
+        .union(listed.select("host", F.lit(0)))
+        .groupBy("key")
+        .agg(F.max("code").alias("code"))
+    )
     digest, folder = F.xxhash64("key").bitwiseAND(mask), work_folder(spark)
     shards = (
         keys.withColumns({"digest": digest, "shard": F.pmod(digest, n_shards)})
@@ -98,7 +102,9 @@ def build_index(
     return DigestIndex(files, n_shards, mask, longest_host, tuple(path_lengths))
 
 
-def filter_urls(pages: DataFrame, lists: Sequence[DigestIndex], default: str = "allow") -> DataFrame:
+def filter_urls(
+    pages: DataFrame, lists: Sequence[DigestIndex], default: str = "allow"
+) -> DataFrame:
     """Every row with the ``host`` and ``path`` of its ``url``, and the ``verdict`` on them.
 
     An entry fits its host and all subdomains if the path starts with its own. The first list with
@@ -161,7 +167,7 @@ class _MappedIndex:
         for number in self.shards.keys() & set(shard_of.tolist()):
             digests, codes, stored = self.shards[number]
             rows = np.flatnonzero(shard_of == number)
-            first, stop = (np.searchsorted(digests, sought[rows], side) for side in ("left", "right"))
+            first, stop = (digests.searchsorted(sought[rows], side) for side in ("left", "right"))
             rows, places = np.repeat(rows, stop - first), ranges(first, stop - first)
             same = pc.equal(stored.take(places), texts.take(rows)).to_numpy(zero_copy_only=False)
             found[rows[same]] = codes[places[same]]
