@@ -49,6 +49,19 @@ def least_squares(table: pd.DataFrame, names: Sequence[str], penalty: float = 0.
     return np.linalg.lstsq(np.vstack([x, ridge]), np.r_[table.tips, np.zeros(len(ridge))])[0]
 
 
+def lasso(table: pd.DataFrame, names: Sequence[str], penalty: float) -> np.ndarray:
+    """The intercept and coefficients under an L1 penalty, by coordinate descent."""
+    x, y = table[list(names)].to_numpy(float), table.tips.to_numpy()
+    z = (x - x.mean(axis=0)) / x.std(axis=0)
+    gram, pull, weights = z.T @ z / len(z), z.T @ y / len(z), np.zeros(len(names))
+    for _ in range(5000):
+        for j in range(len(names)):
+            own = pull[j] - gram[j] @ weights + weights[j]
+            weights[j] = np.sign(own) * max(abs(own) - penalty, 0)
+    slopes = weights / x.std(axis=0)
+    return np.r_[y.mean() - slopes @ x.mean(axis=0), slopes]
+
+
 def license_ranks(training: pd.DataFrame) -> dict[str, int]:
     counts = Counter(training.hvfhs_license_num.dropna())
     return {code: i for i, code in enumerate(sorted(counts, key=lambda c: (-counts[c], c)))}
@@ -73,6 +86,35 @@ def one_hot_fit(
     return lambda rows: design(rows) @ weights
 
 
+def ridge_fit(training: pd.DataFrame, penalty: float) -> Callable[[pd.DataFrame], np.ndarray]:
+    """The full model on standardized features, with the smallest weights where they are free."""
+    ranks = license_ranks(training)
+
+    def design(rows: pd.DataFrame) -> np.ndarray:
+        blocks = [rows[[n]].to_numpy() == training[n].unique() for n in CALENDAR_FIELDS]
+        rank = [ranks.get(code, len(ranks)) for code in rows.hvfhs_license_num]
+        return np.column_stack([rows[DOUBLES], rank, *blocks]).astype(float)
+
+    x, mean = design(training), training.tips.mean()
+    center, scale = x.mean(axis=0), np.where(np.ptp(x, axis=0) > 0, x.std(axis=0), np.inf)
+    stacked = np.vstack([(x - center) / scale, np.sqrt(penalty * len(x)) * np.eye(x.shape[1])])
+    weights = np.linalg.lstsq(stacked, np.r_[training.tips - mean, 0 * center], rcond=1e-11)[0]
+    return lambda rows: mean + (design(rows) - center) / scale @ weights
+
+
+def logistic_fit(training: pd.DataFrame, features) -> np.ndarray:
+    """The training rows' chances of a tip under the best logistic model, by Newton's method."""
+    numbers = training[list(features.continuous)].to_numpy(float)
+    blocks = pd.get_dummies(training[list(features.categorical)].astype(str))
+    x = np.column_stack([numbers / numbers.std(axis=0), blocks]).astype(float)
+    weights, tipped = np.zeros(x.shape[1]), training.tips.to_numpy() > 0
+    for _ in range(40):
+        chance = np.exp(-np.logaddexp(0, -x @ weights))
+        curvature = x.T * (chance * (1 - chance)) @ x + 1e-3 * np.eye(len(weights))
+        weights += np.linalg.solve(curvature, x.T @ (tipped - chance)) / 2
+    return chance
+
+
 def bootstrap(statistic: Callable, *columns, resamples: int = 6000) -> np.ndarray:
     """A statistic over resamples of single rows, without those where it is undefined."""
     draw, columns = np.random.default_rng(1), [np.asarray(column) for column in columns]

@@ -94,7 +94,11 @@ def test_ridge_search(spark, tables, rows):
 def test_cross_validation_by_mllib(spark, tables, rows):
     plain, sparse = steps.cross_validate(spark, tables).collect()
     assert plain == pytest.approx((0, cross_validated(rows)))
-    assert sparse.mean_rmse != plain.mean_rmse
+    errors = []
+    for fold in (rows.trip_id % 3 == number for number in range(3)):
+        weights = brute_force.lasso(rows[~fold], CORE_FEATURES, sparse[0])
+        errors.append(rmse(rows[fold].tips, with_intercept(rows[fold], CORE_FEATURES) @ weights))
+    assert sparse.mean_rmse == pytest.approx(np.mean(errors), rel=1e-4)
 
 
 def test_ablation(spark, tables, rows):
@@ -171,7 +175,7 @@ def test_a_column_that_is_constant_in_some_months_stays_constant_over_many_rows(
     )
     summaries = (
         group_moments(rows, ["fee", "tips"], F.col("part")),
-        category_moments(rows, ["slot"], ["fee", "tips"], F.col("part"), 6),
+        category_moments(rows, ["slot"], ["fee", "tips"], F.col("part")),
     )
     for by_part in summaries:
         later = pooled(by_part[part] for part in (3, 4, 5)).of(["fee", "tips"])

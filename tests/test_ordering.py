@@ -73,6 +73,15 @@ def test_a_lookup_is_broadcast_only_if_small_and_gives_the_same_either_way(
         assert joined.where("key = 9").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_a_bloom_filter_passes_all_equal_rows_and_few_others_without_shuffling_them(spark):
+    rows = spark.range(50_000).selectExpr("nullif(id, 0) AS a", "string(id % 7) AS b")
+    others = rows.where("a IS NULL OR a % 100 = 0")
+    passed = lookups.possibly_among(rows, others)
+    assert set(others.collect()) <= set(passed.collect())
+    assert passed.count() < 510
+    assert "SortMergeJoin" not in passed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_summary_that_is_too_long_fails_instead_of_being_cut(spark):
     assert len(lookups.collect_at_most(spark.range(3), 3, "ids")) == 3
     with pytest.raises(TooManyValuesError, match="at most 3 ids"):

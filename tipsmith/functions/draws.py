@@ -5,6 +5,7 @@ times a task is retried.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,12 @@ def uniform(names: list[str], seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *map(quoted, names)), 11) / float(2**53)
 
 
+def row_hash(names: Sequence[str]) -> Column:
+    """A 64-bit hash of the columns. Spark's own skips nulls, so it is also told where they are."""
+    columns = list(map(quoted, names))
+    return F.expr(f"xxhash64({', '.join([*columns, *(f'isnull({name})' for name in columns)])})")
+
+
 def fold_of(key: str, folds: int, seed: int | None = None) -> Column:
     """A row's fold from 0: its integer key modulo ``folds``, hashed first if a seed is given."""
     number = F.col(key) if seed is None else F.xxhash64(F.lit(seed), key)

@@ -1,4 +1,4 @@
-"""Experiments with the small tip model. Each costs one scan, however many fits it compares.
+"""Experiments with the small tip model. Each sums the rows once, however many fits it compares.
 
 All of them use the rows in which the tip and every feature are finite.
 """

@@ -5,17 +5,15 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from tipsmith.operators.moments import Moments, Term
+from tipsmith.operators.moments import EPSILON, Moments, Term, per_unit
 
 INTERCEPT = "intercept"
 
 # Each term's weight in its own units, and the intercept.
 Weights = dict[Term, float]
 
-# Directions in which standardized features vary less than this are exact collinearities.
-_COLLINEAR = 1e-10
 # A sum of squared errors this small, relative to the label's scatter, is floating-point noise.
-_EXACT_FIT = 1e-13
+_EXACT_FIT = 1e-22
 
 
 def least_squares(
@@ -27,11 +25,23 @@ def least_squares(
     the smallest standardized weights are taken. A category that training never saw, and that so
     adds nothing, is then predicted like an average one. A constant feature gets 0.
     """
+    return ridge_path(moments, label, features, [penalty])[0]
+
+
+def ridge_path(
+    moments: Moments, label: str, features: Sequence[Term], penalties: Sequence[float]
+) -> list[Weights]:
+    """``least_squares`` for each of the penalties, at the price of one."""
     own = moments.of([*features, label])
-    inverse, _ = _inverse_scatter(own.of(features), penalty)
-    slopes = inverse @ own.scatter[:-1, -1]
-    intercept = own.mean[-1] - slopes @ own.mean[:-1]
-    return {INTERCEPT: float(intercept), **dict(zip(features, slopes.tolist()))}
+    components, strengths, directions = _decomposed(own.of(features))
+    explained = components.T @ own.root[:, -1]
+
+    def weights(penalty: float) -> Weights:
+        slopes = directions @ (explained * strengths / (strengths**2 + penalty))
+        intercept = own.mean[-1] - slopes @ own.mean[:-1]
+        return {INTERCEPT: float(intercept), **dict(zip(features, slopes.tolist()))}
+
+    return list(map(weights, penalties))
 
 
 def rmse(moments: Moments, label: str, weights: Weights) -> float:
@@ -40,8 +50,9 @@ def rmse(moments: Moments, label: str, weights: Weights) -> float:
     own = moments.of([*features, label])
     combination = np.array([*(-weights[term] for term in features), 1.0])
     bias = combination @ own.mean - weights[INTERCEPT]
-    squared = combination @ own.scatter @ combination + own.count * bias**2
-    return math.sqrt(squared / own.count) if squared > _EXACT_FIT * own.scatter[-1, -1] else 0.0
+    squared = np.sum((own.root @ combination) ** 2) + own.count * bias**2
+    noise = _EXACT_FIT * np.sum(own.root[:, -1] ** 2)
+    return math.sqrt(squared / own.count) if squared > noise else 0.0
 
 
 def r_squared(moments: Moments, label: str, weights: Weights) -> float | None:
@@ -54,20 +65,23 @@ def standard_errors(moments: Moments, label: str, weights: Weights) -> dict[Term
     """The classical standard errors of a fit; None unless it is unique and has rows to spare."""
     features = [term for term in weights if term != INTERCEPT]
     own = moments.of(features)
-    inverse, rank = _inverse_scatter(own)
+    _, strengths, directions = _decomposed(own)
     freedom = own.count - len(weights)
-    if rank < len(features) or freedom <= 0:
+    if len(strengths) < len(features) or freedom <= 0:
         return dict.fromkeys(weights)
     variance = rmse(moments, label, weights) ** 2 * own.count / freedom
-    factors = [1 / own.count + own.mean @ inverse @ own.mean, *np.diag(inverse)]
+    inverse_root = directions / strengths
+    of_intercept = 1 / own.count + np.sum((own.mean @ inverse_root) ** 2)
+    factors = [of_intercept, *np.sum(inverse_root**2, axis=1)]
     return {t: math.sqrt(variance * factor) for t, factor in zip([INTERCEPT, *features], factors)}
 
 
-def _inverse_scatter(moments: Moments, penalty: float = 0.0) -> tuple[np.ndarray, int]:
-    """The pseudo-inverse of the penalized scatter matrix, and the rank of the plain one."""
-    spread = np.sqrt(np.diag(moments.scatter))
-    per_unit = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
-    strengths, directions = np.linalg.eigh(moments.scatter * np.outer(per_unit, per_unit))
-    kept = strengths > _COLLINEAR
-    scaled = directions[:, kept] * per_unit[:, None]
-    return scaled / (strengths[kept] + penalty) @ scaled.T, int(kept.sum())
+def _decomposed(moments: Moments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The singular value decomposition of the standardized root, its directions in own units.
+
+    Only directions that are as weak as the rounding errors of so many terms count as collinear.
+    """
+    factors = per_unit(np.linalg.norm(moments.root, axis=0))
+    components, strengths, directions = np.linalg.svd(moments.root * factors, full_matrices=False)
+    kept = strengths > 16 * EPSILON * max(len(factors), 16) ** 2 * strengths.max(initial=0)
+    return components[:, kept], strengths[kept], directions[kept].T * factors[:, None]

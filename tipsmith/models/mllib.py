@@ -1,8 +1,9 @@
 """Tip models as MLlib pipelines, for what ``models.training`` does not cover.
 
-That is categories with no natural limit, such as zones and license codes, where MLlib turns from
-the normal equations to an iterative solver beyond 4,096 features; L1 penalties; and handing a
-``PipelineModel`` to other tools.
+That is categories with very many values or with nulls, such as zones and license codes; L1
+penalties; other learners; and handing a ``PipelineModel`` to other tools. MLlib keeps a category's
+values on the driver, so they are counted first. Beyond 4,096 features it turns from the normal
+equations to an iterative solver, so a fit that ran out of iterations is refused.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tipsmith.errors import NotConvergedError, TooManyValuesError
 from tipsmith.functions.draws import fold_of
 from tipsmith.functions.numbers import is_finite
 from tipsmith.functions.sql_text import quoted
@@ -36,6 +38,8 @@ from tipsmith.operators.validation import Features
 LASSO_FEATURES = tuple(name for name in MEASURES if name != TIPS)
 LASSO_PENALTY = 0.05
 ZONE_MODEL_CATEGORIES = (LICENSE, *ZONES, "pickup_hour", "pickup_day_of_week")
+MAX_ITERATIONS = 5000
+MAX_CATEGORY_VALUES = 1_000_000
 
 # Complete blocks of indicators make the normal equations singular. A ridge this slight leaves
 # the errors as they are, and keeps the weights from growing huge and cancelling each other.
@@ -44,7 +48,8 @@ _STABILIZER = 1e-9
 
 def linear_regression(**settings: Any) -> LinearRegression:
     """Least squares of the tip on ``features`` with an intercept. ``settings`` are MLlib's."""
-    return LinearRegression(**{"labelCol": TIPS, "regParam": _STABILIZER, **settings})
+    defaults = {"labelCol": TIPS, "regParam": _STABILIZER, "maxIter": MAX_ITERATIONS, "tol": 1e-9}
+    return LinearRegression(**defaults | settings)
 
 
 def tip_pipeline(
@@ -99,7 +104,19 @@ def zone_model_features(trips: DataFrame) -> Features:
 
 def fit_pipeline(pipeline: Pipeline, rows: DataFrame) -> PipelineModel | None:
     """The fitted pipeline, or None without rows."""
-    return None if rows.isEmpty() else pipeline.fit(rows)
+    n_rows, n_values = _measure(pipeline, rows)
+    if not n_rows:
+        return None
+    if n_values > MAX_CATEGORY_VALUES:
+        raise TooManyValuesError(
+            f"The categories have about {n_values} values, and MLlib's indexer would bring them all"
+            f" to the driver. At most {MAX_CATEGORY_VALUES} are allowed."
+        )
+    model = pipeline.fit(rows)
+    last = model.stages[-1]
+    if getattr(last, "hasSummary", False) and last.summary.totalIterations >= last.getMaxIter():
+        raise NotConvergedError(f"The fit did not settle within {last.getMaxIter()} iterations.")
+    return model
 
 
 def predict(model: Transformer | None, rows: DataFrame) -> DataFrame:
@@ -132,6 +149,19 @@ def lasso(
     return fit_coefficients(trips, features, **settings)
 
 
+def _measure(pipeline: Pipeline, rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and roughly that of the values that the indexers would list."""
+    names = []
+    for stage in pipeline.getStages():
+        if isinstance(stage, StringIndexer) and stage.isSet(stage.inputCols):
+            names += [name.removesuffix("_text") for name in stage.getInputCols()]
+        elif isinstance(stage, StringIndexer):
+            names.append(stage.getInputCol())
+    distinct = (F.approx_count_distinct(quoted(name)) for name in names)
+    n_rows, *n_values = rows.agg(F.count("*"), *distinct).first()
+    return n_rows, sum(n_values)
+
+
 def _indicator_stages(names: Sequence[str]) -> tuple[list, list[str]]:
     if not names:
         return [], []

@@ -6,15 +6,16 @@ held-out error follows from those.
 """
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipsmith.layout import LICENSE, LICENSE_INDEX, PREDICTION, TIPS
-from tipsmith.models.least_squares import least_squares, rmse
+from tipsmith.models.least_squares import ridge_path, rmse
 from tipsmith.models.tip_model import TipModel, score_each
 from tipsmith.operators.category_moments import category_moments
 from tipsmith.operators.labels import LabelIndex, apply_chosen, frequency_indexes
@@ -46,16 +47,30 @@ class FoldFit:
 
 @dataclass(frozen=True)
 class CrossValidation:
-    """The folds' fits per penalty, and the best penalty's fit to all rows."""
+    """Per penalty, in rising order: the folds' fits, and the refit with its test error."""
 
     folds: Mapping[float, Sequence[FoldFit]]
-    best_penalty: float
-    best: Fit
+    refits: Mapping[float, FoldFit]
+
+    @property
+    def errors(self) -> dict[float, float | None]:
+        """Each penalty's mean held-out RMSE, which is None if a fold is empty."""
+        return {penalty: _mean_rmse(folds) for penalty, folds in self.folds.items()}
+
+    @property
+    def best_penalty(self) -> float:
+        """That with the lowest error, ties going to the smaller."""
+        errors = self.errors
+        return min(errors, key=lambda penalty: errors[penalty] or 0.0)
+
+    @property
+    def best(self) -> Fit:
+        return self.refits[self.best_penalty].fit
 
     @property
     def mean_rmse(self) -> float | None:
         """The best penalty's mean held-out RMSE."""
-        return _mean_rmse(self.folds[self.best_penalty])
+        return self.errors[self.best_penalty]
 
 
 def fit_tip_model(rows: DataFrame, features: Features, penalty: float = 0.0) -> Fit:
@@ -70,8 +85,8 @@ def fit_per_group(
     indexes = frequency_indexes(rows, LICENSE, group, [{number} for number in range(groups)])
     ranked = apply_chosen(indexes, rows, LICENSE, group, LICENSE_INDEX)
     numeric = [*features.continuous, LICENSE_INDEX, TIPS]
-    moments = category_moments(ranked, features.categorical, numeric, group, groups)
-    return [_fit(moments.get(i), features, index, penalty) for i, index in enumerate(indexes)]
+    moments = category_moments(ranked, features.categorical, numeric, group)
+    return [_fits(moments.get(i), features, one, [penalty])[0] for i, one in enumerate(indexes)]
 
 
 def cross_validate(
@@ -81,33 +96,64 @@ def cross_validate(
     folds: int = 3,
     penalties: Sequence[float] = (0.0,),
 ) -> CrossValidation:
-    """Try each ridge penalty on every fold and refit the best, ties going to the smaller.
+    """Try each ridge penalty on every fold, and refit it to all of them.
 
     Each fold's model ranks the licenses by its own training rows, so nothing held out leaks in.
+    Rows whose ``fold`` equals ``folds`` are test rows, on which the refits are only measured.
     """
-    subsets = [set(range(folds)) - {held_out} for held_out in (*range(folds), None)]
-    indexes = frequency_indexes(rows, LICENSE, fold, subsets)
-    ranks = [f"_rank_{place}" for place in range(len(subsets))]
-    for index, rank in zip(indexes, ranks):
-        rows = index.apply(rows, LICENSE, rank)
-    numeric = [*features.continuous, *ranks, TIPS]
-    moments = category_moments(rows, features.categorical, numeric, fold, folds)
-
-    def pooled_for(place: int, subset: Iterable[int]) -> Moments | None:
-        own = pooled(map(moments.get, sorted(subset)))
-        return own.renamed(ranks[place], LICENSE_INDEX) if own else None
-
-    def fit(place: int, penalty: float) -> Fit:
-        return _fit(pooled_for(place, subsets[place]), features, indexes[place], penalty)
+    return cross_validate_groups(rows, features, F.lit(0), 1, fold, folds, penalties)[0]
 
-    def validate(held_out: int, penalty: float) -> FoldFit:
-        fitted, unseen = fit(held_out, penalty), pooled_for(held_out, [held_out])
-        error = rmse(unseen, TIPS, fitted.model.weights) if unseen and fitted.model else None
-        return FoldFit(fitted, unseen.count if unseen else 0, error)
 
-    tried = {p: [validate(held_out, p) for held_out in range(folds)] for p in sorted(penalties)}
-    best = min(tried, key=lambda penalty: _mean_rmse(tried[penalty]) or 0.0)
-    return CrossValidation(tried, best, fit(folds, best))
+def cross_validate_groups(
+    rows: DataFrame,
+    features: Features,
+    group: Column,
+    groups: int,
+    fold: Column,
+    folds: int = 3,
+    penalties: Sequence[float] = (0.0,),
+) -> list[CrossValidation]:
+    """``cross_validate`` each ``group`` from 0 on its own rows, all in the same two scans."""
+    penalties, parts = sorted(set(map(float, penalties))), folds + 1
+    cell = group * parts + fold
+
+    def training_cells(number: int, held_out: int) -> list[int]:
+        return [number * parts + part for part in range(folds) if part != held_out]
+
+    subsets = [training_cells(number, part) for part in range(parts) for number in range(groups)]
+    indexes = list(batched(frequency_indexes(rows, LICENSE, cell, subsets), groups))
+    # The ranks seldom depend on what is held out, and equal ones share a column.
+    columns, ranks = {}, []
+    for own in indexes:
+        ranking = tuple(map(_ranking, own))
+        if ranking not in columns:
+            columns[ranking] = f"_rank_{len(columns)}"
+            rows = apply_chosen(own, rows, LICENSE, group, columns[ranking])
+        ranks.append(columns[ranking])
+    numeric = [*features.continuous, *columns.values(), TIPS]
+    moments = category_moments(rows, features.categorical, numeric, cell)
+
+    def validate(number: int, held_out: int) -> list[FoldFit]:
+        def pooled_of(cells: list[int]) -> Moments | None:
+            own = pooled(map(moments.get, cells))
+            return own and own.renamed(ranks[held_out], LICENSE_INDEX)
+
+        training = pooled_of(training_cells(number, held_out))
+        unseen = pooled_of([number * parts + held_out])
+        return [
+            FoldFit(
+                fit,
+                unseen.count if unseen else 0,
+                rmse(unseen, TIPS, fit.model.weights) if unseen and fit.model else None,
+            )
+            for fit in _fits(training, features, indexes[held_out][number], penalties)
+        ]
+
+    def search(number: int) -> CrossValidation:
+        *tried, refits = (validate(number, held_out) for held_out in range(parts))
+        return CrossValidation(dict(zip(penalties, zip(*tried))), dict(zip(penalties, refits)))
+
+    return list(map(search, range(groups)))
 
 
 def validate_folds(rows: DataFrame, features: Features, fold: Column, folds: int = 3) -> DataFrame:
@@ -134,12 +180,19 @@ def validate_folds(rows: DataFrame, features: Features, fold: Column, folds: int
     return summary.join(medians, "fold", "left")
 
 
-def _fit(own: Moments | None, features: Features, licenses: LabelIndex, penalty: float) -> Fit:
+def _fits(
+    own: Moments | None, features: Features, licenses: LabelIndex, penalties: Sequence[float]
+) -> list[Fit]:
     if own is None:
-        return Fit()
+        return [Fit()] * len(penalties)
     seen = [term for term, share in zip(own.terms, own.mean) if isinstance(term, tuple) and share]
-    weights = least_squares(own, TIPS, [*seen, *features.continuous, LICENSE_INDEX], penalty)
-    return Fit(TipModel(features, weights, licenses), own.count, rmse(own, TIPS, weights))
+    path = ridge_path(own, TIPS, [*seen, *features.continuous, LICENSE_INDEX], penalties)
+    return [Fit(TipModel(features, one, licenses), own.count, rmse(own, TIPS, one)) for one in path]
+
+
+def _ranking(index: LabelIndex) -> Hashable:
+    """Equal for short numberings that are equal. Long ones are never compared."""
+    return index if isinstance(index.labels, DataFrame) else tuple(index.labels.items())
 
 
 def _mean_rmse(folds: Sequence[FoldFit]) -> float | None:

@@ -9,29 +9,37 @@ heavy tails survive. No row is given a random number, so reruns and retried task
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipsmith.operators.moments import Moments
+from tipsmith.operators.moments import Moments, group_moments, per_unit
 
 RESAMPLES, SEED, LEVEL = 1000, 42, 0.95
 
-_EDGE = 32
+# No double lies this many steps from 0.
+_EDGE = 2840
 MAX_CELLS = (2 * _EDGE + 1) ** 2
 
 
 def cell_of(first: str, second: str) -> Column:
-    """One of at most ``MAX_CELLS`` cells of two columns whose values are of the order of 1.
+    """The cell of a row's values in two columns.
 
-    Cells are a quarter wide near 0 and widen in proportion away from it.
+    Cells are a quarter wide near 0 and widen in proportion away from it, without end, so values
+    of very different sizes never share one.
     """
 
     def step(name: str) -> str:
-        return f"int(sign({name}) * least(rint(ln(1 + abs({name})) * 4), {_EDGE}))"
+        return f"int(sign({name}) * rint(ln(1 + abs({name})) * 4))"
 
     return F.expr(f"{step(first)} * {2 * _EDGE + 1} + {step(second)}")
 
 
+def cell_moments(df: DataFrame, names: Sequence[str], cell: Column) -> list[Moments]:
+    """The moments of the cells that have rows, in the order of their numbers."""
+    found = group_moments(df, names, cell, MAX_CELLS, for_fitting=False)
+    return [found[number] for number in sorted(found)]
+
+
 def resample_means(
     cells: Sequence[Moments], resamples: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -39,13 +47,18 @@ def resample_means(
     sizes = np.array([cell.count for cell in cells])
     n, terms = int(sizes.sum()), len(cells[0].terms)
     generator = np.random.default_rng(seed)
-    drawn = generator.multinomial(n, sizes / n, size=resamples).astype(float)
-
     within = np.array([cell.scatter.ravel() / cell.count for cell in cells])
-    variances, axes = np.linalg.eigh((drawn @ within).reshape(resamples, terms, terms))
+    per_cell = np.hstack([[cell.mean for cell in cells], within])
+    totals = np.array([generator.multinomial(n, sizes / n) @ per_cell for _ in range(resamples)])
+
+    # Standardizing first keeps a term of huge variance from drowning the others in rounding.
+    covariances = totals[:, terms:].reshape(resamples, terms, terms)
+    spread = np.sqrt(np.diagonal(covariances, axis1=1, axis2=2))
+    factors = per_unit(spread)
+    variances, axes = np.linalg.eigh(covariances * factors[:, :, None] * factors[:, None, :])
     root = axes * np.sqrt(variances.clip(0))[:, None, :] @ axes.transpose(0, 2, 1)
-    noise = (root @ generator.standard_normal((resamples, terms, 1)))[:, :, 0]
-    return drawn @ np.array([cell.mean for cell in cells]) / n, noise / n
+    noise = spread * (root @ generator.standard_normal((resamples, terms, 1)))[:, :, 0]
+    return totals[:, :terms] / n, noise / n
 
 
 def spread_in_resamples(means: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

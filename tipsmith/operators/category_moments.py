@@ -1,127 +1,128 @@
 """Moments of one-hot encoded categories together with numeric columns.
 
-The products of two blocks of indicators are just a table of joint counts. Each task tallies those
-tables over its Arrow batches without ever building a vector, and Spark adds up the tasks' tallies.
-What leaves a task depends on the number of terms, not on its rows.
+The products of two blocks of indicators are just a table of joint counts. Each task tallies the
+cells of those tables that its rows fall in, without ever building a vector, and Spark adds up the
+tallies. Only values that occur get a term, and nothing has to list them beforehand. The driver
+ends up with one square matrix of the terms per group.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate, combinations
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipsmith.errors import TooManyValuesError
-from tipsmith.functions.sql_text import literal, position_among, quoted
-from tipsmith.operators.lookups import collect_at_most
-from tipsmith.operators.moments import Moments, Spans, spans_of, symmetric
-from tipsmith.operators.profiling import value_counts
+from tipsmith.functions.sql_text import quoted
+from tipsmith.operators.moments import Axes, Moments, ProductSums, precise_moments, symmetric
 
-# The calendar has 388 indicators besides its years. Wider models are for ``models.mllib``.
-MAX_INDICATORS = 2048
+ROWS_PER_TALLY = 250_000
 
-# A column within this span gets a place for every integer in it, which saves listing its values.
-_NARROW_SPAN = 64
+# A cell names two terms, each by its column and value. Column 0 is the constant 1, the numeric
+# columns follow, and then the categorical ones. Two more first columns mark a number's extremes.
+_CELL = ("group", "a", "a_value", "b", "b_value")
+_GREATEST, _MINUS_LEAST = -1, -2
 
 
 def category_moments(
-    rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str], group: Column, groups: int
+    rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str], group: Column
 ) -> dict[int, Moments]:
-    """Per ``group`` from 0 that has rows: the moments of ``numeric``, then of the indicators.
+    """Per integer ``group`` that has rows: the moments of ``numeric``, then of the indicators.
 
     Every column must be filled in every row. The categorical ones must be integers.
     """
-    grouped = rows.withColumn("_group", group.cast("int"))
-    outlines = grouped.groupBy("_group").agg(
-        spans_of(numeric).alias("spans"),
-        spans_of(categorical).alias("category_spans"),
-        F.expr(f"array({', '.join(f'avg({quoted(name)})' for name in numeric)}) AS means"),
-    )
-    outlines = {row[0]: row for row in collect_at_most(outlines, groups, "groups")}
-    if not outlines:
-        return {}
-
-    candidates = _candidates(rows, categorical, [row.category_spans for row in outlines.values()])
-    located = {name: position_among(name, values) for name, values in candidates.items()}
-    indicators = [(name, value) for name, (_, values) in located.items() for value in values]
-    if len(indicators) > MAX_INDICATORS:
-        raise TooManyValuesError(
-            f"The categories have {len(indicators)} values, and at most {MAX_INDICATORS} fit here."
-            " Name fewer categorical features, or use tipsmith.models.mllib."
-        )
-
-    # Summing around the means keeps a large mean from swamping a small variance.
-    origin = np.median([row.means for row in outlines.values()], axis=0)
-    inputs = grouped.selectExpr(
-        "_group",
-        *(f"smallint({position}) AS c{i}" for i, (position, _) in enumerate(located.values())),
-        *(f"{quoted(name)} - {literal(origin[i])} AS x{i}" for i, name in enumerate(numeric)),
-    )
-    tally = _tally(groups, [len(values) for _, values in located.values()], len(numeric))
-    cells = (
-        inputs.mapInArrow(tally, "cell bigint, total double")
-        .groupBy("cell")
-        .agg(F.sum("total").alias("total"))
-        .toArrow()
+    inputs = rows.select(
+        group.cast("int").alias("group"),
+        *(F.expr(f"double({quoted(name)}) AS x{i}") for i, name in enumerate(numeric)),
+        *(F.expr(f"{quoted(name)} AS c{i}") for i, name in enumerate(categorical)),
     )
+    schema = ", ".join([*(f"{name} bigint" for name in _CELL), "total double"])
+    total = F.when(F.col("a") < 0, F.max("total")).otherwise(F.sum("total")).alias("total")
+
+    def scan(axes: Mapping[int, Axes] | None) -> dict[int, ProductSums]:
+        tallies = inputs.mapInArrow(_tally(len(numeric), axes or {}), schema)
+        return _product_sums(tallies.groupBy(*_CELL).agg(total).toArrow(), categorical, numeric)
+
+    return precise_moments(scan)
+
+
+def _product_sums(
+    cells: pa.Table, categorical: Sequence[str], numeric: Sequence[str]
+) -> dict[int, ProductSums]:
+    group, a, a_value, b, b_value, total = (column.to_numpy() for column in cells.columns)
+    terms, row, column = list(numeric), a.copy(), b.copy()
+    for number, name in enumerate(categorical, 1 + len(numeric)):
+        values = np.unique(b_value[(a == 0) & (b == number)])
+        for places, owner, value in ((row, a, a_value), (column, b, b_value)):
+            own = owner == number
+            places[own] = 1 + len(terms) + np.searchsorted(values, value[own])
+        terms += [(name, value) for value in values.tolist()]
+
+    def sums_of(own: np.ndarray) -> ProductSums:
+        # The two extra rows, which are indexed from the end, take the extremes.
+        table = np.zeros((3 + len(terms), 1 + len(terms)))
+        table[row[own], column[own]] = total[own]
+        # An indicator is its own square.
+        indicators = np.arange(1 + len(numeric), 1 + len(terms))
+        table[indicators, indicators] = table[0, indicators]
+        spans = np.column_stack([-table[_MINUS_LEAST], table[_GREATEST]])[1 : 1 + len(numeric)]
+        return ProductSums(tuple(terms), symmetric(table[:-2]), spans)
+
+    return {number: sums_of(group == number) for number in np.unique(group).tolist()}
 
-    terms, origin = [*numeric, *indicators], np.pad(origin, (0, len(indicators)))
-    products = np.zeros((groups, 1 + len(terms), 1 + len(terms)))
-    products.flat[cells["cell"].to_numpy()] = cells["total"].to_numpy()
-    return {
-        number: Moments.from_products(terms, symmetric(products[number]), origin, outline.spans)
-        for number, outline in outlines.items()
-    }
-
-
-def _candidates(
-    rows: DataFrame, names: Sequence[str], spans_by_group: Sequence[Spans]
-) -> dict[str, list[int]]:
-    """Per column, a short list that has all its values."""
-    found = {}
-    for name, spans in zip(names, zip(*spans_by_group)):
-        low, high = min(map(min, spans)), max(map(max, spans))
-        found[name] = list(range(low, high + 1)) if high - low < _NARROW_SPAN else []
-    scattered = [name for name in names if not found[name]]
-    if scattered:
-        listed = collect_at_most(value_counts(rows, scattered), MAX_INDICATORS, "category values")
-        for row in listed:
-            found[row.column_name].append(row.number)
-    return {name: sorted(values) for name, values in found.items()}
-
-
-def _tally(groups: int, widths: Sequence[int], numbers: int) -> Callable:
+
+def _tally(numbers: int, axes: Mapping[int, Axes]) -> Callable:
     """The task's function. It uses nothing of this package, so executors need not install it."""
-    dense = 1 + numbers
-    *starts, size = accumulate(widths, initial=dense)
-    blocks = [slice(start, start + width) for start, width in zip(starts, widths)]
+    dense, at_once = 1 + numbers, ROWS_PER_TALLY
+    maps = {group: (one.origin, one.forward) for group, one in axes.items()}
+
+    def cells_of(group: int, rows: pa.RecordBatch) -> Iterator[tuple]:
+        x = np.stack([column.to_numpy() for column in rows.columns[1:dense]])
+        yield _GREATEST, 0, np.arange(1, dense), 0, x.max(axis=1)
+        yield _MINUS_LEAST, 0, np.arange(1, dense), 0, -x.min(axis=1)
+        if group in maps:
+            origin, forward = maps[group]
+            x = forward.T @ (x - origin[:, None])
+        x = np.vstack([np.ones(rows.num_rows), x])
+        upper = np.triu_indices(dense)
+        yield upper[0], 0, upper[1], 0, (x @ x.T)[upper]
+
+        encoded = (column.dictionary_encode() for column in rows.columns[dense:])
+        blocks = [
+            (number, one.dictionary.to_numpy(), one.indices.to_numpy().astype(np.int64))
+            for number, one in enumerate(encoded, dense)
+        ]
+        for number, values, codes in blocks:
+            sums = np.stack([np.bincount(codes, weights) for weights in x])
+            yield np.arange(dense)[:, None], 0, number, values, sums
+        for (a, a_values, a_codes), (b, b_values, b_codes) in combinations(blocks, 2):
+            joint = a_codes * len(b_values) + b_codes
+            if len(a_values) * len(b_values) > at_once:
+                filled, counts = np.unique(joint, return_counts=True)
+            else:
+                counts = np.bincount(joint)
+                filled, counts = np.flatnonzero(counts), counts[counts > 0]
+            yield a, a_values[filled // len(b_values)], b, b_values[filled % len(b_values)], counts
+
+    def tally_of(pending: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.concat_batches(pending)
+        groups = rows["group"].to_numpy()
+        for group in np.unique(groups).tolist():
+            own = rows.filter(groups == group)
+            parts = (np.broadcast_arrays(group, *cells) for cells in cells_of(group, own))
+            *names, totals = (np.concatenate(column, axis=None) for column in zip(*parts))
+            columns = [*(name.astype(np.int64) for name in names), totals.astype(float)]
+            yield pa.record_batch(columns, [*_CELL, "total"])
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((groups, size, size))
+        pending = []
         for batch in batches:
-            columns = [column.to_numpy() for column in batch.columns]
-            group, *codes = (column.astype(np.intp) for column in columns[: 1 + len(widths)])
-            values = np.stack([np.ones(batch.num_rows), *columns[1 + len(widths) :]])
-            for number in np.unique(group):
-                own = values[:, group == number]
-                products[number, :dense, :dense] += np.triu(own @ own.T)
-
-            grouped = [group * width + code for width, code in zip(widths, codes)]
-            for block, width, places in zip(blocks, widths, grouped):
-                for row, weights in enumerate(values):
-                    sums = np.bincount(places, weights, groups * width)
-                    products[:, row, block] += sums.reshape(groups, width)
-            for a, b in combinations(range(len(widths)), 2):
-                shape = (groups, widths[a], widths[b])
-                counts = np.bincount(grouped[a] * widths[b] + codes[b], minlength=np.prod(shape))
-                products[:, blocks[a], blocks[b]] += counts.reshape(shape)
-
-        # An indicator is its own square.
-        diagonal = np.arange(dense, size)
-        products[:, diagonal, diagonal] = products[:, 0, dense:]
-        filled = np.flatnonzero(products)
-        yield pa.record_batch({"cell": filled, "total": products.flat[filled]})
+            pending.append(batch)
+            if sum(map(len, pending)) >= at_once:
+                yield from tally_of(pending)
+                pending = []
+        if pending:
+            yield from tally_of(pending)
 
     return tally

@@ -14,7 +14,7 @@ from tipsmith.operators import bootstrap
 from tipsmith.operators.columns import COLUMN_NUMBER, VALUE, name_columns, stack
 from tipsmith.operators.grouping import with_overall
 from tipsmith.operators.lookups import join_null_safe
-from tipsmith.operators.moments import group_moments, pooled
+from tipsmith.operators.moments import pooled
 from tipsmith.operators.quantiles import exact_quantiles, values_at_ranks
 from tipsmith.operators.ranking import top_per_group
 from tipsmith.operators.sketches import approx_quantiles
@@ -138,8 +138,7 @@ def metric_intervals(
         TIPS, RESIDUAL, f"{TIPS} * {TIPS} AS tips_squared", f"{RESIDUAL} * {RESIDUAL} AS loss"
     )
     cell = bootstrap.cell_of(TIPS, RESIDUAL)
-    by_cell = group_moments(rows, [TIPS, "tips_squared", "loss"], cell, bootstrap.MAX_CELLS)
-    cells = [by_cell[key] for key in sorted(by_cell)]
+    cells = bootstrap.cell_moments(rows, [TIPS, "tips_squared", "loss"], cell)
     metrics = dict.fromkeys(["rmse", "r2"], (None, None, None))
     if cells:
         whole = pooled(cells)

@@ -10,7 +10,6 @@ from tipsmith.functions.numbers import is_finite, varies
 from tipsmith.functions.sql_text import literal, quoted
 from tipsmith.operators import bootstrap
 from tipsmith.operators.grouping import with_overall
-from tipsmith.operators.moments import group_moments
 from tipsmith.sources.inputs import local_table
 
 BAND_POINTS = 100
@@ -61,8 +60,8 @@ def fit_line_band(
         }
     ).withColumns({"_uu": F.expr("_u * _u"), "_ue": F.expr("_u * _e")})
     cell = F.col(key) if key else bootstrap.cell_of("_u", "_e")
-    cells = group_moments(scaled, ["_u", "_uu", "_e", "_ue"], cell, bootstrap.MAX_CELLS)
-    means, noise = bootstrap.resample_means([cells[c] for c in sorted(cells)], resamples, seed)
+    cells = bootstrap.cell_moments(scaled, ["_u", "_uu", "_e", "_ue"], cell)
+    means, noise = bootstrap.resample_means(cells, resamples, seed)
     variance, usable = bootstrap.spread_in_resamples(means, noise)
     u, _, e, ue = (means + noise)[usable].T
     tilt = (ue - u * e) / variance[usable]

@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tipsmith.errors import TooManyValuesError
+from tipsmith.functions.draws import row_hash
 from tipsmith.session import checkpoint
 
 MAX_MONTHS = 12_000
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 2**20
-SALTS = 64
+HOT_KEYS = 1000
+SALTS = 256
+BLOOM_WORDS = 2**20
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
@@ -44,15 +47,37 @@ def join_lookup(
 ) -> DataFrame:
     """Join many rows to a table with one row per key. Null matches null.
 
-    The table is measured and, if small, broadcast. Otherwise both sides are shuffled with a salt,
-    which spreads a key that holds a large share of the rows over many tasks.
+    The table is measured and, if small, broadcast. Otherwise both sides are shuffled. The rows of
+    the ``HOT_KEYS`` most frequent keys are then spread by a salt; only their entries are copied.
     """
     head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
         small = rows.sparkSession.createDataFrame(head, lookup.schema.toNullable())
         return join_null_safe(rows, F.broadcast(small), keys, how)
 
+    key = row_hash(keys)
+    counts = rows.groupBy(key.alias("key")).count().orderBy(F.desc("count"), "key")
+    hot = ", ".join(f"bigint('{row.key}')" for row in counts.take(HOT_KEYS)) or "NULL"
+    salts = F.expr(f"if(_key IN ({hot}), {SALTS}, 1)")
     # A task's number is the same when it is retried, unlike a random salt.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = checkpoint(lookup).withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
-    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_key", key).withColumn("_salt", F.spark_partition_id() % salts)
+    copies = checkpoint(lookup).withColumn("_key", key)
+    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_key")
+    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_key", "_salt")
+
+
+def possibly_among(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that equal one of ``others``, and a few that do not, without shuffling ``rows``.
+
+    A Bloom filter of ``others`` is broadcast. It never has more than ``BLOOM_WORDS`` words, which
+    suit some ten million rows; more than that only let more of the unequal rows through.
+    """
+    digest = row_hash(others.columns)
+    word = F.shiftrightunsigned(digest, 32) % BLOOM_WORDS
+    places = (F.shiftrightunsigned(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(4))
+    one = F.lit(1).cast("long")
+    single = (F.call_function("shiftleft", one, place) for place in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), single)
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), all_set, "left_semi")

@@ -1,85 +1,152 @@
 """Counts, means and co-moments: all that least squares and correlation need to know of the rows.
 
-Spark sums them per group in one scan. Their size depends on the number of columns alone, and the
-moments of several groups add up to those of their union. Folds, penalties, feature subsets and
-growing windows of months are therefore all answered without reading the rows again.
+Spark sums them per group. Their size depends on the number of columns alone, and the moments of
+several groups add up to those of their union. Folds, penalties, feature subsets and growing windows
+of months are therefore all answered without reading the rows again.
+
+Sums of products lose digits where a mean is large, or where one wild row dominates several columns.
+The first scan shows whether that has happened. If so, a second scan sums each group along its own
+principal axes, around its own mean, which loses nothing.
 """
 
-from collections.abc import Hashable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from itertools import combinations, combinations_with_replacement
+from functools import cached_property, reduce
+from itertools import batched, combinations, combinations_with_replacement
 from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tipsmith.functions.numbers import finite_sql, is_finite, is_finite_sql
-from tipsmith.functions.sql_text import literal, quoted
-from tipsmith.operators.lookups import MAX_MONTHS, collect_at_most
+from tipsmith.functions.sql_text import quoted
+from tipsmith.operators.lookups import MAX_MONTHS, collect_at_most, join_null_safe
 from tipsmith.sources.inputs import local_table
 
 # A numeric column's name, or (column, value) for the 0/1 indicator of a category's value.
 Term = str | tuple[str, int]
-# The least and the greatest value of each of some columns.
-Spans = Sequence[Sequence[float]]
 
-_ORIGIN_ROWS = 101
-_MAX_CORRELATED = 13
+EPSILON = np.finfo(float).eps
+
+_CORRELATED_PER_BLOCK = 6
 
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """``scatter[i, j]`` sums the products of term i's and term j's deviations from their means."""
+    """``root`` has a column per term, and stands in for the rows' deviations from their means.
+
+    It has the same sums of products as they do, and keeps twice as many digits as those sums.
+    """
 
     terms: tuple[Term, ...]
     count: int
     mean: np.ndarray
-    scatter: np.ndarray
+    root: np.ndarray
 
-    @classmethod
-    def from_products(
-        cls, terms: Sequence[Term], products: np.ndarray, origin: np.ndarray, spans: Spans
-    ) -> "Moments":
-        """From the summed products of the rows ``(1, *(terms - origin))``.
-
-        Rounding gives a constant a tiny variance, which a fit would take for a signal. The
-        ``spans`` of the leading terms tell exactly which of them are constant.
-        """
-        count, sums = products[0, 0], products[0, 1:]
-        mean = origin + sums / count
-        scatter = products[1:, 1:] - np.outer(sums, sums) / count
-        varies = np.diag(scatter) > 0
-        for place, (least, greatest) in enumerate(spans):
-            if least == greatest:
-                mean[place], varies[place] = least, False
-        return cls(tuple(terms), round(count), mean, scatter * np.outer(varies, varies))
+    @cached_property
+    def scatter(self) -> np.ndarray:
+        """Entry i, j sums the products of term i's and term j's deviations from their means."""
+        return self.root.T @ self.root
 
     def __add__(self, other: "Moments") -> "Moments":
         count, gap = self.count + other.count, other.mean - self.mean
-        between = np.outer(gap, gap) * (self.count * other.count / count)
-        mean = self.mean + gap * (other.count / count)
-        return Moments(self.terms, count, mean, self.scatter + other.scatter + between)
+        root = np.vstack([self.root, other.root, gap * np.sqrt(self.count * other.count / count)])
+        if len(root) > 3 * len(self.terms):
+            root = np.linalg.qr(root, mode="r")
+        return Moments(self.terms, count, self.mean + gap * (other.count / count), root)
 
     def of(self, terms: Sequence[Term]) -> "Moments":
         """The moments of some of the terms, in the given order."""
         places = {term: place for place, term in enumerate(self.terms)}
         chosen = [places[term] for term in terms]
-        scatter = self.scatter[np.ix_(chosen, chosen)]
-        return Moments(tuple(terms), self.count, self.mean[chosen], scatter)
+        return Moments(tuple(terms), self.count, self.mean[chosen], self.root[:, chosen])
 
     def renamed(self, old: Term, new: Term) -> "Moments":
         return replace(self, terms=tuple(new if term == old else term for term in self.terms))
 
     def to_json(self) -> dict:
-        arrays = {"mean": self.mean.tolist(), "scatter": self.scatter.tolist()}
+        arrays = {"mean": self.mean.tolist(), "root": self.root.tolist()}
         return {"terms": list(self.terms), "count": self.count, **arrays}
 
     @classmethod
     def from_json(cls, stored: Mapping) -> "Moments":
-        arrays = np.array(stored["mean"]), np.array(stored["scatter"])
-        return cls(tuple(stored["terms"]), stored["count"], *arrays)
+        terms = tuple(stored["terms"])
+        root = np.reshape(stored["root"], (-1, len(terms)))
+        return cls(terms, stored["count"], np.array(stored["mean"]), root)
+
+
+@dataclass(frozen=True, eq=False)
+class Axes:
+    """Coordinates ``(x - origin) @ forward``, from which ``back`` leads to ``x - origin`` again."""
+
+    origin: np.ndarray
+    forward: np.ndarray
+    back: np.ndarray
+
+
+@dataclass(frozen=True, eq=False)
+class ProductSums:
+    """A group's summed products of ``(1, *terms)``, the numeric terms first.
+
+    ``spans`` has the least and greatest value of each numeric term. Rounding gives a constant a
+    tiny variance, which a fit would take for a signal; the spans tell exactly which are constant.
+    """
+
+    terms: tuple[Term, ...]
+    products: np.ndarray
+    spans: np.ndarray
+
+    def is_precise(self, for_fitting: bool) -> bool:
+        """Whether enough digits are left: of the variances, and for a fit of every direction."""
+        varying = np.flatnonzero(self.spans[:, 0] < self.spans[:, 1])
+        scatter = self._scatter()[np.ix_(varying, varying)]
+        squares = np.diag(self.products)[1 + varying]
+        if not np.all(np.diag(scatter) > (1e-3 if for_fitting else 1e-7) * squares):
+            return False
+        return not for_fitting or bool(np.all(_principal_axes(scatter)[0] > 1e-7))
+
+    def axes(self) -> Axes:
+        """The numeric terms' principal axes, as well as these sums can tell."""
+        n = len(self.spans)
+        varies, scatter = self.spans[:, 0] < self.spans[:, 1], self._scatter()[:n, :n]
+        noise = 1e4 * EPSILON * np.diag(self.products)[1 : 1 + n]
+        spread = np.sqrt(np.diag(scatter).clip(0) + noise) * varies
+        _, rotation = _principal_axes(scatter, spread)
+        mean = self.products[0, 1 : 1 + n] / self.products[0, 0]
+        return Axes(mean, per_unit(spread)[:, None] * rotation, rotation.T * spread)
+
+    def moments(self, axes: Axes | None = None) -> Moments:
+        """The moments, given the axes along which the numeric terms were summed, if any."""
+        n, constant = len(self.spans), np.flatnonzero(self.spans[:, 0] == self.spans[:, 1])
+        mean, scatter = self.products[0, 1:] / self.products[0, 0], self._scatter()
+        spread = np.sqrt(np.diag(scatter).clip(0))
+        if axes is None:
+            spread[constant] = 0
+        strengths, directions = _principal_axes(scatter, spread)
+        kept = strengths > 16 * len(strengths) * EPSILON * strengths.max()
+        root = (directions[:, kept] * np.sqrt(strengths[kept])).T * spread
+        if axes is not None:
+            mean[:n], root[:, :n] = axes.origin + mean[:n] @ axes.back, root[:, :n] @ axes.back
+        mean[constant] = self.spans[constant, 0]
+        return Moments(self.terms, round(self.products[0, 0]), mean, root)
+
+    def _scatter(self) -> np.ndarray:
+        count, sums = self.products[0, 0], self.products[0, 1:]
+        return self.products[1:, 1:] - np.outer(sums, sums / count)
+
+
+def precise_moments(
+    scan: Callable[[Mapping[Hashable, Axes] | None], Mapping[Hashable, ProductSums]],
+    for_fitting: bool = True,
+) -> dict[Hashable, Moments]:
+    """Each group's moments from a ``scan``, which is repeated along better axes if need be."""
+    first = scan(None)
+    if all(sums.is_precise(for_fitting) for sums in first.values()):
+        return {group: sums.moments() for group, sums in first.items()}
+    axes = {group: sums.axes() for group, sums in first.items()}
+    return {group: sums.moments(axes[group]) for group, sums in scan(axes).items()}
 
 
 def pooled(groups: Iterable[Moments | None]) -> Moments | None:
@@ -88,9 +155,9 @@ def pooled(groups: Iterable[Moments | None]) -> Moments | None:
     return reduce(add, present) if present else None
 
 
-def spans_of(names: Sequence[str]) -> Column:
-    """Aggregate: the ``Spans`` of columns of one type."""
-    return F.expr(f"array({', '.join(f'array(min({n}), max({n}))' for n in map(quoted, names))})")
+def per_unit(spread: np.ndarray) -> np.ndarray:
+    """The factors that standardize terms, 0 for a constant."""
+    return np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
 
 
 def product_sums(columns: Sequence[str], weight: str | None = None) -> Column:
@@ -116,21 +183,32 @@ def product_matrix(sums: Sequence[float], size: int) -> np.ndarray:
 
 
 def group_moments(
-    df: DataFrame, names: Sequence[str], by: Column | None = None, max_groups: int = MAX_MONTHS
+    df: DataFrame,
+    names: Sequence[str],
+    by: Column | None = None,
+    max_groups: int = MAX_MONTHS,
+    for_fitting: bool = True,
 ) -> dict[Hashable, Moments]:
-    """Per value of ``by``, the moments of the rows in which all the columns are finite."""
+    """Per value of ``by``, the moments of the rows in which all the columns are finite.
+
+    No group's rows affect another group's moments, and neither does the order of the rows.
+    """
     group = F.lit(None).cast("int") if by is None else by
-    values = {f"x{i}": f"double({quoted(name)})" for i, name in enumerate(names)}
+    xs = [f"x{i}" for i in range(len(names))]
     rows = df.where(is_finite(*names)).select(
-        group.alias("_group"), *(F.expr(f"{value} AS {x}") for x, value in values.items())
+        group.alias("_group"), *(F.expr(f"double({quoted(n)}) AS {x}") for n, x in zip(names, xs))
     )
-    origin = _point_inside(rows.drop("_group"))
-    shifted = [f"({x} - {literal(center)})" for x, center in zip(values, origin)]
-    sums = rows.groupBy("_group").agg(product_sums(["1D", *shifted]), spans_of(list(values)))
-    return {
-        key: Moments.from_products(names, product_matrix(products, 1 + len(names)), origin, spans)
-        for key, products, spans in collect_at_most(sums, max_groups, "groups to summarize")
-    }
+    spans = F.expr(f"array({', '.join(f'array(min({x}), max({x}))' for x in xs)})")
+
+    def scan(axes: Mapping[Hashable, Axes] | None) -> dict[Hashable, ProductSums]:
+        source, summed = (rows, xs) if axes is None else _along_axes(rows, xs, axes)
+        sums = source.groupBy("_group").agg(product_sums(["1D", *summed]), spans)
+        return {
+            key: ProductSums(tuple(names), product_matrix(products, 1 + len(xs)), np.array(span))
+            for key, products, span in collect_at_most(sums, max_groups, "groups to summarize")
+        }
+
+    return precise_moments(scan, for_fitting)
 
 
 def moments(df: DataFrame, names: Sequence[str]) -> Moments | None:
@@ -141,38 +219,62 @@ def moments(df: DataFrame, names: Sequence[str]) -> Moments | None:
 def correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every two columns, over the rows in which both are finite.
 
-    Rows are grouped by which columns they have. Each pair then pools the groups that have both,
-    so that a row is read once and not once per pair.
+    A scan covers two blocks of six columns, and so all columns of a table with up to twelve.
     """
-    if len(names) > _MAX_CORRELATED:
-        raise ValueError(f"Correlate at most {_MAX_CORRELATED} columns at a time.")
+    blocks, found = list(batched(names, _CORRELATED_PER_BLOCK)), {}
+    for some in [a + b for a, b in combinations(blocks, 2)] or blocks:
+        found |= _correlations(df, some)
+    return local_table(
+        df.sparkSession,
+        ((*pair, *found[pair]) for pair in combinations(names, 2)),
+        "column_a string, column_b string, n_trips bigint, correlation double",
+    )
+
+
+def _correlations(df: DataFrame, names: Sequence[str]) -> dict[tuple[str, str], tuple]:
+    """Rows are grouped by which columns they have, and a pair pools the groups that have both."""
     present = " + ".join(f"if({is_finite_sql(name)}, {1 << i}, 0)" for i, name in enumerate(names))
     filled = df.selectExpr(
         f"{present} AS _present",
         *(f"coalesce({finite_sql(name)}, 0D) AS {quoted(name)}" for name in names),
     )
-    patterns = group_moments(filled, names, F.col("_present"), 1 << len(names))
+    patterns = group_moments(filled, names, F.col("_present"), 1 << len(names), for_fitting=False)
 
     def correlate(i: int, j: int) -> tuple:
         pair, both = [names[i], names[j]], 1 << i | 1 << j
         found = pooled(one.of(pair) for has, one in sorted(patterns.items()) if has & both == both)
         if found is None:
-            return *pair, 0, None
+            return 0, None
         spread = np.sqrt(np.diag(found.scatter)).prod()
-        value = float(np.clip(found.scatter[0, 1] / spread, -1, 1)) if spread else None
-        return *pair, found.count, value
+        return found.count, float(np.clip(found.scatter[0, 1] / spread, -1, 1)) if spread else None
 
-    return local_table(
-        df.sparkSession,
-        (correlate(i, j) for i, j in combinations(range(len(names)), 2)),
-        "column_a string, column_b string, n_trips bigint, correlation double",
-    )
+    return {(names[i], names[j]): correlate(i, j) for i, j in combinations(range(len(names)), 2)}
 
 
-def _point_inside(numbers: DataFrame) -> np.ndarray:
-    """An origin for sums of products, so that a large mean cannot swamp a small variance.
+def _along_axes(
+    rows: DataFrame, xs: Sequence[str], axes: Mapping[Hashable, Axes]
+) -> tuple[DataFrame, list[str]]:
+    """The rows with their coordinates along their own group's axes, and those columns' names."""
+    arrays = StructType.fromDDL("origin array<double>, forward array<double>")
+    table = local_table(
+        rows.sparkSession,
+        ((key, one.origin.tolist(), one.forward.ravel().tolist()) for key, one in axes.items()),
+        StructType([rows.schema["_group"], *arrays]).toNullable(),
+    )
+    places = range(len(xs))
+    coordinates = {
+        f"z{j}": F.expr(
+            " + ".join(f"({xs[i]} - origin[{i}]) * forward[{i * len(xs) + j}]" for i in places)
+        )
+        for j in places
+    }
+    joined = join_null_safe(rows, F.broadcast(table), ["_group"])
+    return joined.withColumns(coordinates), list(coordinates)
 
-    Any point among the data serves, and it affects nothing but rounding.
-    """
-    probe = numbers.take(_ORIGIN_ROWS)
-    return np.median(probe, axis=0) if probe else np.zeros(len(numbers.columns))
+
+def _principal_axes(
+    scatter: np.ndarray, spread: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvalues and eigenvectors of the standardized scatter."""
+    factors = per_unit(np.sqrt(np.diag(scatter)) if spread is None else spread)
+    return np.linalg.eigh(scatter * np.outer(factors, factors))
