@@ -48,15 +48,41 @@ def fail_commits(monkeypatch):
 
 
 def test_landing_again_adds_new_months_and_changes_nothing_else(spark, landed):
-    before = files_under(landed.root, "trips_*/*/*.parquet")
+    before = files_under(landed.root, "trips_*/*.parquet")
     assert land_trips(reopened(landed), frame(spark, TRIPS, LANDED)) == {}
-    assert files_under(landed.root, "trips_*/*/*.parquet") == before
+    assert files_under(landed.root, "trips_*/*.parquet") == before
 
     more = [*TRIPS, trip(5, "2021-08")]
     assert land_trips(reopened(landed), frame(spark, more, LANDED)) == {"2021-08": 1}
     assert_same_rows(reopened(landed).landed.read().collect(), frame(spark, more, LANDED).collect())
 
 
+def test_other_rows_of_a_landed_month_are_refused_or_appended_once(spark, lake):
+    halves = [frame(spark, [trip(number, "2021-07")] * 2, LANDED) for number in (1, 2)]
+    land_trips(lake, halves[0])
+    with pytest.raises(OutputExistsError, match="2021-07 has landed with other rows"):
+        land_trips(reopened(lake), halves[1])
+    assert land_trips(reopened(lake), halves[1], append=True) == {"2021-07": 2}
+    for again in (*halves, halves[0].union(halves[1])):
+        assert land_trips(reopened(lake), again, append=True) == {}
+    assert [report.rows for report in cleaning.clean_months(reopened(lake))] == [4]
+    with pytest.raises(OutputExistsError, match="Reissue"):
+        land_trips(reopened(lake), frame(spark, [trip(3, "2021-07")], LANDED), append=True)
+
+
+def test_unknown_columns_survive_a_reissue_and_a_merge_and_a_merge_needs_ids(spark, lake):
+    cleaning.write_cleaned(lake, frame(spark, map(as_cleaned, TRIPS), CLEANED))
+    reissues.upsert_current(lake, frame(spark, TRIPS, LANDED))
+    issue = frame(spark, [trip(1, issued_at=JULY)], REISSUED).withColumn("new.1", F.lit("kept"))
+    reissues.apply_reissues(lake, issue)
+    reissues.upsert_current(lake, issue)
+    for table in (lake.cleaned, lake.current):
+        may = spark.read.parquet(table.path("2021-05")).where("trip_id = 1")
+        assert may.select("`new.1`").collect() == [("kept",)]
+    with pytest.raises(SchemaError, match="trip_id"):
+        reissues.upsert_current(lake, issue.drop("trip_id"))
+
+
 def test_cleaning_reports_what_it_wrote(landed):
     may, june = cleaning.clean_months(landed, ["2021-06", "2021-05"])
     assert (may.month, may.landed_rows, may.rows, may.columns) == ("2021-05", 3, 3, 31)
@@ -109,11 +135,11 @@ def test_a_stopped_backfill_redoes_only_the_unfinished_month(landed, monkeypatch
         patch.setattr(cleaning, "stage_cleaned_month", stop_in_june)
         cleaning.clean_months(landed)
     assert reopened(landed).cleaned.keys() == ["2021-05", "2021-07"]
-    finished = files_under(landed.root, "cleaned_trips_2021-0[57]/*/*")
+    finished = files_under(landed.root, "cleaned_trips_2021-0[57]/*")
 
     redone = cleaning.clean_months(reopened(landed), resume=True)
     assert [report.month for report in redone] == ["2021-06"]
-    assert files_under(landed.root, "cleaned_trips_2021-0[57]/*/*") == finished
+    assert files_under(landed.root, "cleaned_trips_2021-0[57]/*") == finished
     assert_holds_cleaned(landed, TRIPS)
     counts = cleaning.reconcile_zones(reopened(landed)).select("n_landed", "n_cleaned").collect()
     assert sorted(counts) == [(1, 1), (1, 1), (3, 3)]
@@ -124,6 +150,7 @@ def test_a_month_that_loses_rows_is_not_committed(landed, monkeypatch):
     with pytest.raises(ReconciliationError, match="3 rows landed but 2 cleaned"):
         cleaning.clean_months(landed, ["2021-05"])
     assert reopened(landed).cleaned.keys() == []
+    assert not Path(landed.cleaned.path("2021-05")).exists()
 
 
 def test_usable_and_quarantined_rows_together_are_the_input(spark, lake):
@@ -139,7 +166,7 @@ def test_usable_and_quarantined_rows_together_are_the_input(spark, lake):
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0)])
 def test_issues_may_be_applied_in_any_order_and_twice(spark, lake, order):
     cleaning.write_cleaned(lake, frame(spark, map(as_cleaned, TRIPS), CLEANED))
-    untouched = files_under(lake.root, "cleaned_trips_2021-0[67]/*/*")
+    untouched = files_under(lake.root, "cleaned_trips_2021-0[67]/*")
     issues = [
         [trip(8, "2021-05", issued_at=JULY), trip(9, "2021-08", issued_at=JULY)],
         [trip(1, "2021-05", issued_at=AUGUST, tips=7.0)] * 2,
@@ -147,7 +174,7 @@ def test_issues_may_be_applied_in_any_order_and_twice(spark, lake, order):
     for number in order:
         reissues.apply_reissues(reopened(lake), frame(spark, issues[number], REISSUED))
     assert_holds_cleaned(lake, [*issues[1], *TRIPS[3:], issues[0][1]])
-    assert files_under(lake.root, "cleaned_trips_2021-0[67]/*/*") == untouched
+    assert files_under(lake.root, "cleaned_trips_2021-0[67]/*") == untouched
 
 
 def test_a_stopped_reissue_leaves_the_old_month_whole(spark, lake, monkeypatch):

@@ -11,7 +11,7 @@ from tests import brute_force
 from tests.brute_force import capped, finite_rows, read
 from tests.support import assert_same_rows, duck
 from tipsmith.layout import MEASURES
-from tipsmith.operators import sampling, sketches
+from tipsmith.operators import profiling, sampling, sketches
 from tipsmith.operators.distributions import density_curve, histogram
 from tipsmith.operators.evaluation import metric_intervals, regression_metrics
 from tipsmith.operators.lines import fit_line_band
@@ -137,6 +137,18 @@ def test_the_sampled_profile_resembles_the_whole(spark, larger_dir):
         assert {row.min_value, row.max_value} <= set(values)
 
 
+def test_a_profile_ignores_how_the_rows_are_divided(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 2)
+    rows = spark.range(900, numPartitions=7).selectExpr("1e9D + id * id AS x", "string(id) AS text")
+    assert_same_rows(
+        profiling.sampled_profile(rows).collect(),
+        profiling.sampled_profile(rows.repartition(2)).collect(),
+    )
+    moments = ["column_name", "n_rows", "n_values", "mean", "stddev", "min_value", "max_value"]
+    bundled, exact = (profiling.summary_stats(rows, exact=flag) for flag in (False, True))
+    assert_same_rows(bundled.select(moments).collect(), exact.select(moments).collect())
+
+
 def test_the_sample_of_scored_trips_is_a_tenth_of_each_month(spark, tables):
     sample = reports.sample_scored_trips(spark, tables)
     whole = spark.read.parquet(f"{tables}/scored_trips.parquet").select(sample.columns)

@@ -12,6 +12,7 @@ from tests.support import assert_same_rows
 from tipsmith import layout, session
 from tipsmith.errors import MissingDatasetError, OutputExistsError, SchemaError, TipsmithError
 from tipsmith.sources.conform import Drift, check_schema, conform, widen
+from tipsmith.sources.files import Files
 from tipsmith.sources.inputs import local_table, read_delivery
 from tipsmith.sources.lake import RAW, Lake, scan_parquet
 
@@ -35,13 +36,55 @@ def test_staged_rows_are_invisible_until_their_commit(spark, lake):
     assert stored(lake, ["b"]) == [9]
 
 
-def test_a_reader_keeps_its_version_and_old_versions_are_listed(spark, lake):
+def by_path(spark, table, key):
+    rows = spark.read.parquet(table.path(key))
+    assert rows.columns == ["id"]
+    return sorted(row.id for row in rows.collect())
+
+
+def test_a_plain_read_gives_just_the_current_rows_and_the_others_are_listed(spark, lake):
     table = numbers(lake)
-    first = table.create(spark.range(2), "a")
-    reading = numbers(lake).read()
+    table.create(spark.range(2), "a")
+    replacement = table.stage(spark.range(5, 7), "a")
+    assert by_path(spark, table, "a") == [0, 1]
+    table.commit({"a": replacement})
+    table.commit({"a": table.stage(spark.range(9, 10), "a").added_to(table.datasets["a"])})
+    assert by_path(spark, table, "a") == [5, 6, 9]
+    [retired] = [folder for folder in table.unused_folders() if "_retired" in folder]
+    assert spark.read.parquet(retired).count() == 2
     table.commit({"a": None})
-    assert (reading.count(), stored(lake)) == (2, [])
-    assert table.unused_folders() == [first]
+    assert stored(lake) == [] and not Path(table.path("a")).exists()
+
+
+@pytest.mark.parametrize("renames_done", range(4))
+def test_a_commit_that_stops_among_its_renames_mixes_nothing_and_is_finished(
+    spark, lake, monkeypatch, renames_done
+):
+    table, key = numbers(lake), F.expr("string(id % 2)")
+    table.commit(table.stage_by(spark.range(4), key))
+    staged, move, done = table.stage_by(spark.range(4, 8), key), Files.move, []
+
+    def move_until_stopped(files, source, target):
+        if "_commits" not in target:
+            if len(done) == renames_done:
+                raise KeyboardInterrupt
+            done.append(target)
+        move(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Files, "move", move_until_stopped)
+        table.commit(staged)
+    for odd in (0, 1):
+        if Path(table.path(str(odd))).exists():
+            assert by_path(spark, table, str(odd)) in ([odd, odd + 2], [odd + 4, odd + 6])
+    assert stored(lake) == [4, 5, 6, 7]
+
+
+def test_a_new_key_is_written_straight_to_its_folder(spark, lake):
+    table = numbers(lake)
+    assert table.stage(spark.range(2), "a").folders == ["numbers_a"]
+    table.create(spark.range(5, 6), "a")
+    assert by_path(spark, table, "a") == [5]
 
 
 def test_rows_can_be_added_only_with_the_same_columns(spark, lake):
@@ -130,14 +173,24 @@ def test_a_bare_delivery_gets_its_month_and_numbers(spark, tmp_path):
         read_delivery(spark, path)
 
 
+def test_rows_that_differ_only_in_where_their_nulls_are_get_different_numbers(spark, tmp_path):
+    zones = [(None, 7), (7, None)]
+    rows = [made_up.trip(pickup_zone=start, dropoff_zone=end) for start, end in zones]
+    bare = made_up.arrow(rows, layout.LANDED).drop_columns(["trip_id"])
+    path = f"{made_up.write_tables(tmp_path, {'bare': bare})}/bare.parquet"
+    assert read_delivery(spark, path).select("trip_id").distinct().count() == 2
+    assert "trip_id" not in read_delivery(spark, path, number_rows=False).columns
+
+
 def test_scratch_lakes_lie_in_the_shared_folder(spark):
     first, second = Lake.scratch(spark), Lake.scratch(spark)
     assert first.root.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert first.root != second.root
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(TipsmithError, match="spark.checkpoint.dir"):
         session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 

@@ -75,6 +75,7 @@ def stage_cleaned_month(
     landed_rows = lake.landed.datasets[month].notes["rows"]
     rows = lake.cleaned.read_datasets([dataset]).count()
     if rows > landed_rows or (rows < landed_rows and not rules.drop_copies):
+        lake.cleaned.withdraw(month)
         raise ReconciliationError(f"{month} has {landed_rows} rows landed but {rows} cleaned.")
     return dataset.noting(
         landed_rows=landed_rows, rows=rows, columns=len(cleaned.columns), nulls=nulls.get

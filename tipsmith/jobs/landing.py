@@ -5,46 +5,82 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipsmith.errors import ReconciliationError
+from tipsmith.errors import OutputExistsError, ReconciliationError, SchemaError
+from tipsmith.functions.sql_text import quoted
 from tipsmith.layout import LANDED, MONTH, TRIP_ID
-from tipsmith.operators.cleaning import NEEDED_COLUMNS, drop_duplicates
+from tipsmith.operators.cleaning import NEEDED_COLUMNS
 from tipsmith.operators.lookups import MAX_MONTHS, collect_at_most
-from tipsmith.operators.profiling import summary_stats
+from tipsmith.operators.profiling import digests, summary_stats
 from tipsmith.sources.conform import check_schema, require_columns
 from tipsmith.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
 
-def land_trips(lake: Lake, delivered: DataFrame) -> dict[str, int]:
-    """Store each new month as ``landing/trips_<month>``, as delivered, and return its row count.
+def land_trips(lake: Lake, delivered: DataFrame, append: bool = False) -> dict[str, int]:
+    """Store each month as ``landing/trips_<month>``, as delivered, and return the rows added.
 
-    The months are committed only once all of them read back whole. Those already landed are left
-    alone, so a second run changes nothing; a republished month is for ``jobs.reissues``. A
-    delivery that could never be cleaned is refused.
+    The months are committed only once all of them read back whole. Rows that have landed before,
+    as a whole month or as one delivery of it, change nothing. Other rows of a landed month are
+    refused, or with ``append`` added to it as long as it is not cleaned; a republished month is
+    for ``jobs.reissues``. A delivery that could never be cleaned is refused too.
     """
     require_columns(delivered, [MONTH, *NEEDED_COLUMNS], "The delivery")
     check_schema(delivered, LANDED, "The delivery")
+    expected = rows_per_month(delivered)
+    if None in expected:
+        raise SchemaError(f"Some rows of the delivery have a null {MONTH}.")
     table = lake.landed
-    new = delivered.where(F.col(MONTH).isNull() | ~F.col(MONTH).isin(table.keys()))
-    staged = table.stage_by(new, F.col(MONTH))
-
-    stored = table.read_from_footers(staged.values()) if staged else new.limit(0)
-    check_schema(stored, LANDED, "The landing zone")
-    if stored.dtypes != delivered.dtypes:
-        raise ReconciliationError(f"Delivered {delivered.dtypes}, but read back {stored.dtypes}.")
-    expected, found = rows_per_month(new), rows_per_month(stored)
-    if found != expected:
-        raise ReconciliationError(f"Delivered the rows {expected}, but read back {found}.")
-
-    if staged:
-        table.commit({month: one.noting(rows=found[month]) for month, one in staged.items()})
+    additions = _additions(lake, delivered, [month for month in expected if month in table], append)
+    expected = {m: n for m, n in expected.items() if m not in table or m in additions}
+    if not expected:
+        return {}
+
+    new = delivered.where(F.col(MONTH).isin(*expected))
+    if len(expected) == 1:
+        staged = {month: table.stage(new, month) for month in expected}
+    else:
+        staged = table.stage_by(new, F.col(MONTH))
+    stored = table.read_from_footers(staged.values())
+    found = rows_per_month(stored)
+    if (stored.dtypes, found) != (delivered.dtypes, expected):
+        for month in staged:
+            table.withdraw(month)
+        raise ReconciliationError(
+            f"Delivered {expected} of {delivered.dtypes}, but read back {found} of {stored.dtypes}."
+        )
+
+    for month, dataset in staged.items():
+        earlier = table.datasets.get(month)
+        rows = found[month] + (earlier.notes["rows"] if earlier else 0)
+        staged[month] = dataset.added_to(earlier).noting(rows=rows, parts=additions.get(month, []))
+    table.commit(staged)
     log.info("Landed the rows %s under %s.", found, table.zone)
     return found
 
 
+def _additions(
+    lake: Lake, delivered: DataFrame, months: list[str], append: bool
+) -> dict[str, list[str]]:
+    """The landed months that the delivery has new rows for, with the digests of all their parts."""
+    if not months:
+        return {}
+    stored = digests(lake.landed.read(months), MONTH)
+    additions = {}
+    for month, digest in digests(delivered.where(F.col(MONTH).isin(*months)), MONTH).items():
+        parts = lake.landed.datasets[month].notes.get("parts") or [stored[month]]
+        if digest in (stored[month], *parts):
+            continue
+        if not append or month in lake.cleaned:
+            remedy = "Reissue the month." if append else "Append these, or reissue the month."
+            raise OutputExistsError(f"{month} has landed with other rows. {remedy}")
+        additions[month] = [*parts, digest]
+    return additions
+
+
 def rows_per_month(trips: DataFrame) -> dict[str, int]:
-    return dict(sorted(collect_at_most(trips.groupBy(MONTH).count(), MAX_MONTHS, "months")))
+    counts = collect_at_most(trips.groupBy(MONTH).count(), MAX_MONTHS, "months")
+    return dict(sorted(counts, key=lambda row: row[MONTH] or ""))
 
 
 def describe_landing(lake: Lake) -> DataFrame:
@@ -64,5 +100,7 @@ def describe_landing(lake: Lake) -> DataFrame:
 def explore(trips: DataFrame) -> DataFrame:
     """Log the schema and how many rows are copies, and profile the source's own columns."""
     log.info("Schema as read:\n%s", trips.schema.treeString())
-    log.info("%d rows, %d without copies.", trips.count(), drop_duplicates(trips).count())
+    copies = trips.groupBy(*map(quoted, trips.columns)).agg(F.count("*").alias("_copies"))
+    n_rows, n_distinct = copies.agg(F.sum("_copies"), F.count("*")).first()
+    log.info("%d rows, %d without copies.", n_rows or 0, n_distinct)
     return summary_stats(trips.drop(TRIP_ID, MONTH))

@@ -23,10 +23,10 @@ def apply_reissues(lake: Lake, reissued: DataFrame) -> list[str]:
     """Replace each cleaned month by its latest issue if that is newer, and return those months.
 
     Other months are neither read nor written, and all replacements appear in one commit. Issues
-    may therefore be applied in any order, and more than once.
+    may therefore be applied in any order, and more than once. Unknown columns pass through.
     """
     require_columns(reissued, [MONTH, ISSUED_AT, *NEEDED_COLUMNS], "The reissue")
-    staged = stage_issues(lake.cleaned, conform(reissued, REISSUED, "The reissue"))
+    staged = stage_issues(lake.cleaned, conform(reissued, REISSUED, "The reissue", keep_extra=True))
     if staged:
         lake.cleaned.commit(staged)
     log.info("Replaced the months %s.", sorted(staged))
@@ -83,9 +83,11 @@ def upsert_current(lake: Lake, records: DataFrame) -> list[str]:
     """Merge records into ``raw/current_trips_*``, which has one row per trip.
 
     Only the months that receive records, or that hold an earlier record of one of these trips,
-    are rewritten; they are returned. Until the single commit, readers see the previous table.
+    are rewritten; they are returned. Until the single commit, readers see the previous table. The
+    records must have the source's own ids, and their unknown columns are kept.
     """
-    table, incoming = lake.current, conform(records, REISSUED, "The records")
+    require_columns(records, [TRIP_ID, MONTH], "The records")
+    table, incoming = lake.current, conform(records, REISSUED, "The records", keep_extra=True)
     touched = []
     if table.datasets:
         # Both sides have each id once, so a much repeated id cannot skew this join.
@@ -93,7 +95,7 @@ def upsert_current(lake: Lake, records: DataFrame) -> list[str]:
         holding = table.read().join(ids, TRIP_ID, "left_semi").select(MONTH)
         months = distinct_keys(holding.union(incoming.select(MONTH)), MONTH)
         touched = [month for month in months if month in table]
-    winners = current_records(incoming.unionByName(table.read(touched)))
+    winners = current_records(incoming.unionByName(table.read(touched), allowMissingColumns=True))
     changes = {**dict.fromkeys(touched), **table.stage_by(winners, F.col(MONTH), shuffled=True)}
     table.commit(changes)
     log.info("Merged records into the months %s.", sorted(changes))

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import (
     DataType,
+    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -79,7 +80,7 @@ CLEANED = StructType(
 )
 SCORED = StructType([*CLEANED, StructField(PREDICTION, DoubleType())])
 
-# A saved model has one row per term, then one row per license code that it knows.
+# A saved model has a row per term, per license code that it knows, and per block of its vectors.
 SAVED_MODEL = StructType(
     [
         StructField(MODEL_TAG, StringType()),
@@ -88,6 +89,9 @@ SAVED_MODEL = StructType(
         StructField("weight", DoubleType()),
         StructField(LICENSE, StringType()),
         StructField(LICENSE_INDEX, IntegerType()),
+        StructField("position", IntegerType()),
+        StructField("width", LongType()),
+        StructField("is_category", BooleanType()),
     ]
 )
 COEFFICIENTS = StructType(

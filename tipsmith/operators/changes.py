@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipsmith.functions.numbers import finite
+from tipsmith.functions.sql_text import quoted
 from tipsmith.layout import ISSUED_AT, MONTH, TIPS, TRIP_ID
 from tipsmith.operators.lookups import MAX_MONTHS, collect_at_most
 from tipsmith.operators.ranking import top_per_group
@@ -27,7 +28,7 @@ def rows_of_issues(reissued: DataFrame, issues: Mapping[str, datetime]) -> DataF
     schema = f"{MONTH} string, {ISSUED_AT} timestamp_ntz"
     wanted = local_table(reissued.sparkSession, issues.items(), schema)
     matching = reissued.join(F.broadcast(wanted), [MONTH, ISSUED_AT], "left_semi")
-    return matching.select(reissued.columns)
+    return matching.select(*map(quoted, reissued.columns))
 
 
 def reissue_changes(trips: DataFrame, reissued: DataFrame) -> DataFrame:
@@ -62,4 +63,4 @@ def current_records(records: DataFrame) -> DataFrame:
     """One whole row per trip: that of the latest issue, then month, then the greatest tip."""
     precedence = [F.desc(ISSUED_AT), F.desc(MONTH), F.desc("_tips")]
     ranked = top_per_group(records.withColumn("_tips", finite(TIPS)), [TRIP_ID], precedence, 1)
-    return ranked.select(records.columns)
+    return ranked.select(*map(quoted, records.columns))

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipsmith.functions.numbers import finite, finite_sql
-from tipsmith.functions.sql_text import quoted
+from tipsmith.functions.sql_text import array_of, literal, quoted
+from tipsmith.operators import sketches
 from tipsmith.operators.columns import (
     COLUMN_NAME,
     COLUMN_NUMBER,
@@ -18,9 +19,9 @@ from tipsmith.operators.columns import (
     name_columns,
     stack,
 )
-from tipsmith.operators.lookups import join_null_safe
+from tipsmith.operators.lookups import MAX_MONTHS, collect_at_most, join_null_safe
 from tipsmith.operators.quantiles import exact_quantiles
-from tipsmith.operators.sketches import approx_quantiles
+from tipsmith.operators.sampling import sample_rows
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -30,6 +31,18 @@ def table_shape(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("n_rows"), F.lit(len(df.columns)).alias("n_columns"))
 
 
+def digests(df: DataFrame, by: str) -> dict[str, str]:
+    """Per value of a short key, a text that is equal just for equal rows, in whatever order.
+
+    A column that is null throughout counts as absent, and the order of the columns does not count.
+    """
+    names = map(quoted, df.columns)
+    values = (f"if({name} IS NULL, 0L, xxhash64({literal(name)}, {name}))" for name in names)
+    hashed = F.expr(f"xxhash64({' ^ '.join(values)})").cast("decimal(38, 0)")
+    totals = df.groupBy(by).agg(F.concat_ws(":", F.count("*"), F.sum(hashed)))
+    return dict(collect_at_most(totals, MAX_MONTHS, f"values of {by}"))
+
+
 def null_counters(df: DataFrame) -> list[Column]:
     """Aggregates that count each column's nulls under its own name. NaN is not null."""
     return [F.expr(f"count(*) - count({name}) AS {name}") for name in map(quoted, df.columns)]
@@ -56,8 +69,8 @@ def summary_stats(
 ) -> DataFrame:
     """Per group and column: counts, and the moments, range and quartiles of its finite numbers.
 
-    Text and time columns have only ``n_rows`` and ``n_null``. The quartiles come from a sketch
-    unless ``exact`` ones are asked for.
+    Text and time columns have only ``n_rows`` and ``n_null``. The quartiles come from a sketch,
+    made in the same scan as the rest, unless ``exact`` ones are asked for.
     """
     names = [name for name in df.columns if name not in by] if names is None else names
     numeric = [name for name in columns_of_type(df, NUMERIC_TYPES) if name in names]
@@ -73,24 +86,35 @@ def summary_stats(
             "max_value": f"max({value})",
         }
 
-    summary, keys = aggregate_columns(df, names, by, statistics), [*by, COLUMN_NAME]
-    order = [*summary.columns[:-1], *QUARTILES, "max_value"]
+    def with_sketch(name: str) -> dict[str, str]:
+        sketch = sketches.quantile_sketch(name) if name in numeric else "binary(NULL)"
+        return {**statistics(name), "sketch": sketch}
+
+    keys = [*by, COLUMN_NAME]
+    order = [*keys, "n_rows", "n_null", "n_values", "mean", "stddev", "min_value"]
+    order += [*QUARTILES, "max_value"]
+    if not exact:
+        partial = sketches.aggregate_in_bundles(df, names, by, with_sketch)
+        if not by:
+            # An empty table has no bundles, but still a row per column.
+            partial = partial.union(aggregate_columns(df.limit(0), names, by, with_sketch))
+        place = F.expr(f"array_position({array_of(names)}, {COLUMN_NAME})")
+        merged = _merged_statistics(partial, keys).select(order)
+        return merged if by else merged.coalesce(1).sortWithinPartitions(place)
+    summary = aggregate_columns(df, names, by, statistics)
     if not numeric:
         return summary.withColumns(dict.fromkeys(QUARTILES, F.expr("double(NULL)"))).select(order)
-    if exact:
-        values = stack(df, by, map(finite_sql, numeric))
-        quartiles = exact_quantiles(values, [*by, COLUMN_NUMBER], VALUE, QUARTILES)
-        quartiles = name_columns(quartiles, numeric)
-    else:
-        quartiles = approx_quantiles(df, numeric, by, QUARTILES).drop("n_values")
-    return join_null_safe(summary, quartiles, keys, "left").select(order)
+    values = stack(df, by, map(finite_sql, numeric))
+    quartiles = exact_quantiles(values, [*by, COLUMN_NUMBER], VALUE, QUARTILES)
+    return join_null_safe(summary, name_columns(quartiles, numeric), keys, "left").select(order)
 
 
 def sampled_profile(
     df: DataFrame, names: Sequence[str] | None = None, share: float = 0.25, seed: int = 42
 ) -> DataFrame:
-    """Exact ``summary_stats`` of a random sample, which is the same for the same files."""
-    return summary_stats(df.sample(fraction=share, seed=seed), names, exact=True)
+    """``summary_stats`` of a sample, from one scan. The division into files does not change it."""
+    columns = df if names is None else df.select(*map(quoted, names))
+    return summary_stats(sample_rows(columns, share, seed))
 
 
 def value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -126,5 +150,26 @@ def means_by_value(df: DataFrame, names: Sequence[str], measure: str) -> DataFra
     )
 
 
+def _merged_statistics(partial: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The statistics of the bundles' rows together, with the quartiles of their sketches."""
+    own = "struct(n_values AS n, mean, coalesce(stddev * stddev, 0) * (n_values - 1) AS squares)"
+    merged = partial.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in ("n_rows", "n_null", "n_values")),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.min("mean").alias("origin"),
+        F.expr(f"collect_list(if(n_values > 0, {own}, NULL)) AS parts"),
+        sketches.merged_quantile_sketch(),
+    )
+    shift = "aggregate(parts, 0D, (sum, p) -> sum + (p.mean - origin) * p.n / n_values)"
+    squares = "aggregate(parts, 0D, (sum, p) -> sum + p.squares + p.n * pow(p.mean - overall, 2))"
+    return merged.withColumn("overall", F.expr(f"origin + {shift}")).selectExpr(
+        "*",
+        "overall AS mean",
+        f"if(n_values > 1, sqrt({squares} / (n_values - 1)), NULL) AS stddev",
+        *sketches.picked_quantiles(QUARTILES),
+    )
+
+
 def _row_and_null_counts(name: str) -> dict[str, str]:
     return {"n_rows": "count(*)", "n_null": f"count(*) - count({quoted(name)})"}

@@ -6,7 +6,7 @@ are therefore merged in two steps, so that no single task receives them all.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipsmith.functions.numbers import finite_sql
@@ -28,19 +28,29 @@ def approx_quantiles(
 
     Only finite values count. Reruns may differ within the sketch's error.
     """
-    sketches = _merged(
-        df,
-        names,
-        by,
-        lambda name: f"kll_sketch_agg_double({finite_sql(name)}, {QUANTILE_SKETCH_SIZE})",
-        f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})",
-    ).withColumn("n_values", F.expr("kll_sketch_get_n_double(sketch)"))
+    partial = aggregate_in_bundles(df, names, by, lambda n: {"sketch": quantile_sketch(n)})
+    sketches = partial.groupBy(*by, COLUMN_NAME).agg(merged_quantile_sketch())
+    n_values = "kll_sketch_get_n_double(sketch) AS n_values"
+    return sketches.selectExpr(*by, COLUMN_NAME, n_values, *picked_quantiles(quantiles))
 
-    def pick(name: str) -> str:
-        quantile = f"kll_sketch_get_quantile_double(sketch, {literal(quantiles[name])})"
-        return f"if(n_values > 0, {quantile}, NULL) AS {name}"
 
-    return sketches.selectExpr(*by, COLUMN_NAME, "n_values", *map(pick, quantiles))
+def quantile_sketch(name: str) -> str:
+    """SQL aggregate: the sketch of a column's finite values."""
+    return f"kll_sketch_agg_double({finite_sql(name)}, {QUANTILE_SKETCH_SIZE})"
+
+
+def merged_quantile_sketch() -> Column:
+    """Aggregate: the rows' ``sketch`` columns as one."""
+    return F.expr(f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch")
+
+
+def picked_quantiles(quantiles: Mapping[str, float]) -> list[str]:
+    """SQL for the named quantiles of ``sketch``, which are null if it is empty."""
+    return [
+        f"if(kll_sketch_get_n_double(sketch) > 0,"
+        f" kll_sketch_get_quantile_double(sketch, {literal(share)}), NULL) AS {name}"
+        for name, share in quantiles.items()
+    ]
 
 
 def approx_distinct(df: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -53,18 +63,17 @@ def approx_distinct(df: DataFrame, names: Sequence[str], by: Sequence[str] = ())
         hashed = f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
         return f"theta_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS})"
 
-    sketches = _merged(df, names, by, sketch_of, f"theta_union_agg(sketch, {DISTINCT_SKETCH_BITS})")
-    return sketches.selectExpr(*by, COLUMN_NAME, "theta_sketch_estimate(sketch) AS n_distinct")
+    partial = aggregate_in_bundles(df, names, by, lambda name: {"sketch": sketch_of(name)})
+    estimate = f"theta_sketch_estimate(theta_union_agg(sketch, {DISTINCT_SKETCH_BITS}))"
+    return partial.groupBy(*by, COLUMN_NAME).agg(F.expr(estimate).alias("n_distinct"))
 
 
-def _merged(
+def aggregate_in_bundles(
     df: DataFrame,
     names: Sequence[str],
     by: Sequence[str],
-    sketch_of: Callable[[str], str],
-    merge: str,
+    aggregates: Callable[[str], Mapping[str, str]],
 ) -> DataFrame:
+    """``aggregate_columns`` for each bundle of a few dozen tasks: the first of the two steps."""
     bundled = df.withColumn("_bundle", F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE}"))
-    keys = [*by, "_bundle"]
-    partial = aggregate_columns(bundled, names, keys, lambda name: {"sketch": sketch_of(name)})
-    return partial.groupBy(*by, COLUMN_NAME).agg(F.expr(merge).alias("sketch"))
+    return aggregate_columns(bundled, names, [*by, "_bundle"], aggregates).drop("_bundle")

@@ -1,12 +1,11 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tipsmith.errors import TipsmithError
@@ -37,14 +36,15 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, from ``spark.checkpoint.dir``.
 
-    Only a local session without that setting falls back to a temporary folder.
+    A cluster must set it. A session in one process may do without, and then uses the folder that
+    Spark keeps for the session's files and removes at its end.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise TipsmithError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tipsmith-")
+        folder = SparkFiles.getRootDirectory()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

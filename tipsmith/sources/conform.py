@@ -73,13 +73,19 @@ def widen(df: DataFrame, declared: StructType, source: str = "The input") -> Dat
     return df.withColumns({name: df[name].cast(declared[name].dataType) for name in widened})
 
 
-def conform(df: DataFrame, declared: StructType, source: str = "The input") -> DataFrame:
-    """Exactly the declared columns, matched by name. One that the input lacks is null."""
-    absent = check_schema(df, declared, source).absent
+def conform(
+    df: DataFrame, declared: StructType, source: str = "The input", keep_extra: bool = False
+) -> DataFrame:
+    """The declared columns, matched by name, then with ``keep_extra`` the unknown ones.
+
+    A column that the input lacks is null.
+    """
+    drift = check_schema(df, declared, source)
     return df.selectExpr(
         *(
-            f"CAST({'NULL' if field.name in absent else quoted(field.name)}"
+            f"CAST({'NULL' if field.name in drift.absent else quoted(field.name)}"
             f" AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
             for field in declared
-        )
+        ),
+        *map(quoted, drift.extra if keep_extra else ()),
     )

@@ -26,6 +26,11 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def data_files(self, folder: str) -> dict[str, int]:
+        """The sizes of a folder's Parquet files by name."""
+        entries = self._system.globStatus(self._path(f"{folder}/part-*")) or []
+        return {entry.getPath().getName(): entry.getLen() for entry in entries}
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tipsmith.errors import SchemaError
+from tipsmith.functions.draws import row_hash
 from tipsmith.layout import ISSUED_AT, MONTH, TRIP_ID
 
 
@@ -24,20 +25,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_delivery(
-    spark: SparkSession, path: str, month: str | None = None, issued_at: datetime | None = None
+    spark: SparkSession,
+    path: str,
+    month: str | None = None,
+    issued_at: datetime | None = None,
+    number_rows: bool = True,
 ) -> DataFrame:
     """Trips as a source delivers them, given a month and record numbers if they lack these.
 
     A hash of the row serves as its number, so exact copies share one and stay on one side of the
-    split into training and test rows. ``issued_at`` says when a republished file came out.
+    split into training and test rows. An amended trip gets another, so a job that follows trips
+    over time must not ``number_rows``. ``issued_at`` says when a republished file came out.
     """
     trips = spark.read.parquet(path)
     if month is not None:
         trips = trips.withColumn(MONTH, F.lit(month))
     elif MONTH not in trips.columns:
         raise SchemaError(f"{path} has no {MONTH} column. Say which month it holds.")
-    if TRIP_ID not in trips.columns:
-        trips = trips.select(F.xxhash64("*").alias(TRIP_ID), "*")
+    if number_rows and TRIP_ID not in trips.columns:
+        trips = trips.select(row_hash(trips.columns).alias(TRIP_ID), "*")
     if issued_at is not None:
         trips = trips.withColumn(ISSUED_AT, F.lit(issued_at.isoformat()).cast("timestamp_ntz"))
     return trips

@@ -3,11 +3,21 @@
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tipsmith.errors import MissingDatasetError
-from tipsmith.layout import CLEANED, COEFFICIENTS, LANDED, MODEL_TAG, REISSUED, SAVED_MODEL, SCORED
+from tipsmith.layout import (
+    CLEANED,
+    COEFFICIENTS,
+    FEATURES,
+    LANDED,
+    MODEL_TAG,
+    REISSUED,
+    SAVED_MODEL,
+    SCORED,
+)
 from tipsmith.session import work_folder
 from tipsmith.sources.files import Files
 from tipsmith.sources.table import COMMITS, Table
@@ -17,12 +27,13 @@ LANDING, RAW, MODELS, TRUSTED = "landing", "raw", "models", "trusted"
 
 _QUARANTINED = StructType([*CLEANED, StructField("bad_columns", StringType())])
 _TAGGED_SCORES = StructType([*SCORED, StructField(MODEL_TAG, StringType())])
+_TEST_RESULTS = StructType([*_TAGGED_SCORES, StructField(FEATURES, VectorUDT())])
 
 
 class Lake:
     """One storage root, on any file system that the session can reach.
 
-    A table shows what was committed when it was first used, plus this object's own commits.
+    A table has the keys that were committed when it was first used, plus this object's own.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -80,7 +91,7 @@ class Lake:
 
     @cached_property
     def models(self) -> Table:
-        """Tip models with their license numbering, by tag."""
+        """Tip models with their license numbering and the layout of their vectors, by tag."""
         return self.table(MODELS, "tip_prediction_model", SAVED_MODEL)
 
     @cached_property
@@ -91,7 +102,7 @@ class Lake:
     @cached_property
     def test_results(self) -> Table:
         """Each model's held-out trips with features and predictions, by tag."""
-        return self.table(TRUSTED, "test_results", _TAGGED_SCORES)
+        return self.table(TRUSTED, "test_results", _TEST_RESULTS)
 
     @cached_property
     def scores(self) -> Table:
@@ -102,16 +113,17 @@ class Lake:
 def scan_parquet(spark: SparkSession, root: str, zone: str, name: str) -> DataFrame:
     """A dataset by zone and name, such as ``raw`` and ``cleaned_trips_2021-07``.
 
-    Parquet that another tool put straight into the zone is read as it is.
+    Parquet that another tool put straight into the zone, under a name of its own, is read as it is.
     """
-    lake = Lake(spark, root)
+    lake, unfinished = Lake(spark, root), False
     for table in lake.tables([zone]):
         for key in table.keys():
             if table.name(key) == name:
                 return table.read([key])
+        if name.startswith(f"{table.prefix}_"):
+            unfinished = True
     files, folder = Files(spark, root), f"{lake.root}/{zone}"
     path = f"{folder}/{name}"
-    uncommitted = any(entry.startswith("version=") for entry in files.names_in(path))
-    if uncommitted or not files.exists(path):
+    if unfinished or not files.exists(path):
         raise MissingDatasetError(f"{folder} does not hold {name}.")
     return spark.read.parquet(path)

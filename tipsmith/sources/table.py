@@ -1,12 +1,15 @@
 """A family of Parquet datasets, usually one per month, that changes all at once or not at all.
 
-    <zone>/<prefix>_<key>/version=<time>-<id>/part-*.parquet
-    <zone>/_commits/<prefix>/00000007.json
+    <zone>/<prefix>_<key>/part-*.parquet    the current rows, for any Parquet reader
+    <zone>/_commits/<prefix>/00000007.json  which keys are finished, and what their jobs noted
+    <zone>/_staging, <zone>/_retired        rows that are not current yet, or no longer
 
-Jobs first *stage* rows in new version folders, which nobody reads, and then *commit* one small
-file that lists the current folders of every key. A job that stops in between leaves the table as
-it was, so a month is never half written, doubled or a mix of two issues. Nothing is ever deleted:
-``Table.unused_folders`` names what a retention policy may remove.
+Jobs first *stage* rows and then *commit* one small file. A single new key is written straight to
+its own folder. Other rows wait under ``_staging``, and the commit lists the renames that put them
+in place, after moving what they replace to ``_retired``. If a job stops among those renames,
+whoever opens the table next finishes them. A dataset's folder thus never holds doubled rows or a
+mix of two issues. Nothing is ever deleted: ``Table.unused_folders`` names what a retention policy
+may remove.
 
 A table takes one writer at a time and any number of readers.
 """
@@ -23,23 +26,26 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from tipsmith.errors import MissingDatasetError, OutputExistsError, SchemaError
 from tipsmith.sources.files import Files
-from tipsmith.sources.inputs import local_table
 
-COMMITS = "_commits"
+COMMITS, STAGING, RETIRED = "_commits", "_staging", "_retired"
 _STAGED_KEY = "staged_key"
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """The rows stored under one key, and what the job that wrote them noted about them."""
+    """The rows stored under one key, and what the job that wrote them noted about them.
+
+    ``version`` is the number of the commit that last changed the rows.
+    """
 
     folders: list[str]
     schema: str
     notes: dict[str, Any] = field(default_factory=dict)
+    version: int | None = None
 
     @classmethod
     def empty(cls, like: DataFrame) -> "Dataset":
@@ -48,12 +54,6 @@ class Dataset:
     def noting(self, **notes: Any) -> "Dataset":
         return replace(self, notes={**self.notes, **notes})
 
-    def read_as(self, name: str, data_type: DataType) -> "Dataset":
-        """The same files, a column being read as another type that has the same layout in them."""
-        schema = StructType.fromJson(json.loads(self.schema))
-        schema[name].dataType = data_type
-        return replace(self, schema=schema.json())
-
     def added_to(self, earlier: "Dataset | None") -> "Dataset":
         """A dataset with the rows of ``earlier`` as well as these."""
         if earlier is None:
@@ -70,7 +70,6 @@ class Table:
         self.spark, self.zone, self.prefix, self.layout = spark, zone, prefix, layout
         self._files = Files(spark, zone)
         self._log = f"{zone}/{COMMITS}/{prefix}"
-        self._staging = f"{zone}/_staging/{prefix}"
         self._number = 0
         self.datasets: dict[str, Dataset] = {}
         self.notes: dict[str, Any] = {}
@@ -80,6 +79,7 @@ class Table:
             state = json.loads(self._files.read_text(f"{self._log}/{commits[-1]}"))
             self.datasets = {key: Dataset(**entry) for key, entry in state["datasets"].items()}
             self.notes = state["notes"]
+            self._finish(state.get("renames", []))
 
     def __contains__(self, key: str) -> bool:
         return key in self.datasets
@@ -91,6 +91,15 @@ class Table:
         """The name of a key's dataset within the zone."""
         return f"{self.prefix}_{quote(key, safe='')}"
 
+    def path(self, key: str) -> str:
+        """Where a key's current rows lie, whichever issue they are."""
+        return f"{self.zone}/{self.name(key)}"
+
+    def file_sizes(self, dataset: Dataset) -> list[int]:
+        """The bytes in each of a committed or staged dataset's files."""
+        found = (self._files.data_files(f"{self.zone}/{folder}") for folder in dataset.folders)
+        return [size for sizes in found for size in sizes.values()]
+
     def require_absent(self, keys: Iterable[str]) -> None:
         stored = [self.name(key) for key in keys if key in self]
         if stored:
@@ -113,7 +122,7 @@ class Table:
         for dataset in datasets:
             folders[dataset.schema] += [f"{self.zone}/{folder}" for folder in dataset.folders]
         if not folders:
-            return local_table(self.spark, [], self.layout)
+            return self.spark.read.schema(self.layout).parquet()
         scans = (
             self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*paths)
             for schema, paths in folders.items()
@@ -127,7 +136,8 @@ class Table:
 
     def stage(self, df: DataFrame, key: str, files: int | None = None) -> Dataset:
         """Write rows for one key, in parallel unless a number of ``files`` is asked for."""
-        folder = f"{self.name(key)}/{_new_version()}"
+        taken = key in self or self._files.exists(self.path(key))
+        folder = f"{self._new_folder(STAGING)}/{self.name(key)}" if taken else self.name(key)
         (df.repartition(files) if files else df).write.parquet(f"{self.zone}/{folder}")
         return Dataset([folder], _schema_text(df))
 
@@ -139,8 +149,8 @@ class Table:
         Say ``shuffled`` where each task would hold a little of every key. The rows are then
         regrouped into files of a useful size, a large key being split over many tasks.
         """
-        version = _new_version()
-        staging = f"{self._staging}/{version}"
+        folder = self._new_folder(STAGING)
+        staging = f"{self.zone}/{folder}"
         keyed = df.withColumn(_STAGED_KEY, F.concat(F.lit("x"), F.hex(key)))
         if files:
             keyed = keyed.repartition(files)
@@ -151,47 +161,82 @@ class Table:
         names = [name for name in self._files.names_in(staging) if name.startswith(_STAGED_KEY)]
         if not all(name.startswith(f"{_STAGED_KEY}=x") for name in names):
             raise SchemaError(f"Some rows for {self.zone}/{self.prefix} have a null key.")
-        schema, staged = _schema_text(df), {}
-        for name in names:
-            found = bytes.fromhex(name.removeprefix(f"{_STAGED_KEY}=x")).decode()
-            folder = f"{self.name(found)}/{version}"
-            self._files.move(f"{staging}/{name}", f"{self.zone}/{folder}")
-            staged[found] = Dataset([folder], schema)
-        return staged
+        keys = (bytes.fromhex(name.removeprefix(f"{_STAGED_KEY}=x")).decode() for name in names)
+        schema = _schema_text(df)
+        return {found: Dataset([f"{folder}/{name}"], schema) for found, name in zip(keys, names)}
 
     def commit(self, changes: Mapping[str, Dataset | None], **notes: Any) -> None:
         """Make the given datasets current in one step. ``None`` retires a key."""
-        merged = {**self.datasets, **changes}
-        datasets = {key: merged[key] for key in sorted(merged) if merged[key] is not None}
-        notes = {**self.notes, **notes}
-        state = {"datasets": {key: asdict(one) for key, one in datasets.items()}, "notes": notes}
+        number, retired = self._number + 1, self._new_folder(RETIRED)
+        datasets, renames = dict(self.datasets), []
+        for key, dataset in changes.items():
+            renames += self._renames(key, dataset.folders if dataset else [], retired)
+            datasets.pop(key, None)
+            if dataset:
+                folders = [self.name(key)] if dataset.folders else []
+                datasets[key] = replace(dataset, folders=folders, version=dataset.version or number)
+        datasets, notes = dict(sorted(datasets.items())), {**self.notes, **notes}
+        entries = {key: asdict(one) for key, one in datasets.items()}
+        state = {"datasets": entries, "notes": notes, "renames": renames}
         try:
-            self._files.create_text(f"{self._log}/{self._number + 1:08d}.json", json.dumps(state))
+            self._files.create_text(f"{self._log}/{number:08d}.json", json.dumps(state))
         except FileExistsError as error:
             raise OutputExistsError(f"Another job has changed {self._log} meanwhile.") from error
-        self._number, self.datasets, self.notes = self._number + 1, datasets, notes
+        self._number, self.datasets, self.notes = number, datasets, notes
+        self._finish(renames)
+
+    def withdraw(self, key: str) -> None:
+        """Take rows that were staged in a new key's own folder, and proved wrong, out of it."""
+        if key not in self:
+            self._finish(self._renames(key, [], self._new_folder(RETIRED)))
 
     def create(self, df: DataFrame, key: str, files: int | None = None) -> str:
         """Store the rows of a new key and return their folder. Never overwrites."""
         self.require_absent([key])
-        dataset = self.stage(df, key, files)
-        self.commit({key: dataset})
-        return f"{self.zone}/{dataset.folders[0]}"
+        self.commit({key: self.stage(df, key, files)})
+        return self.path(key)
 
     def unused_folders(self) -> list[str]:
-        """Versions that are superseded, or were staged and never committed."""
-        current = {f"{self.zone}/{one}" for held in self.datasets.values() for one in held.folders}
+        """Folders of rows that are superseded, or were staged and never committed."""
+        current = set(map(self.name, self.datasets))
         names = [n for n in self._files.names_in(self.zone) if n.startswith(f"{self.prefix}_")]
+        areas = (f"{self.zone}/{area}/{self.prefix}" for area in (STAGING, RETIRED))
+        batches = [f"{area}/{batch}" for area in areas for batch in self._files.names_in(area)]
         return [
-            f"{parent}/{version}"
-            for parent in (*(f"{self.zone}/{name}" for name in names), self._staging)
-            for version in self._files.names_in(parent)
-            if version.startswith("version=") and f"{parent}/{version}" not in current
+            *(f"{self.zone}/{name}" for name in names if name not in current),
+            *(
+                f"{batch}/{name}"
+                for batch in batches
+                for name in self._files.names_in(batch)
+                if name != "_SUCCESS"
+            ),
         ]
 
-
-def _new_version() -> str:
-    return f"version={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    def _new_folder(self, area: str) -> str:
+        now = datetime.now(timezone.utc)
+        return f"{area}/{self.prefix}/{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+    def _renames(self, key: str, folders: list[str], retired: str) -> list[tuple[str, str]]:
+        """What it takes for a key's own folder to hold just the files of ``folders``."""
+        name, renames = self.name(key), []
+        waiting = [folder for folder in folders if folder != name]
+        if name not in folders:
+            if self._files.exists(self.path(key)):
+                renames.append((name, f"{retired}/{name}"))
+            if waiting:
+                renames.append((waiting.pop(0), name))
+        for folder in waiting:
+            files = self._files.data_files(f"{self.zone}/{folder}")
+            renames += [(f"{folder}/{file}", f"{name}/{file}") for file in files]
+        return renames
+
+    def _finish(self, renames: list[tuple[str, str]]) -> None:
+        """Carry out, in order, the renames that are still to do."""
+        paths = [(f"{self.zone}/{source}", f"{self.zone}/{target}") for source, target in renames]
+        if paths and self._files.exists(paths[-1][0]):
+            for source, target in paths:
+                if not self._files.exists(target):
+                    self._files.move(source, target)
 
 
 def _schema_text(df: DataFrame) -> str:
