@@ -134,6 +134,13 @@ def test_scoring_neither_loses_nor_doubles_rows(spark, feed, odd_dir):
     assert_matches_sql(lake.scores.read().select(*SCORES), odd_dir, streams_sql.LANDED_TRIP_SCORES)
 
 
+def test_hourly_totals_keep_no_state(feed, odd_dir):
+    feed.deliver(table_of(odd_dir, "trips"))
+    query = monitors.start_hourly_tips(feed.lake, Arrivals(str(feed.folder)))
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]
+
+
 def test_refitting_counts_every_batch_once(feed, odd_dir):
     lake = feed.run_with_mishaps(monitors.start_refitting, table_of(odd_dir, "cleaned_trips"))
     rows = brute_force.finite_rows(brute_force.read(odd_dir), [*CORE_FEATURES, "tips"])

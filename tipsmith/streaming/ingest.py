@@ -15,7 +15,7 @@ from tipsmith.jobs.scoring import tagged_scores
 from tipsmith.layout import LANDED, MONTH, REISSUED, TRIP_ID
 from tipsmith.models.saved import SavedModels
 from tipsmith.operators.cleaning import clean_trips, drop_duplicates
-from tipsmith.operators.lookups import MAX_MONTHS, collect_at_most, join_null_safe
+from tipsmith.operators.lookups import MAX_MONTHS, collect_at_most, join_null_safe, possibly_among
 from tipsmith.sources.lake import Lake
 from tipsmith.sources.table import Table
 from tipsmith.streaming.sink import Arrivals, Changes, stage_appended, start_stream
@@ -78,9 +78,12 @@ def start_applying_reissues(lake: Lake, arrivals: Arrivals) -> StreamingQuery:
 
 
 def _possible_copies(table: Table, batch: DataFrame) -> DataFrame:
-    """The stored rows of the batch's months and ranges of ids. Parquet statistics skip the rest."""
+    """The stored rows that may equal one of the batch, so that only those are shuffled.
+
+    Parquet statistics skip other ranges of ids, and a Bloom filter drops nearly all the rest.
+    """
     spans = batch.groupBy(MONTH).agg(F.min(TRIP_ID), F.max(TRIP_ID))
     spans = [span for span in collect_at_most(spans, MAX_MONTHS, "months") if span[0] in table]
     ranges = (F.col(TRIP_ID).between(low, high) for _, low, high in spans)
     stored = table.read(month for month, _, _ in spans)
-    return stored.where(reduce(or_, ranges, F.col(TRIP_ID).isNull()))
+    return possibly_among(stored.where(reduce(or_, ranges, F.col(TRIP_ID).isNull())), batch)

@@ -1,7 +1,8 @@
 """Streams that keep a report or a model current.
 
-The reports run the batch operators as streaming aggregations. They set no watermark, so a late
-row still corrects its hour or date; their state grows with the calendar and not with the trips.
+None sets a watermark, so a late row still corrects its hour or date. The hourly totals need no
+state at all. The other reports run the batch operators as streaming aggregations, whose state is a
+row per weekday or date.
 """
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from tipsmith.operators.evaluation import errors_by
 from tipsmith.operators.moments import Moments, moments, pooled
 from tipsmith.sources.lake import TRUSTED, Lake
 from tipsmith.sources.table import Table
-from tipsmith.streaming.sink import Arrivals, Changes, stage_upserted, start_stream
+from tipsmith.streaming.sink import Arrivals, Changes, stage_added, stage_upserted, start_stream
 
 DROPOFF_DATE = ("dropoff_year", "dropoff_month", "dropoff_day_of_month")
 CURRENT, STREAMED = "current", "streamed"
@@ -54,15 +55,18 @@ def start_tips_by_day(lake: Lake, arrivals: Arrivals) -> StreamingQuery:
 
 
 def start_hourly_tips(lake: Lake, arrivals: Arrivals) -> StreamingQuery:
-    """Insert or update the hours and zones that each batch of trips changes."""
+    """Add each batch of trips to the stored totals of its hours and zones.
+
+    A batch rewrites the totals of the months that it touches: a row per hour and zone at most.
+    """
     table = hourly_tips_table(lake)
 
-    def stage(changed: DataFrame) -> Changes:
+    def stage(batch: DataFrame) -> Changes:
         unique = ["hour_start", "pickup_zone"]
-        return stage_upserted(table, changed, unique, month_text("hour_start"))
+        return stage_added(table, reports.hourly_tips(batch), unique, month_text("hour_start"))
 
-    hours = reports.hourly_tips(arrivals.read(lake, LANDED))
-    return start_stream("hourly_tips", lake, arrivals, hours, table, stage, "update")
+    trips = arrivals.read(lake, LANDED).select("pickup_datetime", "pickup_zone", TIPS)
+    return start_stream("hourly_tips", lake, arrivals, trips, table, stage)
 
 
 def start_model_error(lake: Lake, arrivals: Arrivals) -> StreamingQuery:

@@ -9,6 +9,7 @@ from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -72,6 +73,15 @@ def stage_appended(table: Table, rows: DataFrame, key: Column) -> Changes:
     return {found: one.added_to(table.datasets.get(found)) for found, one in staged.items()}
 
 
+def stage_added(table: Table, totals: DataFrame, unique: Sequence[str], key: Column) -> Changes:
+    """The datasets that ``totals`` fall in, with these added to any that agree on ``unique``."""
+    if table.datasets:
+        stored = table.read(found for found in distinct_keys(totals, key) if found in table)
+        sums = (F.sum(name).alias(name) for name in totals.columns if name not in unique)
+        totals = stored.unionByName(totals).groupBy(*unique).agg(*sums)
+    return table.stage_by(totals, key, shuffled=True)
+
+
 def stage_upserted(table: Table, rows: DataFrame, unique: Sequence[str], key: Column) -> Changes:
     """The datasets that ``rows`` fall in, with these in place of any that agree on ``unique``."""
     if table.datasets:
