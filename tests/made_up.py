@@ -18,7 +18,7 @@ from tipsmith.sources.inputs import local_table
 NAN, INF = math.nan, math.inf
 
 ON_THE_CAPS = {"base_passenger_fare": 40.0, "tips": 100.0}
-FIXED_TABLES = ("taxi_zones", "model_weights", "model_licenses")
+FIXED_TABLES = ("taxi_zones", "model_weights", "model_licenses", "price_index")
 
 # The last two sort one way by code point and the other way in UTF-16.
 ODD_CODES = ("", " ", "A1 ", "a1", "it's ${x}", "Ａ", "\U0001f695")
@@ -178,6 +178,9 @@ def odd_tables() -> dict[str, pa.Table]:
             (dict(zip(["model_tag", "hvfhs_license_num", "license_index"], one)) for one in codes),
             "model_tag string, hvfhs_license_num string, license_index int",
         ),
+        "price_index": pa.table(
+            {"month": ["2021-11", "2022-01", "2022-02", "soon"], "index_value": [9, 10, None, 0.0]}
+        ),
     }
 
 

@@ -9,6 +9,7 @@ from tests.made_up import frame, trip
 from tipsmith.layout import CHARGES, LANDED
 from tipsmith.operators.revenue import delivered_revenue, revenue_forecast
 from tipsmith.plans import landing
+from tipsmith.sources.inputs import local_table
 
 
 def days_in(month):
@@ -51,6 +52,16 @@ def test_the_interval_is_the_textbook_one(spark, n, student):
     assert row.revenue_hi - row.revenue == pytest.approx(margin * days_in(row.month), rel=0.01)
 
 
+def test_measured_prices_are_taken_out_bridged_and_carried_on(spark):
+    levels = {"2021-01": 100, "2021-02": 120, "2021-03": 144, "2021-04": 100, "2021-05": 100}
+    measured = [*{**levels, "2021-02": None}.items()][:-1]
+    prices = local_table(spark, measured, "month string, index_value double")
+    history = {month: level * days_in(month) for month, level in [*levels.items()][:3]}
+    forecast = revenue_forecast(earning(spark, history), 2, prices=prices).collect()
+    assert [row.revenue for row in forecast] == pytest.approx([100 * 30, 100 * 31])
+    assert [row.price_index for row in forecast] == pytest.approx([100 / 144] * 2)
+
+
 def test_one_month_gives_a_flat_forecast_without_an_interval(spark):
     [row] = revenue_forecast(earning(spark, {"2021-01": 310.0}), 1, annual_inflation=0).collect()
     assert (row.revenue, row.revenue_lo, row.revenue_hi) == (pytest.approx(280), None, None)

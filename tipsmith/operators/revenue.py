@@ -1,18 +1,24 @@
 """What riders were charged, month by month, and what they will be."""
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipsmith.functions.calendar import month_start, month_text
-from tipsmith.functions.numbers import finite_sum, ratio, row_total, varies
-from tipsmith.functions.sql_text import literal
+from tipsmith.functions.numbers import finite_sql, finite_sum, ratio, row_total, varies
+from tipsmith.functions.sql_text import array_of, literal
 from tipsmith.layout import CHARGES, LICENSE, MONTH, TIPS
+from tipsmith.operators.lookups import MAX_MONTHS, collect_at_most
 from tipsmith.operators.reports import NO_MONEY
 
 ANNUAL_INFLATION = 0.03
 MONTHS_AHEAD = 6
 
 _Z_95 = 1.959964
+# Counts months from a fixed date.
+_MONTH_NUMBER = "(year(first_day) - 2020) * 12 + month(first_day)"
 
 
 def revenue_trend(trips: DataFrame) -> DataFrame:
@@ -62,20 +68,26 @@ def delivered_revenue(trips: DataFrame) -> DataFrame:
 
 
 def revenue_forecast(
-    trips: DataFrame, months_ahead: int = MONTHS_AHEAD, annual_inflation: float = ANNUAL_INFLATION
+    trips: DataFrame,
+    months_ahead: int = MONTHS_AHEAD,
+    annual_inflation: float = ANNUAL_INFLATION,
+    prices: DataFrame | None = None,
 ) -> DataFrame:
     """Revenue in the months after the last delivered one, with a 95% prediction interval.
 
     Past revenue is put per day and in constant prices, and a straight trend is fitted to it.
     ``real_revenue`` continues that trend in the last month's prices, and ``revenue`` raises it by
     the ``price_index``. One month of history gives a flat trend, and the interval needs three.
+
+    ``prices`` has a measured ``index_value`` per ``month``. Its gaps are bridged, and beyond its
+    ends it goes on at the rate of its last twelve months. Without two measured months, prices rise
+    by ``annual_inflation``.
     """
-    growth = literal((1 + annual_inflation) ** (1 / 12))
-    # `t` counts months from a fixed date, and the trend is fitted in that date's prices.
+    level = _price_level(prices, annual_inflation)
     history = (
         delivered_revenue(trips)
-        .withColumn("t", F.expr("(year(first_day) - 2020) * 12 + month(first_day)"))
-        .withColumn("daily", F.expr(f"revenue / day(last_day(first_day)) / pow({growth}, t)"))
+        .withColumn("t", F.expr(_MONTH_NUMBER))
+        .withColumn("daily", F.expr(f"revenue / day(last_day(first_day)) / {level('t')}"))
     )
     trend = history.agg(
         F.count("*").alias("n"),
@@ -97,8 +109,8 @@ def revenue_forecast(
         .withColumns(
             {
                 "month": month_text("first_day"),
-                "price_index": F.expr(f"pow({growth}, months_ahead)"),
-                "to_revenue": F.expr(f"day(last_day(first_day)) * pow({growth}, t)"),
+                "price_index": F.expr(f"{level('t')} / {level('last_t')}"),
+                "to_revenue": F.expr(f"day(last_day(first_day)) * {level('t')}"),
                 "daily": F.expr("greatest(mean_daily + slope * (t - mean_t), 0)"),
                 "margin": F.expr(f"if(n > 2, {margin}, NULL)"),
             }
@@ -116,6 +128,27 @@ def revenue_forecast(
     )
 
 
+def _price_level(prices: DataFrame | None, annual_inflation: float) -> Callable[[str], str]:
+    """From SQL for a month's number to SQL for its price level."""
+    measured = []
+    if prices is not None:
+        dated = prices.withColumn("first_day", F.expr("try_to_date(month, 'yyyy-MM')"))
+        known = dated.selectExpr(_MONTH_NUMBER, f"ln({finite_sql('index_value')})").dropna()
+        measured = sorted(dict(collect_at_most(known, MAX_MONTHS, "months of prices")).items())
+    if len(measured) < 2:
+        measured = [(0, 0.0), (1, np.log1p(annual_inflation) / 12)]
+    first, last = measured[0][0], measured[-1][0]
+    logs = np.interp(np.arange(first, last + 1), *zip(*measured))
+    rate = np.diff(logs[-13:]).mean()
+
+    def level(t: str) -> str:
+        nearest = f"greatest({first}, least({last}, {t}))"
+        within = f"get({array_of(logs)}, int({nearest} - ({first})))"
+        return f"exp({within} + {literal(rate)} * ({t} - {nearest}))"
+
+    return level
+
+
 def _student_95(freedom: str) -> str:
     """SQL for the two-sided 95% point of Student's t, within 1%: two values, then a series."""
     z = _Z_95

@@ -104,8 +104,9 @@ def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next six months' revenue from its trend in constant prices, at 3% yearly inflation."""
-    return revenue.revenue_forecast(read_table(spark, data_dir, "trips"))
+    """The next six months' revenue from its trend in constant prices, by the price index."""
+    prices = read_table(spark, data_dir, "price_index")
+    return revenue.revenue_forecast(read_table(spark, data_dir, "trips"), prices=prices)
 
 
 def _trips_and_zones(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
