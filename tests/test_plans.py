@@ -58,6 +58,8 @@ def test_the_day_report_reads_four_columns_and_pushes_its_caps_down(spark, data_
 @pytest.mark.parametrize(
     "query",
     [
+        landing.explore_landing_trips,
+        landing.sampled_profile,
         landing.null_counts_by_month,
         landing.duplicate_audit_by_month,
         landing.monthly_revenue_trend,
@@ -93,7 +95,7 @@ def test_the_widest_expressions_stay_short_enough_to_be_compiled(spark, data_dir
     _, test = train_test_split(usable_rows(trips))
     scored = score_each(models, test, F.col("trip_id") % copies)
     widest = [
-        with_feature_vectors(models, scored),
+        with_feature_vectors(latest, scored),
         scored.where("prediction > 1").agg(F.avg("prediction")),
         unusable_rows(trips),
     ]

@@ -37,6 +37,7 @@ STATEMENTS = {
     cleaning.clean_trips_corrected: cleaning_sql.CORRECTED_TRIPS,
     cleaning.conform_drifted_files: cleaning_sql.CONFORMED_TRIPS,
     cleaning.replace_reissued_months: cleaning_sql.TRIPS_AT_LATEST_ISSUE,
+    cleaning.refresh_after_reissue: cleaning_sql.PUBLISHED_MONTHS,
     cleaning.upsert_current_trips: cleaning_sql.CURRENT_TRIPS,
     cleaning.reissue_changes: cleaning_sql.REISSUE_CHANGES,
     cleaning.validate_training_rows: cleaning_sql.TRAINING_ROW_VERDICTS,
@@ -50,6 +51,7 @@ STATEMENTS = {
     features.assemble_feature_vectors: features_sql.FEATURE_VECTORS,
     features.compact_one_hot_vectors: features_sql.COMPACT_SLOTS,
     modeling.score_with_saved_model: modeling_sql.SAVED_MODEL_SCORES,
+    modeling.decode_stored_features: modeling_sql.TEST_SLOT_TOTALS,
     modeling.compare_saved_models: modeling_sql.SAVED_MODEL_ERRORS,
     modeling.tip_lines_by_zone: modeling_sql.TIP_LINES_BY_ZONE,
     modeling.unseen_values_by_model: modeling_sql.UNSEEN_VALUES,
@@ -73,7 +75,7 @@ STATEMENTS = {
     streams.stream_model_error_by_date: streams_sql.ERRORS_BY_DATE,
     steps.scan_parquet: steps_sql.LANDED_ROWS,
     steps.write_cleaned: steps_sql.CLEANED_ROWS,
-    steps.write_scored: steps_sql.SCORED_ROWS,
+    steps.write_scored: steps_sql.TEST_FEATURE_VECTORS,
     steps.select_columns: steps_sql.REPORT_COLUMNS,
     steps.drop_columns: steps_sql.KEPT_COLUMNS,
     steps.select_by_type: steps_sql.FEATURE_COLUMNS,

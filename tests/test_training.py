@@ -250,15 +250,15 @@ def test_monthly_training_leaves_finished_months_untouched(spark, lake, trips, m
     lone = {**made_up.as_cleaned(made_up.trip(1, "2021-06")), "tips": None}
     trips = trips.union(made_up.frame(spark, [lone], CLEANED))
     training.train_monthly_models(lake, trips.where("file_month = '2021-04'"), SETTINGS)
-    finished = files_under(lake.root, "*_21-04/*/*")
+    finished = files_under(lake.root, "*_21-04/*")
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(training, "score_each", stop)
+        patch.setattr(scoring, "score", stop)
         training.train_monthly_models(Lake(spark, lake.root), trips, SETTINGS)
-    models = files_under(lake.root, "tip_prediction_model_*/*/*")
+    models = files_under(lake.root, "tip_prediction_model_*/*")
 
     reports = training.train_monthly_models(Lake(spark, lake.root), trips, SETTINGS)
-    assert files_under(lake.root, "*_21-04/*/*") == finished
-    assert files_under(lake.root, "tip_prediction_model_*/*/*") == models
+    assert files_under(lake.root, "*_21-04/*") == finished
+    assert files_under(lake.root, "tip_prediction_model_*/*") == models
     sizes = [(one.n_unusable, one.n_train + one.n_test) for one in reports.values()]
     assert sizes == [(2, 298), (1, 299), (1, 0)]
     assert [one.test_rmse is None for one in reports.values()] == [False, False, True]
@@ -268,15 +268,15 @@ def test_a_stopped_run_redoes_only_its_unfinished_stages(spark, lake, monkeypatc
     delivered = made_up.random_trips(400, ["2021-04", "2021-05"])
     land_trips(lake, made_up.frame(spark, delivered, LANDED))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(training, "score_each", stop)
+        patch.setattr(scoring, "score", stop)
         reporting.run_landing_to_reports(lake, settings=SETTINGS)
     before = files_under(lake.root, "*.parquet")
 
-    monkeypatch.setattr(training, "cross_validate", stop)
+    monkeypatch.setattr(training, "cross_validate_groups", stop)
     report = reporting.run_landing_to_reports(Lake(spark, lake.root), settings=SETTINGS)
     after = files_under(lake.root, "*.parquet")
     assert before.items() <= after.items()
-    assert {path.parents[2].name for path in after.keys() - before.keys()} == {"trusted"}
+    assert {path.parents[1].name for path in after.keys() - before.keys()} == {"trusted"}
     assert report.n_train + report.n_test == 400
     sizes = [reporting.read_report(lake, name, "21-05").count() for name in reporting.REPORTS]
     assert sizes == [7, 30, 200, 7, 100]

@@ -10,7 +10,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tipsmith.errors import MissingDatasetError, TipsmithError
-from tipsmith.jobs import cleaning, landing, reissues, reporting, scoring, training
+from tipsmith.jobs import (
+    challengers,
+    cleaning,
+    compaction,
+    decoding,
+    landing,
+    refresh,
+    reissues,
+    reporting,
+    scoring,
+    training,
+)
 from tipsmith.models.saved import SavedModels
 from tipsmith.operators.cleaning import CORRECTED, STANDARD, CleaningRules
 from tipsmith.plans.catalog import named_queries
@@ -34,6 +45,10 @@ STREAMS = {
     "model-error": monitors.start_model_error,
     "refit": monitors.start_refitting,
 }
+CHALLENGERS = {
+    "tip-chance": challengers.train_tip_chance,
+    "boosted": challengers.train_boosted_trees,
+}
 
 
 def month(text: str) -> str:
@@ -57,11 +72,14 @@ OPTIONS = {
     "path": {"help": "a Parquet file or a folder of them"},
     "tag": {"help": "a model's tag, such as 22-06"},
     "stream": {"choices": STREAMS},
+    "model": {"choices": CHALLENGERS},
     "name": {"help": "one of the names that the queries command lists"},
     "data_dir": {"help": "a folder with trips.parquet and the other tables"},
     "--month": {"type": month, "help": "the yyyy-MM of the rows, if they have no file_month"},
     "--issued-at": {"type": time, "help": "when the file came out, if its rows have no issued_at"},
     "--months": {"nargs": "+", "help": "the yyyy-MM months to work on; all by default"},
+    "--append": {"action": "store_true", "help": "add new rows to months that have landed"},
+    "--file-mib": {"type": int, "default": 128, "help": "the size of file to aim for, in MiB"},
     "--corrected": {"action": "store_true", "help": "drop copies and flag the true weekend"},
     "--resume": {"action": "store_true", "help": "keep what an earlier run finished"},
     "--files": {"type": int, "help": "files per month; by default every task writes its own"},
@@ -78,7 +96,8 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 def land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Put delivered trips into the landing zone."""
-    landing.land_trips(Lake(spark, args.root), read_delivery(spark, args.path, args.month))
+    delivered = read_delivery(spark, args.path, args.month)
+    landing.land_trips(Lake(spark, args.root), delivered, args.append)
 
 
 def explore(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,9 +122,20 @@ def reissue(spark: SparkSession, args: argparse.Namespace) -> None:
     reissues.apply_reissues(Lake(spark, args.root), reissued)
 
 
+def rescore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Score the months that were cleaned or reissued since, and update the tips by day."""
+    lake = Lake(spark, args.root)
+    refresh.refresh_scores(lake, _models(lake))
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of cleaned months."""
+    compaction.compact_months(Lake(spark, args.root), args.months, args.file_mib * 2**20)
+
+
 def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge records into the table of one current row per trip."""
-    records = read_delivery(spark, args.path, args.month, args.issued_at)
+    records = read_delivery(spark, args.path, args.month, args.issued_at, number_rows=False)
     reissues.upsert_current(Lake(spark, args.root), records)
 
 
@@ -122,9 +152,22 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def train_monthly(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fit, save and test a model for each month that has none."""
+    """Fit, save and test a model for each month that has none, choosing among the penalties."""
+    lake, settings = Lake(spark, args.root), training.TrainingSettings(penalties=args.penalties)
+    training.train_monthly_models(lake, lake.cleaned.read(args.months), settings)
+
+
+def challenge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit, save and test a logistic model of tipping at all, or boosted trees."""
+    lake = Lake(spark, args.root)
+    CHALLENGERS[args.model](lake, lake.cleaned.read(args.months), args.tag or args.model)
+
+
+def decode(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check a model's stored test vectors, and show what their slots mean."""
     lake = Lake(spark, args.root)
-    training.train_monthly_models(lake, lake.cleaned.read(args.months))
+    decoding.check_stored_predictions(lake, [args.tag])
+    _show(decoding.decode_features(lake, [args.tag]).orderBy("file_month", "slot"))
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -174,15 +217,19 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 COMMANDS: dict[Command, Sequence[str]] = {
-    land: ["root", "path", "--month"],
+    land: ["root", "path", "--month", "--append"],
     explore: ["root", "--months"],
     clean: ["root", "--months", "--corrected", "--resume", "--files"],
     reconcile: ["root"],
     reissue: ["root", "path", "--month", "--issued-at"],
+    rescore: ["root"],
+    compact: ["root", "--months", "--file-mib"],
     upsert: ["root", "path", "--month", "--issued-at"],
     validate: ["root", "--months"],
     train: ["root", "--months", "--tag", "--penalties", "--resume"],
-    train_monthly: ["root", "--months"],
+    train_monthly: ["root", "--months", "--penalties"],
+    challenge: ["root", "model", "--months", "--tag"],
+    decode: ["root", "tag"],
     score: ["root", "--months"],
     report: ["root", "tag", "--sample"],
     run: ["root", "--months", "--corrected", "--tag"],

@@ -13,9 +13,11 @@ from tipsmith.errors import OutputExistsError, ReconciliationError
 from tipsmith.functions.sql_text import translated
 from tipsmith.layout import LICENSE_INDEX, MODEL_TAG, MONTH, PREDICTION
 from tipsmith.models.saved import SavedModels, to_table
-from tipsmith.models.tip_model import TipModel, score, score_each
+from tipsmith.models.tip_model import TipModel, score, score_each, with_mllib_vectors
+from tipsmith.operators.evaluation import regression_metrics
 from tipsmith.sources.files import Files
 from tipsmith.sources.lake import MODELS, Lake
+from tipsmith.sources.table import Dataset
 
 log = logging.getLogger(__name__)
 
@@ -27,13 +29,16 @@ def save_models(
     lake.models.require_absent(models)
     if not models:
         return
-    staged = lake.models.stage_by(to_table(lake.spark, models), F.col(MODEL_TAG))
+    staged = {
+        tag: lake.models.stage(to_table(lake.spark, {tag: model}), tag)
+        for tag, model in models.items()
+    }
     for tag, own in (notes or {}).items():
         staged[tag] = staged[tag].noting(**own)
     lake.models.commit(staged)
 
 
-def saved_models(lake: Lake, tags: list[str] | None = None) -> SavedModels:
+def saved_models(lake: Lake, tags: Sequence[str] | None = None) -> SavedModels:
     """The lake's models, or those with the given tags."""
     return SavedModels.from_table(lake.models.read(tags))
 
@@ -84,6 +89,25 @@ def position_of_month(months: Sequence[str]) -> Column:
     return F.expr(f"int({translated(MONTH, {month: i for i, month in enumerate(months)})})")
 
 
+def stage_test_results(
+    lake: Lake, model: TipModel | None, tag: str, test: DataFrame, files: int | None = None
+) -> Dataset:
+    """Write usable test rows with predictions and MLlib vectors, noting the errors on them."""
+    scored = with_mllib_vectors(model, score(model, test.withColumn(MODEL_TAG, F.lit(tag))))
+    dataset = lake.test_results.stage(scored, tag, files)
+    n_test, rmse, _, r2 = regression_metrics(lake.test_results.read_datasets([dataset])).first()
+    return dataset.noting(n_test=n_test, test_rmse=rmse, test_r2=r2)
+
+
+def write_test_results(
+    lake: Lake, model: TipModel | None, tag: str, test: DataFrame, files: int | None = None
+) -> str:
+    """Store them as ``trusted/test_results_<tag>`` and return that path. Never overwrites."""
+    lake.test_results.require_absent([tag])
+    lake.test_results.commit({tag: stage_test_results(lake, model, tag, test, files)})
+    return lake.test_results.path(tag)
+
+
 def write_scored(lake: Lake, scored: DataFrame, files: int | None = None) -> int:
     """Store scored trips as ``trusted/scored_trips_<month>``; return how many have no prediction.
 

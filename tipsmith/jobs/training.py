@@ -10,23 +10,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipsmith.errors import MissingDatasetError, TipsmithError
 from tipsmith.functions.calendar import model_tag
-from tipsmith.functions.draws import fold_of
+from tipsmith.functions.draws import fold_of, is_drawn
 from tipsmith.functions.sql_text import array_of
-from tipsmith.jobs.scoring import position_of_month, save_models, saved_models
-from tipsmith.layout import FEATURES, LICENSE, MODEL_TAG, MONTH, TIPS, TRIP_ID
-from tipsmith.models.tip_model import score_each, with_feature_vectors
-from tipsmith.models.training import Fit, cross_validate, fit_per_group
-from tipsmith.operators.encoding import in_mllib_layout
-from tipsmith.operators.evaluation import regression_metrics
+from tipsmith.jobs.scoring import position_of_month, save_models, saved_models, stage_test_results
+from tipsmith.layout import LICENSE, MODEL_TAG, MONTH, TIPS, TRIP_ID
+from tipsmith.models.training import CrossValidation, Fit, cross_validate_groups, fit_per_group
 from tipsmith.operators.lookups import distinct_keys
 from tipsmith.operators.sampling import SPLIT_SEED, TRAINING_SHARE, train_test_split
 from tipsmith.operators.validation import Features, unusable_rows, usable_rows
+from tipsmith.session import side_by_side
 from tipsmith.sources.conform import require_columns
 from tipsmith.sources.lake import Lake
 from tipsmith.sources.table import Dataset, Table
@@ -40,18 +37,25 @@ _SPLIT = "share_and_seed"
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How to train. Without ``features``, they are chosen by column type."""
+    """How to train. Without ``features``, they are chosen by column type.
+
+    A row's fold is a hash of its trip's id, or without ``hashed_folds`` the id modulo ``folds``.
+    """
 
     features: Features | None = None
     training_share: float = TRAINING_SHARE
     seed: int = SPLIT_SEED
     folds: int = 3
     penalties: Sequence[float] = (0.0,)
+    hashed_folds: bool = True
 
 
 @dataclass(frozen=True)
 class TrainingReport:
-    """The outcome for one tag. An error is None where there were no rows to measure it on."""
+    """The outcome for one tag. An error is None where there were no rows to measure it on.
+
+    ``grid`` lists each penalty that was tried with its cross-validated RMSE and its test RMSE.
+    """
 
     tag: str
     n_unusable: int
@@ -62,6 +66,7 @@ class TrainingReport:
     n_test: int = 0
     test_rmse: float | None = None
     test_r2: float | None = None
+    grid: Sequence[Sequence[float | None]] = ()
 
 
 def train_from_raw(
@@ -98,9 +103,7 @@ def train_model(
     run = _Run(lake, trips, [tag], F.lit(0), settings)
     run.set_aside_unusable()
     if run.lacks_models():
-        fold = fold_of(TRIP_ID, settings.folds, settings.seed)
-        found = cross_validate(run.training, run.features, fold, settings.folds, settings.penalties)
-        run.save([found.best], penalty=found.best_penalty, cross_validated_rmse=found.mean_rmse)
+        run.select_and_save()
     run.score_test_rows()
     return training_report(lake, tag)
 
@@ -110,22 +113,22 @@ def train_monthly_models(
 ) -> dict[str, TrainingReport]:
     """Train, save and test one model per month on that month alone; return the reports by month.
 
-    A dozen months share each scan, and finished months are skipped. There is no cross-validation
-    here, so the first of the settings' penalties is used.
+    Several penalties are compared by cross-validation within each month. A dozen months share each
+    scan, which does not change what is stored for any of them, and finished months are skipped.
     """
     tags = {month: model_tag(month) for month in distinct_keys(trips, MONTH)}
     if len(set(tags.values())) < len(tags):
         raise TipsmithError(f"Two of the months {list(tags)} would share a model tag.")
-    penalty = settings.penalties[0]
 
     pending = [month for month, tag in tags.items() if tag not in lake.test_results]
     for months in batched(pending, MONTHS_PER_STEP):
         own, place = trips.where(F.col(MONTH).isin(*months)), position_of_month(months)
         run = _Run(lake, own, [tags[month] for month in months], place, settings)
         run.set_aside_unusable()
-        if run.lacks_models():
-            fits = fit_per_group(run.training, run.features, place, len(months), penalty)
-            run.save(fits, penalty=penalty)
+        if run.lacks_models() and len(settings.penalties) > 1:
+            run.select_and_save()
+        elif run.lacks_models():
+            run.fit_and_save()
         run.score_test_rows()
     return {month: training_report(lake, tag) for month, tag in tags.items()}
 
@@ -148,7 +151,7 @@ class _Run:
         place: Column,
         settings: TrainingSettings,
     ) -> None:
-        self.lake, self.tags, self.place = lake, tags, place
+        self.lake, self.tags, self.place, self.settings = lake, tags, place, settings
         self.features = settings.features or Features.by_type(trips)
         require_columns(trips, [TRIP_ID, LICENSE, TIPS, *self.features.names], "The cleaned trips")
         self.split = [settings.training_share, settings.seed]
@@ -158,7 +161,8 @@ class _Run:
 
         tagged = trips.withColumn(MODEL_TAG, F.get(F.expr(array_of(tags)), place))
         self.unusable = unusable_rows(tagged, self.features)
-        self.training, self.test = train_test_split(usable_rows(tagged, self.features), *self.split)
+        self.usable = usable_rows(trips, self.features)
+        self.training, self.test = train_test_split(self.usable, *self.split)
         saved = [tag for tag in tags if tag in lake.models]
         self.models = saved_models(lake, saved).load() if saved else {}
 
@@ -175,32 +179,52 @@ class _Run:
     def lacks_models(self) -> bool:
         return len(self.models) < len(self.tags)
 
-    def save(self, fits: Sequence[Fit], **notes: float | None) -> None:
-        """Save the tags' fits, but for those that are saved already or had no rows."""
-        new = {t: fit for t, fit in zip(self.tags, fits) if fit.model and t not in self.models}
-        models = {tag: fit.model for tag, fit in new.items()}
-        errors = {t: {"n_train": f.n_train, "train_rmse": f.train_rmse} for t, f in new.items()}
-        save_models(self.lake, models, {tag: own | notes for tag, own in errors.items()})
-        self.models |= models
+    def fit_and_save(self) -> None:
+        (penalty,) = self.settings.penalties
+        fits = fit_per_group(self.training, self.features, self.place, len(self.tags), penalty)
+        self._save([(fit, {"penalty": penalty}) for fit in fits])
+
+    def select_and_save(self) -> None:
+        """Cross-validate the penalties on each tag's training rows, and save the best refit."""
+        folds, seed = self.settings.folds, self.settings.seed
+        fold = fold_of(TRIP_ID, folds, seed if self.settings.hashed_folds else None)
+        part = F.when(is_drawn(TRIP_ID, *self.split), fold).otherwise(folds)
+        penalties = self.settings.penalties
+        searches = cross_validate_groups(
+            self.usable, self.features, self.place, len(self.tags), part, folds, penalties
+        )
+        self._save([(search.best, _notes_on(search)) for search in searches])
 
     def score_test_rows(self) -> None:
         table = self.lake.test_results
-        if all(tag in table for tag in self.tags):
-            return
-        models = [self.models.get(tag) for tag in self.tags]
-        scored = with_feature_vectors(models, score_each(models, self.test, self.place))
-        staged = self._stage(table, scored.withColumn(FEATURES, in_mllib_layout(FEATURES)))
-        staged = {tag: dataset.read_as(FEATURES, VectorUDT()) for tag, dataset in staged.items()}
-        metrics = regression_metrics(table.read_datasets(staged.values()), [MODEL_TAG])
-        for tag, n_test, rmse, _, r2 in metrics.collect():
-            staged[tag] = staged[tag].noting(n_test=n_test, test_rmse=rmse, test_r2=r2)
-        table.commit(staged)
-        for tag in self.tags:
+
+        def stage(tag: str) -> Dataset:
+            own = self.test.where(self.place == self.tags.index(tag))
+            return stage_test_results(self.lake, self.models.get(tag), tag, own)
+
+        missing = [tag for tag in self.tags if tag not in table]
+        for tag, dataset in side_by_side(self.lake.spark, stage, missing):
+            table.commit({tag: dataset})
             log.info("%s", training_report(self.lake, tag))
 
+    def _save(self, fits: Sequence[tuple[Fit, dict]]) -> None:
+        """Save the tags' fits with their notes, but for those saved already or without rows."""
+        models, notes = {}, {}
+        for tag, (fit, own) in zip(self.tags, fits):
+            if fit.model and tag not in self.models:
+                models[tag] = fit.model
+                notes[tag] = {"n_train": fit.n_train, "train_rmse": fit.train_rmse, **own}
+        save_models(self.lake, models, notes)
+        self.models |= models
+
     def _stage(self, table: Table, rows: DataFrame) -> dict[str, Dataset]:
         """A dataset for every tag, be it empty. A single tag is written without sorting by tag."""
         if len(self.tags) == 1:
             return {self.tags[0]: table.stage(rows, self.tags[0])}
         empty = dict.fromkeys(self.tags, Dataset.empty(rows))
         return empty | table.stage_by(rows, F.col(MODEL_TAG))
+
+
+def _notes_on(search: CrossValidation) -> dict:
+    grid = [[p, error, search.refits[p].valid_rmse] for p, error in search.errors.items()]
+    return {"penalty": search.best_penalty, "cross_validated_rmse": search.mean_rmse, "grid": grid}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tipsmith.layout import LICENSE, LICENSE_INDEX, MODEL_TAG, SAVED_MODEL
 from tipsmith.models.least_squares import INTERCEPT, Weights
-from tipsmith.models.tip_model import TipModel
+from tipsmith.models.tip_model import Block, TipModel
 from tipsmith.operators.labels import MAX_COLLECTED_LABELS, LabelIndex
 from tipsmith.operators.lookups import collect_at_most
 from tipsmith.operators.validation import Features
@@ -22,18 +22,21 @@ MAX_LOADED_TERMS = 1_000_000
 
 
 def to_table(spark: SparkSession, models: Mapping[str, TipModel]) -> DataFrame:
-    """The models by tag in the stored layout: a row per term, then a row per license code."""
+    """The models by tag in the stored layout: rows for terms, blocks and license codes."""
     rows, long_lists = [], []
     for tag, model in models.items():
         for term, weight in model.weights.items():
             feature, slot = (term, None) if isinstance(term, str) else term
-            rows.append((tag, feature, slot, weight, None, None))
+            rows.append({MODEL_TAG: tag, "feature": feature, "slot": slot, "weight": weight})
+        for position, block in enumerate(model.blocks):
+            rows.append({MODEL_TAG: tag, "position": position, **vars(block)})
         labels = model.licenses.labels
         if isinstance(labels, DataFrame):
             long_lists.append(labels.toDF(LICENSE, LICENSE_INDEX).withColumn(MODEL_TAG, F.lit(tag)))
         else:
-            rows += [(tag, None, None, None, code, index) for code, index in labels.items()]
-    table = local_table(spark, rows, SAVED_MODEL).coalesce(1)
+            rows += [{MODEL_TAG: tag, LICENSE: c, LICENSE_INDEX: i} for c, i in labels.items()]
+    records = ([row.get(name) for name in SAVED_MODEL.names] for row in rows)
+    table = local_table(spark, records, SAVED_MODEL).coalesce(1)
     for codes in long_lists:
         table = table.unionByName(codes, allowMissingColumns=True)
     return table
@@ -43,30 +46,41 @@ def to_table(spark: SparkSession, models: Mapping[str, TipModel]) -> DataFrame:
 class SavedModels:
     """Stored models as two tables: ``weights`` by term and ``licenses`` by code, both with tags.
 
-    A model's features are those that it has terms for. For tables that were made elsewhere,
-    ``features`` can name them instead, and any other term then adds nothing.
+    A model's features are those of its ``layouts`` rows, or else those that it has terms for. For
+    tables that were made elsewhere, ``features`` can name them, and any other term adds nothing.
     """
 
     weights: DataFrame
     licenses: DataFrame
     features: Features | None = None
+    layouts: DataFrame | None = None
 
     @classmethod
     def from_table(cls, stored: DataFrame) -> "SavedModels":
         """From the layout of ``to_table``."""
         return cls(
-            stored.where("feature IS NOT NULL").select(MODEL_TAG, "feature", "slot", "weight"),
+            stored.where("weight IS NOT NULL").select(MODEL_TAG, "feature", "slot", "weight"),
             stored.where("feature IS NULL").select(MODEL_TAG, LICENSE, LICENSE_INDEX),
+            layouts=stored.where("width IS NOT NULL") if "width" in stored.columns else None,
         )
 
+    def blocks(self) -> dict[str, list[Block]]:
+        """The layout of each model's feature vectors, as it was saved."""
+        shapes = defaultdict(list)
+        if self.layouts is not None:
+            table = self.layouts.select(MODEL_TAG, "position", "feature", "width", "is_category")
+            for tag, _, *shape in sorted(collect_at_most(table, MAX_LOADED_TERMS, "model blocks")):
+                shapes[tag].append(shape)
+        return {tag: Block.end_to_end(own) for tag, own in shapes.items()}
+
     def load(self) -> dict[str, TipModel]:
         """Every model, in the order of the tags."""
         table = self.weights.select(MODEL_TAG, "feature", "slot", "weight")
         terms = defaultdict(list)
         for tag, *term in collect_at_most(table, MAX_LOADED_TERMS, "model terms"):
             terms[tag].append(term)
-        licenses = self._license_indexes(sorted(terms))
-        return {tag: self._model(terms[tag], index) for tag, index in licenses.items()}
+        licenses, blocks = self._license_indexes(sorted(terms)), self.blocks()
+        return {tag: self._model(terms[tag], one, blocks.get(tag)) for tag, one in licenses.items()}
 
     def load_latest(self) -> tuple[str, TipModel] | tuple[None, None]:
         """The greatest tag and its model, if there is one."""
@@ -77,8 +91,8 @@ class SavedModels:
         latest = replace(self, weights=self.weights.where(own), licenses=self.licenses.where(own))
         return tag, latest.load()[tag]
 
-    def _model(self, terms: list[list], licenses: LabelIndex) -> TipModel:
-        features = self.features or _features_of(terms)
+    def _model(self, terms: list[list], licenses: LabelIndex, blocks: list | None) -> TipModel:
+        features = self.features or (_features_in(blocks) if blocks else _features_of(terms))
         weights: Weights = defaultdict(float)
         for feature, slot, weight in terms:
             if feature in (INTERCEPT, LICENSE_INDEX, *features.continuous):
@@ -103,6 +117,14 @@ class SavedModels:
         return {tag: index_of(tag) for tag in tags}
 
 
+def _features_in(blocks: list[Block]) -> Features:
+    own = [block for block in blocks if block.feature != LICENSE_INDEX]
+    return Features(
+        tuple(block.feature for block in own if block.is_category),
+        tuple(block.feature for block in own if not block.is_category),
+    )
+
+
 def _features_of(terms: list[list]) -> Features:
     categorical = {feature for feature, slot, _ in terms if slot is not None}
     continuous = {feature for feature, _, _ in terms} - {*categorical, INTERCEPT, LICENSE_INDEX}

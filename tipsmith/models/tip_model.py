@@ -2,19 +2,43 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipsmith.functions.sql_text import array_of, chosen, literal, position_among, quoted
 from tipsmith.layout import FEATURES, LICENSE, LICENSE_INDEX, PREDICTION
 from tipsmith.models.least_squares import INTERCEPT, Weights
-from tipsmith.operators.encoding import OneHot, assemble_features
+from tipsmith.operators.encoding import OneHot, assemble_features, with_mllib_vector
 from tipsmith.operators.labels import LabelIndex, apply_chosen
+from tipsmith.operators.moments import Term
 from tipsmith.operators.validation import Features
 from tipsmith.sources.conform import require_columns
 
 
+@dataclass(frozen=True)
+class Block:
+    """A feature's slots in a vector: one per value from 0 of a category, or one for a number."""
+
+    feature: str
+    first_slot: int
+    width: int
+    is_category: bool
+
+    @classmethod
+    def end_to_end(cls, shapes: Sequence[tuple[str, int, bool]]) -> list["Block"]:
+        """Blocks from each one's feature, width and kind."""
+        starts = accumulate((width for _, width, _ in shapes), initial=0)
+        return [cls(name, start, *shape) for (name, *shape), start in zip(shapes, starts)]
+
+    def terms(self) -> list[Term]:
+        """What each of the slots stands for."""
+        values = range(self.width)
+        return [(self.feature, value) for value in values] if self.is_category else [self.feature]
+
+
 @dataclass(frozen=True, eq=False)
 class TipModel:
     """A weight per number, per value of a category, and for the license's rank by frequency."""
@@ -23,6 +47,22 @@ class TipModel:
     weights: Weights
     licenses: LabelIndex
 
+    @property
+    def one_hot(self) -> OneHot:
+        """A block per category, as wide as the greatest value in its own training rows needs."""
+        names = self.features.categorical
+        return OneHot({name: max([-1, *_known_values([self], name)]) + 1 for name in names})
+
+    @property
+    def numbers(self) -> list[str]:
+        return [*self.features.continuous, LICENSE_INDEX]
+
+    @property
+    def blocks(self) -> list[Block]:
+        """The layout of this model's feature vectors."""
+        categories = [(name, width, True) for name, width in self.one_hot.widths.items()]
+        return Block.end_to_end([*categories, *((name, 1, False) for name in self.numbers)])
+
 
 def score(model: TipModel | None, trips: DataFrame) -> DataFrame:
     """Add ``license_index`` and the unclipped ``prediction`` to cleaned trips.
@@ -74,13 +114,17 @@ def score_each(models: Sequence[TipModel | None], trips: DataFrame, choice: Colu
     )
 
 
-def with_feature_vectors(models: Sequence[TipModel | None], scored: DataFrame) -> DataFrame:
-    """Add each scored row's sparse ``features``, in blocks as wide as the models' values need."""
-    present = [model for model in models if model is not None]
-    features = _features_in(scored, present)
-    widths = {name: max([-1, *_known_values(present, name)]) + 1 for name in features.categorical}
-    vector = assemble_features(OneHot(widths), [*features.continuous, LICENSE_INDEX])
-    return scored.withColumn(FEATURES, vector)
+def with_feature_vectors(model: TipModel | None, scored: DataFrame) -> DataFrame:
+    """Add each scored row's ``features`` in the model's layout, as size, indices and entries."""
+    layout = (model.one_hot, model.numbers) if model else (OneHot({}), [LICENSE_INDEX])
+    return scored.withColumn(FEATURES, assemble_features(*layout))
+
+
+def with_mllib_vectors(model: TipModel | None, scored: DataFrame) -> DataFrame:
+    """The same for usable rows as MLlib vectors, which are null if there is no model."""
+    if model is None:
+        return scored.withColumn(FEATURES, F.lit(None).cast(VectorUDT()))
+    return with_mllib_vector(scored, model.one_hot, model.numbers, FEATURES)
 
 
 def _features_in(trips: DataFrame, models: Sequence[TipModel]) -> Features:

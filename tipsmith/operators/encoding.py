@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,14 +88,36 @@ def assemble_features(blocks: OneHot, continuous: Sequence[str]) -> Column:
     )
 
 
-def in_mllib_layout(name: str) -> Column:
-    """An assembled vector with the fields that MLlib gives a sparse one in Parquet.
-
-    Once written, it can be read as a ``VectorUDT``, so making one takes no UDF.
-    """
-    vector = F.col(quoted(name))
-    sparse = F.lit(0).cast("tinyint").alias("type")
-    return F.struct(sparse, vector["size"], vector["indices"], vector["entries"].alias("values"))
+def with_mllib_vector(
+    df: DataFrame, blocks: OneHot, continuous: Sequence[str], out: str
+) -> DataFrame:
+    """Add what ``assemble_features`` builds as an MLlib vector. Every input must be filled."""
+    _vector_size(blocks.size + len(continuous))
+    widths = {name: width for name, width in blocks.widths.items() if width}
+    values, vectors = ([f"_{kind}_{i}" for i in range(len(widths))] for kind in ("value", "block"))
+    # The encoder sets nothing for a value past its block, and refuses a negative one.
+    inside = (f"if({quoted(n)} < 0, {w}, least({quoted(n)}, {w}))" for n, w in widths.items())
+    encoded = df.withColumns(dict(zip(values, map(F.expr, inside))))
+    if widths:
+        # An encoder that has seen just each block's last value has blocks of these widths.
+        schema = ", ".join(f"{name} bigint" for name in values)
+        last = local_table(df.sparkSession, [[width - 1 for width in widths.values()]], schema)
+        encoder = OneHotEncoder(inputCols=values, outputCols=vectors, handleInvalid="keep")
+        encoded = encoder.fit(last).transform(encoded)
+    assembled = VectorAssembler(inputCols=[*vectors, *continuous], outputCol=out).transform(encoded)
+    # The assembler names every slot in the column's metadata, which each file would then repeat.
+    return assembled.withMetadata(out, {}).drop(*values, *vectors)
+
+
+def unpack_vector(name: str) -> Column:
+    """An MLlib vector, sparse or dense, as ``size``, ``indices`` and ``entries``."""
+    vector = F.unwrap_udt(quoted(name))
+    places = F.transform(vector["values"], lambda _, place: place)
+    return F.struct(
+        F.coalesce(vector["size"], F.size(vector["values"])).alias("size"),
+        F.coalesce(vector["indices"], places).alias("indices"),
+        vector["values"].alias("entries"),
+    )
 
 
 def feature_layout(trips: DataFrame, features: Features) -> DataFrame:

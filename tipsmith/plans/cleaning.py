@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tipsmith.functions.numbers import finite
 from tipsmith.jobs import cleaning as job
-from tipsmith.jobs import reissues
+from tipsmith.jobs import refresh, reissues
 from tipsmith.layout import ISSUED_AT, LANDED, MONTH, REISSUED, TIPS, TRIP_ID
 from tipsmith.operators import changes, cleaning
 from tipsmith.operators.validation import BAD_COLUMNS
-from tipsmith.plans.inputs import landed_lake
+from tipsmith.plans.inputs import landed_lake, read_models
 from tipsmith.sources.conform import conform, widen
 from tipsmith.sources.inputs import read_table
 from tipsmith.sources.lake import Lake
@@ -47,6 +47,16 @@ def replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return reissues.cleaned_with_issues(lake)
 
 
+def refresh_after_reissue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each cleaned and scored month's path holds after the reissues were carried through."""
+    lake, models = Lake.scratch(spark), read_models(spark, data_dir)
+    trips = widen(read_table(spark, data_dir, "trips"), LANDED)
+    job.write_cleaned(lake, cleaning.clean_trips(trips))
+    refresh.refresh_scores(lake, models)
+    refresh.refresh_after_reissue(lake, read_table(spark, data_dir, "reissued_trips"), models)
+    return refresh.describe_published(lake)
+
+
 def upsert_current_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current record per trip, after merging the first deliveries and then the reissues."""
     lake = Lake.scratch(spark)

@@ -1,7 +1,16 @@
 """The queries of ``cleaning`` in DuckDB's SQL."""
 
 from tipsmith.layout import CALENDAR_FIELDS, CLEANED, LANDED
-from tipsmith.plans.shared_sql import DOUBLE_FEATURES, LATEST_ISSUES, cleaned, each, finite
+from tipsmith.plans.shared_sql import (
+    DOUBLE_FEATURES,
+    LATEST_ISSUES,
+    LATEST_TAG,
+    TIPS_TOTAL,
+    cleaned,
+    each,
+    finite,
+    predicted,
+)
 
 CLEANED_TRIPS = cleaned("trips")
 
@@ -17,6 +26,15 @@ SELECT * FROM ({cleaned(LATEST_ISSUES)})
 JOIN (SELECT file_month, max(issued_at) FROM reissued_trips GROUP BY file_month) USING (file_month)
 """
 
+PUBLISHED_MONTHS = f"""
+SELECT zone, file_month, issued_at, count(*) AS n_rows, count(DISTINCT trip_id) AS n_trip_ids,
+       {TIPS_TOTAL}, count(error) AS n_scored, sqrt(avg(error * error)) AS rmse
+FROM (SELECT *, CASE WHEN zone = 'trusted' THEN {finite("tips")} - prediction END AS error
+      FROM (SELECT *, unnest(['raw', 'trusted']) AS zone
+            FROM ({predicted(TRIPS_AT_LATEST_ISSUE, LATEST_TAG)})))
+GROUP BY ALL
+"""
+
 CURRENT_TRIPS = f"""
 SELECT trip_id, file_month, issued_at, tips
 FROM (SELECT * REPLACE ({finite("tips")} AS tips) FROM ({CONFORMED_TRIPS}))

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from tipsmith.functions.calendar import model_tag
 from tipsmith.functions.draws import fold_of
 from tipsmith.functions.numbers import is_finite
-from tipsmith.jobs import reporting, scoring, training
-from tipsmith.layout import FARE, MODEL_TAG, MONTH, PREDICTION, TIPS, TRIP_ID
+from tipsmith.jobs import challengers, decoding, reporting, scoring, training
+from tipsmith.layout import CALENDAR_FIELDS, FARE, MODEL_TAG, MONTH, PREDICTION, TIPS, TRIP_ID
 from tipsmith.models import core_model, mllib, monitoring
 from tipsmith.models.robust import huber_regression
 from tipsmith.models.tip_model import TipModel, score
 from tipsmith.models.training import fit_tip_model, validate_folds
 from tipsmith.operators import reports, sampling
+from tipsmith.operators.encoding import with_slots
 from tipsmith.operators.evaluation import regression_metrics
 from tipsmith.operators.lines import fit_line
 from tipsmith.operators.sampling import SPLIT, TEST, TRAIN, split_label
 from tipsmith.operators.validation import Features, usable_rows
 from tipsmith.plans.inputs import landed_lake, read_models
-from tipsmith.sources.inputs import read_table
+from tipsmith.sources.inputs import local_table, read_table
 from tipsmith.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,44 @@ def train_monthly_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(TRIP_ID, MODEL_TAG, TIPS, split_label(), PREDICTION)
 
 
+def select_monthly_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's ridge penalties with their errors; the best one's model is saved and tested."""
+    settings = training.TrainingSettings(penalties=core_model.PENALTIES, hashed_folds=False)
+    found = training.train_monthly_models(Lake.scratch(spark), _cleaned(spark, data_dir), settings)
+    return local_table(
+        spark,
+        (
+            (month, penalty, one.n_train, one.n_test, cv_rmse, test_rmse, penalty == one.penalty)
+            for month, one in found.items()
+            for penalty, cv_rmse, test_rmse in one.grid
+            if cv_rmse is not None
+        ),
+        f"{MONTH} string, penalty double, n_train bigint, n_test bigint, cv_rmse double,"
+        " test_rmse double, is_best boolean",
+    )
+
+
+def decode_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each slot of the monthly models' stored test vectors means, from storage alone."""
+    lake = Lake.scratch(spark)
+    training.train_monthly_models(lake, with_slots(_cleaned(spark, data_dir), CALENDAR_FIELDS))
+    later = Lake(spark, lake.root)
+    decoding.check_stored_predictions(later, later.models.keys())
+    return decoding.decode_features(later, later.models.keys())
+
+
+def tip_chance_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip's chance of bringing a tip at all, from a logistic model."""
+    scored = challengers.train_tip_chance(Lake.scratch(spark), _cleaned(spark, data_dir)).scored
+    return scored.select(TRIP_ID, split_label(), challengers.TIPPED, challengers.TIP_CHANCE)
+
+
+def boosted_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip's tip as boosted trees predict it, to set against the linear models."""
+    scored = challengers.train_boosted_trees(Lake.scratch(spark), _cleaned(spark, data_dir)).scored
+    return scored.select(TRIP_ID, TIPS, split_label(), PREDICTION)
+
+
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a model to all months but the latest, save it, and score every month with it reloaded."""
     lake, trips = Lake.scratch(spark), _cleaned(spark, data_dir)
@@ -107,7 +146,8 @@ def tip_model_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = trips.where(is_finite(*features.continuous, TIPS))
     train, test = sampling.train_test_split(rows)
     model = mllib.fit_pipeline(mllib.tip_pipeline(features, rank_licenses=False), train)
-    log.info("On the test rows: %s", regression_metrics(mllib.predict(model, test)).first())
+    errors = regression_metrics(mllib.predict(model, test)).first()
+    log.info("On the test rows, RMSE is %s and R2 is %s.", errors["rmse"], errors["r2"])
     return mllib.predict(model, rows).select(TRIP_ID, TIPS, split_label(), PREDICTION)
 
 

@@ -2,11 +2,14 @@
 
 from tipsmith.layout import CALENDAR_FIELDS
 from tipsmith.plans.shared_sql import (
+    DOUBLE_FEATURES,
     LATEST_TAG,
     R2,
     RMSE,
     USABLE,
     all_finite,
+    drawn,
+    each,
     for_each,
     line,
     predicted,
@@ -47,3 +50,37 @@ WITH known AS (
               FROM ({_ALL_TAGS}) LEFT JOIN known USING (model_tag) GROUP BY model_tag)""",
     [*CALENDAR_FIELDS, "hvfhs_license_num"],
 )
+
+_VECTOR = [*CALENDAR_FIELDS, *DOUBLE_FEATURES, "license_index"]
+_ENTRIES = " UNION ALL ".join(
+    f"SELECT file_month, trains, {position} AS position, '{name}' AS feature, "
+    + (f"{name} AS value, 1.0 AS entry" if name in CALENDAR_FIELDS else f"NULL, {name}")
+    + " FROM ranked"
+    for position, name in enumerate(_VECTOR)
+)
+
+TEST_SLOT_TOTALS = f"""
+WITH used AS (
+    SELECT *, {drawn(0.7, 45)} AS trains FROM cleaned_trips
+    WHERE {USABLE} AND {each("{c} >= 0", CALENDAR_FIELDS, " AND ")}),
+ranks AS (
+    SELECT file_month, hvfhs_license_num, row_number() OVER (
+        PARTITION BY file_month ORDER BY count(*) DESC, hvfhs_license_num) - 1 AS place
+    FROM used WHERE trains AND hvfhs_license_num IS NOT NULL
+    GROUP BY file_month, hvfhs_license_num),
+ranked AS (
+    SELECT used.*, coalesce(place, (SELECT count(*) FROM ranks known
+                                    WHERE known.file_month = used.file_month)) AS license_index
+    FROM used LEFT JOIN ranks USING (file_month, hvfhs_license_num)),
+entries AS ({_ENTRIES}),
+blocks AS (
+    SELECT *, sum(width) OVER (PARTITION BY file_month ORDER BY position) - width AS first_slot,
+           sum(width) OVER (PARTITION BY file_month) AS size
+    FROM (SELECT file_month, position, coalesce(max(value) + 1, 1) AS width
+          FROM entries WHERE trains GROUP BY ALL))
+SELECT file_month, (first_slot + coalesce(value, 0))::INT AS slot, size::INT AS size, feature,
+       value, count(*) AS n_trips, sum(entry::DOUBLE) AS entry_total
+FROM entries JOIN blocks USING (file_month, position)
+WHERE NOT trains AND entry <> 0 AND coalesce(value, 0) < width
+GROUP BY ALL
+"""

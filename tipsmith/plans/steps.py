@@ -49,10 +49,12 @@ def write_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored trips as they read back from the trusted zone."""
-    lake, scored = Lake.scratch(spark), read_table(spark, data_dir, "scored_trips")
-    scoring.write_scored(lake, scored)
-    return lake.scores.read().select(scored.columns)
+    """The test rows' vectors under the latest saved model, as any reader finds them in storage."""
+    lake, (tag, model) = Lake.scratch(spark), read_models(spark, data_dir).load_latest()
+    _, test = sampling.train_test_split(usable_rows(read_table(spark, data_dir, "cleaned_trips")))
+    stored = spark.read.parquet(scoring.write_test_results(lake, model, tag or "none", test))
+    vector = encoding.unpack_vector(layout.FEATURES).alias("vector")
+    return stored.select(TRIP_ID, vector).select(TRIP_ID, "vector.*")
 
 
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +213,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable cleaned trip's feature vector in the latest saved model's own layout."""
     _, model = read_models(spark, data_dir).load_latest()
     scored = tip_model.score(model, usable_rows(read_table(spark, data_dir, "cleaned_trips")))
-    return tip_model.with_feature_vectors([model], scored).select(TRIP_ID, "features.*")
+    return tip_model.with_feature_vectors(model, scored).select(TRIP_ID, "features.*")
 
 
 def score(spark: SparkSession, data_dir: str) -> DataFrame:

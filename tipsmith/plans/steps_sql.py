@@ -18,7 +18,6 @@ from tipsmith.plans.shared_sql import (
 
 LANDED_ROWS = "SELECT * FROM trips"
 CLEANED_ROWS = "SELECT * FROM cleaned_trips"
-SCORED_ROWS = "SELECT * FROM scored_trips"
 DISTINCT_CLEANED_ROWS = "SELECT DISTINCT * FROM cleaned_trips"
 CAPPED_ROWS = f"SELECT * FROM scored_trips WHERE {WITHIN_CAPS}"
 SAMPLED_ROWS = f"SELECT * FROM scored_trips WHERE {shared_sql.drawn(0.1, 42)}"
@@ -114,3 +113,7 @@ FROM model_weights WHERE model_tag = ({LATEST_TAG})
 _MODEL_SLOTS = features_sql.with_slots(_MODEL_WIDTHS, f"(FROM ({PREDICTED_ROWS}) WHERE {USABLE})")
 
 MODEL_FEATURE_VECTORS = f"SELECT * EXCLUDE (tips) FROM ({features_sql.vectors(_MODEL_SLOTS)})"
+
+TEST_FEATURE_VECTORS = f"""
+SELECT * FROM ({MODEL_FEATURE_VECTORS}) WHERE NOT {shared_sql.drawn(0.7, 45)}
+"""
