@@ -100,7 +100,7 @@ def summary_stats(
             partial = partial.union(aggregate_columns(df.limit(0), names, by, with_sketch))
         place = F.expr(f"array_position({array_of(names)}, {COLUMN_NAME})")
         merged = _merged_statistics(partial, keys).select(order)
-        return merged if by else merged.coalesce(1).sortWithinPartitions(place)
+        return merged if by else merged.repartition(1).sortWithinPartitions(place)
     summary = aggregate_columns(df, names, by, statistics)
     if not numeric:
         return summary.withColumns(dict.fromkeys(QUARTILES, F.expr("double(NULL)"))).select(order)
