@@ -15,7 +15,7 @@ PLANTED = [
     (101, "too short"),
     (102, CLEAN[1][1]),
     (103, f"{BANNER}\n{corpus.prose(103, 200)}"),
-    (104, f"{BANNER.upper()}\n{corpus.prose(104, 200)}"),
+    (104, f"{BANNER.replace('a', 'A')}!\n{corpus.prose(104, 200)}"),
     (105, "\n".join(" ".join(WORDS[start : start + 60]) for start in range(0, 300, 60))),
     (106, f"{corpus.prose(106, 100)} {LEAK} {corpus.prose(107, 100)}"),
 ]
