@@ -27,15 +27,19 @@ class CompactedMonth:
 
 
 def compact_months(
-    lake: Lake, months: Sequence[str] | None = None, target_bytes: int = TARGET_FILE_BYTES
+    lake: Lake,
+    months: Sequence[str] | None = None,
+    target_bytes: int = TARGET_FILE_BYTES,
+    table: Table | None = None,
 ) -> list[CompactedMonth]:
-    """Rewrite the cleaned months, by default all, whose files average under half the target size.
+    """Rewrite the months, by default all, whose files average under half the target size.
 
+    ``table`` is any of the lake's tables by month, by default that of the cleaned trips.
     A month is replaced only once its new files hold the same rows as the old ones, which leave its
     folder for ``_retired``. Each month is committed on its own, so a stop loses and doubles
     nothing, and a second run finds nothing to do. No stream may write to the table meanwhile.
     """
-    table = lake.cleaned
+    table = lake.cleaned if table is None else table
     months = table.keys() if months is None else sorted(set(months))
     table.require_present(months)
     before = {month: table.file_sizes(table.datasets[month]) for month in months}

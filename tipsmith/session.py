@@ -26,6 +26,7 @@ def build_session(
         SparkSession.builder.appName("tipsmith")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.hugeMethodLimit", JIT_METHOD_LIMIT)
         .config(map=dict(settings or {}))
