@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import corpus, plainly
 from tests.support import assert_same_rows
-from tipsmith.llm import line_dedup, queries
+from tipsmith.llm import line_dedup, queries, tables
 from tipsmith.llm.line_dedup import OUTPUTS, dedup_lines, similar
 from tipsmith.sources.inputs import local_table
 
@@ -50,6 +50,7 @@ def test_the_query_agrees_with_comparing_all_pairs(spark, data_dir):
 
 def test_odd_rows_and_a_large_group_of_variants(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "LINES_PER_TILE", 7)
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ENTRIES", 0)
     line = corpus.prose(0, 90)
     shuffled = " ".join(sorted(line.split()))
     rows = [(i, f"{corpus.edited(line, i, 1 + i % 3)}\nown line {i}") for i in range(1, 70)]
