@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tipsmith.llm.components import connected_components, firsts_of_groups, merge_further
 from tipsmith.llm.fingerprints import differing_bits, pigeonhole_masks, simhash
-from tipsmith.llm.tables import join_sized, store, whole_row
+from tipsmith.llm.tables import join_sized, select_once, store, whole_row
 from tipsmith.llm.text import IDENTITY, identity, longs, plain_words, text_or_empty
 
 PLACE = (*IDENTITY, "line_number")
@@ -80,12 +80,13 @@ def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
 
 
 def fingerprint_lines(docs: DataFrame) -> DataFrame:
-    """``PLACE``, the normalized line's hash as ``node``, and ``fingerprint``, per line with words."""
+    """Per line with words: ``PLACE``, its normalized text's hash ``node``, and ``fingerprint``."""
+    normalized = _lines(docs).select(*PLACE, plain_words(F.col("line")).alias("words"))
+    node, distinct = F.xxhash64("words").alias("node"), F.array_distinct("words").alias("distinct")
     features = (
-        _lines(docs)
-        .select(*PLACE, plain_words(F.col("line")).alias("words"))
-        .withColumn("node", F.xxhash64("words"))
-        .select(*PLACE, "node", F.explode(F.array_distinct("words")).alias("word"))
+        select_once(normalized, *PLACE, node, distinct)
+        .select(*PLACE, "node", F.explode_outer("distinct").alias("word"))
+        .where(F.col("word").isNotNull())
         .withColumn("feature", F.xxhash64("word"))
     )
     return simhash(features, [*PLACE, "node"])
@@ -93,7 +94,7 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
 
 def _lines(docs: DataFrame) -> DataFrame:
     lines = F.posexplode(F.split("text", "\n")).alias("line_number", "line")
-    return docs.select(*identity(), text_or_empty()).select(*IDENTITY, lines)
+    return select_once(docs, *identity(), text_or_empty()).select(*IDENTITY, lines)
 
 
 def _with_close_neighbor(lines: DataFrame, masks: list[int], likeness: Likeness) -> DataFrame:
@@ -127,14 +128,11 @@ def _connect(lines: DataFrame, masks: list[int], likeness: Likeness) -> DataFram
     members = lines.withColumn("mask", F.explode(longs(masks))).select(
         F.xxhash64("mask", key).alias("block"), "node", "fingerprint", "copies"
     )
-    pivots = store(
-        members.groupBy("block")
-        .agg(F.max(F.struct("copies", "node", "fingerprint")).alias("pivot"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-    )
+    pivot = F.max(F.struct("copies", "node", "fingerprint")).alias("pivot")
+    pivots = store(members.groupBy("block").agg(pivot, F.count("*").alias("n")).where("n > 1"))
     members = store(members.join(pivots, "block"))
     close = differing_bits("fingerprint", "pivot.fingerprint") <= likeness.max_distance
-    to_pivots = members.where(close).select(F.col("node").alias("a"), F.col("pivot.node").alias("b"))
+    to_pivots = members.where(close).select("node", "pivot.node").toDF("a", "b")
     components = connected_components(_verified(to_pivots, lines, likeness))
 
     # A block of two has been compared already.
