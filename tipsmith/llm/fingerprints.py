@@ -24,18 +24,13 @@ def simhash(features: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum(F.coalesce(F.shiftrightunsigned(feature, bit), F.lit(0)).bitwiseAND(LANES))
         for bit in range(BITS // 2)
     ]
+    # Adding the bias to a counter carries into its bit 30 just if the counter is over half.
+    bias = (2**30 - 1 - F.shiftright(F.count(feature), 1)) * LANES
     counted = features.groupBy(*keys).agg(
-        F.array(*reversed(ones)).alias("ones"),
-        # Adding this to a counter carries into its bit 30 just if the counter is over half.
-        ((2**30 - 1 - F.shiftright(F.count(feature), 1)) * LANES).alias("bias"),
+        bias.alias("bias"), *(total.alias(f"ones_{bit}") for bit, total in enumerate(ones))
     )
-
-    def append_bits(fingerprint: Column, counters: Column) -> Column:
-        majority = F.shiftrightunsigned(counters + F.col("bias"), 30).bitwiseAND(LANES)
-        return F.shiftleft(fingerprint, 1).bitwiseOR(majority)
-
-    fingerprint = F.aggregate("ones", F.lit(0).cast("long"), append_bits)
-    return counted.select(*keys, fingerprint.alias("fingerprint"))
+    bits = (f"((((ones_{bit} + bias) >>> 30) & {LANES}) << {bit})" for bit in range(BITS // 2))
+    return counted.select(*keys, F.expr(" | ".join(bits)).alias("fingerprint"))
 
 
 def differing_bits(one: str | Column, other: str | Column) -> Column:

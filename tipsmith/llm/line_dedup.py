@@ -39,8 +39,10 @@ def repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFram
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *PLACE)
     occurrences = store(fingerprint_lines(docs))
     lines = store(
-        occurrences.groupBy("node", "fingerprint").agg(
-            F.min(place).alias("first"), F.count("*").alias("copies")
+        occurrences.groupBy("node").agg(
+            F.min("fingerprint").alias("fingerprint"),
+            F.min(place).alias("first"),
+            F.count("*").alias("copies"),
         )
     )
     masks = pigeonhole_masks(likeness.max_distance, lines.count())
@@ -97,12 +99,17 @@ def _lines(docs: DataFrame) -> DataFrame:
     return select_once(docs, *identity(), text_or_empty()).select(*IDENTITY, lines)
 
 
+def _block(fingerprint: Column, mask: Column) -> Column:
+    """A block as one long, which Spark can sort by radix. A collision only adds candidates."""
+    return F.xxhash64(mask, fingerprint.bitwiseAND(mask))
+
+
 def _with_close_neighbor(lines: DataFrame, masks: list[int], likeness: Likeness) -> DataFrame:
     """The lines whose fingerprint equals or is close to another line's."""
     prints = store(lines.groupBy("fingerprint").count())
     blocks = prints.select("fingerprint", F.explode(longs(masks)).alias("mask"))
     a, b, mask, other_mask = map(F.col, ("a", "b", "mask", "other_mask"))
-    meet = (a.bitwiseAND(mask) == b.bitwiseAND(other_mask)) & (mask == other_mask)
+    meet = _block(a, mask) == _block(b, other_mask)
     close = differing_bits(a, b).between(1, likeness.max_distance)
     near = blocks.toDF("a", "mask").join(blocks.toDF("b", "other_mask"), meet & close, "left_semi")
     shared = prints.where(F.col("count") > 1).select("fingerprint")
@@ -124,9 +131,9 @@ def _connect(lines: DataFrame, masks: list[int], likeness: Likeness) -> DataFram
     Each line is first compared with the most frequent line of each of its blocks, which connects
     most of a large group in linear time. The pairs that are still apart are compared afterwards.
     """
-    key = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    block = _block(F.col("fingerprint"), F.col("mask")).alias("block")
     members = lines.withColumn("mask", F.explode(longs(masks))).select(
-        F.xxhash64("mask", key).alias("block"), "node", "fingerprint", "copies"
+        block, "node", "fingerprint", "copies"
     )
     pivot = F.max(F.struct("copies", "node", "fingerprint")).alias("pivot")
     pivots = store(members.groupBy("block").agg(pivot, F.count("*").alias("n")).where("n > 1"))
