@@ -30,10 +30,10 @@ from tipsmith.llm.batches import (
 from tipsmith.llm.packing_plan import Configuration, plan_sequences
 from tipsmith.llm.tables import store
 from tipsmith.llm.text import text_or_empty
+from tipsmith.llm.word_ids import WordEncoder
 from tipsmith.operators.ranking import running_totals
 
 CHUNK_BYTES = 4 * 2**20
-WORDS_PER_CALL = 2000
 MAX_REMEMBERED_WORDS = 1_500_000
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -42,8 +42,9 @@ PIECES = "doc_id long, piece int, start long, length long, ids binary"
 class Tokenization:
     """A tokenizer's JSON definition, and the id that ends every document.
 
-    Set ``word_by_word`` only for a tokenizer that drops white space and lets no token span it.
-    Each task then encodes a distinct word just once, which is several times faster.
+    Set ``word_by_word`` only for a tokenizer that drops white space, lets no token span it, and
+    normalizes a letter whatever letters surround it. Each task then encodes a distinct word just
+    once, which is several times faster.
     """
 
     definition: str
@@ -152,6 +153,7 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(tokenization.definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.word_encoder = WordEncoder(self.tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -179,14 +181,9 @@ class _Encoder:
         return ids, offsets_of(sizes)[offsets]
 
     def _learn(self, words: pa.Array) -> None:
-        ids, sizes = [self.ids], [self.sizes]
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words.slice(start, WORDS_PER_CALL).to_pylist()
-            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+        ids, sizes = self.word_encoder.encode(words)
         self.words = pa.concat_arrays([self.words, words])
-        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
+        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
 
     def _forget(self) -> None:
         self.words = pa.array([], pa.string())
