@@ -31,6 +31,7 @@ from tipsmith.llm.ngram_blocks import (
     Frequencies,
     count_words,
     cut_blocks,
+    distinct_in_order,
     distinct_rows,
     encode_blocks,
     find_rows,
@@ -150,7 +151,7 @@ def _count_trigrams(encoded: DataFrame, words: Frequencies) -> DataFrame:
     def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parcels = (unpack(rows) for batch in batches for rows in batch["rows"].to_pylist())
         v, w, u, count = _added_up(parcels, 3, words.partition_tokens)
-        bigram_counts = np.bincount(distinct_rows([v, w])[1], count).astype(np.int64)
+        bigram_counts = np.bincount(distinct_in_order([v, w])[1], count).astype(np.int64)
         yield pa.record_batch(
             {
                 "partition": [key[0].as_py()],
@@ -178,7 +179,7 @@ def _backoff_weights(counts: DataFrame, discounts: Discounts) -> DataFrame:
 
     def send(table: dict) -> Iterator[tuple]:
         v, w, u, count = unpack(table["rows"])
-        (pair_v, pair_w), pair = distinct_rows([v, w])
+        (pair_v, pair_w), pair = distinct_in_order([v, w])
         pair_count = np.bincount(pair, count).astype(np.int64)
         below = (discounts.kept(2, pair_count) / words.count(pair_v))[pair]
         alone = np.full(len(pair_v), ALONE)
@@ -219,11 +220,12 @@ def _score(model: KatzModel, encoded: DataFrame) -> DataFrame:
 
     def give_counts(table: dict | None, wanted: list[np.ndarray]) -> list[np.ndarray]:
         v, w, u, count = unpack(table["rows"]) if table else np.zeros((4, 0), np.int64)
-        pairs, pair = distinct_rows([v, w])
+        pairs, pair = distinct_in_order([v, w])
         pair_count = np.bincount(pair, count).astype(np.int64)
+        wanted_pair = find_rows(wanted[:2], pairs)
         return [
-            np.append(count, 0)[find_rows(wanted, [v, w, u])],
-            np.append(pair_count, 0)[find_rows(wanted[:2], pairs)],
+            np.append(count, 0)[find_rows([wanted_pair, wanted[2]], [pair, u])],
+            np.append(pair_count, 0)[wanted_pair],
         ]
 
     def evaluate(block: dict, answers: list[dict]) -> Iterator[tuple]:

@@ -49,7 +49,7 @@ class Frequencies:
         return int(self.counts @ self.n_ids)
 
     def count(self, ids: np.ndarray) -> np.ndarray:
-        return self.counts[np.searchsorted(self.first_ids, ids, side="right") - 1]
+        return self.counts[self._runs(ids)]
 
     def partition(self, word: np.ndarray, salt: np.ndarray) -> np.ndarray:
         """The partition of n-grams that share ``word``, so that all have about the same size.
@@ -57,13 +57,21 @@ class Frequencies:
         The words' occurrences are laid end to end and cut evenly. A frequent word is spread over
         its stretch by the hash of ``salt``, and any other stays in one piece.
         """
-        run = np.searchsorted(self.first_ids, word, side="right") - 1
+        run = self._runs(word)
         count = self.counts[run]
         before = offsets_of(self.counts * self.n_ids)[run] + (word - self.first_ids[run]) * count
         share = (salt.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) / 2.0**64
         spread = np.where(4 * count > self.partition_tokens, share * count, 0).astype(np.int64)
         return (before + spread) // self.partition_tokens
 
+    def _runs(self, ids: np.ndarray) -> np.ndarray:
+        """Each id's entry. Most ids are small, so a list as long as ``ids`` spares their search."""
+        listed = np.diff(np.minimum(self.first_ids, len(ids)), append=len(ids))
+        runs = np.repeat(np.arange(len(listed)), listed).take(ids, mode="clip")
+        rare = np.flatnonzero(ids >= len(ids))
+        runs[rare] = np.searchsorted(self.first_ids, ids[rare], side="right") - 1
+        return runs
+
 
 def cut_blocks(docs: DataFrame, trains: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``BLOCK`` rows whose tokens are places in the block's own ``words``, with training ``counts``."""
@@ -142,32 +150,37 @@ def trigrams(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     return u, v, w, offsets
 
 
-def sort_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """One long per row that orders and equates the rows as the columns do, the first foremost."""
-    keys = np.zeros(len(columns[0]), np.int64)
-    for column in columns if len(keys) else ():
-        column = column - column.min()
-        width = int(column.max()).bit_length()
-        if int(keys.max()).bit_length() + width > 62:
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys << width | column
-    return keys
-
-
 def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct rows in order, and for each given row its place among them."""
-    keys = sort_keys(columns)
-    order = np.argsort(keys)
-    opens = np.diff(keys[order], prepend=-1) != 0
-    places = np.empty(len(keys), np.int64)
+    order = _row_order(columns)
+    ordered = [column[order] for column in columns]
+    opens = _opens(ordered)
+    places = np.empty(len(order), np.int64)
     places[order] = np.cumsum(opens) - 1
-    return [column[order[opens]] for column in columns], places
+    firsts = np.flatnonzero(opens)
+    return [column[firsts] for column in ordered], places
+
+
+def distinct_in_order(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """``distinct_rows`` of rows that are in order already."""
+    opens = _opens(columns)
+    firsts = np.flatnonzero(opens)
+    return [column[firsts] for column in columns], np.cumsum(opens) - 1
 
 
 def find_rows(wanted: Sequence[np.ndarray], table: Sequence[np.ndarray]) -> np.ndarray:
     """Each wanted row's place in a table of distinct rows in order, or -1."""
-    keys = sort_keys([np.concatenate(both) for both in zip(table, wanted)])
-    listed, sought = np.append(keys[: len(table[0])], -1), keys[len(table[0]) :]
+    size = len(table[0])
+    if not size:
+        return np.full(len(wanted[0]), -1)
+    keys = np.zeros(size + len(wanted[0]), np.int64)
+    for column in map(np.concatenate, zip(table, wanted)):
+        column -= column.min()
+        width = int(column.max()).bit_length()
+        if int(keys.max()).bit_length() + width > 63:
+            keys = distinct_rows([keys])[1]
+        keys = keys << width | column
+    listed, sought = np.append(keys[:size], -1), keys[size:]
     places = np.searchsorted(listed[:-1], sought)
     return np.where(listed[places] == sought, places, -1)
 
@@ -179,5 +192,41 @@ def split_by(partitions: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(part[0] >> 32), part & (2**32 - 1)
 
 
+def _row_order(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The order of rows of numbers from 0 up, the first column foremost.
+
+    Sorting longs is several times faster than ``argsort``. The rows' bits are therefore cut into
+    digits that leave room for a place below them, and sorted from the lowest digit up.
+    """
+    places = np.arange(len(columns[0]))
+    place_bits = len(places).bit_length()
+    digits, used = [], 63
+    for column in reversed(columns):
+        left = int(column.max(initial=0)).bit_length()
+        while left:
+            if used == 63:
+                digits.append(np.zeros(len(places), np.int64))
+                used = place_bits
+            taken = min(left, 63 - used)
+            digits[-1] |= (column if taken == left else column & (2**taken - 1)) << used
+            used, left = used + taken, left - taken
+            column = column >> taken if left else column
+    order = places
+    for digit in digits:
+        keys = digit if order is places else digit[order]
+        keys |= places
+        keys.sort()
+        keys &= 2**place_bits - 1
+        order = keys if order is places else order[keys]
+    return order
+
+
+def _opens(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Which rows differ from the one before them."""
+    opens = np.ones(len(columns[0]), bool)
+    opens[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return opens
+
+
 def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)
