@@ -1,7 +1,8 @@
 import random
+from collections import Counter
+from functools import cache
 from itertools import combinations
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm import corpus, plainly
@@ -11,30 +12,51 @@ from tipsmith.llm.line_dedup import OUTPUTS, dedup_lines, similar
 from tipsmith.sources.inputs import local_table
 
 
+@cache
+def places_of(line):
+    return {char: sum(1 << at for at, one in enumerate(line) if one == char) for char in set(line)}
+
+
 def edit_distance(one, other):
-    others, steps = np.array(list(other)), np.arange(len(other) + 1)
-    row = steps
-    for done, char in enumerate(one, 1):
-        row = np.append(done, np.minimum(row[1:] + 1, row[:-1] + (others != char)))
-        row = np.minimum.accumulate(row - steps) + steps
-    return row[-1]
+    """Myers' algorithm: the rises and falls down a column of the table are the bits of a number."""
+    places, every = places_of(one), 2 ** len(one) - 1
+    rises, falls = every, 0
+    for char in other:
+        same = places.get(char, 0) | falls
+        same |= ((same & rises) + rises) ^ rises
+        up, down = (falls | ~(same | rises)) << 1 | 1, (rises & same) << 1
+        rises, falls = (down | ~(same | up)) & every, up & same & every
+    return len(other) + rises.bit_count() - falls.bit_count()
+
+
+@cache
+def triples(line):
+    return Counter(plainly.runs(line, 3))
 
 
 def is_similar(one, other):
     return 5 * edit_distance(one, other) <= max(len(one), len(other))
 
 
+def may_be_similar(one, other):
+    """An exact bound: an edit changes the length by one at most, and spoils three triples."""
+    longer = max(len(one), len(other))
+    if abs(len(one) - len(other)) > longer // 5:
+        return False
+    return (triples(one) & triples(other)).total() >= longer - 2 - 3 * (longer // 5)
+
+
 def deduplicated(rows):
     """Each row's id, new text and removed lines, from comparing all pairs of lines."""
     firsts = {}
     for row in sorted(set(rows), key=lambda row: plainly.id_order(*row)):
         for number, line in enumerate((row[1] or "").split("\n")):
             firsts.setdefault(" ".join(plainly.plain_words(line)), (len(firsts), row, number))
-    prints = {line: plainly.simhash(set(line.split())) for line in firsts if line}
-    close = ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3)
-    groups = plainly.groups(prints, (pair for pair in close if is_similar(*pair)))
+    texts = [line for line in firsts if line]
+    close = (pair for pair in combinations(texts, 2) if may_be_similar(*pair))
+    groups = plainly.groups(texts, (pair for pair in close if is_similar(*pair)))
     staying = {min(firsts[line] for line in group)[1:] for group in groups}
-    assert len(groups) < len(prints)
+    assert len(groups) < len(texts)
     for row in rows:
         lines = dict(enumerate((row[1] or "").split("\n")))
         removed = [n for n in lines if plainly.plain_words(lines[n]) and (row, n) not in staying]
@@ -64,6 +86,26 @@ def test_odd_rows_and_a_large_group_of_variants(spark, monkeypatch):
     corpus.assert_extras_pass(found, OUTPUTS)
 
 
+def test_edited_lines_of_any_length_and_script_are_removed(spark):
+    # Made-up lines, whose copies are corrupted on purpose.
+    draw, pairs = random.Random(0), []
+    for seed, n_words in enumerate([6, 12, 25, 50, 100, 200] * 5):
+        line, other = corpus.prose(seed, n_words), corpus.prose(seed + 100, n_words)
+        unspaced = "".join(chr(0x4E00 + draw.randrange(2000)) for _ in range(3 * n_words))
+        pairs.append((line, corpus.edited(line, seed, max(n_words // 12, 1))))
+        for text in (other, unspaced):
+            typos = set(draw.sample(range(len(text)), len(text) // 16))
+            pairs.append((text, "".join("z" if i in typos else c for i, c in enumerate(text))))
+    for length in [5, 7, 9, 10, 12] * 20:
+        text = "".join(draw.choices("abcdefghijklmnopqrstuvwxy", k=length))
+        pairs.append((text, "".join("z" if i % 6 == 3 else c for i, c in enumerate(text))))
+    pairs.append(("note", "notes"))
+    assert all(one != other and is_similar(one, other) for one, other in pairs)
+    rows = list(enumerate("\n".join(side) for side in zip(*pairs)))
+    found = dedup_lines(corpus.frame(spark, rows)).select("doc_id", "removed_lines").collect()
+    assert dict(found) == {0: [], 1: list(range(len(pairs)))}
+
+
 def test_the_bounds_never_change_the_edit_similarity(spark):
     draw, pairs = random.Random(0), []
     for seed in range(120):

@@ -1,12 +1,12 @@
 """Removing lines that repeat across a corpus, exactly or with small edits.
 
-A line is normalized to its letters and digits in lower case, and fingerprinted by the SimHash of
-its distinct words. Two lines are linked if their fingerprints are close and their normalized texts
-have a high edit similarity. Of each connected group, the first occurrence stays.
+A line is normalized to its letters and digits in lower case. Two lines are linked if their
+normalized texts have a high edit similarity. Of each connected group, the first occurrence stays.
 
-Equal lines are merged first, by a 64-bit hash. The others meet in pigeonhole blocks of their
-fingerprints. Only lines with a close neighbor have their text fetched, and a pair is compared only
-while its two lines are not known to be connected. Everything runs in the JVM.
+Equal lines are merged first, by a 64-bit hash. The others meet in the blocks of their MinHash
+sketches. That search is by chance: it can miss a pair, mostly one near the least similarity whose
+edits are spread evenly, but it never links unlike lines. A pair is compared only while its two
+lines are not known to be connected. Everything runs in the JVM.
 """
 
 from dataclasses import dataclass
@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipsmith.llm.components import connected_components, firsts_of_groups, merge_further
-from tipsmith.llm.fingerprints import differing_bits, pigeonhole_masks, simhash
+from tipsmith.llm.line_sketches import could_be_similar, shared_blocks, sketch_lines
 from tipsmith.llm.tables import join_sized, select_once, store, whole_row
-from tipsmith.llm.text import IDENTITY, identity, longs, plain_words, text_or_empty
+from tipsmith.llm.text import IDENTITY, identity, plain_words, text_or_empty
 
 PLACE = (*IDENTITY, "line_number")
 OUTPUTS = ("n_lines", "removed_lines")
@@ -30,25 +30,19 @@ LINES_PER_TILE = 1000
 class Likeness:
     """When two lines are linked. Edit similarity is 1 - edit distance / the greater length."""
 
-    max_distance: int = 3
     min_similarity: float = 0.8
 
 
 def repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The ``PLACE`` of every line that is not the first of its group; lines count from 0."""
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *PLACE)
-    occurrences = store(fingerprint_lines(docs))
-    lines = store(
-        occurrences.groupBy("node").agg(
-            F.min("fingerprint").alias("fingerprint"),
-            F.min(place).alias("first"),
-            F.count("*").alias("copies"),
-        )
-    )
-    masks = pigeonhole_masks(likeness.max_distance, lines.count())
-    suspects = _with_text(docs, _with_close_neighbor(lines, masks, likeness))
-    firsts = firsts_of_groups(lines, _connect(suspects, masks, likeness))
-    grouped = join_sized(occurrences, firsts, ["node"], "inner")
+    occurrences = store(normalize_lines(docs))
+    copies = F.count("*").alias("copies")
+    lines = store(occurrences.groupBy("node").agg(F.min(place).alias("first"), copies))
+    texts = occurrences.groupBy("node").agg(F.first("line").alias("line"), copies)
+    sketches = store(sketch_lines(texts, likeness.min_similarity))
+    firsts = firsts_of_groups(lines, _connect(sketches, occurrences, likeness))
+    grouped = join_sized(occurrences.drop("line"), firsts, ["node"], "inner")
     return grouped.where(F.col("first") != place).select(*PLACE)
 
 
@@ -81,17 +75,11 @@ def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     )
 
 
-def fingerprint_lines(docs: DataFrame) -> DataFrame:
-    """Per line with words: ``PLACE``, its normalized text's hash ``node``, and ``fingerprint``."""
-    normalized = _lines(docs).select(*PLACE, plain_words(F.col("line")).alias("words"))
-    node, distinct = F.xxhash64("words").alias("node"), F.array_distinct("words").alias("distinct")
-    features = (
-        select_once(normalized, *PLACE, node, distinct)
-        .select(*PLACE, "node", F.explode_outer("distinct").alias("word"))
-        .where(F.col("word").isNotNull())
-        .withColumn("feature", F.xxhash64("word"))
-    )
-    return simhash(features, [*PLACE, "node"])
+def normalize_lines(docs: DataFrame) -> DataFrame:
+    """Per line with words: ``PLACE``, its normalized text ``line``, and its hash ``node``."""
+    line = F.array_join(plain_words(F.col("line")), " ").alias("line")
+    normalized = select_once(_lines(docs), *PLACE, line).where(F.col("line") != "")
+    return normalized.withColumn("node", F.xxhash64("line"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -99,59 +87,35 @@ def _lines(docs: DataFrame) -> DataFrame:
     return select_once(docs, *identity(), text_or_empty()).select(*IDENTITY, lines)
 
 
-def _block(fingerprint: Column, mask: Column) -> Column:
-    """A block as one long, which Spark can sort by radix. A collision only adds candidates."""
-    return F.xxhash64(mask, fingerprint.bitwiseAND(mask))
-
-
-def _with_close_neighbor(lines: DataFrame, masks: list[int], likeness: Likeness) -> DataFrame:
-    """The lines whose fingerprint equals or is close to another line's."""
-    prints = store(lines.groupBy("fingerprint").count())
-    blocks = prints.select("fingerprint", F.explode(longs(masks)).alias("mask"))
-    a, b, mask, other_mask = map(F.col, ("a", "b", "mask", "other_mask"))
-    meet = _block(a, mask) == _block(b, other_mask)
-    close = differing_bits(a, b).between(1, likeness.max_distance)
-    near = blocks.toDF("a", "mask").join(blocks.toDF("b", "other_mask"), meet & close, "left_semi")
-    shared = prints.where(F.col("count") > 1).select("fingerprint")
-    suspects = store(shared.union(near.select("a")).distinct())
-    return store(join_sized(lines, suspects, ["fingerprint"], "left_semi"))
-
-
-def _with_text(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``lines`` with their normalized ``line``, fetched from their first occurrences."""
-    wanted = lines.select("node", "fingerprint", "copies", *(f"first.{name}" for name in PLACE))
-    normalized = F.array_join(plain_words(F.col("line")), " ").alias("line")
-    found = join_sized(_lines(docs), wanted, PLACE, "inner")
-    return store(found.select("node", "fingerprint", "copies", normalized).distinct())
-
-
-def _connect(lines: DataFrame, masks: list[int], likeness: Likeness) -> DataFrame:
-    """The components of all links among ``lines``, without comparing all pairs of a block.
+def _connect(sketches: DataFrame, occurrences: DataFrame, likeness: Likeness) -> DataFrame:
+    """The components of all links within blocks, without comparing all pairs of a block.
 
     Each line is first compared with the most frequent line of each of its blocks, which connects
     most of a large group in linear time. The pairs that are still apart are compared afterwards.
     """
-    block = _block(F.col("fingerprint"), F.col("mask")).alias("block")
-    members = lines.withColumn("mask", F.explode(longs(masks))).select(
-        block, "node", "fingerprint", "copies"
-    )
+    members = shared_blocks(sketches, occurrences, likeness.min_similarity)
+    members = store(members.join(sketches.drop("bands"), ["node", "width"]).drop("width"))
     pivot = F.max(F.struct("copies", "node", "fingerprint")).alias("pivot")
-    pivots = store(members.groupBy("block").agg(pivot, F.count("*").alias("n")).where("n > 1"))
-    members = store(members.join(pivots, "block"))
-    close = differing_bits("fingerprint", "pivot.fingerprint") <= likeness.max_distance
-    to_pivots = members.where(close).select("node", "pivot.node").toDF("a", "b")
-    components = connected_components(_verified(to_pivots, lines, likeness))
+    pivots = store(members.groupBy("block").agg(pivot, F.count("*").alias("n")))
+    to_pivots = members.join(pivots, "block").where(_close("pivot", likeness))
+    to_pivots = to_pivots.select("node", "pivot.node").toDF("a", "b")
+    components = connected_components(_verified(to_pivots, occurrences, likeness))
 
     # A block of two has been compared already.
-    larger = members.where(F.col("n") > 2).join(components, "node", "left")
+    larger = members.join(pivots.where(F.col("n") > 2), "block", "left_semi")
+    larger = join_sized(larger, components, ["node"], "left")
     labeled = store(larger.select("block", "node", "fingerprint", _component().alias("component")))
-    links = _verified(_pairs_apart(labeled, likeness), lines, likeness)
+    links = _verified(_pairs_apart(labeled, likeness), occurrences, likeness)
     for end in ("a", "b"):
         links = links.join(components.withColumnRenamed("node", end), end, "left")
         links = links.withColumn(end, F.coalesce("component", end)).drop("component")
-    known = lines.select("node").join(components, "node", "left")
-    known = known.select("node", _component().alias("component"))
-    return store(merge_further(known, connected_components(links)))
+    merges = connected_components(links)
+    return store(merge_further(components, merges).union(merges).distinct())
+
+
+def _close(other: str, likeness: Likeness) -> Column:
+    fingerprints = F.col("fingerprint"), F.col(f"{other}.fingerprint")
+    return could_be_similar(*fingerprints, likeness.min_similarity)
 
 
 def _component() -> Column:
@@ -175,7 +139,7 @@ def _pairs_apart(members: DataFrame, likeness: Likeness) -> DataFrame:
         )
         .where(F.col("n_components") > 1)
     )
-    members = store(members.join(mixed, "block"))
+    members = members.join(mixed, "block")
     tiled = members.select(
         "block", F.pmod("node", "tiles").alias("tile"), "node", "fingerprint", "component"
     )
@@ -187,20 +151,23 @@ def _pairs_apart(members: DataFrame, likeness: Likeness) -> DataFrame:
     return (
         tiled.join(outsiders, ["block", "tile"])
         .where(F.col("component") != F.col("other.component"))
-        .where(differing_bits("fingerprint", "other.fingerprint") <= likeness.max_distance)
+        .where(_close("other", likeness))
         .select(F.col("node").alias("a"), F.col("other.node").alias("b"))
     )
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, likeness: Likeness) -> DataFrame:
+def _verified(pairs: DataFrame, occurrences: DataFrame, likeness: Likeness) -> DataFrame:
     """The distinct pairs a, b whose lines have the required edit similarity."""
-    texts = lines.select("node", "line")
     ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    pairs = store(ordered.where(F.col("a") != F.col("b")).distinct())
+    wanted = store(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    texts = join_sized(occurrences.select("node", "line"), wanted, ["node"], "left_semi")
+    texts = store(texts.select("node", "line").distinct())
+    # Pairs are small but slow to compare, so Spark must not merge them into a few tasks.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    paired = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     return (
-        ordered.where(F.col("a") != F.col("b"))
-        .distinct()
-        .join(texts.toDF("a", "line_a"), "a")
-        .join(texts.toDF("b", "line_b"), "b")
+        store(paired.repartition(tasks, "a", "b"))
         .where(similar(F.col("line_a"), F.col("line_b"), likeness.min_similarity))
         .select("a", "b")
     )

@@ -1,0 +1,123 @@
+"""MinHash sketches of lines, and the blocks in which lines with few edits between them meet.
+
+An edit spoils only the character shingles that overlap it, so like lines share many of the rest,
+wherever the edits lie and whether or not the text has spaces. Longer lines get wider shingles,
+which keeps unrelated lines apart although they have more of a language's short ones in common.
+The shortest lines have too few shingles to rely on, and also meet by deleting characters.
+"""
+
+import random
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tipsmith.llm.tables import join_sized, store
+
+N_HASHES = 96
+# The minima lie in a grid of four rows. Each column is a band, and so is each run of four in a row.
+BANDS = [
+    *(range(first, N_HASHES, N_HASHES // 4) for first in range(N_HASHES // 4)),
+    *(range(first, first + 4) for first in range(0, N_HASHES, 4)),
+]
+# Shingles get one character wider whenever a line gets this many times longer.
+LENGTH_STEP = 4
+# Only so many bands are shuffled at once, which bounds the disk that the search takes.
+BANDS_PER_PASS = 8
+# A fingerprint keeps 4 bits of each minimum. Lines that agree in fewer seldom share a band.
+MIN_AGREEING = 30
+# Lines up to this length also meet wherever deleting up to two characters makes them equal.
+SHORT_LINE = 16
+MULTIPLIERS = [2 * half + 1 for half in random.Random(0).sample(range(2**30, 2**31), N_HASHES)]
+
+
+def sketch_lines(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """``node``, ``copies``, ``width``, ``bands`` and ``fingerprint`` for each ``line``.
+
+    A line is sketched at its own width, and at those of the longer lines that it could be like.
+    """
+    length, width = F.col("length"), F.col("width")
+    # Margins put a line's ends into as many shingles as its middle.
+    margin = F.repeat(F.lit("|"), width - 1)
+    overlapping = F.concat(F.lit("(?=(.{"), width.cast("string"), F.lit("}))"))
+    shingles = F.regexp_extract_all(F.concat(margin, "line", margin), overlapping, 1)
+    keys = ("node", "copies", "length", "width")
+    least = (
+        F.expr(f"min((feature * {multiplier}L) & 4294967295L) AS least_{number}")
+        for number, multiplier in enumerate(MULTIPLIERS)
+    )
+    minima = (
+        lines.withColumn("length", F.length("line"))
+        .withColumn("width", F.explode(_widths(length, min_similarity)))
+        .select(*keys, F.explode(shingles).alias("shingle"))
+        .select(*keys, F.shiftrightunsigned(F.xxhash64("shingle"), 33).alias("feature"))
+        .groupBy(*keys)
+        .agg(*least)
+    )
+    names = minima.columns[len(keys) :]
+    bands = F.array(*(F.hash(*(names[number] for number in band)) for band in BANDS))
+    parts = (
+        F.expr(" | ".join(f"(({name} & 15) << {4 * i})" for i, name in enumerate(names[at:][:16])))
+        for at in range(0, N_HASHES, 16)
+    )
+    fingerprint = F.struct(length, *(part.alias(f"part_{i}") for i, part in enumerate(parts)))
+    return minima.select(
+        "node", "copies", "width", bands.alias("bands"), fingerprint.alias("fingerprint")
+    )
+
+
+def shared_blocks(sketches: DataFrame, lines: DataFrame, min_similarity: float) -> DataFrame:
+    """``block``, ``node`` and ``width`` for each block that a line shares with another."""
+    passes = [store(_deletion_blocks(lines, min_similarity))]
+    for first in range(0, len(BANDS), BANDS_PER_PASS):
+        bands = F.posexplode(F.slice("bands", first + 1, BANDS_PER_PASS)).alias("band", "hash")
+        block = F.xxhash64("width", F.col("band") + first, "hash").alias("block")
+        passes.append(sketches.select("node", "width", bands).select(block, "node", "width"))
+
+    def shared(blocks: DataFrame) -> DataFrame:
+        repeated = blocks.groupBy("block").count().where("count > 1").select("block")
+        return store(join_sized(blocks, store(repeated), ["block"], "left_semi"))
+
+    return reduce(DataFrame.union, map(shared, passes))
+
+
+def could_be_similar(one: Column, other: Column, min_similarity: float) -> Column:
+    """Whether two fingerprints have fitting lengths, and agree in more than chance explains."""
+
+    def differing(part: str) -> Column:
+        bits = one[part].bitwiseXOR(other[part])
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        return F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(2**64 // 15))
+
+    lengths = one["length"], other["length"]
+    agreeing = N_HASHES - reduce(add, (differing(f"part_{i}") for i in range(N_HASHES // 16)))
+    fitting = F.least(*lengths) >= F.greatest(*lengths) * min_similarity - 1e-6
+    return fitting & (agreeing >= MIN_AGREEING)
+
+
+def _deletion_blocks(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """A block for each text that is left of a short line by as many deletions as it may have."""
+
+    def shortened(text: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(text) + 1)
+        return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, 1))
+
+    length, texts = F.length("line"), F.col("texts")
+    short = store(lines.where(length <= SHORT_LINE).select("node", "line").distinct())
+    short = short.withColumn("texts", F.array("line"))
+    for edits in (1, 2):
+        allowed = length * (1 - min_similarity) + 1e-9 >= edits
+        shorter = F.array_distinct(F.flatten(F.transform(texts, shortened)))
+        short = short.withColumn("texts", F.when(allowed, shorter).otherwise(texts))
+    blocks = short.withColumn("text", F.explode_outer(texts))
+    blocks = blocks.withColumn("width", F.explode(_widths(length, min_similarity)))
+    return blocks.select(F.xxhash64("width", "text").alias("block"), "node", "width")
+
+
+def _widths(length: Column, min_similarity: float) -> Column:
+    return F.sequence(_width(length), _width(F.floor(length / min_similarity + 1e-9)))
+
+
+def _width(length: Column) -> Column:
+    return F.greatest(F.ceil(F.log(float(LENGTH_STEP), length) - 1e-9), F.lit(1)).cast("int")
