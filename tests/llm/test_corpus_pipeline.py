@@ -47,6 +47,16 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_p
     assert_same_rows(docs.collect(), [(doc_id, text, len(text)) for doc_id, text in expected])
 
 
+def test_a_copy_with_a_word_or_two_changed_per_line_loses_those_lines(spark, tmp_path):
+    lines, own = [corpus.prose(600 + i, 15 + 5 * i) for i in range(12)], corpus.prose(700, 40)
+    copied = [corpus.edited(line, i, 1 + i % 2) for i, line in enumerate(lines)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join([*copied, own])), (3, "\n".join(copied))]
+    folder = write_folder(tmp_path, rows)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, folder).collect()
+    assert_same_rows(kept, [(*rows[0], len(rows[0][1])), (2, own, len(own))])
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows(spark, tmp_path, name, stage):
     docs = corpus.frame(spark, corpus.odd_rows())
