@@ -1,8 +1,10 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
+from tests import made_up
 from tests.llm import corpus, plainly
 from tests.support import assert_same_rows
 from tipsmith.llm import queries
@@ -87,6 +89,17 @@ def test_the_query_blocks_spam_hosts_where_no_rule_fits(spark, larger_dir):
     assert any(row[-1] for row in expected)
 
 
+def test_each_kind_of_unwanted_host_is_blocked_and_lookalikes_are_not(spark, tmp_path):
+    # Made-up hosts.
+    unwanted = ["free-bets", "best.casinos", "m.ads-track", "trackers1", "www.spam-farm", "a-pill"]
+    harmless = ["alphabet", "roads", "better-pillows", "race-track"]
+    urls = [f"https://{name}.example.com/en/" for name in unwanted + harmless]
+    table = pa.table({"page_id": range(len(urls)), "url": urls})
+    found = queries.url_verdicts(spark, made_up.write_tables(tmp_path, {"pages": table}))
+    verdicts = [row.verdict for row in found.orderBy("page_id").collect()]
+    assert verdicts == ["block"] * len(unwanted) + ["allow"] * len(harmless)
+
+
 def test_without_entries_or_pages(spark):
     index = build_index(local_table(spark, [], ENTRIES))
     assert filter_urls(pages(spark, URLS[4:5]), [index], "block").first().verdict == "block"

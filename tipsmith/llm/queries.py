@@ -29,8 +29,19 @@ URL_RULES = (
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 )
-# Parts of host names that mark gambling, adult, pill-selling and piracy sites.
-SPAM_WORDS = ("adult", "betting", "casino", "pills", "poker", "porn", "viagra", "warez", "xxx")
+# Parts of host names that mark unwanted sites, in their usual forms.
+SPAM_CATEGORIES = {
+    "gambling": "bet bets betting bookie bookies casino casinos gamble gambling jackpot jackpots "
+    "blackjack lotto poker roulette slots sportsbook sportsbooks",
+    "adult": "adult camgirl camgirls erotic erotica escort escorts hentai nsfw nude nudes porn "
+    "porno pornography sexcam sexcams xxx",
+    "pills": "cialis levitra pill pills steroid steroids tramadol viagra xanax",
+    "ads and trackers": "ads adserver adservers adservice adservices adtrack advert adverts "
+    "adware clicktrack popunder popunders tracker trackers tracking",
+    "spam": "linkfarm linkfarms malware phish phishing scam scams spam spammer spammers spamming",
+    "piracy": "crackz keygen keygens warez",
+}
+SPAM_WORDS = tuple(word for words in SPAM_CATEGORIES.values() for word in words.split())
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
