@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 from tipsmith.llm.tables import join_sized, store
 
 N_HASHES = 96
-# The minima lie in a grid of four rows. Each column is a band, and so is each run of four in a row.
+# The minima lie in a grid of four rows. Its columns, diagonals and runs of four are the bands,
+# no two of which have more than one minimum in common.
+COLUMNS = N_HASHES // 4
 BANDS = [
-    *(range(first, N_HASHES, N_HASHES // 4) for first in range(N_HASHES // 4)),
+    *(
+        [row * COLUMNS + (first + row * slope) % COLUMNS for row in range(4)]
+        for slope in range(3)
+        for first in range(COLUMNS)
+    ),
     *(range(first, first + 4) for first in range(0, N_HASHES, 4)),
 ]
 # Shingles get one character wider whenever a line gets this many times longer.
