@@ -13,6 +13,7 @@ from tests.brute_force import finite_rows, read, rmse, trains
 from tests.support import assert_same_rows, files_under
 from tipsmith.errors import ReconciliationError
 from tipsmith.jobs import challengers, cleaning, compaction, decoding, refresh, scoring, training
+from tipsmith.jobs.landing import land_trips
 from tipsmith.layout import CLEANED, CORE_FEATURES, REISSUED
 from tipsmith.operators.validation import Features
 from tipsmith.plans import modeling
@@ -142,6 +143,14 @@ def test_the_chance_of_a_tip_reaches_the_least_log_loss(spark, lake, larger_dir)
     assert scoring.load_mllib_model(lake, "tip-chance").stages[-1].numFeatures > 30
 
 
+def test_the_chance_of_a_tip_is_scored_in_a_session_that_has_cleaned_trips(spark, lake, data_dir):
+    land_trips(lake, spark.read.parquet(f"{data_dir}/trips.parquet"))
+    cleaning.clean_months(lake)
+    outcome = challengers.train_tip_chance(lake, lake.cleaned.read())
+    low, high = outcome.scored.agg(F.min("tip_chance"), F.max("tip_chance")).first()
+    assert 0 <= low < high <= 1
+
+
 def test_boosted_trees_keep_up_with_the_linear_baseline(spark, lake, larger_dir):
     trips = spark.read.parquet(f"{larger_dir}/cleaned_trips.parquet")
     outcome = challengers.train_boosted_trees(lake, trips)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tipsmith.functions.numbers import is_finite
 from tipsmith.functions.sql_text import quoted
-from tipsmith.jobs.scoring import save_mllib_model
+from tipsmith.jobs.scoring import load_mllib_model, save_mllib_model
 from tipsmith.layout import CORE_FEATURES, LICENSE, MEASURES, PREDICTION, TIPS, TRIP_ID
 from tipsmith.models import mllib
 from tipsmith.models.least_squares import least_squares, r_squared, rmse
@@ -133,9 +133,10 @@ def _usable(lake: Lake, trips: DataFrame, features: Features, tag: str) -> tuple
 def _fit_and_save(
     lake: Lake, training: DataFrame, features: Features, learner: Estimator, tag: str
 ) -> PipelineModel:
+    """The pipeline as loaded again: a fresh fit holds the session, which no task can carry."""
     model = mllib.fit_pipeline(mllib.tip_pipeline(features, learner, rank_licenses=False), training)
     save_mllib_model(lake, model, tag)
-    return model
+    return load_mllib_model(lake, tag)
 
 
 def _tested(
