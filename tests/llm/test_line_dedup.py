@@ -2,13 +2,16 @@ import random
 from collections import Counter
 from functools import cache
 from itertools import combinations
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import corpus, plainly
 from tests.support import assert_same_rows
 from tipsmith.llm import line_dedup, queries, tables
-from tipsmith.llm.line_dedup import OUTPUTS, dedup_lines, similar
+from tipsmith.llm.line_dedup import OUTPUTS, dedup_lines
+from tipsmith.llm.line_likeness import BLOCK_BITS, Likeness, similar, sketch_lines
 from tipsmith.sources.inputs import local_table
 
 
@@ -46,17 +49,39 @@ def may_be_similar(one, other):
     return (triples(one) & triples(other)).total() >= longer - 2 - 3 * (longer // 5)
 
 
-def deduplicated(rows):
-    """Each row's id, new text and removed lines, from comparing all pairs of lines."""
+@cache
+def like_pairs(*texts):
+    return [pair for pair in combinations(texts, 2) if may_be_similar(*pair) and is_similar(*pair)]
+
+
+@cache
+def fingerprint(line, likeness=Likeness()):
+    features = set(line.split())
+    if len(features) <= likeness.voters or len(line.encode()) > 16 * len(line.split()):
+        features = set(map("".join, plainly.runs(f"  {line}  ", 3)))
+    blocks = []
+    for number in range(likeness.blocks):
+        point = 2**63 + 2**64 * number // likeness.blocks
+        ring = sorted(features, key=lambda feature: (plainly.xxh64(feature) - point) % 2**64)
+        blocks.append(plainly.simhash((ring * 2)[: likeness.voters]) % 2**BLOCK_BITS)
+    return blocks
+
+
+def have_close_fingerprints(one, other):
+    one, other = fingerprint(one), fingerprint(other)
+    distance = sum((a ^ b).bit_count() for a, b in zip(one, other))
+    return set(one) & set(other) and distance <= Likeness().max_distance
+
+
+def deduplicated(rows, compared=lambda one, other: True):
+    """Each row's id, new text and removed lines, from going through all pairs of lines."""
     firsts = {}
     for row in sorted(set(rows), key=lambda row: plainly.id_order(*row)):
         for number, line in enumerate((row[1] or "").split("\n")):
             firsts.setdefault(" ".join(plainly.plain_words(line)), (len(firsts), row, number))
     texts = [line for line in firsts if line]
-    close = (pair for pair in combinations(texts, 2) if may_be_similar(*pair))
-    groups = plainly.groups(texts, (pair for pair in close if is_similar(*pair)))
+    groups = plainly.groups(texts, (pair for pair in like_pairs(*texts) if compared(*pair)))
     staying = {min(firsts[line] for line in group)[1:] for group in groups}
-    assert len(groups) < len(texts)
     for row in rows:
         lines = dict(enumerate((row[1] or "").split("\n")))
         removed = [n for n in lines if plainly.plain_words(lines[n]) and (row, n) not in staying]
@@ -64,10 +89,25 @@ def deduplicated(rows):
         yield row[0], text, removed
 
 
-def test_the_query_agrees_with_comparing_all_pairs(spark, data_dir):
+def removed_places(results):
+    return {(doc_id, number) for doc_id, _, removed in results for number in removed}
+
+
+def test_the_query_links_all_like_pairs_with_close_fingerprints(spark, data_dir):
     found = queries.texts_without_repeated_lines(spark, data_dir)
-    expected = deduplicated(corpus.given(data_dir))
-    assert_same_rows(found.select("doc_id", "text", "removed_lines").collect(), expected)
+    found, rows = found.select("doc_id", "text", "removed_lines").collect(), corpus.given(data_dir)
+    assert_same_rows(found, deduplicated(rows, have_close_fingerprints))
+
+    by_edits_alone = removed_places(deduplicated(rows))
+    copies = removed_places(deduplicated(rows, lambda one, other: False))
+    assert copies < removed_places(found) <= by_edits_alone
+    assert len(removed_places(found) - copies) >= 0.9 * len(by_edits_alone - copies)
+
+
+def test_a_wider_search_agrees_with_comparing_all_pairs(spark, data_dir):
+    rows, wider = corpus.given(data_dir), Likeness(blocks=16, voters=3, max_differing=0.3)
+    found = dedup_lines(corpus.frame(spark, rows), wider)
+    assert_same_rows(found.select("doc_id", "text", "removed_lines").collect(), deduplicated(rows))
 
 
 def test_odd_rows_and_a_large_group_of_variants(spark, monkeypatch):
@@ -86,7 +126,7 @@ def test_odd_rows_and_a_large_group_of_variants(spark, monkeypatch):
     corpus.assert_extras_pass(found, OUTPUTS)
 
 
-def test_edited_lines_of_any_length_and_script_are_removed(spark):
+def test_a_wide_search_removes_edited_lines_of_any_length_and_script(spark):
     # Made-up lines, whose copies are corrupted on purpose.
     draw, pairs = random.Random(0), []
     for seed, n_words in enumerate([6, 12, 25, 50, 100, 200] * 5):
@@ -102,10 +142,60 @@ def test_edited_lines_of_any_length_and_script_are_removed(spark):
     pairs.append(("note", "notes"))
     assert all(one != other and is_similar(one, other) for one, other in pairs)
     rows = list(enumerate("\n".join(side) for side in zip(*pairs)))
-    found = dedup_lines(corpus.frame(spark, rows)).select("doc_id", "removed_lines").collect()
+    wide = Likeness(blocks=24, voters=1, by_characters=True, max_differing=0.5)
+    found = dedup_lines(corpus.frame(spark, rows), wide).select("doc_id", "removed_lines").collect()
     assert dict(found) == {0: [], 1: list(range(len(pairs)))}
 
 
+def share_removed(spark, pairs):
+    """The share of the pairs whose second line goes. No first line may."""
+    assert all(one != other and is_similar(one, other) for one, other in pairs)
+    rows = list(enumerate("\n".join(side) for side in zip(*pairs)))
+    found = dict(dedup_lines(corpus.frame(spark, rows)).select("doc_id", "removed_lines").collect())
+    assert found[0] == []
+    return len(found[1]) / len(pairs)
+
+
+def test_the_default_search_removes_nine_in_ten_copies_with_changed_words(spark):
+    # Made-up lines, whose copies have one word in 16 replaced, or one ideograph in 30.
+    draw, pairs = random.Random(0), []
+    for seed, n_words in enumerate([16, 25, 50, 100, 200] * 30):
+        line = corpus.prose(seed, n_words)
+        pairs.append((line, corpus.edited(line, seed, n_words // 16)))
+        unspaced = "".join(chr(0x4E00 + draw.randrange(2000)) for _ in range(3 * n_words))
+        pairs.append((unspaced, "".join("z" if i % 30 == 9 else c for i, c in enumerate(unspaced))))
+    assert share_removed(spark, pairs) >= 0.9
+
+
+def test_very_long_near_copies_are_linked_without_the_quadratic_distance(spark):
+    line, cycle = corpus.prose(1, 150_000), f"{corpus.prose(2, 40)} " * 2000
+    words = corpus.edited(line, 1, 20).split()
+    del words[70_000:70_010]
+    words[9000:9000] = corpus.prose(3, 500).split()
+    rows = [(1, line), (2, " ".join(words)), (3, cycle), (4, f"new {corpus.edited(cycle, 4)}")]
+    found = dedup_lines(corpus.frame(spark, rows)).select("doc_id", "removed_lines").collect()
+    assert dict(found) == {1: [], 2: [0], 3: [], 4: [0]}
+
+
+def test_each_block_is_the_simhash_of_the_features_after_its_point(spark):
+    lines = ["a", "日本語" * 9, *(corpus.prose(seed, 1 + seed**2) for seed in range(12))]
+    for row in sketch_lines(local_table(spark, zip(lines), "line string"), Likeness()).collect():
+        assert list(row.sketch) == [len(row.line), *fingerprint(row.line)]
+
+
+def test_the_bit_distance_follows_the_similarity():
+    assert [Likeness(one).max_distance for one in (1, 0.9, 0.8, 0.5)] == [0, 55, 78, 128]
+    with pytest.raises(ValueError, match="odd voters"):
+        Likeness(voters=4)
+
+
+def test_only_the_result_stays_in_the_shared_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, line = set(shared.glob("tipsmith-*")), corpus.prose(0, 50)
+    dedup_lines(corpus.frame(spark, [(1, line), (2, corpus.edited(line, 0))]))
+    assert len(set(shared.glob("tipsmith-*")) - before) == 1
+
+
 def test_the_bounds_never_change_the_edit_similarity(spark):
     draw, pairs = random.Random(0), []
     for seed in range(120):

@@ -1,54 +1,53 @@
 """Connected components by randomized contraction, entirely in Spark SQL."""
 
 import math
-from itertools import count
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipsmith.llm.tables import store
+from tipsmith.llm.tables import Store, scratch_tables, sized, store
 
 LINKS_PER_TASK = 1_000_000
+PLAIN_ROUNDS = 4
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, keep: Store = store) -> DataFrame:
     """``node`` and ``component`` for every long that is linked to another in the columns a and b.
 
     A component is named after one of its nodes. In each round every node merges into the neighbor,
-    or itself, that a fresh hash puts first. That removes a constant share of the nodes whatever the
+    or itself, that comes first. At first that is the greatest, which settles stars around it at
+    once. Then a fresh hash decides, which removes a constant share of the nodes whatever the
     graph's shape, so rounds are logarithmic in number. A hub's links are reduced by partial
-    aggregation, and no task holds all of them.
+    aggregation, and no task holds all of them. Only the result outlives the call, through ``keep``.
     """
-    a, b = F.col("a"), F.col("b")
-    links = store(links.select(a, b).where(a != b))
-    rounds = []
-    for seed in count():
-        n_links = links.count()
-        if not n_links:
-            break
-        tasks = math.ceil(n_links / LINKS_PER_TASK)
-        first = F.when(F.xxhash64(F.lit(seed), a) < F.xxhash64(F.lit(seed), b), a).otherwise(b)
-        merged = store(
-            links.select(F.explode(F.array(a, b)).alias("node"), first.alias("first"))
-            .groupBy("node")
-            .agg(F.min_by("first", F.xxhash64(F.lit(seed), "first")).alias("component"))
-            .coalesce(tasks)
-        )
-        rounds.append((merged, tasks))
-        links = store(
-            links.join(merged.toDF("a", "new_a"), "a")
-            .join(merged.toDF("b", "new_b"), "b")
-            .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-            .where(a != b)
-            .distinct()
-            .coalesce(tasks)
-        )
-    if not rounds:
-        return links.toDF("node", "component")
-    components, _ = rounds.pop()
-    for merged, tasks in reversed(rounds):
-        components = store(merge_further(merged, components).coalesce(tasks))
-    return components
+    with scratch_tables() as scratch:
+        a, b = F.col("a"), F.col("b")
+        links, rounds = scratch(links.select(a, b).where(a != b)), []
+        while n_links := links.count():
+            tasks, rank = math.ceil(n_links / LINKS_PER_TASK), partial(_rank, len(rounds))
+            first = F.when(rank(a) > rank(b), a).otherwise(b).alias("first")
+            merged = scratch(
+                links.select(F.explode(F.array(a, b)).alias("node"), first)
+                .groupBy("node")
+                .agg(F.max_by("first", rank(F.col("first"))).alias("component"))
+                .coalesce(tasks)
+            )
+            rounds.append((merged, 2 * n_links))
+            ends = sized(*rounds[-1])
+            new = "new_a", "new_b"
+            links = scratch(
+                links.join(ends.toDF("a", "new_a"), "a")
+                .join(ends.toDF("b", "new_b"), "b")
+                .select(F.least(*new).alias("a"), F.greatest(*new).alias("b"))
+                .where(a != b)
+                .distinct()
+                .coalesce(tasks)
+            )
+        components, most = rounds.pop() if rounds else (links.toDF("node", "component"), 0)
+        for merged, most_merged in reversed(rounds):
+            components, most = merge_further(merged, sized(components, most)), most_merged
+        return keep(components)
 
 
 def merge_further(components: DataFrame, merges: DataFrame) -> DataFrame:
@@ -71,3 +70,7 @@ def firsts_of_groups(nodes: DataFrame, components: DataFrame) -> DataFrame:
     )
     firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
     return store(grouped.drop("first").join(store(firsts), "component").select("node", "first"))
+
+
+def _rank(round_number: int, node: Column) -> Column:
+    return node if round_number < PLAIN_ROUNDS else F.xxhash64(F.lit(str(round_number)), node)

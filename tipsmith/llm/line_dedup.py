@@ -1,49 +1,48 @@
 """Removing lines that repeat across a corpus, exactly or with small edits.
 
-A line is normalized to its letters and digits in lower case. Two lines are linked if their
-normalized texts have a high edit similarity. Of each connected group, the first occurrence stays.
-
-Equal lines are merged first, by a 64-bit hash. The others meet in the blocks of their MinHash
-sketches. That search is by chance: it can miss a pair, mostly one near the least similarity whose
-edits are spread evenly, but it never links unlike lines. A pair is compared only while its two
-lines are not known to be connected. Everything runs in the JVM.
+A line is normalized to its letters and digits in lower case, and fingerprinted where it lies, so
+no text is shuffled to find candidates. Equal lines are merged by a 128-bit digest. The others meet
+in the blocks of their SimHash fingerprints, and are linked if their edit similarity is high. Of
+each connected group, the first occurrence stays. Everything runs in the JVM.
+
+No unlike lines are ever linked. Like ones are missed if their edits touch every block, as typos in
+most words do; ``Likeness`` can search wider. Within the blocks nothing is skipped, but a pair is
+compared only while its two lines are not known to be connected.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipsmith.llm.components import connected_components, firsts_of_groups, merge_further
-from tipsmith.llm.line_sketches import could_be_similar, shared_blocks, sketch_lines
-from tipsmith.llm.tables import join_sized, select_once, store, whole_row
-from tipsmith.llm.text import IDENTITY, identity, plain_words, text_or_empty
+from tipsmith.llm.components import connected_components, merge_further
+from tipsmith.llm.line_likeness import Likeness, could_be_alike, similar, sketch_lines
+from tipsmith.llm.tables import (
+    QUICK_PARQUET,
+    Store,
+    join_sized,
+    scratch_tables,
+    select_once,
+    sized,
+    store,
+    whole_row,
+)
+from tipsmith.llm.text import IDENTITY, identity, plain_text, text_or_empty
 
 PLACE = (*IDENTITY, "line_number")
+DIGEST = ("digest_high", "digest_low")
 OUTPUTS = ("n_lines", "removed_lines")
-# Up to 16 words of a normalized line, with the space after them.
-STRETCH = "(?:[^ ]+ ?){1,16}"
 LINES_PER_TILE = 1000
-
-
-@dataclass(frozen=True)
-class Likeness:
-    """When two lines are linked. Edit similarity is 1 - edit distance / the greater length."""
-
-    min_similarity: float = 0.8
+# So many times a block's lines meet just one of them, before those still apart meet all.
+LEADER_ROUNDS = 2
 
 
 def repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The ``PLACE`` of every line that is not the first of its group; lines count from 0."""
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *PLACE)
-    occurrences = store(normalize_lines(docs))
-    copies = F.count("*").alias("copies")
-    lines = store(occurrences.groupBy("node").agg(F.min(place).alias("first"), copies))
-    texts = occurrences.groupBy("node").agg(F.first("line").alias("line"), copies)
-    sketches = store(sketch_lines(texts, likeness.min_similarity))
-    firsts = firsts_of_groups(lines, _connect(sketches, occurrences, likeness))
-    grouped = join_sized(occurrences.drop("line"), firsts, ["node"], "inner")
-    return grouped.where(F.col("first") != place).select(*PLACE)
+    with scratch_tables(QUICK_PARQUET) as scratch:
+        occurrences = scratch(_sketched_lines(docs, likeness)).where("sketch.length > 0")
+        lines = scratch(_lines_that_meet(occurrences, likeness, scratch))
+        components = _connect(lines, likeness, scratch)
+        linked = scratch(lines.join(sized(components), "node").select(*DIGEST, "component"))
+        return store(_later_occurrences(occurrences, linked, scratch))
 
 
 def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -55,17 +54,19 @@ def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     that loses every line becomes empty. A repeated row is one document, whose rows all get the same
     result. Lines are compared whole however long they are. An empty table gives an empty result.
     """
-    repeats = store(repeated_lines(docs, likeness))
+    repeats = repeated_lines(docs, likeness)
     removals = repeats.groupBy(*IDENTITY).agg(
-        F.sort_array(F.collect_list("line_number")).alias("removed")
+        F.sort_array(F.collect_set("line_number")).alias("removed")
     )
     lines, removed = F.col("lines"), F.coalesce("removed", F.array().cast("array<int>"))
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    text = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+    whole = F.col("row.text").cast("string")
+    shortened = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+    text = F.when(F.col("removed").isNull(), whole).otherwise(shortened)
     rows = docs.select(whole_row(docs, OUTPUTS), *identity())
     return (
         join_sized(rows, removals, IDENTITY, "left", repeats.count())
-        .withColumn("lines", F.split(F.col("row.text").cast("string"), "\n"))
+        .withColumn("lines", F.split(whole, "\n"))
         .select(
             F.col("row").withField("text", text).alias("row"),
             F.coalesce(F.size(lines), F.lit(1)).alias("n_lines"),
@@ -75,121 +76,146 @@ def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     )
 
 
-def normalize_lines(docs: DataFrame) -> DataFrame:
-    """Per line with words: ``PLACE``, its normalized text ``line``, and its hash ``node``."""
-    line = F.array_join(plain_words(F.col("line")), " ").alias("line")
-    normalized = select_once(_lines(docs), *PLACE, line).where(F.col("line") != "")
-    return normalized.withColumn("node", F.xxhash64("line"))
-
-
-def _lines(docs: DataFrame) -> DataFrame:
+def _sketched_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """Per line: ``PLACE``, the normalized ``line``, its ``sketch`` and its ``DIGEST``."""
     lines = F.posexplode(F.split("text", "\n")).alias("line_number", "line")
-    return select_once(docs, *identity(), text_or_empty()).select(*IDENTITY, lines)
+    normalized = (
+        select_once(docs, *identity(), text_or_empty())
+        .select(*IDENTITY, lines)
+        .select(*PLACE, plain_text(F.col("line")).alias("line"))
+    )
+    digest = {half: F.xxhash64(F.lit(half), "line") for half in DIGEST}
+    return sketch_lines(normalized, likeness).withColumns(digest)
 
 
-def _connect(sketches: DataFrame, occurrences: DataFrame, likeness: Likeness) -> DataFrame:
-    """The components of all links within blocks, without comparing all pairs of a block.
+def _lines_that_meet(occurrences: DataFrame, likeness: Likeness, scratch: Store) -> DataFrame:
+    """The distinct lines that share ``blocks`` with others, each with a number as its ``node``.
 
-    Each line is first compared with the most frequent line of each of its blocks, which connects
-    most of a large group in linear time. The pairs that are still apart are compared afterwards.
+    Like lines share many blocks. Of blocks with the very same members, one is enough.
     """
-    members = shared_blocks(sketches, occurrences, likeness.min_similarity)
-    members = store(members.join(sketches.drop("bands"), ["node", "width"]).drop("width"))
-    pivot = F.max(F.struct("copies", "node", "fingerprint")).alias("pivot")
-    pivots = store(members.groupBy("block").agg(pivot, F.count("*").alias("n")))
-    to_pivots = members.join(pivots, "block").where(_close("pivot", likeness))
-    to_pivots = to_pivots.select("node", "pivot.node").toDF("a", "b")
-    components = connected_components(_verified(to_pivots, occurrences, likeness))
+    fingerprint = F.array(*(f"sketch.{name}" for name in likeness.block_names))
+    members = occurrences.select(*DIGEST, F.explode(F.array_distinct(fingerprint)).alias("block"))
+    high, low = DIGEST
+    shared = (
+        members.groupBy("block")
+        .agg(
+            F.min(high).alias("least"),
+            F.max(high).alias("greatest"),
+            F.sum(F.shiftright(low, 36)).alias("checksum"),
+        )
+        .where("least < greatest")
+        .groupBy("least", "greatest", "checksum")
+        .agg(F.min("block").alias("block"))
+    )
+    meeting = scratch(
+        members.join(sized(scratch(shared.select("block"))), "block", "left_semi")
+        .groupBy(*DIGEST)
+        .agg(F.collect_set("block").alias("blocks"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    return occurrences.drop(*PLACE).join(sized(meeting), list(DIGEST)).dropDuplicates(["node"])
 
-    # A block of two has been compared already.
-    larger = members.join(pivots.where(F.col("n") > 2), "block", "left_semi")
-    larger = join_sized(larger, components, ["node"], "left")
-    labeled = store(larger.select("block", "node", "fingerprint", _component().alias("component")))
-    links = _verified(_pairs_apart(labeled, likeness), occurrences, likeness)
-    for end in ("a", "b"):
-        links = links.join(components.withColumnRenamed("node", end), end, "left")
-        links = links.withColumn(end, F.coalesce("component", end)).drop("component")
-    merges = connected_components(links)
-    return store(merge_further(components, merges).union(merges).distinct())
 
+def _later_occurrences(occurrences: DataFrame, linked: DataFrame, scratch: Store) -> DataFrame:
+    """The places after the first of each group: a component, or the copies of an unlinked line."""
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *PLACE)
+    unlinked = F.col("component").isNull()
+    group = {half: F.when(unlinked, F.col(half)).otherwise(F.col("component")) for half in DIGEST}
+    grouped = occurrences.join(sized(linked), list(DIGEST), "left").withColumns(group)
+    firsts = grouped.groupBy(*DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    repeated = sized(scratch(firsts.where("n > 1").drop("n")))
+    return grouped.join(repeated, list(DIGEST)).where(F.col("first") != place).select(*PLACE)
 
-def _close(other: str, likeness: Likeness) -> Column:
-    fingerprints = F.col("fingerprint"), F.col(f"{other}.fingerprint")
-    return could_be_similar(*fingerprints, likeness.min_similarity)
 
+def _connect(lines: DataFrame, likeness: Likeness, scratch: Store) -> DataFrame:
+    """The components of all links within blocks, without comparing all pairs of a block.
 
-def _component() -> Column:
-    return F.coalesce("component", "node")
+    The lines of a block are first compared with its leader, a line of its largest component, which
+    connects a large group in linear time. Only the lines that are still outside that component
+    afterwards are compared with all others.
+    """
+    alone = lines.withColumn("component", F.col("node"))
+    members = alone.select(F.explode("blocks").alias("block"), "node", "component", "sketch")
+    components = alone.select("node", "component").limit(0)
+    for number in range(LEADER_ROUNDS + 1):
+        blocks = scratch(_mixed_blocks(members))
+        n_blocks = blocks.count()
+        if not n_blocks:
+            break
+        members = members.join(sized(blocks, n_blocks), "block")
+        pairs = scratch(_close_pairs(members, likeness, leader_only=number < LEADER_ROUNDS))
+        merges = connected_components(_verified(pairs, lines, likeness, scratch), scratch)
+        components = scratch(merge_further(components, merges).union(merges).distinct())
+        if number < LEADER_ROUNDS:
+            members = scratch(_without_leaders(members, merges))
+    return components
+
+
+def _mixed_blocks(members: DataFrame) -> DataFrame:
+    """Per block of several components: its size, its largest component, and that one's leader."""
+    parts = members.groupBy("block", "component").agg(
+        F.count("*").alias("n"), F.max("node").alias("leader")
+    )
+    return (
+        parts.groupBy("block")
+        .agg(F.sum("n").alias("size"), F.max(F.struct("n", "leader", "component")).alias("largest"))
+        .where(F.col("size") > F.col("largest.n"))
+    )
 
 
-def _pairs_apart(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Close pairs of one block and different components.
+def _close_pairs(members: DataFrame, likeness: Likeness, leader_only: bool) -> DataFrame:
+    """The close pairs of a line outside its block's largest component, and the leader or any line.
 
-    At least one of the two lies outside the block's largest component, so pairs within that are
-    never formed. A large block is cut into tiles, each of which meets all of those outsiders.
+    A large block is cut into a grid of tiles, so that no task gets more than two tiles of it.
     """
-    mixed = store(
-        members.groupBy("block", "component")
-        .count()
-        .groupBy("block")
-        .agg(
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
-            F.ceil(F.sum("count") / LINES_PER_TILE).alias("tiles"),
-            F.count("*").alias("n_components"),
+
+    def n_tiles(n_lines: Column) -> Column:
+        return F.ceil(n_lines / LINES_PER_TILE).cast("int")
+
+    def tiled(rows: Column, name: str, own: str, every: str) -> DataFrame:
+        return members.where(rows).select(
+            "block",
+            F.pmod(F.hash("node"), grid[own]).alias(own),
+            F.explode(F.sequence(F.lit(0), grid[every] - 1)).alias(every),
+            F.struct("node", "component", "sketch.*").alias(name),
         )
-        .where(F.col("n_components") > 1)
-    )
-    members = members.join(mixed, "block")
-    tiled = members.select(
-        "block", F.pmod("node", "tiles").alias("tile"), "node", "fingerprint", "component"
-    )
-    outsiders = members.where(F.col("component") != F.col("largest")).select(
-        "block",
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
-        F.struct("node", "fingerprint", "component").alias("other"),
-    )
+
+    size, leads = F.col("size"), F.col("node") == F.col("largest.leader")
+    grid = {
+        "across": n_tiles(size - F.col("largest.n")),
+        "down": F.lit(1) if leader_only else n_tiles(size),
+    }
+    outsiders = tiled(F.col("component") != F.col("largest.component"), "one", "across", "down")
+    others = tiled(leads if leader_only else F.lit(True), "other", "down", "across")
+    ends = [F.struct(f"{side}.node", f"{side}.component") for side in ("one", "other")]
     return (
-        tiled.join(outsiders, ["block", "tile"])
-        .where(F.col("component") != F.col("other.component"))
-        .where(_close("other", likeness))
-        .select(F.col("node").alias("a"), F.col("other.node").alias("b"))
+        outsiders.join(others, ["block", "across", "down"])
+        .where(F.col("one.component") != F.col("other.component"))
+        .where(could_be_alike("one", "other", likeness))
+        .select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
+        .distinct()
     )
 
 
-def _verified(pairs: DataFrame, occurrences: DataFrame, likeness: Likeness) -> DataFrame:
-    """The distinct pairs a, b whose lines have the required edit similarity."""
-    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = store(ordered.where(F.col("a") != F.col("b")).distinct())
-    wanted = store(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-    texts = join_sized(occurrences.select("node", "line"), wanted, ["node"], "left_semi")
-    texts = store(texts.select("node", "line").distinct())
+def _verified(pairs: DataFrame, lines: DataFrame, likeness: Likeness, scratch: Store) -> DataFrame:
+    """The components a, b of the pairs whose lines have the required edit similarity."""
+    ends = pairs.select(F.explode(F.array("one.node", "other.node")).alias("node"))
+    texts = lines.select("node", "line").join(sized(ends, 2 * pairs.count()), "node", "left_semi")
+    for side in ("one", "other"):
+        pairs = pairs.withColumn("node", F.col(side)["node"])
+        pairs = pairs.join(texts.toDF("node", f"{side}_line"), "node")
     # Pairs are small but slow to compare, so Spark must not merge them into a few tasks.
     tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    paired = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     return (
-        store(paired.repartition(tasks, "a", "b"))
-        .where(similar(F.col("line_a"), F.col("line_b"), likeness.min_similarity))
-        .select("a", "b")
+        scratch(pairs.repartition(tasks, "one", "other"))
+        .where(similar(F.col("one_line"), F.col("other_line"), likeness.min_similarity))
+        .select(F.col("one.component").alias("a"), F.col("other.component").alias("b"))
     )
 
 
-def similar(one: Column, other: Column, min_similarity: float) -> Column:
-    """Whether two normalized lines reach an edit similarity.
-
-    The edit distance takes quadratic time, so two bounds are tried first: it is at least the
-    difference in length, and at most the sum of the distances between corresponding stretches.
-    """
-
-    def distance(left: Column, right: Column) -> Column:
-        left, right = F.coalesce(left, F.lit("")), F.coalesce(right, F.lit(""))
-        return F.when(left == right, 0).otherwise(F.levenshtein(left, right))
-
-    longer = F.greatest(F.length(one), F.length(other))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
-    stretches = (F.regexp_extract_all(line, F.lit(STRETCH), 0) for line in (one, other))
-    at_most = F.aggregate(F.zip_with(*stretches, distance), F.lit(0), lambda a, b: a + b)
-    return (
-        F.when(F.abs(F.length(one) - F.length(other)) > allowed, False)
-        .when(at_most <= allowed, True)
-        .otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
+def _without_leaders(members: DataFrame, merges: DataFrame) -> DataFrame:
+    """The members that have not met all others of their block yet, in their merged components."""
+    waiting = members.where((F.col("size") > 2) & (F.col("node") != F.col("largest.leader")))
+    return waiting.join(sized(merges).toDF("component", "merged"), "component", "left").select(
+        "block", "node", F.coalesce("merged", "component").alias("component"), "sketch"
     )

@@ -1,16 +1,20 @@
 """Intermediate tables, and joins that leave the texts where they are if they can."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipsmith.operators.lookups import join_null_safe
-from tipsmith.session import work_folder
+from tipsmith.session import JIT_METHOD_LIMIT, work_folder
 
 MAX_BROADCAST_ENTRIES = 1_000_000
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+WHILE_STORING = {
+    # Nothing will read the shuffle files that led to a stored table again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.codegen.hugeMethodLimit": str(JIT_METHOD_LIMIT),
+}
 # Rows may be megabytes long, so the writer must look at its buffers after every few of them.
 PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -18,37 +22,47 @@ PARQUET_OPTIONS = {
     "parquet.block.size": str(16 * 2**20),
     "parquet.page.size.row.check.min": "1",
 }
+# For short-lived tables of hashes and distinct texts, which gain nothing from dictionaries.
+QUICK_PARQUET = PARQUET_OPTIONS | {"compression": "snappy", "parquet.enable.dictionary": "false"}
 
+Store = Callable[[DataFrame], DataFrame]
 
-def store(df: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``df`` to a new folder, by default in the shared one, and read it from there.
 
-    The shuffle files that led to it are released at once, since nothing will read them again.
-    """
+def store(df: DataFrame, path: str | None = None, options: dict = PARQUET_OPTIONS) -> DataFrame:
+    """Write ``df`` to a new folder, by default in the shared one, and read it from there."""
     spark = df.sparkSession
     path = path or work_folder(spark)
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in WHILE_STORING}
     try:
-        df.write.options(**PARQUET_OPTIONS).parquet(path)
+        for name, value in WHILE_STORING.items():
+            spark.conf.set(name, value)
+        df.write.options(**options).parquet(path)
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def temporary(df: DataFrame) -> Iterator[DataFrame]:
+def temporary(df: DataFrame, options: dict = PARQUET_OPTIONS) -> Iterator[DataFrame]:
     """``df`` stored in a new folder, which is removed when the block ends."""
     spark = df.sparkSession
     path = work_folder(spark)
     try:
-        yield store(df, path)
+        yield store(df, path, options)
     finally:
         folder = spark._jvm.org.apache.hadoop.fs.Path(path)
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         folder.getFileSystem(settings).delete(folder, True)
 
 
+@contextmanager
+def scratch_tables(options: dict = PARQUET_OPTIONS) -> Iterator[Store]:
+    """A function like ``store``, all of whose tables are removed when the block ends."""
+    with ExitStack() as tables:
+        yield lambda df: tables.enter_context(temporary(df, options))
+
+
 def join_sized(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, entries: int | None = None
 ) -> DataFrame:
@@ -57,9 +71,13 @@ def join_sized(
     The table is counted and broadcast if it is short; otherwise both sides are shuffled, and Spark
     splits the partitions of hot keys. Give ``entries`` for a table whose rows hold lists.
     """
+    return join_null_safe(rows, sized(table, entries), keys, how)
+
+
+def sized(table: DataFrame, entries: int | None = None) -> DataFrame:
+    """A stored table of numbers, marked for broadcasting if it has few enough ``entries``."""
     entries = table.count() if entries is None else entries
-    small = entries <= MAX_BROADCAST_ENTRIES
-    return join_null_safe(rows, F.broadcast(table) if small else table, keys, how)
+    return F.broadcast(table) if entries <= MAX_BROADCAST_ENTRIES else table
 
 
 def whole_row(df: DataFrame, without: Sequence[str] = ()) -> Column:

@@ -1,6 +1,6 @@
 """Words, shingles and identities of texts, as Spark expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -37,6 +37,16 @@ def plain_words(text: Column) -> Column:
     return _split_at(F.lower(text), PUNCTUATION)
 
 
+def plain_text(text: Column) -> Column:
+    """The ``plain_words`` with single spaces between them, without splitting the text."""
+
+    def single_spaced(spaced: Column) -> Column:
+        collapsed = F.regexp_replace(spaced, "  +", " ")
+        return F.trim(F.when(spaced.contains("  "), collapsed).otherwise(spaced))
+
+    return let(F.regexp_replace(F.lower(text), f"{PUNCTUATION} ?", " "), single_spaced)
+
+
 def word_runs(tokens: Column, length: int, count: Column) -> Column:
     """The first ``count`` runs of ``length`` words, as structs with nulls past the text's end."""
     shifted = (F.slice(tokens, start + 1, count).alias(f"word_{start}") for start in range(length))
@@ -58,6 +68,11 @@ def longs(values: Sequence[int]) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _split_at(text: Column, separator: str) -> Column:
     """Splitting at a plain space is faster than matching every word with a pattern."""
     return F.array_remove(F.split(F.regexp_replace(text, separator, " "), " "), "")
