@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 
 from tipsmith.llm import (
     decontamination,
+    disclosure,
+    identifiers,
+    infilling,
     katz,
     license_scan,
     line_dedup,
+    manifest,
     near_duplicates,
     packing,
     quality_classifier,
     quality_rules,
+    sanitizing,
     sharding,
     url_filter,
 )
@@ -22,6 +27,7 @@ from tipsmith.sources.inputs import local_table, read_table
 
 SHARDS = sharding.ShardTree.even(regions=2, racks=4, shards=5)
 RECORD_OVERHEAD_BYTES = 16
+COMMITTED_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 TOKENIZER_FILE = "word_bpe_49k.json"
 URL_RULES = (
     ("net", "/", "block"),
@@ -152,5 +158,61 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers by kind, and its spans with the terms that disclose any."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.concat_ws(",", entries)
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return sanitizing.sanitize(docs, disclosure.learn_disclosures(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in identifiers.KINDS),
+        F.sha2(listed(of_kinds(*identifiers.KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle, with digests of the output and its undoing."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    restored = infilling.restored(F.col("output"), F.col("form"))
+    return infilling.fill_in_middle(infilling.index_boundaries(docs)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def manifest_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the manifest, and whether it passes a drill of its verification.
+
+    In the drill, half of the documents are presented without their line breaks.
+    """
+    *others, text = COMMITTED_FIELDS
+    presented = F.when(_fold(2) == 0, F.replace(text, F.lit("\n"))).otherwise(F.col(text))
+    leaves = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        "source",
+        manifest.leaf_digest(COMMITTED_FIELDS).alias("leaf"),
+        manifest.leaf_digest([*others, presented]).alias("presented"),
+    )
+    folded = manifest.folded_root(F.col("presented"), F.col("proof")).alias("folded_root")
+    proof = manifest.proof_digest(F.col("proof")).alias("proof_sha256")
+    return (
+        manifest.build_manifest(leaves)
+        .rows.select("doc_id", "leaf", "subroot", "root", proof, folded)
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+    )
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
