@@ -14,6 +14,8 @@ from tipsmith.llm.line_dedup import OUTPUTS, dedup_lines
 from tipsmith.llm.line_likeness import BLOCK_BITS, Likeness, similar, sketch_lines
 from tipsmith.sources.inputs import local_table
 
+WIDER = Likeness(blocks=16, voters=3, max_differing=0.3)
+
 
 @cache
 def places_of(line):
@@ -105,8 +107,8 @@ def test_the_query_links_all_like_pairs_with_close_fingerprints(spark, data_dir)
 
 
 def test_a_wider_search_agrees_with_comparing_all_pairs(spark, data_dir):
-    rows, wider = corpus.given(data_dir), Likeness(blocks=16, voters=3, max_differing=0.3)
-    found = dedup_lines(corpus.frame(spark, rows), wider)
+    rows = corpus.given(data_dir)
+    found = dedup_lines(corpus.frame(spark, rows), WIDER)
     assert_same_rows(found.select("doc_id", "text", "removed_lines").collect(), deduplicated(rows))
 
 
@@ -118,7 +120,7 @@ def test_odd_rows_and_a_large_group_of_variants(spark, monkeypatch):
     rows = [(i, f"{corpus.edited(line, i, 1 + i % 3)}\nown line {i}") for i in range(1, 70)]
     rows += [(70, shuffled), (71, corpus.edited(shuffled, 1)), (72, "Accept  COOKIES!\n---\n---")]
     rows += [(73, "x\naccept cookies.\ny"), *corpus.odd_rows()]
-    found = dedup_lines(corpus.frame(spark, rows))
+    found = dedup_lines(corpus.frame(spark, rows), WIDER)
     result = found.select("doc_id", "text", "removed_lines").collect()
     assert_same_rows(result, deduplicated(rows))
     texts = {row.doc_id: row.text for row in result}

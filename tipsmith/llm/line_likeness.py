@@ -159,25 +159,29 @@ def _edits_word_by_word(one: Column, other: Column, allowed: Column) -> Column:
 def _replace_word(given: Column, state: Column, at: Column) -> Column:
     """Replace a word by as many of the other line's as it takes for what follows to agree again.
 
-    If no few words do, it is deleted. Only after several deletions is a long insertion looked for.
+    If no few words do, it is replaced by one, or deleted if its line has more words left. After
+    several such guesses the search goes far, and also backward: a negative count takes back words.
     """
     ours, theirs, start = given["ours"], given["theirs"], at + state["shift"]
 
     def first_agreeing(counts: Column, n_words: int) -> Column:
         def agrees(count: Column) -> Column:
             pairs = ((at + 1 + n, start + count + n) for n in range(n_words))
-            return reduce(and_, (F.get(ours, a).eqNullSafe(F.get(theirs, b)) for a, b in pairs))
+            same = (F.get(ours, a).eqNullSafe(F.get(theirs, b)) for a, b in pairs)
+            return reduce(and_, same) & (start + count >= 0)
 
         return F.get(F.filter(counts, agrees), 0)
 
     def replaced(found: Column) -> Column:
-        count = F.coalesce(found, F.lit(0))
-        new = _spaced(F.transform(indexes(count), lambda n: F.get(theirs, start + n)))
-        edits = state["edits"] + F.levenshtein(_spaced(F.array(ours[at])), new)
+        count = F.coalesce(found, (F.size(ours) - at <= F.size(theirs) - start).cast("int"))
+        first, old = start + F.least(count, F.lit(0)), _spaced(F.array(ours[at]))
+        new = _spaced(F.transform(indexes(F.abs(count)), lambda n: F.get(theirs, first + n)))
+        edits = F.when(count < 0, F.length(old) + F.length(new)).otherwise(F.levenshtein(old, new))
         lost = F.when(found.isNull(), state["lost"] + 1).otherwise(0)
-        return _state(edits, state["shift"] + count - 1, lost)
+        return _state(state["edits"] + edits, state["shift"] + count - 1, lost)
 
-    far = first_agreeing(indexes(F.shiftright(given["allowed"] - state["edits"], 1)), 3)
+    reach = indexes(F.shiftright(given["allowed"] - state["edits"], 1))
+    far = first_agreeing(F.transform(reach, lambda n: F.shiftright(n, 1).bitwiseXOR(-(n % 2))), 3)
     searching = (state["lost"] >= 4) & (F.bit_count(state["lost"]) == 1)
     return let(F.coalesce(first_agreeing(F.lit([1, 0, 2, 3]), 1), F.when(searching, far)), replaced)
 
