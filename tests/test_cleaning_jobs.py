@@ -48,9 +48,9 @@ def fail_commits(monkeypatch):
 
 
 def test_landing_again_adds_new_months_and_changes_nothing_else(spark, landed):
-    before = files_under(landed.root, "trips_*/*.parquet")
+    before = files_under(landed.root, "trips/*/*.parquet")
     assert land_trips(reopened(landed), frame(spark, TRIPS, LANDED)) == {}
-    assert files_under(landed.root, "trips_*/*.parquet") == before
+    assert files_under(landed.root, "trips/*/*.parquet") == before
 
     more = [*TRIPS, trip(5, "2021-08")]
     assert land_trips(reopened(landed), frame(spark, more, LANDED)) == {"2021-08": 1}
@@ -87,10 +87,23 @@ def test_cleaning_reports_what_it_wrote(landed):
     may, june = cleaning.clean_months(landed, ["2021-06", "2021-05"])
     assert (may.month, may.landed_rows, may.rows, may.columns) == ("2021-05", 3, 3, 31)
     assert (may.nulls["airport_fee"], may.nulls["pickup_hour"], june.nulls["tips"]) == (0, 1, 1)
-    assert Path(landed.root, "raw", "cleaned_trips_2021-05").is_dir()
+    assert Path(landed.root, "raw", "cleaned_trips/month=2021-05").is_dir()
     assert_holds_cleaned(landed, TRIPS[:4])
 
 
+def test_cleaned_trips_are_one_partitioned_table_that_is_never_overwritten(spark, lake):
+    cleaned = frame(spark, map(as_cleaned, TRIPS), CLEANED)
+    assert cleaning.write_cleaned(lake, cleaned.where("trip_id < 4")) == ["2021-05", "2021-06"]
+    before = files_under(lake.root, "*")
+    with pytest.raises(OutputExistsError, match="month=2021-05"):
+        cleaning.write_cleaned(lake, cleaned)
+    assert files_under(lake.root, "*") == before
+    cleaning.write_cleaned(lake, cleaned.where("trip_id = 4"))
+    whole = spark.read.parquet(f"{lake.root}/raw/cleaned_trips").where("month = file_month")
+    assert_same_rows(whole.drop("month").collect(), cleaned.collect())
+    assert lake.cleaned.unused_folders() == []
+
+
 def test_corrected_cleaning_reports_the_rows_before_and_after(landed):
     [may] = cleaning.clean_months(landed, ["2021-05"], CORRECTED)
     assert (may.landed_rows, may.rows) == (3, 2)
@@ -98,9 +111,9 @@ def test_corrected_cleaning_reports_the_rows_before_and_after(landed):
 
 def test_cleaning_refuses_to_overwrite_or_to_clean_what_has_not_landed(landed):
     cleaning.clean_months(landed, ["2021-06"])
-    with pytest.raises(OutputExistsError, match="cleaned_trips_2021-06"):
+    with pytest.raises(OutputExistsError, match="cleaned_trips/month=2021-06"):
         cleaning.clean_months(landed)
-    with pytest.raises(MissingDatasetError, match="trips_2030-01"):
+    with pytest.raises(MissingDatasetError, match="trips/month=2030-01"):
         cleaning.clean_months(landed, ["2030-01"])
     assert reopened(landed).cleaned.keys() == ["2021-06"]
 
@@ -135,11 +148,11 @@ def test_a_stopped_backfill_redoes_only_the_unfinished_month(landed, monkeypatch
         patch.setattr(cleaning, "stage_cleaned_month", stop_in_june)
         cleaning.clean_months(landed)
     assert reopened(landed).cleaned.keys() == ["2021-05", "2021-07"]
-    finished = files_under(landed.root, "cleaned_trips_2021-0[57]/*")
+    finished = files_under(landed.root, "cleaned_trips/month=2021-0[57]/*")
 
     redone = cleaning.clean_months(reopened(landed), resume=True)
     assert [report.month for report in redone] == ["2021-06"]
-    assert files_under(landed.root, "cleaned_trips_2021-0[57]/*") == finished
+    assert files_under(landed.root, "cleaned_trips/month=2021-0[57]/*") == finished
     assert_holds_cleaned(landed, TRIPS)
     counts = cleaning.reconcile_zones(reopened(landed)).select("n_landed", "n_cleaned").collect()
     assert sorted(counts) == [(1, 1), (1, 1), (3, 3)]
@@ -166,7 +179,7 @@ def test_usable_and_quarantined_rows_together_are_the_input(spark, lake):
 @pytest.mark.parametrize("order", [(0, 1, 1), (1, 0)])
 def test_issues_may_be_applied_in_any_order_and_twice(spark, lake, order):
     cleaning.write_cleaned(lake, frame(spark, map(as_cleaned, TRIPS), CLEANED))
-    untouched = files_under(lake.root, "cleaned_trips_2021-0[67]/*")
+    untouched = files_under(lake.root, "cleaned_trips/month=2021-0[67]/*")
     issues = [
         [trip(8, "2021-05", issued_at=JULY), trip(9, "2021-08", issued_at=JULY)],
         [trip(1, "2021-05", issued_at=AUGUST, tips=7.0)] * 2,
@@ -174,7 +187,7 @@ def test_issues_may_be_applied_in_any_order_and_twice(spark, lake, order):
     for number in order:
         reissues.apply_reissues(reopened(lake), frame(spark, issues[number], REISSUED))
     assert_holds_cleaned(lake, [*issues[1], *TRIPS[3:], issues[0][1]])
-    assert files_under(lake.root, "cleaned_trips_2021-0[67]/*") == untouched
+    assert files_under(lake.root, "cleaned_trips/month=2021-0[67]/*") == untouched
 
 
 def test_a_stopped_reissue_leaves_the_old_month_whole(spark, lake, monkeypatch):

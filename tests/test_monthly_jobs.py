@@ -19,7 +19,6 @@ from tipsmith.operators.validation import Features
 from tipsmith.plans import modeling
 from tipsmith.plans.inputs import read_models
 from tipsmith.sources.lake import Lake
-from tipsmith.streaming.sink import stage_appended
 
 FEW = Features(("pickup_month", "pickup_hour"), ("tolls", "base_passenger_fare"))
 ROWS = made_up.random_cleaned(300, ["2021-03", "2021-06"])
@@ -86,14 +85,14 @@ def test_a_refresh_redoes_only_what_a_reissue_changed_even_after_a_stop(
     models = read_models(spark, odd_dir)
     cleaning.write_cleaned(lake, trips)
     assert refresh.refresh_scores(lake, models) == ["2021-03", "2021-06"]
-    march = files_under(lake.root, "*_2021-03/*")
+    march = files_under(lake.root, "month=2021-03/*")
     june = made_up.trip(1, "2021-06", issued_at=datetime(2021, 9, 1))
     issue = made_up.frame(spark, [june], REISSUED)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(refresh, "tagged_scores", stop)
         refresh.refresh_after_reissue(lake, issue, models)
     assert refresh.refresh_after_reissue(reopened(lake), issue, models) == ["2021-06"]
-    assert files_under(lake.root, "*_2021-03/*") == march
+    assert files_under(lake.root, "month=2021-03/*") == march
 
     everything = files_under(lake.root, "*.parquet")
     assert refresh.refresh_after_reissue(reopened(lake), issue, models) == []
@@ -106,17 +105,17 @@ def test_a_refresh_redoes_only_what_a_reissue_changed_even_after_a_stop(
 def test_compaction_keeps_the_rows_and_later_appends_work(spark, lake, trips, monkeypatch):
     table = lake.cleaned
     for _ in range(2):
-        table.commit(stage_appended(table, trips.repartition(3), F.col("file_month")))
+        table.commit(table.append_by(trips.repartition(3), F.col("file_month")))
     with monkeypatch.context() as patch, pytest.raises(ReconciliationError):
         patch.setattr(table, "read_from_footers", lambda new: table.read_datasets(new).limit(9))
         compaction.compact_months(lake, ["2021-03"])
 
     [march] = compaction.compact_months(lake, ["2021-03"])
     assert (march.n_files_before, march.n_files_after) == (6, 1)
-    compacted = files_under(lake.root, "cleaned_trips_2021-03/part-*")
+    compacted = files_under(lake.root, "cleaned_trips/month=2021-03/part-*")
     assert [one.n_files_before for one in compaction.compact_months(lake)] == [1, 6]
-    assert files_under(lake.root, "cleaned_trips_2021-03/part-*").items() == compacted.items()
-    table.commit(stage_appended(table, trips, F.col("file_month")))
+    assert files_under(lake.root, "cleaned_trips/month=2021-03/part-*").items() == compacted.items()
+    table.commit(table.append_by(trips, F.col("file_month")))
     stored = spark.read.parquet(*map(table.path, table.keys()))
     assert stored.dtypes == trips.dtypes
     assert_same_rows(stored.collect(), trips.collect() * 3)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests import made_up
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, files_under
 from tipsmith import layout, session
 from tipsmith.errors import MissingDatasetError, OutputExistsError, SchemaError, TipsmithError
 from tipsmith.sources.conform import Drift, check_schema, conform, widen
@@ -19,7 +19,7 @@ from tipsmith.sources.lake import RAW, Lake, scan_parquet
 
 def numbers(lake):
     """The table as a new reader finds it."""
-    return lake.table(RAW, "numbers", lake.spark.range(0).schema)
+    return lake.monthly(RAW, "numbers", lake.spark.range(0).schema)
 
 
 def stored(lake, keys=None):
@@ -48,7 +48,7 @@ def test_a_plain_read_gives_just_the_current_rows_and_the_others_are_listed(spar
     replacement = table.stage(spark.range(5, 7), "a")
     assert by_path(spark, table, "a") == [0, 1]
     table.commit({"a": replacement})
-    table.commit({"a": table.stage(spark.range(9, 10), "a").added_to(table.datasets["a"])})
+    table.commit(table.append_by(spark.range(9, 10), F.lit("a")))
     assert by_path(spark, table, "a") == [5, 6, 9]
     [retired] = [folder for folder in table.unused_folders() if "_retired" in folder]
     assert spark.read.parquet(retired).count() == 2
@@ -77,12 +77,41 @@ def test_a_commit_that_stops_among_its_renames_mixes_nothing_and_is_finished(
     for odd in (0, 1):
         if Path(table.path(str(odd))).exists():
             assert by_path(spark, table, str(odd)) in ([odd, odd + 2], [odd + 4, odd + 6])
+    as_left = files_under(lake.root, "*")
     assert stored(lake) == [4, 5, 6, 7]
+    assert files_under(lake.root, "*") == as_left
+    numbers(lake).finish_replacements()
+    assert [by_path(spark, table, key) for key in "01"] == [[4, 6], [5, 7]]
+
+
+def test_new_and_appended_rows_are_placed_by_spark_alone(spark, lake, monkeypatch):
+    move, moved = Files.move, []
+    monkeypatch.setattr(Files, "move", lambda *args: moved.append(args[2]) or move(*args))
+    table, key = numbers(lake), F.expr("string(id % 3)")
+    table.commit(table.stage_by(spark.range(2), key))
+    table.commit(table.append_by(spark.range(2, 5), key))
+    table.create(spark.range(5, 6), "3")
+    assert [by_path(spark, table, key) for key in "0123"] == [[0, 3], [1, 4], [2], [5]]
+    assert len(moved) == 3 and all(target.endswith(".json") for target in moved)
+
+
+@pytest.mark.parametrize("keys", [None, ["0", "1"]])
+def test_what_a_killed_append_left_is_neither_read_nor_doubled(spark, lake, keys):
+    table, key, more = numbers(lake), F.expr("string(id % 2)"), spark.range(2, 4)
+    table.create(spark.range(1), "0")
+    table.append_by(more, key)
+    # As Spark leaves the output of a task that finished before its job was killed.
+    more.write.parquet(f"{table.zone}/numbers/_temporary/0/task_202101010000_0001_m_000009/month=0")
+    assert stored(lake) == [0]
+    restarted = numbers(lake)
+    restarted.commit(restarted.append_by(more, key, keys))
+    assert stored(lake) == [0, 2, 3]
+    assert [by_path(spark, table, key) for key in "01"] == [[0, 2], [3]]
 
 
 def test_a_new_key_is_written_straight_to_its_folder(spark, lake):
     table = numbers(lake)
-    assert table.stage(spark.range(2), "a").folders == ["numbers_a"]
+    assert table.stage(spark.range(2), "a").waiting is None
     table.create(spark.range(5, 6), "a")
     assert by_path(spark, table, "a") == [5]
 
@@ -90,10 +119,11 @@ def test_a_new_key_is_written_straight_to_its_folder(spark, lake):
 def test_rows_can_be_added_only_with_the_same_columns(spark, lake):
     table = numbers(lake)
     table.create(spark.range(1), "a")
-    table.commit({"a": table.stage(spark.range(3, 4), "a").added_to(table.datasets["a"])})
+    table.commit(table.append_by(spark.range(3, 4), F.lit("a")))
     assert stored(lake) == [0, 3]
     with pytest.raises(SchemaError):
-        table.stage(spark.range(1).toDF("other"), "a").added_to(table.datasets["a"])
+        table.append_by(spark.range(1).toDF("other"), F.lit("a"))
+    assert by_path(spark, table, "a") == [0, 3]
 
 
 def test_any_text_can_be_a_key(spark, lake):
@@ -113,7 +143,7 @@ def test_a_null_key_is_refused_rather_than_lost(spark, lake):
 def test_nothing_is_overwritten_and_a_second_writer_is_noticed(spark, lake):
     table, stale = numbers(lake), numbers(lake)
     table.create(spark.range(1), "a")
-    with pytest.raises(OutputExistsError, match="numbers_a"):
+    with pytest.raises(OutputExistsError, match="numbers/month=a"):
         table.create(spark.range(2), "a")
     with pytest.raises(OutputExistsError, match="Another job"):
         stale.create(spark.range(3), "b")
@@ -137,9 +167,9 @@ def test_datasets_are_found_by_zone_and_name(spark, lake):
     numbers(lake).create(spark.range(2), "2021-07")
     numbers(lake).stage(spark.range(9), "2021-08")
     spark.range(3).write.parquet(f"{lake.root}/{RAW}/foreign.parquet")
-    assert scan_parquet(spark, lake.root, RAW, "numbers_2021-07").count() == 2
+    assert scan_parquet(spark, lake.root, RAW, "numbers/month=2021-07").count() == 2
     assert scan_parquet(spark, lake.root, RAW, "foreign.parquet").count() == 3
-    for name in ("numbers_2021-08", "numbers_2021-09"):
+    for name in ("numbers/month=2021-08", "numbers/month=2021-09"):
         with pytest.raises(MissingDatasetError, match=name):
             scan_parquet(spark, lake.root, RAW, name)
 

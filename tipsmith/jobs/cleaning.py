@@ -11,7 +11,7 @@ from tipsmith.errors import ReconciliationError
 from tipsmith.functions.numbers import finite_sum
 from tipsmith.layout import LANDED, MONTH, TIPS
 from tipsmith.operators.cleaning import STANDARD, CleaningRules, clean_trips
-from tipsmith.operators.lookups import MAX_MONTHS, collect_at_most
+from tipsmith.operators.lookups import MAX_MONTHS, collect_at_most, distinct_keys
 from tipsmith.operators.profiling import null_counters
 from tipsmith.operators.validation import fault_counts, unusable_rows, usable_rows
 from tipsmith.session import side_by_side
@@ -40,7 +40,7 @@ def clean_months(
     resume: bool = False,
     files: int | None = None,
 ) -> list[CleanedMonth]:
-    """Clean landed months, by default all, into ``raw/cleaned_trips_<month>``.
+    """Clean landed months, by default all, into ``raw/cleaned_trips``.
 
     Several months run at once, and each is committed as soon as its row count agrees with the
     landed one. A month that is already there is refused, or with ``resume`` skipped, so that a
@@ -50,6 +50,7 @@ def clean_months(
     months = landed.keys() if months is None else sorted(set(months))
     landed.require_present(months)
     if resume:
+        cleaned.finish_replacements()
         months = [month for month in months if month not in cleaned]
     cleaned.require_absent(months)
 
@@ -75,7 +76,7 @@ def stage_cleaned_month(
     landed_rows = lake.landed.datasets[month].notes["rows"]
     rows = lake.cleaned.read_datasets([dataset]).count()
     if rows > landed_rows or (rows < landed_rows and not rules.drop_copies):
-        lake.cleaned.withdraw(month)
+        lake.cleaned.withdraw([month])
         raise ReconciliationError(f"{month} has {landed_rows} rows landed but {rows} cleaned.")
     return dataset.noting(
         landed_rows=landed_rows, rows=rows, columns=len(cleaned.columns), nulls=nulls.get
@@ -83,9 +84,10 @@ def stage_cleaned_month(
 
 
 def write_cleaned(lake: Lake, cleaned: DataFrame, files: int | None = None) -> list[str]:
-    """Store trips that are cleaned already, all months in one pass. Never overwrites."""
-    staged = lake.cleaned.stage_by(cleaned, F.col(MONTH), files=files)
-    lake.cleaned.require_absent(staged)
+    """Store trips that are cleaned already, in one partitioned write. Never overwrites."""
+    months = distinct_keys(cleaned, MONTH) if lake.cleaned.datasets else None
+    lake.cleaned.require_absent(months or [])
+    staged = lake.cleaned.append_by(cleaned, F.col(MONTH), months, files=files)
     lake.cleaned.commit(staged)
     return sorted(staged)
 
@@ -107,7 +109,7 @@ def reconcile_zones(lake: Lake) -> DataFrame:
 
 
 def quarantine_unusable(lake: Lake, trips: DataFrame) -> dict[tuple[str, str], int]:
-    """Divide cleaned trips between ``raw/usable_trips_*`` and ``raw/quarantine_*``.
+    """Divide cleaned trips between ``raw/usable_trips`` and ``raw/quarantine``.
 
     Returns the quarantined rows per month and faulty column. A rerun replaces its months.
     """

@@ -42,6 +42,7 @@ def compact_months(
     table = lake.cleaned if table is None else table
     months = table.keys() if months is None else sorted(set(months))
     table.require_present(months)
+    table.withdraw(months)
     before = {month: table.file_sizes(table.datasets[month]) for month in months}
     crowded = [month for month in months if _too_many(before[month], target_bytes)]
 
@@ -67,4 +68,4 @@ def _stage_compacted(table: Table, month: str, sizes: list[int], target_bytes: i
         sizes = table.file_sizes(staged)
     if digests(table.read_from_footers([staged]), MONTH) != digests(rows, MONTH):
         raise ReconciliationError(f"The compacted files of {month} do not hold its rows.")
-    return replace(table.datasets[month], folders=staged.folders)
+    return replace(table.datasets[month], writes=staged.writes, waiting=staged.waiting)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipsmith.errors import OutputExistsError, ReconciliationError, SchemaError
-from tipsmith.functions.sql_text import quoted
+from tipsmith.functions.draws import row_hash
 from tipsmith.layout import LANDED, MONTH, TRIP_ID
 from tipsmith.operators.cleaning import NEEDED_COLUMNS
 from tipsmith.operators.lookups import MAX_MONTHS, collect_at_most
@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 
 def land_trips(lake: Lake, delivered: DataFrame, append: bool = False) -> dict[str, int]:
-    """Store each month as ``landing/trips_<month>``, as delivered, and return the rows added.
+    """Store each month in ``landing/trips``, as delivered, and return the rows added.
 
     The months are committed only once all of them read back whole. Rows that have landed before,
     as a whole month or as one delivery of it, change nothing. Other rows of a landed month are
@@ -37,24 +37,23 @@ def land_trips(lake: Lake, delivered: DataFrame, append: bool = False) -> dict[s
         return {}
 
     new = delivered.where(F.col(MONTH).isin(*expected))
-    if len(expected) == 1:
+    if len(expected) == 1 and not additions:
         staged = {month: table.stage(new, month) for month in expected}
     else:
-        staged = table.stage_by(new, F.col(MONTH))
+        staged = table.append_by(new, F.col(MONTH), expected)
     stored = table.read_from_footers(staged.values())
     check_schema(stored, LANDED, "The landing zone")
-    found = rows_per_month(stored)
+    rows = rows_per_month(stored)
+    earlier = {month: table.datasets[month].notes["rows"] for month in additions}
+    found = {month: n_rows - earlier.get(month, 0) for month, n_rows in rows.items()}
     if (stored.dtypes, found) != (delivered.dtypes, expected):
-        for month in staged:
-            table.withdraw(month)
+        table.withdraw(staged)
         raise ReconciliationError(
             f"Delivered {expected} of {delivered.dtypes}, but read back {found} of {stored.dtypes}."
         )
 
     for month, dataset in staged.items():
-        earlier = table.datasets.get(month)
-        rows = found[month] + (earlier.notes["rows"] if earlier else 0)
-        staged[month] = dataset.added_to(earlier).noting(rows=rows, parts=additions.get(month, []))
+        staged[month] = dataset.noting(rows=rows[month], parts=additions.get(month, []))
     table.commit(staged)
     log.info("Landed the rows %s under %s.", found, table.zone)
     return found
@@ -101,7 +100,9 @@ def describe_landing(lake: Lake) -> DataFrame:
 def explore(trips: DataFrame) -> DataFrame:
     """Log the schema and how many rows are copies, and profile the source's own columns."""
     log.info("Schema as read:\n%s", trips.schema.treeString())
-    copies = trips.groupBy(*map(quoted, trips.columns)).agg(F.count("*").alias("_copies"))
+    # Two hashes tell the rows apart as surely as their values would, in a fraction of the shuffle.
+    digest = row_hash(trips.columns), row_hash([*trips.columns[::-1], *trips.columns[:1]])
+    copies = trips.groupBy(*digest).agg(F.count("*").alias("_copies"))
     n_rows, n_distinct = copies.agg(F.sum("_copies"), F.count("*")).first()
     log.info("%d rows, %d without copies.", n_rows or 0, n_distinct)
     return summary_stats(trips.drop(TRIP_ID, MONTH))

@@ -35,7 +35,9 @@ def refresh_scores(lake: Lake, saved: SavedModels) -> list[str]:
     Returns those months. The report of tips by day is rebuilt from the stored scores of all months.
     """
     tag, model = saved.load_latest()
-    scores = lake.scores
+    scores, report = lake.scores, scored_tips_by_day(lake)
+    for table in (scores, report):
+        table.finish_replacements()
     sources = {month: [tag, dataset.version] for month, dataset in lake.cleaned.datasets.items()}
     stale = [month for month, source in sources.items() if _source(scores, month) != source]
     if stale:
@@ -43,7 +45,6 @@ def refresh_scores(lake: Lake, saved: SavedModels) -> list[str]:
         scores.commit({month: one.noting(source=sources[month]) for month, one in staged.items()})
     log.info("Scored the months %s with the model %s.", stale, tag)
 
-    report = scored_tips_by_day(lake)
     versions = {month: dataset.version for month, dataset in scores.datasets.items()}
     if _source(report, ALL_MONTHS) != versions:
         rebuilt = report.stage(tips_by_day(scores.read()).coalesce(1), ALL_MONTHS)

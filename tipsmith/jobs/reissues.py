@@ -38,6 +38,7 @@ def stage_issues(table: Table, reissued: DataFrame, in_pieces: bool = False) ->
 
     With ``in_pieces``, rows of the very issue that is stored are more of it rather than a repeat.
     """
+    table.finish_replacements()
     stored = {
         month: datetime.fromisoformat(dataset.notes[ISSUED_AT])
         for month, dataset in table.datasets.items()
@@ -48,13 +49,14 @@ def stage_issues(table: Table, reissued: DataFrame, in_pieces: bool = False) ->
         for month, issued in latest_issues(reissued).items()
         if month not in stored or issued > stored[month] or (in_pieces and issued == stored[month])
     }
-    if not wanted:
-        return {}
-    staged = table.stage_by(clean_trips(rows_of_issues(reissued, wanted)), F.col(MONTH))
-    for month, dataset in staged.items():
-        earlier_pieces = table.datasets[month] if wanted[month] == stored.get(month) else None
-        staged[month] = dataset.added_to(earlier_pieces).noting(issued_at=wanted[month].isoformat())
-    return staged
+    replacing = {m: issued for m, issued in wanted.items() if m in table and issued != stored.get(m)}
+    adding = {month: issued for month, issued in wanted.items() if month not in replacing}
+    staged, key = {}, F.col(MONTH)
+    if adding:
+        staged |= table.append_by(clean_trips(rows_of_issues(reissued, adding)), key, adding)
+    if replacing:
+        staged |= table.stage_by(clean_trips(rows_of_issues(reissued, replacing)), key)
+    return {month: one.noting(issued_at=wanted[month].isoformat()) for month, one in staged.items()}
 
 
 def cleaned_with_issues(lake: Lake) -> DataFrame:
@@ -80,7 +82,7 @@ def describe_issues(lake: Lake) -> DataFrame:
 
 
 def upsert_current(lake: Lake, records: DataFrame) -> list[str]:
-    """Merge records into ``raw/current_trips_*``, which has one row per trip.
+    """Merge records into ``raw/current_trips``, which has one row per trip.
 
     Only the months that receive records, or that hold an earlier record of one of these trips,
     are rewritten; they are returned. Until the single commit, readers see the previous table. The

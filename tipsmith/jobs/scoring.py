@@ -15,6 +15,7 @@ from tipsmith.layout import LICENSE_INDEX, MODEL_TAG, MONTH, PREDICTION
 from tipsmith.models.saved import SavedModels, to_table
 from tipsmith.models.tip_model import TipModel, score, score_each, with_mllib_vectors
 from tipsmith.operators.evaluation import regression_metrics
+from tipsmith.operators.lookups import distinct_keys
 from tipsmith.sources.files import Files
 from tipsmith.sources.lake import MODELS, Lake
 from tipsmith.sources.table import Dataset
@@ -109,14 +110,19 @@ def write_test_results(
 
 
 def write_scored(lake: Lake, scored: DataFrame, files: int | None = None) -> int:
-    """Store scored trips as ``trusted/scored_trips_<month>``; return how many have no prediction.
+    """Store scored trips in ``trusted/scored_trips``; return how many have no prediction.
 
     The months replace their earlier scores in one commit, so a rerun doubles nothing.
     """
     unscored = F.count_if(F.col(PREDICTION).isNull()).alias("unscored")
-    counts = Observation()
-    staged = lake.scores.stage_by(scored.observe(counts, unscored), F.col(MONTH), files=files)
-    lake.scores.commit(staged)
+    table, counts = lake.scores, Observation()
+    months = distinct_keys(scored, MONTH) if table.datasets else None
+    rows = scored.observe(counts, unscored)
+    if any(month in table for month in months or []):
+        staged = table.stage_by(rows, F.col(MONTH), files=files)
+    else:
+        staged = table.append_by(rows, F.col(MONTH), months, files=files)
+    table.commit(staged)
     n_unscored = counts.get["unscored"] if staged else 0
     log.info("Scored the months %s; %d trips could not be scored.", sorted(staged), n_unscored)
     return n_unscored

@@ -24,6 +24,8 @@ FARE = "base_passenger_fare"
 TIPS = "tips"
 FEATURES = "features"
 PREDICTION = "prediction"
+FILLED = "filled_columns"
+HISTORY_AS_OF = "history_as_of"
 DROPOFF_DAY = "dropoff_day_of_week"
 
 ZONES = ("pickup_zone", "dropoff_zone")
@@ -36,6 +38,7 @@ FLAGS = (
     "wav_request_flag",
     "wav_match_flag",
 )
+CODES = (LICENSE, *BASE_NUMBERS, *FLAGS)
 
 # What a rider is charged before tipping.
 CHARGES = (FARE, "tolls", "bcf", "sales_tax", "congestion_surcharge", "airport_fee")
@@ -46,6 +49,11 @@ CALENDAR_PARTS = ("year", "month", "day_of_month", "day_of_week", "hour", "minut
 CALENDAR_FIELDS = tuple(f"{end}_{part}" for end in TRIP_ENDS for part in CALENDAR_PARTS)
 WEEKEND_FLAGS = tuple(f"{end}_weekend" for end in TRIP_ENDS)
 
+# How many rides ended lately in a trip's zone and along its route, and how they were tipped.
+HISTORY_FEATURES = tuple(
+    name.format(of) for of in ("zone", "route") for name in ("n_{}", "{}_mean_tips", "{}_tipped_share")
+)
+
 # The inputs of the small tip model whose coefficients a person can read.
 CORE_FEATURES = ("trip_time", "trip_miles", FARE, "sales_tax", "airport_fee", "tolls")
 
@@ -79,6 +87,13 @@ CLEANED = StructType(
     ]
 )
 SCORED = StructType([*CLEANED, StructField(PREDICTION, DoubleType())])
+WITH_HISTORY = StructType(
+    [
+        *CLEANED,
+        *(StructField(n, LongType() if n[:2] == "n_" else DoubleType()) for n in HISTORY_FEATURES),
+        StructField(HISTORY_AS_OF, TimestampNTZType()),
+    ]
+)
 
 # A saved model has a row per term, per license code that it knows, and per block of its vectors.
 SAVED_MODEL = StructType(

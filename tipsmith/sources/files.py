@@ -26,6 +26,14 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matching(self, pattern: str) -> list[str]:
+        """The sorted paths that a pattern with ``*`` matches, beginning as the pattern does."""
+        folder = pattern[: pattern.index("*")].rpartition("/")[0]
+        depth = pattern.count("/") - folder.count("/")
+        entries = self._system.globStatus(self._path(pattern)) or []
+        tails = (entry.getPath().toString().split("/")[-depth:] for entry in entries)
+        return sorted("/".join([folder, *tail]) for tail in tails)
+
     def data_files(self, folder: str) -> dict[str, int]:
         """The sizes of a folder's Parquet files by name."""
         entries = self._system.globStatus(self._path(f"{folder}/part-*")) or []

@@ -5,18 +5,20 @@ from functools import cached_property
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tipsmith.errors import MissingDatasetError
 from tipsmith.layout import (
     CLEANED,
     COEFFICIENTS,
     FEATURES,
+    FILLED,
     LANDED,
     MODEL_TAG,
     REISSUED,
     SAVED_MODEL,
     SCORED,
+    WITH_HISTORY,
 )
 from tipsmith.session import work_folder
 from tipsmith.sources.files import Files
@@ -28,6 +30,7 @@ LANDING, RAW, MODELS, TRUSTED = "landing", "raw", "models", "trusted"
 _QUARANTINED = StructType([*CLEANED, StructField("bad_columns", StringType())])
 _TAGGED_SCORES = StructType([*SCORED, StructField(MODEL_TAG, StringType())])
 _TEST_RESULTS = StructType([*_TAGGED_SCORES, StructField(FEATURES, VectorUDT())])
+_IMPUTED = StructType([*_TAGGED_SCORES, StructField(FILLED, ArrayType(StringType()))])
 
 
 class Lake:
@@ -44,8 +47,14 @@ class Lake:
         """An empty lake in the session's shared folder."""
         return cls(spark, work_folder(spark))
 
-    def table(self, zone: str, prefix: str, layout: StructType | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{zone}", prefix, layout or StructType())
+    def table(
+        self, zone: str, prefix: str, layout: StructType | None = None, partition: str | None = None
+    ) -> Table:
+        """Datasets that lie side by side, or with a ``partition`` column in one folder."""
+        return Table(self.spark, f"{self.root}/{zone}", prefix, layout or StructType(), partition)
+
+    def monthly(self, zone: str, prefix: str, layout: StructType | None = None) -> Table:
+        return self.table(zone, prefix, layout, "month")
 
     def tables(self, zones: Iterable[str] = (LANDING, RAW, MODELS, TRUSTED)) -> Iterator[Table]:
         """Every table of the zones that has ever had a commit."""
@@ -57,37 +66,37 @@ class Lake:
     @cached_property
     def landed(self) -> Table:
         """Trips as delivered, by month."""
-        return self.table(LANDING, "trips", LANDED)
+        return self.monthly(LANDING, "trips", LANDED)
 
     @cached_property
     def cleaned(self) -> Table:
         """Cleaned trips, by month."""
-        return self.table(RAW, "cleaned_trips", CLEANED)
+        return self.monthly(RAW, "cleaned_trips", CLEANED)
 
     @cached_property
     def distinct(self) -> Table:
         """Delivered trips without their exact copies, by month."""
-        return self.table(RAW, "distinct_trips", LANDED)
+        return self.monthly(RAW, "distinct_trips", LANDED)
 
     @cached_property
     def current(self) -> Table:
         """The latest record of every trip, by that record's month."""
-        return self.table(RAW, "current_trips", REISSUED)
+        return self.monthly(RAW, "current_trips", REISSUED)
 
     @cached_property
     def usable(self) -> Table:
         """Cleaned trips that passed validation, by month."""
-        return self.table(RAW, "usable_trips", CLEANED)
+        return self.monthly(RAW, "usable_trips", CLEANED)
 
     @cached_property
     def quarantine(self) -> Table:
         """Cleaned trips that failed validation, with the reasons, by month."""
-        return self.table(RAW, "quarantine", _QUARANTINED)
+        return self.monthly(RAW, "quarantine", _QUARANTINED)
 
     @cached_property
     def set_aside(self) -> Table:
         """Cleaned trips that a training run could not use, with the reasons, by model tag."""
-        return self.table(RAW, "set_aside", _QUARANTINED)
+        return self.table(RAW, "set_aside", _QUARANTINED, "tag")
 
     @cached_property
     def models(self) -> Table:
@@ -107,11 +116,26 @@ class Lake:
     @cached_property
     def scores(self) -> Table:
         """Trips scored by a saved model, by month."""
-        return self.table(TRUSTED, "scored_trips", _TAGGED_SCORES)
+        return self.monthly(TRUSTED, "scored_trips", _TAGGED_SCORES)
+
+    @cached_property
+    def fill_values(self) -> Table:
+        """The medians per route with which gaps are filled, by tag."""
+        return self.table(MODELS, "fill_values")
+
+    @cached_property
+    def imputed(self) -> Table:
+        """Trips that were scored after their gaps had been filled, by month."""
+        return self.monthly(TRUSTED, "imputed_trips", _IMPUTED)
+
+    @cached_property
+    def with_history(self) -> Table:
+        """Cleaned trips with the recent tips of their zone and route, by month."""
+        return self.monthly(RAW, "trips_with_history", WITH_HISTORY)
 
 
 def scan_parquet(spark: SparkSession, root: str, zone: str, name: str) -> DataFrame:
-    """A dataset by zone and name, such as ``raw`` and ``cleaned_trips_2021-07``.
+    """A dataset by zone and name, such as ``raw`` and ``cleaned_trips/month=2021-07``.
 
     Parquet that another tool put straight into the zone, under a name of its own, is read as it is.
     """
@@ -120,7 +144,7 @@ def scan_parquet(spark: SparkSession, root: str, zone: str, name: str) -> DataFr
         for key in table.keys():
             if table.name(key) == name:
                 return table.read([key])
-        if name.startswith(f"{table.prefix}_"):
+        if name.startswith((f"{table.prefix}_", f"{table.prefix}/")):
             unfinished = True
     files, folder = Files(spark, root), f"{lake.root}/{zone}"
     path = f"{folder}/{name}"

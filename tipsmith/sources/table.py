@@ -1,85 +1,82 @@
-"""A family of Parquet datasets, usually one per month, that changes all at once or not at all.
+"""A family of Parquet datasets, usually one per month, with a marker of those that are finished.
 
-    <zone>/<prefix>_<key>/part-*.parquet    the current rows, for any Parquet reader
-    <zone>/_commits/<prefix>/00000007.json  which keys are finished, and what their jobs noted
-    <zone>/_staging, <zone>/_retired        rows that are not current yet, or no longer
+    <zone>/<prefix>/month=<key>/part-*.parquet   a partitioned table, for any Parquet reader
+    <zone>/<prefix>_<key>/part-*.parquet         or datasets side by side, such as models by tag
+    <zone>/_commits/<prefix>/00000007.json       the finished keys, and what their jobs noted
 
-Jobs first *stage* rows and then *commit* one small file. A single new key is written straight to
-its own folder. Other rows wait under ``_staging``, and the commit lists the renames that put them
-in place, after moving what they replace to ``_retired``. If a job stops among those renames,
-whoever opens the table next finishes them. A dataset's folder thus never holds doubled rows or a
-mix of two issues. Nothing is ever deleted: ``Table.unused_folders`` names what a retention policy
-may remove.
+Spark's own writer and committer put new and appended rows in place. A job then checks them and
+*commits*, which writes only the marker. Reading never changes anything in storage.
+
+Files are moved in two cases, both because a plain read of a key's path must give just its current
+rows and because nothing is ever deleted. A replacement is written under ``_staging`` and swapped in
+as a whole folder. And what a stopped job left uncommitted is moved out before the job is redone.
+Both leave the old files under ``_retired``. ``jobs.issue_history`` needs neither.
 
 A table takes one writer at a time and any number of readers.
 """
 
 import json
+import re
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 from functools import reduce
 from typing import Any
-from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from tipsmith.errors import MissingDatasetError, OutputExistsError, SchemaError
+from tipsmith.sources import partitions
 from tipsmith.sources.files import Files
 
 COMMITS, STAGING, RETIRED = "_commits", "_staging", "_retired"
-_STAGED_KEY = "staged_key"
+# Spark names every file after the write that made it.
+WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """The rows stored under one key, and what the job that wrote them noted about them.
+    """The rows of one key: the files of some ``writes`` in its ``folder``, and their job's notes.
 
-    ``version`` is the number of the commit that last changed the rows.
+    A replacement's files lie in the folder ``waiting`` for as long as that exists. ``version`` is
+    the number of the commit that last changed the rows.
     """
 
-    folders: list[str]
+    folder: str
+    writes: list[str]
     schema: str
+    waiting: str | None = None
     notes: dict[str, Any] = field(default_factory=dict)
     version: int | None = None
 
     @classmethod
     def empty(cls, like: DataFrame) -> "Dataset":
-        return cls([], _schema_text(like))
+        return cls("", [], _schema_text(like))
 
     def noting(self, **notes: Any) -> "Dataset":
         return replace(self, notes={**self.notes, **notes})
 
-    def added_to(self, earlier: "Dataset | None") -> "Dataset":
-        """A dataset with the rows of ``earlier`` as well as these."""
-        if earlier is None:
-            return self
-        if earlier.schema != self.schema:
-            raise SchemaError(f"The rows in {self.folders} do not have their dataset's columns.")
-        return replace(self, folders=earlier.folders + self.folders)
-
 
 class Table:
-    """The datasets ``<prefix>_<key>`` of one zone. ``layout`` is the schema of an empty read."""
+    """The datasets of one prefix in a zone. ``layout`` is the schema of an empty read.
+
+    Only a table with a ``partition`` column can take the rows of several keys in one write.
+    """
 
-    def __init__(self, spark: SparkSession, zone: str, prefix: str, layout: StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, zone: str, prefix: str, layout: StructType, partition: str | None
+    ) -> None:
         self.spark, self.zone, self.prefix, self.layout = spark, zone, prefix, layout
-        self._files = Files(spark, zone)
-        self._log = f"{zone}/{COMMITS}/{prefix}"
-        self._number = 0
-        self.datasets: dict[str, Dataset] = {}
-        self.notes: dict[str, Any] = {}
+        self._files, self._log = Files(spark, zone), f"{zone}/{COMMITS}/{prefix}"
         commits = [name for name in self._files.names_in(self._log) if name.endswith(".json")]
-        if commits:
-            self._number = int(commits[-1].removesuffix(".json"))
-            state = json.loads(self._files.read_text(f"{self._log}/{commits[-1]}"))
-            self.datasets = {key: Dataset(**entry) for key, entry in state["datasets"].items()}
-            self.notes = state["notes"]
-            self._finish(state.get("renames", []))
+        marker = json.loads(self._files.read_text(f"{self._log}/{commits[-1]}")) if commits else {}
+        self.datasets = {key: Dataset(**one) for key, one in marker.get("datasets", {}).items()}
+        self.notes: dict[str, Any] = marker.get("notes", {})
+        self.partition = marker.get("partition", partition)
+        self._number, self._replaced = marker.get("number", 0), marker.get("replaced", {})
 
     def __contains__(self, key: str) -> bool:
         return key in self.datasets
@@ -89,17 +86,14 @@ class Table:
 
     def name(self, key: str) -> str:
         """The name of a key's dataset within the zone."""
-        return f"{self.prefix}_{quote(key, safe='')}"
+        if self.partition:
+            return f"{self.prefix}/{self.partition}={partitions.label(key)}"
+        return f"{self.prefix}_{partitions.label(key)}"
 
     def path(self, key: str) -> str:
         """Where a key's current rows lie, whichever issue they are."""
         return f"{self.zone}/{self.name(key)}"
 
-    def file_sizes(self, dataset: Dataset) -> list[int]:
-        """The bytes in each of a committed or staged dataset's files."""
-        found = (self._files.data_files(f"{self.zone}/{folder}") for folder in dataset.folders)
-        return [size for sizes in found for size in sizes.values()]
-
     def require_absent(self, keys: Iterable[str]) -> None:
         stored = [self.name(key) for key in keys if key in self]
         if stored:
@@ -118,77 +112,103 @@ class Table:
 
     def read_datasets(self, datasets: Iterable[Dataset]) -> DataFrame:
         """The rows of committed or staged datasets. A column that some lack is null in those."""
-        folders = defaultdict(list)
+        by_schema = defaultdict(list)
         for dataset in datasets:
-            folders[dataset.schema] += [f"{self.zone}/{folder}" for folder in dataset.folders]
-        if not folders:
-            return self.spark.read.schema(self.layout).parquet()
+            by_schema[dataset.schema].append(dataset)
         scans = (
-            self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*paths)
-            for schema, paths in folders.items()
+            self._scan(self.spark.read.schema(StructType.fromJson(json.loads(schema))), own)
+            for schema, own in (by_schema or {self.layout.json(): []}).items()
         )
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
     def read_from_footers(self, datasets: Iterable[Dataset]) -> DataFrame:
-        """Datasets of one schema as any other tool would read them, trusting only the files."""
-        folders = (folder for dataset in datasets for folder in dataset.folders)
-        return self.spark.read.parquet(*(f"{self.zone}/{folder}" for folder in folders))
+        """Datasets of one schema with the columns that their files declare."""
+        return self._scan(self.spark.read, list(datasets))
+
+    def file_sizes(self, dataset: Dataset) -> list[int]:
+        """The bytes in each of a committed or staged dataset's files."""
+        found = self._files.data_files(self._location(dataset)) if dataset.writes else {}
+        return [size for name, size in found.items() if _write_of(name) in dataset.writes]
 
     def stage(self, df: DataFrame, key: str, files: int | None = None) -> Dataset:
-        """Write rows for one key, in parallel unless a number of ``files`` is asked for."""
+        """Write all rows of one key, in parallel unless a number of ``files`` is asked for."""
         taken = key in self or self._files.exists(self.path(key))
-        folder = f"{self._new_folder(STAGING)}/{self.name(key)}" if taken else self.name(key)
+        waiting = self._new_folder(STAGING, self.name(key)) if taken else None
+        folder = waiting or self.name(key)
         (df.repartition(files) if files else df).write.parquet(f"{self.zone}/{folder}")
-        return Dataset([folder], _schema_text(df))
+        return Dataset(self.name(key), self._writes_in(folder), _schema_text(df), waiting)
+
+    def append_by(
+        self,
+        df: DataFrame,
+        key: Column,
+        keys: Collection[str] | None = None,
+        shuffled: bool = False,
+        files: int | None = None,
+    ) -> dict[str, Dataset]:
+        """Add rows to their keys' folders in one partitioned write; return the datasets that grew.
+
+        Naming the ``keys`` that can occur saves listing the other keys' files. ``shuffled`` and
+        ``files`` are as for ``partitions.write``.
+        """
+        root, schema = f"{self.zone}/{self.prefix}", _schema_text(df)
+
+        def possible_keys() -> Collection[str | None]:
+            return partitions.keys_in(self._files, root) if keys is None else [*keys, None]
+
+        self.withdraw(possible_keys())
+        partitions.write(df, key, self.partition, root, shuffled, files)
+        grown = {}
+        for found in possible_keys():
+            earlier = self.datasets.get(found, Dataset("", [], schema))
+            if (writes := self._writes_in(self.name(found))) != earlier.writes:
+                grown[found] = Dataset(self.name(found), writes, earlier.schema, None, earlier.notes)
+        if None in grown or any(dataset.schema != schema for dataset in grown.values()):
+            self.withdraw(grown)
+            raise SchemaError(f"Some rows for {root} have a null key, or not their key's columns.")
+        return grown
 
     def stage_by(
         self, df: DataFrame, key: Column, shuffled: bool = False, files: int | None = None
     ) -> dict[str, Dataset]:
-        """Write the rows of every key in one pass, in at most ``files`` files each if asked.
-
-        Say ``shuffled`` where each task would hold a little of every key. The rows are then
-        regrouped into files of a useful size, a large key being split over many tasks.
-        """
-        folder = self._new_folder(STAGING)
-        staging = f"{self.zone}/{folder}"
-        keyed = df.withColumn(_STAGED_KEY, F.concat(F.lit("x"), F.hex(key)))
-        if files:
-            keyed = keyed.repartition(files)
-        elif shuffled:
-            keyed = keyed.hint("rebalance", _STAGED_KEY)
-        keyed.write.partitionBy(_STAGED_KEY).parquet(staging)
-
-        names = [name for name in self._files.names_in(staging) if name.startswith(_STAGED_KEY)]
-        if not all(name.startswith(f"{_STAGED_KEY}=x") for name in names):
-            raise SchemaError(f"Some rows for {self.zone}/{self.prefix} have a null key.")
-        keys = (bytes.fromhex(name.removeprefix(f"{_STAGED_KEY}=x")).decode() for name in names)
-        schema = _schema_text(df)
-        return {found: Dataset([f"{folder}/{name}"], schema) for found, name in zip(keys, names)}
+        """Write all rows of every key in one pass, to replace any that the key has."""
+        if not self.datasets:
+            return self.append_by(df, key, None, shuffled, files)
+        batch = self._new_folder(STAGING)
+        partitions.write(df, key, self.partition, f"{self.zone}/{batch}", shuffled, files)
+        staged = {}
+        for found in partitions.keys_in(self._files, f"{self.zone}/{batch}"):
+            if found is None:
+                raise SchemaError(f"Some rows for {self.zone}/{self.prefix} have a null key.")
+            own = self.name(found)
+            waiting = batch + own.removeprefix(self.prefix)
+            staged[found] = Dataset(own, self._writes_in(waiting), _schema_text(df), waiting)
+        return staged
 
     def commit(self, changes: Mapping[str, Dataset | None], **notes: Any) -> None:
         """Make the given datasets current in one step. ``None`` retires a key."""
-        number, retired = self._number + 1, self._new_folder(RETIRED)
-        datasets, renames = dict(self.datasets), []
+        self.finish_replacements()
+        number, datasets, replaced = self._number + 1, dict(self.datasets), {}
         for key, dataset in changes.items():
-            renames += self._renames(key, dataset.folders if dataset else [], retired)
-            datasets.pop(key, None)
+            earlier = datasets.pop(key, None)
             if dataset:
-                folders = [self.name(key)] if dataset.folders else []
-                datasets[key] = replace(dataset, folders=folders, version=dataset.version or number)
-        datasets, notes = dict(sorted(datasets.items())), {**self.notes, **notes}
-        entries = {key: asdict(one) for key, one in datasets.items()}
-        state = {"datasets": entries, "notes": notes, "renames": renames}
+                datasets[key] = replace(dataset, version=dataset.version or number)
+            if not dataset or not dataset.writes or dataset.waiting:
+                replaced[key] = earlier.writes if earlier else []
+        marker = {
+            "number": number,
+            "partition": self.partition,
+            "datasets": {key: asdict(datasets[key]) for key in sorted(datasets)},
+            "notes": self.notes | notes,
+            "replaced": replaced,
+        }
         try:
-            self._files.create_text(f"{self._log}/{number:08d}.json", json.dumps(state))
+            self._files.create_text(f"{self._log}/{number:08d}.json", json.dumps(marker))
         except FileExistsError as error:
             raise OutputExistsError(f"Another job has changed {self._log} meanwhile.") from error
-        self._number, self.datasets, self.notes = number, datasets, notes
-        self._finish(renames)
-
-    def withdraw(self, key: str) -> None:
-        """Take rows that were staged in a new key's own folder, and proved wrong, out of it."""
-        if key not in self:
-            self._finish(self._renames(key, [], self._new_folder(RETIRED)))
+        self.datasets, self.notes = dict(sorted(datasets.items())), marker["notes"]
+        self._number, self._replaced = number, replaced
+        self.finish_replacements()
 
     def create(self, df: DataFrame, key: str, files: int | None = None) -> str:
         """Store the rows of a new key and return their folder. Never overwrites."""
@@ -196,47 +216,62 @@ class Table:
         self.commit({key: self.stage(df, key, files)})
         return self.path(key)
 
+    def finish_replacements(self) -> None:
+        """Swap in the folders of the last commit, as far as a stop has left that undone."""
+        for key, old_writes in self._replaced.items():
+            new = self.datasets.get(key)
+            pending = new and new.waiting and self._files.exists(f"{self.zone}/{new.waiting}")
+            if pending or set(old_writes) & set(self._writes_in(self.name(key))):
+                self._retire(self.name(key))
+            if pending:
+                self._files.move(f"{self.zone}/{new.waiting}", self.path(key))
+        self._replaced = {}
+
+    def withdraw(self, keys: Iterable[str | None]) -> None:
+        """Take whatever is not committed out of the keys' folders."""
+        self.finish_replacements()
+        # The next write to this folder would also commit the finished tasks of a killed one.
+        self._retire(f"{self.prefix}/_temporary")
+        for key in keys:
+            if key not in self:
+                self._retire(self.name(key))
+                continue
+            for name in self._files.data_files(self.path(key)):
+                if _write_of(name) not in self.datasets[key].writes:
+                    self._retire(f"{self.name(key)}/{name}")
+
     def unused_folders(self) -> list[str]:
-        """Folders of rows that are superseded, or were staged and never committed."""
-        current = set(map(self.name, self.datasets))
-        names = [n for n in self._files.names_in(self.zone) if n.startswith(f"{self.prefix}_")]
+        """The paths of rows that are superseded, or were written and never committed."""
         areas = (f"{self.zone}/{area}/{self.prefix}" for area in (STAGING, RETIRED))
-        batches = [f"{area}/{batch}" for area in areas for batch in self._files.names_in(area)]
-        return [
-            *(f"{self.zone}/{name}" for name in names if name not in current),
-            *(
-                f"{batch}/{name}"
-                for batch in batches
-                for name in self._files.names_in(batch)
-                if name != "_SUCCESS"
-            ),
-        ]
-
-    def _new_folder(self, area: str) -> str:
-        now = datetime.now(timezone.utc)
-        return f"{area}/{self.prefix}/{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-
-    def _renames(self, key: str, folders: list[str], retired: str) -> list[tuple[str, str]]:
-        """What it takes for a key's own folder to hold just the files of ``folders``."""
-        name, renames = self.name(key), []
-        waiting = [folder for folder in folders if folder != name]
-        if name not in folders:
-            if self._files.exists(self.path(key)):
-                renames.append((name, f"{retired}/{name}"))
-            if waiting:
-                renames.append((waiting.pop(0), name))
-        for folder in waiting:
-            files = self._files.data_files(f"{self.zone}/{folder}")
-            renames += [(f"{folder}/{file}", f"{name}/{file}") for file in files]
-        return renames
-
-    def _finish(self, renames: list[tuple[str, str]]) -> None:
-        """Carry out, in order, the renames that are still to do."""
-        paths = [(f"{self.zone}/{source}", f"{self.zone}/{target}") for source, target in renames]
-        if paths and self._files.exists(paths[-1][0]):
-            for source, target in paths:
-                if not self._files.exists(target):
-                    self._files.move(source, target)
+        own = f"{self.prefix}/{self.partition}=*" if self.partition else f"{self.prefix}_*"
+        patterns = [f"{self.zone}/{own}", *(f"{area}/*/*" for area in areas)]
+        found = (path for pattern in patterns for path in self._files.matching(pattern))
+        current = set(map(self._location, self.datasets.values()))
+        return [path for path in found if path not in current and not path.endswith("/_SUCCESS")]
+
+    def _scan(self, reader: DataFrameReader, datasets: list[Dataset]) -> DataFrame:
+        writes = ",".join(sorted({write for dataset in datasets for write in dataset.writes}))
+        folders = (self._location(dataset) for dataset in datasets if dataset.writes)
+        return reader.parquet(*folders, pathGlobFilter=f"*{{{writes}}}*")
+
+    def _location(self, dataset: Dataset) -> str:
+        pending = dataset.waiting and self._files.exists(f"{self.zone}/{dataset.waiting}")
+        return f"{self.zone}/{dataset.waiting if pending else dataset.folder}"
+
+    def _writes_in(self, folder: str) -> list[str]:
+        return sorted(set(map(_write_of, self._files.data_files(f"{self.zone}/{folder}"))))
+
+    def _new_folder(self, area: str, named_like: str = "") -> str:
+        batch = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        return f"{area}/{self.prefix}/{batch}/{named_like.rpartition('/')[2]}".rstrip("/")
+
+    def _retire(self, name: str) -> None:
+        if self._files.exists(f"{self.zone}/{name}"):
+            self._files.move(f"{self.zone}/{name}", f"{self.zone}/{self._new_folder(RETIRED, name)}")
+
+
+def _write_of(file_name: str) -> str:
+    return next(iter(WRITE_ID.findall(file_name)), file_name)
 
 
 def _schema_text(df: DataFrame) -> str:

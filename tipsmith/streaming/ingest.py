@@ -15,38 +15,45 @@ from tipsmith.jobs.scoring import tagged_scores
 from tipsmith.layout import LANDED, MONTH, REISSUED, TRIP_ID
 from tipsmith.models.saved import SavedModels
 from tipsmith.operators.cleaning import clean_trips, drop_duplicates
-from tipsmith.operators.lookups import MAX_MONTHS, collect_at_most, join_null_safe, possibly_among
+from tipsmith.operators.lookups import (
+    MAX_MONTHS,
+    collect_at_most,
+    distinct_keys,
+    join_null_safe,
+    possibly_among,
+)
 from tipsmith.sources.lake import Lake
 from tipsmith.sources.table import Table
-from tipsmith.streaming.sink import Arrivals, Changes, stage_appended, start_stream
+from tipsmith.streaming.sink import Arrivals, Changes, start_stream
 
 
 def start_cleaning(lake: Lake, arrivals: Arrivals) -> StreamingQuery:
-    """Clean arriving trips and append them to ``raw/cleaned_trips_<month>``."""
+    """Clean arriving trips and append them to ``raw/cleaned_trips``."""
 
     def stage(batch: DataFrame) -> Changes:
-        return stage_appended(lake.cleaned, batch, F.col(MONTH))
+        return lake.cleaned.append_by(batch, F.col(MONTH), distinct_keys(batch, MONTH))
 
     cleaned = clean_trips(arrivals.read(lake, LANDED))
     return start_stream("cleaning", lake, arrivals, cleaned, lake.cleaned, stage)
 
 
 def start_scoring(lake: Lake, arrivals: Arrivals, saved: SavedModels) -> StreamingQuery:
-    """Clean and score arriving trips and append them to ``trusted/scored_trips_<month>``.
+    """Clean and score arriving trips and append them to ``trusted/scored_trips``.
 
     The model is the latest one when the stream starts.
     """
     tag, model = saved.load_latest()
 
     def stage(batch: DataFrame) -> Changes:
-        return stage_appended(lake.scores, tagged_scores(model, tag, batch), F.col(MONTH))
+        scored = tagged_scores(model, tag, batch)
+        return lake.scores.append_by(scored, F.col(MONTH), distinct_keys(batch, MONTH))
 
     cleaned = clean_trips(arrivals.read(lake, LANDED))
     return start_stream("scoring", lake, arrivals, cleaned, lake.scores, stage)
 
 
 def start_dropping_duplicates(lake: Lake, arrivals: Arrivals) -> StreamingQuery:
-    """Append to ``raw/distinct_trips_<month>`` the arriving rows that it does not hold yet.
+    """Append to ``raw/distinct_trips`` the arriving rows that it does not hold yet.
 
     A copy may come at any time, so Spark's own ``dropDuplicates`` would keep every row in its
     state for ever, and send all copies of a row to one task. Here the stored table is the memory,
@@ -58,13 +65,13 @@ def start_dropping_duplicates(lake: Lake, arrivals: Arrivals) -> StreamingQuery:
         rows = drop_duplicates(batch)
         if table.datasets:
             rows = join_null_safe(rows, _possible_copies(table, batch), batch.columns, "left_anti")
-        return stage_appended(table, rows, F.col(MONTH))
+        return table.append_by(rows, F.col(MONTH), distinct_keys(batch, MONTH))
 
     return start_stream("distinct", lake, arrivals, arrivals.read(lake, LANDED), table, stage)
 
 
 def start_applying_reissues(lake: Lake, arrivals: Arrivals) -> StreamingQuery:
-    """Keep ``raw/cleaned_trips_<month>`` at each month's latest issue as its pieces arrive.
+    """Keep ``raw/cleaned_trips`` at each month's latest issue as its pieces arrive.
 
     The first piece of a newer issue retires the older one whole, and late pieces of an older one
     are ignored.

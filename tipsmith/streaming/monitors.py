@@ -33,14 +33,14 @@ def tips_by_day_table(lake: Lake) -> Table:
 def hourly_tips_table(lake: Lake) -> Table:
     """The report that ``start_hourly_tips`` keeps, by month of pickup."""
     layout = "hour_start timestamp_ntz, pickup_zone long, n_trips long, n_tipped long"
-    return lake.table(TRUSTED, "hourly_tips", StructType.fromDDL(f"{layout}, tips_total double"))
+    return lake.monthly(TRUSTED, "hourly_tips", StructType.fromDDL(f"{layout}, tips_total double"))
 
 
 def model_error_table(lake: Lake) -> Table:
     """The report that ``start_model_error`` keeps, by year of dropoff."""
     date = ", ".join(f"{name} int" for name in DROPOFF_DATE)
     layout = f"{date}, n_trips long, mean_residual double, rmse double, r2 double"
-    return lake.table(TRUSTED, "model_error", StructType.fromDDL(layout))
+    return lake.table(TRUSTED, "model_error", StructType.fromDDL(layout), "year")
 
 
 def start_tips_by_day(lake: Lake, arrivals: Arrivals) -> StreamingQuery:

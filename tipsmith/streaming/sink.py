@@ -57,6 +57,7 @@ def start_stream(
             if number > applied["batch"]:
                 table.commit(stage(batch), **{name: {"stream": identity, "batch": number}})
 
+    table.finish_replacements()
     trigger = {"processingTime": arrivals.interval} if arrivals.interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply)
@@ -67,12 +68,6 @@ def start_stream(
     )
 
 
-def stage_appended(table: Table, rows: DataFrame, key: Column) -> Changes:
-    """The table's datasets with ``rows`` added under their keys."""
-    staged = table.stage_by(rows, key)
-    return {found: one.added_to(table.datasets.get(found)) for found, one in staged.items()}
-
-
 def stage_added(table: Table, totals: DataFrame, unique: Sequence[str], key: Column) -> Changes:
     """The datasets that ``totals`` fall in, with these added to any that agree on ``unique``."""
     if table.datasets:
