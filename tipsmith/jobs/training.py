@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipsmith.errors import MissingDatasetError, TipsmithError
@@ -100,7 +100,7 @@ def train_model(
         for table in (lake.models, lake.test_results, lake.set_aside):
             table.require_absent([tag])
 
-    run = _Run(lake, trips, [tag], F.lit(0), settings)
+    run = _Run(lake, trips, [tag], None, settings)
     run.set_aside_unusable()
     if run.lacks_models():
         run.select_and_save()
@@ -122,8 +122,8 @@ def train_monthly_models(
 
     pending = [month for month, tag in tags.items() if tag not in lake.test_results]
     for months in batched(pending, MONTHS_PER_STEP):
-        own, place = trips.where(F.col(MONTH).isin(*months)), position_of_month(months)
-        run = _Run(lake, own, [tags[month] for month in months], place, settings)
+        own = trips.where(F.col(MONTH).isin(*months))
+        run = _Run(lake, own, [tags[month] for month in months], months, settings)
         run.set_aside_unusable()
         if run.lacks_models() and len(settings.penalties) > 1:
             run.select_and_save()
@@ -141,17 +141,18 @@ def training_report(lake: Lake, tag: str) -> TrainingReport:
 
 
 class _Run:
-    """The stages for some tags. ``place`` is the position of a row's tag among them."""
+    """The stages for some tags. Each has the rows of one of the ``months``, or one has all rows."""
 
     def __init__(
         self,
         lake: Lake,
         trips: DataFrame,
         tags: Sequence[str],
-        place: Column,
+        months: Sequence[str] | None,
         settings: TrainingSettings,
     ) -> None:
-        self.lake, self.tags, self.place, self.settings = lake, tags, place, settings
+        self.lake, self.tags, self.months, self.settings = lake, tags, months, settings
+        self.place = position_of_month(months) if months else F.lit(0)
         self.features = settings.features or Features.by_type(trips)
         require_columns(trips, [TRIP_ID, LICENSE, TIPS, *self.features.names], "The cleaned trips")
         self.split = [settings.training_share, settings.seed]
@@ -159,7 +160,7 @@ class _Run:
             if tag in lake.set_aside and lake.set_aside.datasets[tag].notes[_SPLIT] != self.split:
                 raise TipsmithError(f"{tag} was begun with another split. Its test would leak.")
 
-        tagged = trips.withColumn(MODEL_TAG, F.get(F.expr(array_of(tags)), place))
+        tagged = trips.withColumn(MODEL_TAG, F.get(F.expr(array_of(tags)), self.place))
         self.unusable = unusable_rows(tagged, self.features)
         self.usable = usable_rows(trips, self.features)
         self.training, self.test = train_test_split(self.usable, *self.split)
@@ -199,7 +200,10 @@ class _Run:
         table = self.lake.test_results
 
         def stage(tag: str) -> Dataset:
-            own = self.test.where(self.place == self.tags.index(tag))
+            own = self.test
+            if self.months:
+                # Unlike a test of the month's position, this reaches the scan.
+                own = own.where(F.col(MONTH) == self.months[self.tags.index(tag)])
             return stage_test_results(self.lake, self.models.get(tag), tag, own)
 
         missing = [tag for tag in self.tags if tag not in table]
