@@ -22,7 +22,7 @@ FIXED_ROWS = {
     "run_landing_to_reports": 14,
     "sampled_profile": 10,
     "stream_tips_by_day": 7,
-    "summary_stats": 10,
+    "summary_stats": 18,
     "table_shape": 1,
     "tips_by_day": 7,
     "tips_by_weekday_and_hour": 168,

@@ -4,6 +4,8 @@ import logging
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,6 +169,31 @@ def test_a_sample_ignores_layout_and_takes_its_share_of_a_hot_row(spark, monkeyp
     assert len(sample) == pytest.approx(900, abs=90)
 
 
+def test_a_sample_of_a_file_ignores_the_task_split_and_draws_copies_apart(
+    spark, tmp_path, configure
+):
+    table = pa.table({"number": range(9000), "key": [min(n, 6000) for n in range(9000)]})
+    pq.write_table(table, tmp_path / "rows.parquet", row_group_size=500)
+    whole = sampling.sample_rows(spark.read.parquet(str(tmp_path))).collect()
+    configure({"spark.sql.files.maxPartitionBytes": 10_000})
+    split = sampling.sample_rows(spark.read.parquet(str(tmp_path)).select("key"))
+    assert split.select(F.spark_partition_id()).distinct().count() > 3
+    assert_same_rows(split.collect(), [(row.key,) for row in whole])
+    assert len(whole) == pytest.approx(900, abs=90)
+    assert split.where("key = 6000").count() == pytest.approx(300, abs=50)
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_text_columns_give_their_range_by_code_point(spark, exact):
+    texts = F.lit([None, "b", "\uff21", "\U0001f695", " "])
+    rows = spark.range(5, numPartitions=3).withColumn("code", F.get(texts, "id"))
+    found = profiling.summary_stats(rows, exact=exact, text_range=True)
+    assert_same_rows(
+        found.select("column_name", "n_null", "max_value", "min_text", "max_text").collect(),
+        [("id", 0, 4.0, None, None), ("code", 1, None, " ", "\U0001f695")],
+    )
+
+
 @pytest.mark.parametrize("key", ["trip_id", None])
 def test_a_split_is_disjoint_exhaustive_and_keeps_an_id_together(spark, key):
     rows = spark.range(6000).selectExpr("nullif(id % 3000, 5) AS trip_id")

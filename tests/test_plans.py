@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tipsmith.jobs import training
 from tipsmith.models.tip_model import score_each, with_feature_vectors
 from tipsmith.operators.cleaning import clean_trips
-from tipsmith.operators.sampling import train_test_split
+from tipsmith.operators.sampling import sample_rows, train_test_split
 from tipsmith.operators.validation import unusable_rows, usable_rows
 from tipsmith.plans import cleaning, features, landing, modeling, reports, steps
 from tipsmith.plans.inputs import read_models
@@ -80,11 +81,34 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, data_dir, explain, query)
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_each_months_test_rows_come_from_a_scan_of_that_month(
+    spark, lake, data_dir, explain, monkeypatch
+):
+    stage, tests = training.stage_test_results, {}
+
+    def noting(lake, model, tag, test):
+        tests[tag] = test
+        return stage(lake, model, tag, test)
+
+    monkeypatch.setattr(training, "stage_test_results", noting)
+    training.train_monthly_models(lake, read_table(spark, data_dir, "cleaned_trips"))
+    assert len(tests) == 4
+    for tag, test in tests.items():
+        assert re.search(rf"PushedFilters: .*EqualTo\(file_month,20{tag}\)", explain(test))
+
+
+def test_the_sampled_profile_shuffles_no_row(spark, data_dir, explain):
+    plan = explain(landing.sampled_profile(spark, data_dir), "simple")
+    before_any_shuffle = plan.partition("FileScan")[0].rpartition("Exchange")[2]
+    assert re.search(r"(?s)Aggregate.*partial_.*Filter.*row_index", before_any_shuffle)
+    assert "Exchange" not in explain(sample_rows(read_table(spark, data_dir, "trips")))
+
+
 def test_reading_one_month_opens_no_other(spark, lake):
     rows = spark.range(9).withColumn("key", F.expr("string(id % 3)"))
-    table = lake.table("raw", "numbers")
+    table = lake.monthly("raw", "numbers")
     table.commit(table.stage_by(rows, F.col("key")))
-    assert all("/numbers_1/" in path for path in table.read(["1"]).inputFiles())
+    assert all("/month=1/" in path for path in table.read(["1"]).inputFiles())
 
 
 @pytest.mark.parametrize("copies", [1, 12])

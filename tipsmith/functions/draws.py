@@ -27,9 +27,10 @@ def is_drawn(key: str, chance: float, seed: int) -> Column:
     return digest < f"{cut:08x}"
 
 
-def uniform(names: list[str], seed: int) -> Column:
+def uniform(columns: Sequence[str | Column], seed: int) -> Column:
     """A number in [0, 1) that depends only on the seed and the values of the columns."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *map(quoted, names)), 11) / float(2**53)
+    values = (quoted(one) if isinstance(one, str) else one for one in columns)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(2**53)
 
 
 def row_hash(names: Sequence[str]) -> Column:

@@ -65,18 +65,25 @@ def missing_values(df: DataFrame, names: Sequence[str], by: Sequence[str] = ())
 
 
 def summary_stats(
-    df: DataFrame, names: Sequence[str] | None = None, by: Sequence[str] = (), exact: bool = False
+    df: DataFrame,
+    names: Sequence[str] | None = None,
+    by: Sequence[str] = (),
+    exact: bool = False,
+    text_range: bool = False,
 ) -> DataFrame:
     """Per group and column: counts, and the moments, range and quartiles of its finite numbers.
 
-    Text and time columns have only ``n_rows`` and ``n_null``. The quartiles come from a sketch,
-    made in the same scan as the rest, unless ``exact`` ones are asked for.
+    Text and time columns have only ``n_rows`` and ``n_null``. ``text_range`` adds ``min_text`` and
+    ``max_text``, the first and last of a text column's values by code point. The quartiles come from
+    a sketch, made in the same scan as the rest, unless ``exact`` ones are asked for.
     """
     names = [name for name in df.columns if name not in by] if names is None else names
     numeric = [name for name in columns_of_type(df, NUMERIC_TYPES) if name in names]
+    texts, ends = columns_of_type(df, ["string"]), ("min", "max") if text_range else ()
 
     def statistics(name: str) -> dict[str, str]:
         value = finite_sql(name) if name in numeric else "double(NULL)"
+        text = quoted(name) if name in texts else "string(NULL)"
         return {
             **_row_and_null_counts(name),
             "n_values": f"count({value})" if name in numeric else "bigint(NULL)",
@@ -84,6 +91,7 @@ def summary_stats(
             "stddev": f"stddev_samp({value})",
             "min_value": f"min({value})",
             "max_value": f"max({value})",
+            **{f"{end}_text": f"{end}({text})" for end in ends},
         }
 
     def with_sketch(name: str) -> dict[str, str]:
@@ -92,14 +100,15 @@ def summary_stats(
 
     keys = [*by, COLUMN_NAME]
     order = [*keys, "n_rows", "n_null", "n_values", "mean", "stddev", "min_value"]
-    order += [*QUARTILES, "max_value"]
+    order += [*QUARTILES, "max_value", *(f"{end}_text" for end in ends)]
     if not exact:
         partial = sketches.aggregate_in_bundles(df, names, by, with_sketch)
         if not by:
             # An empty table has no bundles, but still a row per column.
             partial = partial.union(aggregate_columns(df.limit(0), names, by, with_sketch))
         place = F.expr(f"array_position({array_of(names)}, {COLUMN_NAME})")
-        merged = _merged_statistics(partial, keys).select(order)
+        of_text = [F.expr(f"{end}({end}_text) AS {end}_text") for end in ends]
+        merged = _merged_statistics(partial, keys, of_text).select(order)
         return merged if by else merged.repartition(1).sortWithinPartitions(place)
     summary = aggregate_columns(df, names, by, statistics)
     if not numeric:
@@ -112,7 +121,7 @@ def summary_stats(
 def sampled_profile(
     df: DataFrame, names: Sequence[str] | None = None, share: float = 0.25, seed: int = 42
 ) -> DataFrame:
-    """``summary_stats`` of a sample, from one scan. The division into files does not change it."""
+    """``summary_stats`` of a sample. For a Parquet table that is one scan, and no row is shuffled."""
     columns = df if names is None else df.select(*map(quoted, names))
     return summary_stats(sample_rows(columns, share, seed))
 
@@ -150,7 +159,7 @@ def means_by_value(df: DataFrame, names: Sequence[str], measure: str) -> DataFra
     )
 
 
-def _merged_statistics(partial: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _merged_statistics(partial: DataFrame, keys: Sequence[str], more: list[Column]) -> DataFrame:
     """The statistics of the bundles' rows together, with the quartiles of their sketches."""
     own = "struct(n_values AS n, mean, coalesce(stddev * stddev, 0) * (n_values - 1) AS squares)"
     merged = partial.groupBy(*keys).agg(
@@ -160,6 +169,7 @@ def _merged_statistics(partial: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.min("mean").alias("origin"),
         F.expr(f"collect_list(if(n_values > 0, {own}, NULL)) AS parts"),
         sketches.merged_quantile_sketch(),
+        *more,
     )
     shift = "aggregate(parts, 0D, (sum, p) -> sum + (p.mean - origin) * p.n / n_values)"
     squares = "aggregate(parts, 0D, (sum, p) -> sum + p.squares + p.n * pow(p.mean - overall, 2))"

@@ -1,5 +1,6 @@
 """Repeatable splits and samples."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +35,29 @@ def split_label(
 def sample_rows(
     df: DataFrame, share: float = SAMPLE_SHARE, seed: int = SAMPLE_SEED, key: str | None = None
 ) -> DataFrame:
-    """Each row with chance ``share``, whatever the order of the rows or their division into files.
+    """Each row with chance ``share``. A rerun draws the same rows, however Spark splits its tasks.
 
-    With a ``key`` this is a plain filter, and a key's rows are drawn together. Without one, the
-    copies of a row each have their own chance, so that a much repeated row neither floods the
-    sample nor vanishes from it. That takes counting them, which is a shuffle: select the needed
-    columns first.
+    With a ``key``, a key's rows are drawn together. Without one, rows that come from one Parquet
+    scan are drawn by their file and their position in it, so each copy of a row has its own chance.
+    Both are plain filters. Other rows have no position, and are drawn as by ``sample_by_value``.
     """
     if key is not None:
         return df.where(is_drawn(key, share, seed))
+    try:
+        origin = df.metadataColumn("_metadata")
+        # One write gives its files in different folders the same name, but hardly the same size.
+        place = [origin[field] for field in ("file_name", "file_size", "row_index")]
+        return df.where(uniform(place, seed) < share)
+    except AnalysisException:
+        return sample_by_value(df, share, seed)
+
+
+def sample_by_value(df: DataFrame, share: float = SAMPLE_SHARE, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Each row with chance ``share``, whatever the order of the rows or their division into files.
+
+    A much repeated row neither floods the sample nor vanishes from it. That takes counting its
+    copies, which is a shuffle: select the needed columns first.
+    """
     drawn = F.floor(F.col("_copies") * share + uniform(df.columns, seed))
     chunks = (
         df.groupBy(*df.columns)

@@ -7,7 +7,7 @@ from tipsmith.layout import DROPOFF_DAY, FARE, LICENSE, MONTH, PREDICTION, TIPS,
 from tipsmith.operators import evaluation, reports
 from tipsmith.operators.evaluation import RESIDUAL
 from tipsmith.operators.lines import fit_line, fit_line_band
-from tipsmith.operators.sampling import sample_rows
+from tipsmith.operators.sampling import sample_by_value
 from tipsmith.sources.inputs import read_table
 
 
@@ -45,7 +45,7 @@ def trip_residuals_and_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_scored_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable tenth of the scored trips, for diagnostics."""
     shown = [TRIP_ID, MONTH, DROPOFF_DAY, FARE, TIPS, PREDICTION]
-    return sample_rows(_scored(spark, data_dir).select(*shown))
+    return sample_by_value(_scored(spark, data_dir).select(*shown))
 
 
 def cap_exclusions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

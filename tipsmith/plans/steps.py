@@ -102,9 +102,9 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moments, range and exact quartiles of the landed trips' measures."""
-    trips = read_table(spark, data_dir, "trips")
-    return profiling.summary_stats(trips, layout.MEASURES, exact=True)
+    """Moments, range and exact quartiles of the landed trips' measures, and their codes' range."""
+    trips, names = read_table(spark, data_dir, "trips"), [*layout.MEASURES, *layout.CODES]
+    return profiling.summary_stats(trips, names, exact=True, text_range=True)
 
 
 def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The exact queries of ``steps`` in DuckDB's SQL."""
 
-from tipsmith.layout import CALENDAR_FIELDS, CLEANED, LANDED, MEASURES
+from tipsmith.layout import CALENDAR_FIELDS, CLEANED, CODES, LANDED, MEASURES
 from tipsmith.plans import features_sql, shared_sql
 from tipsmith.plans.shared_sql import (
     DOUBLE_FEATURES,
@@ -35,11 +35,12 @@ FILLED_FEES = "SELECT trip_id, file_month, coalesce(airport_fee, 0) AS airport_f
 
 TABLE_SHAPE = "SELECT count(*) AS n_rows, 26 AS n_columns FROM trips"
 NULL_COUNTS = f"SELECT {each('count(*) - count({c}) AS {c}', LANDED.names)} FROM trips"
-MEASURE_SUMMARY = for_each(
-    f"""SELECT '{{c}}' AS column_name, count(*) AS n_rows, count(*) - count({{c}}) AS n_null,
-               {features_sql.STATISTICS} FROM trips""",
-    MEASURES,
-)
+_COUNTS = "'{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_null"
+_TEXT_RANGE = "min({c}) AS min_text, max({c}) AS max_text"
+COLUMN_SUMMARY = f"""
+({for_each(f"SELECT {_COUNTS}, {features_sql.STATISTICS} FROM trips", MEASURES)})
+UNION ALL BY NAME ({for_each(f"SELECT {_COUNTS}, {_TEXT_RANGE} FROM trips", CODES)})
+"""
 
 MEANS_BY_DAY = f"""
 SELECT dropoff_day_of_week, count(*) AS n_trips,
