@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tipsmith.functions.numbers import finite
 from tipsmith.jobs import cleaning as job
-from tipsmith.jobs import refresh, reissues
+from tipsmith.jobs import issue_history, refresh, reissues
 from tipsmith.layout import ISSUED_AT, LANDED, MONTH, REISSUED, TIPS, TRIP_ID
 from tipsmith.operators import changes, cleaning
 from tipsmith.operators.validation import BAD_COLUMNS
@@ -57,6 +57,14 @@ def refresh_after_reissue(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.describe_published(lake)
 
 
+def publish_issue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every issue once and for good, and total each month as of every time of issue."""
+    lake = Lake.scratch(spark)
+    for name in ("trips", "reissued_trips"):
+        issue_history.publish_issues(lake, read_table(spark, data_dir, name))
+    return issue_history.describe_history(lake)
+
+
 def upsert_current_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current record per trip, after merging the first deliveries and then the reissues."""
     lake = Lake.scratch(spark)

@@ -70,3 +70,14 @@ FROM (SELECT *, {each("({f} IS NULL)::INT", _CHECKED, " + ")} AS n_bad,
              concat_ws(',', {each("CASE WHEN {f} IS NULL THEN '{c}' END", _CHECKED)}) AS bad_columns
       FROM cleaned_trips)
 """
+
+MONTHS_AS_OF_EACH_ISSUE = f"""
+WITH issues AS (
+    SELECT file_month, issued_at, count(*) AS n_rows, count(DISTINCT trip_id) AS n_trip_ids,
+           {TIPS_TOTAL}
+    FROM (FROM trips UNION ALL BY NAME FROM reissued_trips) GROUP BY ALL)
+SELECT as_of, issues.*
+FROM (SELECT DISTINCT issued_at AS as_of FROM issues) JOIN issues
+    ON issued_at IS NULL OR issued_at <= as_of
+QUALIFY row_number() OVER (PARTITION BY as_of, file_month ORDER BY issued_at DESC NULLS LAST) = 1
+"""
