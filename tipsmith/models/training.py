@@ -8,7 +8,7 @@ held-out error follows from those.
 import logging
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import accumulate, batched
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
@@ -89,6 +89,29 @@ def fit_per_group(
     return [_fits(moments.get(i), features, one, [penalty])[0] for i, one in enumerate(indexes)]
 
 
+def fit_growing(
+    rows: DataFrame, features: Features, step: Column, steps: int, penalty: float = 0.0
+) -> list[Fit]:
+    """A model for each ``step`` from 0, fitted to the rows of that step and of all earlier ones.
+
+    Each row is summed once, however many of the models it trains.
+    """
+    indexes = frequency_indexes(rows, LICENSE, step, [list(range(n + 1)) for n in range(steps)])
+    columns = {}
+    for index in indexes:
+        if _ranking(index) not in columns:
+            columns[_ranking(index)] = f"_rank_{len(columns)}"
+            rows = index.apply(rows, LICENSE, columns[_ranking(index)])
+    numeric = [*features.continuous, *columns.values(), TIPS]
+    moments = category_moments(rows, features.categorical, numeric, step)
+    so_far = accumulate(map(moments.get, range(steps)), lambda some, more: pooled([some, more]))
+    fits = []
+    for own, index in zip(so_far, indexes):
+        ranked = own and own.renamed(columns[_ranking(index)], LICENSE_INDEX)
+        fits += _fits(ranked, features, index, [penalty])
+    return fits
+
+
 def cross_validate(
     rows: DataFrame,
     features: Features,

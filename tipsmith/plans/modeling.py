@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tipsmith.functions.calendar import model_tag
 from tipsmith.functions.draws import fold_of
 from tipsmith.functions.numbers import is_finite
-from tipsmith.jobs import challengers, decoding, reporting, scoring, training
+from tipsmith.jobs import challengers, decoding, promotion, reporting, scoring, training
 from tipsmith.layout import CALENDAR_FIELDS, FARE, MODEL_TAG, MONTH, PREDICTION, TIPS, TRIP_ID
 from tipsmith.models import core_model, mllib, monitoring
 from tipsmith.models.robust import huber_regression
@@ -36,6 +36,13 @@ def train_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(TRIP_ID, MONTH, TIPS, split_label(), PREDICTION)
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month: how a retrained model did against the one in use, and if it took over."""
+    lake = landed_lake(spark, data_dir)
+    promotion.retrain_and_promote(lake, read_models(spark, data_dir))
+    return promotion.Registry(lake).decisions.read().orderBy(MONTH)
+
+
 def train_monthly_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save and test a model per month, then score each usable trip with its month's."""
     lake, trips = Lake.scratch(spark), _cleaned(spark, data_dir)
