@@ -38,12 +38,15 @@ STATEMENTS = {
     cleaning.conform_drifted_files: cleaning_sql.CONFORMED_TRIPS,
     cleaning.replace_reissued_months: cleaning_sql.TRIPS_AT_LATEST_ISSUE,
     cleaning.refresh_after_reissue: cleaning_sql.PUBLISHED_MONTHS,
+    cleaning.publish_issue_history: cleaning_sql.MONTHS_AS_OF_EACH_ISSUE,
     cleaning.upsert_current_trips: cleaning_sql.CURRENT_TRIPS,
     cleaning.reissue_changes: cleaning_sql.REISSUE_CHANGES,
     cleaning.validate_training_rows: cleaning_sql.TRAINING_ROW_VERDICTS,
     features.exact_summary_by_month: features_sql.SUMMARY_BY_MONTH,
     features.measure_correlations: features_sql.MEASURE_CORRELATIONS,
     features.feature_drift_by_month: features_sql.DRIFT_BY_MONTH,
+    features.impute_missing_features: features_sql.IMPUTED_TRIPS,
+    features.trip_history_features: features_sql.TIP_HISTORIES,
     features.train_test_split: features_sql.SPLIT_TRIPS,
     features.license_frequency_index: features_sql.LICENSE_RANKS,
     features.feature_layout_by_type: features_sql.FEATURE_LAYOUT,
@@ -84,7 +87,7 @@ STATEMENTS = {
     steps.sample_rows: steps_sql.SAMPLED_ROWS,
     steps.table_shape: steps_sql.TABLE_SHAPE,
     steps.null_counts: steps_sql.NULL_COUNTS,
-    steps.summary_stats: steps_sql.MEASURE_SUMMARY,
+    steps.summary_stats: steps_sql.COLUMN_SUMMARY,
     steps.drop_duplicates: steps_sql.DISTINCT_CLEANED_ROWS,
     steps.group_means: steps_sql.MEANS_BY_DAY,
     steps.ratio_of_means: steps_sql.TIP_RATIO_BY_MONTH,

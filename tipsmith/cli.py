@@ -15,14 +15,18 @@ from tipsmith.jobs import (
     cleaning,
     compaction,
     decoding,
+    history_features,
+    imputation,
+    issue_history,
     landing,
+    promotion,
     refresh,
     reissues,
     reporting,
     scoring,
     training,
 )
-from tipsmith.models.saved import SavedModels
+from tipsmith.models.saved import SavedModels, to_table
 from tipsmith.operators.cleaning import CORRECTED, STANDARD, CleaningRules
 from tipsmith.plans.catalog import named_queries
 from tipsmith.session import build_session
@@ -77,6 +81,7 @@ OPTIONS = {
     "data_dir": {"help": "a folder with trips.parquet and the other tables"},
     "--month": {"type": month, "help": "the yyyy-MM of the rows, if they have no file_month"},
     "--issued-at": {"type": time, "help": "when the file came out, if its rows have no issued_at"},
+    "--as-of": {"type": time, "default": datetime.max, "help": "the time; by default the latest"},
     "--months": {"nargs": "+", "help": "the yyyy-MM months to work on; all by default"},
     "--append": {"action": "store_true", "help": "add new rows to months that have landed"},
     "--file-mib": {"type": int, "default": 128, "help": "the size of file to aim for, in MiB"},
@@ -84,6 +89,7 @@ OPTIONS = {
     "--resume": {"action": "store_true", "help": "keep what an earlier run finished"},
     "--files": {"type": int, "help": "files per month; by default every task writes its own"},
     "--tag": {"help": "the model's tag; by default the yy-MM of the latest month"},
+    "--fills": {"default": imputation.BY_ROUTE, "help": "the tag of the saved medians"},
     "--penalties": {"type": float, "nargs": "+", "default": [0.0], "help": "ridge penalties"},
     "--sample": {"type": share, "help": "the share of trips that the diagnostics look at"},
     "--files-per-batch": {"type": int, "help": "the most files to take in one batch"},
@@ -122,6 +128,17 @@ def reissue(spark: SparkSession, args: argparse.Namespace) -> None:
     reissues.apply_reissues(Lake(spark, args.root), reissued)
 
 
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a delivery's issues, cleaned, to the history that is never rewritten."""
+    delivered = read_delivery(spark, args.path, args.month, args.issued_at)
+    issue_history.publish_issues(Lake(spark, args.root), delivered)
+
+
+def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give the published trips as they stood at a time."""
+    _deliver(issue_history.read_as_of(Lake(spark, args.root), args.as_of, args.months), args.output)
+
+
 def rescore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the months that were cleaned or reissued since, and update the tips by day."""
     lake = Lake(spark, args.root)
@@ -157,6 +174,31 @@ def train_monthly(spark: SparkSession, args: argparse.Namespace) -> None:
     training.train_monthly_models(lake, lake.cleaned.read(args.months), settings)
 
 
+def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean new months, fit a candidate for each, and promote it if it beats the model in use."""
+    lake = Lake(spark, args.root)
+    promotion.retrain_and_promote(lake, scoring.saved_models(lake))
+    _show(promotion.Registry(lake).decisions.read().orderBy("file_month"))
+
+
+def learn_fills(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the medians per route of cleaned months, to fill gaps with."""
+    lake = Lake(spark, args.root)
+    imputation.learn_fill_values(lake, lake.cleaned.read(args.months), args.fills)
+
+
+def impute(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fill the gaps of cleaned months from the saved medians, and score every trip."""
+    lake = Lake(spark, args.root)
+    imputation.score_imputed(lake, lake.cleaned.read(args.months), _models(lake), args.fills)
+
+
+def history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store cleaned trips with the recent tips of their zone and route."""
+    lake = Lake(spark, args.root)
+    history_features.store_with_history(lake, lake.landed.read(), args.months)
+
+
 def challenge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit, save and test a logistic model of tipping at all, or boosted trees."""
     lake = Lake(spark, args.root)
@@ -171,7 +213,7 @@ def decode(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Score cleaned months with the latest model."""
+    """Score cleaned months with the promoted model, or else with the latest."""
     lake = Lake(spark, args.root)
     scoring.score_with_latest(lake, lake.cleaned.read(args.months), _models(lake))
 
@@ -209,11 +251,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
     known = named_queries()
     if args.name not in known:
         raise TipsmithError(f"There is no query {args.name}. The queries command lists them.")
-    result = known[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(known[args.name](spark, args.data_dir), args.output)
 
 
 COMMANDS: dict[Command, Sequence[str]] = {
@@ -222,12 +260,18 @@ COMMANDS: dict[Command, Sequence[str]] = {
     clean: ["root", "--months", "--corrected", "--resume", "--files"],
     reconcile: ["root"],
     reissue: ["root", "path", "--month", "--issued-at"],
+    publish: ["root", "path", "--month", "--issued-at"],
+    snapshot: ["root", "--as-of", "--months", "--output"],
     rescore: ["root"],
     compact: ["root", "--months", "--file-mib"],
     upsert: ["root", "path", "--month", "--issued-at"],
     validate: ["root", "--months"],
     train: ["root", "--months", "--tag", "--penalties", "--resume"],
     train_monthly: ["root", "--months", "--penalties"],
+    retrain: ["root"],
+    learn_fills: ["root", "--months", "--fills"],
+    impute: ["root", "--months", "--fills"],
+    history: ["root", "--months"],
     challenge: ["root", "model", "--months", "--tag"],
     decode: ["root", "tag"],
     score: ["root", "--months"],
@@ -270,10 +314,21 @@ def _rules(args: argparse.Namespace) -> CleaningRules:
 
 
 def _models(lake: Lake) -> SavedModels:
+    """Where models are promoted, the one in use; elsewhere all, of which the latest scores."""
+    tag, promoted = promotion.model_in_use(lake)
+    if promoted:
+        return SavedModels.from_table(to_table(lake.spark, {tag: promoted}))
     if not lake.models.datasets:
         raise MissingDatasetError(f"{lake.models.zone} holds no model. Train one first.")
     return scoring.saved_models(lake)
 
 
+def _deliver(df: DataFrame, output: str | None) -> None:
+    if output:
+        df.write.parquet(output)
+    else:
+        _show(df)
+
+
 def _show(df: DataFrame) -> None:
     df.show(ROWS_SHOWN, truncate=40)

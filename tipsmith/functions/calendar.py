@@ -59,6 +59,12 @@ def month_text(name: str) -> Column:
     return F.expr(f"substring(string(date({quoted(name)})), 1, 7)")
 
 
+def clock_micros(name: str) -> Column:
+    """A time as written, in microseconds since 1970. Every day has 24 hours, in any time zone."""
+    minutes = (F.unix_date(F.to_date(name)).cast("long") * 24 + F.hour(name)) * 60 + F.minute(name)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), name) * 1_000_000).cast("long")
+
+
 def model_tag(month: str) -> str:
     """The ``yy-MM`` tag under which a model trained up to a ``yyyy-MM`` month is stored."""
     return month[-5:]

@@ -1,18 +1,26 @@
 """What cleaned trips look like to a model, and how they are encoded for it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tipsmith.jobs import history_features, imputation
 from tipsmith.layout import (
     CALENDAR_FIELDS,
+    FILLED,
+    HISTORY_AS_OF,
+    HISTORY_FEATURES,
+    LANDED,
     LICENSE,
     LICENSE_INDEX,
     MEASURES,
     MONTH,
+    PREDICTION,
     TIPS,
     TRIP_ID,
     ZONES,
 )
 from tipsmith.operators import encoding
+from tipsmith.operators.cleaning import clean_trips
 from tipsmith.operators.columns import fill_nulls
 from tipsmith.operators.distributions import drift
 from tipsmith.operators.labels import index_strings
@@ -20,7 +28,10 @@ from tipsmith.operators.moments import correlations
 from tipsmith.operators.profiling import summary_stats
 from tipsmith.operators.sampling import split_label
 from tipsmith.operators.validation import Features, usable_rows
+from tipsmith.plans.inputs import read_models
+from tipsmith.sources.conform import widen
 from tipsmith.sources.inputs import read_table
+from tipsmith.sources.lake import Lake
 
 
 def exact_summary_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +51,24 @@ def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift(landed, read_table(spark, data_dir, "cleaned_trips"), MEASURES, MONTH)
 
 
+def impute_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed trip with its gaps filled from the training data's routes, and its prediction."""
+    lake = Lake.scratch(spark)
+    imputation.learn_fill_values(lake, read_table(spark, data_dir, "cleaned_trips"))
+    trips = clean_trips(widen(read_table(spark, data_dir, "trips"), LANDED))
+    imputation.score_imputed(lake, trips, read_models(spark, data_dir))
+    n_filled = F.size(FILLED).alias("n_filled")
+    return lake.imputed.read().select(TRIP_ID, MONTH, *imputation.FILLABLE, n_filled, PREDICTION)
+
+
+def trip_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed trip with the tips of the four weeks before it, in its zone and on its route."""
+    lake = Lake.scratch(spark)
+    history_features.store_with_history(lake, read_table(spark, data_dir, "trips"))
+    pickup = F.col(HISTORY_AS_OF).alias("pickup_datetime")
+    return lake.with_history.read().select(TRIP_ID, pickup, *ZONES, *HISTORY_FEATURES)
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's side in the repeatable 70/30 split."""
     return read_table(spark, data_dir, "cleaned_trips").select(TRIP_ID, MONTH, split_label())

@@ -3,7 +3,17 @@
 from itertools import combinations
 
 from tipsmith.layout import CALENDAR_FIELDS, LICENSE, MEASURES, ZONES
-from tipsmith.plans.shared_sql import DOUBLE_FEATURES, USABLE, all_finite, drawn, each, for_each
+from tipsmith.plans.shared_sql import (
+    DOUBLE_FEATURES,
+    LATEST_TAG,
+    USABLE,
+    all_finite,
+    cleaned,
+    drawn,
+    each,
+    for_each,
+    predicted,
+)
 
 STATISTICS = """count({f}) AS n_values, avg({f}) AS mean, stddev_samp({f}) AS stddev,
     min({f}) AS min_value, quantile_cont({f}, 0.25) AS p25, quantile_cont({f}, 0.5) AS p50,
@@ -120,3 +130,33 @@ SELECT trip_id, list_sum(widths)::INT AS size,
         FOR i IN range(1, 18) IF places[i] IS NOT NULL] AS active
 FROM numbered
 """
+
+_FILLABLE = [name for name in MEASURES if name != "tips"]
+_MEDIANS = each("quantile_disc({c}, 0.5) FILTER ({f} IS NOT NULL) AS median_{c}", _FILLABLE)
+_FILL = "coalesce(CASE WHEN {f} IS NOT NULL THEN {c} END, r.median_{c}, o.median_{c}, 0) AS {c}"
+_FILLED = f"""
+SELECT c.* REPLACE ({each(_FILL, _FILLABLE)}),
+       {each("({f} IS NULL)::INT", _FILLABLE, " + ")} AS n_filled
+FROM ({cleaned("trips")}) c
+LEFT JOIN (SELECT pickup_zone, dropoff_zone, {_MEDIANS} FROM cleaned_trips GROUP BY ALL) r
+    USING (pickup_zone, dropoff_zone)
+LEFT JOIN (SELECT {_MEDIANS} FROM cleaned_trips) o ON true
+"""
+IMPUTED_TRIPS = f"""
+SELECT trip_id, file_month, {each("{c}", _FILLABLE)}, n_filled, prediction
+FROM ({predicted(_FILLED, LATEST_TAG, DOUBLE_FEATURES)})
+"""
+
+_ON_ROUTE = "FILTER (r.dropoff_zone = t.dropoff_zone)"
+TIP_HISTORIES = f"""
+SELECT t.trip_id, t.pickup_datetime, t.pickup_zone, t.dropoff_zone,
+       count(r.tips) AS n_zone, avg(r.tips) AS zone_mean_tips,
+       avg((r.tips > 0)::INT) AS zone_tipped_share,
+       count(r.tips) {_ON_ROUTE} AS n_route, avg(r.tips) {_ON_ROUTE} AS route_mean_tips,
+       avg((r.tips > 0)::INT) {_ON_ROUTE} AS route_tipped_share
+FROM (SELECT row_number() OVER () AS row_no, * FROM trips) t
+LEFT JOIN (SELECT * FROM trips WHERE isfinite(tips) AND pickup_datetime <= dropoff_datetime) r
+    ON r.pickup_zone = t.pickup_zone AND r.dropoff_datetime < t.pickup_datetime
+   AND r.dropoff_datetime >= t.pickup_datetime - INTERVAL 28 DAYS
+GROUP BY t.row_no, 1, 2, 3, 4
+"""

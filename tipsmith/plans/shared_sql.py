@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from tipsmith.layout import CALENDAR_FIELDS, CHARGES, MEASURES, WEEKEND_FLAGS
 
 DOUBLE_FEATURES = (*(m for m in MEASURES if m not in ("trip_time", "tips")), *WEEKEND_FLAGS)
+FEATURES = (*CALENDAR_FIELDS, *DOUBLE_FEATURES)
 
 WEEK = """(VALUES (1, 'Monday'), (2, 'Tuesday'), (3, 'Wednesday'), (4, 'Thursday'), (5, 'Friday'),
     (6, 'Saturday'), (7, 'Sunday')) AS week(position, day_name)"""
@@ -68,7 +69,7 @@ def binned(values: str) -> str:
     GROUP BY ALL"""
 
 
-def predicted(trips: str, tags: str) -> str:
+def predicted(trips: str, tags: str, needed: Iterable[str] = FEATURES) -> str:
     """Cleaned trips with the ``license_index`` and ``prediction`` of each of the ``tags``."""
     terms = " UNION ALL ".join(
         [
@@ -92,7 +93,7 @@ def predicted(trips: str, tags: str) -> str:
          AND w.slot IS NOT DISTINCT FROM v.slot
         GROUP BY row_no)
     SELECT t.* EXCLUDE (row_no),
-           CASE WHEN {all_finite([*CALENDAR_FIELDS, *DOUBLE_FEATURES])} THEN total END AS prediction
+           CASE WHEN {all_finite(needed)} THEN total END AS prediction
     FROM t LEFT JOIN sums USING (row_no)"""
 
 
