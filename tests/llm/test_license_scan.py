@@ -1,4 +1,5 @@
 import math
+from functools import cache
 
 import pytest
 
@@ -12,11 +13,15 @@ LONG, SHORT = (" ".join(f"{stem}{i}" for i in range(n)) for stem, n in (("long",
 TEMPLATES = {"long": [LONG], "short": [SHORT], "tiny": ["No Copying"], "blank": ["--", None]}
 
 
+@cache
+def shingles(text, length=None):
+    words = plainly.plain_words(text)
+    return set(plainly.runs(words, length or min(5, len(words))))
+
+
 def contained(text, wording):
-    wanted = plainly.plain_words(wording)
-    shingles = set(plainly.runs(wanted, min(5, len(wanted))))
-    found = set(plainly.runs(plainly.plain_words(text), min(5, len(wanted))))
-    return len(shingles & found) / len(shingles)
+    wanted = shingles(wording)
+    return len(wanted & shingles(text, len(min(wanted)))) / len(wanted)
 
 
 def test_notices_are_found_at_any_place_and_only_if_enough_is_there(spark):
@@ -59,6 +64,51 @@ def test_the_query_finds_what_comparing_every_template_finds(spark, larger_dir):
     assert sum(map(bool, found.values())) > 20
 
 
+def gnu_header(title, version):
+    return f"""# This file is part of Frobnicate. Frobnicate is free software: you can redistribute it
+        # and/or modify it under the terms of the {title} as published by the Free Software
+        # Foundation, either version {version} of the License, or (at your option) any later version.
+        # Frobnicate is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+        # without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+        # See the {title} for more details. You should have received a copy of the {title} along
+        # with Frobnicate. If not, see <https://www.gnu.org/licenses/>."""
+
+
+def test_standard_notices_give_just_their_own_license(spark):
+    # The programs and their owners are made up.
+    bsd = """Copyright (c) 2020 Example Ltd. All rights reserved. Redistribution and use in source and
+        binary forms, with or without modification, are permitted provided that the following
+        conditions are met: * Redistributions of source code must retain the above copyright notice,
+        this list of conditions and the following disclaimer. * Redistributions in binary form must
+        reproduce the above copyright notice, this list of conditions and the following disclaimer
+        in the documentation and/or other materials provided with the distribution."""
+    third = """* Neither the name of Example Ltd. nor the names of its contributors may be used to
+        endorse or promote products derived from this software without specific prior written
+        permission."""
+    affero = gnu_header("GNU Affero General Public License", "3")
+    expected = {
+        affero: ["AGPL-3.0"],
+        gnu_header("GNU Lesser General Public License", "3"): ["LGPL-3.0"],
+        gnu_header("GNU Lesser General Public License", "2.1"): ["LGPL-2.1"],
+        gnu_header("GNU General Public License", "2"): ["GPL-2.0"],
+        gnu_header("GNU General Public License", "3"): ["GPL-3.0"],
+        bsd: ["BSD-2-Clause"],
+        f"{bsd} {third}": ["BSD-3-Clause"],
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": [
+            "CC-BY-NC-SA-4.0"
+        ],
+        "Photo: CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        "(c) Example. All rights reserved.\nSPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
+        "(c) Example. All rights reserved.": ["Proprietary"],
+        "Released under the MIT License. CC BY 4.0": ["CC-BY-4.0", "MIT"],
+        f"{affero}\nSPDX-License-Identifier: GPL-3.0-only": ["AGPL-3.0", "GPL-3.0"],
+    }
+    found = scan_licenses(corpus.frame(spark, enumerate(expected)), NOTICES).orderBy("doc_id")
+    assert [row.licenses for row in found.collect()] == list(expected.values())
+
+
 @pytest.mark.parametrize("n_shingles, window", [(1, 4), (4, 16), (40, 128), (5000, 16384)])
 def test_the_bands_meet_their_guarantee_for_the_least_similar_match(n_shingles, window):
     shared = math.ceil(0.8 * n_shingles)

@@ -6,7 +6,10 @@ each group has its own windows, which overlap by half so that no notice is cut i
 
 A shingle that no template has cannot add to a containment, so windows keep only the others. That
 leaves most windows empty, and only raises the similarity of the rest. The number of bands follows
-from the least similarity that a matching window can have. Everything runs in the JVM.
+from the least similarity that a matching window can have.
+
+Related licenses share most of their words, so where matches overlap the strongest one wins: that
+with the most shingles found, less those missing. Everything runs in the JVM.
 """
 
 import math
@@ -14,11 +17,11 @@ from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tipsmith.errors import TooManyValuesError
-from tipsmith.llm.tables import join_sized, select_once, store
+from tipsmith.llm.tables import join_sized, scratch_tables, select_once, store
 from tipsmith.llm.text import (
     IDENTITY,
     identity,
@@ -28,6 +31,7 @@ from tipsmith.llm.text import (
     text_or_empty,
     word_runs,
 )
+from tipsmith.operators.lookups import join_lookup
 from tipsmith.sources.inputs import local_table
 
 # Templates are broadcast. All the licenses in common use come to about half of this.
@@ -65,14 +69,12 @@ def scan_licenses(
     columns are ignored, and an empty table gives an empty result. Texts are scanned whole.
     """
     known = _Templates(docs.sparkSession, templates, settings)
-    windows = store(known.windows(docs))
-    verified = store(known.verify(known.retrieve(windows.select("group", "shingles").distinct())))
     match = F.struct((-F.col("containment")).alias("lack"), "start", "end")
-    best = store(
-        windows.join(verified, ["group", "shingles"])
-        .groupBy(*IDENTITY, "license")
-        .agg(F.min(match).alias("best"))
-    )
+    with scratch_tables() as scratch:
+        windows = scratch(known.windows(docs))
+        sets = windows.select("group", "shingles").distinct()
+        matches = _unbeaten(windows, scratch(known.verify(known.retrieve(sets))))
+        best = store(matches.groupBy(*IDENTITY, "license").agg(F.min(match).alias("best")))
     containment = (-F.col("best.lack")).alias("containment")
     entry = F.struct("license", containment, "best.start", "best.end")
     found = best.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(entry)).alias("matches"))
@@ -82,6 +84,28 @@ def scan_licenses(
     )
 
 
+def _unbeaten(windows: DataFrame, verified: DataFrame) -> DataFrame:
+    """The matches of windows and templates that are the strongest at most of their places."""
+    named = select_once(windows, *IDENTITY, "window", "group.length", _set_id(), "seen")
+    seen = named.select("*", F.inline("seen")).drop("seen")
+    strongest = F.max("strength").over(Window.partitionBy(*IDENTITY, "place"))
+    return (
+        join_lookup(seen, verified, ["set_id", "shingle"], "inner")
+        .withColumn("wins", F.col("strength") == strongest)
+        .groupBy(*IDENTITY, "window", "template", "license", "containment")
+        .agg(
+            (2 * F.count_if("wins") > F.count("*")).alias("unbeaten"),
+            F.min("place").alias("start"),
+            F.max(F.col("place") + F.col("length")).alias("end"),
+        )
+        .where("unbeaten")
+    )
+
+
+def _set_id() -> Column:
+    return F.xxhash64("group", "shingles").alias("set_id")
+
+
 class _Templates:
     """The templates as small tables. A group is a shingle length with a stride between windows."""
 
@@ -142,8 +166,7 @@ class _Templates:
             .groupBy(*IDENTITY, "group", "window")
             .agg(
                 F.sort_array(F.collect_set("shingle")).alias("shingles"),
-                F.min(place).alias("start"),
-                F.max(place + F.col("length")).alias("end"),
+                F.collect_set(F.struct(place, "shingle")).alias("seen"),
             )
         )
 
@@ -154,12 +177,19 @@ class _Templates:
         return pairs.select("group", "shingles", "template").distinct()
 
     def verify(self, candidates: DataFrame) -> DataFrame:
-        """The candidates whose exact ``containment`` is high enough, with their ``license``."""
-        containment = F.size(F.array_intersect("shingles", "wanted")) / F.size("wanted")
+        """Each shared ``shingle`` of the candidates whose exact ``containment`` is high enough."""
+        n_shared, n_wanted = F.size("shared"), F.size("wanted")
+        # Of two notices that are a single shingle each, the longer one says more.
+        strength = 2 * n_shared - n_wanted + F.col("group.length")
+        measures = {"containment": n_shared / n_wanted, "strength": strength}
         return (
             candidates.join(F.broadcast(self.table.drop("group")), "template")
-            .select("group", "shingles", "license", containment.alias("containment"))
+            .withColumn("shared", F.array_intersect("shingles", "wanted"))
+            .withColumns(measures)
             .where(F.col("containment") >= self.settings.min_containment)
+            .select(_set_id(), "template", "license", *measures, "shared")
+            .withColumn("shingle", F.explode("shared"))
+            .drop("shared")
         )
 
     def _bands(self, df: DataFrame, shingles: str) -> DataFrame:
