@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from statistics import fmean
 
 import pytest
 
@@ -14,6 +15,7 @@ from tipsmith.llm.quality_rules import (
     apply_quality_rules,
     fit_likelihood_ratio,
 )
+from tipsmith.sources.inputs import local_table
 
 NEUTRAL = LikelihoodRatio((0,) * 4)
 
@@ -66,6 +68,32 @@ def test_the_score_is_the_mean_log_ratio_of_the_two_multinomials(spark):
     assert scores == pytest.approx({1: shared, 2: raw_only, 3: 0, 4: raw_only}, abs=1e-3)
 
 
+def test_the_ratio_agrees_with_plain_counts_and_judges_documents_it_never_saw(spark, larger_dir):
+    rows = corpus.given(larger_dir)
+    quality = dict(corpus.given(larger_dir, "labels", ["doc_id", "quality"]))
+    trusted = [(i, text) for i, text in rows if i % 2 and quality.get(i)]
+    endings = zip({word[-2:] for _, text in rows for word in plainly.words(text)})
+    murmur = dict(local_table(spark, endings, "e string").selectExpr("e", "hash(e)").collect())
+
+    def buckets(text):
+        words = plainly.words(text)
+        hashes = list(map(plainly.xxh64, words))
+        pairs = (a >> 20 ^ b >> 40 for a, b in plainly.runs(hashes, 2))
+        return [one % 2**14 for one in (*hashes, *(murmur[word[-2:]] for word in words), *pairs)]
+
+    target, raw = (Counter(b for _, text in own for b in buckets(text)) for own in (trusted, rows))
+    scale = target.total() / raw.total()
+    logs = {bucket: math.log((target[bucket] + 2) / (n * scale + 2)) for bucket, n in raw.items()}
+    docs = corpus.frame(spark, rows)
+    ratio = fit_likelihood_ratio(corpus.frame(spark, trusted), docs)
+    found = apply_quality_rules(docs, ratio).collect()
+    for row in found:
+        assert row.log_ratio == pytest.approx(fmean(map(logs.get, buckets(row.text))), abs=5e-4)
+    for label in (0, 1):
+        unseen = [row for row in found if row.doc_id % 2 == 0 and quality.get(row.doc_id) == label]
+        assert fmean(row.kept == label for row in unseen if not row.base_failed) >= 0.9
+
+
 def test_without_trusted_text_only_the_base_rules_apply(spark):
     empty, docs = corpus.frame(spark, []), corpus.frame(spark, corpus.odd_rows())
     assert not any(fit_likelihood_ratio(empty, docs).weights)

@@ -1,10 +1,13 @@
+import math
+import struct
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pytest
+import xxhash
 
-from tests.llm import corpus
+from tests.llm import corpus, plainly
 from tests.support import assert_same_rows
 from tipsmith.llm import queries
 from tipsmith.llm.sharding import Shard, ShardTree, assign_shards, number_slots, write_shards
@@ -24,6 +27,28 @@ def assert_gapless(rows):
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
 
 
+def descended(doc_id, shards):
+    """The path on which each level's child has the shortest exponential wait."""
+
+    def wait(path):
+        bits = xxhash.xxh64_intdigest(struct.pack("<Q", plainly.xxh64(str(doc_id))), 42)
+        for name in path:
+            bits = xxhash.xxh64_intdigest(struct.pack("<i", name), bits)
+        weight = sum(shard[-1] for shard in shards if shard[: len(path)] == path)
+        return -math.log(((bits >> 12) + 0.5) / 2**52) / weight
+
+    path = ()
+    for depth in range(3):
+        path = min({shard[: depth + 1] for shard in shards if shard[:depth] == path}, key=wait)
+    return path
+
+
+def test_each_row_descends_as_a_plain_walk_down_the_tree_does(spark):
+    shards = [(number // 6, number // 2 % 3, number, 1.0 + number % 5) for number in range(15)]
+    found = places(spark, ShardTree(tuple(Shard(*one) for one in shards)), 2000)
+    assert found == {doc_id: descended(doc_id, shards) for doc_id in range(2000)}
+
+
 def test_shares_follow_the_weights(spark):
     shards = [(0, 0, 0, 1), (0, 0, 1, 2), (0, 1, 2, 3), (1, 0, 3, 4), (1, 0, 4, 0)]
     tree = ShardTree(tuple(Shard(*one) for one in shards))
