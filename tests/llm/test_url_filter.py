@@ -7,7 +7,7 @@ import pytest
 from tests import made_up
 from tests.llm import corpus, plainly
 from tests.support import assert_same_rows
-from tipsmith.llm import queries
+from tipsmith.llm import queries, url_filter
 from tipsmith.llm.url_filter import OUTPUTS, build_index, filter_urls
 from tipsmith.sources.inputs import local_table
 
@@ -49,9 +49,12 @@ def pages(spark, urls):
     return corpus.frame(spark, enumerate(urls)).withColumnRenamed("text", "url")
 
 
-def test_odd_urls(spark):
+@pytest.mark.parametrize("shipped", [True, False])
+def test_odd_urls(spark, monkeypatch, shipped):
+    monkeypatch.setattr(url_filter, "MAX_SHIPPED_BYTES", 1000 if shipped else 100)
     unusable = [(None, "/", "block"), ("", "", "block"), ("com", "/", None), ("com", "/", "maybe")]
     index = build_index(local_table(spark, [*queries.URL_RULES, *unusable], ENTRIES))
+    assert bool(index.files) == shipped
     found = filter_urls(pages(spark, URLS), [index])
     assert_same_rows(
         found.select("doc_id", "host", "path", "rule", "verdict").collect(),

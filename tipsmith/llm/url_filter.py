@@ -3,31 +3,34 @@
 Spark hashes a list's entries, sorts them into shards by digest, and writes each shard as one flat
 file. Executors fetch the files once and map them into memory, so their workers share one copy and
 touch only the pages that a binary search visits. A digest that is found counts only if the stored
-string equals the one sought. URLs are judged where they lie, so a hot host causes no skew.
+string equals the one sought. URLs are judged where they lie, so a hot host causes no skew. Their
+keys are built and hashed in the JVM, and only the search runs in NumPy.
+
+A list is measured first. One too large for every executor's disk is joined instead of shipped.
 """
 
 import math
 import mmap
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipsmith.llm.batches import ranges, text_bytes
-from tipsmith.llm.tables import store, whole_row
-from tipsmith.llm.text import ascii_lower
+from tipsmith.llm.batches import offsets_of, ranges, text_bytes
+from tipsmith.llm.tables import select_once, store, whole_row
+from tipsmith.llm.text import ascii_lower, indexes
+from tipsmith.operators.lookups import join_lookup
 from tipsmith.session import work_folder
 
-# The seed of Spark's xxhash64.
-SEED = 42
 ENTRIES_PER_SHARD = 1_000_000
+# Besides its text, an entry takes a digest, a code and an offset.
+ENTRY_BYTES = 24
+MAX_SHIPPED_BYTES = 4 * 2**30
 # An entry's code is its verdict's place here. Code 0 only says that a host has entries with paths.
 VERDICTS = (None, "allow", "block")
 URL = r"(?s)://([^/?#]*)([^?#]*)"
@@ -36,9 +39,13 @@ OUTPUTS = ("host", "path", "rule", "list", "verdict")
 
 @dataclass(frozen=True)
 class DigestIndex:
-    """A list's shard files, and the lengths of its hosts and paths, which are all worth probing."""
+    """A list's stored ``keys`` and, if it is small enough to ship, its shard ``files``.
+
+    The lengths of its hosts and paths are all that is worth probing.
+    """
 
-    files: tuple[str, ...]
+    keys: DataFrame
+    files: tuple[str, ...] | None
     n_shards: int
     digest_mask: int
     longest_host: int
@@ -66,7 +73,7 @@ def build_index(
     A null path is empty and fits every path. An entry with a null or empty host, or with another
     verdict, is left out. Where an entry is listed with both verdicts, block holds.
     """
-    spark, mask = entries.sparkSession, -1 << (64 - digest_bits)
+    mask = -1 << (64 - digest_bits)
     code = F.array_position(F.lit(list(VERDICTS[1:])), F.col("verdict"))
     listed = entries.select(
         ascii_lower(F.col("host")).alias("host"),
@@ -74,19 +81,24 @@ def build_index(
         code.alias("code"),
     ).where((F.col("host") != "") & (F.col("code") > 0))
     listed = store(listed)
-    n_entries, longest_host, path_lengths = listed.agg(
-        F.count("*"), F.max(F.length("host")), F.sort_array(F.collect_set(F.length("path")))
+    longest_host, path_lengths = listed.agg(
+        F.max(F.length("host")), F.sort_array(F.collect_set(F.length("path")))
     ).first()
-    if not n_entries:
-        return DigestIndex((), 1, mask, 0, ())
-
-    n_shards = math.ceil(n_entries / entries_per_shard)
-    keys = (
+    keys = store(
         listed.select(F.concat("host", "path").alias("key"), "code")
         .union(listed.select("host", F.lit(0)))
         .groupBy("key")
         .agg(F.max("code").alias("code"))
     )
+    n_keys, n_bytes = keys.agg(F.count("*"), F.sum(F.octet_length("key") + ENTRY_BYTES)).first()
+    n_shards = math.ceil(n_keys / entries_per_shard) or 1
+    files = _shipped(keys, n_shards, mask) if (n_bytes or 0) <= MAX_SHIPPED_BYTES else None
+    return DigestIndex(keys, files, n_shards, mask, longest_host or 0, tuple(path_lengths))
+
+
+def _shipped(keys: DataFrame, n_shards: int, mask: int) -> tuple[str, ...]:
+    """Write the shard files, have every executor fetch them, and return their names."""
+    spark = keys.sparkSession
     digest, folder = F.xxhash64("key").bitwiseAND(mask), work_folder(spark)
     shards = (
         keys.withColumns({"digest": digest, "shard": F.pmod(digest, n_shards)})
@@ -98,8 +110,7 @@ def build_index(
     paths = spark.read.text(folder).inputFiles()
     for path in paths:
         spark.sparkContext.addFile(path)
-    files = tuple(path.rpartition("/")[2] for path in paths)
-    return DigestIndex(files, n_shards, mask, longest_host, tuple(path_lengths))
+    return tuple(path.rpartition("/")[2] for path in paths)
 
 
 def filter_urls(
@@ -113,24 +124,70 @@ def filter_urls(
     holds, as it does for a null URL or one without a host. These columns replace any of the same
     names. Rows are judged one by one and whole, and an empty table gives an empty result.
     """
-
-    @F.arrow_udf("rule string, list int, verdict string")
-    def judge(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        opened = [_MappedIndex(index) for index in lists]
-        for hosts, paths in batches:
-            hosts, paths = hosts.to_pylist(), paths.to_pylist()
-            found = [{"verdict": default}] * len(hosts)
-            for place, index in reversed(list(enumerate(opened))):
-                for row, rule, code in index.fitting_entries(hosts, paths):
-                    found[row] = {"rule": rule, "list": place, "verdict": VERDICTS[code]}
-            fields = {"rule": pa.string(), "list": pa.int32(), "verdict": pa.string()}
-            yield pa.array(found, pa.struct(fields))
-
     host, path = host_and_path(F.col("url"))
-    parsed = pages.select(whole_row(pages, OUTPUTS), host.alias("host"), path.alias("path"))
-    return parsed.withColumn("found", judge("host", "path")).select(
-        "row.*", "host", "path", "found.*"
+    rows = pages.select(whole_row(pages, OUTPUTS), host.alias("host"), path.alias("path"))
+    found = []
+    for place, index in enumerate(lists):
+        found.append(f"found_{place}")
+        rows = _with_best_entry(rows, index, place, found[-1])
+    unlisted = F.struct(F.expr("string(NULL) AS rule"), F.expr("int(NULL) AS list"), _verdict(default))
+    judged = rows.withColumn("found", F.coalesce(*found, unlisted))
+    return judged.select("row.*", "host", "path", "found.*")
+
+
+def _verdict(verdict: str | Column) -> Column:
+    return F.lit(verdict).alias("verdict")
+
+
+def _with_best_entry(rows: DataFrame, index: DigestIndex, place: int, out: str) -> DataFrame:
+    """Add the list's strongest entry that fits. Paths are probed only under hosts that it knows."""
+    tail = F.right(F.concat(F.lit("."), "host"), F.lit(index.longest_host + 1))
+    domains = F.transform(
+        indexes(F.size(F.split(tail, r"\.")) - 1),
+        lambda n: F.call_function("substring_index", tail, F.lit("."), -1 - n),
     )
+    lengths = F.array(*map(F.lit, index.path_lengths)).cast("array<int>")
+
+    def under(host: Column) -> Column:
+        def ranked(length: Column) -> Column:
+            key = F.concat(host["key"], F.left("path", length))
+            return F.struct(F.length(key), F.length(host["key"]), key.alias("key"))
+
+        return F.transform(F.filter(lengths, lambda length: length <= F.length("path")), ranked)
+
+    def described(entry: Column) -> Column:
+        verdict = _verdict(F.lit(list(VERDICTS))[entry["code"]])
+        return F.struct(entry["key"].alias("rule"), F.lit(place).alias("list"), verdict)
+
+    candidates = F.sort_array(F.flatten(F.transform("listed", under)), asc=False)["key"]
+    rows = _with_listed(_with_listed(rows, index, domains), index, candidates)
+    fitting = F.transform(F.filter("listed", lambda entry: entry["code"] > 0), described)
+    return rows.withColumn(out, F.get(fitting, 0)).drop("listed")
+
+
+def _with_listed(rows: DataFrame, index: DigestIndex, keys: Column) -> DataFrame:
+    """Set ``listed`` to those of a row's keys that the list has, in order and with their codes."""
+    rows = rows.withColumn("key", keys)
+    if index.files is None:
+        asked = rows.select(F.col("key").alias("keys")).distinct()
+        asked = store(asked.select("keys", F.posexplode("keys").alias("place", "key")))
+        codes = F.sort_array(F.collect_list(F.struct("place", "code")))["code"]
+        answers = join_lookup(asked, index.keys, ["key"]).groupBy("keys").agg(codes)
+        rows = join_lookup(rows, store(answers.toDF("key", "code")), ["key"])
+    else:
+        files, n_shards = index.files, index.n_shards
+
+        @F.arrow_udf("array<long>")
+        def probe(digests: pa.Array, texts: pa.Array) -> pa.Array:
+            found = _search(files, n_shards, digests.flatten().to_numpy(), texts.flatten())
+            return pa.ListArray.from_arrays(offsets_of(digests.value_lengths().to_numpy()), found)
+
+        digests = F.transform("key", lambda key: F.xxhash64(key).bitwiseAND(index.digest_mask))
+        rows = select_once(rows, *rows.columns, digests.alias("code"))
+        rows = rows.withColumn("code", probe("code", "key"))
+    listed = F.filter(F.arrays_zip("key", "code"), lambda entry: entry["code"] >= 0)
+    none = F.array().cast("array<struct<key: string, code: long>>")
+    return rows.withColumn("listed", F.coalesce(listed, none)).drop("key", "code")
 
 
 def _shard_file(entries: pa.Table) -> pa.Table:
@@ -142,58 +199,22 @@ def _shard_file(entries: pa.Table) -> pa.Table:
     return pa.table({"file": [numbers.tobytes() + keys.tobytes()]})
 
 
-class _MappedIndex:
-    """A ``DigestIndex`` as a task sees it."""
-
-    def __init__(self, index: DigestIndex) -> None:
-        self.index, self.shards = index, {}
-        for name in index.files:
-            with open(SparkFiles.get(name), "rb") as file:
-                if not file.read(1):
-                    continue
-                mapped = pa.py_buffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
-            number, size = np.frombuffer(mapped, "<i8", 2).tolist()
-            digests, codes = np.frombuffer(mapped, "<i8", 2 * size, 16).reshape(2, size)
-            buffers = [None, mapped[16 + 16 * size :], mapped[24 + 24 * size :]]
-            keys = pa.Array.from_buffers(pa.large_string(), size, buffers)
-            self.shards[number] = digests, codes, keys
-
-    def codes(self, keys: list[str]) -> np.ndarray:
-        """Each key's code, or -1 if it is not listed."""
-        hashed = (xxhash.xxh64_intdigest(key.encode(), SEED) for key in keys)
-        sought = np.fromiter(hashed, np.uint64, len(keys)).view(np.int64) & self.index.digest_mask
-        texts, found = pa.array(keys, pa.large_string()), np.full(len(keys), -1)
-        shard_of = sought % self.index.n_shards
-        for number in self.shards.keys() & set(shard_of.tolist()):
-            digests, codes, stored = self.shards[number]
-            rows = np.flatnonzero(shard_of == number)
-            first, stop = (digests.searchsorted(sought[rows], side) for side in ("left", "right"))
-            rows, places = np.repeat(rows, stop - first), ranges(first, stop - first)
-            same = pc.equal(stored.take(places), texts.take(rows)).to_numpy(zero_copy_only=False)
-            found[rows[same]] = codes[places[same]]
-        return found
-
-    def fitting_entries(self, hosts: list[str], paths: list[str]) -> list[tuple[int, str, int]]:
-        """The row, text and code of every entry that fits a URL, the weakest first.
-
-        Paths are only probed under the few domains that the list knows.
-        """
-        domains = [(host, domain) for host in set(hosts) for domain in self._domains(host)]
-        listed = defaultdict(list)
-        for (host, domain), code in zip(domains, self.codes([domain for _, domain in domains])):
-            if code >= 0:
-                listed[host].append(domain)
-        candidates = sorted(
-            (len(domain) + length, len(domain), row, domain + path[:length])
-            for row, (host, path) in enumerate(zip(hosts, paths))
-            for domain in listed.get(host, ())
-            for length in self.index.path_lengths
-            if length <= len(path)
-        )
-        codes = self.codes([key for *_, key in candidates]).tolist()
-        return [(row, key, code) for (*_, row, key), code in zip(candidates, codes) if code > 0]
-
-    def _domains(self, host: str) -> list[str]:
-        """The host and the domains above it, as far as they are short enough to be listed."""
-        tail = f".{host}"[-self.index.longest_host - 1 :]
-        return [tail[place + 1 :] for place, char in enumerate(tail) if char == "."]
+def _search(files: Sequence[str], n_shards: int, sought: np.ndarray, texts: pa.Array) -> np.ndarray:
+    """The code of each digest whose stored text is the one given with it, and -1 for the others."""
+    found, shard_of = np.full(len(sought), -1), sought % n_shards
+    for name in files:
+        with open(SparkFiles.get(name), "rb") as file:
+            if not file.read(1):
+                continue
+            mapped = pa.py_buffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
+        number, size = np.frombuffer(mapped, "<i8", 2).tolist()
+        digests, codes = np.frombuffer(mapped, "<i8", 2 * size, 16).reshape(2, size)
+        buffers = [None, mapped[16 + 16 * size :], mapped[24 + 24 * size :]]
+        stored = pa.Array.from_buffers(pa.large_string(), size, buffers)
+
+        rows = np.flatnonzero(shard_of == number)
+        first, stop = (digests.searchsorted(sought[rows], side) for side in ("left", "right"))
+        rows, places = np.repeat(rows, stop - first), ranges(first, stop - first)
+        same = pc.equal(stored.take(places), texts.take(rows)).to_numpy(zero_copy_only=False)
+        found[rows[same]] = codes[places[same]]
+    return found
