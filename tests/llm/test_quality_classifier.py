@@ -1,13 +1,21 @@
+import math
 import zlib
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.llm import corpus
-from tipsmith.llm import queries
+from tests import made_up
+from tests.llm import corpus, plainly
+from tests.support import assert_same_rows
+from tipsmith.errors import NotConvergedError
+from tipsmith.llm import quality_classifier, queries
 from tipsmith.llm.quality_classifier import (
+    BYTE_KINDS,
     N_FEATURES,
+    QualityClassifier,
     classify,
     fit_classifier,
     text_features,
@@ -65,3 +73,49 @@ def test_odd_rows_and_nothing_to_learn_from(spark):
     assert [row.score for row in scored.collect()] == [0.5] * len(corpus.odd_rows())
     corpus.assert_extras_pass(scored, ["features", "score"])
     assert classify(with_features(corpus.frame(spark, [])), model).collect() == []
+
+
+def plain_features(text):
+    data, words = text.encode(), plainly.words(text)
+    n_bytes, n_words = max(len(data), 1), max(len(words), 1)
+    of_kind = [sum(byte in kind for byte in data) for kind in BYTE_KINDS]
+    classes = [" ".join(map(category, word)) for word in words]
+    of_words = [
+        sum("L" not in own for own in classes),
+        sum("Lu" in own and "Ll" not in own for own in classes),
+        sum(category(word[-1])[0] not in "LN" and word[-1] not in ".,;:" for word in words),
+        sum("N" in own for own in classes),
+        *(len(words) - len(set(plainly.runs(words + [None] * n, n + 1))) for n in range(3)),
+    ]
+    return [
+        *(count / n_bytes for count in (*of_kind, len(data) - sum(of_kind))),
+        *(count / n_words for count in of_words),
+        math.log(n_words) / 10,
+        math.log(n_bytes / n_words) / 2,
+    ]
+
+
+def test_odd_rows_score_as_their_plainly_counted_features_say(spark):
+    weights = np.random.default_rng(0).normal(size=N_FEATURES + 1)
+    model = QualityClassifier(tuple(weights.tolist()), 0.5)
+    scored = classify(with_features(corpus.frame(spark, corpus.odd_rows())), model)
+    margins = ((i, weights @ [1, *plain_features(text or "")]) for i, text in corpus.odd_rows())
+    expected = [(i, 1 / (1 + math.exp(-margin)), int(margin >= 0)) for i, margin in margins]
+    assert_same_rows(scored.select("doc_id", "score", "predicted").collect(), expected)
+
+
+def test_held_out_labels_change_no_score(spark, data_dir, tmp_path):
+    labels = pq.read_table(f"{data_dir}/labels.parquet").to_pylist()
+    for label in labels:
+        label["quality"] ^= zlib.crc32(str(label["doc_id"]).encode()) % 3 == 1
+    documents = pq.read_table(f"{data_dir}/documents.parquet")
+    tables = {"documents": documents, "labels": pa.Table.from_pylist(labels)}
+    folders = data_dir, made_up.write_tables(tmp_path, tables)
+    assert_same_rows(*(queries.quality_scores(spark, folder).collect() for folder in folders))
+
+
+def test_a_fit_that_has_not_converged_is_not_returned(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "MAX_STEPS", 1)
+    featured = with_features(corpus.frame(spark, corpus.odd_rows()))
+    with pytest.raises(NotConvergedError):
+        fit_classifier(featured.selectExpr("features", "doc_id > 908 AS trusted"))

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tipsmith.errors import NotConvergedError
 from tipsmith.llm.batches import (
     WHITE_SPACE,
     folding,
@@ -114,7 +115,7 @@ def fit_classifier(
 
     All rows, the trusted ones included, are the unlabeled sample. The prior is estimated unless it
     is given. Repeated rows count as often as they occur. Without a trusted row nothing can be
-    learned, and every text gets the chance 0.5.
+    learned, and every text gets the chance 0.5. A fit that does not converge raises an error.
     """
     examples = examples.select("features", F.col("trusted").eqNullSafe(True).alias("trusted"))
     start = np.zeros(N_FEATURES + 1)
@@ -219,16 +220,30 @@ def _minimize(
     risks, length = risks_at(weights), 1.0
     for _ in range(MAX_STEPS):
         value = max(risk[0, 0] for risk in risks)
-        # The mixture of the two risks whose quadratic model has the highest minimum gives the step.
-        mixtures = [share * risks[0] + (1 - share) * risks[-1] for share in np.linspace(0, 1, 201)]
-        steps = [np.linalg.solve(mixture[2:], -mixture[1]) for mixture in mixtures]
-        floors = [mixture[0, 0] + mixture[1] @ step / 2 for mixture, step in zip(mixtures, steps)]
-        if value - max(floors) < TOLERANCE or length < 0.01:
-            break
-        trial = weights + length * steps[int(np.argmax(floors))]
+        step, floor = _newton_step(risks[0], risks[-1])
+        if value - floor < TOLERANCE:
+            return weights
+        trial = weights + length * step
         tried = risks_at(trial)
         if max(risk[0, 0] for risk in tried) < value:
             weights, risks, length = trial, tried, min(2 * length, 1.0)
         else:
             length /= 4
-    return weights
+    raise NotConvergedError(f"After {MAX_STEPS} steps the risk can fall by {value - floor}.")
+
+
+def _newton_step(one: _Risk, other: _Risk) -> tuple[np.ndarray, float]:
+    """The step that minimizes the greater of two risks' quadratic models, and that minimum.
+
+    It is the Newton step of some mixture of the two, whose shares are found by bisection.
+    """
+
+    def modeled(risk: _Risk) -> float:
+        return risk[0, 0] + risk[1] @ step + step @ risk[2:] @ step / 2
+
+    share = 0.5
+    for halving in range(2, 50):
+        mixture = share * one + (1 - share) * other
+        step = np.linalg.solve(mixture[2:], -mixture[1])
+        share += 0.5**halving * np.sign(modeled(one) - modeled(other))
+    return step, modeled(mixture)
