@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from tests.llm import corpus
 from tests.support import assert_same_rows
 from tipsmith.llm import packing, queries
 from tipsmith.llm.packing import Tokenization, pack_documents
-from tipsmith.llm.packing_plan import _completed, knapsack, plan_sequences, solve_program
+from tipsmith.llm.packing_plan import GAP, _completed, knapsack, plan_sequences, solve_program
 
 
 def pieces(rows, name=queries.TOKENIZER_FILE, capacity=2048):
@@ -80,6 +81,37 @@ def test_the_program_beats_best_fit_where_that_wastes_room():
     assert plan_sequences(demand).total() < 0.98 * _completed({}, demand).total()
 
 
+@pytest.mark.parametrize(
+    "sequences",
+    [[(1100, 512)] * 4, [(1200, 750, 50), (1700, 270, 50), (750, 600, 600)]],
+    ids=["pairs", "triples"],
+)
+def test_the_program_itself_finds_what_the_fullest_sequences_would_miss(sequences):
+    demand = 1000 * np.bincount(np.ravel(sequences), minlength=2049)
+    assert sum(solve_program(demand).values()) <= (1 + GAP) * 1000 * len(sequences)
+    assert plan_sequences(demand).total() == 1000 * len(sequences)
+
+
+@cache
+def fewest_sequences(pieces, capacity, room=0):
+    """An exhaustive search: the next piece goes into the open sequence, or opens a new one."""
+    options = []
+    for length in set(pieces):
+        at, fits = pieces.index(length), length <= room
+        left = (room if fits else capacity) - length
+        options.append((not fits) + fewest_sequences(pieces[:at] + pieces[at + 1 :], capacity, left))
+    return min(options, default=0)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_small_histograms_need_no_more_than_an_exhaustive_search(seed, caplog):
+    pieces = np.random.default_rng(seed).integers(8, 24, 12)
+    demand, fewest = np.bincount(pieces, minlength=41), fewest_sequences(tuple(sorted(pieces)), 40)
+    assert math.ceil(sum(solve_program(demand).values()) / (1 + GAP)) == fewest
+    assert plan_sequences(1000 * demand).total() <= (1 + GAP) * 1000 * fewest + 1
+    assert not caplog.records
+
+
 def test_the_knapsack_is_exact():
     prices = np.array([0, 0, 3, 0, 0, 8, 0, 10, 0, 0, 0, 0.0])
     counts = [(a, b, c) for a in range(6) for b in range(3) for c in range(2)]

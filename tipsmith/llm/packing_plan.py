@@ -3,16 +3,33 @@
 A configuration is a multiset of lengths that fits into a sequence. The linear program asks for the
 fewest sequences, in fractions, whose configurations cover the histogram. The work here depends on
 the sequence length alone, not on the size of the corpus.
+
+The program is solved by multiplicative weights, which are prices of the lengths. Any prices prove a
+lower bound: the worth of all pieces over the most that one sequence can be worth, which a knapsack
+finds. The weights move until the best cover is within a stated gap of the best such bound.
 """
 
+import logging
 import math
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 Configuration = tuple[int, ...]
+Amounts = dict[Configuration, float]
+
+GAP = 0.002
+MAX_ROUNDS = 400
+STEPS_PER_ROUND = 100
+# The exponent of both updates. They spiral outward if it reaches 1.
+STEP = 0.9
+# A configuration enters with this share of what its scarcest length allows, and leaves far below.
+ENTERING_SHARE, LEAVING_SHARE = 1e-3, 1e-5
 
 
 def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
@@ -30,10 +47,83 @@ def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
     return min(plans, key=Counter.total)
 
 
-def solve_program(
-    demand: np.ndarray, levels: int = 4, rate: float = 0.004
-) -> dict[Configuration, float]:
-    """Fractional amounts of configurations that cover the demand, by multiplicative weights.
+def solve_program(demand: np.ndarray, gap: float = GAP) -> Amounts:
+    """Fractional amounts that cover the demand exactly, at most ``gap`` above the optimum.
+
+    Each round asks the knapsack for the configurations that are worth the most, and then lets
+    prices and amounts correct one another. Should the rounds run out, the best cover is still
+    returned, with a warning that states its gap.
+    """
+    best = amounts = _first_cover(demand)
+    prices, bound = np.where(demand > 0, np.arange(len(demand)) / (len(demand) - 1), 0.0), 0.0
+    for _ in range(MAX_ROUNDS if amounts else 0):
+        worth, chosen = knapsack(prices)
+        bound = max(bound, prices @ demand / worth[-1])
+        if sum(best.values()) <= (1 + gap) * bound:
+            break
+        entering = (_filled_up(one, chosen) for one in np.flatnonzero(demand).tolist())
+        amounts = {one: ENTERING_SHARE * _most(one, demand) for one in entering} | amounts
+        amounts, prices = _reweighted(amounts, prices, demand)
+        best = min(best, _exact_cover(amounts, demand), key=lambda cover: sum(cover.values()))
+        amounts = {one: n for one, n in amounts.items() if n > LEAVING_SHARE * _most(one, demand)}
+    if sum(best.values()) > (1 + gap) * bound:
+        log.warning("The packing program stopped at %f, above its bound %f.", sum(best.values()), bound)
+    return best
+
+
+def _reweighted(amounts: Amounts, prices: np.ndarray, demand: np.ndarray) -> tuple[Amounts, np.ndarray]:
+    """Multiplicative updates of both sides, for a fixed set of configurations.
+
+    An amount grows with its configuration's worth over that of a sequence, which is 1. A price
+    grows with its length's demand over the cover that the trend of the amounts leads to.
+    """
+    lengths = np.fromiter(chain(*amounts), np.int64)
+    owners = np.repeat(np.arange(len(amounts)), list(map(len, amounts)))
+    sizes, prices, wanted = np.array(list(amounts.values())), prices.copy(), np.flatnonzero(demand)
+
+    def cover() -> np.ndarray:
+        return np.bincount(lengths, sizes[owners], len(demand))[wanted] / demand[wanted] + 1e-9
+
+    before = cover()
+    for _ in range(STEPS_PER_ROUND):
+        sizes *= np.bincount(owners, prices[lengths]) ** STEP
+        now = cover()
+        prices[wanted] = np.clip(prices[wanted] * (before / now**2) ** STEP, 1e-6, 2)
+        before = now
+    return dict(zip(amounts, sizes.tolist())), prices
+
+
+def _exact_cover(amounts: Amounts, demand: np.ndarray) -> Amounts:
+    """The amounts without seats for which no piece is left, and with more for pieces left over."""
+    capacity, left, exact = len(demand) - 1, demand.astype(float).tolist(), defaultdict(float)
+    alone = (((n,) * (capacity // n), math.inf) for n in np.flatnonzero(demand).tolist())
+    for configuration, amount in chain(sorted(amounts.items(), key=lambda a: -sum(a[0])), alone):
+        while amount > 0 and (configuration := tuple(n for n in configuration if left[n])):
+            taken = min(amount, _most(configuration, left))
+            exact[configuration] += taken
+            amount -= taken
+            for length in configuration:
+                rest = left[length] - taken
+                left[length] = rest if rest > 1e-12 * demand[length] else 0.0
+    return exact
+
+
+def _most(configuration: Configuration, pieces: Sequence[float]) -> float:
+    """How many sequences of a configuration there are pieces for."""
+    return min(pieces[length] / configuration.count(length) for length in set(configuration))
+
+
+def _filled_up(length: int, chosen: list[int]) -> Configuration:
+    """The configuration of the greatest worth that has a piece of this length."""
+    lengths, room = [length], len(chosen) - 1 - length
+    while chosen[room]:
+        lengths.append(chosen[room])
+        room -= chosen[room]
+    return tuple(sorted(lengths, reverse=True))
+
+
+def _first_cover(demand: np.ndarray, levels: int = 4, rate: float = 0.004) -> Amounts:
+    """A cover from one pass of falling weights. Where short pieces abound, it is already optimal.
 
     A length's price is its size times a weight, which shrinks by a factor with each of the
     ``levels`` equal parts of its demand that gets covered, and is 0 once all are. Every round
@@ -80,13 +170,6 @@ def _best_configurations(prices: np.ndarray, tolerance: float) -> Iterator[Confi
     best, chosen = knapsack(prices)
     enough = best[capacity] * (1 - tolerance)
 
-    def from_table(length: int) -> list[int]:
-        lengths, room = [length], capacity - length
-        while chosen[room]:
-            lengths.append(chosen[room])
-            room -= chosen[room]
-        return lengths
-
     def with_two_fillers(length: int, copies: int) -> list[int]:
         room = capacity - copies * length
         filler = int((prices[: room + 1] + prices[room::-1]).argmax())
@@ -96,7 +179,8 @@ def _best_configurations(prices: np.ndarray, tolerance: float) -> Iterator[Confi
         while prices[length]:
             most = capacity // length
             copies = {1, max(most - 2, 1), max(most - 1, 1)}
-            options = [from_table(length), *(with_two_fillers(length, n) for n in copies)]
+            options = [list(_filled_up(length, chosen))]
+            options += [with_two_fillers(length, n) for n in copies]
             lengths = max(options, key=lambda option: prices[option].sum())
             if prices[lengths].sum() < enough:
                 break
