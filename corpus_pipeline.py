@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, what the stage before it kept, and the data folder. Its result is
-written as Parquet to the shared folder before the next one starts.
+written as Parquet to the shared folder before the next one starts. Every stage reads whole texts,
+however long, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     The trusted texts are those of ``docs`` that the folder's labels call good and not toxic.
     Repeated rows and null ids are judged like any other row, and all columns pass unchanged.
+    A very long text is judged whole, and an empty table stays empty.
     """
     trusted = trusted_documents(docs, read_table(spark, sf_dir, "labels"))
     ratio = quality_rules.fit_likelihood_ratio(trusted, docs)
@@ -30,7 +32,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the first of each group of like lines, and drop the documents that this leaves blank.
 
     A text that loses nothing passes unchanged, even if it is null or empty. ``n_chars`` follows
-    the text, and all other columns pass unchanged. Repeated rows get the same result.
+    the text, and all other columns pass unchanged. Repeated rows get the same result, and the
+    text's hash breaks ties between equal ids. Very long lines are compared whole, and an empty
+    table stays empty.
     """
     cleaned = line_dedup.dedup_lines(docs.select(whole_row(docs), "doc_id", "text"))
     changed, text = F.size("removed_lines") > 0, F.col("text")
@@ -45,6 +49,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the smallest id of each group whose 3-word SimHashes are linked by 2 bits or fewer.
 
     Null and empty texts are one group. Repeated rows stay or go together, with all their columns.
+    The text's hash breaks ties between equal ids. A very long text is fingerprinted whole, and an
+    empty table stays empty.
     """
     return near_duplicates.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
@@ -53,12 +59,17 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Drop the documents that hold 10 consecutive words of a benchmark item, or a shorter item.
 
     Null and empty texts stay. Each row is judged by its own text, and keeps all its columns.
+    A very long text is searched whole, and an empty table stays empty.
     """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2,048. A null or empty text is one end token."""
+    """Place every row's tokens in sequences of 2,048. A null or empty text is one end token.
+
+    A very long text is cut into pieces, and a repeated row is packed as often as it comes. Pieces
+    of equal length take their seats by id. Other columns are dropped; an empty table has no pieces.
+    """
     return place_pieces(docs)
 
 

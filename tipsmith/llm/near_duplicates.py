@@ -89,7 +89,8 @@ def find_near_duplicates(
 
     Null and empty texts have the fingerprint 0 and link like any other. A repeated row is one
     document. A null id comes after every other id, and the text's hash breaks ties between equal
-    ids. Other columns are ignored, and an empty table gives an empty result.
+    ids. Every shingle of a text votes, however long the text is. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *IDENTITY)
     documents = store(fingerprint_documents(docs, shingle_words)).withColumnRenamed(
