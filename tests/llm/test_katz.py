@@ -1,15 +1,18 @@
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import corpus, plainly
 from tests.support import assert_same_rows
-from tipsmith.llm import katz, queries
+from tipsmith.llm import katz, parcels, queries
 from tipsmith.llm.batches import pack, unpack
 from tipsmith.llm.ngram_blocks import distinct_rows
 
@@ -97,6 +100,33 @@ def test_odd_rows_in_many_blocks_and_partitions_and_exact_normalization(spark):
         assert total / opening == pytest.approx(1, abs=1e-9)
 
 
+def test_a_corpus_of_one_repeated_pair_is_spread_and_relayed(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 4)
+    monkeypatch.setattr(parcels, "ROWS_AT_ONCE", 50)
+    draw = random.Random(0)
+    rows = [(i, " ".join(f"w{draw.randrange(3000)} is one" for _ in range(100))) for i in range(30)]
+    docs, trains = corpus.frame(spark, rows), F.col("doc_id") < 25
+    model, scores = katz.fit_and_score(docs, trains, block_bytes=1000, partition_tokens=300)
+    plain = PlainKatz(text for _, text in rows[:25])
+    expected = [(i, *plain.scores(text)) for i, text in rows]
+    assert_same_rows(scores.drop("trained").collect(), expected)
+    assert model.hot.counts.tolist() == [2500]
+    assert max(len(unpack(table.rows)[0]) for table in model.counts.collect()) < 400
+
+
+@pytest.mark.parametrize("n", [30, 60, 120])
+def test_parcels_grow_in_proportion_to_senders_and_receivers(spark, n):
+    route, everyone = parcels.Route(n, n, fan_out=6), np.arange(n)
+    sent = (route.send(parcels.Mail.addressed(one, everyone, [everyone + one])) for one in range(n))
+    table = pa.table(parcels.as_batch(chain(*sent), parcels.arrow_schema(parcels.PARCELS)))
+    delivered = route.delivered(spark.createDataFrame(table)).toArrow().to_pylist()
+    assert max(len(table), len(delivered)) <= 6 * n
+    mail = parcels.Mail.opened(delivered)
+    assert mail.receivers.tolist() == [one["bucket"] for one in delivered for _ in range(one["size"])]
+    expected = [(sender, receiver, sender + receiver) for sender in range(n) for receiver in range(n)]
+    assert sorted(zip(mail.senders, mail.receivers, *mail.columns)) == expected
+
+
 def test_without_training_rows_or_any_rows(spark):
     _, scores = katz.fit_and_score(corpus.frame(spark, [(1, "a b"), (2, None)]), F.lit(False))
     assert_same_rows(scores.collect(), [(1, False, 3, 0, 0.0, 0.0), (2, False, 1, 0, 0.0, 0.0)])

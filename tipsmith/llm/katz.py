@@ -8,20 +8,21 @@ With c* the Good-Turing discounted count, a token w after u and v has the probab
 
 Each alpha makes its context's probabilities sum to 1, and is 1 for an unseen context. No n-gram is
 pruned. Both tables are partitioned by v, with a frequent v spread by w in the counts and by u in
-the weights. A trigram thus lies beside the bigram it backs off to, and fitting needs no join.
+the weights. A trigram thus lies beside the bigram it backs off to, and fitting needs no join. Only
+the trigrams of the few hottest bigrams are spread further, and those bigrams are known everywhere.
 Blocks of text send each distinct n-gram once, as compressed columns, to the partition that has it.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tipsmith.llm.batches import pack, sums_between, unpack
 from tipsmith.llm.ngram_blocks import (
@@ -29,17 +30,28 @@ from tipsmith.llm.ngram_blocks import (
     END,
     UNKNOWN,
     Frequencies,
+    HotPairs,
     count_words,
     cut_blocks,
     distinct_in_order,
     distinct_rows,
     encode_blocks,
+    find_hot_pairs,
     find_rows,
     frequencies,
     rank_words,
-    split_by,
     trigrams,
 )
+from tipsmith.llm.parcels import (
+    PARCELS,
+    Mail,
+    Route,
+    arrow_schema,
+    as_batch,
+    in_portions,
+    mailing_order,
+    rows_of,
+)
 from tipsmith.llm.tables import store, temporary
 
 # Counts up to this one are discounted by Good-Turing.
@@ -50,7 +62,6 @@ ADDED_COUNT = 0.1
 PARTITION_TOKENS = 1_000_000
 # In the place of u, marks the context of v alone. An unknown word is never part of a context.
 ALONE = UNKNOWN
-PARCELS = "partition long, block long, rows binary"
 SCORES = (
     "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
 )
@@ -89,6 +100,7 @@ class KatzModel:
     counts: DataFrame
     weights: DataFrame
     discounts: Discounts
+    hot: HotPairs
 
     def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """``SCORES`` of any documents; see ``fit_and_score``."""
@@ -110,17 +122,20 @@ def fit_and_score(
     ``ADDED_COUNT`` added to every count. ``n_known`` counts the tokens that occur in training.
 
     A null or empty text is just the end token. Each row counts on its own, so a repeated row is
-    learned and scored twice, and a null id is carried along. Other columns are ignored. Without
-    training rows both scores are 0, and an empty table gives an empty result.
+    learned and scored twice, and a null id is carried along. A very long text is never cut: its
+    block just grows. Other columns are ignored. Without training rows both scores are 0, and an
+    empty table gives an empty result.
     """
     with ExitStack() as scratch:
         blocks = scratch.enter_context(temporary(cut_blocks(docs, trains, block_bytes)))
         counted = scratch.enter_context(temporary(count_words(blocks)))
         words, vocabulary = frequencies(counted, partition_tokens), store(rank_words(counted))
         encoded = encode_blocks(blocks, vocabulary)
-    counts = store(_count_trigrams(encoded, words))
+    hot = find_hot_pairs(encoded, words)
+    counts = store(_count_trigrams(encoded, words, hot))
     discounts = _discounts(counts, words)
-    model = KatzModel(vocabulary, counts, store(_backoff_weights(counts, discounts)), discounts)
+    weights = store(_backoff_weights(counts, discounts, hot))
+    model = KatzModel(vocabulary, counts, weights, discounts, hot)
     return model, _score(model, encoded)
 
 
@@ -139,30 +154,42 @@ def good_turing_losses(n_with_count: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.where(usable, losses, RESERVE), [RESERVE]])
 
 
-def _count_trigrams(encoded: DataFrame, words: Frequencies) -> DataFrame:
+def _bigrams(table: list[np.ndarray], hot: HotPairs) -> tuple[np.ndarray, ...]:
+    """A partition's v, w and whole counts, which of these it stands for, and each trigram's pair."""
+    v, w, u, count = table
+    (v, w), pair = distinct_in_order([v, w])
+    counts, own = np.bincount(pair, count).astype(np.int64), np.ones(len(v), bool)
+    rows, places = hot.find(v, w)
+    counts[rows] = hot.counts[places]
+    own[rows] = u[np.searchsorted(pair, rows)] == hot.least_u[places]
+    return v, w, counts, own, pair
+
+
+def _count_trigrams(encoded: DataFrame, words: Frequencies, hot: HotPairs) -> DataFrame:
+    route = Route(encoded.count(), words.n_partitions, rising=2)
+
     def send(block: dict) -> Iterator[tuple]:
         u, v, w, offsets = trigrams(block)
         training = np.repeat(block["trains"], np.diff(offsets))
         (v, w, u), places = distinct_rows([v[training], w[training], u[training]])
-        columns = [v, w, u, np.bincount(places)]
-        for partition, rows in split_by(words.partition(v, w)):
-            yield partition, block["block"], pack([column[rows] for column in columns], 2)
+        homes = words.partition(v, hot.salt(v, w, u))
+        return route.send(Mail.addressed(block["block"], homes, [v, w, u, np.bincount(places)]))
 
     def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = (unpack(rows) for batch in batches for rows in batch["rows"].to_pylist())
-        v, w, u, count = _added_up(parcels, 3, words.partition_tokens)
-        bigram_counts = np.bincount(distinct_in_order([v, w])[1], count).astype(np.int64)
+        v, w, u, count = _added_up(_received(batches), 3, words.partition_tokens)
+        _, _, bigram_counts, own, _ = _bigrams([v, w, u, count], hot)
         yield pa.record_batch(
             {
                 "partition": [key[0].as_py()],
                 "rows": [pack([v, w, u, count], 2)],
-                "n_bigrams": [_counts_of_counts(bigram_counts)],
+                "n_bigrams": [_counts_of_counts(bigram_counts[own])],
                 "n_trigrams": [_counts_of_counts(count)],
             }
         )
 
     schema = "partition long, rows binary, n_bigrams array<long>, n_trigrams array<long>"
-    return _flat_map(encoded, send, PARCELS).groupBy("partition").applyInArrow(merge, schema)
+    parcels = route.delivered(_flat_map(encoded, send))
+    return parcels.groupBy("bucket").applyInArrow(merge, schema)
 
 
 def _discounts(counts: DataFrame, words: Frequencies) -> Discounts:
@@ -173,105 +200,94 @@ def _discounts(counts: DataFrame, words: Frequencies) -> Discounts:
     return Discounts(words, tuple(map(good_turing_losses, (unigrams, bigrams, trigram_counts))))
 
 
-def _backoff_weights(counts: DataFrame, discounts: Discounts) -> DataFrame:
+def _backoff_weights(counts: DataFrame, discounts: Discounts, hot: HotPairs) -> DataFrame:
     """Per context, the probability that discounts free, over what its unseen words have below."""
     words = discounts.words
+    route = Route(words.n_partitions, words.n_partitions, rising=2)
 
     def send(table: dict) -> Iterator[tuple]:
         v, w, u, count = unpack(table["rows"])
-        (pair_v, pair_w), pair = distinct_in_order([v, w])
-        pair_count = np.bincount(pair, count).astype(np.int64)
-        below = (discounts.kept(2, pair_count) / words.count(pair_v))[pair]
+        *bigrams, own, pair = _bigrams([v, w, u, count], hot)
+        below = (discounts.kept(2, bigrams[2]) / words.count(bigrams[0]))[pair]
+        pair_v, pair_w, pair_count = (column[own] for column in bigrams)
         alone = np.full(len(pair_v), ALONE)
         parts = (
             [v, u, count, discounts.loss(3, count), below],
             [pair_v, alone, pair_count, discounts.loss(2, pair_count), discounts.unigram(pair_w)],
         )
-        v, u, total, freed, below = _added_up(parts, 2, words.partition_tokens)
-        for partition, rows in split_by(words.partition(v, u)):
-            contexts = pack([v[rows], u[rows], total[rows]], 2)
-            yield partition, contexts, np.stack([freed[rows], below[rows]]).tobytes()
+        sums = _added_up(parts, 2, words.partition_tokens)
+        return route.send(Mail.addressed(table["partition"], words.partition(*sums[:2]), sums))
 
     def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = (
-            [*unpack(parcel["rows"]), *np.frombuffer(parcel["masses"]).reshape(2, -1)]
-            for batch in batches
-            for parcel in batch.to_pylist()
-        )
-        v, u, total, freed, below = _added_up(parcels, 2, words.partition_tokens)
+        v, u, total, freed, below = _added_up(_received(batches), 2, words.partition_tokens)
         alphas = freed / total / (1 - below)
         row = {"partition": key[0].as_py(), "rows": pack([v, u], 2), "alphas": alphas.tobytes()}
         yield pa.RecordBatch.from_pylist([row])
 
-    partial = _flat_map(counts, send, "partition long, rows binary, masses binary")
+    parcels = route.delivered(_flat_map(counts, send))
     schema = "partition long, rows binary, alphas binary"
-    return partial.groupBy("partition").applyInArrow(merge, schema)
+    return parcels.groupBy("bucket").applyInArrow(merge, schema)
 
 
 def _score(model: KatzModel, encoded: DataFrame) -> DataFrame:
     """Fetch each block's counts, then the weights of the contexts it backs off from, and add up."""
-    discounts, words = model.discounts, model.discounts.words
+    discounts, words, hot = model.discounts, model.discounts.words, model.hot
+    there = Route(encoded.count(), words.n_partitions)
+    in_order, back = replace(there, rising=2), Route(there.n_receivers, there.n_senders)
 
     def ask_counts(block: dict) -> Iterator[tuple]:
         u, v, w, _ = trigrams(block)
-        (v, w, u), _ = distinct_rows([v, w, u])
-        for partition, rows in split_by(words.partition(v, w)):
-            yield partition, block["block"], pack([v[rows], w[rows], u[rows]], 2)
+        asked, _ = distinct_rows([v, w, u])
+        homes = words.partition(asked[0], hot.salt(*asked))
+        return in_order.send(Mail.addressed(block["block"], homes, asked))
 
-    def give_counts(table: dict | None, wanted: list[np.ndarray]) -> list[np.ndarray]:
+    def give_counts(table: dict | None, asked: Mail) -> Iterator[tuple]:
         v, w, u, count = unpack(table["rows"]) if table else np.zeros((4, 0), np.int64)
         pairs, pair = distinct_in_order([v, w])
         pair_count = np.bincount(pair, count).astype(np.int64)
-        wanted_pair = find_rows(wanted[:2], pairs)
-        return [
-            np.append(count, 0)[find_rows([wanted_pair, wanted[2]], [pair, u])],
-            np.append(pair_count, 0)[wanted_pair],
-        ]
+        wanted_pair = find_rows(asked.columns[:2], pairs)
+        wanted = find_rows([wanted_pair, asked.columns[2]], [pair, u])
+        found = [np.append(count, 0)[wanted], np.append(pair_count, 0)[wanted_pair]]
+        return back.send(asked.answered(found))
 
-    def evaluate(block: dict, answers: list[dict]) -> Iterator[tuple]:
+    def evaluate(block: dict, answers: Mail) -> Iterator[tuple]:
         u, v, w, offsets = trigrams(block)
-        (asked_v, asked_w, _), places = distinct_rows([v, w, u])
-        found = np.zeros((2, len(asked_v)), np.int64)
-        by_partition = {answer["partition"]: answer["rows"] for answer in answers}
-        for partition, rows in split_by(words.partition(asked_v, asked_w)):
-            found[:, rows] = unpack(by_partition[partition])
-        yield from _evaluate_block(block, (u, v, w), offsets, *found[:, places], discounts)
-
-    def give_weights(table: dict | None, parcels: list[dict]) -> Iterator[tuple]:
-        if table and parcels:
-            *contexts, row = map(np.concatenate, zip(*(unpack(one["rows"]) for one in parcels)))
+        asked, places = distinct_rows([v, w, u])
+        found = np.empty((2, len(asked[0])), np.int64)
+        order = mailing_order(words.partition(asked[0], hot.salt(*asked)))
+        found[0][order], found[1][order] = answers.columns
+        rows, hot_places = hot.find(*asked[:2])
+        found[1][rows] = hot.counts[hot_places]
+        counts = found[0][places], found[1][places]
+        totals, contexts = _evaluate_block(block, (u, v, w), offsets, *counts, discounts)
+        yield block["block"], None, None, None, totals, None
+        homes = words.partition(*contexts[:2])
+        yield from there.send(Mail.addressed(block["block"], homes, contexts))
+
+    def give_weights(table: dict | None, asked: Mail) -> Iterator[tuple]:
+        if table:
+            *contexts, row = asked.columns
             places = find_rows(contexts, unpack(table["rows"]))
-            logs = np.append(np.log10(np.frombuffer(table["alphas"])), 0)[places]
-            sizes = [parcel["size"] for parcel in parcels]
-            for parcel, stop in zip(parcels, np.cumsum(sizes)):
-                own = slice(stop - parcel["size"], stop)
-                rows, place = np.unique(row[own], return_inverse=True)
-                yield parcel["block"], pack([rows], 1), np.bincount(place, logs[own]).tobytes()
-
-    def finish(block: dict, backoffs: list[dict]) -> Iterator[tuple]:
+            logs = np.log10(np.append(np.frombuffer(table["alphas"]), 1)[places])
+            (blocks, rows), text = distinct_rows([np.repeat(asked.senders, asked.sizes), row])
+            sums = [rows, np.bincount(text, logs)]
+            yield from back.send(Mail.addressed(table["bucket"], blocks, sums))
+
+    def finish(block: dict, backoffs: Mail | None) -> Iterator[tuple]:
         totals = pa.ipc.open_stream(block["rows"]).read_all()
-        score = totals["score"].to_numpy().copy()
-        for backoff in sorted(backoffs, key=lambda one: (one["rows"], one["logs"])):
-            score[unpack(backoff["rows"])[0]] += np.frombuffer(backoff["logs"])
+        score = totals["score"].to_numpy()
+        if backoffs:
+            score = score + np.bincount(*backoffs.columns, minlength=len(score))
         yield from zip(*totals.drop_columns("score").to_pydict().values(), score.tolist())
 
-    def answer(table: dict | None, parcels: list[dict]) -> Iterator[tuple]:
-        if parcels:
-            asked = [unpack(parcel["rows"]) for parcel in parcels]
-            found = give_counts(table, list(map(np.concatenate, zip(*asked))))
-            stops = np.cumsum([len(columns[0]) for columns in asked])[:-1]
-            for parcel, *columns in zip(parcels, *(np.split(one, stops) for one in found)):
-                yield parcel["partition"], parcel["block"], pack(columns)
-
-    asked = _flat_map(encoded, ask_counts, PARCELS)
-    with temporary(_meet(model.counts, asked, "partition", answer, PARCELS)) as answers:
-        evaluated = store(_meet(encoded, answers, "block", evaluate, f"{PARCELS}, size long"))
-    totals, backing_off = (
-        evaluated.where(F.col("partition").isNull() == flag) for flag in (True, False)
-    )
-    schema = "block long, rows binary, logs binary"
-    backoffs = store(_meet(model.weights, backing_off, "partition", give_weights, schema))
-    return _meet(totals, backoffs, "block", finish, SCORES)
+    asked = in_order.delivered(_flat_map(encoded, ask_counts))
+    answers = _served(model.counts.select("partition", "rows"), asked, give_counts)
+    with temporary(back.delivered(answers)) as stored:
+        evaluated = store(_with_answers(encoded, stored, evaluate, PARCELS))
+    totals = evaluated.where("size IS NULL").selectExpr("bucket AS block", "rows")
+    backing_off = there.delivered(evaluated.where("size IS NOT NULL"))
+    backoffs = store(back.delivered(_served(model.weights, backing_off, give_weights)))
+    return _with_answers(totals, backoffs, finish, SCORES)
 
 
 def _evaluate_block(
@@ -281,8 +297,8 @@ def _evaluate_block(
     trigram_count: np.ndarray,
     bigram_count: np.ndarray,
     discounts: Discounts,
-) -> Iterator[tuple]:
-    """A row without a partition with the texts' totals, then the contexts whose alphas they lack."""
+) -> tuple[bytes, list[np.ndarray]]:
+    """The texts' totals as an Arrow stream, and v, u and the text for each alpha that they lack."""
     (u, v, w), words = tokens, discounts.words
     unigram_count = words.count(w)
     # A token's context is the n-gram that ended with the token before it.
@@ -316,12 +332,8 @@ def _evaluate_block(
     sink, table = pa.BufferOutputStream(), pa.table(totals)
     with pa.ipc.new_stream(sink, table.schema) as writer:
         writer.write_table(table)
-    yield None, block["block"], sink.getvalue().to_pybytes(), len(table)
-
     v, u, token = np.concatenate(backed_off, axis=1)
-    row = np.searchsorted(offsets, token, side="right") - 1
-    for partition, own in split_by(words.partition(v, u)):
-        yield partition, block["block"], pack([v[own], u[own], row[own]]), len(own)
+    return sink.getvalue().to_pybytes(), [v, u, np.searchsorted(offsets, token, side="right") - 1]
 
 
 def _counts_of_counts(counts: np.ndarray, times: np.ndarray | None = None) -> np.ndarray:
@@ -346,38 +358,49 @@ def _added_up(parts: Iterable[list[np.ndarray]], n_keys: int, at_once: int) -> l
     return merged(pending)
 
 
-def _as_table(rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+def _received(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    return (mail.columns for mail in in_portions(rows_of(batches)))
 
 
-def _flat_map(df: DataFrame, expand: Callable[[dict], Iterator[tuple]], schema: str) -> DataFrame:
-    """The rows that ``expand`` makes of each row, which is a block or a partition."""
-    arrow_schema = _arrow_schema(schema)
+def _flat_map(df: DataFrame, send: Callable[[dict], Iterator[tuple]]) -> DataFrame:
+    """The parcels that ``send`` makes of each row, which is a block or a partition."""
+    schema = arrow_schema(PARCELS)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield from _as_table(expand(row), arrow_schema).to_batches()
+        return (as_batch(send(row), schema) for row in rows_of(batches))
 
-    return df.mapInArrow(apply, schema)
+    return df.mapInArrow(apply, PARCELS)
 
 
-def _meet(
-    owners: DataFrame,
-    parcels: DataFrame,
-    key: str,
-    handle: Callable[[dict | None, list[dict]], Iterator[tuple]],
-    schema: str,
+def _served(
+    tables: DataFrame, parcels: DataFrame, answer: Callable[[dict | None, Mail], Iterator[tuple]]
 ) -> DataFrame:
-    """The rows that ``handle`` makes of each key's one row of ``owners`` and its parcels."""
-    arrow_schema = _arrow_schema(schema)
+    """The parcels with which each partition's table answers, a portion of its questions at a time."""
+    schema = arrow_schema(PARCELS)
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby(rows_of(batches), itemgetter("bucket")):
+            first = next(rows)
+            table, asked = (None, chain([first], rows)) if first["size"] else (first, rows)
+            yield from (as_batch(answer(table, mail), schema) for mail in in_portions(asked))
+
+    # A table has no size, which sorts it before its parcels.
+    both = tables.withColumnRenamed("partition", "bucket").unionByName(parcels, True)
+    return both.repartition("bucket").sortWithinPartitions("bucket", "size").mapInArrow(serve, PARCELS)
 
-    def apply(owner: pa.Table, received: pa.Table) -> pa.Table:
-        rows = handle(next(iter(owner.to_pylist()), None), received.to_pylist())
-        return _as_table(rows, arrow_schema)
 
-    return owners.groupBy(key).cogroup(parcels.groupBy(key)).applyInArrow(apply, schema)
+def _with_answers(
+    blocks: DataFrame,
+    parcels: DataFrame,
+    handle: Callable[[dict, Mail | None], Iterator[tuple]],
+    schema: str,
+) -> DataFrame:
+    """What ``handle`` makes of each block and its answers, which are no more than its tokens."""
+    result = arrow_schema(schema)
 
+    def apply(block: pa.Table, received: pa.Table) -> pa.Table:
+        answers = Mail.opened(received.to_pylist()) if len(received) else None
+        rows = handle(block.to_pylist()[0], answers and answers.sorted_by(answers.senders))
+        return pa.table(as_batch(rows, result))
 
-def _arrow_schema(schema: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(schema))
+    return blocks.groupBy("block").cogroup(parcels.groupBy("bucket")).applyInArrow(apply, schema)

@@ -23,6 +23,7 @@ from tipsmith.llm.batches import (
     split_words,
     unpack,
 )
+from tipsmith.llm.parcels import rows_of
 from tipsmith.llm.tables import store
 from tipsmith.llm.text import text_or_empty
 from tipsmith.operators.ranking import running_totals
@@ -32,6 +33,7 @@ BLOCK_BYTES = 8 * 2**20
 END_WORD = ""
 # The ids of that token and of any unknown word. Known words follow.
 END, UNKNOWN, FIRST_WORD = 0, 1, 2
+MAX_HOT_PAIRS = 100_000
 BLOCK = "block long, doc_ids array<long>, trains array<boolean>, sizes binary, tokens binary"
 
 
@@ -48,6 +50,10 @@ class Frequencies:
     def n_tokens(self) -> int:
         return int(self.counts @ self.n_ids)
 
+    @property
+    def n_partitions(self) -> int:
+        return self.n_tokens // self.partition_tokens + 1
+
     def count(self, ids: np.ndarray) -> np.ndarray:
         return self.counts[self._runs(ids)]
 
@@ -73,6 +79,52 @@ class Frequencies:
         return runs
 
 
+@dataclass(frozen=True)
+class HotPairs:
+    """The pairs v w, in order, that are too frequent for one partition.
+
+    Their trigrams are spread by u, so their ``counts`` are kept here. The partition that holds the
+    trigram with a pair's ``least_u`` stands for the pair itself.
+    """
+
+    v: np.ndarray
+    w: np.ndarray
+    counts: np.ndarray
+    least_u: np.ndarray
+
+    def find(self, v: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the given pairs are hot, and their places here."""
+        rows = np.flatnonzero((v <= self.v.max(initial=-1)) & (w <= self.w.max(initial=-1)))
+        places = find_rows([v[rows], w[rows]], [self.v, self.w])
+        return rows[places >= 0], places[places >= 0]
+
+    def salt(self, v: np.ndarray, w: np.ndarray, u: np.ndarray) -> np.ndarray:
+        """What spreads the trigrams of a frequent v over its partitions."""
+        (rows, _), salt = self.find(v, w), w.copy()
+        salt[rows] += u[rows]
+        return salt
+
+
+def find_hot_pairs(encoded: DataFrame, words: Frequencies) -> HotPairs:
+    """Count the training pairs of frequent words. At most ``MAX_HOT_PAIRS`` can be hot."""
+    most = max(words.partition_tokens // 4, words.n_tokens // MAX_HOT_PAIRS)
+    first_rare = FIRST_WORD + words.n_ids[FIRST_WORD:] @ (words.counts[FIRST_WORD:] > most)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in rows_of(batches):
+            u, v, w, offsets = trigrams(block)
+            training = np.repeat(block["trains"], np.diff(offsets))
+            own = np.flatnonzero(training & (v < first_rare) & (w < first_rare))
+            (v, w), pair = distinct_rows([v[own], w[own]])
+            least = np.full(len(v), u.max())
+            np.minimum.at(least, pair, u[own])
+            yield pa.record_batch({"v": v, "w": w, "n": np.bincount(pair), "u": least})
+
+    pairs = encoded.mapInArrow(count, "v long, w long, n long, u long").groupBy("v", "w")
+    hot = pairs.agg(F.sum("n").alias("n"), F.min("u")).where(F.col("n") > most).collect()
+    return HotPairs(*np.array(sorted(hot), np.int64).reshape(-1, 4).T)
+
+
 def cut_blocks(docs: DataFrame, trains: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``BLOCK`` rows whose tokens are places in the block's own ``words``, with training ``counts``."""
 
@@ -185,13 +237,6 @@ def find_rows(wanted: Sequence[np.ndarray], table: Sequence[np.ndarray]) -> np.n
     return np.where(listed[places] == sought, places, -1)
 
 
-def split_by(partitions: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each partition in rising order, with the places of its rows in their given order."""
-    order = np.sort(partitions << 32 | np.arange(len(partitions)))
-    for part in np.split(order, np.flatnonzero(np.diff(order >> 32)) + 1) if len(order) else ():
-        yield int(part[0] >> 32), part & (2**32 - 1)
-
-
 def _row_order(columns: Sequence[np.ndarray]) -> np.ndarray:
     """The order of rows of numbers from 0 up, the first column foremost.
 
