@@ -12,6 +12,7 @@ from tests.support import assert_same_rows
 from tipsmith.llm import line_dedup, queries, tables
 from tipsmith.llm.line_dedup import OUTPUTS, dedup_lines
 from tipsmith.llm.line_likeness import BLOCK_BITS, Likeness, similar, sketch_lines
+from tipsmith.llm.text import plain_text
 from tipsmith.sources.inputs import local_table
 
 WIDER = Likeness(blocks=16, voters=3, max_differing=0.3)
@@ -114,6 +115,7 @@ def test_a_wider_search_agrees_with_comparing_all_pairs(spark, data_dir):
 
 def test_odd_rows_and_a_large_group_of_variants(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "LINES_PER_TILE", 7)
+    monkeypatch.setattr(line_dedup, "FEW_PAIRS_PER_LINE", 0)
     monkeypatch.setattr(tables, "MAX_BROADCAST_ENTRIES", 0)
     line = corpus.prose(0, 90)
     shuffled = " ".join(sorted(line.split()))
@@ -185,6 +187,13 @@ def test_each_block_is_the_simhash_of_the_features_after_its_point(spark):
         assert list(row.sketch) == [len(row.line), *fingerprint(row.line)]
 
 
+def test_lines_are_normalized_to_their_letters_and_digits(spark):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices("aZ é\u0301\t,.|7日😀\U00020000\u00a0 ", k=12)) for _ in range(500)]
+    found = local_table(spark, zip(texts), "text string").select(plain_text(F.col("text"))).collect()
+    assert found == [(" ".join(plainly.plain_words(text)),) for text in texts]
+
+
 def test_the_bit_distance_follows_the_similarity():
     assert [Likeness(one).max_distance for one in (1, 0.9, 0.8, 0.5)] == [0, 55, 78, 128]
     with pytest.raises(ValueError, match="odd voters"):

@@ -31,8 +31,10 @@ PLACE = (*IDENTITY, "line_number")
 DIGEST = ("digest_high", "digest_low")
 OUTPUTS = ("n_lines", "removed_lines")
 LINES_PER_TILE = 1000
-# So many times a block's lines meet just one of them, before those still apart meet all.
+# Up to so many times a block's lines meet just one of them, before those still apart meet all.
 LEADER_ROUNDS = 2
+# With no more pairs than this per line left to try, another such round would cost more than it saves.
+FEW_PAIRS_PER_LINE = 64
 
 
 def repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -139,15 +141,18 @@ def _connect(lines: DataFrame, likeness: Likeness, scratch: Store) -> DataFrame:
     components = alone.select("node", "component").limit(0)
     for number in range(LEADER_ROUNDS + 1):
         blocks = scratch(_mixed_blocks(members))
-        n_blocks = blocks.count()
+        pairs_left = F.sum((F.col("size") - F.col("largest.n")) * F.col("size").cast("double"))
+        n_blocks, per_line = blocks.agg(F.count("*"), pairs_left / F.sum("size")).first()
         if not n_blocks:
             break
+        last = number == LEADER_ROUNDS or (number > 0 and per_line <= FEW_PAIRS_PER_LINE)
         members = members.join(sized(blocks, n_blocks), "block")
-        pairs = scratch(_close_pairs(members, likeness, leader_only=number < LEADER_ROUNDS))
+        pairs = scratch(_close_pairs(members, likeness, leader_only=not last))
         merges = connected_components(_verified(pairs, lines, likeness, scratch), scratch)
         components = scratch(merge_further(components, merges).union(merges).distinct())
-        if number < LEADER_ROUNDS:
-            members = scratch(_without_leaders(members, merges))
+        if last:
+            break
+        members = scratch(_without_leaders(members, merges))
     return components
 
 

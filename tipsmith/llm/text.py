@@ -7,8 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-# Anything but spaces, letters, digits and accents. The usual cases come first, for speed.
-PUNCTUATION = r"[^a-z \p{L}\p{N}\p{M}]"
+# Anything but spaces, letters, digits and accents. The first class rules out most characters by one
+# lookup. The letter beyond 16 bits makes Java look behind by whole code points.
+PUNCTUATION = rf"[^{ascii_lowercase} ](?<![\p{{L}}\p{{N}}\p{{M}}{chr(0x10400)}])"
 # The columns that tell documents apart even where ids are null or used twice.
 IDENTITY = ("doc_id", "text_hash")
 
