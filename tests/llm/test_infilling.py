@@ -69,7 +69,8 @@ def test_every_boundary_is_found_exactly(spark):
     rows = [(seed, mixed_scripts(seed, seed)) for seed in range(12)]
     index = F.col("boundaries")
     offsets = F.transform(F.sequence(F.lit(0), n_units(index)), lambda n: byte_offset(index, n))
-    for text, found in index_boundaries(corpus.frame(spark, rows)).select("text", offsets).collect():
+    indexed = index_boundaries(corpus.frame(spark, rows))
+    for text, found in indexed.select("text", offsets).collect():
         assert found == list(accumulate((len(char.encode()) for char in text), initial=0))
 
 

@@ -122,8 +122,8 @@ def test_parcels_grow_in_proportion_to_senders_and_receivers(spark, n):
     delivered = route.delivered(spark.createDataFrame(table)).toArrow().to_pylist()
     assert max(len(table), len(delivered)) <= 6 * n
     mail = parcels.Mail.opened(delivered)
-    assert mail.receivers.tolist() == [one["bucket"] for one in delivered for _ in range(one["size"])]
-    expected = [(sender, receiver, sender + receiver) for sender in range(n) for receiver in range(n)]
+    assert list(mail.receivers) == [one["bucket"] for one in delivered for _ in range(one["size"])]
+    expected = [(a, b, a + b) for a in range(n) for b in range(n)]
     assert sorted(zip(mail.senders, mail.receivers, *mail.columns)) == expected
 
 

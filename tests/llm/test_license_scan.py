@@ -65,18 +65,19 @@ def test_the_query_finds_what_comparing_every_template_finds(spark, larger_dir):
 
 
 def gnu_header(title, version):
-    return f"""# This file is part of Frobnicate. Frobnicate is free software: you can redistribute it
+    return f"""# This file is part of Frob. Frob is free software: you can redistribute it
         # and/or modify it under the terms of the {title} as published by the Free Software
-        # Foundation, either version {version} of the License, or (at your option) any later version.
-        # Frobnicate is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+        # Foundation, either version {version} of the License, or (at your option) any later
+        # version.
+        # Frob is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
         # without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
         # See the {title} for more details. You should have received a copy of the {title} along
-        # with Frobnicate. If not, see <https://www.gnu.org/licenses/>."""
+        # with Frob. If not, see <https://www.gnu.org/licenses/>."""
 
 
 def test_standard_notices_give_just_their_own_license(spark):
     # The programs and their owners are made up.
-    bsd = """Copyright (c) 2020 Example Ltd. All rights reserved. Redistribution and use in source and
+    bsd = """Copyright 2020 Example Ltd. All rights reserved. Redistribution and use in source and
         binary forms, with or without modification, are permitted provided that the following
         conditions are met: * Redistributions of source code must retain the above copyright notice,
         this list of conditions and the following disclaimer. * Redistributions in binary form must
@@ -100,7 +101,7 @@ def test_standard_notices_give_just_their_own_license(spark):
         "Photo: CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
         "// SPDX-License-Identifier: MIT": ["MIT"],
         "// SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
-        "(c) Example. All rights reserved.\nSPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
+        "(c) 2020. All rights reserved.\nSPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
         "(c) Example. All rights reserved.": ["Proprietary"],
         "Released under the MIT License. CC BY 4.0": ["CC-BY-4.0", "MIT"],
         f"{affero}\nSPDX-License-Identifier: GPL-3.0-only": ["AGPL-3.0", "GPL-3.0"],

@@ -98,8 +98,8 @@ def fewest_sequences(pieces, capacity, room=0):
     options = []
     for length in set(pieces):
         at, fits = pieces.index(length), length <= room
-        left = (room if fits else capacity) - length
-        options.append((not fits) + fewest_sequences(pieces[:at] + pieces[at + 1 :], capacity, left))
+        others, left = pieces[:at] + pieces[at + 1 :], (room if fits else capacity) - length
+        options.append((not fits) + fewest_sequences(others, capacity, left))
     return min(options, default=0)
 
 

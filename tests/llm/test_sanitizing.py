@@ -44,8 +44,8 @@ def identifiers(text):
 
 def terms(text):
     """Each term with its span, and whether it is clear of all identifiers."""
-    spans = identifiers(text)
-    for m in re.finditer(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text.translate(plainly.LOWER)):
+    spans, lowered = identifiers(text), text.translate(plainly.LOWER)
+    for m in re.finditer(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lowered):
         yield m[0], *m.span(), all(m.end() <= start or end <= m.start() for _, start, end in spans)
 
 
@@ -59,7 +59,8 @@ def disclosures(texts, policy=Policy()):
             before = [one for one in own if one[2] <= start][-policy.window :]
             after = [one for one in own if one[1] >= end][: policy.window]
             near = {at: term for term, at, _, clear in before + after if clear}
-            entity = text[start:end].lower() if kind != "phone" else re.sub(r"\D", "", text[start:end])
+            value = text[start:end].lower()
+            entity = re.sub(r"\D", "", value) if kind in ("card", "phone") else value
             for at, term in near.items():
                 contexts[entity].setdefault((row, at), (term, tuple(near.values())))
 
@@ -84,7 +85,7 @@ def disclosures(texts, policy=Policy()):
 
 
 def all_spans(text, risky):
-    more = (("term", start, end) for term, start, end, clear in terms(text) if clear and term in risky)
+    more = (("term", *span) for term, *span, clear in terms(text) if clear and term in risky)
     return sorted([*identifiers(text), *more], key=lambda span: span[1])
 
 
@@ -105,7 +106,8 @@ def test_the_query_agrees_with_the_patterns_and_with_counting_in_lists(spark, la
 
 
 def test_the_linear_searches_find_what_the_patterns_find():
-    pieces = [*"@@..-+ ()_aé", "x.y", "1", "25", "256", "007", "1.2.3", "4111111111111111", "+1 555"]
+    pieces = [*"@@..-+ ()_aé", "x.y", "1", "25", "256", "007", "1.2.3", "+1 555"]
+    pieces.append("4111111111111111")
     draw, kinds = random.Random(0), Counter()
     for _ in range(20_000):
         text = "".join(draw.choices(pieces, k=draw.randrange(16)))
@@ -120,8 +122,8 @@ def planted():
     """An address that comes with two rare words, and a number that comes in copies of one text."""
     rows = [(i, corpus.prose(i, 150)) for i in range(40)]
     rows += [
-        (50 + i, f"{corpus.prose(50 + i, 30)} Kaloquist, zebrine {name}@mail.example {corpus.prose(i, 9)}")
-        for i, name in enumerate(["ann", "Ann", "ANN", "ann", "ann", "ann"])
+        (i, f"{corpus.prose(i, 30)} Kaloquist, zebrine {name}@a.example {corpus.prose(i - 50, 9)}")
+        for i, name in enumerate(["ann", "Ann", "ANN", "ann", "ann", "ann"], 50)
     ]
     rows += [(60 + i, "only quokka knows +1 (555) 010-9999") for i in range(6)]
     return [*rows, (70, "é😀 ask kaloquist."), (71, "call +4222222222222 or 10.0.0.1")]
@@ -160,7 +162,8 @@ def test_names_are_protected_and_a_taxonomy_generalizes(spark):
     def broader(term):
         return F.array(F.when(term.isin("lunazol", "aspirin"), "medicine"))
 
-    docs, policy = corpus.frame(spark, rows), Policy(names=["moon fever"], window=2, broader=broader)
+    docs = corpus.frame(spark, rows)
+    policy = Policy(names=["moon fever"], window=2, broader=broader)
     found = sanitize(docs, learn_disclosures(docs, policy), policy).where("doc_id = 30").first()
     assert found.sanitized == f"{corpus.prose(0, 5)} [name]  medicine"
 

@@ -1,9 +1,9 @@
 """Learning from a corpus which terms give protected entities away.
 
 Masking an address is not enough if a word that always comes with it stays. Following Sánchez and
-Batet (C-sanitized, 2016), a term t discloses an entity c if PMI(c; t) >= IC(c) / strictness: reading
-t then tells nearly as much as reading c. The probabilities are shares of the corpus's word positions,
-where a position belongs to c if it lies near a mention of c.
+Batet (C-sanitized, 2016), a term t discloses an entity c if PMI(c; t) >= IC(c) / strictness:
+reading t then tells nearly as much as reading c. The probabilities are shares of the corpus's word
+positions, where a position belongs to c if it lies near a mention of c.
 
 Only the windows around mentions make pairs, so their number is linear in the corpus. Entities
 travel as hashes, and no table here holds an identifier's own value as a key.
@@ -89,7 +89,9 @@ def term_hash(term: str) -> int:
     return int.from_bytes(xxhash.xxh64_digest(term.encode().lower(), 42), signed=True)
 
 
-def terms_around(text: str, mentions: Sequence[Mention]) -> tuple[list[re.Match | None], list[range]]:
+def terms_around(
+    text: str, mentions: Sequence[Mention]
+) -> tuple[list[re.Match | None], list[range]]:
     """A text's terms, with None for those that a mention touches, and each mention's places."""
     terms = list(TERM.finditer(text))
     places = [

@@ -155,7 +155,7 @@ def good_turing_losses(n_with_count: np.ndarray) -> np.ndarray:
 
 
 def _bigrams(table: list[np.ndarray], hot: HotPairs) -> tuple[np.ndarray, ...]:
-    """A partition's v, w and whole counts, which of these it stands for, and each trigram's pair."""
+    """A partition's v, w and whole counts, which it stands for, and each trigram's pair."""
     v, w, u, count = table
     (v, w), pair = distinct_in_order([v, w])
     counts, own = np.bincount(pair, count).astype(np.int64), np.ones(len(v), bool)
@@ -304,7 +304,8 @@ def _evaluate_block(
     # A token's context is the n-gram that ended with the token before it.
     pair_total, word_total = np.roll(bigram_count, 1), np.roll(unigram_count, 1)
     pair_total[offsets[:-1]] = words.counts[END]
-    levels = {3: (trigram_count, pair_total, u), 2: (bigram_count, word_total, np.full_like(u, ALONE))}
+    alone = np.full_like(u, ALONE)
+    levels = {3: (trigram_count, pair_total, u), 2: (bigram_count, word_total, alone)}
     backed_off = []
 
     def probability(order: int, at: np.ndarray) -> np.ndarray:
@@ -375,7 +376,7 @@ def _flat_map(df: DataFrame, send: Callable[[dict], Iterator[tuple]]) -> DataFra
 def _served(
     tables: DataFrame, parcels: DataFrame, answer: Callable[[dict | None, Mail], Iterator[tuple]]
 ) -> DataFrame:
-    """The parcels with which each partition's table answers, a portion of its questions at a time."""
+    """The parcels with which each partition's table answers its questions, a portion at a time."""
     schema = arrow_schema(PARCELS)
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -386,7 +387,8 @@ def _served(
 
     # A table has no size, which sorts it before its parcels.
     both = tables.withColumnRenamed("partition", "bucket").unionByName(parcels, True)
-    return both.repartition("bucket").sortWithinPartitions("bucket", "size").mapInArrow(serve, PARCELS)
+    in_order = both.repartition("bucket").sortWithinPartitions("bucket", "size")
+    return in_order.mapInArrow(serve, PARCELS)
 
 
 def _with_answers(

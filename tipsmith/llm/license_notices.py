@@ -9,12 +9,13 @@ RESERVED = "All rights reserved."
 # The first and the remaining paragraphs of the GNU licenses' notice.
 GNU_GRANT = """
     This {work} is free software: you can redistribute it and/or modify it under the terms of the
-    {title} as published by the Free Software Foundation, either version {version} of the License, or
-    (at your option) any later version."""
+    {title} as published by the Free Software Foundation, either version {version} of the License,
+    or (at your option) any later version."""
 GNU_DISCLAIMER = """
     This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
-    even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {title}
-    for more details. You should have received a copy of the {title} along with this {work}."""
+    even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the
+    {title} for more details. You should have received a copy of the {title} along with this
+    {work}."""
 
 # The parts of the BSD licenses.
 BSD_GRANT = """
@@ -47,11 +48,16 @@ APACHE_NOTICE = """
     in compliance with the License. You may obtain a copy of the License at
     http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
     writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
-    WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
-    language governing permissions and limitations under the License."""
+    WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+    specific language governing permissions and limitations under the License."""
 
 # The elements of the Creative Commons licenses, and the six combinations of them.
-CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+CC_ELEMENTS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 CC_CODES = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
 
 

@@ -33,7 +33,7 @@ OUTPUTS = ("n_lines", "removed_lines")
 LINES_PER_TILE = 1000
 # Up to so many times a block's lines meet just one of them, before those still apart meet all.
 LEADER_ROUNDS = 2
-# With no more pairs than this per line left to try, another such round would cost more than it saves.
+# With so few pairs per line left to try, another such round would cost more than it saves.
 FEW_PAIRS_PER_LINE = 64
 
 

@@ -54,7 +54,7 @@ def build_manifest(
 ) -> Manifest:
     """Commit to rows that have a ``leaf`` digest. Drop the texts first: every column is carried.
 
-    A group's leaves ascend by ``key``, and the subroots by ``group``, with null first in both. While
+    Leaves ascend by ``key``, and the subroots by ``group``, both with null first. While
     several nodes remain, every run of ``arity`` becomes its digest, and so does a shorter last run.
     The rows get ``subroot``, ``root`` and ``proof``, which replace columns of the same names.
 

@@ -126,7 +126,7 @@ def find_hot_pairs(encoded: DataFrame, words: Frequencies) -> HotPairs:
 
 
 def cut_blocks(docs: DataFrame, trains: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``BLOCK`` rows whose tokens are places in the block's own ``words``, with training ``counts``."""
+    """``BLOCK`` rows whose tokens are places in their own ``words``, with training ``counts``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, chunk in numbered_chunks(batches, block_bytes):

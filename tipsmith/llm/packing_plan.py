@@ -66,12 +66,14 @@ def solve_program(demand: np.ndarray, gap: float = GAP) -> Amounts:
         amounts, prices = _reweighted(amounts, prices, demand)
         best = min(best, _exact_cover(amounts, demand), key=lambda cover: sum(cover.values()))
         amounts = {one: n for one, n in amounts.items() if n > LEAVING_SHARE * _most(one, demand)}
-    if sum(best.values()) > (1 + gap) * bound:
-        log.warning("The packing program stopped at %f, above its bound %f.", sum(best.values()), bound)
+    if (total := sum(best.values())) > (1 + gap) * bound:
+        log.warning("The packing program stopped at %f, above its bound %f.", total, bound)
     return best
 
 
-def _reweighted(amounts: Amounts, prices: np.ndarray, demand: np.ndarray) -> tuple[Amounts, np.ndarray]:
+def _reweighted(
+    amounts: Amounts, prices: np.ndarray, demand: np.ndarray
+) -> tuple[Amounts, np.ndarray]:
     """Multiplicative updates of both sides, for a fixed set of configurations.
 
     An amount grows with its configuration's worth over that of a sequence, which is 1. A price

@@ -94,7 +94,9 @@ class Route:
         return self.fan_out**hop >= self.n_receivers
 
     def _parcels(self, mail: Mail, origin: int, hop: int) -> Iterator[tuple]:
-        buckets = mail.receivers if self._arrives(hop) else _mixed(mail.receivers) % self.fan_out**hop
+        buckets = mail.receivers
+        if not self._arrives(hop):
+            buckets = _mixed(buckets) % self.fan_out**hop
         if len(np.unique(buckets)) < len(buckets):
             mail, buckets = mail.sorted_by(buckets), np.sort(buckets)
         runs = np.column_stack([mail.senders, mail.receivers, mail.sizes]).astype("<i8")

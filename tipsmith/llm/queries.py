@@ -178,7 +178,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each document is cut for fill-in-the-middle, with digests of the output and its undoing."""
+    """Each document's fill-in-the-middle cuts, and digests of the output and the restored text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     restored = infilling.restored(F.col("output"), F.col("form"))
     return infilling.fill_in_middle(infilling.index_boundaries(docs)).select(

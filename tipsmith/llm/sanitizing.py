@@ -29,9 +29,9 @@ MAX_FILTER_WORDS = 2**21
 
 
 def sanitize(docs: DataFrame, disclosures: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Every row with its ``spans`` and its ``sanitized`` text, which replace columns of those names.
+    """Every row with its ``spans`` and ``sanitized`` text, which replace columns of those names.
 
-    A span has a ``kind``, its ``start`` and exclusive ``end`` in code points, and a ``replacement``:
+    A span has a ``kind``, a ``start`` and exclusive ``end`` in code points, and a ``replacement``:
     a mask such as ``[email]``, a broader term, or nothing. Spans ascend by start, and then in the
     order of the kinds. Overlapping ones are masked together. A disclosing term is replaced wherever
     it occurs, since it points to its entity even in a text that does not mention it.

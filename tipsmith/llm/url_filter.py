@@ -130,13 +130,13 @@ def filter_urls(
     for place, index in enumerate(lists):
         found.append(f"found_{place}")
         rows = _with_best_entry(rows, index, place, found[-1])
-    unlisted = F.struct(F.expr("string(NULL) AS rule"), F.expr("int(NULL) AS list"), _verdict(default))
+    unlisted = _finding(F.expr("string(NULL)"), F.expr("int(NULL)"), F.lit(default))
     judged = rows.withColumn("found", F.coalesce(*found, unlisted))
     return judged.select("row.*", "host", "path", "found.*")
 
 
-def _verdict(verdict: str | Column) -> Column:
-    return F.lit(verdict).alias("verdict")
+def _finding(rule: Column, place: Column, verdict: Column) -> Column:
+    return F.struct(rule.alias("rule"), place.alias("list"), verdict.alias("verdict"))
 
 
 def _with_best_entry(rows: DataFrame, index: DigestIndex, place: int, out: str) -> DataFrame:
@@ -156,8 +156,7 @@ def _with_best_entry(rows: DataFrame, index: DigestIndex, place: int, out: str)
         return F.transform(F.filter(lengths, lambda length: length <= F.length("path")), ranked)
 
     def described(entry: Column) -> Column:
-        verdict = _verdict(F.lit(list(VERDICTS))[entry["code"]])
-        return F.struct(entry["key"].alias("rule"), F.lit(place).alias("list"), verdict)
+        return _finding(entry["key"], F.lit(place), F.lit(list(VERDICTS))[entry["code"]])
 
     candidates = F.sort_array(F.flatten(F.transform("listed", under)), asc=False)["key"]
     rows = _with_listed(_with_listed(rows, index, domains), index, candidates)
