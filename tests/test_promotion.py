@@ -41,7 +41,7 @@ def test_the_decisions_agree_with_a_plain_fit_per_month(spark, request, tables):
     assert found == sorted(found)
 
 
-def test_a_stop_or_a_new_month_leaves_earlier_decisions_alone(spark, tmp_path, odd_dir, monkeypatch):
+def test_a_stop_or_a_new_month_leaves_past_decisions_alone(spark, tmp_path, odd_dir, monkeypatch):
     rows = [*made_up.random_trips(900, MONTHS), made_up.trip(7, MONTHS[1], tolls=None)]
     trips, initial = made_up.frame(spark, rows, LANDED), read_models(spark, odd_dir)
     at_once, stepwise = (Lake(spark, str(tmp_path / name)) for name in ("at_once", "stepwise"))

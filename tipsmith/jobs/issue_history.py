@@ -3,8 +3,8 @@
     raw/issue_history/<write>/month=2022-03/issue=2022-04-11T09-30-00/part-*.parquet
     raw/issue_history/<write>/_SUCCESS
 
-Each write gets a folder of its own, and counts once Spark has put its success marker there. There is
-no other record to keep, so nothing is moved, rewritten or removed, and any number of jobs may write
+Each write gets its own folder, and counts once Spark has put its success marker there. No other
+record is kept, so nothing is moved, rewritten or removed, and any number of jobs may write
 at once. A past training run's input is found again by reading the zone as of that run's time.
 """
 
@@ -67,7 +67,7 @@ def publish_issues(lake: Lake, delivered: DataFrame) -> list[Issue]:
 
 
 def stored_issues(lake: Lake) -> list[Issue]:
-    """The finished issues, by month and time. Of two writes of one issue, the same always counts."""
+    """The finished issues, by month and time. Of two writes of an issue, only one counts."""
     files, issues = Files(lake.spark, lake.root), {}
     for marker in files.matching(f"{_root(lake)}/*/_SUCCESS"):
         for path in files.matching(marker.removesuffix("_SUCCESS") + "month=*/issue=*"):
@@ -85,7 +85,7 @@ def current_issues(issues: Iterable[Issue], as_of: datetime | None) -> list[Issu
 def read_as_of(
     lake: Lake, as_of: datetime | None = datetime.max, months: Sequence[str] | None = None
 ) -> DataFrame:
-    """The cleaned trips as they stood at a time, by default now. No other issue's files are read."""
+    """The cleaned trips as they stood at a time, by default now. No other issue is opened."""
     issues = (one for one in stored_issues(lake) if months is None or one.month in months)
     return _read(lake, current_issues(issues, as_of)).drop(ISSUED_AT)
 
@@ -137,8 +137,10 @@ def _root(lake: Lake) -> str:
 
 
 def _parsed(label: str) -> datetime | None:
+    if label == FIRST_ISSUE:
+        return None
     date, _, time = label.partition("T")
-    return None if label == FIRST_ISSUE else datetime.fromisoformat(f"{date} {time.replace('-', ':')}")
+    return datetime.fromisoformat(f"{date} {time.replace('-', ':')}")
 
 
 def _rank(time: datetime | None) -> tuple[bool, datetime]:

@@ -74,7 +74,8 @@ class Registry:
         won = [month for month in decided if decided[month].notes.get("promoted")]
         if won := [month for month in won if before is None or month < before]:
             return self.load(self.candidates, max(won))
-        return self.load(self.initial, *self.initial.keys()) if self.initial.keys() else (None, None)
+        tags = self.initial.keys()
+        return self.load(self.initial, tags[0]) if tags else (None, None)
 
     def load(self, table: Table, key: str) -> tuple[str, TipModel]:
         if table.path(key) not in self._loaded:
@@ -129,7 +130,8 @@ def _set_aside_unusable(lake: Lake, table: Table, months: Sequence[str]) -> None
     if not months:
         return
     rows = unusable_rows(lake.cleaned.read(months), STANDARD_FEATURES)
-    stored = dict.fromkeys(months, Dataset.empty(rows)) | table.append_by(rows, F.col(MONTH), months)
+    stored = dict.fromkeys(months, Dataset.empty(rows))
+    stored |= table.append_by(rows, F.col(MONTH), months)
     counts = dict(table.read_datasets(stored.values()).groupBy(MONTH).count().collect())
     table.commit({month: one.noting(rows=counts.get(month, 0)) for month, one in stored.items()})
     log.info("Unusable rows that were set aside, by month: %s", counts)
@@ -151,7 +153,8 @@ def _fit_and_score(lake: Lake, registry: Registry, months: Sequence[str], penalt
 
     def stage(month: str) -> tuple[Dataset, Dataset]:
         fit = fits[months.index(month)]
-        model = registry.candidates.stage(to_table(lake.spark, {model_tag(month): fit.model}), month)
+        weights = to_table(lake.spark, {model_tag(month): fit.model})
+        model = registry.candidates.stage(weights, month)
         _, test = train_test_split(_usable(lake, [month]))
         scores = registry.results.stage(score(fit.model, test), month)
         n_test, rmse, *_ = regression_metrics(registry.results.read_datasets([scores])).first()

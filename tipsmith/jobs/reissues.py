@@ -49,8 +49,8 @@ def stage_issues(table: Table, reissued: DataFrame, in_pieces: bool = False) ->
         for month, issued in latest_issues(reissued).items()
         if month not in stored or issued > stored[month] or (in_pieces and issued == stored[month])
     }
-    replacing = {m: issued for m, issued in wanted.items() if m in table and issued != stored.get(m)}
-    adding = {month: issued for month, issued in wanted.items() if month not in replacing}
+    replacing = {m: at for m, at in wanted.items() if m in table and at != stored.get(m)}
+    adding = {m: at for m, at in wanted.items() if m not in replacing}
     staged, key = {}, F.col(MONTH)
     if adding:
         staged |= table.append_by(clean_trips(rows_of_issues(reissued, adding)), key, adding)

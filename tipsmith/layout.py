@@ -50,8 +50,13 @@ CALENDAR_FIELDS = tuple(f"{end}_{part}" for end in TRIP_ENDS for part in CALENDA
 WEEKEND_FLAGS = tuple(f"{end}_weekend" for end in TRIP_ENDS)
 
 # How many rides ended lately in a trip's zone and along its route, and how they were tipped.
-HISTORY_FEATURES = tuple(
-    name.format(of) for of in ("zone", "route") for name in ("n_{}", "{}_mean_tips", "{}_tipped_share")
+HISTORY_FEATURES = (
+    "n_zone",
+    "zone_mean_tips",
+    "zone_tipped_share",
+    "n_route",
+    "route_mean_tips",
+    "route_tipped_share",
 )
 
 # The inputs of the small tip model whose coefficients a person can read.

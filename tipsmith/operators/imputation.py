@@ -55,8 +55,8 @@ def fill_gaps(df: DataFrame, medians: DataFrame, keys: Sequence[str]) -> DataFra
     by_group = medians.where(_has_all(keys)).select(*keys, F.struct(*names).alias("_medians"))
 
     def filled(name: str) -> Column:
-        last_resort = F.lit(overall[name] or 0).cast(df.schema[name].dataType)
-        return F.coalesce(F.when(is_finite(name), F.col(name)), F.col("_medians")[name], last_resort)
+        fallback = F.lit(overall[name] or 0).cast(df.schema[name].dataType)
+        return F.coalesce(F.when(is_finite(name), F.col(name)), F.col("_medians")[name], fallback)
 
     gaps = F.array_remove(F.array(*(F.when(is_finite(n), "").otherwise(n) for n in names)), "")
     changes = {name: filled(name) for name in names} | {FILLED: gaps}

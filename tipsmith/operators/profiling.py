@@ -74,8 +74,8 @@ def summary_stats(
     """Per group and column: counts, and the moments, range and quartiles of its finite numbers.
 
     Text and time columns have only ``n_rows`` and ``n_null``. ``text_range`` adds ``min_text`` and
-    ``max_text``, the first and last of a text column's values by code point. The quartiles come from
-    a sketch, made in the same scan as the rest, unless ``exact`` ones are asked for.
+    ``max_text``, the first and last of a text column's values by code point. The quartiles come
+    from a sketch, made in the same scan as the rest, unless ``exact`` ones are asked for.
     """
     names = [name for name in df.columns if name not in by] if names is None else names
     numeric = [name for name in columns_of_type(df, NUMERIC_TYPES) if name in names]
@@ -121,7 +121,7 @@ def summary_stats(
 def sampled_profile(
     df: DataFrame, names: Sequence[str] | None = None, share: float = 0.25, seed: int = 42
 ) -> DataFrame:
-    """``summary_stats`` of a sample. For a Parquet table that is one scan, and no row is shuffled."""
+    """``summary_stats`` of a sample. For a Parquet table that is one scan, which shuffles no row."""
     columns = df if names is None else df.select(*map(quoted, names))
     return summary_stats(sample_rows(columns, share, seed))
 

@@ -52,7 +52,9 @@ def sample_rows(
         return sample_by_value(df, share, seed)
 
 
-def sample_by_value(df: DataFrame, share: float = SAMPLE_SHARE, seed: int = SAMPLE_SEED) -> DataFrame:
+def sample_by_value(
+    df: DataFrame, share: float = SAMPLE_SHARE, seed: int = SAMPLE_SEED
+) -> DataFrame:
     """Each row with chance ``share``, whatever the order of the rows or their division into files.
 
     A much repeated row neither floods the sample nor vanishes from it. That takes counting its

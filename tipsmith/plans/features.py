@@ -52,7 +52,7 @@ def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed trip with its gaps filled from the training data's routes, and its prediction."""
+    """Every landed trip with its gaps filled by its route's medians, and its prediction."""
     lake = Lake.scratch(spark)
     imputation.learn_fill_values(lake, read_table(spark, data_dir, "cleaned_trips"))
     trips = clean_trips(widen(read_table(spark, data_dir, "trips"), LANDED))

@@ -161,8 +161,9 @@ class Table:
         grown = {}
         for found in possible_keys():
             earlier = self.datasets.get(found, Dataset("", [], schema))
-            if (writes := self._writes_in(self.name(found))) != earlier.writes:
-                grown[found] = Dataset(self.name(found), writes, earlier.schema, None, earlier.notes)
+            folder = self.name(found)
+            if (writes := self._writes_in(folder)) != earlier.writes:
+                grown[found] = Dataset(folder, writes, earlier.schema, notes=earlier.notes)
         if None in grown or any(dataset.schema != schema for dataset in grown.values()):
             self.withdraw(grown)
             raise SchemaError(f"Some rows for {root} have a null key, or not their key's columns.")
@@ -193,8 +194,9 @@ class Table:
             earlier = datasets.pop(key, None)
             if dataset:
                 datasets[key] = replace(dataset, version=dataset.version or number)
-            if not dataset or not dataset.writes or dataset.waiting:
-                replaced[key] = earlier.writes if earlier else []
+            old, new = (set(one.writes if one else ()) for one in (earlier, dataset))
+            if old - new or (dataset and dataset.waiting):
+                replaced[key] = sorted(old - new)
         marker = {
             "number": number,
             "partition": self.partition,
@@ -266,8 +268,8 @@ class Table:
         return f"{area}/{self.prefix}/{batch}/{named_like.rpartition('/')[2]}".rstrip("/")
 
     def _retire(self, name: str) -> None:
-        if self._files.exists(f"{self.zone}/{name}"):
-            self._files.move(f"{self.zone}/{name}", f"{self.zone}/{self._new_folder(RETIRED, name)}")
+        if self._files.exists(path := f"{self.zone}/{name}"):
+            self._files.move(path, f"{self.zone}/{self._new_folder(RETIRED, name)}")
 
 
 def _write_of(file_name: str) -> str:
