@@ -63,12 +63,18 @@ class Frequencies:
         The words' occurrences are laid end to end and cut evenly. A frequent word is spread over
         its stretch by the hash of ``salt``, and any other stays in one piece.
         """
+        origins = offsets_of(self.counts * self.n_ids)[:-1] - self.first_ids * self.counts
         run = self._runs(word)
-        count = self.counts[run]
-        before = offsets_of(self.counts * self.n_ids)[run] + (word - self.first_ids[run]) * count
-        share = (salt.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) / 2.0**64
-        spread = np.where(4 * count > self.partition_tokens, share * count, 0).astype(np.int64)
-        return (before + spread) // self.partition_tokens
+        count = self.counts.take(run)
+        frequent = np.flatnonzero(count > self.partition_tokens // 4)
+        share = (salt[frequent].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) / 2.0**64
+        spread = (share * count[frequent]).astype(np.int64)
+        # These arrays are long, so the rest is done in place.
+        position = np.multiply(count, word, out=count)
+        position += origins.take(run)
+        position[frequent] += spread
+        position //= self.partition_tokens
+        return position
 
     def _runs(self, ids: np.ndarray) -> np.ndarray:
         """Each id's entry. Most ids are small, so a list as long as ``ids`` spares their search."""
@@ -100,7 +106,8 @@ class HotPairs:
 
     def salt(self, v: np.ndarray, w: np.ndarray, u: np.ndarray) -> np.ndarray:
         """What spreads the trigrams of a frequent v over its partitions."""
-        (rows, _), salt = self.find(v, w), w.copy()
+        rows, _ = self.find(v, w)
+        salt = w.copy() if len(rows) else w
         salt[rows] += u[rows]
         return salt
 
@@ -205,12 +212,12 @@ def trigrams(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
 def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct rows in order, and for each given row its place among them."""
     order = _row_order(columns)
-    ordered = [column[order] for column in columns]
+    ordered = [column.take(order) for column in columns]
     opens = _opens(ordered)
     places = np.empty(len(order), np.int64)
     places[order] = np.cumsum(opens) - 1
     firsts = np.flatnonzero(opens)
-    return [column[firsts] for column in ordered], places
+    return [column.take(firsts) for column in ordered], places
 
 
 def distinct_in_order(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
@@ -231,7 +238,8 @@ def find_rows(wanted: Sequence[np.ndarray], table: Sequence[np.ndarray]) -> np.n
         width = int(column.max()).bit_length()
         if int(keys.max()).bit_length() + width > 63:
             keys = distinct_rows([keys])[1]
-        keys = keys << width | column
+        keys <<= width
+        keys |= column
     listed, sought = np.append(keys[:size], -1), keys[size:]
     places = np.searchsorted(listed[:-1], sought)
     return np.where(listed[places] == sought, places, -1)
@@ -258,11 +266,11 @@ def _row_order(columns: Sequence[np.ndarray]) -> np.ndarray:
             column = column >> taken if left else column
     order = places
     for digit in digits:
-        keys = digit if order is places else digit[order]
+        keys = digit if order is places else digit.take(order)
         keys |= places
         keys.sort()
         keys &= 2**place_bits - 1
-        order = keys if order is places else order[keys]
+        order = keys if order is places else order.take(keys)
     return order
 
 

@@ -37,9 +37,10 @@ class Mail:
     def addressed(cls, sender: int, receivers: np.ndarray, columns: Sequence[np.ndarray]) -> "Mail":
         """From one sender to each row's receiver. The rows come to lie in ``mailing_order``."""
         order = mailing_order(receivers)
-        firsts = np.flatnonzero(np.diff(receivers[order], prepend=-1))
-        runs = np.full(len(firsts), sender), receivers[order[firsts]]
-        return cls(*runs, np.diff(firsts, append=len(order)), [one[order] for one in columns])
+        receivers, *columns = (column.take(order) for column in (receivers, *columns))
+        firsts = np.flatnonzero(np.append(len(order) > 0, receivers[1:] != receivers[:-1]))
+        sizes = np.diff(firsts, append=len(order))
+        return cls(np.full(len(firsts), sender), receivers[firsts], sizes, columns)
 
     @classmethod
     def opened(cls, parcels: Sequence[dict]) -> "Mail":
@@ -112,10 +113,9 @@ class Route:
 
 def mailing_order(receivers: np.ndarray) -> np.ndarray:
     """The rows' places by rising receiver, and otherwise in their given order."""
-    bits = len(receivers).bit_length()
-    if int(receivers.max(initial=0)).bit_length() + bits > 63:
-        return np.argsort(receivers, kind="stable")
-    return np.sort(receivers << bits | np.arange(len(receivers))) & (2**bits - 1)
+    # NumPy sorts numbers of up to 16 bits by counting.
+    narrowest = np.min_scalar_type(receivers.max(initial=0))
+    return np.argsort(receivers.astype(narrowest), kind="stable")
 
 
 def in_portions(parcels: Iterable[dict]) -> Iterator[Mail]:
