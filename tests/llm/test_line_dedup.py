@@ -188,8 +188,8 @@ def test_each_block_is_the_simhash_of_the_features_after_its_point(spark):
 
 
 def test_lines_are_normalized_to_their_letters_and_digits(spark):
-    draw = random.Random(0)
-    texts = ["".join(draw.choices("aZ é\u0301\t,.|7日😀\U00020000\u00a0 ", k=12)) for _ in range(500)]
+    draw, characters = random.Random(0), "aZ é\u0301\t,.|7日😀\U00020000\u00a0 "
+    texts = ["".join(draw.choices(characters, k=12)) for _ in range(500)]
     found = local_table(spark, zip(texts), "text string").select(plain_text(F.col("text")))
     assert found.collect() == [(" ".join(plainly.plain_words(text)),) for text in texts]
 
