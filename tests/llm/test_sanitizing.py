@@ -64,24 +64,24 @@ def disclosures(texts, policy=Policy()):
             for at, term in near.items():
                 contexts[entity].setdefault((row, at), (term, tuple(near.values())))
 
-    def share(fits):
-        n_term, best = sum(n for term, n in counts.items() if fits(term)), 0
-        for seen in contexts.values():
-            wordings = [wording for term, wording in seen.values() if fits(term)]
-            if len(set(wordings)) >= policy.min_wordings:
-                p_entity, p_term = len(seen) / counts.total(), n_term / counts.total()
-                pmi = math.log2(len(wordings) / counts.total() / (p_entity * p_term))
-                best = max(best, pmi / -math.log2(p_entity))
-        return best if best * policy.strictness >= 1 else None
-
-    def is_safe(prefix):
-        return not share(lambda other: other.startswith(prefix) and other != prefix)
-
-    repeated = (Counter(term for term, _ in seen.values()) for seen in contexts.values())
-    for term in {term for seen in repeated for term, n in seen.items() if n >= policy.min_wordings}:
-        if found := share(term.__eq__):
-            safe = (f"{term[:n]}*" for n in (4, 2, 1) if n < len(term) and is_safe(term[:n]))
-            yield term, found, next(safe, None)
+    def with_prefixes(term):
+        return [term, *(f"{term[:n]}*" for n in (4, 2, 1) if n < len(term))]
+
+    total, shares = counts.total(), Counter()
+    n_of = Counter(name for term in counts.elements() for name in with_prefixes(term))
+    for seen in contexts.values():
+        wordings = defaultdict(list)
+        for term, wording in seen.values():
+            for name in with_prefixes(term):
+                wordings[name].append(wording)
+        for name, own in wordings.items():
+            if len(set(own)) >= policy.min_wordings or len(own) == n_of[name]:
+                p_entity, p_name, p_both = len(seen) / total, n_of[name] / total, len(own) / total
+                share = math.log2(p_both / (p_entity * p_name)) / -math.log2(p_entity)
+                shares[name] = max(shares[name], share)
+    unsafe = {name for name, share in shares.items() if share * policy.strictness >= 1}
+    for term in unsafe & counts.keys():
+        yield term, shares[term], next((n for n in with_prefixes(term) if n not in unsafe), None)
 
 
 def all_spans(text, risky):
@@ -96,9 +96,11 @@ def listed(spans):
 def test_the_query_agrees_with_the_patterns_and_with_counting_in_lists(spark, larger_dir):
     rows = corpus.given(larger_dir)
     risky = {term for term, *_ in disclosures([text for _, text in rows])}
+    assert risky
     expected = []
     for doc_id, text in rows:
         base = identifiers(text)
+        assert base or not all_spans(text, risky)
         counts = (sum(span[0] == kind for span in base) for kind in PATTERNS)
         digest = sha256(listed(base).encode()).hexdigest()
         expected.append((doc_id, *counts, digest, listed(all_spans(text, risky))))
@@ -126,6 +128,7 @@ def planted():
         for i, name in enumerate(["ann", "Ann", "ANN", "ann", "ann", "ann"], 50)
     ]
     rows += [(60 + i, "only quokka knows +1 (555) 010-9999") for i in range(6)]
+    rows.append((69, "only who knows may call or ask"))
     return [*rows, (70, "é😀 ask kaloquist."), (71, "call +4222222222222 or 10.0.0.1")]
 
 
@@ -139,17 +142,18 @@ def test_disclosing_terms_are_generalized_or_removed_everywhere(spark, monkeypat
     docs = corpus.frame(spark, rows)
     learned, expected = learn_disclosures(docs), list(disclosures([text or "" for _, text in rows]))
     assert_same_rows(learned.collect(), expected)
-    assert {term: new for term, _, new in expected} == {"kaloquist": "kalo*", "zebrine": None}
+    risky = {term: new for term, _, new in expected}
+    assert risky == {"kaloquist": "kalo*", "zebrine": None, "quokka": None}
 
     result = sanitize(docs, learned)
     found = result.collect()
     assert_same_rows(
         [(row.doc_id, [span[:3] for span in row.spans]) for row in found],
-        [(doc_id, all_spans(text or "", {"kaloquist", "zebrine"})) for doc_id, text in rows],
+        [(doc_id, all_spans(text or "", risky)) for doc_id, text in rows],
     )
     texts = {row.doc_id: row.sanitized for row in found}
     assert " kalo*,  [email] " in texts[50]
-    assert texts[60] == "only quokka knows [phone]"
+    assert texts[60] == "only  knows [phone]"
     assert (texts[70], texts[71]) == ("é😀 ask kalo*.", "call [phone] or [ip]")
     assert all(row.sanitized == (row.text or "") for row in found if not row.spans)
     corpus.assert_extras_pass(result)

@@ -44,10 +44,10 @@ class Policy:
     """What is protected, and what counts as giving it away.
 
     Every e-mail address, IP address, card and phone number is an entity, and so is each of the
-    ``names``. A mention's context is the ``window`` terms on either side. With a ``strictness`` of
-    1 a term must occur nowhere else; more catches looser ties. It must also be seen with the entity
-    in ``min_wordings`` different contexts, since copies of one sentence prove nothing. ``broader``
-    gives a term's generalizations, from the narrowest; nulls among them are skipped.
+    ``names``. A mention's context is the ``window`` terms on either side. A term that occurs only
+    in one entity's contexts, like a rare surname beside an address, gives it away fully. A
+    ``strictness`` above 1 also catches looser ties, if they are seen in ``min_wordings`` different
+    contexts. ``broader`` gives a term's generalizations, from the narrowest; nulls are skipped.
     """
 
     names: Sequence[str] = ()
@@ -158,7 +158,6 @@ def _disclosing(
         by_class(contexts)
         .groupBy("entity", "term")
         .agg(F.count("*").alias("n_both"), F.count_distinct("wording").alias("n_wordings"))
-        .where(F.col("n_wordings") >= policy.min_wordings)
     )
 
     def totals(table: DataFrame, key: str, total: Column) -> DataFrame:
@@ -171,8 +170,10 @@ def _disclosing(
     n_positions = float(vocabulary.agg(F.sum("n_term")).first()[0] or 0)
     information = F.log2(n_positions / F.col("n_entity"))
     pmi = information + F.log2(F.col("n_both") / F.col("n_term"))
+    attested = (F.col("n_both") == F.col("n_term")) | (F.col("n_wordings") >= policy.min_wordings)
     return (
-        counted.groupBy("term")
+        counted.where(attested)
+        .groupBy("term")
         .agg(F.max(F.try_divide(pmi, information)).alias("disclosure"))
         .where(F.col("disclosure") >= 1 / policy.strictness)
     )
