@@ -6,7 +6,7 @@ reading t then tells nearly as much as reading c. The probabilities are shares o
 positions, where a position belongs to c if it lies near a mention of c.
 
 Only the windows around mentions make pairs, so their number is linear in the corpus. Entities
-travel as hashes, and no table here holds an identifier's own value as a key.
+travel as hashes, and the tables of contexts and terms are removed afterwards.
 """
 
 import re
