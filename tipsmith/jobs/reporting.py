@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from tipsmith.jobs.cleaning import clean_months
 from tipsmith.jobs.training import TrainingReport, TrainingSettings, train_from_raw
 from tipsmith.layout import TRIP_ID
-from tipsmith.operators import reports
 from tipsmith.operators.cleaning import STANDARD, CleaningRules
+from tipsmith.operators.report_set import ReportSet
 from tipsmith.operators.sampling import sample_rows
 from tipsmith.session import side_by_side
 from tipsmith.sources.lake import TRUSTED, Lake
@@ -17,12 +17,12 @@ from tipsmith.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "tips_by_day": reports.tips_by_day,
-    "residual_histogram": reports.residual_histogram,
-    "residual_density": reports.residual_density,
-    "tip_ratio_by_day": reports.tip_ratio_by_day,
-    "actual_vs_predicted": reports.actual_vs_predicted,
+REPORTS: dict[str, Callable[[ReportSet], DataFrame]] = {
+    "tips_by_day": ReportSet.tips_by_day,
+    "residual_histogram": ReportSet.residual_histogram,
+    "residual_density": ReportSet.residual_density,
+    "tip_ratio_by_day": ReportSet.tip_ratio_by_day,
+    "actual_vs_predicted": ReportSet.actual_vs_predicted,
 }
 
 
@@ -35,15 +35,18 @@ def read_report(lake: Lake, name: str, tag: str) -> DataFrame:
 def write_reports(lake: Lake, tag: str, sample_share: float | None = None) -> list[str]:
     """Build the reports that a tag lacks from its stored test rows, and return their names.
 
-    With ``sample_share``, all but the tips by day look at a repeatable sample of the trips.
+    The reports share two scans of those rows. With ``sample_share``, all but the tips by day look
+    at a repeatable sample of the trips, which takes a third.
     """
     scored = lake.test_results.read([tag])
-    sampled = scored if sample_share is None else sample_rows(scored, sample_share, key=TRIP_ID)
+    whole = sampled = ReportSet(scored)
+    if sample_share is not None:
+        sampled = ReportSet(sample_rows(scored, sample_share, key=TRIP_ID))
     tables = {name: _report_table(lake, name) for name in REPORTS}
 
     def write(name: str) -> str:
-        rows = scored if name == "tips_by_day" else sampled
-        return tables[name].create(REPORTS[name](rows).coalesce(1), tag)
+        report = REPORTS[name](whole if name == "tips_by_day" else sampled)
+        return tables[name].create(report.coalesce(1), tag)
 
     missing = [name for name, table in tables.items() if tag not in table]
     for name, folder in side_by_side(lake.spark, write, missing):

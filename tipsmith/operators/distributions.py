@@ -1,15 +1,18 @@
 """Histograms, density curves and distances between distributions."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tipsmith.functions.numbers import finite, finite_sql
 from tipsmith.functions.sql_text import literal, quoted
 from tipsmith.operators.columns import COLUMN_NAME, COLUMN_NUMBER, VALUE, name_columns, stack
 from tipsmith.operators.ranking import running_totals
+from tipsmith.session import checkpoint
 from tipsmith.sources.inputs import local_table
 
 BINS = 30
@@ -19,6 +22,41 @@ DENSITY_POINTS = 200
 # density's error below 0.05% of its peak, for up to 10**12 values.
 _CELLS_PER_BANDWIDTH = 128
 _REACH = 10
+_CURVE = "point int, x double, density double, expected_trips double"
+
+Range = tuple[float, float]
+
+
+class Spread(NamedTuple):
+    """How many finite values a column has, and where they lie. The rest is None if it has none."""
+
+    n: int = 0
+    mean: float | None = None
+    variance: float | None = None
+    low: float | None = None
+    high: float | None = None
+
+    @staticmethod
+    def of(name: str) -> Column:
+        """Aggregate: a struct of the fields, in which the variance is that of the population."""
+        measures = F.count, F.avg, F.var_pop, F.min, F.max
+        return F.struct(*(measure(finite(name)) for measure in measures))
+
+    @classmethod
+    def pooled(cls, parts: Iterable["Spread"]) -> "Spread":
+        """The spread of the values of several groups together."""
+        parts = [part for part in parts if part.n]
+        if not parts:
+            return cls()
+        sizes, means, variances, lows, highs = map(np.array, zip(*parts))
+        mean = np.average(means, weights=sizes)
+        variance = np.average(variances + (means - mean) ** 2, weights=sizes)
+        return cls(int(sizes.sum()), *map(float, (mean, variance, lows.min(), highs.max())))
+
+    @property
+    def bandwidth(self) -> float:
+        """Scott's rule, from the sample's standard deviation."""
+        return math.sqrt(self.variance * (self.n / (self.n - 1))) * self.n**-0.2
 
 
 def histogram(df: DataFrame, names: Sequence[str], bins: int = BINS) -> DataFrame:
@@ -30,44 +68,18 @@ def histogram(df: DataFrame, names: Sequence[str], bins: int = BINS) -> DataFram
     extremes = df.selectExpr(
         *(f"array(min({finite_sql(name)}), max({finite_sql(name)}))" for name in names)
     ).first()
-    ranges = {
-        name: (low, high) if low < high else (low - 0.5, high + 0.5)
-        for name, (low, high) in zip(names, extremes)
-        if low is not None
-    }
-    empty_bins = local_table(
-        df.sparkSession,
-        (
-            (name, i, low + i * (high - low) / bins, low + (i + 1) * (high - low) / bins, 0)
-            for name, (low, high) in ranges.items()
-            for i in range(bins)
-        ),
-        f"{COLUMN_NAME} string, bin int, bin_lo double, bin_hi double, n_trips bigint",
-    )
+    ranges = _bin_ranges(dict(zip(names, extremes)))
+    empty_bins = _empty_bins(df.sparkSession, ranges, bins)
     if not ranges:
         return empty_bins
-
-    def bin_of(name: str) -> str:
-        low, high = map(literal, ranges[name])
-        place = f"floor(try_divide({bins} * ({quoted(name)} - {low}), {high} - {low}))"
-        return f"if({finite_sql(name)} IS NULL, NULL, int(least({place}, {bins - 1})))"
-
     counts = (
-        stack(df, [], map(bin_of, ranges))
+        stack(df, [], (_bin_of(name, ranges[name], bins) for name in ranges))
         .dropna()
         .groupBy(COLUMN_NUMBER, F.col(VALUE).alias("bin"))
         .agg(F.count("*").alias("n_trips"))
         .transform(name_columns, ranges)
     )
-    return (
-        empty_bins.unionByName(counts, allowMissingColumns=True)
-        .groupBy(COLUMN_NAME, "bin")
-        .agg(
-            F.max("bin_lo").alias("bin_lo"),
-            F.max("bin_hi").alias("bin_hi"),
-            F.sum("n_trips").alias("n_trips"),
-        )
-    )
+    return _filled(empty_bins, counts)
 
 
 def density_curve(
@@ -79,42 +91,32 @@ def density_curve(
     into narrow cells, and each cell adds only to the points near it, so the work per row does not
     depend on ``points``. No rows with fewer than two distinct values.
     """
-    values = df.select(finite(name).alias(VALUE)).dropna()
-    n, deviation, low, high = values.agg(
-        F.count(VALUE), F.stddev_samp(VALUE), F.min(VALUE), F.max(VALUE)
-    ).first()
-    if n < 2 or low == high:
-        schema = "point int, x double, density double, expected_trips double"
-        return local_table(df.sparkSession, [], schema)
-
-    bandwidth, step = deviation * n**-0.2, (high - low) / (points - 1)
-    cells = (
-        values.select((F.col(VALUE) - low).alias("offset"))
-        .groupBy(F.floor(F.col("offset") * (_CELLS_PER_BANDWIDTH / bandwidth)))
-        .agg(F.count("*").alias("count"), F.avg("offset").alias("center"))
-    )
-    center, reach = F.col("center"), _REACH * bandwidth
-    nearby = F.sequence(
-        F.greatest(F.floor((center - reach) / step), F.lit(0)),
-        F.least(F.ceil((center + reach) / step), F.lit(points - 1)),
-    )
-    distance = (F.col("point") * step - center) / bandwidth
-    kernels = cells.withColumn("point", F.explode(nearby)).select(
-        "point", (F.col("count") * F.exp(distance * distance / -2)).alias("mass")
-    )
-    every_point = df.sparkSession.range(points, numPartitions=1).selectExpr("id", "0D")
-    density = F.sum("mass") / (n * bandwidth * math.sqrt(2 * math.pi))
-    return (
-        kernels.union(every_point)
-        .groupBy(F.col("point").cast("int").alias("point"))
-        .agg(density.alias("density"))
-        .select(
-            "point",
-            (low + F.col("point") * step).alias("x"),
-            "density",
-            (F.col("density") * (n * (high - low) / bins)).alias("expected_trips"),
-        )
-    )
+    spread = Spread(*df.agg(Spread.of(name)).first()[0])
+    if spread.low == spread.high:
+        return local_table(df.sparkSession, [], _CURVE)
+    return _smoothed(_cells(df, name, spread), spread, points, bins)
+
+
+def histogram_with_density(
+    df: DataFrame, name: str, spread: Spread, points: int = DENSITY_POINTS, bins: int = BINS
+) -> tuple[DataFrame, DataFrame]:
+    """``histogram`` and ``density_curve`` of a column whose ``spread`` is known, in one scan.
+
+    The density's cells are also cut at the edges of the bins, so their counts add up exactly.
+    """
+    spark, ranges = df.sparkSession, _bin_ranges({name: (spread.low, spread.high)})
+    empty_bins, curve = _empty_bins(spark, ranges, bins), local_table(spark, [], _CURVE)
+    if not ranges:
+        return empty_bins, curve
+    own_bin = F.expr(_bin_of(VALUE, ranges[name], bins)).alias("bin")
+    if spread.low == spread.high:
+        only = local_table(spark, [(spread.low, spread.n)], f"{VALUE} double, count bigint")
+        cells = only.select(own_bin, "count")
+    else:
+        cells = checkpoint(_cells(df, name, spread, own_bin))
+        curve = _smoothed(cells, spread, points, bins)
+    counts = cells.select(F.lit(name).alias(COLUMN_NAME), "bin", F.col("count").alias("n_trips"))
+    return _filled(empty_bins, counts), curve
 
 
 def drift(current: DataFrame, training: DataFrame, names: Sequence[str], by: str) -> DataFrame:
@@ -159,3 +161,78 @@ def drift(current: DataFrame, training: DataFrame, names: Sequence[str], by: str
         .select(by, COLUMN_NUMBER, "n_values", "mean", "training_mean", "ks_distance")
         .transform(name_columns, names)
     )
+
+
+def _bin_ranges(extremes: Mapping[str, Sequence[float | None]]) -> dict[str, Range]:
+    return {
+        name: (low, high) if low < high else (low - 0.5, high + 0.5)
+        for name, (low, high) in extremes.items()
+        if low is not None
+    }
+
+
+def _bin_of(name: str, within: Range, bins: int) -> str:
+    low, high = map(literal, within)
+    place = f"floor(try_divide({bins} * ({quoted(name)} - {low}), {high} - {low}))"
+    return f"if({finite_sql(name)} IS NULL, NULL, int(least({place}, {bins - 1})))"
+
+
+def _empty_bins(spark: SparkSession, ranges: Mapping[str, Range], bins: int) -> DataFrame:
+    return local_table(
+        spark,
+        (
+            (name, i, low + i * (high - low) / bins, low + (i + 1) * (high - low) / bins, 0)
+            for name, (low, high) in ranges.items()
+            for i in range(bins)
+        ),
+        f"{COLUMN_NAME} string, bin int, bin_lo double, bin_hi double, n_trips bigint",
+    )
+
+
+def _filled(empty_bins: DataFrame, counts: DataFrame) -> DataFrame:
+    return (
+        empty_bins.unionByName(counts, allowMissingColumns=True)
+        .groupBy(COLUMN_NAME, "bin")
+        .agg(
+            F.max("bin_lo").alias("bin_lo"),
+            F.max("bin_hi").alias("bin_hi"),
+            F.sum("n_trips").alias("n_trips"),
+        )
+    )
+
+
+def _cells(df: DataFrame, name: str, spread: Spread, *also_by: Column) -> DataFrame:
+    """The ``count`` of values in each narrow cell, and their ``center`` above the least value."""
+    offset = F.col(VALUE) - spread.low
+    return (
+        df.select(finite(name).alias(VALUE))
+        .dropna()
+        .groupBy(F.floor(offset * (_CELLS_PER_BANDWIDTH / spread.bandwidth)), *also_by)
+        .agg(F.count("*").alias("count"), F.avg(offset).alias("center"))
+    )
+
+
+def _smoothed(cells: DataFrame, spread: Spread, points: int, bins: int) -> DataFrame:
+    n, low, high, bandwidth = spread.n, spread.low, spread.high, spread.bandwidth
+    center, reach, step = F.col("center"), _REACH * bandwidth, (high - low) / (points - 1)
+    nearby = F.sequence(
+        F.greatest(F.floor((center - reach) / step), F.lit(0)),
+        F.least(F.ceil((center + reach) / step), F.lit(points - 1)),
+    )
+    distance = (F.col("point") * step - center) / bandwidth
+    kernels = cells.withColumn("point", F.explode(nearby)).select(
+        "point", (F.col("count") * F.exp(distance * distance / -2)).alias("mass")
+    )
+    every_point = cells.sparkSession.range(points, numPartitions=1).selectExpr("id", "0D")
+    density = F.sum("mass") / (n * bandwidth * math.sqrt(2 * math.pi))
+    return (
+        kernels.union(every_point)
+        .groupBy(F.col("point").cast("int").alias("point"))
+        .agg(density.alias("density"))
+        .select(
+            "point",
+            (low + F.col("point") * step).alias("x"),
+            "density",
+            (F.col("density") * (n * (high - low) / bins)).alias("expected_trips"),
+        )
+    )

@@ -27,6 +27,7 @@ CAPS = {FARE: 40.0, TIPS: 100.0}
 NO_MONEY = 1e-6
 
 DAY_NAME, TOTAL = "day_name", "total"
+AMOUNTS = (*CHARGES, "driver_pay", TIPS, PREDICTION, TOTAL)
 TIP_RATIOS = {"tip_ratio": TIPS, "prediction_ratio": PREDICTION}
 
 
@@ -71,8 +72,7 @@ def tips_by_day(scored: DataFrame, first_day: str = "Monday") -> DataFrame:
 
 def tip_ratio_by_day(scored: DataFrame, first_day: str = "Monday") -> DataFrame:
     """Per dropoff day: mean amounts, and the actual and predicted tip as a share of the charges."""
-    amounts = [*CHARGES, "driver_pay", TIPS, PREDICTION, TOTAL]
-    means = group_means(report_rows(scored, first_day), [DAY_NAME], amounts)
+    means = group_means(report_rows(scored, first_day), [DAY_NAME], AMOUNTS)
     return whole_week(ratio_of_means(means, TIP_RATIOS, TOTAL))
 
 

@@ -3,6 +3,8 @@
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import SparkFiles, inheritable_thread_target
@@ -62,6 +64,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def once(work: Callable[[], Result]) -> Callable[[], Result]:
+    """``work`` to be done when it is first asked for. Threads that ask meanwhile wait for it."""
+    lock, remembered = Lock(), cache(work)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> Iterator[tuple[Item, Result]]:
