@@ -5,14 +5,16 @@ from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, files_under
 from tipsmith.jobs.reissues import describe_issues
 from tipsmith.layout import CORE_FEATURES
+from tipsmith.operators.lookups import in_files_with
 from tipsmith.plans import cleaning_sql, landing_sql, reports_sql, streams_sql
 from tipsmith.plans.inputs import read_models
 from tipsmith.sources.lake import Lake
@@ -134,6 +136,43 @@ def test_scoring_neither_loses_nor_doubles_rows(spark, feed, odd_dir):
     assert_matches_sql(lake.scores.read().select(*SCORES), odd_dir, streams_sql.LANDED_TRIP_SCORES)
 
 
+def spoil_column(path, name):
+    """Corrupt one column of a test file on purpose, so that reading that column fails."""
+    group = pq.read_metadata(path).row_group(0)
+    chunk = group.column(pq.read_schema(path).get_field_index(name))
+    with open(path, "r+b") as file:
+        file.seek(chunk.dictionary_page_offset or chunk.data_page_offset)
+        file.write(bytes(chunk.total_compressed_size))
+    path.with_name(f".{path.name}.crc").unlink()
+
+
+def test_whole_rows_are_read_only_from_files_that_share_an_id_with_the_batch(feed, data_dir):
+    trips = table_of(data_dir, "trips").slice(0, 60)
+    trips = trips.set_column(0, "trip_id", pa.array(range(60), pa.int64()))
+    first, second, third = (trips.take(np.arange(start, 60, 3)) for start in range(3))
+    feed.deliver(first)
+    feed.run(ingest.start_dropping_duplicates)
+    for path in files_under(f"{feed.lake.root}/raw", "part-*.parquet"):
+        spoil_column(path, "tips")
+
+    feed.deliver(second)
+    feed.deliver(pa.concat_tables([third, second.slice(5, 3)]))
+    feed.run(ingest.start_dropping_duplicates)
+    ids = feed.reopened().distinct.read().select("trip_id").collect()
+    assert sorted(ids) == list(zip(range(60)))
+
+
+@pytest.mark.parametrize(
+    "keys, expected", [([1], {1, 7}), ([None, 3, 3], {None, 2, 3, 9}), ([5], set()), ([], set())]
+)
+def test_the_files_with_some_keys_are_found_exactly(spark, tmp_path, keys, expected):
+    for number, ids in enumerate([[1, 7], [2, None], [3, 9]]):
+        pq.write_table(pa.table({"id": ids}), tmp_path / f"{number}.parquet")
+    wanted = spark.createDataFrame(pa.table({"id": pa.array(keys, pa.int64())}))
+    found = in_files_with(spark.read.parquet(str(tmp_path)), wanted)
+    assert {row.id for row in found.collect()} == expected
+
+
 def test_hourly_totals_keep_no_state(feed, odd_dir):
     feed.deliver(table_of(odd_dir, "trips"))
     query = monitors.start_hourly_tips(feed.lake, Arrivals(str(feed.folder)))

@@ -81,3 +81,16 @@ def possibly_among(rows: DataFrame, others: DataFrame) -> DataFrame:
     words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return rows.join(F.broadcast(words), all_set, "left_semi")
+
+
+def in_files_with(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of one Parquet scan that lie in a file with any of the ``keys``. Null matches null.
+
+    The files are found by reading the key columns alone, and the result opens no others. Only their
+    names come to the driver, which has listed them all for the scan anyway.
+    """
+    file_name = stored.metadataColumn("_metadata")["file_name"]
+    located = possibly_among(stored.select(*keys.columns, file_name.alias("_file")), keys)
+    found = join_null_safe(located.distinct(), keys.distinct(), keys.columns, "left_semi")
+    names = [name for (name,) in found.select("_file").distinct().collect()]
+    return stored.where(file_name.isin(names))

@@ -19,6 +19,7 @@ from tipsmith.operators.lookups import (
     MAX_MONTHS,
     collect_at_most,
     distinct_keys,
+    in_files_with,
     join_null_safe,
     possibly_among,
 )
@@ -87,10 +88,13 @@ def start_applying_reissues(lake: Lake, arrivals: Arrivals) -> StreamingQuery:
 def _possible_copies(table: Table, batch: DataFrame) -> DataFrame:
     """The stored rows that may equal one of the batch, so that only those are shuffled.
 
-    Parquet statistics skip other ranges of ids, and a Bloom filter drops nearly all the rest.
+    Parquet statistics skip other ranges of ids. Late copies and hashed ids make those ranges wide,
+    so within them only the ids are read at first, and whole rows just from the files that share an
+    id with the batch. A Bloom filter drops nearly all the rest.
     """
     spans = batch.groupBy(MONTH).agg(F.min(TRIP_ID), F.max(TRIP_ID))
     spans = [span for span in collect_at_most(spans, MAX_MONTHS, "months") if span[0] in table]
     ranges = (F.col(TRIP_ID).between(low, high) for _, low, high in spans)
     stored = table.read(month for month, _, _ in spans)
-    return possibly_among(stored.where(reduce(or_, ranges, F.col(TRIP_ID).isNull())), batch)
+    in_range = stored.where(reduce(or_, ranges, F.col(TRIP_ID).isNull()))
+    return possibly_among(in_files_with(in_range, batch.select(TRIP_ID)), batch)
