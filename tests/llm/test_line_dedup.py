@@ -11,7 +11,7 @@ from tests.llm import corpus, plainly
 from tests.support import assert_same_rows
 from tipsmith.llm import line_dedup, queries, tables
 from tipsmith.llm.line_dedup import OUTPUTS, dedup_lines
-from tipsmith.llm.line_likeness import BLOCK_BITS, Likeness, similar, sketch_lines
+from tipsmith.llm.line_likeness import BLOCK_BITS, Likeness, fingerprint_lines, similar, sketch
 from tipsmith.llm.text import plain_text
 from tipsmith.sources.inputs import local_table
 
@@ -183,7 +183,8 @@ def test_very_long_near_copies_are_linked_without_the_quadratic_distance(spark):
 
 def test_each_block_is_the_simhash_of_the_features_after_its_point(spark):
     lines = ["a", "日本語" * 9, *(corpus.prose(seed, 1 + seed**2) for seed in range(12))]
-    for row in sketch_lines(local_table(spark, zip(lines), "line string"), Likeness()).collect():
+    found = fingerprint_lines(local_table(spark, zip(lines), "line string"), Likeness())
+    for row in found.select("line", sketch(Likeness())).collect():
         assert list(row.sketch) == [len(row.line), *fingerprint(row.line)]
 
 
@@ -219,5 +220,21 @@ def test_the_bounds_never_change_the_edit_similarity(spark):
     assert {row[2] for row in found} == {True, False}
 
 
+def test_a_common_start_and_end_never_change_the_edit_similarity(spark):
+    # Made-up lines of few letters, whose common start and end often overlap.
+    draw = random.Random(0)
+
+    def letters(most):
+        return "".join(draw.choices("aé\U00020000", k=draw.randint(0, most)))
+
+    ends = [(letters(12), f"a{letters(12)}") for _ in range(600)]
+    pairs = [tuple(f"{start}{letters(8)}{end}" for _ in range(2)) for start, end in ends]
+    pairs += [(one.replace("aa", "a a"), other) for one, other in pairs]
+    table = local_table(spark, pairs, "a string, b string")
+    found = table.select("a", "b", similar(F.col("a"), F.col("b"), 0.8)).collect()
+    assert_same_rows(found, [(a, b, bool(is_similar(a, b))) for a, b in pairs])
+    assert {row[2] for row in found} == {True, False}
+
+
 def test_without_documents(spark):
     assert dedup_lines(corpus.frame(spark, [])).collect() == []

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipsmith.llm.components import connected_components, merge_further
-from tipsmith.llm.line_likeness import Likeness, could_be_alike, similar, sketch_lines
+from tipsmith.llm.line_likeness import Likeness, could_be_alike, fingerprint_lines, similar, sketch
 from tipsmith.llm.tables import (
     QUICK_PARQUET,
     Store,
@@ -40,7 +40,7 @@ FEW_PAIRS_PER_LINE = 64
 def repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The ``PLACE`` of every line that is not the first of its group; lines count from 0."""
     with scratch_tables(QUICK_PARQUET) as scratch:
-        occurrences = scratch(_sketched_lines(docs, likeness)).where("sketch.length > 0")
+        occurrences = scratch(_occurrences(docs, likeness)).where("n_bytes > 0")
         lines = scratch(_lines_that_meet(occurrences, likeness, scratch))
         components = _connect(lines, likeness, scratch)
         linked = scratch(lines.join(sized(components), "node").select(*DIGEST, "component"))
@@ -78,25 +78,29 @@ def dedup_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     )
 
 
-def _sketched_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Per line: ``PLACE``, the normalized ``line``, its ``sketch`` and its ``DIGEST``."""
+def _occurrences(docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """Per line: ``PLACE``, the normalized ``line``, its blocks, ``DIGEST`` and own ``node``."""
     lines = F.posexplode(F.split("text", "\n")).alias("line_number", "line")
     normalized = (
         select_once(docs, *identity(), text_or_empty())
         .select(*IDENTITY, lines)
         .select(*PLACE, plain_text(F.col("line")).alias("line"))
     )
-    digest = {half: F.xxhash64(F.lit(half), "line") for half in DIGEST}
-    return sketch_lines(normalized, likeness).withColumns(digest)
+    return fingerprint_lines(normalized, likeness).select(
+        "*",
+        *(F.xxhash64(F.lit(half), "line").alias(half) for half in DIGEST),
+        F.octet_length("line").alias("n_bytes"),
+        F.monotonically_increasing_id().alias("node"),
+    )
 
 
 def _lines_that_meet(occurrences: DataFrame, likeness: Likeness, scratch: Store) -> DataFrame:
-    """The distinct lines that share ``blocks`` with others, each with a number as its ``node``.
+    """The distinct lines that share ``blocks`` with others, each as one of its occurrences.
 
     Like lines share many blocks. Of blocks with the very same members, one is enough.
     """
-    fingerprint = F.array(*(f"sketch.{name}" for name in likeness.block_names))
-    members = occurrences.select(*DIGEST, F.explode(F.array_distinct(fingerprint)).alias("block"))
+    fingerprint = F.posexplode(F.array(*likeness.block_names)).alias("number", "block")
+    members = occurrences.select(*DIGEST, "node", fingerprint)
     high, low = DIGEST
     shared = (
         members.groupBy("block")
@@ -109,13 +113,17 @@ def _lines_that_meet(occurrences: DataFrame, likeness: Likeness, scratch: Store)
         .groupBy("least", "greatest", "checksum")
         .agg(F.min("block").alias("block"))
     )
+    # Unlike a collected set, a number per block lets Spark aggregate without sorting.
+    blocks = (F.max(F.when(F.col("number") == n, F.col("block"))) for n in range(likeness.blocks))
+    distinct_blocks = F.array_distinct(F.array_compact(F.array(*blocks)))
     meeting = scratch(
         members.join(sized(scratch(shared.select("block"))), "block", "left_semi")
         .groupBy(*DIGEST)
-        .agg(F.collect_set("block").alias("blocks"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .agg(F.min("node").alias("node"), distinct_blocks.alias("blocks"))
+        .drop(*DIGEST)
     )
-    return occurrences.drop(*PLACE).join(sized(meeting), list(DIGEST)).dropDuplicates(["node"])
+    lines = occurrences.join(sized(meeting), "node")
+    return lines.select("node", *DIGEST, "line", sketch(likeness), "blocks")
 
 
 def _later_occurrences(occurrences: DataFrame, linked: DataFrame, scratch: Store) -> DataFrame:
@@ -123,7 +131,16 @@ def _later_occurrences(occurrences: DataFrame, linked: DataFrame, scratch: Store
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), *PLACE)
     unlinked = F.col("component").isNull()
     group = {half: F.when(unlinked, F.col(half)).otherwise(F.col("component")) for half in DIGEST}
-    grouped = occurrences.join(sized(linked), list(DIGEST), "left").withColumns(group)
+    # Finding a first place takes a sort, which the many lines that are alone are spared.
+    high = DIGEST[0]
+    copied = occurrences.groupBy(high).count().where("count > 1")
+    in_company = scratch(copied.select(high).union(linked.select(high)))
+    grouped = scratch(
+        occurrences.join(sized(in_company), high, "left_semi")
+        .join(sized(linked), list(DIGEST), "left")
+        .withColumns(group)
+        .select(*DIGEST, *PLACE)
+    )
     firsts = grouped.groupBy(*DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("n"))
     repeated = sized(scratch(firsts.where("n > 1").drop("n")))
     return grouped.join(repeated, list(DIGEST)).where(F.col("first") != place).select(*PLACE)

@@ -8,7 +8,7 @@ then flips bits only in the blocks where its words vote, and leaves the other bl
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -59,8 +59,8 @@ class Likeness:
         return math.floor(share * self.blocks * BLOCK_BITS)
 
 
-def sketch_lines(lines: DataFrame, likeness: Likeness) -> DataFrame:
-    """Add to each normalized ``line`` a ``sketch``: its ``length`` and its fingerprint's blocks.
+def fingerprint_lines(lines: DataFrame, likeness: Likeness) -> DataFrame:
+    """Add to each normalized ``line`` its fingerprint, as one column per block.
 
     A line with too few words to leave any out of a block, or in a script without spaces, votes by
     characters.
@@ -87,10 +87,15 @@ def sketch_lines(lines: DataFrame, likeness: Likeness) -> DataFrame:
         .withColumn("ring", F.sort_array(features))
         .withColumn("merged", F.sort_array(F.concat("ring", F.array(*points))))
         .withColumns(starts)
-        .select(*lines.columns, F.struct(F.length(line).alias("length"), *blocks).alias("sketch"))
+        .select(*lines.columns, *blocks)
     )
 
 
+def sketch(likeness: Likeness) -> Column:
+    """What ``could_be_alike`` needs of a fingerprinted line: its ``length`` and its blocks."""
+    return F.struct(F.length("line").alias("length"), *likeness.block_names).alias("sketch")
+
+
 def could_be_alike(one: str, other: str, likeness: Likeness) -> Column:
     """Whether the sketches in two columns are close enough for their lines to be compared."""
     differing = (f"bit_count({one}.{block} ^ {other}.{block})" for block in likeness.block_names)
@@ -104,16 +109,38 @@ def similar(one: Column, other: Column, min_similarity: float) -> Column:
 
     The edit distance takes quadratic time, so two bounds are tried first: it is at least the
     difference in length, and at most the edits along a greedy alignment of the words. Those settle
-    near copies of any length in linear time.
+    near copies of any length in linear time. The other pairs are compared where they differ.
     """
     allowed = _allowed_edits(F.length(one), F.length(other), min_similarity)
     return (
         F.when(F.abs(F.length(one) - F.length(other)) > allowed, False)
         .when(_edits_word_by_word(one, other, allowed) <= allowed, True)
-        .otherwise(F.call_function("levenshtein", one, other, allowed) >= 0)
+        .otherwise(_within_edits(one, other, allowed))
     )
 
 
+def _within_edits(one: Column, other: Column, allowed: Column) -> Column:
+    """Whether the edit distance is at most ``allowed``. A common start and end add nothing."""
+
+    def common(end: Callable[[Column, Column], Column], most: Column) -> Column:
+        def extend(known: Column, step: Column) -> Column:
+            tried = known + step
+            agrees = (tried <= most) & (end(one, tried) == end(other, tried))
+            return F.when(agrees, tried).otherwise(known)
+
+        return F.aggregate(F.lit([2**bit for bit in range(30, -1, -1)]), F.lit(0), extend)
+
+    def compare(start: Column, end: Column) -> Column:
+        middles = (line.substr(start + 1, F.length(line) - start - end) for line in (one, other))
+        return F.call_function("levenshtein", *middles, allowed) >= 0
+
+    def after(start: Column, shorter: Column) -> Column:
+        return let(common(F.right, shorter - start), lambda end: compare(start, end))
+
+    shorter = F.least(F.length(one), F.length(other))
+    return let(shorter, lambda most: let(common(F.left, most), lambda start: after(start, most)))
+
+
 def _allowed_edits(one: Column, other: Column, min_similarity: float) -> Column:
     return F.floor(F.greatest(one, other) * (1 - min_similarity) + 1e-9).cast("int")
 
