@@ -10,6 +10,8 @@ most words do; ``Likeness`` can search wider. Within the blocks nothing is skipp
 compared only while its two lines are not known to be connected.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -155,7 +157,7 @@ def _connect(lines: DataFrame, likeness: Likeness, scratch: Store) -> DataFrame:
     """
     alone = lines.withColumn("component", F.col("node"))
     members = alone.select(F.explode("blocks").alias("block"), "node", "component", "sketch")
-    components = alone.select("node", "component").limit(0)
+    components, tried = alone.select("node", "component").limit(0), []
     for number in range(LEADER_ROUNDS + 1):
         blocks = scratch(_mixed_blocks(members))
         pairs_left = F.sum((F.col("size") - F.col("largest.n")) * F.col("size").cast("double"))
@@ -164,7 +166,8 @@ def _connect(lines: DataFrame, likeness: Likeness, scratch: Store) -> DataFrame:
             break
         last = number == LEADER_ROUNDS or (number > 0 and per_line <= FEW_PAIRS_PER_LINE)
         members = members.join(sized(blocks, n_blocks), "block")
-        pairs = scratch(_close_pairs(members, likeness, leader_only=not last))
+        close = _close_pairs(members, likeness, leader_only=not last)
+        tried.append(pairs := scratch(reduce(_without_pairs, tried, close)))
         merges = connected_components(_verified(pairs, lines, likeness, scratch), scratch)
         components = scratch(merge_further(components, merges).union(merges).distinct())
         if last:
@@ -219,6 +222,13 @@ def _close_pairs(members: DataFrame, likeness: Likeness, leader_only: bool) -> D
     )
 
 
+def _without_pairs(pairs: DataFrame, tried: DataFrame) -> DataFrame:
+    """The pairs whose lines have not been compared already, in some other block."""
+    ends = tried.select(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
+    same = (F.col("one.node") == F.col("a")) & (F.col("other.node") == F.col("b"))
+    return pairs.join(sized(ends), same, "left_anti")
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, likeness: Likeness, scratch: Store) -> DataFrame:
     """The components a, b of the pairs whose lines have the required edit similarity."""
     ends = pairs.select(F.explode(F.array("one.node", "other.node")).alias("node"))

@@ -67,7 +67,7 @@ def fingerprint_lines(lines: DataFrame, likeness: Likeness) -> DataFrame:
     """
     line = F.col("line")
     triples = F.regexp_extract_all(F.concat(F.lit("  "), line, F.lit("  ")), F.lit("(?=(...))"), 1)
-    unspaced = F.octet_length(line) / UNSPACED_WORD_BYTES > F.size("hashes")
+    unspaced = F.octet_length(line) / UNSPACED_WORD_BYTES > F.col("n_words")
     wordless = unspaced | (F.size("distinct") <= likeness.voters) | likeness.by_characters
     features = F.when(wordless, F.array_distinct(_hashes(triples))).otherwise(F.col("distinct"))
 
@@ -83,7 +83,7 @@ def fingerprint_lines(lines: DataFrame, likeness: Likeness) -> DataFrame:
     )
     return (
         lines.withColumn("hashes", _hashes(F.split(line, " ")))
-        .withColumn("distinct", F.array_distinct("hashes"))
+        .withColumns({"distinct": F.array_distinct("hashes"), "n_words": F.size("hashes")})
         .withColumn("ring", F.sort_array(features))
         .withColumn("merged", F.sort_array(F.concat("ring", F.array(*points))))
         .withColumns(starts)
@@ -111,12 +111,16 @@ def similar(one: Column, other: Column, min_similarity: float) -> Column:
     difference in length, and at most the edits along a greedy alignment of the words. Those settle
     near copies of any length in linear time. The other pairs are compared where they differ.
     """
-    allowed = _allowed_edits(F.length(one), F.length(other), min_similarity)
-    return (
-        F.when(F.abs(F.length(one) - F.length(other)) > allowed, False)
-        .when(_edits_word_by_word(one, other, allowed) <= allowed, True)
-        .otherwise(_within_edits(one, other, allowed))
-    )
+
+    def decide(lengths: Column) -> Column:
+        allowed = _allowed_edits(lengths[0], lengths[1], min_similarity)
+        return (
+            F.when(F.abs(lengths[0] - lengths[1]) > allowed, False)
+            .when(_edits_word_by_word(one, other, allowed) <= allowed, True)
+            .otherwise(_within_edits(one, other, allowed))
+        )
+
+    return let(F.array(F.length(one), F.length(other)), decide)
 
 
 def _within_edits(one: Column, other: Column, allowed: Column) -> Column:
