@@ -220,6 +220,21 @@ def test_the_bounds_never_change_the_edit_similarity(spark):
     assert {row[2] for row in found} == {True, False}
 
 
+def test_the_last_allowed_edit_links_lines_and_one_more_does_not(spark):
+    # Made-up lines of 20 characters, which allow 4 edits.
+    line = "aaaa bbbb cc d é\U00020000éé\U00020000"
+    alike = [line.replace("aaaa", "xxxx"), line.replace("bbbb", "x"), f"{line} xxxx"]
+    alike += [line.replace("cc d", "xx y"), line.replace("cc d", "x")]
+    unlike = [line.replace("aaaa b", "xxxx x"), f"{line} xxxxx", f"{line} x x x"]
+    unlike += [line.replace("aaaa", "x").replace("d", "x"), f"{line[:15]}x", line[:14]]
+    pairs = [(line, other) for other in alike + unlike]
+    pairs += [(other, one) for one, other in pairs]
+    table = local_table(spark, pairs, "a string, b string")
+    found = table.select("a", "b", similar(F.col("a"), F.col("b"), 0.8)).collect()
+    assert_same_rows(found, [(a, b, a in alike or b in alike) for a, b in pairs])
+    assert all(is_similar(line, other) == (other in alike) for other in alike + unlike)
+
+
 def test_a_common_start_and_end_never_change_the_edit_similarity(spark):
     # Made-up lines of few letters, whose common start and end often overlap.
     draw = random.Random(0)
