@@ -165,6 +165,21 @@ def test_boosted_trees_keep_up_with_the_linear_baseline(spark, lake, larger_dir)
     assert outcome.test_errors["baseline_rmse"] == pytest.approx(rmse(linear, 0))
 
 
+def test_boosted_trees_get_every_training_row_in_bounded_shares(spark, lake, data_dir, monkeypatch):
+    monkeypatch.setattr(challengers, "TREE_ROWS_PER_TASK", 40, raising=False)
+    shares, fit = [], challengers.mllib.fit_pipeline
+
+    def counted(pipeline, rows):
+        shares.extend(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(pipeline, rows)
+
+    monkeypatch.setattr(challengers.mllib, "fit_pipeline", counted)
+    trips = spark.read.parquet(f"{data_dir}/cleaned_trips.parquet")
+    found = challengers.train_boosted_trees(lake, trips, n_trees=1).scored.toPandas()
+    assert sum(shares) == trains(found).sum() > 400
+    assert max(shares) <= 40
+
+
 def test_the_best_ridge_model_is_saved(spark, lake, data_dir, monkeypatch):
     monkeypatch.setattr(Lake, "scratch", lambda spark: lake)
     best = modeling.tune_ridge_penalty(spark, data_dir).where("is_best").first().penalty

@@ -5,6 +5,7 @@ its encodings, and stores the scored test rows under ``trusted/challenger_result
 """
 
 import logging
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -39,6 +40,8 @@ TREE_FEATURES = Features(
     (LICENSE, "pickup_zone", "pickup_hour", "pickup_day_of_week"),
     tuple(name for name in MEASURES if name != TIPS),
 )
+# MLlib's trees keep 4 bytes per row and indicator, some 60 times what the row takes in Parquet.
+TREE_ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -107,7 +110,8 @@ def train_boosted_trees(
         minInstancesPerNode=20,
         seed=SPLIT_SEED,
     )
-    model = _fit_and_save(lake, train_test_split(rows)[0], TREE_FEATURES, trees, tag)
+    training = _dealt_for_trees(train_test_split(rows)[0], sides[TRAIN].count)
+    model = _fit_and_save(lake, training, TREE_FEATURES, trees, tag)
     scored = model.transform(rows).select(*map(quoted, rows.columns), PREDICTION)
 
     def errors(test: DataFrame) -> dict[str, float | None]:
@@ -130,6 +134,16 @@ def _usable(lake: Lake, trips: DataFrame, features: Features, tag: str) -> tuple
     return trips.where(is_finite(*features.continuous, TIPS)), lake.set_aside.read([tag]).count()
 
 
+def _dealt_for_trees(training: DataFrame, n_rows: int) -> DataFrame:
+    """The rows in even shares of at most about ``TREE_ROWS_PER_TASK``, however large the files."""
+    if n_rows <= TREE_ROWS_PER_TASK:
+        return training
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(n_rows / TREE_ROWS_PER_TASK), cores)
+    # MLlib draws its candidate thresholds by position, which a shuffle alone leaves to chance.
+    return training.repartition(tasks).sortWithinPartitions(*TREE_FEATURES.names, TIPS)
+
+
 def _fit_and_save(
     lake: Lake, training: DataFrame, features: Features, learner: Estimator, tag: str
 ) -> PipelineModel:
