@@ -7,7 +7,6 @@ ends up with one square matrix of the terms per group.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from tipsmith.functions.sql_text import quoted
 from tipsmith.operators.moments import Axes, Moments, ProductSums, precise_moments, symmetric
 
-ROWS_PER_TALLY = 250_000
+ROWS_PER_TALLY = 10_000
 
 # A cell names two terms, each by its column and value. Column 0 is the constant 1, the numeric
 # columns follow, and then the categorical ones. Two more first columns mark a number's extremes.
@@ -73,56 +72,60 @@ def _product_sums(
 
 
 def _tally(numbers: int, axes: Mapping[int, Axes]) -> Callable:
-    """The task's function. It uses nothing of this package, so executors need not install it."""
+    """The task's function. It uses nothing of this package, so executors need not install it.
+
+    Rows are added to their group's running table as they arrive and are not kept, so a task needs
+    one square table of the terms per group, however many rows it reads.
+    """
     dense, at_once = 1 + numbers, ROWS_PER_TALLY
     maps = {group: (one.origin, one.forward) for group, one in axes.items()}
 
-    def cells_of(group: int, rows: pa.RecordBatch) -> Iterator[tuple]:
-        x = np.stack([column.to_numpy() for column in rows.columns[1:dense]])
-        yield _GREATEST, 0, np.arange(1, dense), 0, x.max(axis=1)
-        yield _MINUS_LEAST, 0, np.arange(1, dense), 0, -x.min(axis=1)
-        if group in maps:
-            origin, forward = maps[group]
-            x = forward.T @ (x - origin[:, None])
-        x = np.vstack([np.ones(rows.num_rows), x])
-        upper = np.triu_indices(dense)
-        yield upper[0], 0, upper[1], 0, (x @ x.T)[upper]
-
-        encoded = (column.dictionary_encode() for column in rows.columns[dense:])
-        blocks = [
-            (number, one.dictionary.to_numpy(), one.indices.to_numpy().astype(np.int64))
-            for number, one in enumerate(encoded, dense)
-        ]
-        for number, values, codes in blocks:
-            sums = np.stack([np.bincount(codes, weights) for weights in x])
-            yield np.arange(dense)[:, None], 0, number, values, sums
-        for (a, a_values, a_codes), (b, b_values, b_codes) in combinations(blocks, 2):
-            joint = a_codes * len(b_values) + b_codes
-            if len(a_values) * len(b_values) > at_once:
-                filled, counts = np.unique(joint, return_counts=True)
-            else:
-                counts = np.bincount(joint)
-                filled, counts = np.flatnonzero(counts), counts[counts > 0]
-            yield a, a_values[filled // len(b_values)], b, b_values[filled % len(b_values)], counts
-
-    def tally_of(pending: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.concat_batches(pending)
-        groups = rows["group"].to_numpy()
-        for group in np.unique(groups).tolist():
-            own = rows.filter(groups == group)
-            parts = (np.broadcast_arrays(group, *cells) for cells in cells_of(group, own))
-            *names, totals = (np.concatenate(column, axis=None) for column in zip(*parts))
-            columns = [*(name.astype(np.int64) for name in names), totals.astype(float)]
-            yield pa.record_batch(columns, [*_CELL, "total"])
+    def places_of(rows: pa.RecordBatch, terms: dict[tuple, int]) -> np.ndarray:
+        """Per categorical column and row, its place among the ``terms``, which new values join."""
+        places = np.empty((rows.num_columns - dense, rows.num_rows), np.int64)
+        for number, column in enumerate(rows.columns[dense:], dense):
+            encoded = column.dictionary_encode()
+            values = encoded.dictionary.to_numpy().tolist()
+            own = np.array([terms.setdefault((number, value), len(terms)) for value in values])
+            places[number - dense] = own[encoded.indices.to_numpy()]
+        return places
+
+    def add(table: np.ndarray, x: np.ndarray, places: np.ndarray) -> None:
+        x = np.vstack([np.ones(x.shape[1]), x])
+        table[:dense, :dense] += np.triu(x @ x.T)
+        for number, weights in enumerate(x):
+            table[number] += np.bincount(places.ravel(), np.tile(weights, len(places)), len(table))
+        for number, own in enumerate(places[:-1], 1):
+            np.add.at(table.ravel(), (own * len(table) + places[number:]).ravel(), 1.0)
+
+    def cells(group: int, a: np.ndarray, b: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
+        names = (np.full(len(totals), group), *a.T, *b.T)
+        columns = [*(name.astype(np.int64) for name in names), totals]
+        return pa.record_batch(columns, [*_CELL, "total"])
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            pending.append(batch)
-            if sum(map(len, pending)) >= at_once:
-                yield from tally_of(pending)
-                pending = []
-        if pending:
-            yield from tally_of(pending)
+        terms, tables, extremes = {(number, 0): number for number in range(dense)}, {}, {}
+        pieces = (one.slice(at, at_once) for one in batches for at in range(0, len(one), at_once))
+        for rows in pieces:
+            groups, places = rows["group"].to_numpy(), places_of(rows, terms)
+            numeric = np.stack([column.to_numpy() for column in rows.columns[1:dense]])
+            for group in np.unique(groups).tolist():
+                x, own = (part.compress(groups == group, axis=1) for part in (numeric, places))
+                ends = np.concatenate([x.max(axis=1), -x.min(axis=1)])
+                extremes[group] = np.maximum(extremes.get(group, ends), ends)
+                if group in maps:
+                    origin, forward = maps[group]
+                    x = forward.T @ (x - origin[:, None])
+                table = tables.setdefault(group, np.zeros((0, 0)))
+                if len(table) < len(terms):
+                    table = tables[group] = np.pad(table, (0, len(terms) - len(table)))
+                add(table, x, own)
+
+        named = np.array(list(terms))
+        marks = np.repeat([(_GREATEST, 0), (_MINUS_LEAST, 0)], numbers, axis=0)
+        for group, table in tables.items():
+            yield cells(group, marks, np.tile(named[1:dense], (2, 1)), extremes[group])
+            a, b = np.nonzero(table)
+            yield cells(group, named[a], named[b], table[a, b])
 
     return tally
