@@ -4,13 +4,14 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.made_up import INF, NAN, as_cleaned, frame, trip
 from tests.support import assert_same_rows
 from tipsmith.jobs.history_features import store_with_history
 from tipsmith.jobs.imputation import learn_fill_values, score_imputed
 from tipsmith.layout import CLEANED, HISTORY_FEATURES, LANDED, WITH_HISTORY
-from tipsmith.operators import lookups
+from tipsmith.operators import history, lookups
 from tipsmith.operators.history import trailing_sums, with_tip_history
 from tipsmith.operators.imputation import fill_gaps, learn_medians
 from tipsmith.plans.inputs import read_models
@@ -78,6 +79,17 @@ def test_trailing_sums_do_not_depend_on_the_tiles(spark, many_partitions, tile,
     assert_same_rows(found.collect(), expected)
 
 
+def test_more_rows_are_summed_in_more_tasks_rather_than_in_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(history, "POINTS_PER_TASK", 2000, raising=False)
+    events = spark.range(40_000).selectExpr("0 AS key", "id AS time", "1 AS x")
+    found = trailing_sums(events, events, ["key"], "time", 20, 3)
+    wrong = F.count_if(F.col("x") != F.least("time", F.lit(60)))
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), wrong.alias("wrong"))
+    sizes, errors = zip(*tasks.select("n", "wrong").collect())
+    assert (sum(sizes), sum(errors)) == (40_000, 0)
+    assert max(sizes) <= 2000
+
+
 def ride(trip_id, dropoff, minutes=10, **changes):
     pickup = dropoff - timedelta(minutes=minutes)
     return trip(trip_id, pickup_datetime=pickup, dropoff_datetime=dropoff, **changes)

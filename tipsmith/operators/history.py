@@ -7,8 +7,10 @@ windows over single tiles or over tile totals. Sums are only ever added, never s
 even a wild value outside the span can leave a trace in it.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from tipsmith.session import checkpoint
 
 SPAN = timedelta(days=28)
 TILES = 112
+POINTS_PER_TASK = 400_000
 TIME = "_micros"
 # The keys of a trip's two histories.
 HISTORIES = {"zone": ZONES[:1], "route": ZONES}
@@ -33,40 +36,48 @@ def trailing_sums(
 
     Times are longs. An event counts if it has the same keys and lies strictly before the moment, by
     at most ``tile * tiles``. A sum of no events is 0. Rows with a null key or time are left out.
-    Rows with equal keys and time are merged before the shuffle, so a task gets a tile's distinct
-    times at most.
+    Rows with equal keys and time are merged before the shuffle, so a tile has three points per
+    distinct time at most. Tiles are dealt to as many tasks as ``POINTS_PER_TASK`` calls for.
     """
     values = [name for name in events.columns if name not in (*keys, time)]
-    # Each event also appears a whole span later, at the last moment that still counts it.
-    twice = events.withColumn("_expiring", F.explode(F.lit([False, True])))
-    twice = twice.withColumn(time, F.col(time) + F.col("_expiring").cast("long") * tile * tiles)
-    expiring = F.col("_expiring")
-    points = checkpoint(
-        twice.unionByName(moments.select(*keys, time), allowMissingColumns=True)
-        .dropna(subset=[*keys, time])
+    asked = moments.select(*keys, time, F.lit(True).alias("_asked")).dropna().distinct()
+    happened = (
+        events.dropna(subset=[*keys, time])
         .groupBy(*keys, time)
-        .agg(
-            F.bool_or(expiring.isNull()).alias("_asked"),
-            *(F.sum(F.when(~expiring, F.col(name))).alias(f"new_{name}") for name in values),
-            *(F.sum(F.when(expiring, F.col(name))).alias(f"old_{name}") for name in values),
-        )
-        .withColumn("_tile", F.expr(f"({time} - pmod({time}, {tile})) div {tile}"))
+        .agg(*(F.sum(name).alias(f"new_{name}") for name in values))
+        .withColumn("_asked", F.lit(False))
     )
+    merged = checkpoint(_stacked(asked, happened))
+    merged = merged.withColumn("_tile", F.expr(f"({time} - pmod({time}, {tile})) div {tile}"))
 
+    # Each event also appears a whole span later, at the last moment that still counts it.
+    expiring = merged.where(~F.col("_asked")).select(
+        *keys,
+        (F.col(time) + tile * tiles).alias(time),
+        (F.col("_tile") + tiles).alias("_tile"),
+        "_asked",
+        *(F.col(f"new_{name}").alias(f"old_{name}") for name in values),
+    )
+    # The whole tiles before a tile enter it as one more event, whose null time sorts first.
     between = Window.partitionBy(*keys).orderBy("_tile").rangeBetween(1 - tiles, -1)
-    whole_tiles = points.groupBy(*keys, "_tile").agg(
-        *(F.sum(F.sum(f"new_{name}")).over(between).alias(f"mid_{name}") for name in values)
+    whole_tiles = merged.groupBy(*keys, "_tile").agg(
+        *(F.sum(F.sum(f"new_{name}")).over(between).alias(f"new_{name}") for name in values)
     )
-    own_tile = Window.partitionBy(*keys, "_tile")
-    earlier = own_tile.orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
-    from_here_on = own_tile.orderBy(F.desc(time)).rowsBetween(Window.unboundedPreceding, 0)
+    # Spark would size the tasks by compressed bytes, and sorting takes some 20 times as many.
+    cores = merged.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(2 * merged.count() / POINTS_PER_TASK), cores)
+    points = _stacked(merged, expiring, whole_tiles).repartition(tasks, *keys, "_tile")
+
+    # A moment comes before the events of its own time.
+    own_tile = Window.partitionBy(*keys, "_tile").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = own_tile.orderBy(time, F.desc("_asked"))
+    from_here_on = own_tile.orderBy(F.desc(time), "_asked")
 
     def total(name: str) -> Column:
-        start, end = F.sum(f"old_{name}").over(from_here_on), F.sum(f"new_{name}").over(earlier)
-        return (F.zeroifnull(start) + F.zeroifnull(f"mid_{name}") + F.zeroifnull(end)).alias(name)
+        start, rest = F.sum(f"old_{name}").over(from_here_on), F.sum(f"new_{name}").over(earlier)
+        return (F.zeroifnull(start) + F.zeroifnull(rest)).alias(name)
 
-    summed = points.join(whole_tiles, [*keys, "_tile"]).select("*", *map(total, values))
-    return summed.where("_asked").select(*keys, time, *values)
+    return points.select(*keys, time, "_asked", *map(total, values)).where("_asked").drop("_asked")
 
 
 def with_tip_history(trips: DataFrame, span: timedelta = SPAN, tiles: int = TILES) -> DataFrame:
@@ -104,3 +115,8 @@ def with_tip_history(trips: DataFrame, span: timedelta = SPAN, tiles: int = TILE
     for of, keys in HISTORIES.items():
         joined = join_lookup(joined, checkpoint(features(of)), [*keys, TIME])
     return joined.fillna(0, [f"n_{of}" for of in HISTORIES]).drop(TIME)
+
+
+def _stacked(*tables: DataFrame) -> DataFrame:
+    """The rows of all the tables. A column that some lack is null in those."""
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tables)
