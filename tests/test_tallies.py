@@ -38,3 +38,7 @@ def assert_memory_ignores_the_row_count(group_of, axes=None):
 
 def test_folds_are_summed_without_keeping_their_rows():
     assert_memory_ignores_the_row_count(lambda row: row % 4)
+
+
+def test_months_are_summed_without_keeping_their_rows():
+    assert_memory_ignores_the_row_count(lambda row: row // 2500 % 12)
