@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from tipsmith.operators.category_moments import _tally
+from tipsmith.operators.moments import Axes
 
 NUMBERS, CATEGORIES, BATCH = 12, 14, 10_000
 
@@ -42,3 +43,8 @@ def test_folds_are_summed_without_keeping_their_rows():
 
 def test_months_are_summed_without_keeping_their_rows():
     assert_memory_ignores_the_row_count(lambda row: row // 2500 % 12)
+
+
+def test_the_second_scan_along_better_axes_keeps_no_rows_either():
+    axes = Axes(np.ones(NUMBERS), 2 * np.eye(NUMBERS), np.eye(NUMBERS) / 2)
+    assert_memory_ignores_the_row_count(lambda row: row % 4, dict.fromkeys(range(4), axes))
