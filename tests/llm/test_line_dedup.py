@@ -130,6 +130,52 @@ def test_odd_rows_and_a_large_group_of_variants(spark, monkeypatch):
     corpus.assert_extras_pass(found, OUTPUTS)
 
 
+def test_lines_that_share_many_blocks_meet_in_just_one(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LINES_PER_TILE", 7)
+    blocks, same = [5, 3, 8], (40, *[0] * Likeness().blocks)
+    fields = ", ".join(f"{name}: long" for name in Likeness().block_names)
+    members = local_table(
+        spark,
+        [(block, node, min(node, 4), same, blocks) for block in blocks for node in range(20)],
+        f"block long, node long, component long, sketch struct<length: int, {fields}>,"
+        " blocks array<long>",
+    )
+    members = members.join(line_dedup._mixed_blocks(members), "block")
+    pairs = line_dedup._close_pairs(members, Likeness(), leader_only=False)
+    expected = [(one, other) for one, other in combinations(range(20), 2) if one < 4]
+    assert_same_rows(pairs.select("one.node", "other.node").collect(), expected)
+    # No later step merges repeated pairs, so the join itself has made each of them once.
+    assert not pairs._jdf.queryExecution().optimizedPlan().toString().startswith("Aggregate")
+
+
+def test_one_link_spares_the_other_pairs_of_two_components_but_a_failure_does_not(
+    spark, monkeypatch
+):
+    compared, verified = [], line_dedup._verified
+
+    def counted(pairs, *rest):
+        compared.extend(pairs.select("one.node", "other.node").collect())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verified", counted)
+    # Made-up lines. Line 100 is like all of the group, 101 only like its farthest, 102 like none.
+    texts = {node: f"aaaa bbbb cccc {node}" for node in range(39)}
+    texts |= {39: "aaaa bbbb cccc xxx", 100: "aaaa bbbb cccc", 101: "aaaa bbbb cccc xxxxxx"}
+    texts[102] = "something else"
+    end = "struct<node: long, component: long>"
+    pairs = [((node, 0), (other, other), node) for node in range(40) for other in (100, 101, 102)]
+    with tables.scratch_tables() as scratch:
+        links = line_dedup._probed_links(
+            local_table(spark, pairs, f"one {end}, other {end}, distance int"),
+            local_table(spark, texts.items(), "node long, line string"),
+            Likeness(),
+            scratch,
+        )
+        assert set(links.collect()) == {(0, 100), (0, 101)}
+    per_line = Counter(other for _, other in compared)
+    assert per_line == {100: line_dedup.PROBES, 101: 40, 102: 40}
+
+
 def test_a_wide_search_removes_edited_lines_of_any_length_and_script(spark):
     # Made-up lines, whose copies are corrupted on purpose.
     draw, pairs = random.Random(0), []

@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipsmith.llm.components import connected_components, merge_further
-from tipsmith.llm.line_likeness import Likeness, could_be_alike, fingerprint_lines, similar, sketch
+from tipsmith.llm.line_likeness import (
+    Likeness,
+    could_be_alike,
+    differing_bits,
+    fingerprint_lines,
+    similar,
+    sketch,
+)
 from tipsmith.llm.tables import (
     QUICK_PARQUET,
     Store,
@@ -37,6 +44,8 @@ LINES_PER_TILE = 1000
 LEADER_ROUNDS = 2
 # With so few pairs per line left to try, another such round would cost more than it saves.
 FEW_PAIRS_PER_LINE = 64
+# So many of the pairs between two components are compared before the others.
+PROBES = 4
 
 
 def repeated_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -156,7 +165,9 @@ def _connect(lines: DataFrame, likeness: Likeness, scratch: Store) -> DataFrame:
     afterwards are compared with all others.
     """
     alone = lines.withColumn("component", F.col("node"))
-    members = alone.select(F.explode("blocks").alias("block"), "node", "component", "sketch")
+    members = alone.select(
+        F.explode("blocks").alias("block"), "node", "component", "sketch", "blocks"
+    )
     components, tried = alone.select("node", "component").limit(0), []
     for number in range(LEADER_ROUNDS + 1):
         blocks = scratch(_mixed_blocks(members))
@@ -168,7 +179,8 @@ def _connect(lines: DataFrame, likeness: Likeness, scratch: Store) -> DataFrame:
         members = members.join(sized(blocks, n_blocks), "block")
         close = _close_pairs(members, likeness, leader_only=not last)
         tried.append(pairs := scratch(reduce(_without_pairs, tried, close)))
-        merges = connected_components(_verified(pairs, lines, likeness, scratch), scratch)
+        links = (_probed_links if last else _verified)(pairs, lines, likeness, scratch)
+        merges = connected_components(links, scratch)
         components = scratch(merge_further(components, merges).union(merges).distinct())
         if last:
             break
@@ -192,6 +204,7 @@ def _close_pairs(members: DataFrame, likeness: Likeness, leader_only: bool) -> D
     """The close pairs of a line outside its block's largest component, and the leader or any line.
 
     A large block is cut into a grid of tiles, so that no task gets more than two tiles of it.
+    Where all lines meet, a pair comes from the least of its common blocks only, and one way round.
     """
 
     def n_tiles(n_lines: Column) -> Column:
@@ -203,22 +216,33 @@ def _close_pairs(members: DataFrame, likeness: Likeness, leader_only: bool) -> D
             F.pmod(F.hash("node"), grid[own]).alias(own),
             F.explode(F.sequence(F.lit(0), grid[every] - 1)).alias(every),
             F.struct("node", "component", "sketch.*").alias(name),
+            F.col("blocks").alias(f"{name}_blocks"),
+            outside.alias(f"{name}_outside"),
         )
 
     size, leads = F.col("size"), F.col("node") == F.col("largest.leader")
+    outside = F.col("component") != F.col("largest.component")
     grid = {
         "across": n_tiles(size - F.col("largest.n")),
         "down": F.lit(1) if leader_only else n_tiles(size),
     }
-    outsiders = tiled(F.col("component") != F.col("largest.component"), "one", "across", "down")
+    outsiders = tiled(outside, "one", "across", "down")
     others = tiled(leads if leader_only else F.lit(True), "other", "down", "across")
     ends = [F.struct(f"{side}.node", f"{side}.component") for side in ("one", "other")]
-    return (
+    close = (
         outsiders.join(others, ["block", "across", "down"])
         .where(F.col("one.component") != F.col("other.component"))
         .where(could_be_alike("one", "other", likeness))
-        .select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
-        .distinct()
+    )
+    gap = F.abs(F.col("one.length") - F.col("other.length"))
+    distance = (differing_bits("one", "other", likeness) + gap).alias("distance")
+    pair = F.least(*ends).alias("one"), F.greatest(*ends).alias("other"), distance
+    if leader_only:
+        return close.select(*pair).distinct()
+    return (
+        close.where(~F.col("other_outside") | (F.col("one.node") < F.col("other.node")))
+        .where(F.col("block") == F.array_min(F.array_intersect("one_blocks", "other_blocks")))
+        .select(*pair)
     )
 
 
@@ -229,6 +253,24 @@ def _without_pairs(pairs: DataFrame, tried: DataFrame) -> DataFrame:
     return pairs.join(sized(ends), same, "left_anti")
 
 
+def _probed_links(
+    pairs: DataFrame, lines: DataFrame, likeness: Likeness, scratch: Store
+) -> DataFrame:
+    """What ``_verified`` links, without comparing every pair of two components that one link joins.
+
+    A few of their nearest pairs go first. All the others follow only if none of those is alike.
+    """
+    ends = F.col("one.component"), F.col("other.component")
+    low, high = F.least(*ends), F.greatest(*ends)
+    lot = F.pmod(F.hash("one.node", "other.node"), F.lit(PROBES))
+    nearest = F.min(F.struct("distance", "one", "other")).alias("nearest")
+    probes = scratch(pairs.groupBy(low, high, lot).agg(nearest).select("nearest.*"))
+    found = scratch(_verified(probes, lines, likeness, scratch))
+    joined = (low == F.least("a", "b")) & (high == F.greatest("a", "b"))
+    undecided = scratch(_without_pairs(pairs.join(sized(found), joined, "left_anti"), probes))
+    return found.union(_verified(undecided, lines, likeness, scratch))
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, likeness: Likeness, scratch: Store) -> DataFrame:
     """The components a, b of the pairs whose lines have the required edit similarity."""
     ends = pairs.select(F.explode(F.array("one.node", "other.node")).alias("node"))
@@ -249,5 +291,5 @@ def _without_leaders(members: DataFrame, merges: DataFrame) -> DataFrame:
     """The members that have not met all others of their block yet, in their merged components."""
     waiting = members.where((F.col("size") > 2) & (F.col("node") != F.col("largest.leader")))
     return waiting.join(sized(merges).toDF("component", "merged"), "component", "left").select(
-        "block", "node", F.coalesce("merged", "component").alias("component"), "sketch"
+        "block", "node", F.coalesce("merged", "component").alias("component"), "sketch", "blocks"
     )

@@ -96,12 +96,17 @@ def sketch(likeness: Likeness) -> Column:
     return F.struct(F.length("line").alias("length"), *likeness.block_names).alias("sketch")
 
 
+def differing_bits(one: str, other: str, likeness: Likeness) -> Column:
+    """In how many bits the fingerprints of the sketches in two columns differ."""
+    differing = (f"bit_count({one}.{block} ^ {other}.{block})" for block in likeness.block_names)
+    return F.expr(" + ".join(differing))
+
+
 def could_be_alike(one: str, other: str, likeness: Likeness) -> Column:
     """Whether the sketches in two columns are close enough for their lines to be compared."""
-    differing = (f"bit_count({one}.{block} ^ {other}.{block})" for block in likeness.block_names)
     lengths = F.col(one)["length"], F.col(other)["length"]
     fitting = F.abs(lengths[0] - lengths[1]) <= _allowed_edits(*lengths, likeness.min_similarity)
-    return fitting & (F.expr(" + ".join(differing)) <= likeness.max_distance)
+    return fitting & (differing_bits(one, other, likeness) <= likeness.max_distance)
 
 
 def similar(one: Column, other: Column, min_similarity: float) -> Column:
