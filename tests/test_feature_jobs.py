@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,32 @@ def test_trailing_sums_do_not_depend_on_the_tiles(spark, many_partitions, tile,
     assert_same_rows(found.collect(), expected)
 
 
+def test_groupings_are_summed_apart_and_a_null_key_spoils_only_its_own(spark, many_partitions):
+    draw = random.Random(1)
+    places = list(product((1, 2, None), (1, 2, None), [*range(-15, 15), None]))
+    events = [(*draw.choice(places), 2**n) for n in range(55)]
+    events += [*events[:5], (1, 1, 3, 2**56), (1, 2, 3, 2**57)]
+    found = trailing_sums(
+        local_table(spark, places * 2, "a int, b int, time long"),
+        local_table(spark, events, "a int, b int, time long, x long"),
+        ["a", "b"],
+        "time",
+        4,
+        3,
+        {"wide_": ["a"], "narrow_": ["a", "b"]},
+    )
+
+    def total(now, *keys):
+        recent = (event for event in events if event[2] in range(now - 12, now))
+        return sum(event[3] for event in recent if None not in keys and event[: len(keys)] == keys)
+
+    assert found.columns == ["a", "b", "time", "wide_x", "narrow_x"]
+    assert_same_rows(
+        found.collect(),
+        [(a, b, t, total(t, a), total(t, a, b)) for a, b, t in places if None not in (a, t)],
+    )
+
+
 def test_more_rows_are_summed_in_more_tasks_rather_than_in_larger_ones(spark, monkeypatch):
     monkeypatch.setattr(history, "POINTS_PER_TASK", 2000, raising=False)
     events = spark.range(40_000).selectExpr("0 AS key", "id AS time", "1 AS x")
@@ -117,6 +144,29 @@ def test_a_history_has_exact_edges_and_no_trace_of_tips_beyond_them(spark, monke
     )
 
 
+def test_one_join_brings_both_histories_also_to_repeated_and_incomplete_trips(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
+    now = datetime(2021, 5, 20)
+    rides = [
+        ride(1, now - timedelta(days=2), tips=3.0),
+        ride(2, now - timedelta(days=2), tips=0.0, dropoff_zone=None),
+        *[ride(3, now)] * 2,
+        ride(4, now, dropoff_zone=None),
+        trip(5, pickup_datetime=None),
+    ]
+    found = with_tip_history(frame(spark, rides, LANDED))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert found.columns == [*LANDED.names, *HISTORY_FEATURES]
+    assert_same_rows(
+        found.select("trip_id", *HISTORY_FEATURES).collect(),
+        [
+            *((trip_id, 0, None, None, 0, None, None) for trip_id in (1, 2, 5)),
+            *[(3, 2, 1.5, 0.5, 1, 3.0, 1.0)] * 2,
+            (4, 2, 1.5, 0.5, 0, None, None),
+        ],
+    )
+
+
 def test_a_stored_month_is_cleaned_and_draws_on_the_other_months(spark, lake):
     rides = [ride(1, datetime(2021, 5, 30)), ride(2, datetime(2021, 6, 2), file_month="2021-06")]
     assert store_with_history(lake, frame(spark, rides, LANDED), ["2021-06"]) == ["2021-06"]

trip_history_features: sum zone and route histories in one pass

Symptom: Adding tip histories to 56 MB of trips wrote 822 MB of shuffle and read 769 MB.
Evidence: Zone and route each shuffled the same rides (112 and 178 MB) and each joined the whole trips, and the search for the second join's busy keys ran the first join again.
Fix: A route lies within its pickup zone, so both histories are now summed from one shuffle by zone and time, and reach the trips in one join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1663 -> 1156 s, shuffle 8.44 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.37 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 7042 -> 4863 s, shuffle 49.74 -> 19.54 GB, spill 0.00 -> 0.00 GB, read 11.06 -> 8.63 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 1586 -> 1169 s, shuffle 8.28 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.39 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -8,15 +8,18 @@ even a wild value outside the span can leave a trace in it.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
+from itertools import product
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipsmith.functions.calendar import clock_micros
 from tipsmith.functions.numbers import is_finite
+from tipsmith.functions.sql_text import quoted
 from tipsmith.layout import TIPS, ZONES
 from tipsmith.operators.lookups import join_lookup
 from tipsmith.session import checkpoint
@@ -27,57 +30,82 @@ POINTS_PER_TASK = 400_000
 TIME = "_micros"
 # The keys of a trip's two histories.
 HISTORIES = {"zone": ZONES[:1], "route": ZONES}
+# The roles of a tile's points, in the order in which those of equal time are summed.
+EXPIRING, ASKED, HAPPENED = range(3)
 
 
 def trailing_sums(
-    moments: DataFrame, events: DataFrame, keys: Sequence[str], time: str, tile: int, tiles: int
+    moments: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    tile: int,
+    tiles: int,
+    groupings: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Per distinct ``keys`` and ``time`` of the moments, the sums of the events' other columns.
 
     Times are longs. An event counts if it has the same keys and lies strictly before the moment, by
     at most ``tile * tiles``. A sum of no events is 0. Rows with a null key or time are left out.
-    Rows with equal keys and time are merged before the shuffle, so a tile has three points per
-    distinct time at most. Tiles are dealt to as many tasks as ``POINTS_PER_TASK`` calls for.
+    Rows with equal keys and time are merged before the shuffle, so they make three points at most.
+    Tiles are dealt to as many tasks as ``POINTS_PER_TASK`` calls for.
+
+    ``groupings`` gets several sets of sums from one shuffle. It maps a prefix for a set's columns
+    to those of the keys that must be the same; the events need no others. Only a null in a key of
+    every grouping then leaves a row out. A null in another key matches no event.
     """
+    groupings = groupings or {"": keys}
+    common = [key for key in keys if all(key in own for own in groupings.values())]
     values = [name for name in events.columns if name not in (*keys, time)]
-    asked = moments.select(*keys, time, F.lit(True).alias("_asked")).dropna().distinct()
+    role, tile_number = F.col("_role"), F.expr(f"({time} - pmod({time}, {tile})) div {tile}")
+    asked = moments.select(*keys, time).dropna(subset=[*common, time]).distinct()
     happened = (
-        events.dropna(subset=[*keys, time])
-        .groupBy(*keys, time)
-        .agg(*(F.sum(name).alias(f"new_{name}") for name in values))
-        .withColumn("_asked", F.lit(False))
+        events.dropna(subset=[*common, time])
+        .groupBy(*(name for name in events.columns if name not in values))
+        .agg(*(F.sum(name).alias(name) for name in values), F.lit(HAPPENED).alias("_role"))
     )
-    merged = checkpoint(_stacked(asked, happened))
-    merged = merged.withColumn("_tile", F.expr(f"({time} - pmod({time}, {tile})) div {tile}"))
+    merged = checkpoint(_stacked(asked.withColumn("_role", F.lit(ASKED)), happened))
 
     # Each event also appears a whole span later, at the last moment that still counts it.
-    expiring = merged.where(~F.col("_asked")).select(
-        *keys,
-        (F.col(time) + tile * tiles).alias(time),
-        (F.col("_tile") + tiles).alias("_tile"),
-        "_asked",
-        *(F.col(f"new_{name}").alias(f"old_{name}") for name in values),
-    )
-    # The whole tiles before a tile enter it as one more event, whose null time sorts first.
-    between = Window.partitionBy(*keys).orderBy("_tile").rangeBetween(1 - tiles, -1)
-    whole_tiles = merged.groupBy(*keys, "_tile").agg(
-        *(F.sum(F.sum(f"new_{name}")).over(between).alias(f"new_{name}") for name in values)
+    expiring = merged.where(role == HAPPENED).withColumns(
+        {time: F.col(time) + tile * tiles, "_role": F.lit(EXPIRING)}
     )
-    # Spark would size the tasks by compressed bytes, and sorting takes some 20 times as many.
-    cores = merged.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(2 * merged.count() / POINTS_PER_TASK), cores)
-    points = _stacked(merged, expiring, whole_tiles).repartition(tasks, *keys, "_tile")
 
-    # A moment comes before the events of its own time.
-    own_tile = Window.partitionBy(*keys, "_tile").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = own_tile.orderBy(time, F.desc("_asked"))
-    from_here_on = own_tile.orderBy(F.desc(time), "_asked")
-
-    def total(name: str) -> Column:
-        start, rest = F.sum(f"old_{name}").over(from_here_on), F.sum(f"new_{name}").over(earlier)
-        return (F.zeroifnull(start) + F.zeroifnull(rest)).alias(name)
+    # The whole tiles before a tile enter it as one more point, whose role names its grouping.
+    whole_roles = {prefix: -n for n, prefix in enumerate(groupings, 1)}
+
+    def whole_tiles(prefix: str) -> DataFrame:
+        own = groupings[prefix]
+        between = Window.partitionBy(*own).orderBy("_tile").rangeBetween(1 - tiles, -1)
+        tiled = merged.withColumn("_tile", tile_number).groupBy(*own, "_tile")
+        return (
+            tiled.agg(*(F.sum(F.sum(name)).over(between).alias(name) for name in values))
+            .dropna("all", subset=values)
+            .withColumns({time: F.col("_tile") * tile, "_role": F.lit(whole_roles[prefix])})
+            .drop("_tile")
+        )
 
-    return points.select(*keys, time, "_asked", *map(total, values)).where("_asked").drop("_asked")
+    # Spark would size the tasks by compressed bytes, and sorting takes some 20 times as many.
+    # A further grouping weighs twice as much as the first, as it adds both sorts and columns.
+    cores, weight = merged.sparkSession.sparkContext.defaultParallelism, 2 * len(groupings) - 1
+    tasks = max(math.ceil(2 * merged.count() * weight / POINTS_PER_TASK), cores)
+    points = _stacked(merged, expiring, *map(whole_tiles, groupings))
+    points = points.repartition(tasks, *common, tile_number).withColumn("_tile", tile_number)
+
+    def running(prefix: str, name: str, order: Column, *roles: int) -> Column:
+        own = groupings[prefix]
+        own_tile = Window.partitionBy(*own, "_tile").rowsBetween(Window.unboundedPreceding, 0)
+        so_far = own_tile.orderBy(order, role, *(key for key in keys if key not in own))
+        counted = reduce(and_, map(F.isnotnull, own), role.isin(*roles))
+        return F.zeroifnull(F.sum(F.when(counted, F.col(name))).over(so_far))
+
+    rests, totals = {}, []
+    for prefix, name in product(groupings, values):
+        start, rest = running(prefix, name, F.desc(time), EXPIRING), f"_rest_{prefix}{name}"
+        rests[rest] = running(prefix, name, F.asc(time), whole_roles[prefix], HAPPENED)
+        totals.append((start + F.col(rest)).alias(prefix + name))
+    points = points.withColumns(rests).where(role.isin(EXPIRING, ASKED))
+    return points.select(*keys, time, role, *totals).where(role == ASKED).drop("_role")
 
 
 def with_tip_history(trips: DataFrame, span: timedelta = SPAN, tiles: int = TILES) -> DataFrame:
@@ -93,28 +121,24 @@ def with_tip_history(trips: DataFrame, span: timedelta = SPAN, tiles: int = TILE
         raise ValueError(f"{span} is not {tiles} tiles, two at least, of whole microseconds.")
     timed = trips.withColumn(TIME, clock_micros("pickup_datetime"))
     finished = is_finite(TIPS) & (F.col("pickup_datetime") <= F.col("dropoff_datetime"))
-
-    def features(of: str) -> DataFrame:
-        keys, n_rides = HISTORIES[of], F.col("rides")
-        rides = trips.where(finished).select(
-            *keys,
-            clock_micros("dropoff_datetime").alias(TIME),
-            F.lit(1).alias("rides"),
-            TIPS,
-            (F.col(TIPS) > 0).cast("int").alias("tipped"),
-        )
-        return trailing_sums(timed, rides, keys, TIME, tile, tiles).select(
-            *keys,
-            TIME,
-            n_rides.alias(f"n_{of}"),
-            F.try_divide(TIPS, n_rides).alias(f"{of}_mean_tips"),
-            F.try_divide("tipped", n_rides).alias(f"{of}_tipped_share"),
-        )
-
-    joined = timed
-    for of, keys in HISTORIES.items():
-        joined = join_lookup(joined, checkpoint(features(of)), [*keys, TIME])
-    return joined.fillna(0, [f"n_{of}" for of in HISTORIES]).drop(TIME)
+    rides = trips.where(finished).select(
+        *ZONES,
+        clock_micros("dropoff_datetime").alias(TIME),
+        F.lit(1).alias("rides"),
+        TIPS,
+        (F.col(TIPS) > 0).cast("int").alias("tipped"),
+    )
+    groupings = {f"_{of}_": keys for of, keys in HISTORIES.items()}
+    sums = checkpoint(trailing_sums(timed, rides, ZONES, TIME, tile, tiles, groupings))
+
+    features = {}
+    for of in HISTORIES:
+        n_rides = F.zeroifnull(f"_{of}_rides")
+        features[f"n_{of}"] = n_rides
+        features[f"{of}_mean_tips"] = F.try_divide(f"_{of}_{TIPS}", n_rides)
+        features[f"{of}_tipped_share"] = F.try_divide(f"_{of}_tipped", n_rides)
+    joined = join_lookup(timed, sums, [*ZONES, TIME])
+    return joined.withColumns(features).select(*map(quoted, trips.columns), *features)
 
 
 def _stacked(*tables: DataFrame) -> DataFrame:
