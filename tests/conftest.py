@@ -1,4 +1,7 @@
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import made_up
 from tests.support import given_tables
@@ -70,3 +73,18 @@ def many_partitions(configure):
     configure(
         {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 7}
     )
+
+
+@pytest.fixture
+def whole_trip_shuffles(monkeypatch, capsys):
+    """Per Parquet write of the test, how many of its plan's shuffles carry whole trips."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def counting(writer, *args, **options):
+        writer._df.explain("formatted")
+        shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+        counts.append(sum("driver_pay" in columns for columns in shuffled))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    return counts

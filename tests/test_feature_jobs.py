@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import INF, NAN, as_cleaned, frame, trip
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, files_under
 from tipsmith.jobs.history_features import store_with_history
 from tipsmith.jobs.imputation import learn_fill_values, score_imputed
 from tipsmith.layout import CLEANED, HISTORY_FEATURES, LANDED, WITH_HISTORY
@@ -173,3 +173,20 @@ def test_a_stored_month_is_cleaned_and_draws_on_the_other_months(spark, lake):
     june = spark.read.parquet(lake.with_history.path("2021-06"))
     assert set(june.schema) == set(WITH_HISTORY)
     assert june.select("trip_id", "n_zone", "n_route").collect() == [(2, 1, 1)]
+
+
+def test_stored_trips_are_shuffled_once_and_a_small_month_is_one_file(
+    spark, lake, monkeypatch, many_partitions, whole_trip_shuffles
+):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
+    days = [datetime(2021, 5, day) for day in range(1, 21)]
+    odd = [{}, {}, {"pickup_zone": None}, {"dropoff_zone": None}, {"file_month": "2021-06"}]
+    rides = [ride(day.day, day, **changes) for day in days for changes in odd]
+    landed = frame(spark, [*rides, trip(0, pickup_datetime=None)], LANDED)
+    assert store_with_history(lake, landed) == ["2021-05", "2021-06"]
+    assert whole_trip_shuffles == [1]
+    assert len(files_under(lake.root, "part-*.parquet")) == 2
+    names = ["trip_id", "file_month", "pickup_zone", "dropoff_zone", *HISTORY_FEATURES]
+    stored, expected = lake.with_history.read(), with_tip_history(landed)
+    assert_same_rows(stored.select(names).collect(), expected.select(names).collect())
+    assert store_with_history(lake, landed.limit(0)) == []

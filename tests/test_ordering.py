@@ -73,6 +73,21 @@ def test_a_lookup_is_broadcast_only_if_small_and_gives_the_same_either_way(
         assert joined.where("key = 9").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_a_grouped_join_gives_a_task_one_group_and_spreads_a_hot_key(spark, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000 * 3 * 8})
+    rows = spark.range(10_000, numPartitions=20).selectExpr(
+        "id", "if(id < 2000, 'small', 'large') AS part", "nullif(least(id, 6000), 3) AS key"
+    )
+    lookup = rows.selectExpr("part", "key", "nvl(key, -1) AS found").distinct().where("found <> 5")
+    joined = lookups.join_lookup(rows, lookup, ["part", "key"], grouped_by="part")
+    assert joined.columns == ["id", "part", "key", "found"]
+    expected = rows.selectExpr("*", "nullif(nvl(key, -1), 5)")
+    assert_same_rows(joined.collect(), expected.collect())
+    tasks = joined.groupBy(F.spark_partition_id().alias("task"), "part").count().collect()
+    assert len({row.task for row in tasks}) == len(tasks) >= 10
+    assert max(row["count"] for row in tasks) < 2500
+
+
 def test_a_bloom_filter_passes_all_equal_rows_and_few_others_without_shuffling_them(spark):
     rows = spark.range(50_000).selectExpr("nullif(id, 0) AS a", "string(id % 7) AS b")
     others = rows.where("a IS NULL OR a % 100 = 0")

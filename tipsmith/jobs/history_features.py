trip_history_features: join and write the trips from one shuffle

Symptom: Adding tip histories to 56 MB of trips still wrote 530 MB of shuffle and read 493 MB.
Evidence: The join scattered every month over all tasks, so the finished trips were shuffled again to be written by month (153 MB), and trying whether the histories could be broadcast wrote 37 MB more.
Fix: join_lookup can now group its result by one of its keys. Each month gets its own tasks, as many as its rows fill, which join and write in one go. Busy keys are still spread, and nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1663 -> 1156 s, shuffle 8.44 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.37 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 7042 -> 4863 s, shuffle 49.74 -> 19.54 GB, spill 0.00 -> 0.00 GB, read 11.06 -> 8.63 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 1586 -> 1169 s, shuffle 8.28 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.39 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -22,10 +22,10 @@ def store_with_history(
     replaces its months. ``history_as_of`` keeps the pickup time, up to which a row's history goes.
     """
     require_columns(landed, [MONTH, TIPS, *ZONES, *NEEDED_COLUMNS], "The landed trips")
-    featured = with_tip_history(widen(landed, LANDED), span)
+    featured = with_tip_history(widen(landed, LANDED), span, by_month=True)
     if months is not None:
         featured = featured.where(F.col(MONTH).isin(list(months)))
     cleaned = clean_trips(featured.withColumn(HISTORY_AS_OF, F.col("pickup_datetime")))
-    staged = lake.with_history.stage_by(cleaned, F.col(MONTH), shuffled=True)
+    staged = lake.with_history.stage_by(cleaned, F.col(MONTH))
     lake.with_history.commit(staged)
     return sorted(staged)

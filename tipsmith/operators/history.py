@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tipsmith.functions.calendar import clock_micros
 from tipsmith.functions.numbers import is_finite
 from tipsmith.functions.sql_text import quoted
-from tipsmith.layout import TIPS, ZONES
+from tipsmith.layout import MONTH, TIPS, ZONES
 from tipsmith.operators.lookups import join_lookup
 from tipsmith.session import checkpoint
 
@@ -108,13 +108,16 @@ def trailing_sums(
     return points.select(*keys, time, role, *totals).where(role == ASKED).drop("_role")
 
 
-def with_tip_history(trips: DataFrame, span: timedelta = SPAN, tiles: int = TILES) -> DataFrame:
+def with_tip_history(
+    trips: DataFrame, span: timedelta = SPAN, tiles: int = TILES, by_month: bool = False
+) -> DataFrame:
     """Add the ``HISTORY_FEATURES`` to landed trips: how the rides of the last weeks were tipped.
 
     A trip's histories are the rides from its pickup zone, and those along its route, that ended
     strictly before its pickup and at most ``span`` before it. A ride counts if it has a finite tip
     and did not end before it began, so never for itself. Repeats count, and times are taken as
     written. Without a history, or with a null zone or time, the count is 0 and the rest null.
+    With ``by_month``, the result can be written by month without another shuffle.
     """
     tile, rest = divmod(span // timedelta(microseconds=1), tiles)
     if rest or tile <= 0 or tiles < 2:
@@ -128,8 +131,13 @@ def with_tip_history(trips: DataFrame, span: timedelta = SPAN, tiles: int = TILE
         TIPS,
         (F.col(TIPS) > 0).cast("int").alias("tipped"),
     )
-    groupings = {f"_{of}_": keys for of, keys in HISTORIES.items()}
-    sums = checkpoint(trailing_sums(timed, rides, ZONES, TIME, tile, tiles, groupings))
+    groupings = {f"_{of}_": zones for of, zones in HISTORIES.items()}
+    keys = [*ZONES, MONTH] if by_month else ZONES
+    sums = trailing_sums(timed, rides, keys, TIME, tile, tiles, groupings)
+    if by_month:
+        joined = join_lookup(timed, sums, [*keys, TIME], grouped_by=MONTH)
+    else:
+        joined = join_lookup(timed, checkpoint(sums), [*keys, TIME])
 
     features = {}
     for of in HISTORIES:
@@ -137,7 +145,6 @@ def with_tip_history(trips: DataFrame, span: timedelta = SPAN, tiles: int = TILE
         features[f"n_{of}"] = n_rides
         features[f"{of}_mean_tips"] = F.try_divide(f"_{of}_{TIPS}", n_rides)
         features[f"{of}_tipped_share"] = F.try_divide(f"_{of}_tipped", n_rides)
-    joined = join_lookup(timed, sums, [*ZONES, TIME])
     return joined.withColumns(features).select(*map(quoted, trips.columns), *features)
 
 

@@ -1,7 +1,9 @@
-"""Collecting and broadcasting, each behind a check of size."""
+"""Collecting, broadcasting and dealing rows to tasks, each behind a check of size."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tipsmith.errors import TooManyValuesError
 from tipsmith.functions.draws import row_hash
-from tipsmith.session import checkpoint
+from tipsmith.functions.sql_text import translated
+from tipsmith.session import advised_task_bytes, checkpoint
 
 MAX_MONTHS = 12_000
 MAX_BROADCAST_ROWS = 200_000
@@ -17,6 +20,7 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 1000
 SALTS = 256
 BLOOM_WORDS = 2**20
+MIN_TASK_BYTES = 2**20
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
@@ -33,6 +37,28 @@ def distinct_keys(df: DataFrame, key: str | Column) -> list:
     return sorted(row[0] for row in rows)
 
 
+def tasks_by_group(rows: DataFrame, group: str, keys: Sequence[str]) -> tuple[int, Column]:
+    """For ``repartitionById``: how many tasks, and a row's task, so that each has one ``group``.
+
+    Rows with the same group and keys meet, so they can be joined or ranked within their task, and
+    then written by group, with no other shuffle. The groups must be few, like months. Each gets as
+    many tasks as its rows fill, at 8 bytes a value. A null group is spread over all the tasks.
+    """
+    spark, counts = rows.sparkSession, rows.groupBy(group).count().dropna()
+    sizes = {
+        value: n_rows * 8 * len(rows.columns)
+        for value, n_rows in collect_at_most(counts, MAX_MONTHS, f"values of {group}")
+    }
+    per_core = sum(sizes.values()) / spark.sparkContext.defaultParallelism
+    per_task = min(advised_task_bytes(spark), max(per_core, MIN_TASK_BYTES))
+    shares = {value: math.ceil(size / per_task) for value, size in sorted(sizes.items())}
+    firsts = dict(zip(shares, accumulate(shares.values(), initial=0)))
+    tasks = max(sum(shares.values()), 1)
+    first = F.coalesce(F.expr(translated(group, firsts)), F.lit(0))
+    share = F.coalesce(F.expr(translated(group, shares)), F.lit(tasks))
+    return tasks, first + F.pmod(F.hash(*keys), share)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -43,17 +69,26 @@ def join_null_safe(
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    grouped_by: str | None = None,
 ) -> DataFrame:
     """Join many rows to a table with one row per key. Null matches null.
 
     The table is measured and, if small, broadcast. Otherwise both sides are shuffled. The rows of
     the ``HOT_KEYS`` most frequent keys are then spread by a salt; only their entries are copied.
+
+    If the result is to be written by one of the keys, name that as ``grouped_by``. The rows must
+    then move in any case, so nothing is broadcast, and one shuffle serves the join and the write.
+    This is for a table made from the rows' own keys, which has their types and is no longer.
     """
-    head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
-        small = rows.sparkSession.createDataFrame(head, lookup.schema.toNullable())
-        return join_null_safe(rows, F.broadcast(small), keys, how)
+    if grouped_by is None:
+        head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+        if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
+            small = rows.sparkSession.createDataFrame(head, lookup.schema.toNullable())
+            return join_null_safe(rows, F.broadcast(small), keys, how)
 
     key = row_hash(keys)
     counts = rows.groupBy(key.alias("key")).count().orderBy(F.desc("count"), "key")
@@ -63,7 +98,18 @@ def join_lookup(
     salted = rows.withColumn("_key", key).withColumn("_salt", F.spark_partition_id() % salts)
     copies = checkpoint(lookup).withColumn("_key", key)
     copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_key")
-    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_key", "_salt")
+    if grouped_by is None:
+        return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_key", "_salt")
+
+    # A null-safe join compares the task in this form, and would shuffle again after any other.
+    tasks, task = tasks_by_group(rows, grouped_by, [*keys, "_salt"])
+    salted, copies = (
+        side.withColumn("_task", task).repartitionById(tasks, F.zeroifnull("_task"))
+        for side in (salted, copies)
+    )
+    # A task's part of the table is bounded, and hashing it leaves the writer's sort the only one.
+    joined = join_null_safe(salted, copies.hint("shuffle_hash"), [*keys, "_salt", "_task"], how)
+    return joined.drop("_key", "_salt", "_task")
 
 
 def possibly_among(rows: DataFrame, others: DataFrame) -> DataFrame:

@@ -64,6 +64,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def advised_task_bytes(spark: SparkSession) -> int:
+    """The size that the session aims at for a task's share of a shuffle."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def once(work: Callable[[], Result]) -> Callable[[], Result]:
     """``work`` to be done when it is first asked for. Threads that ask meanwhile wait for it."""
     lock, remembered = Lock(), cache(work)
