@@ -1,3 +1,4 @@
+import random
 from datetime import datetime
 from itertools import permutations
 from pathlib import Path
@@ -5,12 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.made_up import NAN, as_cleaned, frame, trip
+from tests.made_up import INF, NAN, as_cleaned, frame, trip
 from tests.support import assert_same_rows, files_under
 from tipsmith.errors import MissingDatasetError, OutputExistsError, ReconciliationError, SchemaError
 from tipsmith.jobs import cleaning, reissues
 from tipsmith.jobs.landing import land_trips
 from tipsmith.layout import CLEANED, LANDED, REISSUED
+from tipsmith.operators import changes
 from tipsmith.operators.cleaning import CORRECTED, clean_trips
 from tipsmith.sources.lake import Lake
 from tipsmith.sources.table import Table
@@ -221,3 +223,62 @@ def test_a_merge_rewrites_only_its_months_and_a_stop_changes_nothing(spark, lake
         reissues.upsert_current(lake, amended)
     assert reopened(lake).current.read().where("issued_at IS NULL").count() == 4
     assert reissues.upsert_current(reopened(lake), amended) == ["2021-07"]
+
+
+def test_a_merge_shuffles_whole_trips_once_and_a_small_month_is_one_file(
+    spark, lake, many_partitions, whole_trip_shuffles
+):
+    assert reissues.upsert_current(lake, frame(spark, [], LANDED)) == []
+    reissues.upsert_current(lake, frame(spark, [*TRIPS, *map(trip, range(5, 40))], LANDED))
+    later = [trip(trip_id, "2021-06", issued_at=JULY) for trip_id in range(20, 60)]
+    reissues.upsert_current(lake, frame(spark, later, REISSUED))
+    assert whole_trip_shuffles[1:] == [1, 1]
+    assert [len(lake.current.file_sizes(one)) for one in lake.current.datasets.values()] == [1] * 3
+    assert lake.current.read().count() == 59
+
+
+@pytest.mark.parametrize("hot_keys", [1000, 1])
+def test_the_best_whole_record_wins_among_nulls_copies_and_hot_ids(spark, monkeypatch, hot_keys):
+    monkeypatch.setattr(changes, "HOT_KEYS", hot_keys, raising=False)
+    draw = random.Random(0)
+    choices = ["2021-05", "2021-06", "", None], [JULY, AUGUST, None], [0.0, 2.0, NAN, INF, None]
+    ids = [*draw.choices(range(1, 200), k=500), *[0, None] * 150]
+    drawn = [(trip_id, *map(draw.choice, choices), number) for number, trip_id in enumerate(ids)]
+    records = [trip(i, month, issued_at=at, tips=t, trip_time=n) for i, month, at, t, n in drawn]
+    found = changes.current_records(frame(spark, records + records[:50], REISSUED))
+    assert found.columns == REISSUED.names
+
+    def rank(record):
+        _, month, issued, tips, _ = record
+        return issued or datetime.min, month is not None, month, tips if tips in (0, 2) else -1
+
+    winners = [drawn[row.trip_time] for row in found.collect()]
+    assert len(winners) == len(set(ids))
+    best = {record[0]: rank(record) for record in sorted(drawn, key=rank)}
+    assert {record[0]: rank(record) for record in winners} == best
+
+
+def test_a_record_without_a_month_stops_a_merge_only_if_it_wins(spark, lake):
+    assert reissues.upsert_current(lake, frame(spark, [trip(1), trip(1, None)], LANDED))
+    with pytest.raises(SchemaError, match="null key"):
+        reissues.upsert_current(lake, frame(spark, [trip(1, None, issued_at=JULY)], REISSUED))
+    assert reopened(lake).current.read().select("file_month").collect() == [("2021-05",)]
+
+
+def test_the_copies_of_a_hot_id_are_dropped_before_they_are_shuffled(spark, monkeypatch):
+    records = spark.range(50_000, numPartitions=4).selectExpr(
+        "least(id, 500) AS trip_id",
+        "string(id % 3) AS file_month",
+        "timestamp_seconds(id) AS issued_at",
+        "double(id) AS tips",
+    )
+    dealt, deal = [], type(records).repartitionById
+
+    def counting(df, *args):
+        dealt.append(df.count())
+        return deal(df, *args)
+
+    monkeypatch.setattr(type(records), "repartitionById", counting)
+    winners = changes.current_records(records).collect()
+    assert sorted(row.tips for row in winners) == [*range(500), 49_999]
+    assert 500 < sum(dealt) <= 500 + changes.HOT_RECORDS

upsert_current_trips: shuffle whole records once instead of twice

Symptom: Merging 69 MB of trips and reissues wrote and read 322 MB of shuffle.
Evidence: Each merge shuffled whole records by id to pick the winners (121 and 47 MB), and again by month to write them (117 and 29 MB).
Fix: Trips with records in several months are now settled from id, month and issue time alone. Whole records then go once to tasks of their own month, which pick the winners and write them. A much repeated id loses its copies first, and no broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 511 -> 588 s, shuffle 3.18 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.98 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 369 -> 218 MB; at 6 GB of input CPU 1754 -> 1893 s, shuffle 19.53 -> 11.07 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 5.92 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 481 -> 555 s, shuffle 3.17 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.98 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 369 -> 218 MB.

@@ -98,7 +98,7 @@ def upsert_current(lake: Lake, records: DataFrame) -> list[str]:
         months = distinct_keys(holding.union(incoming.select(MONTH)), MONTH)
         touched = [month for month in months if month in table]
     winners = current_records(incoming.unionByName(table.read(touched), allowMissingColumns=True))
-    changes = {**dict.fromkeys(touched), **table.stage_by(winners, F.col(MONTH), shuffled=True)}
+    changes = {**dict.fromkeys(touched), **table.stage_by(winners, F.col(MONTH))}
     table.commit(changes)
     log.info("Merged records into the months %s.", sorted(changes))
     return sorted(changes)

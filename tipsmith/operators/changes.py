@@ -6,16 +6,19 @@ An *issue* is all rows with one month and one time of publication. It stands for
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipsmith.functions.numbers import finite
 from tipsmith.functions.sql_text import quoted
 from tipsmith.layout import ISSUED_AT, MONTH, TIPS, TRIP_ID
-from tipsmith.operators.lookups import MAX_MONTHS, collect_at_most
+from tipsmith.operators.lookups import HOT_KEYS, MAX_MONTHS, collect_at_most, tasks_by_group
 from tipsmith.operators.ranking import top_per_group
+from tipsmith.session import checkpoint
 from tipsmith.sources.inputs import local_table
 
+HOT_RECORDS = 100
+
 
 def latest_issues(reissued: DataFrame) -> dict[str, datetime]:
     """The time of each month's latest issue."""
@@ -60,7 +63,40 @@ def reissue_changes(trips: DataFrame, reissued: DataFrame) -> DataFrame:
 
 
 def current_records(records: DataFrame) -> DataFrame:
-    """One whole row per trip: that of the latest issue, then month, then the greatest tip."""
-    precedence = [F.desc(ISSUED_AT), F.desc(MONTH), F.desc("_tips")]
-    ranked = top_per_group(records.withColumn("_tips", finite(TIPS)), [TRIP_ID], precedence, 1)
-    return ranked.select(*map(quoted, records.columns))
+    """One whole row per trip: that of the latest issue, then month, then the greatest tip.
+
+    Whole rows are shuffled once, to tasks of their own month, so the result can be written by month
+    as it is. Where a trip has a better record in another month, a marker outranks its rows there.
+    """
+    verdicts, columns = checkpoint(_beaten_or_hot(records)), list(map(quoted, records.columns))
+    precedence = [F.desc(ISSUED_AT), F.desc(MONTH), finite(TIPS).desc()]
+
+    # A hot id would crowd one task. Ranking it apart drops its copies before any shuffle.
+    # If there are too many such ids to list, all records take that way.
+    candidates, trip = records, F.col(TRIP_ID)
+    if hot := [one for (one,) in verdicts.where("_hot").select(trip).distinct().take(HOT_KEYS + 1)]:
+        apart = F.coalesce(trip.isin(hot), trip.isNull()) if len(hot) <= HOT_KEYS else F.lit(True)
+        thinned = top_per_group(records.where(apart), [TRIP_ID], precedence, 1).select(columns)
+        candidates = records.where(~apart).union(checkpoint(thinned))
+
+    tasks, task = tasks_by_group(candidates, MONTH, [TRIP_ID])
+    markers = verdicts.where("_beaten").drop("_hot")
+    marked = candidates.unionByName(markers, allowMissingColumns=True)
+    dealt = marked.withColumn("_task", task).repartitionById(tasks, "_task")
+    ranked = top_per_group(dealt, [TRIP_ID, MONTH, "_task"], [F.desc("_beaten"), *precedence], 1)
+    return ranked.where("_beaten IS NULL").select(columns)
+
+
+def _beaten_or_hot(records: DataFrame) -> DataFrame:
+    """The id and month of records that lose to another month, or whose id has ``HOT_RECORDS``.
+
+    Only three columns are shuffled, and from each task at most ``HOT_RECORDS`` rows of an id.
+    """
+    latest_first = Window.partitionBy(TRIP_ID).orderBy(F.desc(ISSUED_AT), F.desc(MONTH))
+    so_far = latest_first.rowsBetween(Window.unboundedPreceding, 0)
+    place, beaten = F.col("place"), ~F.first(MONTH).over(so_far).eqNullSafe(F.col(MONTH))
+    ranked = records.select(
+        TRIP_ID, MONTH, beaten.alias("_beaten"), F.row_number().over(so_far).alias("place")
+    )
+    verdicts = ranked.where(place <= HOT_RECORDS).withColumn("_hot", place == HOT_RECORDS)
+    return verdicts.where("_beaten OR _hot").drop("place")
