@@ -176,9 +176,10 @@ def test_a_stored_month_is_cleaned_and_draws_on_the_other_months(spark, lake):
 
 
 def test_stored_trips_are_shuffled_once_and_a_small_month_is_one_file(
-    spark, lake, monkeypatch, many_partitions, whole_trip_shuffles
+    spark, lake, monkeypatch, configure, many_partitions, whole_trip_shuffles
 ):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     days = [datetime(2021, 5, day) for day in range(1, 21)]
     odd = [{}, {}, {"pickup_zone": None}, {"dropoff_zone": None}, {"file_month": "2021-06"}]
     rides = [ride(day.day, day, **changes) for day in days for changes in odd]
