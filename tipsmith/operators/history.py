trip_history_features: keep the summing tasks small on large tables

Symptom: On some 12 million trips, summing both histories together took more memory in a task than summing them apart.
Evidence: The peaks were in the tasks that sort each stretch of time four times, and in those that sort and pass on its totals.
Fix: Both steps now get more tasks, in step with the rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1663 -> 1156 s, shuffle 8.44 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.37 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 7042 -> 4863 s, shuffle 49.74 -> 19.54 GB, spill 0.00 -> 0.00 GB, read 11.06 -> 8.63 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 638 -> 537 MB; with hot keys, at 1 GB of input CPU 1586 -> 1169 s, shuffle 8.28 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.39 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -71,7 +71,12 @@ def trailing_sums(
         {time: F.col(time) + tile * tiles, "_role": F.lit(EXPIRING)}
     )
 
+    # Spark would size the tasks by compressed bytes, and sorting takes some 20 times as many.
+    cores = merged.sparkSession.sparkContext.defaultParallelism
+    shares = 2 * merged.count() / POINTS_PER_TASK
+
     # The whole tiles before a tile enter it as one more point, whose role names its grouping.
+    # Such points are about one in four where tiles are sparse, and fewer elsewhere.
     whole_roles = {prefix: -n for n, prefix in enumerate(groupings, 1)}
 
     def whole_tiles(prefix: str) -> DataFrame:
@@ -79,16 +84,16 @@ def trailing_sums(
         between = Window.partitionBy(*own).orderBy("_tile").rangeBetween(1 - tiles, -1)
         tiled = merged.withColumn("_tile", tile_number).groupBy(*own, "_tile")
         return (
-            tiled.agg(*(F.sum(F.sum(name)).over(between).alias(name) for name in values))
+            tiled.agg(*(F.sum(name).alias(name) for name in values))
+            .repartition(max(math.ceil(shares / 4), cores), *own)
+            .select(*own, "_tile", *(F.sum(name).over(between).alias(name) for name in values))
             .dropna("all", subset=values)
             .withColumns({time: F.col("_tile") * tile, "_role": F.lit(whole_roles[prefix])})
             .drop("_tile")
         )
 
-    # Spark would size the tasks by compressed bytes, and sorting takes some 20 times as many.
-    # A further grouping weighs twice as much as the first, as it adds both sorts and columns.
-    cores, weight = merged.sparkSession.sparkContext.defaultParallelism, 2 * len(groupings) - 1
-    tasks = max(math.ceil(2 * merged.count() * weight / POINTS_PER_TASK), cores)
+    # A further grouping adds sorts and widens the rows of all of them, so it takes more tasks.
+    tasks = max(math.ceil(shares * (4 * len(groupings) - 3)), cores)
     points = _stacked(merged, expiring, *map(whole_tiles, groupings))
     points = points.repartition(tasks, *common, tile_number).withColumn("_tile", tile_number)
 
